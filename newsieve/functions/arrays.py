@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from newsieve.functions.reuse import built_once
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once; named directly in a lambda it would be redone per element."""
@@ -24,6 +26,7 @@ def _runs(ordered: Column, key: Callable[[Column], Column], describe: Callable[[
     )
 
 
+@built_once
 def term_counts(terms: Column | str) -> Column:
     """``array<struct<term, tf>>``: each distinct term with its number of occurrences, in term order."""
     return let(
@@ -36,6 +39,7 @@ def term_counts(terms: Column | str) -> Column:
     )
 
 
+@built_once
 def term_positions(terms: Column | str) -> Column:
     """As :func:`term_counts`, with ``positions``: the term's places in ``terms``, ascending from 1."""
     placed = F.transform(terms, lambda term, at: F.struct(term.alias("term"), (at + 1).alias("position")))

@@ -9,10 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from newsieve.functions.reuse import built_once
+
 SCORED_PARAGRAPHS = 5
 PARAGRAPH = "paragraph"
 
 
+@built_once
 def paragraphs(limit: int | None = None) -> Column:
     """The non-null contents of the paragraph blocks in order, all of them or the first ``limit``; never null."""
     picked = F.zip_with(
@@ -22,6 +25,7 @@ def paragraphs(limit: int | None = None) -> Column:
     return found if limit is None else F.slice(found, 1, limit)
 
 
+@built_once
 def scored_text(limit: int | None = SCORED_PARAGRAPHS) -> Column:
     """The text that a search scores: the title and the first paragraphs, joined by spaces; never null."""
     return F.concat_ws(" ", F.coalesce("title", F.lit("")), paragraphs(limit))

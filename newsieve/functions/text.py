@@ -6,7 +6,9 @@ regular expression over the whole text and no row is exploded before it has to b
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
+from dataclasses import dataclass
+from functools import cached_property
 from itertools import groupby
 from string import ascii_lowercase
 
@@ -14,6 +16,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from newsieve.functions.porter import stem_words
+from newsieve.functions.reuse import built_once
 
 # POSIX classes are ASCII-only in Java. The equivalent [A-Za-z0-9] runs some 25 times slower on a busy executor.
 TOKEN = r"\p{Alnum}+"
@@ -37,37 +40,39 @@ def _padded_tokens(text: Column | str) -> Column:
     return F.lower(F.regexp_replace(F.concat_ws("", F.lit(" "), text, F.lit(" ")), SEPARATOR, " "))
 
 
-def _find_words(words: Column, pattern: str) -> Column:
+def _find_words(words: Column | str, pattern: str) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(" "), words), F.lit(f" ({pattern})(?= )"), 1)
 
 
-def split_words(words: Column) -> Column:
+def split_words(words: Column | str) -> Column:
     """The words of a space-separated text as an array."""
     return F.regexp_extract_all(words, F.lit("[^ ]+"), 0)
 
 
-def count_words(words: Column) -> Column:
+def count_words(words: Column | str) -> Column:
     """The number of words in a text whose words are each followed by one space."""
     return (F.octet_length(words) - F.octet_length(F.replace(words, F.lit(" ")))).cast("long")
 
 
+@built_once
 def tokens(text: Column | str) -> Column:
     """The lower-cased runs of ASCII letters and digits of a text, in order; none for null."""
     return split_words(_padded_tokens(text))
 
 
-def stems_among(words: Column, vocabulary: Iterable[str]) -> Column:
+@built_once
+def stems_among(words: Column | str, vocabulary: Collection[str]) -> Column:
     """The stems of ``words`` that belong to ``vocabulary``, in order, repeats kept.
 
     Stemming can alter only the last letter that it leaves, so a word is worth stemming only if it starts like a
     wanted stem. For a query file that spares the stemmer nearly all of the corpus.
     """
-    vocabulary = list(vocabulary)
     candidates = _find_words(words, _any_of(stem[:-1] or stem for stem in vocabulary) + "[^ ]*+")
     stems = stem_words(F.concat_ws(" ", candidates, F.lit("")))
     return _find_words(stems, _any_of(vocabulary))
 
 
+@dataclass(frozen=True)
 class Analyzer:
     """Turns text into terms, the same way for articles and queries.
 
@@ -75,23 +80,32 @@ class Analyzer:
     and lower-cased; those that could never be a token are ignored.
     """
 
-    def __init__(self, stopwords: Iterable[str] = ()):
-        cleaned = (word.strip(" ").lower() for word in stopwords)
-        self.stopwords = sorted({word for word in cleaned if word.isascii() and word.isalnum()})
-        self._dropped = _any_of([*self.stopwords, *ascii_lowercase])
+    stopwords: Collection[str] = ()
+
+    def __post_init__(self) -> None:
+        cleaned = (word.strip(" ").lower() for word in self.stopwords)
+        usable = {word for word in cleaned if word.isascii() and word.isalnum()}
+        object.__setattr__(self, "stopwords", tuple(sorted(usable)))
+
+    @cached_property
+    def _dropped(self) -> str:
+        return _any_of([*self.stopwords, *ascii_lowercase])
 
     def drops(self, token: Column) -> Column:
         """Whether a token is a stop word or a single letter."""
         return token.rlike(f"^{self._dropped}$")
 
+    @built_once
     def kept_words(self, text: Column | str) -> Column:
         """The tokens that are not dropped, not yet stemmed, each followed by one space."""
         return F.ltrim(F.regexp_replace(_padded_tokens(text), f" {self._dropped}(?= )", ""))
 
+    @built_once
     def processed(self, text: Column | str) -> Column:
         """The terms of a text, each followed by one space; the empty string if there are none."""
         return stem_words(self.kept_words(text))
 
+    @built_once
     def terms(self, text: Column | str) -> Column:
         """The terms of a text as an array, in order, repeats kept; never null."""
         return split_words(self.processed(text))

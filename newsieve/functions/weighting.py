@@ -11,12 +11,15 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from newsieve.functions.reuse import built_once
+
 SCORE_DECIMALS = 9
 
 # DPH takes log(1 - tf / length), so a document made of a single term is given this share instead of 1.
 _WHOLE_DOCUMENT_SHARE = 0.99999
 
 
+@built_once
 def dph(whole_ratio: bool = False) -> Column:
     """DPH, the parameter-free divergence-from-randomness model (Amati et al., 2007).
 
@@ -32,6 +35,7 @@ def dph(whole_ratio: bool = False) -> Column:
     return rest * rest / (tf + 1) * information
 
 
+@built_once
 def bm25(k1: float = 1.2, b: float = 0.75) -> Column:
     """Okapi BM25, with the inverse document frequency that is never negative."""
     tf, holding = F.col("tf"), F.col("documents")
@@ -50,6 +54,7 @@ def smooth_idf() -> Column:
     return F.log((F.col("corpus_documents") + 1) / F.col("documents"))
 
 
+@built_once
 def score_level(score: Column | str = "score") -> Column:
     """What rankings compare: a score in whole billionths, so that the order of additions cannot decide a tie.
 

@@ -25,12 +25,11 @@ def count_terms(texts: DataFrame, analyzer: Analyzer, vocabulary: Sequence[str]
     """
     others = [column for column in texts.columns if column != "text"]
     if vocabulary is None:
-        analysed = texts.select(*others, analyzer.terms("text").alias("_terms"))
-        length, terms = F.size("_terms").cast("long"), F.col("_terms")
+        analysed, length = texts.withColumn("_terms", analyzer.terms("text")), F.size("_terms").cast("long")
     else:
-        analysed = texts.select(*others, analyzer.kept_words("text").alias("_words"))
-        length, terms = count_words(F.col("_words")), stems_among(F.col("_words"), vocabulary)
-    return analysed.select(*others, length.alias("doc_length"), term_counts(terms).alias("counts"))
+        kept, length = texts.withColumn("_words", analyzer.kept_words("text")), count_words("_words")
+        analysed = kept.withColumn("_terms", stems_among("_words", tuple(vocabulary)))
+    return analysed.select(*others, length.alias("doc_length"), term_counts("_terms").alias("counts"))
 
 
 def place_terms(texts: DataFrame, analyzer: Analyzer) -> DataFrame:

@@ -39,7 +39,8 @@ class Tail:
 
     def _offer_to(self, queries: DataFrame) -> DataFrame:
         if self.listed is not None:
-            return queries.select("query_id", F.explode(F.lit(self.listed).cast("array<long>")).alias("doc_id"))
+            members = F.expr(f"array({', '.join(map(str, self.listed))})").cast("array<long>")
+            return queries.select("query_id", F.explode(members).alias("doc_id"))
         shards = min(self.size // _FIRST_TAIL, _MAX_SHARDS)
         members = self.documents if self.whole else self.documents.where(F.col("doc_id") >= self.floor)
         sharded = members.select("doc_id", F.pmod(F.xxhash64("doc_id"), F.lit(shards)).alias("shard"))

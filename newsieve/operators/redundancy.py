@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from newsieve.functions.arrays import collect_in_order
 from newsieve.functions.distance import redundant
+from newsieve.functions.reuse import built_once
 from newsieve.functions.weighting import score_level
 from newsieve.operators.full_order import Tail, tails
 from newsieve.operators.scoring import Scorer, hit_order
@@ -57,12 +58,28 @@ def _repeats(title: Column, kept: Column) -> Column:
     return F.exists(kept, lambda entry: redundant(title, entry["title"], F.col("threshold_pct")))
 
 
-def _already_seen(kept: Column) -> Column:
+@built_once
+def _already_seen() -> Column:
     """Whether the row is a kept document, or is ruled out by having the very title of one."""
-    can_repeat = (F.col("title") != "") & (F.col("threshold_pct") > 0)
-    return F.array_contains(kept["doc_id"], F.col("doc_id")) | (
-        can_repeat & F.array_contains(kept["title"], F.col("title"))
-    )
+    title = F.col("title")
+    same_title = (title != "") & (F.col("threshold_pct") > 0) & F.array_contains("kept.title", title)
+    return same_title | F.array_contains("kept.doc_id", F.col("doc_id"))
+
+
+@built_once
+def _page() -> Column:
+    return collect_in_order("rank", F.struct(*_ENTRY)).alias("page")
+
+
+@built_once
+def _after_page(limit: int) -> Column:
+    """The list ``kept`` once the walk has gone through ``page``."""
+
+    def consider(kept: Column, entry: Column) -> Column:
+        settled = (F.size(kept) >= limit) | F.array_contains(kept["doc_id"], entry["doc_id"])
+        return F.when(settled | _repeats(entry["title"], kept), kept).otherwise(F.array_append(kept, entry))
+
+    return F.coalesce(F.aggregate("page", "kept", consider), "kept")
 
 
 @dataclass(frozen=True)
@@ -128,7 +145,7 @@ class RedundancyFilter:
         """The best candidates per query. Titles are fetched after the cut, for these rows alone."""
         page = top_per_group(rows.select("query_id", "doc_id", "score"), ["query_id"], hit_order(), page_size)
         titled = self.titles.join(broadcast_within(page, walks * page_size), "doc_id")
-        return titled.groupBy("query_id").agg(collect_in_order("rank", F.struct(*_ENTRY)).alias("page"))
+        return titled.groupBy("query_id").agg(_page())
 
     def _later_pages(self, rows: DataFrame, page_size: int, walks: DataFrame, measure_distances: bool) -> DataFrame:
         """The best candidates per walk that its kept list does not rule out.
@@ -137,19 +154,14 @@ class RedundancyFilter:
         equality, and distances are measured against all candidates only if that was not enough.
         """
         titled = rows.select("query_id", "doc_id", "score").join(self.titles, "doc_id")
-        left = lookup(titled, walks, "query_id", salt_by="doc_id").where(~_already_seen(F.col("kept")))
+        left = lookup(titled, walks, "query_id", salt_by="doc_id").where(~_already_seen())
         if measure_distances:
             left = left.where(~_repeats(F.col("title"), F.col("kept")))
         page = top_per_group(left.select(*WALK_KEY, *_ENTRY), WALK_KEY, hit_order(), page_size)
-        return page.groupBy(*WALK_KEY).agg(collect_in_order("rank", F.struct(*_ENTRY)).alias("page"))
+        return page.groupBy(*WALK_KEY).agg(_page())
 
     def _read_pages(self, walks: DataFrame, pages: DataFrame, page_size: int) -> DataFrame:
-        def consider(kept: Column, entry: Column) -> Column:
-            settled = (F.size(kept) >= self.limit) | F.array_contains(kept["doc_id"], entry["doc_id"])
-            return F.when(settled | _repeats(entry["title"], kept), kept).otherwise(F.array_append(kept, entry))
-
-        page = F.coalesce("page", F.array().cast(_KEPT_TYPE))
-        paged = walks.join(pages, [key for key in WALK_KEY if key in pages.columns], "left")
-        read = paged.select(*WALK_KEY, F.aggregate(page, "kept", consider).alias("kept"), F.size(page).alias("read"))
-        running = (F.size("kept") < self.limit) & (F.col("read") == page_size)
+        paged = walks.join(pages.hint("merge"), [key for key in WALK_KEY if key in pages.columns], "left")
+        read = paged.select(*WALK_KEY, _after_page(self.limit).alias("kept"), F.array_size("page").alias("read"))
+        running = (F.size("kept") < self.limit) & F.col("read").eqNullSafe(page_size)
         return read.select(*WALK_KEY, "kept", running.alias("running"))
