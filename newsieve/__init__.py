@@ -1,0 +1,29 @@
+"""Ranked, non-redundant search over news archives on Apache Spark."""
+
+from newsieve.functions.text import Analyzer
+from newsieve.jobs.index import StoredIndex, search_index
+from newsieve.jobs.resumable import ResumableSearch
+from newsieve.jobs.search import run_search
+from newsieve.operators.corpus import Corpus
+from newsieve.operators.profiles import OBSERVED, STANDARD
+from newsieve.operators.queries import analyze_queries
+from newsieve.operators.search import Search
+from newsieve.scale.scratch import scratch_scope
+from newsieve.session import build_session
+from newsieve.sources.tables import Archive
+
+__all__ = [
+    "OBSERVED",
+    "STANDARD",
+    "Analyzer",
+    "Archive",
+    "Corpus",
+    "ResumableSearch",
+    "Search",
+    "StoredIndex",
+    "analyze_queries",
+    "build_session",
+    "run_search",
+    "scratch_scope",
+    "search_index",
+]

@@ -12,7 +12,9 @@ from newsieve.functions.articles import paragraphs
 from newsieve.functions.distance import REDUNDANT_BELOW_PCT, longer_length, title_distance
 from newsieve.functions.text import SEPARATOR, TOKEN, Analyzer
 from newsieve.functions.weighting import SCORE_DECIMALS, score_level
+from newsieve.operators.queries import query_terms
 from newsieve.operators.scoring import Scorer
+from newsieve.operators.search import Search
 from newsieve.operators.titles import first_copies
 from newsieve.scale.ordering import number_rows
 from newsieve.scale.scratch import concurrently
@@ -33,6 +35,16 @@ def nest_results(queries: DataFrame, results: DataFrame, articles: DataFrame) ->
     return queries.join(lists, "query_id", "left").withColumn("results", F.coalesce("results", none))
 
 
+def score_shares(search: Search, results: DataFrame) -> DataFrame:
+    """What each distinct query term adds to each result's score; a term that the document lacks has tf and share 0."""
+    share = F.col("weight") * search.scorer.model
+    held = search.scorer.matches().select("query_id", "doc_id", "term", "tf", share.alias("share"))
+    asked = materialize(results.select("query_id", "rank", "doc_id").join(query_terms(search.queries), "query_id"))
+    keys = ["query_id", "doc_id", "term"]
+    shares = asked.join(held.join(asked, keys, "left_semi"), keys, "left").fillna(0)
+    return shares.select("query_id", "rank", "doc_id", "term", "uses", "tf", "share")
+
+
 def running_numbers(results: DataFrame, queries: DataFrame, documents: DataFrame) -> DataFrame:
     """Give results their ``corpus_position`` and a ``result_no`` that counts through the corpus query after query."""
     positions, turns = concurrently(

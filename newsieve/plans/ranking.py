@@ -67,6 +67,12 @@ def distinct_top_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_search(Archive(spark, data_dir)).distinct_results()
 
 
+def explain_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each result scores as it does: one row per query term, whose shares add up to the result's score."""
+    search = file_search(Archive(spark, data_dir))
+    return presentation.score_shares(search, search.distinct_results())
+
+
 def redundancy_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that the redundancy filter removed, and the result that it was too much like."""
     return file_search(Archive(spark, data_dir)).dropped_results()

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from newsieve.operators import query_log, sketches, spelling
+from newsieve.operators.champions import near_top_hits
 from newsieve.operators.corpus import Corpus
 from newsieve.operators.queries import listed_terms
 from newsieve.operators.search import RESULTS_PER_QUERY, Search
@@ -30,10 +31,10 @@ def rank_logged_queries(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def approx_top_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten hits for every distinct query in the log."""
+    """Ten hits for every distinct query in the log, found cheaply at the price of missing one true result each."""
     archive = Archive(spark, data_dir)
     search = _search(archive, _requests(archive))
-    hits = search.scorer.top_hits(RESULTS_PER_QUERY).join(search.queries, "query_id")
+    hits = near_top_hits(search.scorer, RESULTS_PER_QUERY).join(search.queries, "query_id")
     return hits.select("query_key", "rank", "doc_id", "score")
 
 

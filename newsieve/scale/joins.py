@@ -71,16 +71,20 @@ def matches_within(
     """The unordered pairs of rows in one ``block`` that ``match``, each once, as struct columns ``a`` and ``b``.
 
     The test is part of the join, so only matching pairs ever become rows. A large block is cut into square tiles
-    that go to different tasks; a task holds about ``tile_rows`` rows of each side at a time.
+    that go to different tasks; a task holds about twice ``tile_rows`` rows at a time.
     """
     sizes = rows.groupBy(*block).agg(F.ceil(F.count("*") / tile_rows).alias("_strips"))
     sized = lookup(rows, materialize(sizes.where("_strips > 1")), block, "left", salt_by=identity).fillna(1, "_strips")
-    strip, row = F.pmod(F.xxhash64(identity), F.col("_strips")), F.struct(*rows.columns)
-    later_strips, earlier_strips = F.sequence(strip, F.col("_strips") - 1), F.sequence(F.lit(0), strip)
-    left = sized.select(*block, strip.alias("_a"), F.explode(later_strips).alias("_b"), row.alias("a"))
-    right = sized.select(*block, F.explode(earlier_strips).alias("_a"), strip.alias("_b"), row.alias("b"))
-
-    tile, a, b = [*block, "_a", "_b"], F.col("a"), F.col("b")
-    once = (F.col("_a") < F.col("_b")) | (a[identity] < b[identity])
-    met = spread(left, *tile).join(spread(right, *tile).hint("merge"), tile)
-    return met.where(once & match(a, b)).select("a", "b")
+    # A row lies in one strip and is sent to each tile where that strip crosses another.
+    own, other = F.pmod(F.xxhash64(identity), F.col("_strips")), F.col("_other")
+    dealt = sized.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_strips") - 1))).select(
+        *rows.columns, own.alias("_strip"), F.least(own, other).alias("_low"), F.greatest(own, other).alias("_high")
+    )
+    tile = [*block, "_low", "_high"]
+    tiled = spread(dealt, *tile)
+    a, b = (F.struct(*(F.col(f"{side}.{column}") for column in rows.columns)) for side in "ab")
+    on_diagonal = (F.col("a._low") == F.col("a._high")) & (a[identity] < b[identity])
+    once = (F.col("a._strip") < F.col("b._strip")) | on_diagonal
+    same_tile = [F.col(f"a.{key}") == F.col(f"b.{key}") for key in tile]
+    met = tiled.alias("a").join(tiled.alias("b").hint("merge"), [*same_tile, once & match(a, b)])
+    return met.select(a.alias("a"), b.alias("b"))

@@ -1,7 +1,7 @@
 """The rows of the stages of the search."""
 
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 
 from tests.brute_force.model import first_copies, walk
 from tests.brute_force.text import distance, edits, redundant
@@ -60,6 +60,13 @@ def distinct_top_results(m):
     return [(q, *result, m.titles[result[1]]) for q, results in m.results.items() for result in results]
 
 
+def explain_results(m):
+    for q, results in m.results.items():
+        for (rank, doc_id, _), (term, uses) in product(results, Counter(m.queries[q]).items()):
+            tf = m.corpus.holding(term).get(doc_id, 0)
+            yield q, rank, doc_id, term, uses, tf, uses * m.corpus.dph(term, doc_id) / len(m.queries[q]) if tf else 0.0
+
+
 def redundancy_audit(m):
     for q, order in m.orders.items():
         for place, doc_id, blocker in walk(order, m.titles)[1]:
