@@ -15,45 +15,37 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def _runs(ordered: Column, key: Callable[[Column], Column], describe: Callable[[Column, Column], Column]) -> Column:
-    """``describe(start, length)`` for each run of equal keys in a sorted array; starts count from 0."""
-    opening = F.transform(ordered, lambda item, at: F.when(~key(item).eqNullSafe(key(F.get(ordered, at - 1))), at))
+def _runs(ordered: Column, describe: Callable[[Column, Column], list[Column]]) -> Column:
+    """For each run of equal terms in a sorted array: its ``term``, its ``tf`` and ``describe(start, length)``."""
+    size = F.size(ordered)
+
+    def entry(start: Column, end: Column) -> Column:
+        length = end - start
+        return F.struct(ordered[start].alias("term"), length.cast("long").alias("tf"), *describe(start, length))
+
     return let(
-        F.array_compact(opening),
-        lambda starts: F.transform(
-            starts, lambda start, run: describe(start, F.coalesce(F.get(starts, run + 1), F.size(ordered)) - start)
-        ),
+        F.filter(F.sequence(F.lit(0), size), lambda at: (at == 0) | (at == size) | (ordered[at] != ordered[at - 1])),
+        lambda bounds: F.transform(F.slice(bounds, 2, size), lambda end, run: entry(bounds[run], end)),
     )
 
 
 @built_once
 def term_counts(terms: Column | str) -> Column:
     """``array<struct<term, tf>>``: each distinct term with its number of occurrences, in term order."""
-    return let(
-        F.sort_array(terms),
-        lambda ordered: _runs(
-            ordered,
-            lambda term: term,
-            lambda start, length: F.struct(ordered[start].alias("term"), length.cast("long").alias("tf")),
-        ),
-    )
+    return let(F.sort_array(terms), lambda ordered: _runs(ordered, lambda _start, _length: []))
 
 
 @built_once
 def term_positions(terms: Column | str) -> Column:
     """As :func:`term_counts`, with ``positions``: the term's places in ``terms``, ascending from 1."""
+
+    def with_positions(ordered: Column, positions: Column) -> Column:
+        return _runs(ordered, lambda start, length: [F.slice(positions, start + 1, length).alias("positions")])
+
     placed = F.transform(terms, lambda term, at: F.struct(term.alias("term"), (at + 1).alias("position")))
     return let(
         F.sort_array(placed),
-        lambda ordered: _runs(
-            ordered,
-            lambda item: item["term"],
-            lambda start, length: F.struct(
-                ordered[start]["term"].alias("term"),
-                length.cast("long").alias("tf"),
-                F.slice(ordered, start + 1, length)["position"].alias("positions"),
-            ),
-        ),
+        lambda both: F.zip_with(F.array(both["term"]), F.array(both["position"]), with_positions)[0],
     )
 
 

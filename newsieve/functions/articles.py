@@ -16,11 +16,9 @@ PARAGRAPH = "paragraph"
 
 
 @built_once
-def paragraphs(limit: int | None = None) -> Column:
-    """The non-null contents of the paragraph blocks in order, all of them or the first ``limit``; never null."""
-    picked = F.zip_with(
-        "contents.subtype", "contents.content", lambda subtype, content: F.when(subtype == PARAGRAPH, content)
-    )
+def paragraphs(limit: int | None = None, subtypes: str = "contents.subtype", texts: str = "contents.content") -> Column:
+    """The non-null texts of the paragraph blocks in order, all of them or the first ``limit``; never null."""
+    picked = F.zip_with(subtypes, texts, lambda subtype, text: F.when(subtype == PARAGRAPH, text))
     found = F.coalesce(F.array_compact(picked), F.array().cast("array<string>"))
     return found if limit is None else F.slice(found, 1, limit)
 

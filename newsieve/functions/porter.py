@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 # While the rules run, a "y" that acts as a consonant is written "Y". Digits are consonants.
 _V = "[aeiouy]"
-_C = "[^aeiouy ]"
+_C = "[bcdfghjklmnpqrstvwxYz0123456789]"
 _SHORT = "#"  # ends words under three characters, so that no suffix fits them
 _CUT = "~"  # stands where "ed" or "ing" was removed, until the stem's end is repaired
 
@@ -73,6 +73,18 @@ def _step(rules: list[_Rule]) -> list[tuple[str, str]]:
     return sweeps
 
 
+def _fused(sweeps: list[tuple[str, str]]) -> list[tuple[str, str]]:
+    """Join neighbouring sweeps that only remove letters into one: each simply goes on where the last left off."""
+    fused = []
+    for only_removing, alike in groupby(sweeps, key=lambda sweep: sweep[1] == " "):
+        if only_removing:
+            removals = "".join(f"(?:{pattern.removeprefix(' ')})?+" for pattern, _ in alike)
+            fused.append((f" {removals}(?<! )", " "))
+        else:
+            fused.extend(alike)
+    return fused
+
+
 # The suffix rules of the paper, step by step, written "suffix>replacement".
 _STEP_1A = _step(_rules(_ALWAYS, "sses>ss ies>i ss>ss s>"))
 _STEP_1B = _step(_rules(_M_ABOVE_0, "eed>ee") + _rules(_HAS_VOWEL, f"ed>{_CUT} ing>{_CUT}"))
@@ -99,7 +111,9 @@ _STEP_4 = _step(
 _STEP_5A = _step(_rules(f"(?:{_M_ABOVE_1}|{_M_ABOVE_0}(?!{_CVC}))", "e>"))
 _STEP_5B = _step(_rules(f"(?=l){_M_ABOVE_1}", "l>"))
 
-_SWEEPS = _STEP_1A + _STEP_1B + _RESTORE_E + _UNDOUBLE + _STEP_1C + _STEP_2 + _STEP_3 + _STEP_4 + _STEP_5A + _STEP_5B
+_SWEEPS = _fused(
+    _STEP_1A + _STEP_1B + _RESTORE_E + _UNDOUBLE + _STEP_1C + _STEP_2 + _STEP_3 + _STEP_4 + _STEP_5A + _STEP_5B
+)
 
 
 def stem_words(words: Column) -> Column:
@@ -109,3 +123,8 @@ def stem_words(words: Column) -> Column:
     for pattern, replacement in _SWEEPS:
         backwards = F.regexp_replace(backwards, pattern, replacement)
     return F.ltrim(F.replace(F.replace(F.reverse(backwards), F.lit(_SHORT)), F.lit("Y"), F.lit("y")))
+
+
+def common_start(stem: str) -> str:
+    """What every word with this stem begins with. Only a stem's final e, i or l can have been put there by a rule."""
+    return stem[:-1] if len(stem) > 1 and stem[-1] in "eil" else stem

@@ -15,7 +15,7 @@ from string import ascii_lowercase
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from newsieve.functions.porter import stem_words
+from newsieve.functions.porter import common_start, stem_words
 from newsieve.functions.reuse import built_once
 
 # POSIX classes are ASCII-only in Java. The equivalent [A-Za-z0-9] runs some 25 times slower on a busy executor.
@@ -46,7 +46,7 @@ def _find_words(words: Column | str, pattern: str) -> Column:
 
 def split_words(words: Column | str) -> Column:
     """The words of a space-separated text as an array."""
-    return F.regexp_extract_all(words, F.lit("[^ ]+"), 0)
+    return F.array_remove(F.split(words, " "), "")
 
 
 def count_words(words: Column | str) -> Column:
@@ -64,10 +64,10 @@ def tokens(text: Column | str) -> Column:
 def stems_among(words: Column | str, vocabulary: Collection[str]) -> Column:
     """The stems of ``words`` that belong to ``vocabulary``, in order, repeats kept.
 
-    Stemming can alter only the last letter that it leaves, so a word is worth stemming only if it starts like a
-    wanted stem. For a query file that spares the stemmer nearly all of the corpus.
+    A word is worth stemming only if it starts like a wanted stem. For a query file that spares the stemmer most of
+    the corpus.
     """
-    candidates = _find_words(words, _any_of(stem[:-1] or stem for stem in vocabulary) + "[^ ]*+")
+    candidates = _find_words(words, _any_of(map(common_start, vocabulary)) + r"\p{Alnum}*+")
     stems = stem_words(F.concat_ws(" ", candidates, F.lit("")))
     return _find_words(stems, _any_of(vocabulary))
 

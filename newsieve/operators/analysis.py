@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsieve.functions.articles import PARAGRAPH, SCORED_PARAGRAPHS, paragraphs, scored_text, whole_text
-from newsieve.functions.text import Analyzer, count_words, tokens
+from newsieve.functions.text import Analyzer, split_words, tokens
 from newsieve.operators.corpus import corpus_totals, count_terms, postings_of, scored_texts, term_totals
 from newsieve.operators.profiles import OBSERVED, STANDARD, count_title_terms, observed_totals, term_uses
 from newsieve.operators.queries import listed_terms
@@ -51,12 +51,17 @@ def assembled_texts(articles: DataFrame) -> DataFrame:
     return articles.select("doc_id", used.alias("paragraphs"), scored_text().alias("scored_text"))
 
 
+def _processed(texts: DataFrame, analyzer: Analyzer) -> DataFrame:
+    """Rewrite ``title`` and each entry of ``content`` as terms, and add ``all_chars``, their length together."""
+    blocks = F.transform("content", lambda content: F.when(content.isNotNull(), analyzer.processed(content)))
+    processed = spread(texts).withColumns({"title": analyzer.processed("title"), "content": blocks})
+    return processed.withColumn("all_chars", F.octet_length(F.concat_ws("", "title", "content")).cast("long"))
+
+
 def processed_articles(articles: DataFrame, analyzer: Analyzer) -> DataFrame:
     """Titles and block contents rewritten as terms, with ``total_chars``. Null blocks and contents stay null."""
-    texts = spread(articles.select("doc_id", "title", "contents.content"))
-    blocks = F.transform("content", lambda content: F.when(content.isNotNull(), analyzer.processed(content)))
-    processed = texts.select("doc_id", analyzer.processed("title").alias("title"), blocks.alias("contents"))
-    return processed.withColumn("total_chars", F.octet_length(F.concat_ws("", "title", "contents")).cast("long"))
+    processed = _processed(articles.select("doc_id", "title", "contents.content"), analyzer)
+    return processed.withColumnsRenamed({"content": "contents", "all_chars": "total_chars"})
 
 
 def all_tokens(articles: DataFrame) -> DataFrame:
@@ -72,13 +77,14 @@ def vocabulary(articles: DataFrame, analyzer: Analyzer) -> DataFrame:
 
 def lengths(articles: DataFrame, analyzer: Analyzer) -> DataFrame:
     """Each document's length in the units of both profiles: terms of the scored text, and processed characters."""
-    texts = spread(articles.select("doc_id", "title", scored_text().alias("scored"), whole_text().alias("whole")))
-    return texts.select(
+    processed = _processed(articles.select("doc_id", "title", "contents.subtype", "contents.content"), analyzer)
+    scored = split_words(F.concat_ws("", "title", paragraphs(SCORED_PARAGRAPHS, "subtype", "content")))
+    return processed.withColumn("scored", scored).select(
         "doc_id",
-        count_words(analyzer.kept_words("scored")).alias("terms"),
-        F.size(F.array_distinct(analyzer.terms("scored"))).cast("long").alias("distinct_terms"),
-        F.octet_length(analyzer.processed("title")).cast("long").alias("title_chars"),
-        F.octet_length(analyzer.processed("whole")).cast("long").alias("all_chars"),
+        F.size("scored").cast("long").alias("terms"),
+        F.size(F.array_distinct("scored")).cast("long").alias("distinct_terms"),
+        F.octet_length("title").cast("long").alias("title_chars"),
+        "all_chars",
     )
 
 

@@ -47,8 +47,11 @@ def frequent_tokens(articles: DataFrame, analyzer: Analyzer, one_in: int = 1000)
     tracked = 10 * one_in
     grouped = all_tokens(articles).withColumn("group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("group")
     parts = grouped.agg(F.expr(f"approx_top_k_accumulate(token, {tracked})").alias("sketch"), F.count("*").alias("all"))
-    merged = parts.agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("all").alias("all"))
-    top = merged.where(F.col("all") > 0).select("all", F.inline(F.expr(f"approx_top_k_estimate(sketch, {2 * one_in})")))
+    # Under a constant key a corpus without tokens gives no row; without a key, Spark fails to merge no sketches.
+    merged = parts.groupBy(F.lit("corpus")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("all").alias("all")
+    )
+    top = merged.select("all", F.inline(F.expr(f"approx_top_k_estimate(sketch, {2 * one_in})")))
     frequent = top.where(F.col("count") >= F.col("all") / one_in)
     return frequent.select(
         F.col("item").alias("token"), F.col("count").alias("estimate"), analyzer.drops(F.col("item")).alias("dropped")
