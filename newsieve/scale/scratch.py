@@ -7,7 +7,6 @@ lets later steps prune columns, and gives the table a measured size for deciding
 from __future__ import annotations
 
 import atexit
-import re
 import tempfile
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -32,7 +31,7 @@ def _shared_root(spark: SparkSession) -> str:
     named = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if named:
         return named
-    if re.fullmatch(r"local(\[.*])?", spark.sparkContext.master):
+    if spark.sparkContext.master.startswith("local"):
         return f"file:{tempfile.gettempdir()}"
     raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
 
