@@ -12,7 +12,7 @@ from newsieve.learning.vectors import directions, document_vectors, entries_of
 from newsieve.operators.corpus import Corpus
 from newsieve.scale.joins import lookup
 from newsieve.scale.ordering import top_per_group
-from newsieve.scale.sizing import spread
+from newsieve.scale.sizing import spread_by
 
 
 def predict_sections(articles: DataFrame, analyzer: Analyzer, test_one_in: int = 5) -> DataFrame:
@@ -30,7 +30,7 @@ def predict_sections(articles: DataFrame, analyzer: Analyzer, test_one_in: int =
 
     vectors = document_vectors(Corpus(corpus.documents, corpus.postings, Corpus.of_documents(training).statistics))
     sections = directions(vectors.join(training.select("doc_id", "label"), "doc_id"), "label")
-    shared = lookup(entries_of(spread(vectors, "doc_id")), sections, "term", salt_by="doc_id")
+    shared = lookup(entries_of(spread_by(vectors, "doc_id")), sections, "term", salt_by="doc_id")
     cosines = shared.groupBy("doc_id", "label").agg(F.sum(F.col("weight") * F.col("pull")).alias("score"))
     nearest = top_per_group(cosines, ["doc_id"], [score_level().desc(), F.asc("label")], 1)
 

@@ -24,7 +24,7 @@ from newsieve.operators.search import RESULTS_PER_QUERY, Search
 from newsieve.scale.joins import broadcast_within, lookup
 from newsieve.scale.ordering import top_per_group
 from newsieve.scale.scratch import concurrently, materialize
-from newsieve.scale.sizing import spread
+from newsieve.scale.sizing import spread_by
 
 _EXAMPLES_PER_TERM = 30
 _LEXICAL_CANDIDATES = 100
@@ -85,7 +85,7 @@ class SemanticSpace:
         terms = term_sums(vectors.withColumn("place", signs))
         for _ in range(refinements):
             places = cls(vectors, terms, dimensions, max_terms).place(entries_of(vectors), "doc_id")
-            terms = term_sums(spread(vectors, "doc_id").join(places.hint("shuffle_hash"), "doc_id"))
+            terms = term_sums(spread_by(vectors, "doc_id").join(places.hint("shuffle_hash"), "doc_id"))
         return cls(vectors, materialize(_orthonormal(terms, dimensions).join(vocabulary, "term")), dimensions, max_terms)
 
     def place(self, entries: DataFrame, key: str) -> DataFrame:
@@ -96,7 +96,7 @@ class SemanticSpace:
         """``(term, rank, related_term, similarity)``: the terms used most like each of the stored, distinct terms."""
         theirs = self.vectors.join(self._examples(terms).withColumnRenamed("term", "subject"), "doc_id")
         met = entries_of(theirs).where(F.col("term") != F.col("subject")).select("subject", "term")
-        candidates = self._known(spread(met, "subject", "term").distinct())
+        candidates = self._known(spread_by(met, "subject", "term").distinct())
         subjects = self.terms.select(F.col("term").alias("subject"), F.col("vector").alias("own"))
         compared = candidates.where(F.col("documents") >= _FEWEST_DOCUMENTS).join(
             broadcast_within(subjects, self.max_terms), "subject"

@@ -9,7 +9,7 @@ from newsieve.functions.weighting import smooth_idf
 from newsieve.operators.corpus import Corpus
 from newsieve.scale.joins import lookup
 from newsieve.scale.scratch import materialize
-from newsieve.scale.sizing import spread
+from newsieve.scale.sizing import spread_by
 
 
 def document_vectors(corpus: Corpus, damped: bool = False) -> DataFrame:
@@ -20,7 +20,7 @@ def document_vectors(corpus: Corpus, damped: bool = False) -> DataFrame:
     idf = materialize(corpus.statistics.select("term", smooth_idf().alias("idf")))
     weight = (1 + F.log("tf") if damped else F.col("tf")) * F.col("idf")
     weighted = lookup(corpus.postings, idf, "term", salt_by="doc_id").select("doc_id", "term", weight.alias("weight"))
-    gathered = spread(weighted, "doc_id").groupBy("doc_id").agg(
+    gathered = spread_by(weighted, "doc_id").groupBy("doc_id").agg(
         F.sort_array(F.collect_list(F.struct("term", "weight"))).alias("entries"),
         F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"),
     )

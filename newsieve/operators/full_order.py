@@ -45,7 +45,7 @@ class Tail:
         members = self.documents if self.whole else self.documents.where(F.col("doc_id") >= self.floor)
         sharded = members.select("doc_id", F.pmod(F.xxhash64("doc_id"), F.lit(shards)).alias("shard"))
         readers = queries.select("query_id", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"))
-        return readers.join(sharded, "shard").drop("shard")
+        return readers.join(sharded.hint("merge"), "shard").drop("shard")
 
     def order(self, scorer: Scorer, queries: DataFrame) -> DataFrame:
         """The start of each query's full order, as far as this tail can show it without a gap."""

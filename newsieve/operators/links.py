@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsieve.functions.articles import linked_urls
 from newsieve.scale.joins import lookup
-from newsieve.scale.scratch import materialize
+from newsieve.scale.scratch import concurrently, materialize
+from newsieve.scale.sizing import spread_by
 
 
 def article_links(articles: DataFrame) -> DataFrame:
@@ -18,32 +21,45 @@ def article_links(articles: DataFrame) -> DataFrame:
     return resolved.where(F.col("doc_id") != F.col("target")).select("doc_id", "target")
 
 
+def _reach(links: DataFrame, max_hops: int, damping: float) -> DataFrame:
+    """``(doc_id, hops, weight)``: what arrives over exactly that many links if every article sends out weight 1."""
+    # Cached, the lists stay partitioned by doc_id and are not shuffled again for every hop.
+    outgoing = spread_by(links, "doc_id").groupBy("doc_id").agg(F.collect_list("target").alias("targets")).persist()
+    passed_on = (F.explode("targets").alias("doc_id"), (damping * F.col("weight") / F.size("targets")).alias("share"))
+    senders, stored = outgoing.withColumn("weight", F.lit(1.0)), []
+    try:
+        for hops in range(1, max_hops + 1):
+            reached = materialize(senders.select(*passed_on).groupBy("doc_id").agg(F.sum("share").alias("weight")))
+            stored.append(reached.withColumn("hops", F.lit(hops)))
+            if reached.isEmpty():
+                break
+            senders = outgoing.join(reached.hint("shuffle_hash"), "doc_id")
+    finally:
+        outgoing.unpersist()
+    return reduce(DataFrame.union, stored)
+
+
 def page_rank(articles: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Every article's ``in_links``, ``out_links`` and PageRank ``authority`` after a fixed number of iterations.
 
-    An iteration stores only what flows along links. All other authority, from random jumps and from articles without
-    links, is shared equally, so it follows from the total being 1 and unlinked articles cost nothing until the end.
+    In each iteration all articles get an equal grant, from random jumps and from articles without links, and the
+    grant of n iterations ago has since travelled n links. So the links are followed without waiting for any total.
+    The grants are worked out afterwards, from the authority always summing to 1.
     """
-    links = materialize(article_links(articles))
-    nodes = max(articles.count(), 1)
-
-    def authority(inflows: DataFrame) -> Column:
-        along_links = inflows.agg(F.coalesce(F.sum("inflow"), F.lit(0.0))).scalar()
-        return (1 - along_links) / nodes + F.coalesce("inflow", F.lit(0.0))
-
-    # Cached, the lists stay partitioned by doc_id and are not shuffled again in every iteration.
-    outgoing = links.groupBy("doc_id").agg(F.collect_list("target").alias("targets")).persist()
-    try:
-        inflows = links.select("doc_id", F.lit(0.0).alias("inflow")).limit(0)
-        for _ in range(iterations):
-            share = damping * authority(inflows) / F.size("targets")
-            sent = outgoing.join(inflows, "doc_id", "left").select(F.explode("targets"), share).toDF("doc_id", "share")
-            inflows = materialize(sent.groupBy("doc_id").agg(F.sum("share").alias("inflow")))
-    finally:
-        outgoing.unpersist()
+    links, nodes = concurrently(articles.sparkSession, lambda: materialize(article_links(articles)), articles.count)
+    reach = _reach(links, iterations, damping)
+    totals = dict(reach.groupBy("hops").agg(F.sum("weight")).collect())
+    grants: list[float] = []  # the latest first
+    for _ in range(iterations + 1):
+        on_its_way = sum(grant * totals.get(hops, 0.0) for hops, grant in enumerate(grants, 1))
+        grants.insert(0, (1 - on_its_way) / max(nodes, 1))
 
-    ends = links.unpivot([], ["doc_id", "target"], "end", "node").groupBy(F.col("node").alias("doc_id"))
-    incoming = F.col("end") == "target"
-    degrees = ends.agg(F.count_if(incoming).alias("in_links"), F.count_if(~incoming).alias("out_links"))
-    rated = articles.select("doc_id").join(degrees, "doc_id", "left").fillna(0).join(inflows, "doc_id", "left")
-    return rated.select("doc_id", "in_links", "out_links", authority(inflows).alias("authority"))
+    entries = [
+        articles.select("doc_id", F.lit(0), F.lit(0), F.lit(grants[0])),
+        reach.select("doc_id", F.lit(0), F.lit(0), F.lit(grants)[F.col("hops")] * F.col("weight")),
+        links.select("target", F.lit(1), F.lit(0), F.lit(0.0)),
+        links.select("doc_id", F.lit(0), F.lit(1), F.lit(0.0)),
+    ]
+    amounts = ["in_links", "out_links", "authority"]
+    rated = reduce(DataFrame.union, entries).toDF("doc_id", *amounts).groupBy("doc_id")
+    return rated.agg(*(F.sum(amount).alias(amount) for amount in amounts))

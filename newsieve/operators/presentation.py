@@ -18,7 +18,7 @@ from newsieve.operators.search import Search
 from newsieve.operators.titles import first_copies
 from newsieve.scale.ordering import number_rows
 from newsieve.scale.scratch import concurrently, materialize
-from newsieve.scale.sizing import spread
+from newsieve.scale.sizing import spread_by
 
 FACETS = ("source", "type", "author")
 _DETAILS = ("id", "article_url", "author", "published_date")
@@ -70,7 +70,7 @@ def side_by_side(key: str, lists: Sequence[tuple[DataFrame, str, str]]) -> DataF
 def distances_within(results: DataFrame) -> DataFrame:
     """The title distance between every two results of a query, for short ``(query_id, rank, title)`` lists."""
     lists = results.groupBy("query_id").agg(collect_in_order("rank", F.struct("rank", "title")).alias("list"))
-    uppers = spread(lists).select("query_id", "list", F.posexplode("list").alias("at", "a"))
+    uppers = spread_by(lists, "query_id").select("query_id", "list", F.posexplode("list").alias("at", "a"))
     pairs = uppers.select("query_id", "a", F.explode(F.slice("list", F.col("at") + 2, F.size("list"))).alias("b"))
     a, b = F.col("a.title"), F.col("b.title")
     measured = pairs.withColumns({"edits": F.levenshtein(a, b), "longer": longer_length(a, b)})
@@ -88,10 +88,10 @@ def distances_within(results: DataFrame) -> DataFrame:
 def snippets(results: DataFrame, queries: DataFrame, articles: DataFrame, analyzer: Analyzer) -> DataFrame:
     """Each result's paragraph with the most query terms, the earliest on ties, with those words in ``[[ ]]``."""
     bodies = articles.select("doc_id", paragraphs().alias("paragraphs"))
-    rows = spread(results.join(queries.select("query_id", "terms"), "query_id").join(bodies, "doc_id"))
+    rows = results.join(queries.select("query_id", "terms"), "query_id").join(bodies, "doc_id")
 
     matched = F.transform("paragraphs", lambda text: F.size(F.array_intersect(analyzer.terms(text), "terms")))
-    best = rows.withColumn("matched", matched).withColumn(
+    best = spread_by(rows, "query_id", "rank").withColumn("matched", matched).withColumn(
         "paragraph_no", F.array_position("matched", F.array_max("matched")).cast("int")
     )
 
@@ -127,7 +127,7 @@ def diversify(hits: DataFrame, limit: int = 10) -> DataFrame:
     to one already picked. That distance is carried along, so a pick costs one comparison per remaining hit.
     """
     hit = F.struct("rank", "doc_id", "title", F.round("score", SCORE_DECIMALS).alias("score"))
-    lists = spread(hits.groupBy("query_id").agg(collect_in_order("rank", hit).alias("hits")))
+    lists = spread_by(hits, "query_id").groupBy("query_id").agg(collect_in_order("rank", hit).alias("hits"))
     lists = lists.withColumns({"low": F.array_min("hits.score"), "high": F.array_max("hits.score")})
 
     def prepare(hit: Column) -> Column:

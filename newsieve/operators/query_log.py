@@ -11,7 +11,6 @@ from newsieve.operators.search import Search
 from newsieve.scale.joins import lookup
 from newsieve.scale.ordering import top_per_group
 from newsieve.scale.scratch import materialize
-from newsieve.scale.sizing import spread
 
 
 def query_key(analyzer: Analyzer, text: Column | str = "query_text") -> Column:
@@ -19,21 +18,21 @@ def query_key(analyzer: Analyzer, text: Column | str = "query_text") -> Column:
     return F.array_join(F.sort_array(analyzer.terms(text)), " ")
 
 
-def keyed_requests(search_log: DataFrame, analyzer: Analyzer) -> DataFrame:
-    """A stored ``(request_id, user_id, query_key)`` table of the requests that have terms, each once."""
-    requests = spread(search_log.select("request_id", "user_id", "query_text"), "request_id").distinct()
-    keyed = materialize(requests.select("request_id", "user_id", query_key(analyzer).alias("query_key")))
-    return keyed.where(F.col("query_key") != "")
+def logged_texts(search_log: DataFrame, analyzer: Analyzer) -> DataFrame:
+    """A stored ``(query_text, requests, query_key)`` table of the texts that have terms, each analysed only once."""
+    counted = search_log.groupBy("query_text").agg(F.count_distinct("request_id").alias("requests"))
+    return materialize(counted.withColumn("query_key", query_key(analyzer))).where(F.col("query_key") != "")
 
 
 def as_queries(keys: DataFrame) -> DataFrame:
     """A stored query table for rows with distinct, non-empty values of ``query_key``."""
-    return materialize(keys.withColumns({"query_id": F.monotonically_increasing_id(), "terms": F.split("query_key", " ")}))
+    columns = {"query_id": F.monotonically_increasing_id(), "terms": F.split("query_key", " ")}
+    return materialize(keys.withColumns(columns))
 
 
-def logged_queries(requests: DataFrame) -> DataFrame:
-    """A query for every key of :func:`keyed_requests`, with its number of ``requests``."""
-    return as_queries(requests.groupBy("query_key").agg(F.count("*").alias("requests")))
+def logged_queries(texts: DataFrame) -> DataFrame:
+    """A query for every key of :func:`logged_texts`, with its number of ``requests``."""
+    return as_queries(texts.groupBy("query_key").agg(F.sum("requests").alias("requests")))
 
 
 def cached_results(search: Search) -> DataFrame:
@@ -42,7 +41,7 @@ def cached_results(search: Search) -> DataFrame:
     return results.select("query_key", "rank", "doc_id", "score", "requests")
 
 
-def unanswered(search: Search, requests: DataFrame) -> DataFrame:
+def unanswered(search: Search, search_log: DataFrame, texts: DataFrame) -> DataFrame:
     """The logged queries whose terms no single document holds together, with the ``reason``."""
     known = search.scorer.terms.groupBy("query_id").agg(F.collect_list("term").alias("known"))
     none = F.array().cast("array<string>")
@@ -56,6 +55,7 @@ def unanswered(search: Search, requests: DataFrame) -> DataFrame:
     failed = checked.join(most, "query_id", "left").where(~all_known | (F.col("most") < F.size("known")))
 
     reason = F.when(all_known, "never_together").when(F.size("known") > 0, "unknown_term").otherwise("no_hits")
+    requests = lookup(search_log, texts.select("query_text", "query_key"), "query_text", salt_by="request_id")
     users = requests.groupBy("query_key").agg(F.count_distinct("user_id").alias("users"))
     return failed.join(users, "query_key").select(
         "query_key", reason.alias("reason"), "unknown_terms", "requests", "users"
@@ -77,16 +77,16 @@ def exposure_by_author(articles: DataFrame, results: DataFrame) -> DataFrame:
     return totals.fillna(0)
 
 
-def searched_terms(requests: DataFrame) -> DataFrame:
-    """Every term of :func:`keyed_requests` with the number of ``requests`` that have it."""
-    terms = requests.select(F.explode(F.array_distinct(F.split("query_key", " "))).alias("term"))
-    return terms.groupBy("term").agg(F.count("*").alias("requests"))
+def searched_terms(texts: DataFrame) -> DataFrame:
+    """Every term of :func:`logged_texts` with the number of ``requests`` that have it."""
+    terms = texts.select(F.explode(F.array_distinct(F.split("query_key", " "))).alias("term"), "requests")
+    return terms.groupBy("term").agg(F.sum("requests").alias("requests"))
 
 
 def typed_phrases(search_log: DataFrame, analyzer: Analyzer) -> DataFrame:
     """A stored table of what known users typed: the ``phrase`` of plain tokens, its ``users`` and its ``terms``."""
-    typed = search_log.where(F.col("user_id").isNotNull()).groupBy(F.array_join(tokens("query_text"), " ").alias("phrase"))
-    phrases = typed.agg(F.count_distinct("user_id").alias("users"))
+    typed = search_log.where(F.col("user_id").isNotNull()).withColumn("phrase", F.array_join(tokens("query_text"), " "))
+    phrases = typed.groupBy("phrase").agg(F.count_distinct("user_id").alias("users"))
     return materialize(phrases.withColumn("terms", analyzer.terms("phrase")))
 
 

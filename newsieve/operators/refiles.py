@@ -2,21 +2,26 @@
 
 At a threshold of one half no signature can rule out two titles without losing true pairs, so titles have to be
 compared. The comparisons are kept few instead: only within one author and two adjacent days, only between distinct
-titles, and only where dates and lengths allow a match. A busy desk's days are tiled over many tasks.
+titles, and only where dates and lengths allow a match. A busy desk's days are tiled over many tasks, and a
+cheap screen leaves only a few pairs for the edit distance.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsieve.functions.distance import redundant, title_distance
+from newsieve.functions.screening import Fields, screened_pairs
 from newsieve.functions.time import DAY_MS, period_number
 from newsieve.scale.components import connected_components
-from newsieve.scale.joins import lookup, matches_within
+from newsieve.scale.joins import lookup
 from newsieve.scale.scratch import materialize
+from newsieve.scale.tiles import TILE, tiled
 
 _VERSION = ["author", "day", "title"]
+_WINDOW = ["author", "window"]  # a day and the next
 
 
 def _filings(articles: DataFrame) -> DataFrame:
@@ -44,13 +49,19 @@ def _members(filings: DataFrame, versions: DataFrame) -> DataFrame:
 def _linked_versions(versions: DataFrame) -> DataFrame:
     """The versions ``a`` and ``b`` with redundant titles that have articles at most a day apart."""
 
-    def linked(a: Column, b: Column) -> Column:
-        opens_window = F.least(a["day"], b["day"]) == a["window"]
-        gap = F.greatest(a["first_date"] - b["last_date"], b["first_date"] - a["last_date"])
-        return opens_window & (gap <= DAY_MS) & redundant(a["title"], b["title"])
+    def within_a_day(a: Fields, b: Fields) -> np.ndarray:
+        once = (a["one_strip"] | (a["strip"] != b["strip"])) & (a["opens_window"] | b["opens_window"])
+        return once & (np.maximum(a["first_date"] - b["last_date"], b["first_date"] - a["last_date"]) <= DAY_MS)
 
     windowed = versions.withColumn("window", F.explode(F.array(F.col("day") - 1, "day")))
-    return matches_within(windowed, ["author", "window"], "version", linked)
+    tiles = tiled(windowed, _WINDOW, "version").withColumns(
+        {"one_strip": F.col("low_strip") == F.col("high_strip"), "opens_window": F.col("day") == F.col("window")}
+    )
+    member = F.struct("version", "title", "first_date", "last_date", "strip", "one_strip", "opens_window")
+    lists = tiles.groupBy(*_WINDOW, *TILE).agg(F.collect_list(member).alias("members")).where(F.size("members") > 1)
+    screened = lists.select("*", F.inline_outer(screened_pairs("members", within_a_day)))
+    pairs = screened.select(*_WINDOW, *(F.get("members", F.col(side)).alias(side) for side in "ab"))
+    return pairs.where(redundant(F.col("a.title"), F.col("b.title")))
 
 
 def refiled_pairs(articles: DataFrame) -> DataFrame:
@@ -82,8 +93,8 @@ def chains(articles: DataFrame) -> DataFrame:
     """
     filings = _filings(articles)
     versions = _versions(filings)
-    links = _linked_versions(versions).select("a.author", "a.window", "a.version", "b.version")
-    edges = materialize(links.toDF("author", "window", "a", "b")).orderBy("author", "window", "a")
+    links = _linked_versions(versions).select(*_WINDOW, "a.version", "b.version")
+    edges = materialize(links.toDF(*_WINDOW, "a", "b")).orderBy(*_WINDOW, "a")
     components = materialize(connected_components(edges)).toDF("version", "component")
 
     placed = lookup(_members(filings, versions), components, "version", "left", salt_by="doc_id")

@@ -13,7 +13,7 @@ from newsieve.operators.corpus import Corpus
 from newsieve.scale.joins import lookup, salted_join
 from newsieve.scale.ordering import top_per_group
 from newsieve.scale.scratch import materialize
-from newsieve.scale.sizing import fits_broadcast, spread
+from newsieve.scale.sizing import fits_broadcast, spread_by
 
 
 def hit_order(score: str = "score", tie: str = "doc_id") -> list[Column]:
@@ -59,7 +59,7 @@ class Scorer:
             return salted_join(self.postings, self.terms, keys, "inner", salt_by=self.document)
         postings = self.postings
         if by_document:
-            postings = spread(postings.join(F.broadcast(self.terms), keys, "left_semi"), self.document)
+            postings = spread_by(postings.join(F.broadcast(self.terms), keys, "left_semi"), self.document)
         return postings.join(F.broadcast(self.terms), keys)
 
     def hits(

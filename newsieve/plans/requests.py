@@ -13,16 +13,16 @@ from newsieve.scale.scratch import scratch_folder
 from newsieve.sources.tables import Archive, write_table
 
 
-def _requests(archive: Archive) -> DataFrame:
-    return query_log.keyed_requests(archive.search_log, archive.analyzer)
+def _texts(archive: Archive) -> DataFrame:
+    return query_log.logged_texts(archive.search_log, archive.analyzer)
 
 
-def _search(archive: Archive, requests: DataFrame, *carry: str) -> Search:
-    return Search.of_articles(archive.articles, query_log.logged_queries(requests), archive.analyzer, carry=carry)
+def _search(archive: Archive, texts: DataFrame, *carry: str) -> Search:
+    return Search.of_articles(archive.articles, query_log.logged_queries(texts), archive.analyzer, carry=carry)
 
 
 def _cached_results(archive: Archive) -> DataFrame:
-    return query_log.cached_results(_search(archive, _requests(archive), "id", "title"))
+    return query_log.cached_results(_search(archive, _texts(archive), "id", "title"))
 
 
 def rank_logged_queries(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -33,7 +33,7 @@ def rank_logged_queries(spark: SparkSession, data_dir: str, output: str | None =
 def approx_top_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten hits for every distinct query in the log, found cheaply at the price of missing one true result each."""
     archive = Archive(spark, data_dir)
-    search = _search(archive, _requests(archive))
+    search = _search(archive, _texts(archive))
     hits = near_top_hits(search.scorer, RESULTS_PER_QUERY).join(search.queries, "query_id")
     return hits.select("query_key", "rank", "doc_id", "score")
 
@@ -41,22 +41,22 @@ def approx_top_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number for an "about n results" line, for every distinct query in the log."""
     archive = Archive(spark, data_dir)
-    search = _search(archive, _requests(archive))
+    search = _search(archive, _texts(archive))
     return sketches.hit_count_estimates(search.queries, search.corpus).select("query_key", "requests", "estimate")
 
 
 def unanswered_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     """What users look for that no document covers in full, why not, and how many of them ask."""
     archive = Archive(spark, data_dir)
-    requests = _requests(archive)
-    return query_log.unanswered(_search(archive, requests), requests)
+    texts = _texts(archive)
+    return query_log.unanswered(_search(archive, texts), archive.search_log, texts)
 
 
 def spelling_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A "did you mean" term for every searched term that occurs nowhere."""
     archive = Archive(spark, data_dir)
     corpus = Corpus.of_articles(archive.articles, archive.analyzer, carry=())
-    return spelling.suggest_spellings(query_log.searched_terms(_requests(archive)), corpus.statistics)
+    return spelling.suggest_spellings(query_log.searched_terms(_texts(archive)), corpus.statistics)
 
 
 def author_exposure(spark: SparkSession, data_dir: str) -> DataFrame:

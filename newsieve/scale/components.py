@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +16,7 @@ from newsieve.scale.scratch import materialize
 def _nearby_roots(edges: DataFrame) -> DataFrame:
     """``(node, root)``: for each Arrow batch of edges, the lowest node that a node reaches within that batch."""
 
-    def contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             nodes, ends = np.unique(np.concatenate([batch["a"], batch["b"]]), return_inverse=True)
             a, b = np.split(ends, 2)
@@ -25,9 +25,9 @@ def _nearby_roots(edges: DataFrame) -> DataFrame:
                 np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
                 while (root[root] != root).any():
                     root = root[root]
-            yield pd.DataFrame({"node": nodes, "root": nodes[root]})
+            yield pa.record_batch({"node": nodes, "root": nodes[root]})
 
-    return edges.select("a", "b").mapInPandas(contract, "node long, root long")
+    return edges.select("a", "b").mapInArrow(contract, "node long, root long")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -6,18 +6,17 @@ partitioning, which is rarely so between two aggregations. These joins do not de
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsieve.scale.scratch import materialize
-from newsieve.scale.sizing import fits_broadcast, spread
+from newsieve.scale.sizing import fits_broadcast
 
 _ROWS_PER_SALT = 200_000
 _MAX_HOT_KEYS = 100_000
 _BROADCAST_ROWS = 500_000
-_TILE_ROWS = 250
 
 
 def broadcast_within(rows: DataFrame, bound: int) -> DataFrame:
@@ -38,15 +37,13 @@ def lookup(
     return salted_join(rows, table, keys, how, salt_by=salt_by)
 
 
-def salted_join(
-    rows: DataFrame, table: DataFrame, keys: list[str], how: str, *, salt_by: str, rows_per_salt: int = _ROWS_PER_SALT
-) -> DataFrame:
+def salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, *, salt_by: str) -> DataFrame:
     """A shuffle join that cuts each hot key of ``rows`` into even parts and gives every part the key's table rows.
 
     Only hot keys are replicated. A part is never less than 1/100,000 of all rows, so at most that many keys are
     hot, and the list of their hashes is safe to broadcast.
     """
-    part = max(rows_per_salt, rows.count() // _MAX_HOT_KEYS + 1)
+    part = max(_ROWS_PER_SALT, rows.count() // _MAX_HOT_KEYS + 1)
     key_hash = F.xxhash64(*keys)
     sizes = rows.groupBy(key_hash.alias("_key")).count()
     hot = materialize(sizes.where(F.col("count") > part).select("_key", F.ceil(F.col("count") / part).alias("_parts")))
@@ -59,32 +56,3 @@ def salted_join(
     left = with_parts(rows).withColumn("_salt", F.pmod(F.xxhash64(salt_by), F.col("_parts")))
     right = with_parts(table).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
     return left.drop("_key", "_parts").join(right.drop("_key", "_parts"), [*keys, "_salt"], how).drop("_salt")
-
-
-def matches_within(
-    rows: DataFrame,
-    block: Sequence[str],
-    identity: str,
-    match: Callable[[Column, Column], Column],
-    tile_rows: int = _TILE_ROWS,
-) -> DataFrame:
-    """The unordered pairs of rows in one ``block`` that ``match``, each once, as struct columns ``a`` and ``b``.
-
-    The test is part of the join, so only matching pairs ever become rows. A large block is cut into square tiles
-    that go to different tasks; a task holds about twice ``tile_rows`` rows at a time.
-    """
-    sizes = rows.groupBy(*block).agg(F.ceil(F.count("*") / tile_rows).alias("_strips"))
-    sized = lookup(rows, materialize(sizes.where("_strips > 1")), block, "left", salt_by=identity).fillna(1, "_strips")
-    # A row lies in one strip and is sent to each tile where that strip crosses another.
-    own, other = F.pmod(F.xxhash64(identity), F.col("_strips")), F.col("_other")
-    dealt = sized.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_strips") - 1))).select(
-        *rows.columns, own.alias("_strip"), F.least(own, other).alias("_low"), F.greatest(own, other).alias("_high")
-    )
-    tile = [*block, "_low", "_high"]
-    tiled = spread(dealt, *tile)
-    a, b = (F.struct(*(F.col(f"{side}.{column}") for column in rows.columns)) for side in "ab")
-    on_diagonal = (F.col("a._low") == F.col("a._high")) & (a[identity] < b[identity])
-    once = (F.col("a._strip") < F.col("b._strip")) | on_diagonal
-    same_tile = [F.col(f"a.{key}") == F.col(f"b.{key}") for key in tile]
-    met = tiled.alias("a").join(tiled.alias("b").hint("merge"), [*same_tile, once & match(a, b)])
-    return met.select(a.alias("a"), b.alias("b"))

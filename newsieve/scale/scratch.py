@@ -42,7 +42,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     if own is None:
         root = _shared_root(spark)
         own = _own_folders.get(root) or _own_folders.setdefault(root, OwnFolder(spark, root, "newsieve"))
-    return f"{own}/{purpose}-{uuid4().hex}"
+    return f"{own.uri}/{purpose}-{uuid4().hex}"
 
 
 @contextmanager

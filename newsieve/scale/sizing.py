@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import math
 import re
-from collections.abc import Iterator
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from newsieve.sources.files import SharedPath
 
-# Below this much compressed input per core, files may hold too few row groups to keep every core busy.
-_BYTES_PER_CORE = 64 * 2**20
+# Up to this much input per core, a few files may hold too few row groups to keep every core busy.
+_BYTES_PER_CORE = 256 * 2**20
+# Compressed postings grow a hundredfold on their way through a join.
+_BYTES_PER_TASK = 4 * 2**20
 
 
 def _byte_setting(spark: SparkSession, name: str) -> int:
@@ -19,33 +21,36 @@ def _byte_setting(spark: SparkSession, name: str) -> int:
     return int(amount) * 1024 ** " kmgtp".index(unit or " ")
 
 
-def file_sizes(rows: DataFrame) -> Iterator[int]:
-    """The length in bytes of each file that ``rows`` are read from."""
-    return (SharedPath(rows.sparkSession, unquote(file)).size() for file in rows.inputFiles())
-
-
-def _stored_within(rows: DataFrame, limit: int) -> bool:
-    """Whether ``rows`` come from files of at most ``limit`` bytes in all. Rows of any other origin do not."""
+def stored_bytes(rows: DataFrame, limit: float = math.inf) -> int | None:
+    """The size of the files that ``rows`` are read from; None if it is over ``limit`` or there are no files."""
     total = 0
-    for size in file_sizes(rows):
-        total += size
+    for file in rows.inputFiles():
+        total += SharedPath(rows.sparkSession, unquote(file)).size()
         if total > limit:
-            return False
-    return total > 0
+            return None
+    return total or None
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a stored table, or a selection from it, is within the session's broadcast threshold."""
-    return _stored_within(table, _byte_setting(table.sparkSession, "spark.sql.autoBroadcastJoinThreshold"))
+    return stored_bytes(table, _byte_setting(table.sparkSession, "spark.sql.autoBroadcastJoinThreshold")) is not None
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal the rows of a few files to all cores before costly per-row work. Any larger input is left as it is."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if len(rows.inputFiles()) < cores and stored_bytes(rows, cores * _BYTES_PER_CORE):
+        return rows.repartition(cores)
+    return rows
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition ``rows`` for work that costs far more than their size suggests.
+def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition ``rows`` by ``keys`` for work that costs far more than their size suggests.
 
-    A small input is dealt to all cores, and the fixed count keeps adaptive execution from merging it again. A large
-    one has splits enough, and is shuffled only if ``keys`` have to come together.
+    Adaptive execution would merge the partitions of a modest input by their bytes, so their number is fixed here.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if _stored_within(rows, cores * _BYTES_PER_CORE):
-        return rows.repartition(cores, *keys)
-    return rows.repartition(*keys) if keys else rows
+    size = stored_bytes(rows, cores * _BYTES_PER_CORE)
+    if size is None:
+        return rows.repartition(*keys)
+    return rows.repartition(cores * math.ceil(size / cores / _BYTES_PER_TASK), *keys)

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from contextlib import closing
+from copy import copy
 from os import PathLike
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 Location = str | PathLike
@@ -15,15 +17,21 @@ class SharedPath:
     """A file or folder on a Hadoop file system: local, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, location: Location):
-        self._spark = spark
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(location))
+        self._jvm = spark._jvm
+        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._new_path(str(location))
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
         return self._fs.makeQualified(self._path).toString()
 
     def __truediv__(self, name: str) -> SharedPath:
-        return SharedPath(self._spark, f"{self}/{name}")
+        return self._at(self._new_path(self._path, name))
+
+    def _at(self, path: JavaObject) -> SharedPath:
+        other = copy(self)
+        other._path = path
+        return other
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
@@ -34,7 +42,13 @@ class SharedPath:
 
     def names(self) -> list[str]:
         """The sorted names in a folder; none if the folder is missing."""
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path)) if self.exists() else []
+        if not self.exists():
+            return []
+        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
+
+    def glob(self, pattern: str) -> list[SharedPath]:
+        """The paths below this folder that match a pattern."""
+        return [self._at(status.getPath()) for status in self._fs.globStatus((self / pattern)._path) or ()]
 
     def read_text(self) -> str:
         with closing(self._fs.open(self._path)) as stream:
@@ -52,19 +66,20 @@ class SharedPath:
         if self._fs.rename(self._path, target._path):
             return
         # HDFS and object stores refuse to rename onto an existing file, but let it be written anew.
-        file_util = getattr(self._spark._jvm, "org.apache.hadoop.fs.FileUtil")
-        if not file_util.copy(self._fs, self._path, target._fs, target._path, True, True, self._fs.getConf()):
+        file_util = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil")
+        if not file_util.copy(self._fs, self._path, target._fs, target._path, False, True, self._fs.getConf()):
             raise OSError(f"could not move {self} to {target}")
 
 
-class OwnFolder(SharedPath):
+class OwnFolder:
     """A folder under a new, unique name. It is the only kind of path that the library ever removes."""
 
-    def __init__(self, spark: SparkSession, parent: Location | SharedPath, prefix: str):
-        super().__init__(spark, f"{parent}/{prefix}-{uuid4().hex}")
+    def __init__(self, spark: SparkSession, parent: Location, prefix: str):
+        self.path = SharedPath(spark, parent) / f"{prefix}-{uuid4().hex}"
+        self.uri = str(self.path)
 
     def remove(self) -> None:
-        self._fs.delete(self._path, True)
+        self.path._fs.delete(self.path._path, True)
 
     def __enter__(self) -> OwnFolder:
         return self

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from newsieve.functions.arrays import collect_in_order
 from newsieve.scale.joins import lookup
 from newsieve.scale.scratch import materialize
-from newsieve.scale.sizing import spread
+from newsieve.scale.sizing import spread_by
 from newsieve.sources.files import Location, OwnFolder, SharedPath
 
 # The names and the line layout that consumers of ranking files expect.
@@ -52,15 +52,11 @@ def write_rankings(queries: DataFrame, results: DataFrame, folder: Location) ->
     """
     spark = queries.sparkSession
     target = SharedPath(spark, folder)
-    files = spread(format_rankings(queries, results).select("file_name", "text"), "file_name")
-    with OwnFolder(spark, target, "_staging") as staging:
-        files.write.partitionBy("file_name").text(str(staging), compression="none")
-        for partition in staging.names():
-            column, _, file_name = partition.partition("=")
-            if column == "file_name":
-                written = staging / partition
-                (part,) = (name for name in written.names() if name.startswith("part-"))
-                (written / part).move_to(target / file_name)
+    files = spread_by(format_rankings(queries, results).select("file_name", "text"), "file_name")
+    with OwnFolder(spark, folder, "_staging") as staging:
+        files.write.partitionBy("file_name").text(staging.uri, compression="none")
+        for part in staging.path.glob("file_name=*/part-*"):
+            part.move_to(target / str(part).split("/")[-2].removeprefix("file_name="))
 
 
 def mark_done(spark: SparkSession, folder: Location) -> None:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from newsieve.scale.scratch import materialize, scratch_folder, scratch_scope
-from newsieve.scale.sizing import file_sizes
+from newsieve.scale.sizing import stored_bytes
 from newsieve.sources.files import Location, SharedPath
 from newsieve.sources.store import Change, TableStore
 
@@ -92,7 +92,7 @@ def replay(table: DataFrame, *order: str, batches: int = 3) -> DataFrame:
     A batch is at most a few small files per core, so a large table simply makes more batches.
     """
     spark = table.sparkSession
-    files = batches * max(1, math.ceil(sum(file_sizes(table)) / batches / _REPLAY_FILE_BYTES))
+    files = batches * math.ceil((stored_bytes(table) or 1) / batches / _REPLAY_FILE_BYTES)
     landing = SharedPath(spark, scratch_folder(spark, "landing"))
     table.repartitionByRange(files, *order).write.parquet(str(landing))
 

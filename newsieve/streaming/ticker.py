@@ -20,7 +20,7 @@ from newsieve.operators.changes import is_upsert
 from newsieve.scale.joins import lookup
 from newsieve.scale.ordering import number_rows
 from newsieve.scale.scratch import materialize
-from newsieve.scale.sizing import spread
+from newsieve.scale.sizing import spread_by
 from newsieve.sources.files import Location
 from newsieve.sources.store import Append, Change, TableStore, Upsert
 from newsieve.streaming.job import TableStreamJob, delivered_once
@@ -69,7 +69,7 @@ class Ticker:
         """One row per run, with its ``headlines`` and the likely recent titles ``before`` them."""
         numbered = number_rows(headlines, ["source"], [F.asc("arrived_at"), F.asc("change_id")], "turn")
         own, led = (F.floor((F.col("turn") - 1 + ahead) / self.run_length) for ahead in (0, self.lead_in))
-        dealt = spread(numbered.withColumn("run", F.explode(F.sequence(own, led))), "source", "run")
+        dealt = spread_by(numbered.withColumn("run", F.explode(F.sequence(own, led))), "source", "run")
         runs = dealt.groupBy("source", "run").agg(
             collect_in_order("turn", F.struct("turn", "change_id", "title")).alias("all")
         )
@@ -88,7 +88,7 @@ class Ticker:
             wrong = runs.join(ends, ["source", "run"]).where(F.col("before") != F.col("actual"))
             if wrong.isEmpty():
                 return runs
-            redone = self._folded(spread(wrong.withColumn("before", F.col("actual"))))
+            redone = self._folded(spread_by(wrong.withColumn("before", F.col("actual")), "source", "run"))
             runs = materialize(runs.join(wrong, ["source", "run"], "left_anti").unionByName(redone))
 
 

@@ -90,3 +90,14 @@ def configure(spark):
     yield change
     for name, value in before.items():
         spark.conf.set(name, value)
+
+
+@pytest.fixture
+def as_if_large(configure, monkeypatch):
+    """Makes every size check fail, so that small data takes the paths meant for large data."""
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr("newsieve.operators.queries._MAX_LISTED_TERMS", 0)
+    monkeypatch.setattr("newsieve.operators.redundancy._ROWS_PER_PASS", 0)
+    monkeypatch.setattr("newsieve.scale.joins._BROADCAST_ROWS", -1)
+    monkeypatch.setattr("newsieve.scale.joins._ROWS_PER_SALT", 20)
+    monkeypatch.setattr("newsieve.scale.sizing._BYTES_PER_CORE", 0)

@@ -1,24 +1,31 @@
 """Every report with a fixed result, compared row by row with its brute-force version of the same name."""
 
 from importlib import import_module
-from inspect import getmembers, isfunction
 
 import pytest
 
+from newsieve.cli import REPORTS
 from tests.support import assert_rows
 
-MODULES = ["corpus", "ranking", "variants", "quality", "requests", "batch_jobs", "streams"]
 
+def _brute_force(name):
+    """The function of the same name, in the module of the same name, as a report; None if there is none."""
+    module = REPORTS[name].__module__.rpartition(".")[2]
+    return None if module == "models" else getattr(import_module(f"tests.brute_force.{module}"), name, None)
 
-def _cases():
-    for name in MODULES:
-        plans, brute_force = import_module(f"newsieve.plans.{name}"), import_module(f"tests.brute_force.{name}")
-        for function_name, expected in getmembers(brute_force, isfunction):
-            report = getattr(plans, function_name, None)
-            if report and report.__module__ == plans.__name__ and not function_name.startswith("_"):
-                yield pytest.param(report, expected, id=function_name)
 
+@pytest.mark.parametrize("name", list(filter(_brute_force, REPORTS)))
+def test_report_equals_brute_force(spark, model, name):
+    assert_rows(REPORTS[name](spark, model.folder), _brute_force(name)(model))
 
-@pytest.mark.parametrize(("report", "expected"), list(_cases()))
-def test_report_equals_brute_force(spark, model, report, expected):
-    assert_rows(report(spark, model.folder), expected(model))
+
+@pytest.mark.parametrize("name", ["search_job", "search_job_observed", "redundancy_audit", "rank_logged_queries"])
+def test_report_without_broadcasts_and_with_salted_keys(spark, models, as_if_large, name):
+    assert_rows(REPORTS[name](spark, models("awkward").folder), _brute_force(name)(models("awkward")))
+
+
+def test_the_comparison_notices_differences(stored):
+    rows = stored([(1, 0.5, ["a"])], "no long, score double, terms array<string>")
+    for wrong in ([], [(1, 0.5, ["a"])] * 2, [(2, 0.5, ["a"])], [(1, 0.5000001, ["a"])], [(1, None, ["a"])], [(1, 0.5, [])]):
+        with pytest.raises(AssertionError):
+            assert_rows(rows, wrong)

@@ -10,17 +10,17 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from newsieve.scale.components import connected_components
-from newsieve.scale.joins import matches_within, salted_join
+from newsieve.scale.joins import salted_join
 from newsieve.scale.ordering import number_rows, top_per_group
 from newsieve.scale.scratch import concurrently, materialize, scratch_folder, scratch_scope
 from newsieve.scale.sizing import fits_broadcast
+from newsieve.scale.tiles import matches_within
 from tests.support import assert_rows
 
 
 @pytest.fixture
-def skewed(stored, configure):
+def skewed(stored, configure, as_if_large):
     """Three thousand rows of which two thirds share a key, in a session that neither broadcasts nor merges."""
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rng = random.Random(8)
     return stored([("hot" if no % 3 else f"key{no % 50}", no, rng.random()) for no in range(3000)], "key string, no long, x double")
@@ -34,12 +34,12 @@ def _local(uri):
 def test_salted_join_equals_the_plain_join(skewed, stored, how):
     rows = skewed.withColumn("key", F.when(F.col("no") % 10 > 0, F.col("key")))
     table = stored([("hot", 1), ("hot", 2), ("key3", 3), ("absent", 4), (None, 5)], "key string, value int")
-    salted = salted_join(rows, table, ["key"], how, salt_by="no", rows_per_salt=100)
+    salted = salted_join(rows, table, ["key"], how, salt_by="no")
     assert_rows(salted, rows.join(table, "key", how).collect())
 
 
 def test_salted_join_spreads_the_hot_key(skewed, stored):
-    joined = salted_join(skewed, stored([("hot",)], "key string"), ["key"], "inner", salt_by="no", rows_per_salt=50)
+    joined = salted_join(skewed, stored([("hot",)], "key string"), ["key"], "inner", salt_by="no")
     assert max(row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()) < 1000
 
 
@@ -57,7 +57,7 @@ def test_top_per_group_at_small_and_large_limits(skewed, limit):
 
 def test_tiles_meet_every_pair_of_a_block_once(skewed):
     rows = skewed.where(F.col("no") < 600)
-    met = matches_within(rows, ["key"], "no", lambda a, b: F.abs(a["x"] - b["x"]) < 0.05, tile_rows=30)
+    met = matches_within(rows, ["key"], "no", lambda a, b: F.abs(a["x"] - b["x"]) < 0.05, strip_rows=30)
     close = [(a.no, b.no) for a, b in combinations(rows.collect(), 2) if a.key == b.key and abs(a.x - b.x) < 0.05]
     assert_rows(met.select(F.least("a.no", "b.no"), F.greatest("a.no", "b.no")), close)
 
