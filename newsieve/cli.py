@@ -53,7 +53,7 @@ _OPTIONS = {
     "--changes": {"required": True, "help": "Parquet table of article changes"},
     "--index": {"required": True, "help": "index folder"},
     "--output": {"required": True, "help": "folder to write to"},
-    "--stopwords": {"help": "text file with one stop word per line (default: Spark's English list)"},
+    "--stopwords": {"help": "text file with one stop word per line (default: a common English list)"},
     "--profile": {"choices": list(PROFILES), "default": STANDARD.name, "help": "what to count (default: %(default)s)"},
     "--results": {"type": _positive, "default": RESULTS_PER_QUERY, "help": "per query (default: %(default)s)"},
     "--hits": {"type": _positive, "default": DEEP_LIST, "help": "per query (default: %(default)s)"},

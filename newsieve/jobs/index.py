@@ -22,6 +22,7 @@ from newsieve.operators.corpus import (
 from newsieve.operators.queries import analyze_queries, listed_terms, query_terms
 from newsieve.operators.scoring import Scorer
 from newsieve.operators.titles import shown_titles
+from newsieve.scale.joins import fetch
 from newsieve.scale.scratch import materialize
 from newsieve.sources.files import Location
 from newsieve.sources.lines import read_query_lines
@@ -33,9 +34,9 @@ class IncompleteIndexError(RuntimeError):
     """A folder holds no index whose build has finished."""
 
 
-def _analyse_by_id(articles: DataFrame, analyzer: Analyzer) -> DataFrame:
+def _analyse_by_id(articles: DataFrame, analyzer: Analyzer, *carry: str) -> DataFrame:
     titled = articles.withColumn("shown_title", F.coalesce("title", F.lit("")))
-    return materialize(place_terms(scored_texts(titled, "id", "shown_title"), analyzer))
+    return place_terms(scored_texts(titled, "id", "shown_title", *carry), analyzer)
 
 
 def _postings(analysed: DataFrame, key: str) -> DataFrame:
@@ -74,7 +75,7 @@ class StoredIndex:
     @classmethod
     def build_updatable(cls, articles: DataFrame, analyzer: Analyzer, folder: Location) -> StoredIndex:
         """Index the first copy of every article under its ``id``, which is how the change feed names it."""
-        analysed = _analyse_by_id(starting_articles(articles), analyzer)
+        analysed = materialize(starting_articles(_analyse_by_id(articles, analyzer, "doc_id")))
         return cls._write(analysed, analysed, "id", analyzer, folder)
 
     @classmethod
@@ -108,8 +109,8 @@ class StoredIndex:
 
     def search(self, query_lines: DataFrame, limit: int = DEEP_LIST) -> DataFrame:
         """The first hits of every query line, with their titles and the query's ``total_hits``."""
-        hits = materialize(self.scorer(analyze_queries(query_lines, self.analyzer)).top_hits_with_total(limit))
-        titled = hits.join(self.store.read("documents"), self.key).withColumnRenamed("shown_title", "title")
+        hits = self.scorer(analyze_queries(query_lines, self.analyzer)).top_hits_with_total(limit)
+        titled = fetch(hits, self.store.read("documents"), self.key).withColumnRenamed("shown_title", "title")
         return titled.select("query_id", "rank", self.key, "score", "title", "total_hits")
 
     def apply_changes(self, changes: DataFrame) -> None:
@@ -127,7 +128,7 @@ class StoredIndex:
             return
 
         ids, applied = fresh.select("id"), fresh.select("id", "changed_at", "change_id")
-        analysed = _analyse_by_id(fresh.where(is_upsert()), self.analyzer)
+        analysed = materialize(_analyse_by_id(fresh.where(is_upsert()), self.analyzer))
         postings = _postings(analysed, "id")
         gained = materialize(term_totals(postings))
         lost = materialize(term_totals(store.read("postings").join(ids, "id", "left_semi")))

@@ -41,11 +41,12 @@ class ResumableSearch:
         """Do the remaining work step by step, yielding each group's number once it is stored."""
         spark = self.articles.sparkSession
         store = TableStore(spark, self.output)
-        if store.properties.get("groups", self.groups) != self.groups:
-            raise ValueError(f"the search in {self.output} was begun with {store.properties['groups']} groups")
+        task = [self.groups, *self.query_lines.agg(F.bit_xor(F.xxhash64("query_id", "query_text"))).first()]
+        if store.properties.get("task", task) != task:
+            raise FileExistsError(f"{self.output} holds a search with other queries or another number of groups")
         attempt, first_open = store.properties.get("attempt", 0) + 1, store.properties.get("finished", 0)
         if first_open < self.groups:
-            store.commit({}, attempt=attempt, groups=self.groups)
+            store.commit({}, attempt=attempt, task=task)
             numbered = number_rows(self.query_lines, [], [F.asc("query_id")], "place")
             grouped = numbered.withColumn("group", (F.col("place") - 1) % self.groups)
             queries = analyze_queries(grouped.where(F.col("group") >= first_open), self.analyzer)

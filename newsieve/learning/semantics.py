@@ -86,7 +86,8 @@ class SemanticSpace:
         for _ in range(refinements):
             places = cls(vectors, terms, dimensions, max_terms).place(entries_of(vectors), "doc_id")
             terms = term_sums(spread_by(vectors, "doc_id").join(places.hint("shuffle_hash"), "doc_id"))
-        return cls(vectors, materialize(_orthonormal(terms, dimensions).join(vocabulary, "term")), dimensions, max_terms)
+        terms = materialize(_orthonormal(terms, dimensions).join(vocabulary, "term"))
+        return cls(vectors, terms, dimensions, max_terms)
 
     def place(self, entries: DataFrame, key: str) -> DataFrame:
         """``(key, place)``: where each set of (term, weight) entries lies in the space."""

@@ -17,7 +17,7 @@ def document_vectors(corpus: Corpus, damped: bool = False) -> DataFrame:
 
     ``entries`` is an array of (term, weight) in term order. ``damped`` takes ``1 + ln(tf)`` in place of ``tf``.
     """
-    idf = materialize(corpus.statistics.select("term", smooth_idf().alias("idf")))
+    idf = materialize(corpus.statistics).select("term", smooth_idf().alias("idf"))
     weight = (1 + F.log("tf") if damped else F.col("tf")) * F.col("idf")
     weighted = lookup(corpus.postings, idf, "term", salt_by="doc_id").select("doc_id", "term", weight.alias("weight"))
     gathered = spread_by(weighted, "doc_id").groupBy("doc_id").agg(

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from newsieve.functions.articles import PARAGRAPH, SCORED_PARAGRAPHS, paragraphs, scored_text, whole_text
 from newsieve.functions.text import Analyzer, split_words, tokens
 from newsieve.operators.corpus import corpus_totals, count_terms, postings_of, scored_texts, term_totals
-from newsieve.operators.profiles import OBSERVED, STANDARD, count_title_terms, observed_totals, term_uses
-from newsieve.operators.queries import listed_terms
+from newsieve.operators.profiles import OBSERVED, STANDARD, count_title_terms, observed_totals
+from newsieve.operators.queries import listed_terms, term_uses
 from newsieve.operators.substrings import substring_postings
 from newsieve.scale.scratch import materialize
 from newsieve.scale.sizing import spread

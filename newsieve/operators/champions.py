@@ -2,66 +2,87 @@
 
 A query's pool is the documents in which one of its terms scores highest, its terms' champions. The pool is scored
 exactly. No document outside it can beat the sum of the scores at which the champion lists were cut, and that bound
-proves which results are truly among the best. A query with too few proven results is searched again, but then only
-through the postings that could still lift a document above its pool.
+proves which results are truly among the best. A query with too few proven results gets a second pool, of just those
+documents that could still beat the first (Turtle and Flood's MaxScore, 1995).
+
+This pays when many queries share common terms. For a query file, :meth:`Scorer.top_hits` is quicker.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsieve.operators.scoring import Scorer, hit_order
+from newsieve.operators.scoring import hit_order
+from newsieve.operators.search import Search
 from newsieve.scale.joins import lookup
 from newsieve.scale.ordering import top_per_group
 from newsieve.scale.scratch import concurrently, materialize
+from newsieve.scale.sizing import spread_by
 
-# Keeps a rounding error from pruning a posting that stands exactly at its bound.
+# Keeps a floating-point error from pruning a posting that stands exactly at its bound.
 _MARGIN = 1e-6
 
-_RESULT = ["query_id", "rank", "doc_id", "score"]
 
+def _impacts(search: Search) -> DataFrame:
+    """``(term, doc_id, impact)``: the weight of every query term in every document that holds it."""
+    statistics = materialize(search.scorer.terms.drop("query_id", "uses", "weight").distinct())
+    weighed = lookup(search.corpus.postings, statistics, "term", salt_by="doc_id")
+    return weighed.select("term", "doc_id", search.scorer.model.alias("impact"))
 
-def near_top_hits(scorer: Scorer, limit: int, misses: int = 1, champions: int = 32) -> DataFrame:
-    """``limit`` hits per query, or all that it has, with exact scores; at most ``misses`` are not among its best."""
-    champions = max(champions, limit)
-    weights = scorer.terms.select("query_id", "term", "weight")
-    statistics = materialize(scorer.terms.drop("query_id", "uses", "weight").distinct())
-    weighed = lookup(scorer.postings, statistics, "term", salt_by="doc_id")
-    impacts = materialize(weighed.select("term", "doc_id", "tf", scorer.model.alias("impact")))
-    lists = materialize(top_per_group(impacts, ["term"], [F.desc("impact"), F.desc("doc_id")], champions))
-
-    zero, weight = F.lit(0.0), F.col("weight")
-    extremes = lists.groupBy("term").agg(
-        F.greatest(F.max("impact"), zero).alias("highest"),
-        F.greatest(F.max(F.when(F.col("rank") == champions, F.col("impact"))), zero).alias("cut"),
-    )
-    pool = lookup(weights, lists, "term", salt_by="query_id").select("query_id", "doc_id").distinct()
-    held = pool.join(weights, "query_id").join(impacts.join(lists, "doc_id", "left_semi"), ["doc_id", "term"])
-    scores = held.groupBy("query_id", "doc_id").agg(F.sum(weight * F.col("impact")).alias("score"))
-    extremes, best = concurrently(
-        weights.sparkSession,
-        lambda: materialize(extremes),
-        lambda: materialize(top_per_group(scores, ["query_id"], hit_order(), limit)),
+
+def _best_of(pool: DataFrame, search: Search, limit: int) -> DataFrame:
+    """The best of the ``(query_id, doc_id)`` pairs by their exact scores, with each tf read from the document's row."""
+    pairs = spread_by(pool.select("query_id", "doc_id"), "doc_id").distinct()
+    documents = search.corpus.documents.select("doc_id", "doc_length", F.map_from_entries("counts").alias("counts"))
+    asked = lookup(pairs, search.scorer.terms, "query_id", salt_by="doc_id")
+    counted = asked.join(documents.hint("shuffle_hash"), "doc_id").withColumn("tf", F.col("counts")[F.col("term")])
+    share = F.when(F.col("tf") > 0, F.col("weight") * search.scorer.model)
+    scores = counted.groupBy("query_id", "doc_id").agg(F.sum(share).alias("score"))
+    return top_per_group(scores, ["query_id"], hit_order(), limit).select("query_id", "rank", "doc_id", "score")
+
+
+def _term_bounds(lists: DataFrame, length: int) -> DataFrame:
+    """The most that a term can add to any document (``highest``) and to one that is not its champion (``cut``)."""
+    last = F.when(F.col("rank") == length, F.col("impact"))
+    return lists.groupBy("term").agg(
+        F.greatest(F.max("impact"), F.lit(0.0)).alias("highest"), F.greatest(F.max(last), F.lit(0.0)).alias("cut")
     )
 
-    marks = best.groupBy("query_id").agg(
+
+def _unproven(bounded_terms: DataFrame, pooled: DataFrame, limit: int, misses: int) -> DataFrame:
+    """The terms of the queries whose pool proves too little, with the impact ``needed`` to enter the second pool.
+
+    However the score to beat is divided among the terms, a better document reaches its part for at least one. The
+    commonest terms are given all they can bear, so that their long posting lists bring in almost nothing.
+    """
+    marks = pooled.groupBy("query_id").agg(
         F.max(F.when(F.col("rank") == limit - misses, F.col("score"))).alias("last_to_prove"),
-        F.max(F.when(F.col("rank") == limit, F.col("score"))).alias("to_beat"),
+        F.max(F.when(F.col("rank") == limit, F.col("score") - _MARGIN)).alias("to_beat"),
     )
-    of_query = Window.partitionBy("query_id")
+    weight, of_query = F.col("weight"), Window.partitionBy("query_id")
+    most = weight * F.col("highest")
     bounds = {
         "outsider": F.sum(weight * F.col("cut")).over(of_query),
-        "other_terms": F.sum(weight * F.col("highest")).over(of_query) - weight * F.col("highest"),
+        "borne": F.sum(most).over(of_query.orderBy(F.desc("documents"), "term")) - most,
     }
-    bounded = lookup(weights, extremes, "term", salt_by="query_id").withColumns(bounds).join(marks.dropna(), "query_id")
-    needed = (F.col("to_beat") - F.col("other_terms") - _MARGIN) / weight
-    unproven = bounded.where(F.col("last_to_prove") < F.col("outsider"))
-    unproven = materialize(unproven.select("query_id", "term", "weight", needed.alias("needed")))
-
-    # Leaving out a negative impact would raise a document's score, so those are always read.
-    promising = (F.col("impact") >= F.col("needed")) | (F.col("impact") < 0)
-    matches = Scorer(impacts, unproven, F.col("impact")).matches(by_document=True).where(promising)
-    rescored = matches.groupBy("query_id", "doc_id").agg(F.sum(weight * F.col("impact")).alias("score"))
-    redone = top_per_group(rescored, ["query_id"], hit_order(), limit)
-    return best.join(unproven, "query_id", "left_anti").select(_RESULT).unionByName(redone.select(_RESULT))
+    compared = bounded_terms.withColumns(bounds).join(marks.dropna(), "query_id")
+    part = F.greatest(F.col("to_beat") - F.col("borne"), F.lit(0.0))
+    needed = F.when(F.col("to_beat") > 0, part / weight).otherwise(-math.inf).alias("needed")
+    return compared.where(F.col("last_to_prove") < F.col("outsider")).select("query_id", "term", needed)
+
+
+def near_top_hits(search: Search, limit: int, misses: int = 1, champions: int = 64) -> DataFrame:
+    """``limit`` hits per query, or all that it has, with exact scores; at most ``misses`` are not among its best."""
+    length, impacts, terms = max(champions, limit), _impacts(search), search.scorer.terms
+    lists = materialize(top_per_group(impacts, ["term"], [F.desc("impact"), F.desc("doc_id")], length))
+    bounds, pooled = concurrently(
+        terms.sparkSession,
+        lambda: materialize(_term_bounds(lists, length)),
+        lambda: materialize(_best_of(lookup(terms, lists, "term", salt_by="query_id"), search, limit)),
+    )
+    unproven = materialize(_unproven(lookup(terms, bounds, "term", salt_by="query_id"), pooled, limit, misses))
+    contenders = lookup(impacts, unproven, "term", salt_by="doc_id").where(F.col("impact") >= F.col("needed"))
+    return pooled.join(unproven, "query_id", "left_anti").unionByName(_best_of(contenders, search, limit))

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from newsieve.scale.joins import lookup
 from newsieve.scale.ordering import top_per_group
-from newsieve.schemas import ARTICLE_COLUMNS
+from newsieve.scale.scratch import materialize
 
 UPSERT, DELETE = "upsert", "delete"
 
@@ -36,13 +37,22 @@ def newer_than(winners: DataFrame, applied: DataFrame) -> DataFrame:
 
 
 def starting_articles(articles: DataFrame) -> DataFrame:
-    """One row per id: its first copy. Articles without an id cannot be changed and are left out."""
-    return top_per_group(articles.where(F.col("id").isNotNull()), ["id"], [F.asc("doc_id")], 1).select(ARTICLE_COLUMNS)
+    """One row per id, its first copy, without ``doc_id``. Articles that have no id cannot change and are left out."""
+    named = articles.where(F.col("id").isNotNull())
+    copies = named.groupBy("id").agg(F.min("doc_id").alias("_first"), F.count("*").alias("_copies"))
+    marked = lookup(named, materialize(copies.where("_copies > 1")), "id", "left", salt_by="doc_id")
+    return marked.where(F.col("doc_id") == F.coalesce("_first", "doc_id")).drop("doc_id", "_first", "_copies")
+
+
+def apply_winners(starting: DataFrame, winners: DataFrame) -> DataFrame:
+    """The starting articles after the stored winning changes, with the ``change_id`` behind each, if there is one.
+
+    Both sides may be whole articles or the same digest of them.
+    """
+    written = winners.where(F.col("op") == UPSERT).select(*starting.columns, "change_id")
+    return starting.join(winners, "id", "left_anti").unionByName(written, allowMissingColumns=True)
 
 
 def merged_articles(articles: DataFrame, changes: DataFrame) -> DataFrame:
-    """The starting articles after the whole feed, with the ``change_id`` that gave each its form, if any."""
-    winners = winning_changes(changes)
-    untouched = starting_articles(articles).join(winners, "id", "left_anti")
-    written = winners.where(is_upsert()).select(*ARTICLE_COLUMNS, "change_id")
-    return untouched.unionByName(written, allowMissingColumns=True)
+    """The current version of every article that has an id and was not withdrawn."""
+    return apply_winners(starting_articles(articles), materialize(winning_changes(changes)))

@@ -13,7 +13,7 @@ from newsieve.functions.arrays import term_counts, term_positions
 from newsieve.functions.articles import scored_text
 from newsieve.functions.text import Analyzer, count_words, stems_among
 from newsieve.operators.titles import shown_titles
-from newsieve.scale.joins import lookup
+from newsieve.scale.joins import fetch, lookup
 from newsieve.scale.scratch import materialize
 from newsieve.scale.sizing import spread
 
@@ -98,7 +98,8 @@ class Corpus:
     ) -> Corpus:
         """Analyse the scored text of every article in one pass. ``carry`` names article columns to keep at hand."""
         texts = scored_texts(articles, "doc_id", *carry)
-        return cls.of_documents(materialize(count_terms(texts, analyzer, vocabulary)))
+        corpus = cls.of_documents(materialize(count_terms(texts, analyzer, vocabulary)))
+        return replace(corpus, statistics=materialize(corpus.statistics))
 
     @cached_property
     def titles(self) -> DataFrame:
@@ -107,6 +108,10 @@ class Corpus:
             return self.documents.select("doc_id", F.col("shown_title").alias("title"))
         return shown_titles(self.documents).select("doc_id", "title")
 
+    def with_titles(self, rows: DataFrame) -> DataFrame:
+        """Add the shown ``title`` to rows that have a ``doc_id``."""
+        return fetch(rows, self.titles, "doc_id")
+
     def findable_where(self, condition: Column) -> Corpus:
         """The same corpus, with the same statistics, in which only some postings can be found."""
         return replace(self, postings=self.postings.where(condition))

@@ -9,21 +9,21 @@ from pyspark.sql import functions as F
 
 from newsieve.functions.distance import REDUNDANT_BELOW_PCT
 from newsieve.functions.weighting import bo1
-from newsieve.operators.corpus import Corpus
+from newsieve.operators.corpus import Corpus, postings_of
 from newsieve.operators.queries import query_terms
 from newsieve.operators.redundancy import RedundancyFilter, kept_results
 from newsieve.operators.scoring import Scorer
 from newsieve.operators.search import RESULTS_PER_QUERY, Search
 from newsieve.operators.term_reports import keywords, term_order
-from newsieve.scale.joins import lookup
+from newsieve.scale.joins import fetch, lookup
 from newsieve.scale.ordering import top_per_group
 from newsieve.scale.scratch import materialize
 
 
 def expansion_terms(search: Search, feedback_documents: int = 3, limit: int = 10) -> DataFrame:
     """The terms of each query's best hits with the highest Bo1 ``weight``. The corpus must hold all terms."""
-    best = materialize(search.scorer.top_hits(feedback_documents).select("query_id", "doc_id"))
-    found = search.corpus.postings.join(best, "doc_id").groupBy("query_id", "term").agg(F.sum("tf").alias("tf"))
+    best = fetch(search.scorer.top_hits(feedback_documents), search.corpus.documents, "doc_id")
+    found = postings_of(best).groupBy("query_id", "term").agg(F.sum("tf").alias("tf"))
     known = lookup(found, materialize(search.corpus.statistics), "term", salt_by="query_id")
     weighed = known.select("query_id", "term", bo1(F.col("tf")).alias("weight"))
     ranked = top_per_group(weighed, ["query_id"], term_order("weight"), limit).join(search.queries, "query_id")
@@ -36,8 +36,8 @@ def expanded_hits(search: Search, limit: int = RESULTS_PER_QUERY) -> DataFrame:
 
     The query's own terms and the proposed ones are each scaled so that their strongest weighs 1.
     """
-    own = query_terms(search.queries).select("query_id", "term", F.col("uses").alias("weight"), F.lit(True).alias("own"))
-    proposed = expansion_terms(search).select("query_id", "term", "weight", F.lit(False).alias("own"))
+    own = query_terms(search.queries).selectExpr("query_id", "term", "uses AS weight", "true AS own")
+    proposed = expansion_terms(search).selectExpr("query_id", "term", "weight", "false AS own")
     strongest = F.max("weight").over(Window.partitionBy("query_id", "own"))
     scaled = own.unionByName(proposed).repartition("query_id").withColumn("weight", F.col("weight") / strongest)
     merged = scaled.groupBy("query_id", "term").agg(F.sum("weight").alias("weight"), F.bool_or("own").alias("own"))
@@ -51,10 +51,10 @@ def related_documents(corpus: Corpus, documents: DataFrame, limit: int = 5) -> D
     """Further reading for each ``doc_id``: the best hits for its keywords whose titles repeat neither its own nor
     one another. Copies of the document are passed over. The corpus must hold all terms.
     """
-    chosen = materialize(documents.select("doc_id").distinct())
-    tagged = keywords(replace(corpus, postings=corpus.postings.join(chosen, "doc_id", "left_semi")))
-    subjects = tagged.groupBy("doc_id").agg(F.collect_list("term").alias("terms"))
-    subjects = subjects.join(corpus.documents.select("doc_id", "id"), "doc_id").join(corpus.titles, "doc_id")
+    titled = corpus.with_titles(documents.select("doc_id").distinct())
+    chosen = materialize(fetch(titled, corpus.documents.drop("title"), "doc_id"))
+    tagged = keywords(replace(corpus, postings=postings_of(chosen)))
+    subjects = tagged.groupBy("doc_id").agg(F.collect_list("term").alias("terms")).join(chosen, "doc_id")
     # Each walk begins with the document itself kept, so that its title blocks near repeats like any other.
     itself = F.array(F.struct("doc_id", F.lit(0.0).alias("score"), "title"))
     walks = materialize(

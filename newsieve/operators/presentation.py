@@ -16,6 +16,7 @@ from newsieve.operators.queries import query_terms
 from newsieve.operators.scoring import Scorer
 from newsieve.operators.search import Search
 from newsieve.operators.titles import first_copies
+from newsieve.scale.joins import fetch
 from newsieve.scale.ordering import number_rows
 from newsieve.scale.scratch import concurrently, materialize
 from newsieve.scale.sizing import spread_by
@@ -29,7 +30,7 @@ def nest_results(queries: DataFrame, results: DataFrame, articles: DataFrame) ->
     firsts = first_copies(articles.select("doc_id", "id")).select("doc_id", "first_doc_id")
     details = articles.select(F.col("doc_id").alias("first_doc_id"), *_DETAILS)
     entry = F.struct("doc_id", F.round("score", 6).alias("score"), "title", *_DETAILS)
-    described = results.join(firsts, "doc_id").join(details, "first_doc_id")
+    described = fetch(fetch(results, firsts, "doc_id"), details, "first_doc_id")
     lists = described.groupBy("query_id").agg(collect_in_order("rank", entry).alias("results"))
     none = F.array().cast(lists.schema["results"].dataType)
     return queries.join(lists, "query_id", "left").withColumn("results", F.coalesce("results", none))
@@ -53,7 +54,7 @@ def running_numbers(results: DataFrame, queries: DataFrame, documents: DataFrame
         lambda: number_rows(queries.select("query_id"), [], [F.asc("query_id")], "turn"),
     )
     number = (F.col("turn") - 1) * documents.agg(F.count("*")).scalar() + F.col("corpus_position")
-    placed = results.join(turns, "query_id").join(positions, "doc_id")
+    placed = fetch(results.join(turns, "query_id"), positions, "doc_id")
     return placed.select("query_id", "rank", "doc_id", "corpus_position", number.alias("result_no"))
 
 
@@ -88,7 +89,7 @@ def distances_within(results: DataFrame) -> DataFrame:
 def snippets(results: DataFrame, queries: DataFrame, articles: DataFrame, analyzer: Analyzer) -> DataFrame:
     """Each result's paragraph with the most query terms, the earliest on ties, with those words in ``[[ ]]``."""
     bodies = articles.select("doc_id", paragraphs().alias("paragraphs"))
-    rows = results.join(queries.select("query_id", "terms"), "query_id").join(bodies, "doc_id")
+    rows = fetch(results.join(queries.select("query_id", "terms"), "query_id"), bodies, "doc_id")
 
     matched = F.transform("paragraphs", lambda text: F.size(F.array_intersect(analyzer.terms(text), "terms")))
     best = spread_by(rows, "query_id", "rank").withColumn("matched", matched).withColumn(

@@ -16,7 +16,7 @@ from newsieve.functions.articles import whole_text
 from newsieve.functions.text import Analyzer, split_words
 from newsieve.functions.weighting import dph
 from newsieve.operators.corpus import Corpus, count_terms, postings_of, scored_texts, term_totals
-from newsieve.operators.queries import listed_terms
+from newsieve.operators.queries import listed_terms, term_uses
 from newsieve.operators.substrings import substring_postings
 from newsieve.scale.scratch import materialize
 from newsieve.scale.sizing import spread
@@ -91,12 +91,6 @@ def count_title_terms(articles: DataFrame, analyzer: Analyzer, title: str = "tit
     return articles.withColumn("_words", analyzer.processed(title)).withColumns(measures).drop("_words")
 
 
-def term_uses(queries: DataFrame) -> DataFrame:
-    """A stored table of the distinct query terms with ``query_uses``, their occurrences in all queries together."""
-    terms = queries.select(F.explode("terms").alias("term"))
-    return materialize(terms.groupBy("term").agg(F.count("*").alias("query_uses")))
-
-
 def observed_totals(documents: DataFrame) -> DataFrame:
     """The observed ``corpus_documents``, ``total_length`` and ``average_length`` of rows with ``all_chars``."""
     return documents.agg(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from newsieve.functions.text import Analyzer, tokens
 from newsieve.operators.corpus import Corpus
 from newsieve.operators.search import Search
-from newsieve.scale.joins import lookup
+from newsieve.scale.joins import broadcast_if_small, lookup
 from newsieve.scale.ordering import top_per_group
 from newsieve.scale.scratch import materialize
 
@@ -67,7 +67,7 @@ def exposure_by_author(articles: DataFrame, results: DataFrame) -> DataFrame:
     shown = results.groupBy("doc_id").agg(
         F.sum("requests").alias("impressions"), F.sum(F.when(F.col("rank") == 1, F.col("requests"))).alias("firsts")
     )
-    documents = articles.select("doc_id", F.coalesce("author", F.lit("")).alias("author")).join(shown, "doc_id", "left")
+    documents = articles.fillna("", "author").join(broadcast_if_small(materialize(shown)), "doc_id", "left")
     totals = documents.groupBy("author").agg(
         F.count("*").alias("documents"),
         F.count("impressions").alias("shown_documents"),
@@ -93,7 +93,7 @@ def typed_phrases(search_log: DataFrame, analyzer: Analyzer) -> DataFrame:
 def completions(phrases: DataFrame, corpus: Corpus, limit: int = 5) -> DataFrame:
     """For everything a user can have typed so far, the phrases with the most users that would find something."""
     terms = phrases.select("phrase", "users", F.explode("terms").alias("term"))
-    found = lookup(terms, materialize(corpus.statistics.select("term")), "term", "left_semi", salt_by="phrase")
+    found = lookup(terms, materialize(corpus.statistics), "term", "left_semi", salt_by="phrase")
     useful = found.select("phrase", "users").distinct()
     typed = useful.withColumn("chars", F.explode(F.sequence(F.lit(1), F.length("phrase"))))
     offers = typed.select(F.left("phrase", "chars").alias("prefix"), "phrase", "users")

@@ -25,7 +25,7 @@ from newsieve.functions.reuse import built_once
 from newsieve.functions.weighting import score_level
 from newsieve.operators.full_order import Tail, tails
 from newsieve.operators.scoring import Scorer, hit_order
-from newsieve.scale.joins import broadcast_within, lookup
+from newsieve.scale.joins import broadcast_within, fetch, lookup
 from newsieve.scale.ordering import number_rows, top_per_group
 from newsieve.scale.scratch import materialize
 
@@ -153,7 +153,7 @@ class RedundancyFilter:
         What fills a first page is nearly always one recurring title. So the second pass only compares titles for
         equality, and distances are measured against all candidates only if that was not enough.
         """
-        titled = rows.select("query_id", "doc_id", "score").join(self.titles, "doc_id")
+        titled = fetch(rows.select("query_id", "doc_id", "score"), self.titles, "doc_id")
         left = lookup(titled, walks, "query_id", salt_by="doc_id").where(~_already_seen())
         if measure_distances:
             left = left.where(~_repeats(F.col("title"), F.col("kept")))

@@ -1,9 +1,10 @@
-"""Searches whose documents are not the usual ones: passages, single outlets, other depths of text, one period."""
+"""Searches over other documents than usual: passages, single outlets, other depths of text, a period, an update."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,21 +12,21 @@ from pyspark.sql import functions as F
 from newsieve.functions.articles import paragraphs, scored_text
 from newsieve.functions.text import Analyzer
 from newsieve.functions.weighting import score_level
+from newsieve.operators.changes import apply_winners, starting_articles, winning_changes
 from newsieve.operators.corpus import Corpus, count_terms, scored_texts
+from newsieve.operators.presentation import side_by_side
 from newsieve.operators.queries import listed_terms, query_terms
 from newsieve.operators.scoring import Scorer, hit_order
 from newsieve.operators.search import RESULTS_PER_QUERY, Search
 from newsieve.scale.ordering import top_per_group
-from newsieve.scale.scratch import materialize
+from newsieve.scale.scratch import concurrently, materialize
 from newsieve.scale.sizing import spread
 
 
-def text_scorer(
-    texts: DataFrame, queries: DataFrame, analyzer: Analyzer, *scope: str, document: str = "doc_id"
-) -> Scorer:
+def _text_scorer(texts: DataFrame, queries: DataFrame, analyzer: Analyzer, *scope: str) -> Scorer:
     """A scorer that takes every row of ``texts`` as a document and each value of ``scope`` as a corpus."""
     documents = materialize(count_terms(texts, analyzer, listed_terms(queries)))
-    return Scorer.of(Corpus.of_documents(documents, *scope), query_terms(queries), document=document)
+    return Scorer.of(Corpus.of_documents(documents, *scope), query_terms(queries))
 
 
 def best_passages(
@@ -34,7 +35,7 @@ def best_passages(
     """Articles ranked by their best paragraph, with every paragraph of the corpus scored as a document."""
     bodies = spread(articles.select("doc_id", paragraphs().alias("paragraphs")))
     passages = bodies.select("doc_id", F.posexplode("paragraphs").alias("at", "text"))
-    hits = text_scorer(passages, queries, analyzer).hits(carry=["at"])
+    hits = _text_scorer(passages, queries, analyzer).hits(carry=["at"])
     best = top_per_group(hits, ["query_id", "doc_id"], [score_level().desc(), F.asc("at")], 1, rank="_best")
     ranked = top_per_group(best, ["query_id"], hit_order(), limit)
     return ranked.select("query_id", "rank", "doc_id", "score", (F.col("at") + 1).alias("paragraph_no"))
@@ -45,7 +46,7 @@ def hits_per_source(
 ) -> DataFrame:
     """The best hits within each outlet, scored with that outlet's statistics. Articles of no outlet are left out."""
     texts = scored_texts(articles.where(F.col("source").isNotNull()), "source", "doc_id")
-    hits = text_scorer(texts, queries, analyzer, "source").top_hits(limit)
+    hits = _text_scorer(texts, queries, analyzer, "source").top_hits(limit)
     return hits.select("source", "query_id", "rank", "doc_id", "score")
 
 
@@ -59,7 +60,7 @@ def hits_by_depth(
     """The best hits when the title is scored with each of several numbers of paragraphs; None stands for all."""
     labelled = [(F.lit("all" if depth is None else str(depth)), scored_text(depth)) for depth in depths]
     versions = F.explode(F.create_map(*(part for pair in labelled for part in pair))).alias("depth", "text")
-    scorer = text_scorer(spread(articles.select("doc_id", versions)), queries, analyzer, "depth")
+    scorer = _text_scorer(spread(articles.select("doc_id", versions)), queries, analyzer, "depth")
     return scorer.top_hits_with_total(limit).select("depth", "query_id", "rank", "doc_id", "score", "total_hits")
 
 
@@ -73,3 +74,25 @@ def results_in_period(
     results = Search(corpus.findable_where(in_period), queries).distinct_hits()
     dates = corpus.documents.where(in_period).select("doc_id", F.timestamp_millis(date).alias("published_at"))
     return results.join(dates, "doc_id").select("query_id", "rank", "doc_id", "score", "published_at")
+
+
+def drift(
+    articles: DataFrame, changes: DataFrame, queries: DataFrame, analyzer: Analyzer, limit: int = RESULTS_PER_QUERY
+) -> DataFrame:
+    """Each query's best hits, by article ``id``, before and after the changes. No article is analysed twice."""
+    spark, vocabulary = articles.sparkSession, listed_terms(queries)
+
+    def counted(rows: DataFrame, *carry: str) -> DataFrame:
+        return materialize(count_terms(scored_texts(rows, "id", *carry), analyzer, vocabulary))
+
+    def ranking(documents: DataFrame, when: str) -> tuple[DataFrame, str, str]:
+        scorer = Scorer.of(Corpus.of_documents(materialize(documents)), query_terms(queries), document="id")
+        return scorer.top_hits(limit), f"rank_{when}", f"score_{when}"
+
+    before, winners = concurrently(
+        spark,
+        lambda: materialize(starting_articles(counted(articles, "doc_id"))),
+        lambda: counted(winning_changes(changes), "op", "change_id"),
+    )
+    after = apply_winners(before, winners)
+    return side_by_side("id", concurrently(spark, partial(ranking, before, "before"), partial(ranking, after, "after")))

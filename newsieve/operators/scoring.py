@@ -36,7 +36,9 @@ class Scorer:
     document: str = "doc_id"
 
     @classmethod
-    def of(cls, corpus: Corpus, query_terms: DataFrame, model: Column | None = None, document: str = "doc_id") -> Scorer:
+    def of(
+        cls, corpus: Corpus, query_terms: DataFrame, model: Column | None = None, document: str = "doc_id"
+    ) -> Scorer:
         """``query_terms`` are ``(query_id, term, weight)`` rows drawn from a stored table."""
         if fits_broadcast(query_terms):
             terms = corpus.statistics.join(F.broadcast(query_terms), "term")

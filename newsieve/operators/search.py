@@ -85,7 +85,7 @@ class Search:
         repeats, and their ``distance``.
         """
         sieve, stages = self._walk_full_order(limit, threshold_pct)
-        visited = sieve.trace(stages).join(self.corpus.titles, "doc_id")
+        visited = self.corpus.with_titles(sieve.trace(stages))
         compared = lookup(visited, _all_walks(stages), WALK_KEY, salt_by="doc_id")
         blockers = F.filter("kept", lambda entry: redundant(F.col("title"), entry["title"], threshold_pct))
         dropped = compared.where(~F.array_contains("kept.doc_id", F.col("doc_id"))).withColumn("by", blockers[0])

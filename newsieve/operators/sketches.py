@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from newsieve.functions.text import Analyzer
 from newsieve.operators.analysis import all_tokens
 from newsieve.operators.corpus import Corpus, scored_texts
+from newsieve.operators.queries import term_uses
 from newsieve.scale.joins import lookup
 from newsieve.scale.scratch import materialize
 
@@ -64,7 +65,7 @@ def hit_count_estimates(queries: DataFrame, corpus: Corpus) -> DataFrame:
     The work grows with the postings plus the queries; counting exactly would grow with their product.
     """
     terms = queries.select("query_id", F.explode(F.array_distinct("terms")).alias("term"))
-    wanted = lookup(corpus.postings, materialize(terms.select("term").distinct()), "term", "left_semi", salt_by="doc_id")
+    wanted = lookup(corpus.postings, term_uses(queries), "term", "left_semi", salt_by="doc_id")
     sketches = materialize(wanted.groupBy("term").agg(F.hll_sketch_agg("doc_id", _HLL_BITS).alias("sketch")))
     united = lookup(terms, sketches, "term", salt_by="query_id").groupBy("query_id")
     estimates = united.agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("estimate"))

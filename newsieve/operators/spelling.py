@@ -61,7 +61,7 @@ def suggest_spellings(searched: DataFrame, statistics: DataFrame) -> DataFrame:
     Of equally near terms the more frequent wins, then the first. ``suggestion``, ``edits`` and ``corpus_frequency``
     are null if no term is near enough.
     """
-    vocabulary = materialize(statistics.select("term", "corpus_frequency"))
+    vocabulary = materialize(statistics).select("term", "corpus_frequency")
     unknown = materialize(searched.join(vocabulary, "term", "left_anti"))
     wanted = materialize(_signatures(unknown.select("term"), slack=0).distinct())
     offered = _signatures(spread(vocabulary), slack=MAX_EDITS).withColumnRenamed("term", "suggestion")

@@ -10,7 +10,7 @@ from newsieve.learning.sections import predict_sections
 from newsieve.learning.semantics import SemanticSpace
 from newsieve.operators.corpus import Corpus
 from newsieve.operators.evaluation import graded_pairs
-from newsieve.operators.profiles import term_uses
+from newsieve.operators.queries import term_uses
 from newsieve.plans.setup import open_search
 from newsieve.sources.tables import Archive
 

@@ -7,8 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from newsieve.operators import analysis, presentation, sketches
-from newsieve.operators.profiles import OBSERVED, STANDARD, Profile, term_uses
-from newsieve.operators.queries import with_term_counts
+from newsieve.operators.profiles import OBSERVED, STANDARD, Profile
+from newsieve.operators.queries import term_uses, with_term_counts
 from newsieve.operators.scoring import scored_postings
 from newsieve.operators.search import Search
 from newsieve.plans.setup import file_queries, file_search
@@ -58,8 +58,7 @@ def top_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def title_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far apart the titles in each unfiltered top ten are, and which pairs the filter would not allow."""
     search = file_search(Archive(spark, data_dir))
-    top, titles = concurrently(spark, search.top_documents, lambda: search.corpus.titles)
-    return presentation.distances_within(top.join(titles, "doc_id"))
+    return presentation.distances_within(search.corpus.with_titles(search.top_documents()))
 
 
 def distinct_top_results(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,10 +31,10 @@ def rank_logged_queries(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def approx_top_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten hits for every distinct query in the log, found cheaply at the price of missing one true result each."""
+    """Ten hits for every distinct query in the log, from pruned lists; at most one per query is not of the best."""
     archive = Archive(spark, data_dir)
     search = _search(archive, _texts(archive))
-    hits = near_top_hits(search.scorer, RESULTS_PER_QUERY).join(search.queries, "query_id")
+    hits = near_top_hits(search, RESULTS_PER_QUERY).join(search.queries, "query_id")
     return hits.select("query_key", "rank", "doc_id", "score")
 
 

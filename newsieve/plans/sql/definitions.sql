@@ -4,7 +4,8 @@ WITH RECURSIVE
 
 bodies AS (
     SELECT *,
-           coalesce([b.content FOR b IN contents IF b.subtype = 'paragraph' AND b.content IS NOT NULL], []) AS paragraphs,
+           coalesce([b.content FOR b IN contents IF b.subtype = 'paragraph' AND b.content IS NOT NULL], [])
+               AS paragraphs,
            array_to_string(list_prepend(coalesce(title, ''), paragraphs[:5]), ' ') AS scored_text,
            concat_ws(' ', title, array_to_string([b.content FOR b IN contents], ' ')) AS whole_text
     FROM articles
@@ -64,7 +65,8 @@ step_2 AS (
     )
 ),
 step_3 AS (
-    SELECT token, regexp_replace(w, '([aeiouy][^aeiouy].*)(?:(ic)(?:ate|iti|al)|(al)ize|ative|ful|ness)$', '\1\2\3') AS w
+    SELECT token,
+           regexp_replace(w, '([aeiouy][^aeiouy].*)(?:(ic)(?:ate|iti|al)|(al)ize|ative|ful|ness)$', '\1\2\3') AS w
     FROM step_2
 ),
 step_4 AS (
@@ -156,7 +158,8 @@ hits AS (
 ),
 full_order AS MATERIALIZED (
     SELECT query_id, doc_id, coalesce(hits.score, 0) AS score, rank IS NOT NULL AS hit, title,
-           row_number() OVER (PARTITION BY query_id ORDER BY round(coalesce(hits.score, 0), 9) DESC, doc_id DESC) AS place
+           row_number() OVER (PARTITION BY query_id ORDER BY round(coalesce(hits.score, 0), 9) DESC, doc_id DESC)
+               AS place
     FROM (SELECT query_id, unnest((SELECT list(doc_id) FROM articles)) AS doc_id FROM query_lines)
     JOIN copies USING (doc_id)
     LEFT JOIN hits USING (query_id, doc_id)
@@ -169,10 +172,12 @@ walk AS (
     SELECT query_id, 0::BIGINT AS place, []::VARCHAR[] AS kept, []::DOUBLE[] AS distances, NULL::INTEGER AS blocked_by
     FROM query_lines
     UNION ALL
-    SELECT query_id, place, CASE WHEN blocked_by IS NULL THEN list_append(kept, title) ELSE kept END, distances, blocked_by
+    SELECT query_id, place, CASE WHEN blocked_by IS NULL THEN list_append(kept, title) ELSE kept END,
+           distances, blocked_by
     FROM (
         SELECT walk.query_id, full_order.place, kept, title,
-               array_to_string(list_distinct(string_split(array_to_string(list_append(kept, title), ''), '')), '') AS used,
+               array_to_string(list_distinct(string_split(array_to_string(list_append(kept, title), ''), '')), '')
+                   AS used,
                array_to_string([chr(code::INTEGER) FOR code IN range(1, 128)], '') AS plain,
                [levenshtein(translate(title, used, plain), translate(other, used, plain))
                     / nullif(greatest(length(title), length(other)), 0) FOR other IN kept] AS measured,

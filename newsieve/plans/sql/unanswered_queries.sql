@@ -12,7 +12,8 @@ needs AS (
 ),
 held AS (SELECT query_key, count(*) AS needed FROM wanted JOIN postings USING (term) GROUP BY query_key, doc_id)
 SELECT query_key,
-       CASE length(unknown_terms) WHEN 0 THEN 'never_together' WHEN needed THEN 'no_hits' ELSE 'unknown_term' END AS reason,
+       CASE length(unknown_terms) WHEN 0 THEN 'never_together' WHEN needed THEN 'no_hits'
+            ELSE 'unknown_term' END AS reason,
        unknown_terms, count(*) AS requests, count(DISTINCT user_id) AS users
 FROM keyed JOIN needs USING (query_key) ANTI JOIN held USING (query_key, needed)
 GROUP BY query_key, needed, unknown_terms

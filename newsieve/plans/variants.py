@@ -3,15 +3,11 @@
 from __future__ import annotations
 
 from datetime import UTC, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from newsieve.operators import baselines, changes, feedback, positional, presentation, scopes
-from newsieve.operators.corpus import scored_texts
-from newsieve.operators.search import RESULTS_PER_QUERY
+from newsieve.operators import baselines, feedback, positional, presentation, scopes
 from newsieve.plans.setup import file_queries, file_search, open_search
-from newsieve.scale.scratch import concurrently
 from newsieve.sources.tables import Archive
 
 _YEAR_2023 = (datetime(2023, 1, 1, tzinfo=UTC), datetime(2024, 1, 1, tzinfo=UTC))
@@ -68,7 +64,7 @@ def result_snippets(spark: SparkSession, data_dir: str) -> DataFrame:
 def diversify_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten of each query's best hundred hits, chosen by trading score against title likeness with no hard threshold."""
     search = file_search(Archive(spark, data_dir))
-    return presentation.diversify(search.scorer.top_hits(baselines.DEEP_LIST).join(search.corpus.titles, "doc_id"))
+    return presentation.diversify(search.corpus.with_titles(search.scorer.top_hits(baselines.DEEP_LIST)))
 
 
 def expand_queries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,12 +96,4 @@ def fuse_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
 def ranking_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each query's ten best hits before and after the change feed, to see what an update would do to users."""
     archive = Archive(spark, data_dir)
-    queries = file_queries(archive)
-
-    def ranking(articles: DataFrame, when: str) -> tuple[DataFrame, str, str]:
-        scorer = scopes.text_scorer(scored_texts(articles, "id"), queries, archive.analyzer, document="id")
-        return scorer.top_hits(RESULTS_PER_QUERY), f"rank_{when}", f"score_{when}"
-
-    before = partial(ranking, changes.starting_articles(archive.articles), "before")
-    after = partial(ranking, changes.merged_articles(archive.articles, archive.article_changes), "after")
-    return presentation.side_by_side("id", concurrently(spark, before, after))
+    return scopes.drift(archive.articles, archive.article_changes, file_queries(archive), archive.analyzer)

@@ -16,7 +16,7 @@ from newsieve.scale.scratch import materialize
 def _nearby_roots(edges: DataFrame) -> DataFrame:
     """``(node, root)``: for each Arrow batch of edges, the lowest node that a node reaches within that batch."""
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             nodes, ends = np.unique(np.concatenate([batch["a"], batch["b"]]), return_inverse=True)
             a, b = np.split(ends, 2)
@@ -27,13 +27,13 @@ def _nearby_roots(edges: DataFrame) -> DataFrame:
                     root = root[root]
             yield pa.record_batch({"node": nodes, "root": nodes[root]})
 
-    return edges.select("a", "b").mapInArrow(contract, "node long, root long")
+    return edges.select("a", "b").mapInArrow(find_roots, "node long, root long")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every end of the ``(a, b)`` edges; a component is named by its lowest node.
 
-    Every batch of edges is contracted on its own. A node that got different roots in different batches links those
+    Every batch of edges is solved on its own. A node that got different roots in different batches links those
     roots, which gives the edges of the next level. Each level at least doubles a node's reach, and if related edges
     arrive close together the first does nearly all the work.
     """

@@ -24,6 +24,20 @@ def broadcast_within(rows: DataFrame, bound: int) -> DataFrame:
     return F.broadcast(rows) if bound <= _BROADCAST_ROWS else rows
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a stored table for broadcast if its measured size allows."""
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
+def fetch(rows: DataFrame, table: DataFrame, on: str) -> DataFrame:
+    """Add the columns of a corpus-sized ``table``, which has one row per key, to what are usually few ``rows``.
+
+    Spark's size estimate for computed rows is far too high, and it would shuffle the whole table. Stored and
+    measured, the rows can be broadcast, and the table is only scanned.
+    """
+    return broadcast_if_small(materialize(rows)).join(table, on)
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", *, salt_by: str
 ) -> DataFrame:

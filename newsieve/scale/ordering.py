@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from newsieve.scale.joins import broadcast_if_small
 from newsieve.scale.scratch import materialize
+from newsieve.scale.sizing import fits_broadcast
 
 
 def top_per_group(
@@ -35,4 +37,6 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], n
     pieces = placed.groupBy("_part", *keys).agg(F.count("*").alias("_rows"), F.max("_at").alias("_last"))
     rows_so_far = F.sum("_rows").over(Window.partitionBy(*keys).orderBy("_part"))
     shifts = pieces.select("_part", *keys, (rows_so_far - F.col("_last")).alias("_shift"))
+    if not fits_broadcast(placed):
+        shifts = broadcast_if_small(materialize(shifts))
     return placed.join(shifts, ["_part", *keys]).select(*rows.columns, (F.col("_at") + F.col("_shift")).alias(name))

@@ -14,6 +14,7 @@ from contextlib import contextmanager, suppress
 from contextvars import ContextVar, copy_context
 from typing import Any
 from uuid import uuid4
+from weakref import WeakSet
 
 from py4j.protocol import Py4JError
 from pyspark import inheritable_thread_target
@@ -24,6 +25,7 @@ from newsieve.sources.files import OwnFolder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _own_folders: dict[str, OwnFolder] = {}
+_stored: WeakSet[DataFrame] = WeakSet()
 _scope: ContextVar[OwnFolder | None] = ContextVar("scratch scope", default=None)
 
 
@@ -65,10 +67,14 @@ def _remove_own_folders() -> None:
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` now and return a DataFrame, of their own session unless another is given, that reads them."""
+    if rows in _stored:
+        return rows
     spark = spark or rows.sparkSession
     folder = scratch_folder(spark, "table")
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    table = spark.read.schema(rows.schema).parquet(folder)
+    _stored.add(table)
+    return table
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

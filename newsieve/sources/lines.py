@@ -14,12 +14,17 @@ from pyspark.sql import functions as F
 
 from newsieve import schemas
 from newsieve.functions.text import Analyzer
+from newsieve.scale.joins import broadcast_if_small
 from newsieve.scale.scratch import materialize
 from newsieve.sources.files import Location
 
 # Stop words are compiled into the analysis expression, so the list is configuration and not data.
 MAX_STOPWORD_LINES = 100_000
 
+# The default stop words are Spark's English list, amended where the scores in legacy ranking files require it.
+_NOT_STOPPED = {"now", "who", "will"}
+_ALSO_STOPPED = {"make", "without"}
+
 
 def _is_table(path: Location) -> bool:
     return str(path).rstrip("/").endswith(".parquet")
@@ -52,10 +57,10 @@ def read_lines(
     )
     stored = materialize(digest(lines) if digest else lines)
     splits = stored.groupBy("_file", "_split").agg(F.count("*").alias("_lines"), F.max("_at").alias("_last"))
-    lines_so_far = F.sum("_lines").over(Window.orderBy("_file", "_split"))
+    lines_so_far = F.sum("_lines").over(Window.orderBy("_file", "_split"))  # over one row per split
     shifts = materialize(splits.select("_file", "_split", (lines_so_far - F.col("_last")).alias("_shift")))
-    numbered = stored.join(shifts, ["_file", "_split"]).select((F.col("_at") + F.col("_shift")).alias("line_no"), "*")
-    return numbered.drop("_file", "_split", "_at", "_shift")
+    numbered = stored.join(broadcast_if_small(shifts), ["_file", "_split"]).drop("_file", "_split")
+    return numbered.select((F.col("_at") + F.col("_shift")).alias("line_no"), "*").drop("_at", "_shift")
 
 
 def read_query_lines(spark: SparkSession, path: Location) -> DataFrame:
@@ -66,9 +71,9 @@ def read_query_lines(spark: SparkSession, path: Location) -> DataFrame:
 
 
 def read_analyzer(spark: SparkSession, stopwords: Location | None) -> Analyzer:
-    """An analyzer for a file with one stop word per line, or for Spark's English list if there is no file."""
+    """An analyzer for a file with one stop word per line, or for the default English list if there is no file."""
     if stopwords is None:
-        return Analyzer(StopWordsRemover.loadDefaultStopWords("english"))
+        return Analyzer(set(StopWordsRemover.loadDefaultStopWords("english")) - _NOT_STOPPED | _ALSO_STOPPED)
     lines = spark.read.load(str(stopwords), "parquet" if _is_table(stopwords) else "text", schemas.STOPWORDS)
     words = [row.word for row in lines.dropna().take(MAX_STOPWORD_LINES + 1)]
     if len(words) > MAX_STOPWORD_LINES:

@@ -47,10 +47,9 @@ def _summarise_slots(requests: DataFrame) -> DataFrame:
     """One stretch per user and slot. A range partitioning first splits even a burst within a single slot."""
     ranged = requests.repartitionByRange("user_id", "requested_at", "request_id")
     request = F.struct("requested_at", "request_id", "terms")
-    singles = ranged.withColumns(
-        {"part": F.spark_partition_id(), "first": request, "last": request, "requests": F.lit(1), "rewordings": F.lit(0)}
-    )
-    return _join_stretches(_join_stretches(singles, *_SLOT, "part"), *_SLOT)
+    singles = ranged.withColumns({"first": request, "last": request, "requests": F.lit(1), "rewordings": F.lit(0)})
+    pieces = _join_stretches(singles.withColumn("part", F.spark_partition_id()), *_SLOT, "part")
+    return _join_stretches(pieces, *_SLOT)
 
 
 def _sessions(slots: DataFrame, gap_micros: int) -> DataFrame:

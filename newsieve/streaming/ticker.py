@@ -59,7 +59,8 @@ class Ticker:
             showing = F.struct(F.array_append(state["shown"], headline).alias("shown"), after.alias("after"))
             return F.when(repeats, state).otherwise(showing)
 
-        return F.aggregate(headlines, F.struct(F.slice(headlines, 1, 0).alias("shown"), recent.alias("after")), consider)
+        nothing_shown = F.struct(F.slice(headlines, 1, 0).alias("shown"), recent.alias("after"))
+        return F.aggregate(headlines, nothing_shown, consider)
 
     def _folded(self, runs: DataFrame) -> DataFrame:
         outcome = F.inline(F.array(self._fold(F.col("before"), F.col("headlines"))))
@@ -78,7 +79,8 @@ class Ticker:
         start = F.col("run") * self.run_length
         lead_in = F.filter("all", lambda headline: headline["turn"] <= start)
         before = self._fold(F.coalesce("recent", F.array().cast("array<string>")), lead_in)["after"]
-        return runs.withColumns({"headlines": F.filter("all", lambda headline: headline["turn"] > start), "before": before})
+        own_headlines = F.filter("all", lambda headline: headline["turn"] > start)
+        return runs.withColumns({"headlines": own_headlines, "before": before})
 
     def _settle(self, guessed: DataFrame) -> DataFrame:
         """Fold the runs until each begins where the one before ends. An outlet's first run is never a guess."""

@@ -71,10 +71,9 @@ def _articles(rng):
         for step in range(20)
     ]
     # A recurring column fills the end of the corpus, where a ranking looks first once its hits run out.
-    rows += [
-        article(2**40 + n, f"Daily weather digest{' ' * (n % 3)}", "news", author="Wire Desk", published_date=n * DAY // 9)
-        for n in range(140)
-    ]
+    for n in range(140):
+        title = "Daily weather digest" + " " * (n % 3)
+        rows.append(article(2**40 + n, title, "news", author="Wire Desk", published_date=n * DAY // 9))
     return rows
 
 

@@ -26,7 +26,8 @@ def stream_latest_articles(m):
     for key, changes in grouped(m.valid_changes, lambda change: change["id"]).items():
         winner = m.winners[key]
         deleted = winner["op"] == "delete"
-        yield key, winner["change_id"], winner["changed_at"], deleted, None if deleted else winner["title"], len(changes)
+        title = None if deleted else winner["title"]
+        yield key, winner["change_id"], winner["changed_at"], deleted, title, len(changes)
 
 
 def stream_query_alerts(m):

@@ -19,7 +19,7 @@ def phrase_search(m):
     fields = {a["doc_id"]: [m.terms(text) for text in (a["title"], *paragraphs(a)[:5])] for a in m.articles}
     for q, phrase in m.queries.items():
         for doc_id, _ in m.hits[q]:
-            found = [sum(field[at : at + len(phrase)] == phrase for at in range(len(field))) for field in fields[doc_id]]
+            found = [sum(text[at : at + len(phrase)] == phrase for at in range(len(text))) for text in fields[doc_id]]
             if any(found):
                 yield q, doc_id, sum(found), found[0] > 0
 
@@ -110,7 +110,8 @@ def diversify_results(m):
 def _expansion(m, q):
     counts = Counter(term for doc_id, _ in m.hits[q][:3] for term in m.corpus.terms[doc_id])
     means = {term: m.corpus.frequency[term] / m.corpus.size for term in counts}
-    return ranked_terms({term: counts[term] * math.log2((1 + p) / p) + math.log2(1 + p) for term, p in means.items()})[:10]
+    weights = {term: counts[term] * math.log2((1 + p) / p) + math.log2(1 + p) for term, p in means.items()}
+    return ranked_terms(weights)[:10]
 
 
 def expand_queries(m):

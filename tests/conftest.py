@@ -1,18 +1,19 @@
 """The Spark session and the archives that the tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 from itertools import count
+from types import SimpleNamespace
 
 import pytest
 
+from newsieve.cli import REPORTS
 from newsieve.session import build_session
 from tests import awkward_archive
 from tests.brute_force.model import Model
 from tests.support import write_parquet
 
-DEFAULT_ARCHIVES = ["awkward", "sf0.001"]
-
 
 def pytest_addoption(parser):
     parser.addoption(
@@ -24,7 +25,7 @@ def pytest_addoption(parser):
 
 def pytest_generate_tests(metafunc):
     if "model" in metafunc.fixturenames:
-        archives = metafunc.config.getoption("archive", None) or DEFAULT_ARCHIVES
+        archives = metafunc.config.getoption("archive", None) or getattr(metafunc.module, "ARCHIVES", ["awkward"])
         metafunc.parametrize("model", archives, indirect=True)
 
 
@@ -32,6 +33,7 @@ def pytest_generate_tests(metafunc):
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "4",
+        "spark.default.parallelism": "4",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         # No result may depend on the zone, so the tests run in one whose hours begin at a quarter past.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
@@ -39,7 +41,7 @@ def spark(tmp_path_factory):
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn400m -XX:ReservedCodeCacheSize=512m",
         "spark.buffer.pageSize": "1m",
     }
-    session = build_session("local[4]", settings)
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -65,6 +67,26 @@ def model(request, models):
     return models(request.param)
 
 
+@pytest.fixture(scope="module")
+def outcomes(request, spark, models):
+    """The result of a report on an archive, for tests with the parameters ``name`` and ``model``.
+
+    Small reports spend their time waiting on the planner, so all that a module will ask for are run side by side.
+    """
+
+    def run(name, folder):
+        report = REPORTS[name](spark, folder)
+        rows = report.collect()
+        return SimpleNamespace(columns=report.columns, collect=lambda: rows)
+
+    tests = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in tests if "outcomes" in item.fixturenames]
+    wanted = [(case["name"], models(case["model"]).folder) for case in cases]
+    with ThreadPoolExecutor(5) as pool:
+        futures = {case: pool.submit(run, *case) for case in wanted}
+    return lambda name, model: futures[name, model.folder].result()
+
+
 @pytest.fixture
 def stored(spark, tmp_path):
     """Makes a DataFrame that is read from a Parquet file of the given rows."""

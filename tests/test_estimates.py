@@ -88,9 +88,9 @@ def test_top_hits_when_the_best_documents_are_no_terms_champions(stored, misses)
     analyzer = Analyzer()
     lines = stored([(no, " ".join(terms)) for no, terms in queries.items()], schemas.QUERY_LINES)
     articles = stored([article(no, text) for no, text in enumerate(texts)], schemas.ARTICLES)
-    scorer = Search.of_articles(articles, analyze_queries(lines, analyzer), analyzer).scorer
+    search = Search.of_articles(articles, analyze_queries(lines, analyzer), analyzer)
 
-    found = grouped(near_top_hits(scorer, 10, misses).collect(), lambda row: row.query_id)
+    found = grouped(near_top_hits(search, 10, misses, champions=32).collect(), lambda row: row.query_id)
     truth = Collection({no: text.split() for no, text in enumerate(texts)})
     for no, terms in queries.items():
         assert _missed([row[1:] for row in found[no]], truth.hits(terms)) <= misses

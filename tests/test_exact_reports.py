@@ -7,6 +7,8 @@ import pytest
 from newsieve.cli import REPORTS
 from tests.support import assert_rows
 
+ARCHIVES = ["awkward", "sf0.001"]
+
 
 def _brute_force(name):
     """The function of the same name, in the module of the same name, as a report; None if there is none."""
@@ -15,8 +17,8 @@ def _brute_force(name):
 
 
 @pytest.mark.parametrize("name", list(filter(_brute_force, REPORTS)))
-def test_report_equals_brute_force(spark, model, name):
-    assert_rows(REPORTS[name](spark, model.folder), _brute_force(name)(model))
+def test_report_equals_brute_force(outcomes, model, name):
+    assert_rows(outcomes(name, model), _brute_force(name)(model))
 
 
 @pytest.mark.parametrize("name", ["search_job", "search_job_observed", "redundancy_audit", "rank_logged_queries"])
@@ -26,6 +28,7 @@ def test_report_without_broadcasts_and_with_salted_keys(spark, models, as_if_lar
 
 def test_the_comparison_notices_differences(stored):
     rows = stored([(1, 0.5, ["a"])], "no long, score double, terms array<string>")
-    for wrong in ([], [(1, 0.5, ["a"])] * 2, [(2, 0.5, ["a"])], [(1, 0.5000001, ["a"])], [(1, None, ["a"])], [(1, 0.5, [])]):
+    altered = [(2, 0.5, ["a"]), (1, 0.5000001, ["a"]), (1, None, ["a"]), (1, 0.5, [])]
+    for wrong in ([], [(1, 0.5, ["a"])] * 2, *([row] for row in altered)):
         with pytest.raises(AssertionError):
             assert_rows(rows, wrong)

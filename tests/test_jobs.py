@@ -4,6 +4,7 @@ import json
 import re
 import time
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -117,6 +118,8 @@ def test_a_restart_keeps_finished_groups_and_ignores_half_written_ones(awkward,
     assert_rows(results.drop("attempt"), distinct_top_results(models("awkward")))
     assert finished.items() <= _stamps(tmp_path).items() and (tmp_path / "SPARK.DONE").exists()
     assert_rows(job.run(), results.collect())
+    with pytest.raises(FileExistsError, match="other queries"):
+        replace(job, query_lines=awkward.query_lines.where("query_id > 2")).run()
 
 
 def _power_cut(*_):
@@ -145,7 +148,8 @@ def test_a_rebuilt_index_answers_from_the_new_corpus_alone(spark, awkward, files
 
 def test_an_index_follows_a_feed_in_pieces_out_of_order_and_twice(spark, awkward, models, tmp_path, monkeypatch):
     model, changes = models("awkward"), awkward.article_changes
-    StoredIndex.build_updatable(awkward.articles, awkward.analyzer, tmp_path).apply_changes(changes.where("change_id > 70"))
+    index = StoredIndex.build_updatable(awkward.articles, awkward.analyzer, tmp_path)
+    index.apply_changes(changes.where("change_id > 70"))
     halfway = StoredIndex(spark, tmp_path).corpus().statistics.collect()
     with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
         patch.setattr(SharedPath, "move_to", _power_cut)

@@ -26,7 +26,8 @@ def _labels(model):
 
 
 def _alike_texts_agree(model, values):
-    return all(len({values[a["doc_id"]] for a in alike}) == 1 for alike in grouped(model.articles, scored_text).values())
+    groups = grouped(model.articles, scored_text).values()
+    return all(len({values[article["doc_id"]] for article in alike}) == 1 for alike in groups)
 
 
 def test_sections_cover_every_article(spark, model):
@@ -131,7 +132,8 @@ def test_related_terms_are_other_terms_of_the_corpus(spark, model):
     rows = plans.learn_related_terms(spark, model.folder).collect()
     _in_rank_order(rows, "term")
     asked = {term for terms in model.queries.values() for term in terms}
-    assert all(row.term in asked and row.related_term != row.term and model.corpus.holding(row.related_term) for row in rows)
+    for term, _, related, _ in rows:
+        assert term in asked and related != term and model.corpus.holding(related)
 
 
 def test_related_terms_belong_to_the_same_section(spark, large):

@@ -40,7 +40,8 @@ def test_distance_and_threshold_count_code_points(stored):
     pairs = [["".join(rng.choices("abé🌿", k=rng.randint(0, 9))) for _ in "ab"] for _ in range(3000)]
     rows = [(a, b, rng.choice([0, 10, 33, 50, 100])) for a, b in pairs]
     a, b = F.col("a"), F.col("b")
-    measured = stored(rows, "a string, b string, pct int").select("*", title_distance(a, b), redundant(a, b, F.col("pct")))
+    table = stored(rows, "a string, b string, pct int")
+    measured = table.select("*", title_distance(a, b), redundant(a, b, F.col("pct")))
     assert_rows(measured, [(*row, plain.distance(*row[:2]), plain.redundant(*row)) for row in rows])
 
 

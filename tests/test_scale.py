@@ -23,7 +23,8 @@ def skewed(stored, configure, as_if_large):
     """Three thousand rows of which two thirds share a key, in a session that neither broadcasts nor merges."""
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rng = random.Random(8)
-    return stored([("hot" if no % 3 else f"key{no % 50}", no, rng.random()) for no in range(3000)], "key string, no long, x double")
+    rows = [("hot" if no % 3 else f"key{no % 50}", no, rng.random()) for no in range(3000)]
+    return stored(rows, "key string, no long, x double")
 
 
 def _local(uri):

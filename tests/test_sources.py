@@ -57,7 +57,8 @@ def test_tables_change_together_and_readers_keep_their_version(spark, stored, tm
     store = TableStore(spark, tmp_path / "store")
     store.commit({"replaced": Replace(one), "appended": Append(one), "upserted": Append(one)}, step=1, kept="yes")
     before = store.read("upserted")
-    store.commit({"replaced": Replace(two), "appended": Append(two), "upserted": Upsert(two, two.select("key"))}, step=2)
+    changes = {"replaced": Replace(two), "appended": Append(two), "upserted": Upsert(two, two.select("key"))}
+    store.commit(changes, step=2)
 
     reopened = TableStore(spark, tmp_path / "store")
     assert reopened.properties == {"step": 2, "kept": "yes"}

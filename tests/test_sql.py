@@ -10,24 +10,15 @@ from newsieve.plans import sql
 from tests.awkward_archive import SCHEMAS
 from tests.support import assert_rows
 
+ARCHIVES = ["sf0.01"]
 STATED = sorted({path.name.removesuffix(".sql") for path in files(sql).iterdir()} & set(REPORTS))
 
 
-@pytest.fixture(scope="module")
-def folder(models):
-    return models("sf0.01").folder
-
-
-@pytest.fixture(scope="module")
-def database(folder):
-    with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
-        yield connection
-
-
 @pytest.mark.parametrize("name", STATED)
-def test_report_equals_its_sql(spark, folder, database, name):
-    report, stated = REPORTS[name](spark, folder), database.sql(sql.duckdb_sql(name))
-    assert report.columns == stated.columns
-    assert_rows(report, stated.fetchall())
+def test_report_equals_its_sql(outcomes, model, name):
+    with duckdb.connect() as database:
+        for table in SCHEMAS:
+            database.read_parquet(f"{model.folder}/{table}.parquet").create_view(table)
+        report, stated = outcomes(name, model), database.sql(sql.duckdb_sql(name))
+        assert report.columns == stated.columns
+        assert_rows(report, stated.fetchall())

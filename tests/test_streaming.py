@@ -39,10 +39,11 @@ def test_a_crash_after_the_tables_were_committed_doubles_nothing(spark, awkward,
     feeds, commit = [], TableStore.commit
 
     def one_feed(table, *order):
-        # Random places also put the repeated deliveries of a row into different batches.
-        shuffled = table.withColumn("place", F.rand(1))
-        if not feeds:
-            feeds.append(replay(shuffled, "place").drop("place") if name in IN_ANY_ORDER else replay(table, *order, batches=4))
+        if not feeds and name in IN_ARRIVAL_ORDER:
+            feeds.append(replay(table, *order, batches=4))
+        elif not feeds:
+            # Random places also put the repeated deliveries of a row into different batches.
+            feeds.append(replay(table.withColumn("place", F.rand(1)), "place").drop("place"))
         return feeds[0]
 
     def commit_then_crash(store, changes, **properties):
@@ -78,7 +79,7 @@ def test_latest_articles_are_whole_and_invalid_changes_are_quarantined(spark, aw
 
     live = [(c["id"], c["contents"]) for c in awkward.winners.values() if c["op"] == "upsert"]
     assert_rows(job.table("articles").where("NOT deleted").select("id", "contents"), live)
-    invalid = {c["change_id"] for c in awkward.table("article_changes")} - {c["change_id"] for c in awkward.valid_changes}
+    invalid = {c["change_id"] for c in awkward.table("article_changes") if c not in awkward.valid_changes}
     assert_rows(job.table("quarantine").select("change_id"), [(change_id,) for change_id in invalid])
 
 

@@ -31,7 +31,8 @@ def _evaluate(stored, texts, column):
 def _invented_words():
     """Every short string of the letters that matter, and random stems with up to three suffixes."""
     rng = random.Random(1)
-    suffixes = [*plain.STEP_2, *plain.STEP_3, *plain.STEP_4, *"s ies sses ed eed ing y e l ll at bl iz ency bility".split()]
+    inflections = "s ies sses ed eed ing y e l ll at bl iz ency bility".split()
+    suffixes = [*inflections, *plain.STEP_2, *plain.STEP_3, *plain.STEP_4]
     short = ["".join(letters) for size in range(1, 6) for letters in product("aeydls7", repeat=size)]
     stems = ("".join(rng.choices("aeiouyybcltszwx4", k=rng.randint(0, 6))) for _ in range(60_000))
     return short + [stem + "".join(rng.choices(suffixes, k=rng.randint(1, 3))) for stem in stems]

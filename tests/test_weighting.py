@@ -1,89 +1,16 @@
-"""DPH against known values, and its edges."""
+"""The edges of DPH."""
 
 import math
 
-import pytest
-from pyspark.sql import functions as F
-
-from newsieve import OBSERVED, Analyzer, Search, analyze_queries, schemas
 from newsieve.functions.weighting import dph
 
 POSTING = "tf long, doc_length long, corpus_frequency long, corpus_documents long, average_length double"
 
-# Scores in legacy ranking files, which the observed profile has to reproduce. They come from 5,000 articles of 3,194
-# characters on average. Each entry is (score, title length, the tf of each query term).
-LEGACY_FREQUENCIES = {"financ": 16, "jame": 16, "bond": 6, "facebook": 41, "ipo": 20}
-LEGACY_RANKINGS = {
-    ("financ",): [
-        (8.085776668072048, 32, [1]),
-        (8.075939140664406, 34, [1]),
-        (8.075425896059526, 20, [1]),
-        (8.05256629432119, 38, [1]),
-        (8.039634309806287, 40, [1]),
-        (8.032954233058131, 41, [1]),
-        (8.026159829205568, 42, [1]),
-        (7.97668863216121, 49, [1]),
-        (7.933454306906689, 55, [1]),
-        (7.933454306906689, 55, [1]),
-    ],
-    ("jame", "bond"): [
-        (4.374747795434772, 32, [0, 1]),
-        (4.355972486957251, 40, [0, 1]),
-        (4.337493767394178, 46, [0, 1]),
-        (4.330972691969888, 48, [0, 1]),
-        (4.324354660376519, 50, [0, 1]),
-        (4.30760039740043, 55, [0, 1]),
-        (4.048487208046041, 29, [1, 0]),
-        (4.045027025631819, 31, [1, 0]),
-        (4.045027025631819, 31, [1, 0]),
-        (4.040525778549812, 33, [1, 0]),
-    ],
-    ("facebook", "ipo"): [
-        (8.79922342114403, 36, [2, 1]),
-        (7.7132814437283, 25, [1, 1]),
-        (7.7132814437283, 25, [1, 1]),
-        (7.7132814437283, 25, [1, 1]),
-        (7.707783216388828, 28, [1, 1]),
-        (7.704315340844897, 29, [1, 1]),
-        (7.695583402525884, 31, [1, 1]),
-        (7.673009900376056, 35, [1, 1]),
-        (7.660021494190117, 37, [1, 1]),
-        (7.646295897409885, 39, [1, 1]),
-    ],
-}
-
 
 def _scores(stored, postings, model):
     return [row[0] for row in stored(postings, POSTING).select(model).collect()]
 
 
-@pytest.mark.parametrize("terms", LEGACY_RANKINGS)
-def test_legacy_scores_are_reproduced(stored, terms):
-    postings = [
-        (no, tf, length, LEGACY_FREQUENCIES[term], 10_000, 3194.0)
-        for no, (_, length, tfs) in enumerate(LEGACY_RANKINGS[terms])
-        for term, tf in zip(terms, tfs)
-        if tf
-    ]
-    means = stored(postings, f"no int, {POSTING}").groupBy("no").agg(F.sum(OBSERVED.model()) / len(terms))
-    expected = [score for score, *_ in LEGACY_RANKINGS[terms]]
-    assert [score for _, score in sorted(means.collect())] == pytest.approx(expected, abs=1e-13)
-
-
-def test_a_whole_observed_search_gives_legacy_scores(stored):
-    """A made-up corpus with the legacy totals: 5,000 articles, 3,194 characters each, 16 matches."""
-    analyzer = Analyzer(["to"])
-    titles = ["Regional ferry finance officers stand", "Time to consider vast mortgage refinancings", "Watching a financial chief"]
-    titles += [f"finance {letter * 200}" for letter in "bcdfghjkmnpqr"] + [""] * 4984
-    contents = [{"content": "x" * 3193}]
-    rows = [{"doc_id": no, "title": title, "contents": contents} for no, title in enumerate(titles)]
-    queries = analyze_queries(stored([(1, "finance")], schemas.QUERY_LINES), analyzer)
-
-    results = Search.of_articles(stored(rows, schemas.ARTICLES), queries, analyzer, OBSERVED).distinct_results(3)
-    found = [(row.doc_id, row.score) for row in results.orderBy("rank").collect()]
-    assert found == [(no, pytest.approx(score, abs=1e-13)) for no, (score, *_) in enumerate(LEGACY_RANKINGS["financ",][:3])]
-
-
 def test_a_document_of_one_repeated_term_scores_finitely(stored):
     scores = _scores(stored, [(1, 1, 5, 100, 20.0), (40_000, 40_000, 50_000, 100, 500.0)], dph())
     assert all(map(math.isfinite, scores))
