@@ -1,4 +1,4 @@
-"""The command line: one subcommand per batch job, and ``report`` for everything in :mod:`newsieve.plans`."""
+"""The command line: a subcommand per batch job, ``stream``, and ``report`` for everything in :mod:`newsieve.plans`."""
 
 from __future__ import annotations
 
@@ -23,6 +23,7 @@ from newsieve.session import build_session
 from newsieve.sources.article_json import BadLineError
 from newsieve.sources.lines import read_analyzer, read_query_lines
 from newsieve.sources.tables import write_table
+from newsieve.streaming.launch import STREAM_JOBS, MissingInputError, SideInputs, follow
 
 REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: report
@@ -46,6 +47,11 @@ def _percentage(text: str) -> int:
 
 _OPTIONS = {
     "name": {"choices": sorted(REPORTS), "metavar": "NAME", "help": "see list-reports"},
+    "job": {"choices": list(STREAM_JOBS), "help": "the streaming job"},
+    "--landing": {"required": True, "help": "folder in which the feed's files arrive"},
+    "--standing-queries": {"help": "query file, for alerts and top-results"},
+    "--from-index": {"help": "index folder, for answers and top-results"},
+    "--every": {"metavar": "INTERVAL", "help": "keep running, with a batch every '1 minute' or so"},
     "--data": {"required": True, "help": "archive folder holding <table>.parquet"},
     "--queries": {"required": True, "help": "text file with one query per line"},
     "--article-files": {"required": True, "nargs": "+", "help": "files, folders or globs; one JSON article per line"},
@@ -120,6 +126,12 @@ def _search_index(spark: SparkSession, args: Namespace) -> None:
     search_index(spark, args.index, args.queries, args.output, args.hits)
 
 
+def _stream(spark: SparkSession, args: Namespace) -> None:
+    """Bring a streaming job's tables up to date with the files that have landed."""
+    inputs = SideInputs(spark, args.stopwords, args.standing_queries, args.from_index)
+    follow(args.job, args.landing, args.output, inputs, args.every)
+
+
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Run one report on an archive and write its rows as a Parquet table."""
     write_table(REPORTS[args.name](spark, args.data), args.output)
@@ -133,6 +145,7 @@ _COMMANDS = {
     "build-index": (_build_index, "--articles --index --stopwords --updatable"),
     "update-index": (_update_index, "--changes --index"),
     "search-index": (_search_index, "--index --queries --output --hits"),
+    "stream": (_stream, "job --landing --output --stopwords --standing-queries --from-index --every"),
     "report": (_report, "name --data --output"),
 }
 
@@ -157,7 +170,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     try:
         args.run(SparkSession.getActiveSession() or build_session(), args)
-    except (BadLineError, IncompleteIndexError, FileExistsError) as error:
+    except (BadLineError, IncompleteIndexError, MissingInputError, FileExistsError) as error:
         print(f"newsieve: {error}", file=sys.stderr)
         return 1
     return 0

@@ -24,6 +24,7 @@ from newsieve.operators.scoring import Scorer
 from newsieve.operators.titles import shown_titles
 from newsieve.scale.joins import fetch
 from newsieve.scale.scratch import materialize
+from newsieve.scale.sizing import fits_broadcast
 from newsieve.sources.files import Location
 from newsieve.sources.lines import read_query_lines
 from newsieve.sources.store import Replace, TableStore, Upsert
@@ -105,7 +106,9 @@ class StoredIndex:
 
     def scorer(self, queries: DataFrame) -> Scorer:
         """A DPH scorer for a stored query table."""
-        return Scorer.of(self.corpus(listed_terms(queries)), query_terms(queries), document=self.key)
+        # A small index is read faster than a long list of terms is planned.
+        vocabulary = None if fits_broadcast(self.store.read("postings")) else listed_terms(queries)
+        return Scorer.of(self.corpus(vocabulary), query_terms(queries), document=self.key)
 
     def search(self, query_lines: DataFrame, limit: int = DEEP_LIST) -> DataFrame:
         """The first hits of every query line, with their titles and the query's ``total_hits``."""

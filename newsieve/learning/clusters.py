@@ -6,6 +6,8 @@ hashing nor cutting.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,62 +16,88 @@ from newsieve.operators.corpus import Corpus
 from newsieve.scale.joins import lookup
 from newsieve.scale.scratch import materialize
 
+_OPENING_PASSES = 4
 _LARGEST_SHARE = 0.7
 
 
-def _nearest_clusters(vectors: DataFrame, members: DataFrame, sizes: list[int]) -> DataFrame:
-    """``(doc_id, nearest)``: the cluster of ``members`` whose mean is nearest to each vector."""
-    clusters = len(sizes)
+def _reassign(vectors: DataFrame, members: DataFrame, sizes: list[int], discount_self: bool) -> DataFrame:
+    """Move every member to the cluster with the nearest mean, and mark those that ``moved``.
+
+    A sparse vector pulls its own centre so close that even a random start can look settled. ``discount_self`` corrects
+    for that by weighing distances as Hartigan's method does.
+    """
     means = ", ".join(f"sum(if(cluster_id = {at}, weight, 0)) / {max(size, 1)}" for at, size in enumerate(sizes))
     placed = entries_of(vectors.join(members, "doc_id"))
     centres = materialize(placed.groupBy("term").agg(F.expr(f"array({means})").alias("centre")))
 
-    # For vectors of length 1, the squared distance to a centre c is 1 + |c|^2 - 2 v.c.
     squares = ", ".join(f"sum(pow(centre[{at}], 2))" if size else "NULL" for at, size in enumerate(sizes))
     products = lookup(entries_of(vectors), centres, "term", salt_by="doc_id").groupBy("doc_id")
-    measured = products.agg(weighted_sum("weight", "centre", clusters).alias("dots"))
+    measured = products.agg(weighted_sum("weight", "centre", len(sizes)).alias("dots")).join(members, "doc_id")
     measured = measured.withColumn("squares", centres.agg(F.expr(f"array({squares})")).scalar())
-    gaps = measured.withColumn("gaps", F.zip_with("squares", "dots", lambda square, dot: F.round(square - 2 * dot, 12)))
-    return gaps.select("doc_id", (F.array_position("gaps", F.array_min("gaps")) - 1).cast("int").alias("nearest"))
 
+    def squared_distance(square: Column, at: Column) -> Column:
+        size = F.lit(sizes)[at]
+        size_after = F.when(at == F.col("cluster_id"), F.greatest(size - 1, F.lit(1))).otherwise(size + 1)
+        return F.round((1 + square - 2 * F.col("dots")[at]) * (size / size_after if discount_self else 1), 12)
+
+    nearest = (F.array_position("distances", F.array_min("distances")) - 1).cast("int")
+    compared = measured.withColumn("distances", F.transform("squares", squared_distance))
+    moves = {"moved": nearest != F.col("cluster_id"), "cluster_id": nearest}
+    return compared.withColumns(moves).select(members.columns)
+
+
+@dataclass(frozen=True)
+class _Tally:
+    """Each cluster's number of members and of different vectors, and how many members have just moved."""
+
+    sizes: list[int]
+    variety: list[int]
+    moved: int
+
+    @classmethod
+    def of(cls, members: DataFrame, clusters: int) -> _Tally:
+        counts = (F.count("*"), F.approx_count_distinct("fingerprint", 0.1), F.count_if("moved"))
+        found = {cluster: rest for cluster, *rest in members.groupBy("cluster_id").agg(*counts).collect()}
+        sizes, variety, moved = zip(*(found.get(cluster, (0, 0, 0)) for cluster in range(clusters)))
+        return cls(list(sizes), list(variety), sum(moved))
 
-def _tally(members: DataFrame, clusters: int) -> tuple[list[int], int]:
-    """The size of each cluster, and how many members have just moved."""
-    counts = members.groupBy("cluster_id").agg(F.count("*").alias("size"), F.count_if("moved").alias("moved")).collect()
-    sizes = {row.cluster_id: row.size for row in counts}
-    return [sizes.get(cluster, 0) for cluster in range(clusters)], sum(row.moved for row in counts)
+    def to_redeal(self) -> list[int]:
+        """The most varied cluster and then those to share it with, if any is empty or it holds most documents."""
+        donor = self.variety.index(max(self.variety))
+        takers = [cluster for cluster, size in enumerate(self.sizes) if size == 0]
+        if not takers and self.sizes[donor] > max(_LARGEST_SHARE, 2 / len(self.sizes)) * sum(self.sizes):
+            takers = [self.sizes.index(min(self.sizes))]
+        return [donor, *takers] if takers and self.variety[donor] > 2 * len(takers) else []
 
 
-def _split_largest(members: DataFrame, sizes: list[int], seed: int) -> DataFrame:
-    """Give the smallest cluster half of the largest, so that the two divide its topics between them."""
-    chosen = (F.col("cluster_id") == sizes.index(max(sizes))) & (F.xxhash64("fingerprint", F.lit(seed)) < 0)
-    return members.withColumn("cluster_id", F.when(chosen, sizes.index(min(sizes))).otherwise(F.col("cluster_id")))
+def _redeal(members: DataFrame, clusters: list[int], seed: int) -> DataFrame:
+    """Deal the members of the first of ``clusters`` among them all; the next passes sort them by topic."""
+    drawn = F.lit(clusters)[F.pmod(F.hash("fingerprint", F.lit(seed)), F.lit(len(clusters)))]
+    own = F.col("cluster_id")
+    return members.withColumn("cluster_id", F.when(own == clusters[0], drawn).otherwise(own))
 
 
 def cluster_documents(corpus: Corpus, clusters: int = 12, settled: float = 0.95, max_passes: int = 60) -> DataFrame:
     """``(doc_id, cluster_id)`` for every document; null for those without terms.
 
     Passes stop once a ``settled`` share of the documents is nearest to its own cluster's centre. If a cluster is then
-    empty or one holds most of the corpus, the largest is split and the passes go on.
+    empty or one holds most of the corpus, the most varied is split and the passes go on.
     """
     vectors = document_vectors(corpus)
     # Documents are dealt by their vectors and not by their ids, so equal vectors are never parted.
-    first = F.pmod("fingerprint", F.lit(clusters)).cast("int")
-    members = vectors.select("doc_id", F.xxhash64("entries").alias("fingerprint"), F.lit(False).alias("moved"))
-    members = materialize(members.withColumn("cluster_id", first))
-    sizes, _ = _tally(members, clusters)
-    splits_left = clusters if min(sizes) else 0
-
-    for _ in range(max_passes if any(sizes) else 0):
-        moves = {"moved": F.col("nearest") != F.col("cluster_id"), "cluster_id": F.col("nearest")}
-        nearest = _nearest_clusters(vectors, members, sizes)
-        following = materialize(nearest.join(members, "doc_id").withColumns(moves).drop("nearest"))
-        following_sizes, moved = _tally(following, clusters)
-        if moved > (1 - settled) * sum(sizes):
-            members, sizes = following, following_sizes
-        elif splits_left and (min(sizes) == 0 or max(sizes) > max(_LARGEST_SHARE, 2 / clusters) * sum(sizes)):
-            members, splits_left = _split_largest(members, sizes, splits_left), splits_left - 1
-            sizes, _ = _tally(members, clusters)
+    together = vectors.selectExpr("doc_id", "xxhash64(entries) AS fingerprint", "false AS moved", "0 AS cluster_id")
+    members = materialize(_redeal(together, list(range(clusters)), seed=-1))
+    tally = _Tally.of(members, clusters)
+
+    for number in range(max_passes if any(tally.sizes) else 0):
+        opening = number < _OPENING_PASSES
+        following = materialize(_reassign(vectors, members, tally.sizes, discount_self=opening))
+        outcome = _Tally.of(following, clusters)
+        if opening or outcome.moved > (1 - settled) * sum(tally.sizes):
+            members, tally = following, outcome
+        elif tally.to_redeal() and number < max_passes / 2:
+            members = _redeal(members, tally.to_redeal(), seed=number)
+            tally = _Tally.of(members, clusters)
         else:
             break
     return corpus.documents.join(members, "doc_id", "left").select("doc_id", "cluster_id")

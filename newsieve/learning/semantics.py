@@ -2,9 +2,6 @@
 
 Terms and documents get short vectors in the space of the leading singular vectors of the tf-idf matrix, which is
 found by randomised subspace iteration (Halko, Martinsson and Tropp, 2011). Each matrix product is a join and a sum.
-
-No vector is compared with all others. Candidates come from the documents that are most about a term, so the work for
-one term or query does not grow with the corpus.
 """
 
 from __future__ import annotations
@@ -12,55 +9,49 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsieve.functions.weighting import score_level, smooth_idf
-from newsieve.learning.vectors import document_vectors, dot, entries_of, weighted_sum
+from newsieve.functions.weighting import smooth_idf
+from newsieve.learning.neighbours import nearest
+from newsieve.learning.vectors import document_vectors, entries_of, weighted_sum
 from newsieve.operators.corpus import Corpus
 from newsieve.operators.queries import query_terms
-from newsieve.operators.scoring import hit_order
-from newsieve.operators.search import RESULTS_PER_QUERY, Search
-from newsieve.scale.joins import broadcast_within, lookup
+from newsieve.operators.search import RESULTS_PER_QUERY
+from newsieve.scale.joins import broadcast_within, fetch
 from newsieve.scale.ordering import top_per_group
 from newsieve.scale.scratch import concurrently, materialize
 from newsieve.scale.sizing import spread_by
 
-_EXAMPLES_PER_TERM = 30
-_LEXICAL_CANDIDATES = 100
-_FEWEST_DOCUMENTS = 3
-
 
-def _cosine(a: str, b: str) -> Column:
-    return F.try_divide(dot(a, b), F.sqrt(dot(a, a) * dot(b, b)))
+def _place(entries: DataFrame, key: str, terms: DataFrame, dimensions: int) -> DataFrame:
+    """``(key, vector)``: where each set of (term, weight) entries lies among the vectors of ``terms``."""
+    return entries.join(terms, "term").groupBy(key).agg(weighted_sum("weight", "vector", dimensions).alias("vector"))
 
 
-def _orthonormal(terms: DataFrame, dimensions: int) -> DataFrame:
-    """Mix the dimensions of the stored ``vector`` column so that they are orthonormal across the terms."""
-    cells = terms.select("*", F.posexplode("vector").alias("at", "value"))
+def _orthonormal_basis(terms: DataFrame, dimensions: int) -> np.ndarray:
+    """The square matrix that makes the dimensions of the term vectors orthonormal."""
+    cells = terms.select("vector", F.posexplode("vector").alias("at", "value"))
     gram = np.zeros((dimensions, dimensions))
     for at, sums in cells.groupBy("at").agg(weighted_sum("double(value)", "vector", dimensions)).collect():
         gram[at] = sums
     strengths, axes = np.linalg.eigh(gram)
-    usable = strengths > 1e-10 * strengths.max()
-    mixing = axes / np.sqrt(np.where(usable, strengths, np.inf))
-    rows = F.from_json(F.lit(str(mixing.tolist())), "array<array<double>>")
-    mixed = cells.withColumn("row", rows[F.col("at")]).groupBy("term")
-    return mixed.agg(weighted_sum("value", "row", dimensions).cast("array<float>").alias("vector"))
+    # A corpus of few documents spans fewer dimensions; the rest hold only floating-point noise.
+    return axes / np.sqrt(np.where(strengths > 1e-10 * strengths.max(), strengths, np.inf))
 
 
 @dataclass(frozen=True)
 class SemanticSpace:
-    """``terms`` has at most ``max_terms`` rows of ``term``, ``vector``, ``documents`` and ``idf``."""
+    """The documents' tf-idf ``vectors``, and the model: ``terms`` with their ``vector``, ``documents`` and ``idf``."""
 
     vectors: DataFrame
     terms: DataFrame
-    dimensions: int
+    basis: np.ndarray
     max_terms: int
 
     @classmethod
     def learn(
-        cls, corpus: Corpus, wanted: DataFrame, dimensions: int = 48, max_terms: int = 100_000, refinements: int = 2
+        cls, corpus: Corpus, wanted: DataFrame, dimensions: int = 48, max_terms: int = 200_000, refinements: int = 2
     ) -> SemanticSpace:
         """Learn from every document. The model covers the ``wanted`` terms first and then the most widespread.
 
@@ -77,67 +68,38 @@ class SemanticSpace:
         )
 
         def term_sums(placed: DataFrame) -> DataFrame:
-            entries = entries_of(placed).join(broadcast_within(vocabulary, max_terms), "term", "left_semi")
-            sums = weighted_sum("weight", "place", dimensions).cast("array<float>")
-            return materialize(entries.groupBy("term").agg(sums.alias("vector")))
+            entries = entries_of(placed).join(broadcast_within(vocabulary, max_terms), "term")
+            sums = weighted_sum("weight", "vector", dimensions).cast("array<float>")
+            return materialize(entries.groupBy(vocabulary.columns).agg(sums.alias("vector")))
 
         signs = F.transform(F.sequence(F.lit(1), F.lit(dimensions)), lambda at: F.signum(F.xxhash64("doc_id", at)))
-        terms = term_sums(vectors.withColumn("place", signs))
+        terms, by_document = term_sums(vectors.withColumn("vector", signs)), spread_by(vectors, "doc_id")
         for _ in range(refinements):
-            places = cls(vectors, terms, dimensions, max_terms).place(entries_of(vectors), "doc_id")
-            terms = term_sums(spread_by(vectors, "doc_id").join(places.hint("shuffle_hash"), "doc_id"))
-        terms = materialize(_orthonormal(terms, dimensions).join(vocabulary, "term"))
-        return cls(vectors, terms, dimensions, max_terms)
-
-    def place(self, entries: DataFrame, key: str) -> DataFrame:
-        """``(key, place)``: where each set of (term, weight) entries lies in the space."""
-        return self._known(entries).groupBy(key).agg(weighted_sum("weight", "vector", self.dimensions).alias("place"))
-
-    def related_terms(self, terms: DataFrame, limit: int = 10) -> DataFrame:
-        """``(term, rank, related_term, similarity)``: the terms used most like each of the stored, distinct terms."""
-        theirs = self.vectors.join(self._examples(terms).withColumnRenamed("term", "subject"), "doc_id")
-        met = entries_of(theirs).where(F.col("term") != F.col("subject")).select("subject", "term")
-        candidates = self._known(spread_by(met, "subject", "term").distinct())
-        subjects = self.terms.select(F.col("term").alias("subject"), F.col("vector").alias("own"))
-        compared = candidates.where(F.col("documents") >= _FEWEST_DOCUMENTS).join(
-            broadcast_within(subjects, self.max_terms), "subject"
-        )
-        scored = compared.select("subject", "term", _cosine("own", "vector")).toDF("term", "related_term", "similarity")
-        ranked = top_per_group(scored, ["term"], [score_level("similarity").desc(), F.asc("related_term")], limit)
-        return ranked.dropna().select("term", "rank", "related_term", "similarity")
+            places = _place(entries_of(by_document), "doc_id", broadcast_within(terms, max_terms), dimensions)
+            terms = term_sums(by_document.join(places.hint("shuffle_hash"), "doc_id"))
+        return cls(vectors, terms, _orthonormal_basis(terms, dimensions), max_terms)
 
-    def search(self, lexical: Search, limit: int = RESULTS_PER_QUERY) -> DataFrame:
-        """The documents nearest in meaning to each query, with the cosine as ``score``.
+    def related_terms(self, terms: DataFrame, limit: int = 10, min_documents: int = 3) -> DataFrame:
+        """``(term, rank, related_term, similarity)``: the terms used most like each of the given ones.
 
-        The candidates are the query's best hits and the documents most about its terms or their related terms, so a
-        result need not be a ``hit``, that is hold a word of the query.
+        A term is offered only if ``min_documents`` hold it; a rarer one merely mirrors the documents it is in.
         """
-        own = query_terms(lexical.queries).select("query_id", "term", "uses")
-        related = materialize(self.related_terms(materialize(own.select("term").distinct())))
-        widened = lookup(own, related, "term", salt_by="query_id").select("query_id", "related_term")
-        seeds = materialize(own.select("query_id", "term").union(widened))
-        by_meaning = lookup(seeds, self._examples(seeds), "term", salt_by="query_id").select("query_id", "doc_id")
-        by_words = lexical.scorer.top_hits(_LEXICAL_CANDIDATES).select("query_id", "doc_id")
-        candidates = materialize(by_meaning.union(by_words).distinct())
-
-        weighted = self._known(own).select("query_id", "term", (F.col("uses") * F.col("idf")).alias("weight"))
-        asked = self.place(weighted, "query_id").withColumnRenamed("place", "asked").join(lexical.queries, "query_id")
-        considered = self.vectors.join(candidates, "doc_id", "left_semi")
-        offered = self.place(entries_of(considered), "doc_id").join(considered, "doc_id")
-        scored = candidates.join(offered, "doc_id").join(asked, "query_id").select(
-            "query_id",
-            "doc_id",
-            _cosine("asked", "place").alias("score"),
-            F.arrays_overlap("terms", "entries.term").alias("hit"),
-        )
-        ranked = top_per_group(scored, ["query_id"], hit_order(), limit)
-        return ranked.dropna().select("query_id", "rank", "doc_id", "score", "hit")
+        probes = self.terms.join(terms, "term", "left_semi").select(F.col("term").alias("probe"), "vector")
+        items = self.terms.where(F.col("documents") >= min_documents).select(F.col("term").alias("item"), "vector")
+        others = nearest(probes, items, self.basis, limit + 1).where(F.col("probe") != F.col("item"))
+        ranked = top_per_group(others, ["probe"], [F.asc("rank")], limit, rank="place")
+        return ranked.select("probe", "place", "item", "score").toDF("term", "rank", "related_term", "similarity")
 
-    def _known(self, rows: DataFrame) -> DataFrame:
-        return rows.join(broadcast_within(self.terms, self.max_terms), "term")
+    def search(self, queries: DataFrame, limit: int = RESULTS_PER_QUERY) -> DataFrame:
+        """The documents nearest in meaning to each query, with the cosine as ``score``.
 
-    def _examples(self, terms: DataFrame) -> DataFrame:
-        """A stored ``(term, doc_id)`` table of the documents in which each of the stored terms weighs most."""
-        entries = lookup(entries_of(self.vectors), terms.select("term"), "term", "left_semi", salt_by="doc_id")
-        best = top_per_group(entries, ["term"], [F.desc("weight"), F.desc("doc_id")], _EXAMPLES_PER_TERM)
-        return materialize(best.select("term", "doc_id"))
+        ``hit`` tells whether a result holds a word of the query. Queries with no known term give no rows.
+        """
+        terms, dimensions = broadcast_within(self.terms, self.max_terms), len(self.basis)
+        weighted = query_terms(queries).join(terms, "term").selectExpr("query_id", "term", "uses * idf AS weight")
+        probes = _place(weighted, "query_id", terms, dimensions).toDF("probe", "vector")
+        items = _place(entries_of(self.vectors), "doc_id", terms, dimensions).toDF("item", "vector")
+        found = nearest(probes, items, self.basis, limit).withColumnsRenamed({"probe": "query_id", "item": "doc_id"})
+        described = fetch(found.join(queries, "query_id"), self.vectors, "doc_id")
+        hit = F.arrays_overlap("terms", "entries.term")
+        return described.select("query_id", "rank", "doc_id", "score", hit.alias("hit"))

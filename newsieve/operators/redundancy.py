@@ -98,10 +98,13 @@ class RedundancyFilter:
     titles: DataFrame
     limit: int
 
-    def walk(self, walks: DataFrame, scorer: Scorer, candidates: Candidates) -> DataFrame:
-        """Advance every walk until it has kept ``limit`` documents or has seen all its candidates."""
+    def walk(self, walks: DataFrame, scorer: Scorer, candidates: Candidates, resumed: bool = False) -> DataFrame:
+        """Advance every walk until it has kept ``limit`` documents or has seen all its candidates.
+
+        Walks that are ``resumed`` with more candidates have read their first page already.
+        """
         ended, running = [], walks.count()
-        for passes in count():
+        for passes in count(1 if resumed else 0):
             page_size = max(3 * self.limit, min(_ROWS_PER_PASS // max(running, 1), _LONGEST_PAGE))
             rows = candidates(scorer, walks)
             if passes == 0:
@@ -120,7 +123,7 @@ class RedundancyFilter:
         """Walk each query's full order, so that documents without its terms fill a list that the hits leave short."""
         stages, full = [], F.size("kept") >= self.limit
         for tail in tails(documents):
-            walked = self.walk(walks, scorer, tail.order)
+            walked = self.walk(walks, scorer, tail.order, resumed=bool(stages))
             stages.append(Stage(tail, scorer, walked if tail.whole else walked.where(full)))
             if tail.whole or walked.where(~full).isEmpty():
                 break

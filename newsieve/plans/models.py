@@ -45,4 +45,4 @@ def learn_related_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def semantic_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten articles closest in meaning to each query, whether or not they use its words."""
     search = open_search(Archive(spark, data_dir), carry=())
-    return SemanticSpace.learn(search.corpus, term_uses(search.queries)).search(search)
+    return SemanticSpace.learn(search.corpus, term_uses(search.queries)).search(search.queries)

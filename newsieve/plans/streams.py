@@ -13,7 +13,7 @@ from newsieve.scale.scratch import scratch_folder
 from newsieve.sources.article_json import line_summaries
 from newsieve.sources.tables import Archive
 from newsieve.streaming.articles import ArticleIngest, LatestArticles, TermStatistics
-from newsieve.streaming.job import replay
+from newsieve.streaming.feeds import replay
 from newsieve.streaming.requests import RequestAnswers, TermDemand
 from newsieve.streaming.sessions import SearchSessions
 from newsieve.streaming.standing_queries import QueryAlerts, TopResults

@@ -54,15 +54,16 @@ def lookup(
 def salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, *, salt_by: str) -> DataFrame:
     """A shuffle join that cuts each hot key of ``rows`` into even parts and gives every part the key's table rows.
 
-    Only hot keys are replicated. A part is never less than 1/100,000 of all rows, so at most that many keys are
-    hot, and the list of their hashes is safe to broadcast.
+    Only hot keys are replicated. A part is never less than 1/100,000 of their rows, so at most that many keys are
+    cut, and the list of their hashes is safe to broadcast.
     """
-    part = max(_ROWS_PER_SALT, rows.count() // _MAX_HOT_KEYS + 1)
-    key_hash = F.xxhash64(*keys)
-    sizes = rows.groupBy(key_hash.alias("_key")).count()
-    hot = materialize(sizes.where(F.col("count") > part).select("_key", F.ceil(F.col("count") / part).alias("_parts")))
-    if hot.isEmpty():
+    key_hash, size = F.xxhash64(*keys), F.col("count")
+    large = materialize(rows.groupBy(key_hash.alias("_key")).count().where(size > _ROWS_PER_SALT))
+    (large_rows,) = large.agg(F.sum(size)).first()
+    if large_rows is None:
         return rows.join(table, keys, how)
+    part = max(_ROWS_PER_SALT, large_rows // _MAX_HOT_KEYS + 1)
+    hot = large.where(size > part).select("_key", F.ceil(size / part).alias("_parts"))
 
     def with_parts(side: DataFrame) -> DataFrame:
         return side.join(F.broadcast(hot), key_hash == F.col("_key"), "left").fillna(1, "_parts")

@@ -43,7 +43,7 @@ ARTICLE_COLUMNS = list(_ARTICLE_FIELDS)
 
 ARTICLES = _struct(doc_id=_LONG, **_ARTICLE_FIELDS)
 ARTICLE_LINES = _struct(line_no=_LONG, line=_TEXT)
-PARSED_LINES = _struct(line_no=_LONG, line=_TEXT, status=_TEXT, **_ARTICLE_FIELDS)
+PARSED_LINES = _struct(line_no=_LONG, file=_TEXT, line=_TEXT, status=_TEXT, **_ARTICLE_FIELDS)
 ARTICLE_CHANGES = _struct(change_id=_LONG, op=_TEXT, changed_at=_TIME, arrived_at=_TIME, **_ARTICLE_FIELDS)
 QUERY_LINES = _struct(query_id=_LONG, query_text=_TEXT)
 STOPWORDS = _struct(word=_TEXT)

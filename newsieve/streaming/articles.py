@@ -18,13 +18,15 @@ from newsieve.schemas import ARTICLE_COLUMNS, PARSED_LINES
 from newsieve.sources.article_json import accepted, parse_articles
 from newsieve.sources.files import Location
 from newsieve.sources.store import Append, Change, TableStore, Upsert
-from newsieve.streaming.job import StreamJob, TableStreamJob, delivered_once
+from newsieve.streaming.feeds import delivered_once
+from newsieve.streaming.job import StreamJob, TableStreamJob
 
 
 class ArticleIngest(StreamJob):
-    """Parses arriving ``(line_no, line)`` rows into an article table and sets bad lines aside with their raw text.
+    """Parses arriving lines into an article table and sets bad ones aside with their raw text.
 
-    The two tables are partitions of one file sink, so a line is parsed once and both advance in the same commit.
+    Each row keeps the ``line_no`` or the ``file`` that the feed gives it. The two tables are partitions of one file
+    sink, so a line is parsed once and both advance in the same commit.
     """
 
     def start(self, feed: DataFrame, **trigger: Any) -> list[StreamingQuery]:
@@ -38,10 +40,10 @@ class ArticleIngest(StreamJob):
         return tables.where(F.col("table") == name)
 
     def articles(self) -> DataFrame:
-        return self._table("articles").select("line_no", "status", *ARTICLE_COLUMNS)
+        return self._table("articles").select("line_no", "file", "status", *ARTICLE_COLUMNS)
 
     def quarantine(self) -> DataFrame:
-        return self._table("quarantine").select("line_no", "status", "line")
+        return self._table("quarantine").select("line_no", "file", "status", "line")
 
 
 class TermStatistics(TableStreamJob):
@@ -89,7 +91,8 @@ class LatestArticles(TableStreamJob):
         deleted = F.col("op") == DELETE
         emptied = {column: F.when(~deleted, F.col(column)) for column in ARTICLE_COLUMNS if column != "id"}
         arrived = batch.where(is_valid()).withColumns({**emptied, "deleted": deleted, "changes": F.lit(1).cast("long")})
-        contenders = arrived.unionByName(store.read_like("articles", arrived).join(arrived, "id", "left_semi"))
+        affected = store.read_like("articles", arrived).join(arrived.select("id").distinct(), "id", "left_semi")
+        contenders = arrived.unionByName(affected)
         counts = contenders.groupBy("id").agg(F.sum("changes").alias("changes"))
         latest = materialize(winning_changes(contenders).drop("changes").join(counts, "id"))
         return {"articles": Upsert(latest, latest.select("id")), "quarantine": Append(batch.where(~is_valid()))}

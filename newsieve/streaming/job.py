@@ -1,9 +1,7 @@
-"""What the streaming jobs share: exactly-once commits, and feeds that arrive as files."""
+"""What the streaming jobs share: saved progress and exactly-once commits."""
 
 from __future__ import annotations
 
-import math
-import time
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from typing import Any
@@ -11,13 +9,10 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from newsieve.scale.scratch import materialize, scratch_folder, scratch_scope
-from newsieve.scale.sizing import stored_bytes
-from newsieve.sources.files import Location, SharedPath
+from newsieve.scale.scratch import materialize, scratch_scope
+from newsieve.sources.files import Location
 from newsieve.sources.store import Change, TableStore
 
-_REPLAY_FILE_BYTES = 4 * 2**20
-
 
 class StreamJob(ABC):
     """A job that keeps its tables and its progress in one folder. Started again there, it goes on where it was."""
@@ -73,33 +68,3 @@ class TableStreamJob(StreamJob):
             store = TableStore(self.spark, self.folder)
             if number > store.properties.get("batch", -1):
                 store.commit(self.revise(stored, store), batch=number)
-
-
-def delivered_once(feed: DataFrame, key: str, horizon: str | None) -> DataFrame:
-    """Drop repeated deliveries of a row.
-
-    Keys are remembered for good unless a ``horizon`` such as ``"7 days"`` says how far the feed can lag behind
-    the order of ``arrived_at``.
-    """
-    if horizon is None:
-        return feed.dropDuplicates([key])
-    return feed.withWatermark("arrived_at", horizon).dropDuplicates([key, "arrived_at"])
-
-
-def replay(table: DataFrame, *order: str, batches: int = 3) -> DataFrame:
-    """A stored table as a stream of at least ``batches`` batches in the given order, for backfills and trials.
-
-    A batch is at most a few small files per core, so a large table simply makes more batches.
-    """
-    spark = table.sparkSession
-    files = batches * math.ceil((stored_bytes(table) or 1) / batches / _REPLAY_FILE_BYTES)
-    landing = SharedPath(spark, scratch_folder(spark, "landing"))
-    table.repartitionByRange(files, *order).write.parquet(str(landing))
-
-    # The file source goes by modification time, and the parts are named in range order.
-    parts = [name for name in landing.names() if name.startswith("part-")]
-    first_second = int(time.time()) - len(parts)
-    for second, name in enumerate(parts, first_second):
-        (landing / name).set_modified(1000 * second)
-    per_batch = min(files // batches, 4 * spark.sparkContext.defaultParallelism)
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", per_batch).parquet(str(landing))

@@ -20,7 +20,8 @@ from newsieve.scale.scratch import materialize
 from newsieve.schemas import SEARCH_LOG
 from newsieve.sources.files import Location
 from newsieve.sources.store import Append, Change, TableStore, Upsert
-from newsieve.streaming.job import TableStreamJob, delivered_once
+from newsieve.streaming.feeds import delivered_once
+from newsieve.streaming.job import TableStreamJob
 
 
 class RequestAnswers(TableStreamJob):

@@ -21,7 +21,7 @@ def test_report_equals_brute_force(outcomes, model, name):
     assert_rows(outcomes(name, model), _brute_force(name)(model))
 
 
-@pytest.mark.parametrize("name", ["search_job", "search_job_observed", "redundancy_audit", "rank_logged_queries"])
+@pytest.mark.parametrize("name", ["search_job", "substring_matches", "search_stored_index", "rank_logged_queries"])
 def test_report_without_broadcasts_and_with_salted_keys(spark, models, as_if_large, name):
     assert_rows(REPORTS[name](spark, models("awkward").folder), _brute_force(name)(models("awkward")))
 

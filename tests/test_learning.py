@@ -1,15 +1,20 @@
 """The learned reports, judged on held-out labels and by the properties they promise."""
 
 import math
+import random
 from collections import Counter, defaultdict
 from itertools import permutations
 from statistics import fmean, pvariance
 
+import numpy as np
 import pytest
 
+from newsieve.learning.neighbours import nearest
 from newsieve.learning.relevance import cross_validated_grades
 from newsieve.plans import models as plans
-from tests.brute_force.model import grouped, scored_text
+from tests.awkward_archive import write_archive
+from tests.brute_force.model import Model, grouped, ranked, scored_text
+from tests.support import article, assert_rows
 
 
 @pytest.fixture
@@ -85,6 +90,16 @@ def test_clusters_are_all_used_and_follow_the_sections(spark, large):
     assert majorities > 1.5 * max(Counter(label for _, label in labelled).values())
 
 
+def test_clusters_that_run_empty_are_refilled(spark, tmp_path):
+    """A third of the corpus is one text and the rest are two tight topics, so most first clusters lose everything."""
+    rng = random.Random(15)
+    topics = [["oak", "elm", "ash"], ["cod", "eel", "ray"]]
+    texts = ["morning briefing"] * 300
+    texts += [" ".join(f"{word} " * rng.randint(20, 40) for word in topics[no % 2]) for no in range(600)]
+    model = Model(write_archive(tmp_path, {"articles": [article(no, None, text) for no, text in enumerate(texts)]}))
+    assert len(_check_clusters(plans.cluster_articles(spark, model.folder).collect(), model)) == 12
+
+
 def test_every_graded_pair_gets_a_prediction(spark, model):
     rows = plans.learn_to_rank(spark, model.folder).collect()
     expected = [(q, doc_id, q % 3, grade) for q, grades in model.grades.items() for doc_id, grade in grades.items()]
@@ -119,6 +134,25 @@ def test_a_folds_grades_do_not_reach_its_own_predictions(stored):
     assert [low[n] == pytest.approx(high[n]) for n in range(60)] == [n % 3 == 0 for n in range(60)]
 
 
+def test_nearest_neighbours_are_exact_across_batches_and_blocks(stored, configure, monkeypatch):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    monkeypatch.setattr("newsieve.learning.neighbours._PROBES_PER_SCAN", 4)
+    rng = random.Random(14)
+    probes, items = ({no: rng.choices([-1.0, 0.5, 1.0], k=3) for no in rng.sample(range(999), n)} for n in (9, 200))
+
+    def cosine(a, b):
+        return np.dot(a, b) / math.hypot(*a) / math.hypot(*b)
+
+    expected = [
+        (probe, item, score, rank)
+        for probe, own in probes.items()
+        for rank, (item, score) in enumerate(ranked({no: cosine(own, other) for no, other in items.items()})[:3], 1)
+    ]
+    probe_table = stored(probes.items(), "probe long, vector array<double>")
+    item_table = stored(items.items(), "item long, vector array<double>")
+    assert_rows(nearest(probe_table, item_table, np.eye(3), 3), expected)
+
+
 def _in_rank_order(rows, key):
     for alike in grouped(rows, lambda row: row[key]).values():
         ranks, _, scores = zip(*sorted(row[1:4] for row in alike))

@@ -7,11 +7,12 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from newsieve import Archive
+from newsieve.cli import main
 from newsieve.plans import streams
 from newsieve.sources.article_json import line_summaries
 from newsieve.sources.store import TableStore
 from newsieve.streaming.articles import ArticleIngest, LatestArticles
-from newsieve.streaming.job import replay
+from newsieve.streaming.feeds import replay
 from newsieve.streaming.requests import TermDemand
 from newsieve.streaming.ticker import Ticker
 from tests.awkward_archive import NEW_YEAR, SCHEMAS
@@ -70,7 +71,24 @@ def test_ingest_goes_on_with_files_that_landed_while_it_was_stopped(spark, awkwa
     both = job.articles().unionByName(job.quarantine(), allowMissingColumns=True)
     assert_rows(line_summaries(both), expected.stream_ingest_articles(awkward))
     rejected = [(row["line_no"], row["line"]) for row in lines if awkward.lines[row["line_no"]][0] != "ok"]
-    assert_rows(job.quarantine().drop("status"), rejected)
+    assert_rows(job.quarantine().select("line_no", "line"), rejected)
+
+
+def test_streams_run_from_the_command_line(spark, awkward, tmp_path, capsys):
+    for folder in ("lines", "changes"):
+        (tmp_path / folder).mkdir()
+    (tmp_path / "lines" / "monday.jsonl").write_text('{"id": "a"}\nnot an article\n')
+    assert main(["stream", "ingest", "--landing", f"{tmp_path}/lines", "--output", f"{tmp_path}/ingest"]) == 0
+    quarantine = ArticleIngest(spark, tmp_path / "ingest").quarantine()
+    assert_rows(quarantine, [(None, "monday.jsonl", "malformed", "not an article")])
+
+    write_parquet(tmp_path / "changes" / "all.parquet", awkward.table("article_changes"), SCHEMAS["article_changes"])
+    alerts = ["stream", "alerts", "--landing", f"{tmp_path}/changes", "--output", f"{tmp_path}/alerts"]
+    assert main(alerts) == 1 and "standing queries" in capsys.readouterr().err
+    archive = Archive(spark, awkward.folder)
+    inputs = ["--standing-queries", archive.path("query_lines"), "--stopwords", archive.path("stopwords")]
+    assert main(alerts + inputs) == 0
+    assert_rows(TableStore(spark, tmp_path / "alerts").read("alerts"), expected.stream_query_alerts(awkward))
 
 
 def test_latest_articles_are_whole_and_invalid_changes_are_quarantined(spark, awkward, tmp_path):
