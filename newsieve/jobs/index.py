@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from newsieve.functions.text import Analyzer
 from newsieve.operators.baselines import DEEP_LIST
-from newsieve.operators.changes import is_upsert, newer_than, starting_articles, winning_changes
+from newsieve.operators.changes import change_texts, is_upsert, newer_than, starting_articles, winning_changes
 from newsieve.operators.corpus import (
     Corpus,
     corpus_totals,
@@ -24,7 +24,7 @@ from newsieve.operators.scoring import Scorer
 from newsieve.operators.titles import shown_titles
 from newsieve.scale.joins import fetch
 from newsieve.scale.scratch import materialize
-from newsieve.scale.sizing import fits_broadcast
+from newsieve.scale.sizing import fits_broadcast, spread
 from newsieve.sources.files import Location
 from newsieve.sources.lines import read_query_lines
 from newsieve.sources.store import Replace, TableStore, Upsert
@@ -35,9 +35,9 @@ class IncompleteIndexError(RuntimeError):
     """A folder holds no index whose build has finished."""
 
 
-def _analyse_by_id(articles: DataFrame, analyzer: Analyzer, *carry: str) -> DataFrame:
-    titled = articles.withColumn("shown_title", F.coalesce("title", F.lit("")))
-    return place_terms(scored_texts(titled, "id", "shown_title", *carry), analyzer)
+def _with_own_titles(texts: DataFrame, analyzer: Analyzer) -> DataFrame:
+    """Analyse texts whose ids are unique, so that each shows its own title."""
+    return materialize(place_terms(texts, analyzer).fillna("", "title").withColumnRenamed("title", "shown_title"))
 
 
 def _postings(analysed: DataFrame, key: str) -> DataFrame:
@@ -76,7 +76,7 @@ class StoredIndex:
     @classmethod
     def build_updatable(cls, articles: DataFrame, analyzer: Analyzer, folder: Location) -> StoredIndex:
         """Index the first copy of every article under its ``id``, which is how the change feed names it."""
-        analysed = materialize(starting_articles(_analyse_by_id(articles, analyzer, "doc_id")))
+        analysed = _with_own_titles(starting_articles(scored_texts(articles, "doc_id", "id", "title")), analyzer)
         return cls._write(analysed, analysed, "id", analyzer, folder)
 
     @classmethod
@@ -125,13 +125,13 @@ class StoredIndex:
         if self.key != "id":
             raise ValueError("only an index made by build_updatable can follow the change feed")
         store, updated = self.store, self.store.properties["updated"]
-        winners = winning_changes(changes).select("id", "op", "changed_at", "change_id", "title", "contents")
+        winners = winning_changes(change_texts(changes))
         fresh = materialize(newer_than(winners, store.read("applied")) if updated else winners)
         if fresh.isEmpty():
             return
 
         ids, applied = fresh.select("id"), fresh.select("id", "changed_at", "change_id")
-        analysed = materialize(_analyse_by_id(fresh.where(is_upsert()), self.analyzer))
+        analysed = _with_own_titles(spread(fresh.where(is_upsert()).select("id", "title", "text")), self.analyzer)
         postings = _postings(analysed, "id")
         gained = materialize(term_totals(postings))
         lost = materialize(term_totals(store.read("postings").join(ids, "id", "left_semi")))

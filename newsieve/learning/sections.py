@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,9 +11,10 @@ from newsieve.functions.articles import section
 from newsieve.functions.text import Analyzer
 from newsieve.functions.weighting import score_level
 from newsieve.learning.vectors import directions, document_vectors, entries_of
-from newsieve.operators.corpus import Corpus
+from newsieve.operators.corpus import Corpus, count_terms, scored_texts
 from newsieve.scale.joins import lookup
 from newsieve.scale.ordering import top_per_group
+from newsieve.scale.scratch import materialize
 from newsieve.scale.sizing import spread_by
 
 
@@ -24,11 +27,11 @@ def predict_sections(articles: DataFrame, analyzer: Analyzer, test_one_in: int =
     """
     held_out = F.col("doc_id") % test_one_in == 0
     split = F.when(F.isnull("label"), "unlabelled").when(held_out, "test").otherwise("train")
-    labelled = articles.withColumn("label", section()).withColumn("split", split)
-    corpus = Corpus.of_articles(labelled, analyzer, carry=["label", "split"])
+    texts = scored_texts(articles.withColumn("label", section()), "doc_id", "label")
+    corpus = Corpus.of_documents(materialize(count_terms(texts, analyzer)).withColumn("split", split))
     training = corpus.documents.where(F.col("split") == "train")
 
-    vectors = document_vectors(Corpus(corpus.documents, corpus.postings, Corpus.of_documents(training).statistics))
+    vectors = document_vectors(replace(corpus, statistics=Corpus.of_documents(training).statistics))
     sections = directions(vectors.join(training.select("doc_id", "label"), "doc_id"), "label")
     shared = lookup(entries_of(spread_by(vectors, "doc_id")), sections, "term", salt_by="doc_id")
     cosines = shared.groupBy("doc_id", "label").agg(F.sum(F.col("weight") * F.col("pull")).alias("score"))

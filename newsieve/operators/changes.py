@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from newsieve.functions.articles import scored_text
 from newsieve.scale.joins import lookup
 from newsieve.scale.ordering import top_per_group
 from newsieve.scale.scratch import materialize
@@ -23,6 +24,12 @@ def is_upsert() -> Column:
     return is_valid() & (F.col("op") == UPSERT)
 
 
+def change_texts(changes: DataFrame) -> DataFrame:
+    """The valid changes, with nothing of their articles but the ``id``, the ``title`` and the scored ``text``."""
+    kept = ["id", "change_id", "op", "changed_at", "arrived_at", "title"]
+    return changes.where(is_valid()).select(*kept, scored_text().alias("text"))
+
+
 def winning_changes(changes: DataFrame) -> DataFrame:
     """The valid change of each id that was made last; of changes made at once, that with the highest id."""
     latest_first = [F.desc("changed_at"), F.desc("change_id")]

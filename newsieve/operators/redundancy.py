@@ -66,6 +66,12 @@ def _already_seen() -> Column:
     return same_title | F.array_contains("kept.doc_id", F.col("doc_id"))
 
 
+def _best_per_title(candidates: DataFrame) -> DataFrame:
+    """Of equal, non-empty titles only the first can be kept: it blocks the rest, or what blocks it does."""
+    grouped = candidates.withColumn("untitled", F.when(F.col("title") == "", F.col("doc_id")))
+    return top_per_group(grouped, ["query_id", "title", "untitled"], hit_order(), 1)
+
+
 @built_once
 def _page() -> Column:
     return collect_in_order("rank", F.struct(*_ENTRY)).alias("page")
@@ -154,12 +160,13 @@ class RedundancyFilter:
         """The best candidates per walk that its kept list does not rule out.
 
         What fills a first page is nearly always one recurring title. So the second pass only compares titles for
-        equality, and distances are measured against all candidates only if that was not enough.
+        equality, and distances are measured, once per distinct title, only if that was not enough.
         """
         titled = fetch(rows.select("query_id", "doc_id", "score"), self.titles, "doc_id")
-        left = lookup(titled, walks, "query_id", salt_by="doc_id").where(~_already_seen())
+        ruled_out = _already_seen()
         if measure_distances:
-            left = left.where(~_repeats(F.col("title"), F.col("kept")))
+            titled, ruled_out = _best_per_title(titled), ruled_out | _repeats(F.col("title"), F.col("kept"))
+        left = lookup(titled, walks, "query_id", salt_by="doc_id").where(~ruled_out)
         page = top_per_group(left.select(*WALK_KEY, *_ENTRY), WALK_KEY, hit_order(), page_size)
         return page.groupBy(*WALK_KEY).agg(_page())
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from newsieve.functions.articles import paragraphs, scored_text
 from newsieve.functions.text import Analyzer
 from newsieve.functions.weighting import score_level
-from newsieve.operators.changes import apply_winners, starting_articles, winning_changes
+from newsieve.operators.changes import apply_winners, change_texts, starting_articles, winning_changes
 from newsieve.operators.corpus import Corpus, count_terms, scored_texts
 from newsieve.operators.presentation import side_by_side
 from newsieve.operators.queries import listed_terms, query_terms
@@ -82,8 +82,8 @@ def drift(
     """Each query's best hits, by article ``id``, before and after the changes. No article is analysed twice."""
     spark, vocabulary = articles.sparkSession, listed_terms(queries)
 
-    def counted(rows: DataFrame, *carry: str) -> DataFrame:
-        return materialize(count_terms(scored_texts(rows, "id", *carry), analyzer, vocabulary))
+    def counted(texts: DataFrame) -> DataFrame:
+        return materialize(count_terms(texts, analyzer, vocabulary))
 
     def ranking(documents: DataFrame, when: str) -> tuple[DataFrame, str, str]:
         scorer = Scorer.of(Corpus.of_documents(materialize(documents)), query_terms(queries), document="id")
@@ -91,8 +91,8 @@ def drift(
 
     before, winners = concurrently(
         spark,
-        lambda: materialize(starting_articles(counted(articles, "doc_id"))),
-        lambda: counted(winning_changes(changes), "op", "change_id"),
+        lambda: materialize(starting_articles(counted(scored_texts(articles, "doc_id", "id")))),
+        lambda: counted(winning_changes(change_texts(changes))),
     )
     after = apply_winners(before, winners)
     return side_by_side("id", concurrently(spark, partial(ranking, before, "before"), partial(ranking, after, "after")))

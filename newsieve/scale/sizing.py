@@ -4,12 +4,9 @@ from __future__ import annotations
 
 import math
 import re
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from newsieve.sources.files import SharedPath
-
 # Up to this much input per core, a few files may hold too few row groups to keep every core busy.
 _BYTES_PER_CORE = 256 * 2**20
 # Compressed postings grow a hundredfold on their way through a join.
@@ -21,25 +18,24 @@ def _byte_setting(spark: SparkSession, name: str) -> int:
     return int(amount) * 1024 ** " kmgtp".index(unit or " ")
 
 
-def stored_bytes(rows: DataFrame, limit: float = math.inf) -> int | None:
-    """The size of the files that ``rows`` are read from; None if it is over ``limit`` or there are no files."""
-    total = 0
-    for file in rows.inputFiles():
-        total += SharedPath(rows.sparkSession, unquote(file)).size()
-        if total > limit:
-            return None
-    return total or None
+def stored_bytes(rows: DataFrame) -> int:
+    """The size of the tables that ``rows`` are read from, as Spark found it when listing their files.
+
+    Only the scans are asked, because the estimates above them are guesses. A source of unknown size counts as huge.
+    """
+    scans = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(scans.apply(at).stats().sizeInBytes()) for at in range(scans.size()))
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a stored table, or a selection from it, is within the session's broadcast threshold."""
-    return stored_bytes(table, _byte_setting(table.sparkSession, "spark.sql.autoBroadcastJoinThreshold")) is not None
+    return stored_bytes(table) <= _byte_setting(table.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
 
 
 def spread(rows: DataFrame) -> DataFrame:
     """Deal the rows of a few files to all cores before costly per-row work. Any larger input is left as it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if len(rows.inputFiles()) < cores and stored_bytes(rows, cores * _BYTES_PER_CORE):
+    if stored_bytes(rows) <= cores * _BYTES_PER_CORE and len(rows.inputFiles()) < cores:
         return rows.repartition(cores)
     return rows
 
@@ -49,8 +45,7 @@ def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
 
     Adaptive execution would merge the partitions of a modest input by their bytes, so their number is fixed here.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = stored_bytes(rows, cores * _BYTES_PER_CORE)
-    if size is None:
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, stored_bytes(rows)
+    if size > cores * _BYTES_PER_CORE:
         return rows.repartition(*keys)
-    return rows.repartition(cores * math.ceil(size / cores / _BYTES_PER_TASK), *keys)
+    return rows.repartition(cores * max(1, math.ceil(size / cores / _BYTES_PER_TASK)), *keys)

@@ -21,7 +21,8 @@ from pyspark.sql.types import StructType
 from newsieve.scale.scratch import concurrently
 from newsieve.sources.files import Location, SharedPath
 
-_MERGE_AFTER_PARTS = 16
+# A table is rewritten as one part after this many changes. Superseded rows slow readers more than extra files do.
+_MOST_UPSERTS, _MOST_APPENDS = 16, 256
 
 
 @dataclass(frozen=True)
@@ -127,9 +128,11 @@ class TableStore:
             return rewritten(change.rows)
         entry = self._manifest["tables"][table]
         if isinstance(change, Append):
+            if len(entry["parts"]) >= _MOST_APPENDS:
+                return rewritten(self.read(table).unionByName(change.rows))
             return {**entry, "parts": [*entry["parts"], new_part(change.rows)]}
         keys = change.keys.columns
-        if len(entry["retired"]) >= _MERGE_AFTER_PARTS or entry["keys"] not in ([], keys):
+        if len(entry["retired"]) >= _MOST_UPSERTS or entry["keys"] not in ([], keys):
             merged = self.read(table).join(change.keys, keys, "left_anti").unionByName(change.rows)
             merged = merged.select(change.rows.columns)
             return rewritten(merged.orderBy(*change.order) if change.order else merged)

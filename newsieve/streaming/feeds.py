@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +13,7 @@ from newsieve.scale.sizing import stored_bytes
 from newsieve.sources.files import Location, SharedPath
 
 _FILES_PER_CORE = 4
-_REPLAY_FILE_BYTES = 4 * 2**20
+_SMALL_FILE, _LARGE_FILE = 4 * 2**20, 128 * 2**20
 
 
 def _full_batch(spark: SparkSession) -> int:
@@ -49,10 +48,11 @@ def delivered_once(feed: DataFrame, key: str, horizon: str | None) -> DataFrame:
 def replay(table: DataFrame, *order: str, batches: int = 3) -> DataFrame:
     """A stored table as a stream of at least ``batches`` batches in the given order, for backfills and trials.
 
-    A batch is at most a few small files per core, so a large table simply makes more batches.
+    A batch is at most a few files per core, so a large table simply makes more batches.
     """
-    spark = table.sparkSession
-    files = batches * math.ceil((stored_bytes(table) or 1) / batches / _REPLAY_FILE_BYTES)
+    spark, size = table.sparkSession, stored_bytes(table)
+    batch_files = min(size // (batches * _SMALL_FILE) + 1, _full_batch(spark))
+    files = max(batches * batch_files, size // _LARGE_FILE)
     landing = SharedPath(spark, scratch_folder(spark, "landing"))
     table.repartitionByRange(files, *order).write.parquet(str(landing))
 
@@ -61,4 +61,4 @@ def replay(table: DataFrame, *order: str, batches: int = 3) -> DataFrame:
     first_second = int(time.time()) - len(parts)
     for second, name in enumerate(parts, first_second):
         (landing / name).set_modified(1000 * second)
-    return arriving_rows(spark, str(landing), table.schema, min(files // batches, _full_batch(spark)))
+    return arriving_rows(spark, str(landing), table.schema, batch_files)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,13 +59,13 @@ class TableStreamJob(StreamJob):
         return TableStore(self.spark, self.folder).read(name)
 
     def start(self, feed: DataFrame, **trigger: Any) -> list[StreamingQuery]:
-        writer = self.prepare(feed).writeStream.outputMode(self.output_mode).foreachBatch(self._commit)
+        commit = partial(self._commit, TableStore(self.spark, self.folder))
+        writer = self.prepare(feed).writeStream.outputMode(self.output_mode).foreachBatch(commit)
         return [writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/_progress")]
 
-    def _commit(self, batch: DataFrame, number: int) -> None:
+    def _commit(self, store: TableStore, batch: DataFrame, number: int) -> None:
         with scratch_scope(self.spark):
             # Even a batch that is already committed has to run, since running it is what saves operator state.
             stored = materialize(batch, self.spark)
-            store = TableStore(self.spark, self.folder)
             if number > store.properties.get("batch", -1):
                 store.commit(self.revise(stored, store), batch=number)

@@ -93,7 +93,9 @@ class SearchSessions(TableStreamJob):
         return known.select("user_id", slot.alias("slot"), "requested_at", "request_id", terms.alias("terms"))
 
     def revise(self, batch: DataFrame, store: TableStore) -> Mapping[str, Change]:
-        earlier = store.read_like("requests", batch).join(batch.select(*_SLOT).distinct(), _SLOT, "left_semi")
+        # The plain bound lets the scan skip the files of earlier days.
+        recent = store.read_like("requests", batch).where(F.col("slot") >= batch.agg(F.min("slot")).first()[0])
+        earlier = recent.join(batch.select(*_SLOT).distinct(), _SLOT, "left_semi")
         slots = materialize(_summarise_slots(batch.unionByName(earlier)))
         users = slots.select("user_id").distinct()
         untouched = store.read_like("slots", slots).join(users, "user_id", "left_semi").join(slots, _SLOT, "left_anti")

@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 
 from newsieve.functions.text import Analyzer
 from newsieve.functions.weighting import dph
-from newsieve.operators.changes import is_upsert, newer_than, winning_changes
-from newsieve.operators.corpus import count_terms, postings_of, scored_texts
+from newsieve.operators.changes import change_texts, is_upsert, newer_than, winning_changes
+from newsieve.operators.corpus import count_terms, postings_of
 from newsieve.operators.queries import listed_terms, query_terms
 from newsieve.operators.scoring import Scorer, hit_order
 from newsieve.operators.search import RESULTS_PER_QUERY
 from newsieve.scale.joins import lookup
 from newsieve.scale.ordering import top_per_group
 from newsieve.scale.scratch import materialize
+from newsieve.scale.sizing import spread
 from newsieve.sources.files import Location
 from newsieve.sources.store import Append, Change, Replace, TableStore, Upsert
 from newsieve.streaming.job import TableStreamJob
@@ -29,8 +30,11 @@ class _StandingQueries(TableStreamJob):
         self.analyzer = analyzer
         self._vocabulary = listed_terms(queries)
 
+    def prepare(self, feed: DataFrame) -> DataFrame:
+        return change_texts(feed)
+
     def _postings(self, changes: DataFrame, *carry: str) -> DataFrame:
-        texts = scored_texts(changes.where(is_upsert()), "id", "change_id", *carry)
+        texts = spread(changes.where(is_upsert()).select("id", "change_id", "text", *carry))
         return postings_of(materialize(count_terms(texts, self.analyzer, self._vocabulary)))
 
 
@@ -72,7 +76,7 @@ class TopResults(_StandingQueries):
         if "terms" not in store:
             terms = lookup(query_terms(self.queries), materialize(self.statistics), "term", "left", salt_by="query_id")
             store.commit({"terms": Replace(terms)})
-        winners = winning_changes(batch).select("id", "changed_at", "change_id", "op", "title", "contents")
+        winners = winning_changes(batch)
         fresh = materialize(newer_than(winners, store.read_like("applied", winners)))
         ids = fresh.select("id")
 

@@ -77,7 +77,8 @@ def test_components_of_long_paths_cut_into_tiny_batches(stored, configure, in_or
 
 def test_only_small_stored_tables_fit_a_broadcast(spark, stored, configure):
     table = stored([(no,) for no in range(1000)], "no long")
-    assert fits_broadcast(table) and not fits_broadcast(spark.range(5))
+    unmeasured = spark.createDataFrame(spark.sparkContext.parallelize([(1,)]), "no long")
+    assert fits_broadcast(table) and not fits_broadcast(unmeasured) and not fits_broadcast(spark.range(10**9))
     for threshold in ("1k", "100", "-1"):
         configure("spark.sql.autoBroadcastJoinThreshold", threshold)
         assert not fits_broadcast(table)

@@ -86,6 +86,15 @@ def test_a_second_writer_is_refused(spark, tmp_path):
         second.commit({}, writer=2)
 
 
+def test_many_appends_are_merged(spark, stored, tmp_path, monkeypatch):
+    monkeypatch.setattr("newsieve.sources.store._MOST_APPENDS", 3)
+    store = TableStore(spark, tmp_path / "store")
+    for step in range(5):
+        store.commit({"table": Append(stored([("k", step)], ENTRY))})
+    assert_rows(store.read("table"), [("k", step) for step in range(5)])
+    assert len({file.rpartition("/")[0] for file in store.read("table").inputFiles()}) == 2
+
+
 def test_many_upserts_are_merged(spark, stored, tmp_path):
     store, expected = TableStore(spark, tmp_path / "store"), {}
     for step in range(20):
