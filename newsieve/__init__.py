@@ -10,6 +10,7 @@ from newsieve.operators.queries import analyze_queries
 from newsieve.operators.search import Search
 from newsieve.scale.scratch import scratch_scope
 from newsieve.session import build_session
+from newsieve.sources.store import TableStore
 from newsieve.sources.tables import Archive
 
 __all__ = [
@@ -21,6 +22,7 @@ __all__ = [
     "ResumableSearch",
     "Search",
     "StoredIndex",
+    "TableStore",
     "analyze_queries",
     "build_session",
     "run_search",

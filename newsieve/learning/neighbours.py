@@ -16,6 +16,7 @@ from newsieve.scale.ordering import number_rows, top_per_group
 from newsieve.scale.scratch import materialize
 
 _PROBES_PER_SCAN = 1000
+_ITEMS_PER_PRODUCT = 2000
 
 
 def _scan(probes: DataFrame, items: DataFrame, basis: np.ndarray, limit: int) -> DataFrame:
@@ -25,12 +26,12 @@ def _scan(probes: DataFrame, items: DataFrame, basis: np.ndarray, limit: int) ->
         placed = np.asarray(vectors.flatten(), float).reshape(-1, len(basis)) @ basis
         return placed / np.maximum(np.linalg.norm(placed, axis=1, keepdims=True), np.finfo(float).tiny)
 
-    block = probes.toArrow()
+    block, size = probes.toArrow(), _ITEMS_PER_PRODUCT
     names, wanted = block["probe"].combine_chunks(), directions(block["vector"].combine_chunks())
 
     def best_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            batch, kept = batch.sort_by("item"), min(limit, len(batch))
+        for part in (whole.slice(at, size) for whole in batches for at in range(0, len(whole), size)):
+            batch, kept = part.sort_by("item"), min(limit, len(part))
             cosines = wanted @ directions(batch["vector"]).T
             # One number orders by score and then by item, so ties fall the same way however the items are batched.
             order = np.rint(cosines * 10**SCORE_DECIMALS) * len(batch) + np.arange(len(batch))

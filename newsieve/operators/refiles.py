@@ -18,10 +18,12 @@ from newsieve.functions.time import DAY_MS, period_number
 from newsieve.scale.components import connected_components
 from newsieve.scale.joins import lookup
 from newsieve.scale.scratch import materialize
-from newsieve.scale.tiles import TILE, tiled
+from newsieve.scale.sizing import spread
+from newsieve.scale.tiles import STRIP_ROWS, TILE, tiled
 
 _VERSION = ["author", "day", "title"]
 _WINDOW = ["author", "window"]  # a day and the next
+_HUBS = 8
 
 
 def _filings(articles: DataFrame) -> DataFrame:
@@ -46,15 +48,38 @@ def _members(filings: DataFrame, versions: DataFrame) -> DataFrame:
     return named.select("version", "doc_id", "published_date")
 
 
-def _linked_versions(versions: DataFrame) -> DataFrame:
-    """The versions ``a`` and ``b`` with redundant titles that have articles at most a day apart."""
+def _in_windows(versions: DataFrame) -> DataFrame:
+    return versions.withColumn("window", F.explode(F.array(F.col("day") - 1, "day")))
+
+
+def _hub_links(versions: DataFrame) -> DataFrame:
+    """The links ``(a, b)`` between the versions of each crowded window and a few of them chosen by hash."""
+    windowed, version = _in_windows(versions), F.struct("version", "title", "first_date")
+    picks = F.array(*(F.min_by(version, F.xxhash64("version", F.lit(seed))) for seed in range(_HUBS)))
+    crowded = windowed.groupBy(*_WINDOW).count().where(F.col("count") > STRIP_ROWS)
+    inside = lookup(windowed, materialize(crowded), _WINDOW, "left_semi", salt_by="version")
+    hubs = materialize(inside.groupBy(*_WINDOW).agg(F.explode(F.array_distinct(picks)).alias("hub")))
+    near = F.abs(F.col("first_date") - F.col("hub.first_date")) <= DAY_MS
+    met = lookup(spread(windowed), hubs, _WINDOW, salt_by="version")
+    linked = met.where(near & redundant(F.col("title"), F.col("hub.title")))
+    return linked.select(*_WINDOW, "version", "hub.version").toDF(*_WINDOW, "a", "b")
+
+
+def _large_families(links: DataFrame) -> DataFrame:
+    """``(version, family)`` for the versions that the stored links already join into groups larger than a strip."""
+    known = materialize(connected_components(links.orderBy(*_WINDOW, "a"))).toDF("version", "family")
+    large = known.groupBy("family").count().where(F.col("count") > STRIP_ROWS)
+    return lookup(known, materialize(large), "family", "left_semi", salt_by="version")
+
+
+def _linked_versions(versions: DataFrame, family: str | None = None) -> DataFrame:
+    """The versions ``a`` and ``b``, not of one ``family``, with redundant titles and articles at most a day apart."""
 
     def within_a_day(a: Fields, b: Fields) -> np.ndarray:
         once = (a["one_strip"] | (a["strip"] != b["strip"])) & (a["opens_window"] | b["opens_window"])
         return once & (np.maximum(a["first_date"] - b["last_date"], b["first_date"] - a["last_date"]) <= DAY_MS)
 
-    windowed = versions.withColumn("window", F.explode(F.array(F.col("day") - 1, "day")))
-    tiles = tiled(windowed, _WINDOW, "version").withColumns(
+    tiles = tiled(_in_windows(versions), _WINDOW, "version", family=family).withColumns(
         {"one_strip": F.col("low_strip") == F.col("high_strip"), "opens_window": F.col("day") == F.col("window")}
     )
     member = F.struct("version", "title", "first_date", "last_date", "strip", "one_strip", "opens_window")
@@ -86,6 +111,20 @@ def refiled_pairs(articles: DataFrame) -> DataFrame:
     )
 
 
+def _spanning_links(versions: DataFrame) -> DataFrame:
+    """Enough ``(a, b)`` links to connect every chain.
+
+    A live story can be filed in thousands of near copies, all linked to one another. A few hubs connect such a family
+    first, and its members are then compared only with the versions outside it.
+    """
+    known = materialize(_hub_links(versions))
+    if known.isEmpty():
+        rest = _linked_versions(versions)
+    else:
+        rest = _linked_versions(materialize(versions.join(_large_families(known), "version", "left")), "family")
+    return known.union(rest.select(*_WINDOW, "a.version", "b.version"))
+
+
 def chains(articles: DataFrame) -> DataFrame:
     """Each article's chain of refilings: its lowest ``doc_id`` as ``chain_id``, its size and its latest member.
 
@@ -93,8 +132,7 @@ def chains(articles: DataFrame) -> DataFrame:
     """
     filings = _filings(articles)
     versions = _versions(filings)
-    links = _linked_versions(versions).select(*_WINDOW, "a.version", "b.version")
-    edges = materialize(links.toDF(*_WINDOW, "a", "b")).orderBy(*_WINDOW, "a")
+    edges = materialize(_spanning_links(versions)).orderBy(*_WINDOW, "a")
     components = materialize(connected_components(edges)).toDF("version", "component")
 
     placed = lookup(_members(filings, versions), components, "version", "left", salt_by="doc_id")

@@ -14,12 +14,17 @@ from newsieve.sources.article_json import line_summaries
 from newsieve.sources.tables import Archive
 from newsieve.streaming.articles import ArticleIngest, LatestArticles, TermStatistics
 from newsieve.streaming.feeds import replay
+from newsieve.streaming.job import StreamJob
 from newsieve.streaming.requests import RequestAnswers, TermDemand
 from newsieve.streaming.sessions import SearchSessions
 from newsieve.streaming.standing_queries import QueryAlerts, TopResults
 from newsieve.streaming.ticker import HeadlineTicker
 
 
+def _run(job: StreamJob, feed: DataFrame) -> None:
+    job.catch_up(feed, state_partitions=job.spark.sparkContext.defaultParallelism)
+
+
 def _change_feed(archive: Archive) -> DataFrame:
     return replay(archive.article_changes, "arrived_at", "change_id")
 
@@ -31,7 +36,7 @@ def _request_feed(archive: Archive) -> DataFrame:
 def stream_ingest_articles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load article lines as they land into an article table and a quarantine, and list both."""
     job = ArticleIngest(spark, output or scratch_folder(spark, "ingest"))
-    job.catch_up(replay(Archive(spark, data_dir).article_lines, "line_no"))
+    _run(job, replay(Archive(spark, data_dir).article_lines, "line_no"))
     return line_summaries(job.articles().unionByName(job.quarantine(), allowMissingColumns=True))
 
 
@@ -39,14 +44,14 @@ def stream_term_statistics(spark: SparkSession, data_dir: str, output: str | Non
     """Keep the term and corpus statistics current while articles arrive, so that scoring never has to recount."""
     archive = Archive(spark, data_dir)
     job = TermStatistics(spark, output or scratch_folder(spark, "statistics"), archive.analyzer)
-    job.catch_up(replay(archive.articles, "doc_id"))
+    _run(job, replay(archive.articles, "doc_id"))
     return job.statistics()
 
 
 def stream_latest_articles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Follow the change feed and keep the latest state of every article, withdrawn ones included."""
     job = LatestArticles(spark, output or scratch_folder(spark, "latest"))
-    job.catch_up(_change_feed(Archive(spark, data_dir)))
+    _run(job, _change_feed(Archive(spark, data_dir)))
     return job.table("articles").select("id", "change_id", "changed_at", "deleted", "title", "changes")
 
 
@@ -54,7 +59,7 @@ def stream_query_alerts(spark: SparkSession, data_dir: str, output: str | None =
     """Raise one alert per standing query and article when a version arrives that holds all the query's terms."""
     archive = Archive(spark, data_dir)
     job = QueryAlerts(spark, output or scratch_folder(spark, "alerts"), file_queries(archive), archive.analyzer)
-    job.catch_up(_change_feed(archive))
+    _run(job, _change_feed(archive))
     return job.table("alerts")
 
 
@@ -64,14 +69,14 @@ def stream_top_results(spark: SparkSession, data_dir: str, output: str | None =
     search = file_search(archive, carry=())
     output = output or scratch_folder(spark, "top-results")
     job = TopResults(spark, output, search.queries, archive.analyzer, search.corpus.statistics)
-    job.catch_up(_change_feed(archive))
+    _run(job, _change_feed(archive))
     return job.table("rankings")
 
 
 def stream_headline_ticker(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run a ticker per outlet that shows each arriving headline unless it nearly repeats one of the last ten."""
     job = HeadlineTicker(spark, output or scratch_folder(spark, "ticker"))
-    job.catch_up(_change_feed(Archive(spark, data_dir)))
+    _run(job, _change_feed(Archive(spark, data_dir)))
     return job.table("headlines")
 
 
@@ -81,7 +86,7 @@ def stream_answer_requests(spark: SparkSession, data_dir: str, output: str | Non
     output = output or scratch_folder(spark, "answers")
     index = StoredIndex.build(archive.articles, archive.analyzer, f"{output}/index")
     job = RequestAnswers(spark, f"{output}/stream", index)
-    job.catch_up(_request_feed(archive))
+    _run(job, _request_feed(archive))
     return job.table("answers")
 
 
@@ -89,7 +94,7 @@ def stream_term_demand(spark: SparkSession, data_dir: str, output: str | None =
     """Count the requests and users of every term hour by hour, setting aside requests that arrive out of time."""
     archive = Archive(spark, data_dir)
     job = TermDemand(spark, output or scratch_folder(spark, "demand"), archive.analyzer)
-    job.catch_up(_request_feed(archive))
+    _run(job, _request_feed(archive))
     return job.table("demand")
 
 
@@ -97,5 +102,5 @@ def stream_search_sessions(spark: SparkSession, data_dir: str, output: str | Non
     """Group each user's requests into sessions and count rewordings, a sign that the first results disappointed."""
     archive = Archive(spark, data_dir)
     job = SearchSessions(spark, output or scratch_folder(spark, "sessions"), archive.analyzer)
-    job.catch_up(_request_feed(archive))
+    _run(job, _request_feed(archive))
     return job.table("sessions")

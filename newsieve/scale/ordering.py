@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyarrow.compute import cumulative_sum
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,14 +30,26 @@ def top_per_group(
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str) -> DataFrame:
     """Number all rows of every group from 1, as ``row_number`` would. Keys must not be null.
 
-    A range sort lays each group over as many partitions as it needs. A row's number is its place in its own
-    partition plus the group's rows in earlier ones, which takes a running sum over one row per partition and group.
+    A range sort lays each group over as many partitions as it needs, and the partitions are then numbered through.
     """
     ordered = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-    placed = materialize(ordered.withColumns({"_part": F.spark_partition_id(), "_at": F.monotonically_increasing_id()}))
-    pieces = placed.groupBy("_part", *keys).agg(F.count("*").alias("_rows"), F.max("_at").alias("_last"))
-    rows_so_far = F.sum("_rows").over(Window.partitionBy(*keys).orderBy("_part"))
-    shifts = pieces.select("_part", *keys, (rows_so_far - F.col("_last")).alias("_shift"))
-    if not fits_broadcast(placed):
-        shifts = broadcast_if_small(materialize(shifts))
-    return placed.join(shifts, ["_part", *keys]).select(*rows.columns, (F.col("_at") + F.col("_shift")).alias(name))
+    placed = ordered.withColumns({"_part": F.spark_partition_id(), name: F.monotonically_increasing_id()})
+    return number_through(materialize(placed), keys, ["_part"], name)
+
+
+def number_through(placed: DataFrame, keys: Sequence[str], piece: Sequence[str], serial: str) -> DataFrame:
+    """Make a ``serial`` that is consecutive within each ``piece`` of a stored group run from 1 through the group.
+
+    Each piece is shifted by the rows of the pieces before it, a running sum over one row per piece. The columns that
+    name and order the pieces are dropped.
+    """
+    pieces = placed.groupBy(*keys, *piece).agg(F.count("*").alias("_rows"), F.max(serial).alias("_last"))
+    if keys:
+        summed = pieces.withColumn("_so_far", F.sum("_rows").over(Window.partitionBy(*keys).orderBy(*piece)))
+        summed = summed if fits_broadcast(placed) else materialize(summed)
+    else:
+        listed = pieces.toArrow().sort_by([(column, "ascending") for column in piece])
+        summed = placed.sparkSession.createDataFrame(listed.append_column("_so_far", cumulative_sum(listed["_rows"])))
+    shifted = placed.join(broadcast_if_small(summed), [*keys, *piece])
+    numbered = shifted.withColumn(serial, F.col(serial) - F.col("_last") + F.col("_so_far"))
+    return numbered.select(*(column for column in placed.columns if column not in piece))

@@ -9,12 +9,12 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsieve import schemas
 from newsieve.functions.text import Analyzer
-from newsieve.scale.joins import broadcast_if_small
+from newsieve.scale.ordering import number_through
 from newsieve.scale.scratch import materialize
 from newsieve.sources.files import Location
 
@@ -52,15 +52,10 @@ def read_lines(
     lines = spark.read.text(paths).select(
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_split"),
-        F.monotonically_increasing_id().alias("_at"),
+        F.monotonically_increasing_id().alias("line_no"),
         F.col("value").alias("line"),
     )
-    stored = materialize(digest(lines) if digest else lines)
-    splits = stored.groupBy("_file", "_split").agg(F.count("*").alias("_lines"), F.max("_at").alias("_last"))
-    lines_so_far = F.sum("_lines").over(Window.orderBy("_file", "_split"))  # over one row per split
-    shifts = materialize(splits.select("_file", "_split", (lines_so_far - F.col("_last")).alias("_shift")))
-    numbered = stored.join(broadcast_if_small(shifts), ["_file", "_split"]).drop("_file", "_split")
-    return numbered.select((F.col("_at") + F.col("_shift")).alias("line_no"), "*").drop("_at", "_shift")
+    return number_through(materialize(digest(lines) if digest else lines), [], ["_file", "_split"], "line_no")
 
 
 def read_query_lines(spark: SparkSession, path: Location) -> DataFrame:

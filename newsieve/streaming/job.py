@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from functools import partial
+from threading import Lock
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +16,21 @@ from newsieve.scale.scratch import materialize, scratch_scope
 from newsieve.sources.files import Location
 from newsieve.sources.store import Change, TableStore
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+_starting = Lock()
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Change the setting just while a query starts; the query keeps its own copy."""
+    with _starting:
+        usual = spark.conf.get(_PARTITIONS_SETTING)
+        spark.conf.set(_PARTITIONS_SETTING, partitions or usual)
+        try:
+            yield
+        finally:
+            spark.conf.set(_PARTITIONS_SETTING, usual)
+
 
 class StreamJob(ABC):
     """A job that keeps its tables and its progress in one folder. Started again there, it goes on where it was."""
@@ -26,9 +43,14 @@ class StreamJob(ABC):
     def start(self, feed: DataFrame, **trigger: Any) -> list[StreamingQuery]:
         """Follow a streaming DataFrame; ``trigger`` is passed to ``DataStreamWriter.trigger``."""
 
-    def catch_up(self, feed: DataFrame) -> None:
-        """Process everything that has arrived, in as many batches as the source makes of it, and stop."""
-        queries = self.start(feed, availableNow=True)
+    def catch_up(self, feed: DataFrame, state_partitions: int | None = None) -> None:
+        """Process everything that has arrived, in as many batches as the source makes of it, and stop.
+
+        A job's first start divides its state for good, by default into the session's shuffle partitions. Each of
+        them costs time in every batch, so a one-off run is quicker with about one of ``state_partitions`` per core.
+        """
+        with _shuffle_partitions(self.spark, state_partitions):
+            queries = self.start(feed, availableNow=True)
         try:
             for query in queries:
                 query.awaitTermination()

@@ -49,3 +49,16 @@ def test_a_busy_desk_with_titles_on_both_sides_of_the_threshold(stored):
     assert len(pairs) > 200
     assert_rows(refiled_pairs(stored(articles, schemas.ARTICLES)), pairs)
     assert_rows(chains(stored(articles, schemas.ARTICLES)), story_chains(model))
+
+
+def test_a_live_story_in_thousands_of_near_copies_is_chained_without_its_pairs(stored):
+    """The family has some 150 million links. One outsider is linked only to its oddest member."""
+    rng, story = random.Random(16), "Election night live, update"
+    titles = [f"{story} {no}" for no in range(20_000)] + [f"{story} {'z' * 20}", f"{'q' * 20}{story[20:]} {'z' * 20}"]
+    titles += ["".join(rng.choices(ascii_lowercase, k=30)) for _ in range(30)]
+    dates = [rng.randrange(2 * DAY) for _ in range(20_000)] + [DAY] * 32
+    articles = [article(no, title, author="Live Desk", published_date=dates[no]) for no, title in enumerate(titles)]
+
+    latest = max(range(20_002), key=lambda no: (dates[no], no))
+    expected = [(no, 0, 20_002, latest) if no < 20_002 else (no, no, 1, no) for no in range(len(titles))]
+    assert_rows(chains(stored(articles, schemas.ARTICLES)), expected)
