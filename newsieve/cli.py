@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from newsieve import schemas
 from newsieve.functions.distance import REDUNDANT_BELOW_PCT
 from newsieve.jobs.article_files import DEFAULT_SHARDS, shard_files, validate_files
-from newsieve.jobs.index import IncompleteIndexError, StoredIndex, search_index
+from newsieve.jobs.index import FixedIndexError, IncompleteIndexError, StoredIndex, search_index
 from newsieve.jobs.resumable import ResumableSearch
 from newsieve.jobs.search import run_search
 from newsieve.operators.baselines import DEEP_LIST
@@ -170,7 +170,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     try:
         args.run(SparkSession.getActiveSession() or build_session(), args)
-    except (BadLineError, IncompleteIndexError, MissingInputError, FileExistsError) as error:
+    except (BadLineError, FixedIndexError, IncompleteIndexError, MissingInputError, FileExistsError) as error:
         print(f"newsieve: {error}", file=sys.stderr)
         return 1
     return 0

@@ -35,6 +35,10 @@ class IncompleteIndexError(RuntimeError):
     """A folder holds no index whose build has finished."""
 
 
+class FixedIndexError(RuntimeError):
+    """An index names its documents by ``doc_id``, which the change feed does not know."""
+
+
 def _with_own_titles(texts: DataFrame, analyzer: Analyzer) -> DataFrame:
     """Analyse texts whose ids are unique, so that each shows its own title."""
     return materialize(place_terms(texts, analyzer).fillna("", "title").withColumnRenamed("title", "shown_title"))
@@ -123,7 +127,7 @@ class StoredIndex:
         more than once.
         """
         if self.key != "id":
-            raise ValueError("only an index made by build_updatable can follow the change feed")
+            raise FixedIndexError(f"the index in {self.store.folder} was not built as updatable")
         store, updated = self.store, self.store.properties["updated"]
         winners = winning_changes(change_texts(changes))
         fresh = materialize(newer_than(winners, store.read("applied")) if updated else winners)

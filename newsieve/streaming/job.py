@@ -6,6 +6,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
+from itertools import cycle
 from threading import Lock
 from typing import Any
 
@@ -58,6 +59,17 @@ class StreamJob(ABC):
             for query in queries:
                 query.stop()
 
+    def keep_up(self, feed: DataFrame, interval: str) -> None:
+        """Process a batch every ``interval`` until one of the job's queries fails or is stopped."""
+        queries = self.start(feed, processingTime=interval)
+        try:
+            for query in cycle(queries):
+                if query.awaitTermination(timeout=1):
+                    return
+        finally:
+            for query in queries:
+                query.stop()
+
 
 class TableStreamJob(StreamJob):
     """A job that revises several tables with each batch.

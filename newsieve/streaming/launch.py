@@ -76,5 +76,4 @@ def follow(name: str, landing: Location, output: Location, inputs: SideInputs, i
     if interval is None:
         job.catch_up(feed)
     else:
-        job.start(feed, processingTime=interval)
-        spark.streams.awaitAnyTermination()
+        job.keep_up(feed, interval)

@@ -144,6 +144,7 @@ def test_a_rebuilt_index_answers_from_the_new_corpus_alone(spark, awkward, files
     assert _command("search-index --index @index --queries @queries.txt --output @hits", files) == 0
     hits = spark.read.parquet(str(files / "hits")).drop("score")
     assert_rows(hits, [(query_id, 1, 5, "Orchards\nin bloom", 1) for query_id in (1, 3)])
+    assert main(["update-index", "--index", f"{files}/index", "--changes", awkward.path("article_changes")]) == 1
 
 
 def test_an_index_follows_a_feed_in_pieces_out_of_order_and_twice(spark, awkward, models, tmp_path, monkeypatch):

@@ -1,6 +1,8 @@
 """The streaming jobs end in the same state whatever the batches, the order of arrival and the failures."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,7 +14,7 @@ from newsieve.plans import streams
 from newsieve.sources.article_json import line_summaries
 from newsieve.sources.store import TableStore
 from newsieve.streaming.articles import ArticleIngest, LatestArticles
-from newsieve.streaming.feeds import replay
+from newsieve.streaming.feeds import arriving_lines, replay
 from newsieve.streaming.requests import TermDemand
 from newsieve.streaming.ticker import Ticker
 from tests.awkward_archive import NEW_YEAR, SCHEMAS
@@ -91,6 +93,30 @@ def test_streams_run_from_the_command_line(spark, awkward, tmp_path, capsys):
     assert_rows(TableStore(spark, tmp_path / "alerts").read("alerts"), expected.stream_query_alerts(awkward))
 
 
+def test_a_standing_job_picks_up_new_files_until_it_is_stopped(spark, tmp_path):
+    landing, job = tmp_path / "landing", ArticleIngest(spark, tmp_path / "job")
+    landing.mkdir()
+    (landing / "1.jsonl").write_text('{"id": "early"}\n')
+    job.catch_up(arriving_lines(spark, landing))
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(job.keep_up, arriving_lines(spark, landing), "1 second")
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            (tmp_path / "2.jsonl").write_text('{"id": "late"}\n')
+            (tmp_path / "2.jsonl").rename(landing / "2.jsonl")
+            deadline = time.monotonic() + 60
+            while job.articles().count() < 2 and time.monotonic() < deadline:
+                query.processAllAvailable()
+            assert not running.done()
+        finally:
+            query.stop()
+    running.result()
+    assert_rows(job.articles().select("id"), [("early",), ("late",)])
+
+
 def test_latest_articles_are_whole_and_invalid_changes_are_quarantined(spark, awkward, tmp_path):
     job = LatestArticles(spark, tmp_path, redelivery_horizon="1 day")
     job.catch_up(replay(Archive(spark, awkward.folder).article_changes, "arrived_at", batches=2))
