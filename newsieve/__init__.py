@@ -1,5 +1,9 @@
 """Ranked, non-redundant search over news archives on Apache Spark."""
 
+import sys
+
+from pyspark.cloudpickle import register_pickle_by_value
+
 from newsieve.functions.text import Analyzer
 from newsieve.jobs.index import StoredIndex, search_index
 from newsieve.jobs.resumable import ResumableSearch
@@ -13,6 +17,9 @@ from newsieve.session import build_session
 from newsieve.sources.store import TableStore
 from newsieve.sources.tables import Archive
 
+# Tasks carry the kernels that they run, so the library need not be installed on the executors.
+register_pickle_by_value(sys.modules[__name__])
+
 __all__ = [
     "OBSERVED",
     "STANDARD",

@@ -13,19 +13,25 @@ from newsieve.scale.joins import lookup
 from newsieve.scale.scratch import materialize
 
 
+def lowest_reachable(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of a batch of edges, and for each the lowest node that it reaches through them."""
+    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    a, b = np.split(ends, 2)
+    root = np.arange(len(nodes))
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root[root] != root).any():
+            root = root[root]
+    return nodes, nodes[root]
+
+
 def _nearby_roots(edges: DataFrame) -> DataFrame:
     """``(node, root)``: for each Arrow batch of edges, the lowest node that a node reaches within that batch."""
 
     def find_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nodes, ends = np.unique(np.concatenate([batch["a"], batch["b"]]), return_inverse=True)
-            a, b = np.split(ends, 2)
-            root = np.arange(len(nodes))
-            while (root[a] != root[b]).any():
-                np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-                while (root[root] != root).any():
-                    root = root[root]
-            yield pa.record_batch({"node": nodes, "root": nodes[root]})
+            nodes, roots = lowest_reachable(batch["a"].to_numpy(), batch["b"].to_numpy())
+            yield pa.record_batch({"node": nodes, "root": roots})
 
     return edges.select("a", "b").mapInArrow(find_roots, "node long, root long")
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import atexit
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, suppress
 from contextvars import ContextVar, copy_context
@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from newsieve.sources.files import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _own_folders: dict[str, OwnFolder] = {}
 _stored: WeakSet[DataFrame] = WeakSet()
@@ -33,7 +34,7 @@ def _shared_root(spark: SparkSession) -> str:
     named = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if named:
         return named
-    if spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] == "local":
         return f"file:{tempfile.gettempdir()}"
     raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
 
@@ -65,16 +66,41 @@ def _remove_own_folders() -> None:
             own.remove()
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some settings of a session for the length of the block."""
+    before = {name: old for name, value in settings.items() if (old := spark.conf.get(name)) != value}
+    for name in before:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def _store(rows: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
+    # Nothing reads the shuffles behind a stored table again, yet Spark would keep them until a garbage collection.
+    with session_settings(rows.sparkSession, {_SHUFFLE_CLEANUP: "true"}):
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder)
+    table = spark.read.schema(rows.schema).parquet(folder)
+    _stored.add(table)
+    return table
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` now and return a DataFrame, of their own session unless another is given, that reads them."""
     if rows in _stored:
         return rows
     spark = spark or rows.sparkSession
+    return _store(rows, spark, scratch_folder(spark, "table"))
+
+
+def materialize_steps(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``compute`` returns, and remove the tables that it stored on the way."""
     folder = scratch_folder(spark, "table")
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder)
-    table = spark.read.schema(rows.schema).parquet(folder)
-    _stored.add(table)
-    return table
+    with scratch_scope(spark):
+        return _store(compute(), spark, folder)
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
