@@ -91,7 +91,7 @@ class Search:
             hopeless[total] = max(below, hopeless.get(total, 1))
 
     def _dominated(self, filling: Bin, waste: int) -> bool:
-        """Whether a piece left in stock could join the filling, or replace one of its pieces or several to advantage."""
+        """Whether a piece left in stock could join the filling, or replace some of its pieces to advantage."""
         of_one = of_several = 0
         for size in filling:
             of_several |= (of_several | of_one) << size
@@ -102,16 +102,30 @@ class Search:
             reach *= 2
         return bool((of_several | larger) & self.stock.present)
 
+    def _fillings(self, largest: int, wasted: int) -> Iterator[Bin]:
+        """What can go beside the largest piece within the waste still allowed, fullest first.
+
+        Only a single piece that wastes no more than a bin's fair share goes before, since it saves the small ones.
+        """
+        room, hopeless, tried = self.capacity - largest, {}, None
+        single = self.stock.largest(room)
+        if single > 0 and (room - single) * len(self.incumbent) <= self._allowed_waste():
+            self.stock.add(single, -1)
+            yield (tried := (single,))
+            self.stock.add(single, 1)
+        for waste in range(room + 1):
+            if wasted + waste > self._allowed_waste() or self.steps <= 0:
+                return
+            yield from (each for each in self._adding_up_to(room - waste, largest + 1, hopeless) if each != tried)
+
     def _completions(self, wasted: int) -> Iterator[tuple[Bin, int]]:
-        """The undominated bins around the largest piece, fullest first, each with the waste so far."""
-        largest, hopeless = self.stock.largest(self.capacity), {}
+        """The undominated bins around the largest piece, each with the waste so far."""
+        largest = self.stock.largest(self.capacity)
         self.stock.add(largest, -1)
-        for waste in range(self.capacity - largest + 1):
-            if wasted + waste > self._allowed_waste() or self.steps <= 0:
-                break
-            for filling in self._adding_up_to(self.capacity - largest - waste, largest + 1, hopeless):
-                if not self._dominated(filling, waste):
-                    yield (largest, *filling), wasted + waste
+        for filling in self._fillings(largest, wasted):
+            waste = self.capacity - largest - sum(filling)
+            if not self._dominated(filling, waste):
+                yield (largest, *filling), wasted + waste
         self.stock.add(largest, 1)
 
     def _allowed_waste(self) -> int:
@@ -126,8 +140,9 @@ class Search:
                 branches.pop()
                 # The deepest dead end so far, finished by best fit, may still beat the incumbent.
                 if len(filled) > deepest:
-                    deepest, finished = len(filled), filled + best_fit(self.stock.sizes(), self.capacity)
-                    self.incumbent = min(self.incumbent, finished, key=len)
+                    deepest, rest = len(filled), self.stock.sizes()
+                    self.incumbent = min(self.incumbent, filled + best_fit(rest, self.capacity), key=len)
+                    self.steps -= len(rest)
                 if self.steps <= 0:
                     break
             elif wasted <= self._allowed_waste():
@@ -140,5 +155,5 @@ class Search:
 
 
 def pack_sizes(sizes: Sequence[int], capacity: int, steps: float = float("inf")) -> list[Bin]:
-    """Bins that hold all ``sizes``: the fewest possible, or the best found in ``steps`` and never worse than best fit."""
+    """Bins that hold all ``sizes``: the fewest possible or the best found in ``steps``, best fit at worst."""
     return Search(sizes, capacity, steps).run()
