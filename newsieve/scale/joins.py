@@ -6,27 +6,35 @@ partitioning, which is rarely so between two aggregations. These joins do not de
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from newsieve.scale.scratch import materialize
-from newsieve.scale.sizing import fits_broadcast
+from newsieve.scale.sizing import broadcast_budget, fits_broadcast, looks_small
 
 _ROWS_PER_SALT = 200_000
 _MAX_HOT_KEYS = 100_000
-_BROADCAST_ROWS = 500_000
 
 
 def broadcast_within(rows: DataFrame, bound: int) -> DataFrame:
-    """Mark narrow ``rows`` for broadcast if ``bound``, a proven limit on their number, is small."""
-    return F.broadcast(rows) if bound <= _BROADCAST_ROWS else rows
+    """Mark rows of numbers for broadcast if ``bound``, a proven limit, allows. Other rows have no known width."""
+    numeric = all(isinstance(field.dataType, NumericType) for field in rows.schema)
+    fits = bound * 8 * (len(rows.columns) + 1) <= broadcast_budget(rows.sparkSession)
+    return F.broadcast(rows) if numeric and fits else rows
+
+
+def _never_broadcast(table: DataFrame) -> DataFrame:
+    """Keep Spark from broadcasting a large table just because it compresses well."""
+    return table.hint("merge") if looks_small(table) else table
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Mark a stored table for broadcast if its measured size allows."""
-    return F.broadcast(table) if fits_broadcast(table) else table
+    return F.broadcast(table) if fits_broadcast(table) else _never_broadcast(table)
 
 
 def fetch(rows: DataFrame, table: DataFrame, on: str) -> DataFrame:
@@ -54,16 +62,24 @@ def lookup(
 def salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, *, salt_by: str) -> DataFrame:
     """A shuffle join that cuts each hot key of ``rows`` into even parts and gives every part the key's table rows.
 
-    Only hot keys are replicated. A part is never less than 1/100,000 of their rows, so at most that many keys are
+    A key's load is the number of rows that it puts out, so a key is also hot if it is fairly common on both sides.
+    Only hot keys are replicated. A part is never less than 1/100,000 of their load, so at most that many keys are
     cut, and the list of their hashes is safe to broadcast.
     """
-    key_hash, size = F.xxhash64(*keys), F.col("count")
-    large = materialize(rows.groupBy(key_hash.alias("_key")).count().where(size > _ROWS_PER_SALT))
-    (large_rows,) = large.agg(F.sum(size)).first()
-    if large_rows is None:
+    key_hash, table, load = F.xxhash64(*keys), _never_broadcast(table), F.col("load")
+    sides = rows.select(key_hash.alias("_key"), F.lit(True).alias("own"))
+    if how in ("inner", "left"):
+        sides = sides.union(table.select(key_hash, F.lit(False)))
+    own, partners = F.count_if("own"), F.greatest(F.count_if(~F.col("own")), F.lit(1.0))
+    loads = sides.groupBy("_key").agg(own.alias("rows"), (own * partners).alias("load"))
+    large = materialize(loads.where(load > _ROWS_PER_SALT))
+    (large_load,) = large.agg(F.sum(load)).first()
+    if large_load is None:
         return rows.join(table, keys, how)
-    part = max(_ROWS_PER_SALT, large_rows // _MAX_HOT_KEYS + 1)
-    hot = large.where(size > part).select("_key", F.ceil(size / part).alias("_parts"))
+    part = max(_ROWS_PER_SALT, large_load / _MAX_HOT_KEYS)
+    # A part keeps enough rows that copying the table's rows for it costs little beside joining them.
+    parts = F.ceil(F.least(load / part, F.col("rows") / math.sqrt(_ROWS_PER_SALT)))
+    hot = large.select("_key", parts.alias("_parts")).where("_parts > 1")
 
     def with_parts(side: DataFrame) -> DataFrame:
         return side.join(F.broadcast(hot), key_hash == F.col("_key"), "left").fillna(1, "_parts")

@@ -13,12 +13,12 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, suppress
 from contextvars import ContextVar, copy_context
 from typing import Any
-from uuid import uuid4
-from weakref import WeakSet
+from weakref import WeakKeyDictionary
 
 from py4j.protocol import Py4JError
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from newsieve.sources.files import OwnFolder
 
@@ -26,7 +26,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _own_folders: dict[str, OwnFolder] = {}
-_stored: WeakSet[DataFrame] = WeakSet()
+_stored: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 _scope: ContextVar[OwnFolder | None] = ContextVar("scratch scope", default=None)
 
 
@@ -39,13 +39,17 @@ def _shared_root(spark: SparkSession) -> str:
     raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """The path for a new folder that lasts until the enclosing :func:`scratch_scope`, or else the process, ends."""
+def _new_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     own = _scope.get()
     if own is None:
         root = _shared_root(spark)
         own = _own_folders.get(root) or _own_folders.setdefault(root, OwnFolder(spark, root, "newsieve"))
-    return f"{own.uri}/{purpose}-{uuid4().hex}"
+    return OwnFolder(spark, own.uri, purpose)
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """The path for a new folder that lasts until the enclosing :func:`scratch_scope`, or else the process, ends."""
+    return _new_folder(spark, purpose).uri
 
 
 @contextmanager
@@ -69,22 +73,25 @@ def _remove_own_folders() -> None:
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change some settings of a session for the length of the block."""
-    before = {name: old for name, value in settings.items() if (old := spark.conf.get(name)) != value}
+    before = {name: old for name, value in settings.items() if (old := spark.conf.get(name, None)) != value}
     for name in before:
         spark.conf.set(name, settings[name])
     try:
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
-def _store(rows: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
+def _store(rows: DataFrame, spark: SparkSession, folder: OwnFolder) -> DataFrame:
     # Nothing reads the shuffles behind a stored table again, yet Spark would keep them until a garbage collection.
     with session_settings(rows.sparkSession, {_SHUFFLE_CLEANUP: "true"}):
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder)
-    table = spark.read.schema(rows.schema).parquet(folder)
-    _stored.add(table)
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder.uri)
+    table = spark.read.schema(rows.schema).parquet(folder.uri)
+    _stored[table] = folder
     return table
 
 
@@ -93,12 +100,24 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     if rows in _stored:
         return rows
     spark = spark or rows.sparkSession
-    return _store(rows, spark, scratch_folder(spark, "table"))
+    return _store(rows, spark, _new_folder(spark, "table"))
+
+
+def materialize_counting(rows: DataFrame, *conditions: Column) -> tuple[DataFrame, list[int]]:
+    """As :func:`materialize`, and count on the way, without a job of their own, the rows that meet each condition."""
+    counts = Observation()
+    table = materialize(rows.observe(counts, *(F.count_if(met).alias(f"_{no}") for no, met in enumerate(conditions))))
+    return table, list(counts.get.values())
+
+
+def discard(table: DataFrame) -> None:
+    """Remove a table that this process stored and will not read again, such as an earlier pass of a loop."""
+    _stored.pop(table).remove()
 
 
 def materialize_steps(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """Store what ``compute`` returns, and remove the tables that it stored on the way."""
-    folder = scratch_folder(spark, "table")
+    folder = _new_folder(spark, "table")
     with scratch_scope(spark):
         return _store(compute(), spark, folder)
 

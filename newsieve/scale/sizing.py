@@ -4,13 +4,19 @@ from __future__ import annotations
 
 import math
 import re
+from functools import lru_cache
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from newsieve.sources.files import SharedPath
+
 # Up to this much input per core, a few files may hold too few row groups to keep every core busy.
 _BYTES_PER_CORE = 256 * 2**20
 # Compressed postings grow a hundredfold on their way through a join.
 _BYTES_PER_TASK = 4 * 2**20
+# The session's broadcast threshold is meant for compressed files. In memory, a broadcast may be this many times that.
+_EXPANSION = 8
 
 
 def _byte_setting(spark: SparkSession, name: str) -> int:
@@ -27,9 +33,28 @@ def stored_bytes(rows: DataFrame) -> int:
     return sum(int(scans.apply(at).stats().sizeInBytes()) for at in range(scans.size()))
 
 
+def broadcast_budget(spark: SparkSession) -> int:
+    """The most bytes that the rows of a broadcast may take in memory."""
+    return _EXPANSION * _byte_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
+
+
+def looks_small(table: DataFrame) -> bool:
+    """Whether the files behind a table are within the session's broadcast threshold, which is all that Spark asks."""
+    return _EXPANSION * stored_bytes(table) <= broadcast_budget(table.sparkSession)
+
+
+@lru_cache(maxsize=1024)
+def _decoded_bytes(spark: SparkSession, file: str, _stored_bytes: int) -> int:
+    return SharedPath(spark, unquote(file)).decoded_size()
+
+
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a stored table, or a selection from it, is within the session's broadcast threshold."""
-    return stored_bytes(table) <= _byte_setting(table.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
+    """Whether a stored table, or a selection from it, is small as files and by its rows' number and width."""
+    spark, size = table.sparkSession, stored_bytes(table)
+    budget = broadcast_budget(spark)
+    if _EXPANSION * size > budget:
+        return False
+    return sum(_decoded_bytes(spark, file, size) for file in table.inputFiles() if file.endswith(".parquet")) <= budget
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -58,11 +58,22 @@ class SharedPath:
         with closing(self._fs.create(self._path, True)) as stream:
             stream.write(bytearray(text.encode()))
 
-    def set_modified(self, epoch_millis: int) -> None:
-        self._fs.setTimes(self._path, epoch_millis, -1)
+    def decoded_size(self) -> int:
+        """About how many bytes the rows of a Parquet file take in memory, by the counts in its footer."""
+        reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        total = 0
+        for row_group in reader.readFooter(self._fs.getConf(), self._path).getBlocks().toArray():
+            for column in row_group.getColumns().toArray():
+                sizes = column.getSizeStatistics()
+                text = sizes.getUnencodedByteArrayDataBytes().orElse(0) if sizes else column.getTotalUncompressedSize()
+                total += 8 * column.getValueCount() + text
+        return total
+
+    def make_folder(self) -> None:
+        self._fs.mkdirs(self._path)
 
     def move_to(self, target: SharedPath) -> None:
-        """Rename a file, taking the place of a file that already has the name."""
+        """Rename a file or folder, taking the place of a file that already has the name."""
         if self._fs.rename(self._path, target._path):
             return
         # HDFS and object stores refuse to rename onto an existing file, but let it be written anew.

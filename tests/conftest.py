@@ -2,6 +2,7 @@
 
 import os
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager, nullcontext
 from functools import cache
 from itertools import count
 from types import SimpleNamespace
@@ -9,6 +10,7 @@ from types import SimpleNamespace
 import pytest
 
 from newsieve.cli import REPORTS
+from newsieve.scale.scratch import session_settings
 from newsieve.session import build_session
 from tests import awkward_archive
 from tests.brute_force.model import Model
@@ -72,6 +74,7 @@ def outcomes(request, spark, models):
     """The result of a report on an archive, for tests with the parameters ``name`` and ``model``.
 
     Small reports spend their time waiting on the planner, so all that a module will ask for are run side by side.
+    In a module that sets ``AS_IF_LARGE`` they take the paths meant for large data.
     """
 
     def run(name, folder):
@@ -82,7 +85,8 @@ def outcomes(request, spark, models):
     tests = [item for item in request.session.items if item.module is request.module]
     cases = [item.callspec.params for item in tests if "outcomes" in item.fixturenames]
     wanted = [(case["name"], models(case["model"]).folder) for case in cases]
-    with ThreadPoolExecutor(5) as pool:
+    paths = _large_data_paths(spark) if getattr(request.module, "AS_IF_LARGE", False) else nullcontext()
+    with paths, ThreadPoolExecutor(7) as pool:
         futures = {case: pool.submit(run, *case) for case in wanted}
     return lambda name, model: futures[name, model.folder].result()
 
@@ -114,12 +118,18 @@ def configure(spark):
         spark.conf.set(name, value)
 
 
+@contextmanager
+def _large_data_paths(spark):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), pytest.MonkeyPatch.context() as patch:
+        patch.setattr("newsieve.operators.queries._MAX_LISTED_TERMS", 0)
+        patch.setattr("newsieve.operators.redundancy._ROWS_PER_PASS", 0)
+        patch.setattr("newsieve.scale.joins._ROWS_PER_SALT", 20)
+        patch.setattr("newsieve.scale.sizing._BYTES_PER_CORE", 0)
+        yield
+
+
 @pytest.fixture
-def as_if_large(configure, monkeypatch):
+def as_if_large(spark):
     """Makes every size check fail, so that small data takes the paths meant for large data."""
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    monkeypatch.setattr("newsieve.operators.queries._MAX_LISTED_TERMS", 0)
-    monkeypatch.setattr("newsieve.operators.redundancy._ROWS_PER_PASS", 0)
-    monkeypatch.setattr("newsieve.scale.joins._BROADCAST_ROWS", -1)
-    monkeypatch.setattr("newsieve.scale.joins._ROWS_PER_SALT", 20)
-    monkeypatch.setattr("newsieve.scale.sizing._BYTES_PER_CORE", 0)
+    with _large_data_paths(spark):
+        yield

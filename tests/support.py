@@ -1,7 +1,10 @@
 """Comparing DataFrames with plain rows, and building small inputs."""
 
 import math
+from contextlib import contextmanager
 from datetime import UTC, datetime
+from types import SimpleNamespace
+from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -40,6 +43,23 @@ def assert_rows(actual, expected):
     assert (len(found), different[:3]) == (len(wanted), [])
 
 
+@contextmanager
+def measured_work(spark):
+    """Once the block has ended, the result tells how many Spark ``jobs`` it ran and their ``rows_read`` from files."""
+    context, tag, work = spark.sparkContext, uuid4().hex, SimpleNamespace()
+    context.addJobTag(tag)
+    try:
+        yield work
+    finally:
+        context.removeJobTag(tag)
+    core = context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    jobs = [context.statusTracker().getJobInfo(job) for job in core.statusTracker().getJobIdsForTag(tag)]
+    work.jobs = len(jobs)
+    stages = {stage for job in jobs for stage in job.stageIds}
+    work.rows_read = sum(core.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def arrow_table(rows, schema):
     """An Arrow table of dicts, whose missing keys are null, or of tuples."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -10,10 +10,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from newsieve.scale.components import connected_components
-from newsieve.scale.joins import salted_join
+from newsieve.scale.joins import broadcast_within, fetch, lookup, salted_join
 from newsieve.scale.ordering import number_rows, top_per_group
-from newsieve.scale.scratch import concurrently, materialize, scratch_folder, scratch_scope
-from newsieve.scale.sizing import fits_broadcast
+from newsieve.scale.scratch import concurrently, discard, materialize, materialize_steps, scratch_folder, scratch_scope
+from newsieve.scale.sizing import fits_broadcast, stored_bytes
 from newsieve.scale.tiles import matches_within
 from tests.support import assert_rows
 
@@ -44,6 +44,14 @@ def test_salted_join_spreads_the_hot_key(skewed, stored):
     assert max(row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()) < 1000
 
 
+def test_salted_join_spreads_a_key_that_is_hot_only_by_its_fan_out(stored, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows, table = (stored([("title", no) for no in range(5000)], f"key string, {side} long") for side in "ab")
+    joined = salted_join(rows, table.where("b < 1000"), ["key"], "inner", salt_by="a")
+    sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 5_000_000 and max(sizes) < 3_000_000
+
+
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_number_rows_equals_row_number(skewed, keys):
     expected = skewed.withColumn("place", F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("x"))))
@@ -84,6 +92,21 @@ def test_only_small_stored_tables_fit_a_broadcast(spark, stored, configure):
         assert not fits_broadcast(table)
 
 
+@pytest.mark.parametrize(("rows", "width"), [(20_000_000, 0), (2000, 100_000)], ids=["long", "wide"])
+def test_a_large_table_that_compresses_well_is_not_broadcast(spark, stored, rows, width):
+    table = materialize(spark.range(rows).select((F.col("id") % 2).alias("key"), F.lit("x" * width).alias("text")))
+    assert stored_bytes(table) < 2**23 and not fits_broadcast(table)
+    few, many = stored([(5, 5)], "key long, no long"), spark.range(10**9).withColumnRenamed("id", "key")
+    for joined in (lookup(few, table, "key", "left", salt_by="no"), fetch(table, many, "key")):
+        assert "SortMergeJoin" in joined._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_bound_on_rows_allows_a_broadcast_only_of_numbers_that_fit(spark):
+    numbers, texts = spark.range(5), spark.range(5).selectExpr("string(id)")
+    assert broadcast_within(numbers, 1000) is not numbers
+    assert broadcast_within(numbers, 10**8) is numbers and broadcast_within(texts, 1000) is texts
+
+
 def test_intermediate_tables_lie_in_the_checkpoint_folder_until_their_scope_ends(spark):
     lasting = _local(materialize(spark.range(5)).inputFiles()[0])
     with scratch_scope(spark):
@@ -94,8 +117,23 @@ def test_intermediate_tables_lie_in_the_checkpoint_folder_until_their_scope_ends
     assert lasting.exists() and not scoped.exists()
 
 
-def test_a_cluster_must_name_a_shared_folder():
+def test_working_tables_are_removed_once_the_result_is_stored(spark):
+    working = []
+
+    def steps():
+        working.append(materialize(spark.range(5)))
+        return working[0].where("id > 2")
+
+    result = materialize_steps(spark, steps)
+    assert not _local(working[0].inputFiles()[0]).exists()
+    assert_rows(result, [(3,), (4,)])
+    discard(result)
+    assert not _local(result.inputFiles()[0]).exists()
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_a_shared_folder(master):
     cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
-    cluster.sparkContext.master = "yarn"
+    cluster.sparkContext.master = master
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(cluster, "table")
