@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from newsieve import schemas
 
 OK, BLANK, MALFORMED = "ok", "blank", "malformed"
 
-# A line is parsed as a value inside this envelope. On its own, the parser would overlook whatever follows the
-# first object, such as a second article whose line break was lost.
-_ENVELOPE = StructType().add("article", schemas.ARTICLE_JSON).add("closed", "boolean").add("corrupt", "string")
+# On its own, the parser overlooks whatever follows the first object, such as a second article whose line break was
+# lost. So a line is parsed inside a list that must hold just its article and then a seal, which no line can predict.
+_SEAL = uuid4().hex
+_OPENING, _CLOSING = f'{{"{_SEAL}":[', f',{{"id":"{_SEAL}"}}]}}'
+_ENVELOPE = StructType().add(_SEAL, ArrayType(schemas.ARTICLE_JSON)).add("corrupt", "string")
 _STRICT_JSON = {"columnNameOfCorruptRecord": "corrupt", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -37,13 +41,14 @@ def parse_articles(lines: DataFrame) -> DataFrame:
     its date, its ``contents`` or one of its blocks has the wrong type. The article columns of both are null. Unknown
     keys are ignored, missing keys are null, and numbers in text fields are kept as text.
     """
-    envelope = F.from_json(F.concat(F.lit('{"article":'), "line", F.lit(',"closed":true}')), _ENVELOPE, _STRICT_JSON)
+    envelope = F.from_json(F.concat(F.lit(_OPENING), "line", F.lit(_CLOSING)), _ENVELOPE, _STRICT_JSON)
     # Filters are not pushed through a generator, so a later test of the status does not parse the line again.
     parsed = lines.withColumn("_json", F.explode_outer(F.array(envelope)))
-    sound = F.col("_json.closed") & F.col("_json.article").isNotNull() & F.col("_json.corrupt").isNull()
+    article, seal = (F.get(F.col("_json")[_SEAL], place) for place in (0, 1))
+    sound = article.isNotNull() & (seal["id"] == _SEAL) & F.col("_json.corrupt").isNull()
     status = F.when(sound, OK).when(F.col("line").rlike(r"\S"), MALFORMED).otherwise(BLANK)
     fields = [
-        F.when(sound, F.col(f"_json.article.{name}").cast(schemas.ARTICLES[name].dataType)).alias(name)
+        F.when(sound, article[name].cast(schemas.ARTICLES[name].dataType)).alias(name)
         for name in schemas.ARTICLE_COLUMNS
     ]
     return parsed.select(*lines.columns, status.alias("status"), *fields)

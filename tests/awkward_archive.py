@@ -29,6 +29,16 @@ QUERIES = [
 ]
 DAY = 86_400_000
 NEW_YEAR = datetime(2024, 1, 1, tzinfo=UTC)
+# Lines broken on purpose, each with more after its first object.
+MISPLACED_BRACES = [
+    '{"id":"a","contents":[]},"title":"T","source":"S"',
+    '{"id":"a"},"article":{"id":"b"}',
+    '{"id":"a"},"x":1',
+    '{"id":"a"},"closed":true} junk',
+    '{"id":"a"},{"id":"b"}',
+    '{"id":"a"},{"id":"b"}]} junk',
+    '{"id":"a"}],"x":[1',
+]
 
 
 def _sentence(rng, words):
@@ -83,6 +93,7 @@ def _lines(articles):
         "", " \t ", "{}", "[]", "null", "42", '"gone"', "timed out", good[0][:60], good[1] + good[2], "{'id': 'q'}",
         '{"id": "d", "published_date": "yesterday"}', '{"id": "c", "contents": 7}', '{"contents": ["text"]}',
         '{"id": "a3", "title": "Harbour again", "edition": null, "contents": [{"content": 17, "imageHeight": 4}]}',
+        *MISPLACED_BRACES,
     ]
     return [(3 * no + 1, line) for no, line in enumerate(good[:50] + odd + good[50:])]
 
@@ -121,7 +132,13 @@ def _requests(rng):
 
 def _judgments(rng):
     grades = [0, 0, 1, 2, 3, None, 4, -1]
-    return [(no, rng.choice([2, 8, 20, 14, 999]), rng.randrange(99), "t", rng.choice(grades)) for no in range(300)]
+    assessors = ["t", "T", "u", "", None]
+    rows = [
+        (no, rng.choice([2, 8, 20, 14, 999]), rng.randrange(99), assessors[no % 5], rng.choice(grades))
+        for no in range(300)
+    ]
+    # Two assessors who agree on their only pair, and one who shares no pair with anyone.
+    return [*rows, (300, 999, 1000, "twin", 2), (301, 999, 1000, "other twin", 2), (302, 999, 1001, "loner", 1)]
 
 
 def tables():
