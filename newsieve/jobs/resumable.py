@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from newsieve.functions.articles import scored_text
 from newsieve.functions.text import Analyzer
 from newsieve.operators.queries import analyze_queries
 from newsieve.operators.search import Search
@@ -37,13 +39,26 @@ class ResumableSearch:
             pass
         return TableStore(self.articles.sparkSession, self.output).read("results")
 
+    def _fingerprints(self) -> dict[str, int | None]:
+        """Digests of all that the results depend on. They go by content, so the inputs may move between attempts."""
+
+        def digest(rows: DataFrame, *columns: Column | str) -> int | None:
+            return rows.agg(F.bit_xor(F.xxhash64(*columns))).first()[0]
+
+        return {
+            "groups": self.groups,
+            "queries": digest(self.query_lines, "query_id", "query_text"),
+            "articles": digest(self.articles, "doc_id", "id", "title", scored_text()),
+            "stop words": zlib.crc32(" ".join(self.analyzer.stopwords).encode()),
+        }
+
     def commits(self) -> Iterator[int]:
         """Do the remaining work step by step, yielding each group's number once it is stored."""
         spark = self.articles.sparkSession
         store = TableStore(spark, self.output)
-        task = [self.groups, *self.query_lines.agg(F.bit_xor(F.xxhash64("query_id", "query_text"))).first()]
-        if store.properties.get("task", task) != task:
-            raise FileExistsError(f"{self.output} holds a search with other queries or another number of groups")
+        task = self._fingerprints()
+        if changed := [name for name, earlier in store.properties.get("task", task).items() if earlier != task[name]]:
+            raise FileExistsError(f"{self.output} holds a search with other {' and '.join(changed)}")
         attempt, first_open = store.properties.get("attempt", 0) + 1, store.properties.get("finished", 0)
         if first_open < self.groups:
             store.commit({}, attempt=attempt, task=task)

@@ -11,12 +11,13 @@ from newsieve.functions.distance import REDUNDANT_BELOW_PCT
 from newsieve.operators.profiles import STANDARD, Profile
 from newsieve.operators.queries import analyze_queries
 from newsieve.operators.search import RESULTS_PER_QUERY, Search
+from newsieve.scale.joins import fetch
 from newsieve.scale.scratch import concurrently
 from newsieve.scale.sizing import spread
 from newsieve.sources.article_json import accepted, fail_on_first, parse_articles
 from newsieve.sources.files import Location
 from newsieve.sources.lines import read_analyzer, read_lines, read_query_lines
-from newsieve.sources.ranking_files import mark_done, write_rankings
+from newsieve.sources.ranking_files import write_rankings
 from newsieve.sources.store import Replace, TableStore
 
 
@@ -67,6 +68,5 @@ def run_search(
         lambda: _quarantine(spark, output).commit({"lines": Replace(rejected)}),
     )
     write_rankings(queries, results, output)
-    mark_done(spark, output)
-    named = results.join(documents.select("doc_id", "id"), "doc_id")
+    named = fetch(results, documents.select("doc_id", "id"), "doc_id")
     return named.select("query_id", "rank", "doc_id", "id", "score", "title")

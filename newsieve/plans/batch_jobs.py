@@ -17,7 +17,7 @@ from newsieve.scale.joins import lookup
 from newsieve.scale.scratch import scratch_folder
 from newsieve.scale.sizing import spread
 from newsieve.sources.article_json import line_summaries, parse_articles
-from newsieve.sources.ranking_files import mark_done, read_rankings, write_rankings
+from newsieve.sources.ranking_files import read_rankings, write_rankings
 from newsieve.sources.tables import Archive, write_table
 
 
@@ -44,7 +44,6 @@ def write_ranking_files(spark: SparkSession, data_dir: str, output: str | None =
     output = output or scratch_folder(spark, "rankings")
     search = file_search(Archive(spark, data_dir))
     write_rankings(search.queries, search.distinct_results(), output)
-    mark_done(spark, output)
     return read_rankings(spark, output)
 
 

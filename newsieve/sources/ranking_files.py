@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import re
 import time
+from concurrent.futures import ThreadPoolExecutor
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,10 +21,18 @@ FILE_NAME = "result.%s.documentranking"
 RESULT_LINE = "  %s:%s %s %s"  # rank, doc_id, score, title
 DONE_MARKER = "SPARK.DONE"
 
+# The names of the last run's files, and the folder that keeps what later runs have no use for.
+_RECORD, _SUPERSEDED = ".delivered", "_superseded"
+_OWN_NAME = re.compile(r"^result\.[\w.-]*\.documentranking$", re.MULTILINE)
+_RENAMES_AT_ONCE = 8
 _LABEL_CHARS = 100
 _RESULT_PATTERN = r"(?s)^  (\d+):(\S+) (\S+) (.*)"
 
 
+class IncompleteRankingsError(RuntimeError):
+    """The last run into a folder stopped while it was delivering its files."""
+
+
 def _one_line(text: str) -> Column:
     return F.translate(text, "\r\n", "  ")
 
@@ -44,19 +55,32 @@ def format_rankings(queries: DataFrame, results: DataFrame) -> DataFrame:
     return _file_names(queries).join(bodies, "query_id", "left").select("query_id", "file_name", text.alias("text"))
 
 
+def _delivered(folder: SharedPath) -> list[str] | None:
+    """The names on record, or None in a folder that this library has not written to."""
+    record = folder / _RECORD
+    return _OWN_NAME.findall(record.read_text()) if record.exists() else None
+
+
 def write_rankings(queries: DataFrame, results: DataFrame, folder: Location) -> None:
-    """Write one ranking file per query line, replacing files of the same names and leaving all others alone.
+    """Deliver one ranking file per query line in place of the last run's, and then the completion marker.
 
-    Executors write the files into a staging folder. They get their names only after all are written, so a failed
-    job changes no delivered file.
+    Executors write the files into a staging folder, so a failed job changes nothing. Then the old marker, and those
+    files of the last run that this one does not replace, are set aside in ``_superseded``. Other files stay untouched.
     """
     spark = queries.sparkSession
     target = SharedPath(spark, folder)
     files = spread_by(format_rankings(queries, results).select("file_name", "text"), "file_name")
-    with OwnFolder(spark, folder, "_staging") as staging:
+    with OwnFolder(spark, folder, "_staging") as staging, ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
         files.write.partitionBy("file_name").text(staging.uri, compression="none")
-        for part in staging.path.glob("file_name=*/part-*"):
-            part.move_to(target / str(part).split("/")[-2].removeprefix("file_name="))
+        parts = {str(part).split("/")[-2].partition("=")[2]: part for part in staging.path.glob("file_name=*/part-*")}
+        attic = target / _SUPERSEDED / uuid4().hex
+        for name in (DONE_MARKER, *set(_delivered(target) or ()) - parts.keys()):
+            if (target / name).exists():
+                attic.make_folder()
+                (target / name).move_to(attic / name)
+        (target / _RECORD).write_text("".join(f"{name}\n" for name in parts))
+        list(pool.map(lambda name: parts[name].move_to(target / name), parts))
+    mark_done(spark, folder)
 
 
 def mark_done(spark: SparkSession, folder: Location) -> None:
@@ -65,8 +89,16 @@ def mark_done(spark: SparkSession, folder: Location) -> None:
 
 
 def read_rankings(spark: SparkSession, folder: Location) -> DataFrame:
-    """``(file_name, header, rank, doc_id, score, title)`` for every result line of the ranking files in a folder."""
+    """``(file_name, header, rank, doc_id, score, title)`` for every result line that the last run delivered.
+
+    In a folder from elsewhere, which has no record of a run, all ranking files are read.
+    """
+    target = SharedPath(spark, folder)
     files = spark.read.text(str(folder), wholetext=True, pathGlobFilter=FILE_NAME % "*")
+    if (names := _delivered(target)) is not None:
+        if not (target / DONE_MARKER).exists():
+            raise IncompleteRankingsError(f"the last run into {folder} did not finish")
+        files = files.where(F.array_contains(F.split(F.lit("/".join(names)), "/"), F.col("_metadata.file_name")))
     lines = files.select(
         F.col("_metadata.file_name").alias("file_name"),
         F.substring_index("value", "\n", 1).alias("header"),

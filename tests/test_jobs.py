@@ -9,12 +9,15 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from newsieve import Archive, ResumableSearch, StoredIndex, run_search, schemas
+from newsieve import Analyzer, Archive, ResumableSearch, StoredIndex, run_search, schemas
 from newsieve.cli import REPORTS, main
 from newsieve.jobs.index import IncompleteIndexError
 from newsieve.jobs.search import read_quarantine
 from newsieve.plans import batch_jobs
+from newsieve.sources.article_json import BadLineError
 from newsieve.sources.files import SharedPath
+from newsieve.sources.ranking_files import IncompleteRankingsError, read_rankings, write_rankings
+from tests.awkward_archive import MISPLACED_BRACES
 from tests.brute_force import batch_jobs as expected_jobs
 from tests.brute_force.ranking import distinct_top_results
 from tests.support import article, assert_rows, write_parquet
@@ -75,6 +78,36 @@ def test_a_rerun_replaces_its_own_files_and_no_others(spark, files):
     assert read_quarantine(spark, files / "out").isEmpty()
 
 
+def test_a_rerun_with_fewer_queries_is_never_read_as_a_mix(spark, stored, tmp_path, monkeypatch):
+    def deliver(*texts):
+        results = [(no, 1, 7, 0.5, f"one of {len(texts)}") for no in range(len(texts))]
+        schema = "query_id long, rank int, doc_id long, score double, title string"
+        write_rankings(stored(list(enumerate(texts)), schemas.QUERY_LINES), stored(results, schema), out)
+
+    def failing_delivery(path, target):
+        return _power_cut() if "_staging" in str(path) else move_to(path, target)
+
+    out, move_to = tmp_path / "out", SharedPath.move_to
+    deliver("oak", "oak", "elm")
+    (foreign := out / "result.theirs.documentranking").write_text("theirs\n  1:1 1.0 Theirs\n")
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(SharedPath, "move_to", failing_delivery)
+        deliver("oak", "ash")
+    assert not (out / "SPARK.DONE").exists()
+    with pytest.raises(IncompleteRankingsError):
+        read_rankings(spark, out)
+
+    deliver("oak")
+    assert_rows(read_rankings(spark, out), [("result.oak.documentranking", "oak", 1, 7, 0.5, "one of 1")])
+    assert {path.name for path in out.glob("result.*")} == {"result.oak.documentranking", foreign.name}
+
+
+def test_a_strict_search_stops_at_a_misplaced_brace(spark, files):
+    (files / "braces.jsonl").write_text("\n".join(MISPLACED_BRACES))
+    with pytest.raises(BadLineError, match="line 1: malformed"):
+        run_search(spark, files / "queries.txt", files / "braces.jsonl", files / "out", fail_on_bad_lines=True)
+
+
 def test_a_strict_search_stops_before_writing(spark, files, capsys):
     assert _command("search --strict --queries @queries.txt --article-files @news --output @out", files) == 1
     assert "line 2: blank" in capsys.readouterr().err
@@ -120,6 +153,10 @@ def test_a_restart_keeps_finished_groups_and_ignores_half_written_ones(awkward,
     assert_rows(job.run(), results.collect())
     with pytest.raises(FileExistsError, match="other queries"):
         replace(job, query_lines=awkward.query_lines.where("query_id > 2")).run()
+    with pytest.raises(FileExistsError, match="other articles"):
+        replace(job, articles=awkward.articles.where("doc_id > 2")).run()
+    with pytest.raises(FileExistsError, match="other stop words"):
+        replace(job, analyzer=Analyzer()).run()
 
 
 def _power_cut(*_):
