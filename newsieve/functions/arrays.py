@@ -49,6 +49,20 @@ def term_positions(terms: Column | str) -> Column:
     )
 
 
+def sums_by_key(entries: Column) -> Column:
+    """For an array of (key, value): each distinct ``key``, with the ``count`` and ``sum`` of its non-null values."""
+
+    def totals(keys: Column, values: Column) -> Column:
+        def total(run: Column) -> Column:
+            added = F.aggregate(run["own"], F.lit(0.0), lambda so_far, value: so_far + value)
+            return F.struct(run["term"].alias("key"), F.size(run["own"]).alias("count"), added.alias("sum"))
+
+        runs = _runs(keys, lambda start, length: [F.array_compact(F.slice(values, start + 1, length)).alias("own")])
+        return F.transform(runs, total)
+
+    return let(F.sort_array(entries), lambda both: F.zip_with(F.array(both["key"]), F.array(both["value"]), totals)[0])
+
+
 def collect_in_order(order: Column | str, value: Column | str) -> Column:
     """Aggregate ``value`` into an array sorted by ``order``. Only for groups already cut to a known size."""
     order, value = (F.col(column) if isinstance(column, str) else column for column in (order, value))

@@ -7,6 +7,7 @@ They read a posting's ``tf`` and ``doc_length`` and its term's ``corpus_frequenc
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,22 +20,27 @@ SCORE_DECIMALS = 9
 _WHOLE_DOCUMENT_SHARE = 0.99999
 
 
-@built_once
-def dph(whole_ratio: bool = False) -> Column:
-    """DPH, the parameter-free divergence-from-randomness model (Amati et al., 2007).
+def dph_of(field: Callable[[str], Column], whole_ratio: bool = False) -> Column:
+    """DPH, the parameter-free divergence-from-randomness model (Amati et al., 2007), over the values ``field(name)``.
 
     With ``whole_ratio`` the number of documents per occurrence of the term is cut to a whole number. A term with
     more occurrences than there are documents then scores minus infinity.
     """
-    tf, length = F.col("tf"), F.col("doc_length")
+    tf, length = field("tf"), field("doc_length")
     share = F.when(tf < length, tf / length).otherwise(_WHOLE_DOCUMENT_SHARE)
     rest = 1.0 - share
-    rarity = F.col("corpus_documents") / F.col("corpus_frequency")
-    lift = tf * F.col("average_length") / length * (F.floor(rarity) if whole_ratio else rarity)
+    rarity = field("corpus_documents") / field("corpus_frequency")
+    lift = tf * field("average_length") / length * (F.floor(rarity) if whole_ratio else rarity)
     information = tf * F.coalesce(F.log2(lift), F.lit(-math.inf)) + 0.5 * F.log2(math.tau * tf * rest)
     return rest * rest / (tf + 1) * information
 
 
+@built_once
+def dph(whole_ratio: bool = False) -> Column:
+    """DPH over columns."""
+    return dph_of(F.col, whole_ratio)
+
+
 @built_once
 def bm25(k1: float = 1.2, b: float = 0.75) -> Column:
     """Okapi BM25, with the inverse document frequency that is never negative."""

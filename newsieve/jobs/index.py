@@ -19,7 +19,7 @@ from newsieve.operators.corpus import (
     term_statistics,
     term_totals,
 )
-from newsieve.operators.queries import analyze_queries, listed_terms, query_terms
+from newsieve.operators.queries import analyze_queries, is_among, listed_terms, query_terms
 from newsieve.operators.scoring import Scorer
 from newsieve.operators.titles import shown_titles
 from newsieve.scale.joins import fetch
@@ -103,8 +103,7 @@ class StoredIndex:
         """The indexed corpus; with a ``vocabulary``, the scans skip all other terms."""
         postings, terms = self.store.read("postings"), self.store.read("terms")
         if vocabulary is not None:
-            # Terms are letters and digits. One SQL text is far cheaper to hand to the JVM than a literal per term.
-            wanted = F.expr(f"term IN ({', '.join(map(repr, vocabulary)) or 'NULL'})")
+            wanted = is_among("term", vocabulary)
             postings, terms = postings.where(wanted), terms.where(wanted)
         return Corpus(self.store.read("documents"), postings, term_statistics(terms, self.store.read("totals")))
 

@@ -17,6 +17,8 @@ from newsieve.scale.joins import fetch, lookup
 from newsieve.scale.scratch import materialize
 from newsieve.scale.sizing import spread
 
+WHOLE_CORPUS = ""
+
 
 def count_terms(texts: DataFrame, analyzer: Analyzer, vocabulary: Sequence[str] | None = None) -> DataFrame:
     """Replace ``text`` by ``doc_length`` and ``counts``, an array of (term, tf). Works on streams too.
@@ -60,6 +62,12 @@ def corpus_totals(documents: DataFrame, *scope: str) -> DataFrame:
     return documents.groupBy(*scope).agg(F.count("*").alias("corpus_documents"), total_length.alias("total_length"))
 
 
+def totals_with_corpus(documents: DataFrame) -> DataFrame:
+    """Term totals and corpus totals in one aggregation: each document also counts its length under ``WHOLE_CORPUS``."""
+    itself = F.struct(F.lit(WHOLE_CORPUS).alias("term"), F.col("doc_length").alias("tf"))
+    return term_totals(documents.select(F.inline(F.array_append("counts", itself))))
+
+
 def term_statistics(terms: DataFrame, totals: DataFrame, *scope: str) -> DataFrame:
     """Add ``corpus_documents`` and ``average_length`` to every row of term totals."""
     average = F.try_divide("total_length", "corpus_documents").alias("average_length")
@@ -74,19 +82,21 @@ class Corpus:
     """Documents, their postings and the statistics of their terms.
 
     ``scope`` names columns that divide the documents into separate corpora, each with statistics of its own.
+    ``row_wise`` says that the postings and statistics are just those of the documents' own ``counts``.
     """
 
     documents: DataFrame
     postings: DataFrame
     statistics: DataFrame
     scope: tuple[str, ...] = ()
+    row_wise: bool = False
 
     @classmethod
     def of_documents(cls, documents: DataFrame, *scope: str) -> Corpus:
         """The corpus of a stored result of :func:`count_terms`."""
         postings = postings_of(documents)
         statistics = term_statistics(term_totals(postings, *scope), corpus_totals(documents, *scope), *scope)
-        return cls(documents, postings, statistics, scope)
+        return cls(documents, postings, statistics, scope, row_wise=not scope)
 
     @classmethod
     def of_articles(
@@ -102,11 +112,15 @@ class Corpus:
         return replace(corpus, statistics=materialize(corpus.statistics))
 
     @cached_property
-    def titles(self) -> DataFrame:
-        """``(doc_id, title)``: the title that results show for each document."""
+    def titled(self) -> DataFrame:
+        """The documents, with the ``title`` that results show for each."""
         if "shown_title" in self.documents.columns:
-            return self.documents.select("doc_id", F.col("shown_title").alias("title"))
-        return shown_titles(self.documents).select("doc_id", "title")
+            return self.documents.withColumnRenamed("shown_title", "title")
+        return shown_titles(self.documents, "doc_length", "counts").drop("first_doc_id", "copies")
+
+    @property
+    def titles(self) -> DataFrame:
+        return self.titled.select("doc_id", "title")
 
     def with_titles(self, rows: DataFrame) -> DataFrame:
         """Add the shown ``title`` to rows that have a ``doc_id``."""
@@ -114,4 +128,4 @@ class Corpus:
 
     def findable_where(self, condition: Column) -> Corpus:
         """The same corpus, with the same statistics, in which only some postings can be found."""
-        return replace(self, postings=self.postings.where(condition))
+        return replace(self, postings=self.postings.where(condition), row_wise=False)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsieve.functions.weighting import score_level
+from newsieve.operators.row_scoring import RowScorer
 from newsieve.operators.scoring import Scorer, hit_order
 from newsieve.scale.ordering import top_per_group
 from newsieve.scale.scratch import materialize
@@ -23,6 +24,8 @@ _FIRST_TAIL = 64
 _GROWTH = 32
 _MAX_SHARDS = 4096
 
+AnyScorer = Scorer | RowScorer
+
 
 @dataclass(frozen=True)
 class Tail:
@@ -47,9 +50,17 @@ class Tail:
         readers = queries.select("query_id", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"))
         return readers.join(sharded.hint("merge"), "shard").drop("shard")
 
-    def order(self, scorer: Scorer, queries: DataFrame) -> DataFrame:
+    def _filled(self, scorer: AnyScorer, queries: DataFrame) -> DataFrame:
+        """All hits, and the tail's other documents at score 0. The hits below the tail never meet that fill."""
+        inside = F.lit(True) if self.whole else F.col("doc_id") >= self.floor
+        if isinstance(scorer, RowScorer):
+            return (scorer.only(queries) if self.listed is None else scorer).hits(filled=inside)
+        filled = scorer.among(inside).hits(padding=self._offer_to(queries))
+        return filled if self.whole else filled.unionByName(scorer.among(~inside).hits())
+
+    def order(self, scorer: AnyScorer, queries: DataFrame) -> DataFrame:
         """The start of each query's full order, as far as this tail can show it without a gap."""
-        rows = scorer.hits(padding=self._offer_to(queries))
+        rows = self._filled(scorer, queries)
         if self.whole:
             return rows
         return rows.where((score_level() > 0) | ((score_level() == 0) & (F.col("doc_id") >= self.floor)))
@@ -72,7 +83,7 @@ def tails(documents: DataFrame) -> Iterator[Tail]:
         size, below = size * _GROWTH, below.where(F.col("doc_id") < floor)
 
 
-def top_documents(scorer: Scorer, queries: DataFrame, documents: DataFrame, limit: int) -> DataFrame:
+def top_documents(scorer: AnyScorer, queries: DataFrame, documents: DataFrame, limit: int) -> DataFrame:
     """The first ``limit`` documents of every query's full order; ``hit`` tells whether they hold a query term."""
     finished = []
     for tail in tails(documents):
@@ -84,6 +95,6 @@ def top_documents(scorer: Scorer, queries: DataFrame, documents: DataFrame, limi
             break
         finished.append(top.join(full, "query_id", "left_semi"))
         queries = materialize(short)
-        scorer = scorer.only(queries)
+        scorer = scorer.covering(queries)
     ranked = reduce(DataFrame.unionByName, finished)
     return ranked.select("query_id", "rank", "doc_id", "score", (F.col("matched_terms") > 0).alias("hit"))

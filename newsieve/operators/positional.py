@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from newsieve.functions.articles import SCORED_PARAGRAPHS, paragraphs
 from newsieve.functions.text import Analyzer
 from newsieve.operators.corpus import Corpus, place_terms, scored_texts
-from newsieve.operators.queries import query_terms
+from newsieve.operators.queries import is_among, listed_terms, query_terms
 from newsieve.operators.scoring import Scorer, hit_order
 from newsieve.scale.joins import lookup
 from newsieve.scale.ordering import top_per_group
@@ -55,9 +55,17 @@ def _shortest_span(places: Column) -> Column:
     return F.when(F.size(places) == 1, 1).otherwise(swept)
 
 
+def _placed_query_terms(articles: DataFrame, queries: DataFrame, analyzer: Analyzer) -> DataFrame:
+    """The stored documents, with the positions of just the queries' terms if these can be listed."""
+    placed, vocabulary = place_terms(scored_texts(articles, "doc_id"), analyzer), listed_terms(queries)
+    if vocabulary is not None:
+        placed = placed.withColumn("counts", F.expr(f"filter(counts, entry -> {is_among('entry.term', vocabulary)})"))
+    return materialize(placed)
+
+
 def closest_matches(articles: DataFrame, queries: DataFrame, analyzer: Analyzer, limit: int = 10) -> DataFrame:
     """The documents holding all of a query's terms, by the ``span`` of text that covers them and then by score."""
-    corpus = Corpus.of_documents(materialize(place_terms(scored_texts(articles, "doc_id"), analyzer)))
+    corpus = Corpus.of_documents(_placed_query_terms(articles, queries, analyzer))
     sized = queries.withColumn("distinct_terms", F.size(F.array_distinct("terms")))
     scorer = Scorer.of(corpus, query_terms(sized, "distinct_terms"))
     hits = scorer.hits(carry=["distinct_terms"], measures={"places": F.collect_list("positions")})

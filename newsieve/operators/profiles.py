@@ -33,8 +33,8 @@ class Profile(Protocol):
     def corpus(self, documents: DataFrame, queries: DataFrame) -> Corpus:
         """The corpus of a stored result of :meth:`measure`."""
 
-    def model(self) -> Column:
-        """The weight of a term in a document."""
+    def model(self) -> Column | None:
+        """The weight of a term in a document, or None for plain DPH."""
 
 
 class StandardProfile:
@@ -48,8 +48,8 @@ class StandardProfile:
     def corpus(self, documents: DataFrame, queries: DataFrame) -> Corpus:
         return Corpus.of_documents(documents)
 
-    def model(self) -> Column:
-        return dph()
+    def model(self) -> None:
+        return None
 
 
 class ObservedProfile:

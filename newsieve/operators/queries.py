@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +13,9 @@ from newsieve.functions.text import Analyzer
 from newsieve.scale.scratch import materialize
 
 _MAX_LISTED_TERMS = 10_000
+_MAX_LISTED_QUERIES = 1000
+
+_listings: WeakKeyDictionary[DataFrame, dict[int, list[str]] | None] = WeakKeyDictionary()
 
 
 def analyze_queries(query_lines: DataFrame, analyzer: Analyzer) -> DataFrame:
@@ -36,10 +42,26 @@ def term_uses(queries: DataFrame) -> DataFrame:
     return materialize(terms.groupBy("term").agg(F.count("*").alias("query_uses")))
 
 
+def listed_queries(queries: DataFrame) -> dict[int, list[str]] | None:
+    """The terms of every query of a stored table, if all are few enough to be written into a plan, else None."""
+    if queries not in _listings:
+        rows = queries.select("query_id", "terms").coalesce(1).take(_MAX_LISTED_QUERIES + 1)
+        few = len(rows) <= _MAX_LISTED_QUERIES and sum(len(row.terms) for row in rows) <= _MAX_LISTED_TERMS
+        _listings[queries] = dict(rows) if few else None
+    return _listings[queries]
+
+
 def listed_terms(queries: DataFrame) -> list[str] | None:
     """The distinct terms of the queries if they are few enough to be written into a plan, else None.
 
     With the list, analysis and index scans skip all other terms early. Without it a join does the same later.
     """
+    if "query_id" in queries.columns and (listed := listed_queries(queries)) is not None:
+        return sorted({term for terms in listed.values() for term in terms})
     terms = queries.select(F.explode("terms").alias("term")).distinct().take(_MAX_LISTED_TERMS + 1)
     return sorted(row.term for row in terms) if len(terms) <= _MAX_LISTED_TERMS else None
+
+
+def is_among(column: str, terms: Iterable[str]) -> str:
+    """SQL for a test against listed terms. One text is far cheaper to hand to the JVM than a literal per term."""
+    return f"{column} IN ({', '.join(map(repr, terms)) or 'NULL'})"

@@ -23,11 +23,12 @@ from newsieve.functions.arrays import collect_in_order
 from newsieve.functions.distance import redundant
 from newsieve.functions.reuse import built_once
 from newsieve.functions.weighting import score_level
-from newsieve.operators.full_order import Tail, tails
-from newsieve.operators.scoring import Scorer, hit_order
-from newsieve.scale.joins import broadcast_within, fetch, lookup
+from newsieve.operators.full_order import AnyScorer, Tail, tails
+from newsieve.operators.row_scoring import RowScorer
+from newsieve.operators.scoring import hit_order
+from newsieve.scale.joins import broadcast_within, lookup
 from newsieve.scale.ordering import number_rows, top_per_group
-from newsieve.scale.scratch import materialize
+from newsieve.scale.scratch import materialize, materialize_counting
 
 WALK_KEY = ["query_id", "threshold_pct"]
 
@@ -38,7 +39,7 @@ _KEPT_TYPE = "array<struct<doc_id: bigint, score: double, title: string>>"
 _ROWS_PER_PASS = 25_000
 _LONGEST_PAGE = 1000
 
-Candidates = Callable[[Scorer, DataFrame], DataFrame]
+Candidates = Callable[[AnyScorer, DataFrame], DataFrame]
 """Gives the ``(query_id, doc_id, score)`` rows to walk, from a scorer and the walks that it is restricted to."""
 
 
@@ -93,7 +94,7 @@ class Stage:
     """The walks that ended within one tail of the corpus, and a scorer that covers their queries."""
 
     tail: Tail
-    scorer: Scorer
+    scorer: AnyScorer
     walks: DataFrame
 
 
@@ -104,12 +105,28 @@ class RedundancyFilter:
     titles: DataFrame
     limit: int
 
-    def walk(self, walks: DataFrame, scorer: Scorer, candidates: Candidates, resumed: bool = False) -> DataFrame:
-        """Advance every walk until it has kept ``limit`` documents or has seen all its candidates.
+    def walk(self, walks: DataFrame, scorer: AnyScorer, candidates: Candidates) -> DataFrame:
+        """Advance every walk until it has kept ``limit`` documents or has seen all its candidates."""
+        return self._advance(walks, scorer, candidates, resumed=False)[0]
 
-        Walks that are ``resumed`` with more candidates have read their first page already.
-        """
-        ended, running = [], walks.count()
+    def walk_full_order(self, walks: DataFrame, scorer: AnyScorer, documents: DataFrame) -> list[Stage]:
+        """Walk each query's full order, so that documents without its terms fill a list that the hits leave short."""
+        stages, full = [], F.size("kept") >= self.limit
+        for tail in tails(documents):
+            walked, short = self._advance(walks, scorer, tail.order, resumed=bool(stages))
+            stages.append(Stage(tail, scorer, walked if tail.whole else walked.where(full)))
+            if tail.whole or not short:
+                break
+            walks = materialize(walked.where(~full))
+            scorer = scorer.covering(walks)
+        return stages
+
+    def _advance(
+        self, walks: DataFrame, scorer: AnyScorer, candidates: Candidates, resumed: bool
+    ) -> tuple[DataFrame, int]:
+        """The ended walks, and how many are short. Walks that are ``resumed`` have read their first page already."""
+        ended, short, unfinished = [], 0, F.col("running")
+        running = len(scorer.query_ids) if isinstance(scorer, RowScorer) else walks.count()
         for passes in count(1 if resumed else 0):
             page_size = max(3 * self.limit, min(_ROWS_PER_PASS // max(running, 1), _LONGEST_PAGE))
             rows = candidates(scorer, walks)
@@ -117,25 +134,14 @@ class RedundancyFilter:
                 pages = self._first_pages(rows, page_size, running)
             else:
                 pages = self._later_pages(rows, page_size, walks, measure_distances=passes > 1)
-            walks = materialize(self._read_pages(walks, pages, page_size))
-            ended.append(walks.where(~F.col("running")))
-            walks = walks.where("running")
-            running = walks.count()
+            ended_short = ~unfinished & (F.size("kept") < self.limit)
+            read = self._read_pages(walks, pages, page_size)
+            walks, (running, now_short) = materialize_counting(read, unfinished, ended_short)
+            ended.append(walks.where(~unfinished))
+            walks, short = walks.where(unfinished), short + now_short
             if not running:
-                return reduce(DataFrame.unionByName, ended).drop("running")
-            scorer = scorer.only(walks)
-
-    def walk_full_order(self, walks: DataFrame, scorer: Scorer, documents: DataFrame) -> list[Stage]:
-        """Walk each query's full order, so that documents without its terms fill a list that the hits leave short."""
-        stages, full = [], F.size("kept") >= self.limit
-        for tail in tails(documents):
-            walked = self.walk(walks, scorer, tail.order, resumed=bool(stages))
-            stages.append(Stage(tail, scorer, walked if tail.whole else walked.where(full)))
-            if tail.whole or walked.where(~full).isEmpty():
-                break
-            walks = materialize(walked.where(~full))
-            scorer = scorer.only(walks)
-        return stages
+                return reduce(DataFrame.unionByName, ended).drop("running"), short
+            scorer = scorer.covering(walks)
 
     def trace(self, stages: list[Stage]) -> DataFrame:
         """Every document that a walk looked at, kept or not, with its ``place`` in the query's full order."""
@@ -151,9 +157,11 @@ class RedundancyFilter:
         return number_rows(stored, WALK_KEY, hit_order(), "place")
 
     def _first_pages(self, rows: DataFrame, page_size: int, walks: int) -> DataFrame:
-        """The best candidates per query. Titles are fetched after the cut, for these rows alone."""
-        page = top_per_group(rows.select("query_id", "doc_id", "score"), ["query_id"], hit_order(), page_size)
-        titled = self.titles.join(broadcast_within(page, walks * page_size), "doc_id")
+        """The best candidates per query. Titles that the rows lack are fetched after the cut, for these alone."""
+        entry = [column for column in _ENTRY if column in rows.columns]
+        titled = top_per_group(rows.select("query_id", *entry), ["query_id"], hit_order(), page_size)
+        if "title" not in entry:
+            titled = self.titles.join(broadcast_within(titled, walks * page_size), "doc_id")
         return titled.groupBy("query_id").agg(_page())
 
     def _later_pages(self, rows: DataFrame, page_size: int, walks: DataFrame, measure_distances: bool) -> DataFrame:
@@ -162,7 +170,7 @@ class RedundancyFilter:
         What fills a first page is nearly always one recurring title. So the second pass only compares titles for
         equality, and distances are measured, once per distinct title, only if that was not enough.
         """
-        titled = fetch(rows.select("query_id", "doc_id", "score"), self.titles, "doc_id")
+        titled = rows if "title" in rows.columns else rows.join(self.titles, "doc_id")
         ruled_out = _already_seen()
         if measure_distances:
             titled, ruled_out = _best_per_title(titled), ruled_out | _repeats(F.col("title"), F.col("kept"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -50,6 +51,14 @@ class Scorer:
         """The same scorer for just the queries whose ``query_id`` is in ``queries``."""
         return replace(self, terms=materialize(self.terms.join(queries, "query_id", "left_semi")))
 
+    def covering(self, queries: DataFrame) -> Scorer:
+        """The cheapest scorer for at least these queries."""
+        return self.only(queries)
+
+    def among(self, documents: Column) -> Scorer:
+        """The same scorer for just the documents that meet a condition."""
+        return replace(self, postings=self.postings.where(documents))
+
     def matches(self, by_document: bool = False) -> DataFrame:
         """One row per query, term and document holding it, with the columns of both sides.
 
@@ -90,7 +99,8 @@ class Scorer:
     def top_hits_with_total(self, limit: int) -> DataFrame:
         """As :meth:`top_hits`, with ``total_hits``: the number of all the query's hits."""
         keys = [*self.scope, "query_id"]
-        totals = self.hits().groupBy(*keys).agg(F.count("*").alias("total_hits"))
+        # Reading the scores here too makes both sides start from the same shuffle, which Spark then runs only once.
+        totals = self.hits().groupBy(*keys).agg(F.count_if(F.col("score") >= -math.inf).alias("total_hits"))
         return self.top_hits(limit).join(totals, keys)
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from newsieve.functions.distance import REDUNDANT_BELOW_PCT, redundant, title_distance
 from newsieve.functions.text import Analyzer
 from newsieve.operators.corpus import Corpus
-from newsieve.operators.full_order import top_documents
+from newsieve.operators.full_order import AnyScorer, top_documents
 from newsieve.operators.profiles import STANDARD, Profile
-from newsieve.operators.queries import query_terms
+from newsieve.operators.queries import listed_queries, query_terms
 from newsieve.operators.redundancy import WALK_KEY, RedundancyFilter, Stage, kept_results, start_walks
+from newsieve.operators.row_scoring import RowScorer
 from newsieve.operators.scoring import Scorer, hit_order
 from newsieve.scale.joins import lookup
 from newsieve.scale.ordering import number_rows
@@ -57,13 +58,22 @@ class Search:
     def scorer(self) -> Scorer:
         return Scorer.of(self.corpus, query_terms(self.queries), self.model)
 
+    @cached_property
+    def _quickest_scorer(self) -> AnyScorer:
+        """For plain scores, with no further measures of the matches."""
+        listed = listed_queries(self.queries) if self.corpus.row_wise and self.model is None else None
+        if listed is None:
+            return self.scorer
+        return RowScorer.of(self.corpus.documents.select("doc_id", "doc_length", "counts"), listed)
+
     def ranked_hits(self) -> DataFrame:
         """Every hit of every query, with ``matched_terms``, ``score`` and ``rank``."""
-        return number_rows(materialize(self.scorer.hits()), ["query_id"], hit_order(), "rank")
+        hits = self._quickest_scorer.hits().select("query_id", "doc_id", "matched_terms", "score")
+        return number_rows(materialize(hits), ["query_id"], hit_order(), "rank")
 
     def top_documents(self, limit: int = RESULTS_PER_QUERY) -> DataFrame:
         """The best documents per query, similar titles included; where hits run out, other documents at score 0."""
-        return top_documents(self.scorer, self.queries, self.corpus.documents, limit)
+        return top_documents(self._quickest_scorer, self.queries, self.corpus.documents, limit)
 
     def distinct_results(self, limit: int = RESULTS_PER_QUERY, threshold_pct: int = REDUNDANT_BELOW_PCT) -> DataFrame:
         """The final answer: the best documents per query whose titles do not nearly repeat a better result's.
@@ -76,8 +86,8 @@ class Search:
 
     def distinct_hits(self, limit: int = RESULTS_PER_QUERY, threshold_pct: int = REDUNDANT_BELOW_PCT) -> DataFrame:
         """As :meth:`distinct_results`, but a list ends where the hits do."""
-        walks = start_walks(self.queries, threshold_pct)
-        walked = self._filter(limit).walk(walks, self.scorer, lambda scorer, _: scorer.hits())
+        sieve, scorer = self._filter(limit)
+        walked = sieve.walk(start_walks(self.queries, threshold_pct), scorer, lambda narrowed, _: narrowed.hits())
         return kept_results(walked).drop("threshold_pct")
 
     def dropped_results(self, limit: int = RESULTS_PER_QUERY, threshold_pct: int = REDUNDANT_BELOW_PCT) -> DataFrame:
@@ -100,11 +110,14 @@ class Search:
         results = kept_results(_all_walks(stages)).join(sieve.trace(stages), [*WALK_KEY, "doc_id"])
         return results.select("threshold_pct", "query_id", "rank", "doc_id", "place")
 
-    def _filter(self, limit: int) -> RedundancyFilter:
-        titles, _ = concurrently(self.queries.sparkSession, lambda: self.corpus.titles, lambda: self.scorer)
-        return RedundancyFilter(titles, limit)
+    def _filter(self, limit: int) -> tuple[RedundancyFilter, AnyScorer]:
+        spark = self.queries.sparkSession
+        titled, scorer = concurrently(spark, lambda: self.corpus.titled, lambda: self._quickest_scorer)
+        if isinstance(scorer, RowScorer):
+            scorer = replace(scorer, documents=titled)
+        return RedundancyFilter(self.corpus.titles, limit), scorer
 
     def _walk_full_order(self, limit: int, *thresholds_pct: int) -> tuple[RedundancyFilter, list[Stage]]:
-        sieve = self._filter(limit)
+        sieve, scorer = self._filter(limit)
         walks = start_walks(self.queries, *thresholds_pct)
-        return sieve, sieve.walk_full_order(walks, self.scorer, self.corpus.documents)
+        return sieve, sieve.walk_full_order(walks, scorer, self.corpus.documents)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from newsieve.scale.joins import lookup
 from newsieve.scale.scratch import materialize
 
 
-def first_copies(documents: DataFrame, *columns: str) -> DataFrame:
+def first_copies(documents: DataFrame, *columns: str, carry: Sequence[str] = ()) -> DataFrame:
     """``(doc_id, id, first_doc_id, copies)`` per document, with ``columns`` as they are in its first copy.
 
     The first copy has the lowest ``doc_id`` of its id; a document without an id stands alone. Only the ids that do
@@ -25,9 +27,10 @@ def first_copies(documents: DataFrame, *columns: str) -> DataFrame:
         first["doc_id"].alias("first_doc_id"),
         F.coalesce("copies", F.lit(1)).alias("copies"),
         *(first[column].alias(column) for column in columns),
+        *carry,
     )
 
 
-def shown_titles(documents: DataFrame) -> DataFrame:
+def shown_titles(documents: DataFrame, *carry: str) -> DataFrame:
     """``(doc_id, first_doc_id, copies, title)``: the raw title of each document's first copy, null as empty."""
-    return first_copies(documents, "title").drop("id").fillna("", "title")
+    return first_copies(documents, "title", carry=carry).drop("id").fillna("", "title")

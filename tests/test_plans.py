@@ -5,10 +5,16 @@ import re
 import pytest
 
 from newsieve import Archive, StoredIndex, analyze_queries
-from newsieve.operators.corpus import count_terms, scored_texts
+from newsieve.operators.corpus import count_terms, postings_of, scored_texts
+from newsieve.operators.full_order import tails
+from newsieve.operators.positional import _placed_query_terms
 from newsieve.operators.presentation import snippets
+from newsieve.operators.scoring import hit_order
+from newsieve.plans.ranking import distinct_top_results
 from newsieve.plans.setup import file_search
+from newsieve.scale.ordering import top_per_group
 from newsieve.sources.article_json import accepted, parse_articles
+from tests.support import assert_rows, measured_work
 
 
 @pytest.fixture
@@ -46,6 +52,35 @@ def test_rankings_are_cut_before_they_are_shuffled_by_query(archive, plan):
     assert not re.search("CartesianProduct|NestedLoop", ranking)
 
 
+def test_a_query_file_is_scored_filled_and_cut_before_any_shuffle(archive, plan):
+    search = file_search(archive)
+    _, scorer = search._filter(10)
+    order = next(tails(search.corpus.documents)).order(scorer, search.queries)
+    ranking = plan(top_per_group(order.select("query_id", "doc_id", "score", "title"), ["query_id"], hit_order(), 10))
+    assert re.search(r"Exchange hashpartitioning\(query_id.*\n.*WindowGroupLimit.*Partial", ranking)
+    assert ranking.count("hashpartitioning") == 1 and "from_json" not in ranking
+
+
+def test_with_many_queries_only_the_tail_meets_the_fill(archive, plan):
+    search = file_search(archive, carry=())
+    filled, plain = plan(next(tails(search.corpus.documents)).order(search.scorer, search.queries)).split("\n   +- ")
+    assert "hashpartitioning(query_id" in filled and "GreaterThanOrEqual(doc_id" in filled
+    assert "hashpartitioning(query_id" not in plain and "LessThan(doc_id" in plain
+
+
+def test_the_main_search_takes_few_jobs(spark, models):
+    with measured_work(spark) as work:
+        distinct_top_results(spark, models("sf0.01").folder).collect()
+    assert 0 < work.jobs <= 20
+
+
+def test_proximity_search_stores_only_the_query_terms(archive, models):
+    queries = analyze_queries(archive.query_lines, archive.analyzer)
+    stored_terms = postings_of(_placed_query_terms(archive.articles, queries, archive.analyzer)).select("term")
+    asked = {term for terms in models("awkward").queries.values() for term in terms}
+    assert_rows(stored_terms.distinct(), [(term,) for term in asked if models("awkward").corpus.holding(term)])
+
+
 def test_an_index_scan_is_filtered_by_the_query_terms(archive, plan, tmp_path):
     index = StoredIndex.build(archive.articles, archive.analyzer, tmp_path)
     assert "PushedFilters: [In(term, [ferri,harbour])]" in plan(index.corpus(["ferri", "harbour"]).postings)
