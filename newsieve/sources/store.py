@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from typing import Any
 from uuid import uuid4
 
@@ -21,8 +21,9 @@ from pyspark.sql.types import StructType
 from newsieve.scale.scratch import concurrently
 from newsieve.sources.files import Location, SharedPath
 
-# A table is rewritten as one part after this many changes. Superseded rows slow readers more than extra files do.
-_MOST_UPSERTS, _MOST_APPENDS = 16, 256
+# This many parts of one generation are merged into a part of the next. A table thus has few parts, and yet a row is
+# rewritten only a logarithmic number of times.
+_PARTS_PER_MERGE = 16
 
 
 @dataclass(frozen=True)
@@ -43,8 +44,8 @@ class Append:
 class Upsert:
     """Stored rows that agree with a row of ``keys`` in its columns give way to ``rows``.
 
-    Only the new rows and the keys are written; readers skip what they supersede. Once a table has collected many
-    such parts it is rewritten as one, range-sorted by ``order`` if that is given.
+    Only the new rows and the keys are written; readers skip what they supersede. From time to time the newest
+    parts are merged, range-sorted by ``order`` if that is given.
     """
 
     rows: DataFrame
@@ -55,6 +56,11 @@ class Upsert:
 Change = Replace | Append | Upsert
 
 
+def _parts_due(changes: int) -> int:
+    """How many of the newest parts are merged along with a table's change of that number."""
+    return 0 if changes % _PARTS_PER_MERGE else _PARTS_PER_MERGE - 1 + _parts_due(changes // _PARTS_PER_MERGE)
+
+
 class TableStore:
     """The tables in a folder, as of its newest commit. A folder has one writer at a time."""
 
@@ -78,7 +84,9 @@ class TableStore:
         """The committed rows of a table. Later commits do not change what the DataFrame holds."""
         if table not in self:
             raise FileNotFoundError(f"{self.folder} has no committed table {table!r}")
-        entry = self._manifest["tables"][table]
+        return self._live_rows(self._manifest["tables"][table])
+
+    def _live_rows(self, entry: Mapping[str, Any]) -> DataFrame:
         schema = StructType.fromJson(entry["schema"])
         rows = self._scan(entry["parts"], schema)
         if entry["retired"]:
@@ -121,20 +129,34 @@ class TableStore:
             rows.withColumn("_version", F.lit(version)).write.parquet(f"{self.folder}/{part}")
             return part
 
-        def rewritten(rows: DataFrame) -> dict[str, Any]:
-            return {"schema": rows.schema.jsonValue(), "parts": [new_part(rows)], "keys": [], "retired": []}
-
         if isinstance(change, Replace) or table not in self:
-            return rewritten(change.rows)
-        entry = self._manifest["tables"][table]
+            schema = change.rows.schema.jsonValue()
+            return {"schema": schema, "parts": [new_part(change.rows)], "keys": [], "retired": []}
+        entry = {"changes": 1} | self._manifest["tables"][table]
+        entry["changes"] += 1
+        rekeyed = isinstance(change, Upsert) and entry["keys"] not in ([], change.keys.columns)
+        if due := len(entry["parts"]) if rekeyed else _parts_due(entry["changes"]):
+            entry, change = self._absorb_newest(entry, change, due)
         if isinstance(change, Append):
-            if len(entry["parts"]) >= _MOST_APPENDS:
-                return rewritten(self.read(table).unionByName(change.rows))
             return {**entry, "parts": [*entry["parts"], new_part(change.rows)]}
-        keys = change.keys.columns
-        if len(entry["retired"]) >= _MOST_UPSERTS or entry["keys"] not in ([], keys):
-            merged = self.read(table).join(change.keys, keys, "left_anti").unionByName(change.rows)
-            merged = merged.select(change.rows.columns)
-            return rewritten(merged.orderBy(*change.order) if change.order else merged)
         part, retired = concurrently(self.spark, partial(new_part, change.rows), partial(new_part, change.keys))
-        return {**entry, "parts": [*entry["parts"], part], "keys": keys, "retired": [*entry["retired"], retired]}
+        grown = {"parts": [*entry["parts"], part], "keys": change.keys.columns, "retired": [*entry["retired"], retired]}
+        return entry | grown
+
+    def _absorb_newest(self, entry: dict[str, Any], change: Change, count: int) -> tuple[dict[str, Any], Change]:
+        """An entry without its newest parts, and one change that has their effect and then that of ``change``."""
+        since = entry["parts"][-count:][0].rpartition("-")[0]
+        older = {kind: [part for part in entry[kind] if part < since] for kind in ("parts", "retired")}
+        newest = {kind: entry[kind][len(parts) :] for kind, parts in older.items()}
+        rows, retired = self._live_rows(entry | newest), []
+        if newest["retired"]:
+            retired.append(self._scan(newest["retired"], rows.select(entry["keys"]).schema).drop("_version"))
+        if isinstance(change, Upsert):
+            rows = rows.join(change.keys, change.keys.columns, "left_anti")
+            retired.append(change.keys)
+        rows = change.rows.unionByName(rows)
+        if isinstance(change, Upsert) and change.order:
+            rows = rows.orderBy(*change.order)
+        if not (retired and older["parts"]):
+            return entry | older | {"keys": entry["keys"] if older["retired"] else []}, Append(rows)
+        return entry | older, Upsert(rows, reduce(DataFrame.unionByName, retired).distinct())

@@ -87,7 +87,7 @@ def test_a_second_writer_is_refused(spark, tmp_path):
 
 
 def test_many_appends_are_merged(spark, stored, tmp_path, monkeypatch):
-    monkeypatch.setattr("newsieve.sources.store._MOST_APPENDS", 3)
+    monkeypatch.setattr("newsieve.sources.store._PARTS_PER_MERGE", 4)
     store = TableStore(spark, tmp_path / "store")
     for step in range(5):
         store.commit({"table": Append(stored([("k", step)], ENTRY))})
@@ -95,7 +95,8 @@ def test_many_appends_are_merged(spark, stored, tmp_path, monkeypatch):
     assert len({file.rpartition("/")[0] for file in store.read("table").inputFiles()}) == 2
 
 
-def test_many_upserts_are_merged(spark, stored, tmp_path):
+def test_many_upserts_are_merged_without_rewriting_the_oldest_rows(spark, stored, tmp_path, monkeypatch):
+    monkeypatch.setattr("newsieve.sources.store._PARTS_PER_MERGE", 3)
     store, expected = TableStore(spark, tmp_path / "store"), {}
     for step in range(20):
         written, removed = f"k{step % 7}", f"k{step % 5}"
@@ -104,4 +105,5 @@ def test_many_upserts_are_merged(spark, stored, tmp_path):
         keys = stored([(written,), (removed,)], "key string")
         store.commit({"table": Upsert(stored([(written, step)], ENTRY), keys)})
     assert_rows(store.read("table"), expected.items())
-    assert len(store.read("table").inputFiles()) < 20
+    versions = {int(file.split("/")[-2].partition("-")[0]) for file in store.read("table").inputFiles()}
+    assert versions == {9, 18, 19, 20}
