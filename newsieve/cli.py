@@ -52,6 +52,7 @@ _OPTIONS = {
     "--standing-queries": {"help": "query file, for alerts and top-results"},
     "--from-index": {"help": "index folder, for answers and top-results"},
     "--every": {"metavar": "INTERVAL", "help": "keep running, with a batch every '1 minute' or so"},
+    "--horizon": {"metavar": "INTERVAL", "help": "forget delivered keys after '7 days' or so; fail on later rows"},
     "--data": {"required": True, "help": "archive folder holding <table>.parquet"},
     "--queries": {"required": True, "help": "text file with one query per line"},
     "--article-files": {"required": True, "nargs": "+", "help": "files, folders or globs; one JSON article per line"},
@@ -128,7 +129,7 @@ def _search_index(spark: SparkSession, args: Namespace) -> None:
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Bring a streaming job's tables up to date with the files that have landed."""
-    inputs = SideInputs(spark, args.stopwords, args.standing_queries, args.from_index)
+    inputs = SideInputs(spark, args.stopwords, args.standing_queries, args.from_index, args.horizon)
     follow(args.job, args.landing, args.output, inputs, args.every)
 
 
@@ -145,7 +146,7 @@ _COMMANDS = {
     "build-index": (_build_index, "--articles --index --stopwords --updatable"),
     "update-index": (_update_index, "--changes --index"),
     "search-index": (_search_index, "--index --queries --output --hits"),
-    "stream": (_stream, "job --landing --output --stopwords --standing-queries --from-index --every"),
+    "stream": (_stream, "job --landing --output --stopwords --standing-queries --from-index --every --horizon"),
     "report": (_report, "name --data --output"),
 }
 

@@ -5,7 +5,8 @@ Each keeps its tables in ``output``, a new folder, or else in a scratch folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from newsieve.jobs.index import StoredIndex
 from newsieve.plans.setup import file_queries, file_search
@@ -13,30 +14,32 @@ from newsieve.scale.scratch import scratch_folder
 from newsieve.sources.article_json import line_summaries
 from newsieve.sources.tables import Archive
 from newsieve.streaming.articles import ArticleIngest, LatestArticles, TermStatistics
-from newsieve.streaming.feeds import replay
-from newsieve.streaming.job import StreamJob
+from newsieve.streaming.feeds import Replay
 from newsieve.streaming.requests import RequestAnswers, TermDemand
 from newsieve.streaming.sessions import SearchSessions
 from newsieve.streaming.standing_queries import QueryAlerts, TopResults
 from newsieve.streaming.ticker import HeadlineTicker
 
+_CHANGE_HEAD = ["change_id", "op", "changed_at", "arrived_at", "id", "title"]
 
-def _run(job: StreamJob, feed: DataFrame) -> None:
-    job.catch_up(feed, state_partitions=job.spark.sparkContext.defaultParallelism)
 
+def _block_texts() -> Column:
+    """``contents`` with just the two fields of a block that analysis reads."""
+    return F.arrays_zip("contents.subtype", "contents.content").alias("contents")
 
-def _change_feed(archive: Archive) -> DataFrame:
-    return replay(archive.article_changes, "arrived_at", "change_id")
 
+def _change_feed(archive: Archive, *columns: Column | str) -> Replay:
+    return Replay(archive.article_changes.select(*columns), "arrived_at", "change_id")
 
-def _request_feed(archive: Archive) -> DataFrame:
-    return replay(archive.search_log, "arrived_at", "request_id")
+
+def _request_feed(archive: Archive) -> Replay:
+    return Replay(archive.search_log, "arrived_at", "request_id")
 
 
 def stream_ingest_articles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load article lines as they land into an article table and a quarantine, and list both."""
     job = ArticleIngest(spark, output or scratch_folder(spark, "ingest"))
-    _run(job, replay(Archive(spark, data_dir).article_lines, "line_no"))
+    job.backfill(Replay(Archive(spark, data_dir).article_lines, "line_no"))
     return line_summaries(job.articles().unionByName(job.quarantine(), allowMissingColumns=True))
 
 
@@ -44,14 +47,14 @@ def stream_term_statistics(spark: SparkSession, data_dir: str, output: str | Non
     """Keep the term and corpus statistics current while articles arrive, so that scoring never has to recount."""
     archive = Archive(spark, data_dir)
     job = TermStatistics(spark, output or scratch_folder(spark, "statistics"), archive.analyzer)
-    _run(job, replay(archive.articles, "doc_id"))
+    job.backfill(Replay(archive.articles.select("doc_id", "title", _block_texts()), "doc_id"))
     return job.statistics()
 
 
 def stream_latest_articles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Follow the change feed and keep the latest state of every article, withdrawn ones included."""
     job = LatestArticles(spark, output or scratch_folder(spark, "latest"))
-    _run(job, _change_feed(Archive(spark, data_dir)))
+    job.backfill(_change_feed(Archive(spark, data_dir), "*"))
     return job.table("articles").select("id", "change_id", "changed_at", "deleted", "title", "changes")
 
 
@@ -59,7 +62,7 @@ def stream_query_alerts(spark: SparkSession, data_dir: str, output: str | None =
     """Raise one alert per standing query and article when a version arrives that holds all the query's terms."""
     archive = Archive(spark, data_dir)
     job = QueryAlerts(spark, output or scratch_folder(spark, "alerts"), file_queries(archive), archive.analyzer)
-    _run(job, _change_feed(archive))
+    job.backfill(_change_feed(archive, *_CHANGE_HEAD, _block_texts()))
     return job.table("alerts")
 
 
@@ -69,14 +72,14 @@ def stream_top_results(spark: SparkSession, data_dir: str, output: str | None =
     search = file_search(archive, carry=())
     output = output or scratch_folder(spark, "top-results")
     job = TopResults(spark, output, search.queries, archive.analyzer, search.corpus.statistics)
-    _run(job, _change_feed(archive))
+    job.backfill(_change_feed(archive, *_CHANGE_HEAD, _block_texts()))
     return job.table("rankings")
 
 
 def stream_headline_ticker(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run a ticker per outlet that shows each arriving headline unless it nearly repeats one of the last ten."""
     job = HeadlineTicker(spark, output or scratch_folder(spark, "ticker"))
-    _run(job, _change_feed(Archive(spark, data_dir)))
+    job.backfill(_change_feed(Archive(spark, data_dir), *_CHANGE_HEAD, "source"))
     return job.table("headlines")
 
 
@@ -86,7 +89,7 @@ def stream_answer_requests(spark: SparkSession, data_dir: str, output: str | Non
     output = output or scratch_folder(spark, "answers")
     index = StoredIndex.build(archive.articles, archive.analyzer, f"{output}/index")
     job = RequestAnswers(spark, f"{output}/stream", index)
-    _run(job, _request_feed(archive))
+    job.backfill(_request_feed(archive))
     return job.table("answers")
 
 
@@ -94,7 +97,7 @@ def stream_term_demand(spark: SparkSession, data_dir: str, output: str | None =
     """Count the requests and users of every term hour by hour, setting aside requests that arrive out of time."""
     archive = Archive(spark, data_dir)
     job = TermDemand(spark, output or scratch_folder(spark, "demand"), archive.analyzer)
-    _run(job, _request_feed(archive))
+    job.backfill(_request_feed(archive))
     return job.table("demand")
 
 
@@ -102,5 +105,5 @@ def stream_search_sessions(spark: SparkSession, data_dir: str, output: str | Non
     """Group each user's requests into sessions and count rewordings, a sign that the first results disappointed."""
     archive = Archive(spark, data_dir)
     job = SearchSessions(spark, output or scratch_folder(spark, "sessions"), archive.analyzer)
-    _run(job, _request_feed(archive))
+    job.backfill(_request_feed(archive))
     return job.table("sessions")

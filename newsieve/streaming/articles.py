@@ -11,9 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from newsieve.functions.articles import scored_text
 from newsieve.functions.text import Analyzer
-from newsieve.operators.changes import DELETE, is_valid, winning_changes
-from newsieve.operators.corpus import count_terms, term_statistics, term_totals
-from newsieve.scale.scratch import materialize
+from newsieve.operators.changes import DELETE, is_valid
+from newsieve.operators.corpus import WHOLE_CORPUS, count_terms, term_statistics, totals_with_corpus
 from newsieve.schemas import ARTICLE_COLUMNS, PARSED_LINES
 from newsieve.sources.article_json import accepted, parse_articles
 from newsieve.sources.files import Location
@@ -51,24 +50,19 @@ class TermStatistics(TableStreamJob):
 
     output_mode = "update"
 
-    # Every document also counts its length under this term, so one aggregation yields the corpus totals as well.
-    _WHOLE_CORPUS = ""
-
     def __init__(self, spark: SparkSession, folder: Location, analyzer: Analyzer):
         super().__init__(spark, folder)
         self.analyzer = analyzer
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        documents = count_terms(feed.select(scored_text().alias("text")), self.analyzer)
-        itself = F.struct(F.lit(self._WHOLE_CORPUS).alias("term"), F.col("doc_length").alias("tf"))
-        return term_totals(documents.select(F.inline(F.array_append("counts", itself))))
+        return totals_with_corpus(count_terms(feed.select(scored_text().alias("text")), self.analyzer))
 
     def revise(self, batch: DataFrame, store: TableStore) -> Mapping[str, Change]:
         return {"terms": Upsert(batch, batch.select("term"))}
 
     def statistics(self) -> DataFrame:
         """``corpus_frequency`` and ``documents`` per term, with ``corpus_documents`` and ``average_length``."""
-        terms, whole = self.table("terms"), F.col("term") == self._WHOLE_CORPUS
+        terms, whole = self.table("terms"), F.col("term") == WHOLE_CORPUS
         totals = terms.where(whole).select("documents", "corpus_frequency").toDF("corpus_documents", "total_length")
         return term_statistics(terms.where(~whole), totals)
 
@@ -77,22 +71,26 @@ class LatestArticles(TableStreamJob):
     """Follows the change feed into the tables ``articles`` and ``quarantine``.
 
     ``articles`` has the winning change of every id, whether it is ``deleted``, and the id's number of valid
-    ``changes``. Withdrawn articles stay as rows, so that a late, older version cannot bring them back.
+    ``changes``. Withdrawn articles stay as rows, so that a late, older version cannot bring them back. The
+    winners are operator state, so a batch reads no table and writes only the ids that it touches.
     """
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, folder: Location, redelivery_horizon: str | None = None):
         super().__init__(spark, folder)
         self.redelivery_horizon = redelivery_horizon
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        return delivered_once(feed, "change_id", self.redelivery_horizon)
+        changes = delivered_once(feed, "change_id", self.redelivery_horizon)
+        # An invalid change is a group of its own, and so passes through once.
+        groups = changes.groupBy("id", F.when(~is_valid(), F.col("change_id")))
+        winner = F.max_by(F.struct(*feed.columns), F.struct("changed_at", "change_id"))
+        return groups.agg(winner.alias("winner"), F.count("*").alias("changes")).select("winner.*", "changes")
 
     def revise(self, batch: DataFrame, store: TableStore) -> Mapping[str, Change]:
         deleted = F.col("op") == DELETE
         emptied = {column: F.when(~deleted, F.col(column)) for column in ARTICLE_COLUMNS if column != "id"}
-        arrived = batch.where(is_valid()).withColumns({**emptied, "deleted": deleted, "changes": F.lit(1).cast("long")})
-        affected = store.read_like("articles", arrived).join(arrived.select("id").distinct(), "id", "left_semi")
-        contenders = arrived.unionByName(affected)
-        counts = contenders.groupBy("id").agg(F.sum("changes").alias("changes"))
-        latest = materialize(winning_changes(contenders).drop("changes").join(counts, "id"))
-        return {"articles": Upsert(latest, latest.select("id")), "quarantine": Append(batch.where(~is_valid()))}
+        latest = batch.where(is_valid()).withColumns({**emptied, "deleted": deleted})
+        invalid = batch.where(~is_valid()).drop("changes")
+        return {"articles": Upsert(latest, latest.select("id")), "quarantine": Append(invalid)}

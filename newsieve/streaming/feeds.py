@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import time
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,7 +13,7 @@ from newsieve.scale.sizing import stored_bytes
 from newsieve.sources.files import Location, SharedPath
 
 _FILES_PER_CORE = 4
-_SMALL_FILE, _LARGE_FILE = 4 * 2**20, 128 * 2**20
+_LARGE_FILE = 128 * 2**20
 
 
 def _full_batch(spark: SparkSession) -> int:
@@ -37,28 +37,41 @@ def arriving_lines(spark: SparkSession, folder: Location) -> DataFrame:
 def delivered_once(feed: DataFrame, key: str, horizon: str | None) -> DataFrame:
     """Drop repeated deliveries of a row.
 
-    Keys are remembered for good unless a ``horizon`` such as ``"7 days"`` says how far the feed can lag behind
-    the order of ``arrived_at``.
+    Keys are remembered for good, in the state store on disk, unless a ``horizon`` such as ``"7 days"`` says how far
+    the feed can lag behind the order of ``arrived_at``. A job fails if the feed then lags further.
     """
     if horizon is None:
         return feed.dropDuplicates([key])
     return feed.withWatermark("arrived_at", horizon).dropDuplicates([key, "arrived_at"])
 
 
-def replay(table: DataFrame, *order: str, batches: int = 3) -> DataFrame:
-    """A stored table as a stream of at least ``batches`` batches in the given order, for backfills and trials.
+class Replay:
+    """A stored table as a feed of about ``batches`` batches or more in the given order, for backfills and trials.
 
-    A batch is at most a few files per core, so a large table simply makes more batches.
+    Each step of an iteration lets one more batch land and yields the feed. A reader that catches up in between thus
+    gets the batches in order, whatever times the file system gives their files. A batch is at most a few files per
+    core, so a large table simply makes more batches.
     """
-    spark, size = table.sparkSession, stored_bytes(table)
-    batch_files = min(size // (batches * _SMALL_FILE) + 1, _full_batch(spark))
-    files = max(batches * batch_files, size // _LARGE_FILE)
-    landing = SharedPath(spark, scratch_folder(spark, "landing"))
-    table.repartitionByRange(files, *order).write.parquet(str(landing))
-
-    # The file source goes by modification time, and the parts are named in range order.
-    parts = [name for name in landing.names() if name.startswith("part-")]
-    first_second = int(time.time()) - len(parts)
-    for second, name in enumerate(parts, first_second):
-        (landing / name).set_modified(1000 * second)
-    return arriving_rows(spark, str(landing), table.schema, batch_files)
+
+    def __init__(self, table: DataFrame, *order: Column | str, batches: int = 3):
+        spark, large_files = table.sparkSession, stored_bytes(table) // _LARGE_FILE
+        batch_files = min(max(large_files // batches, spark.sparkContext.defaultParallelism), _full_batch(spark))
+        folder = SharedPath(spark, scratch_folder(spark, "replay"))
+        self._waiting, self._landed = folder / "waiting", folder / "landed"
+        ranged = table.repartitionByRange(max(batches * batch_files, large_files), *order)
+        numbered = ranged.withColumn("replay_batch", F.floor(F.spark_partition_id() / batch_files))
+        numbered.write.partitionBy("replay_batch").parquet(str(self._waiting))
+        if not self._batches():
+            table.limit(0).write.parquet(str(self._landed / "empty"))
+        self._landed.make_folder()
+        self._feed = spark.readStream.schema(table.schema).parquet(f"{self._landed}/*")
+
+    def _batches(self) -> dict[int, SharedPath]:
+        return {int(str(path).rpartition("=")[2]): path for path in self._waiting.glob("replay_batch=*")}
+
+    def __iter__(self) -> Iterator[DataFrame]:
+        if self._landed.names():
+            yield self._feed
+        for number, batch in sorted(self._batches().items()):
+            batch.move_to(self._landed / str(number))
+            yield self._feed

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
 from itertools import cycle
@@ -13,24 +13,27 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from newsieve.scale.scratch import materialize, scratch_scope
+from newsieve.scale.scratch import materialize, scratch_scope, session_settings
 from newsieve.sources.files import Location
 from newsieve.sources.store import Change, TableStore
 
-_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+_STATE = "spark.sql.streaming.stateStore"
+# Operator state is kept in RocksDB and not on the heap, and a batch saves only its changes to it.
+_STATE_DEFAULTS = {
+    f"{_STATE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
+}
 _starting = Lock()
 
 
-@contextmanager
-def _shuffle_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
-    """Change the setting just while a query starts; the query keeps its own copy."""
-    with _starting:
-        usual = spark.conf.get(_PARTITIONS_SETTING)
-        spark.conf.set(_PARTITIONS_SETTING, partitions or usual)
-        try:
-            yield
-        finally:
-            spark.conf.set(_PARTITIONS_SETTING, usual)
+class LateRowsError(RuntimeError):
+    """A feed lagged behind its order of arrival by more than a job was told to allow for."""
+
+
+def _fail_on_dropped_rows(query: StreamingQuery) -> None:
+    operators = (operator for progress in query.recentProgress for operator in progress.stateOperators)
+    if dropped := sum(operator.numRowsDroppedByWatermark for operator in operators):
+        raise LateRowsError(f"{dropped} rows came later than the horizon and were not processed")
 
 
 class StreamJob(ABC):
@@ -44,31 +47,43 @@ class StreamJob(ABC):
     def start(self, feed: DataFrame, **trigger: Any) -> list[StreamingQuery]:
         """Follow a streaming DataFrame; ``trigger`` is passed to ``DataStreamWriter.trigger``."""
 
+    @contextmanager
+    def _running(self, feed: DataFrame, settings: Mapping[str, str], **trigger: Any) -> Iterator[list[StreamingQuery]]:
+        """The settings change just while the queries start, which keep their own copy."""
+        defaults = {name: self.spark.conf.get(name, value) for name, value in _STATE_DEFAULTS.items()}
+        with _starting, session_settings(self.spark, defaults | settings):
+            queries = self.start(feed, **trigger)
+        try:
+            yield queries
+        finally:
+            for query in queries:
+                query.stop()
+
     def catch_up(self, feed: DataFrame, state_partitions: int | None = None) -> None:
         """Process everything that has arrived, in as many batches as the source makes of it, and stop.
 
         A job's first start divides its state for good, by default into the session's shuffle partitions. Each of
         them costs time in every batch, so a one-off run is quicker with about one of ``state_partitions`` per core.
         """
-        with _shuffle_partitions(self.spark, state_partitions):
-            queries = self.start(feed, availableNow=True)
-        try:
+        settings = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
+        with self._running(feed, settings | {f"{_STATE}.unloadOnCommit": "true"}, availableNow=True) as queries:
             for query in queries:
                 query.awaitTermination()
-        finally:
-            for query in queries:
-                query.stop()
+                _fail_on_dropped_rows(query)
+
+    def backfill(self, replay: Iterable[DataFrame]) -> None:
+        """Catch up with every step of a replayed table in turn."""
+        for feed in replay:
+            self.catch_up(feed, state_partitions=self.spark.sparkContext.defaultParallelism)
 
     def keep_up(self, feed: DataFrame, interval: str) -> None:
         """Process a batch every ``interval`` until one of the job's queries fails or is stopped."""
-        queries = self.start(feed, processingTime=interval)
-        try:
+        with self._running(feed, {}, processingTime=interval) as queries:
             for query in cycle(queries):
-                if query.awaitTermination(timeout=1):
+                stopped = query.awaitTermination(timeout=1)
+                _fail_on_dropped_rows(query)
+                if stopped:
                     return
-        finally:
-            for query in queries:
-                query.stop()
 
 
 class TableStreamJob(StreamJob):

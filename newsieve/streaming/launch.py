@@ -24,13 +24,13 @@ from newsieve.streaming.ticker import HeadlineTicker
 STREAM_JOBS = {
     "ingest": (ArticleIngest, None, []),
     "term-statistics": (TermStatistics, schemas.ARTICLES, ["analyzer"]),
-    "latest-articles": (LatestArticles, schemas.ARTICLE_CHANGES, []),
+    "latest-articles": (LatestArticles, schemas.ARTICLE_CHANGES, ["redelivery_horizon"]),
     "alerts": (QueryAlerts, schemas.ARTICLE_CHANGES, ["queries", "analyzer"]),
     "top-results": (TopResults, schemas.ARTICLE_CHANGES, ["queries", "analyzer", "statistics"]),
-    "ticker": (HeadlineTicker, schemas.ARTICLE_CHANGES, []),
-    "answers": (RequestAnswers, schemas.SEARCH_LOG, ["index"]),
-    "demand": (TermDemand, schemas.SEARCH_LOG, ["analyzer"]),
-    "sessions": (SearchSessions, schemas.SEARCH_LOG, ["analyzer"]),
+    "ticker": (HeadlineTicker, schemas.ARTICLE_CHANGES, ["redelivery_horizon"]),
+    "answers": (RequestAnswers, schemas.SEARCH_LOG, ["index", "redelivery_horizon"]),
+    "demand": (TermDemand, schemas.SEARCH_LOG, ["analyzer", "redelivery_horizon"]),
+    "sessions": (SearchSessions, schemas.SEARCH_LOG, ["analyzer", "redelivery_horizon"]),
 }
 
 
@@ -46,6 +46,7 @@ class SideInputs:
     stopwords: Location | None = None
     query_file: Location | None = None
     index_folder: Location | None = None
+    redelivery_horizon: str | None = None
 
     @cached_property
     def index(self) -> StoredIndex:

@@ -19,7 +19,7 @@ from newsieve.scale.joins import lookup
 from newsieve.scale.scratch import materialize
 from newsieve.schemas import SEARCH_LOG
 from newsieve.sources.files import Location
-from newsieve.sources.store import Append, Change, TableStore, Upsert
+from newsieve.sources.store import Append, Change, Replace, TableStore, Upsert
 from newsieve.streaming.feeds import delivered_once
 from newsieve.streaming.job import TableStreamJob
 
@@ -27,8 +27,8 @@ from newsieve.streaming.job import TableStreamJob
 class RequestAnswers(TableStreamJob):
     """Appends to ``answers`` the number of hits and the best documents of every request, from a fixed index.
 
-    Requests with the same terms get the same answer, so each set of terms is scored once and then served from the
-    table ``cache``.
+    Requests with the same terms get the same answer, so a batch scores each set of terms once at most. The table
+    ``cache`` hands the answers of one batch on to the next, which keeps popular ones for good without growing.
     """
 
     def __init__(
@@ -49,19 +49,20 @@ class RequestAnswers(TableStreamJob):
         return requests.select("request_id", query_key(self.index.analyzer).alias("query_key"))
 
     def revise(self, batch: DataFrame, store: TableStore) -> Mapping[str, Change]:
-        keys = batch.select("query_key").where(F.col("query_key") != "").distinct()
+        keys = materialize(batch.select("query_key").where(F.col("query_key") != "").distinct())
         fresh = self._answer(as_queries(keys.join(store.read_like("cache", keys), "query_key", "left_anti")))
-        known = fresh.unionByName(store.read_like("cache", fresh))
+        known = materialize(fresh.unionByName(store.read_like("cache", fresh).join(keys, "query_key", "left_semi")))
         answered = lookup(batch, known, "query_key", "left", salt_by="request_id").fillna(0, "hits")
         doc_ids = F.coalesce("doc_ids", F.array().cast(fresh.schema["doc_ids"].dataType)).alias("doc_ids")
-        return {"cache": Append(fresh), "answers": Append(answered.select("request_id", "hits", doc_ids, "best_score"))}
+        answers = answered.select("request_id", "hits", doc_ids, "best_score")
+        return {"cache": Replace(known), "answers": Append(answers)}
 
     def _answer(self, queries: DataFrame) -> DataFrame:
         best = self.index.scorer(queries).top_hits_with_total(self.limit)
         answers = best.groupBy("query_id", F.col("total_hits").alias("hits")).agg(
             collect_in_order("rank", self.index.key).alias("doc_ids"), F.min_by("score", "rank").alias("best_score")
         )
-        return materialize(answers.join(queries, "query_id").select("query_key", "hits", "doc_ids", "best_score"))
+        return answers.join(queries, "query_id").select("query_key", "hits", "doc_ids", "best_score")
 
 
 def _on_time() -> Column:
@@ -70,20 +71,19 @@ def _on_time() -> Column:
 
 
 class TermDemand(TableStreamJob):
-    """Keeps in ``demand`` the requests and the exact number of users per hour and term, for a log in arrival order.
+    """Keeps in ``demand`` the requests and the exact number of users per hour and term.
 
     A request whose time is missing or more than an hour from its arrival goes to :meth:`set_aside` instead.
     """
 
     output_mode = "update"
 
-    # A counted request lies at most two hours before any earlier one, and its hour begins at most one before that.
-    # A longer watermark therefore frees state without ever dropping a row.
-    _WATERMARK = "4 hours"
-
-    def __init__(self, spark: SparkSession, folder: Location, analyzer: Analyzer):
+    def __init__(
+        self, spark: SparkSession, folder: Location, analyzer: Analyzer, redelivery_horizon: str | None = None
+    ):
         super().__init__(spark, folder)
         self.analyzer = analyzer
+        self.redelivery_horizon = redelivery_horizon
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         terms = feed.where(_on_time()).select(
@@ -94,7 +94,10 @@ class TermDemand(TableStreamJob):
         )
         # Streams have no distinct count. Each request and each user is made a row of its own and counted once.
         parties = terms.unpivot(["hour_start", "term"], ["request_id", "user_id"], "role", "party").dropna()
-        once = parties.withWatermark("hour_start", self._WATERMARK).dropDuplicates()
+        if self.redelivery_horizon:
+            # A counted request lies at most two hours before any earlier one, and its hour begins at most one before.
+            parties = parties.withWatermark("hour_start", f"{self.redelivery_horizon} 4 hours")
+        once = parties.dropDuplicates()
         is_user = F.col("role") == "user_id"
         return once.groupBy("hour_start", "term").agg(
             F.count_if(~is_user).alias("requests"), F.count_if(is_user).alias("users")
@@ -104,8 +107,9 @@ class TermDemand(TableStreamJob):
         return {"demand": Upsert(batch, batch.select("hour_start", "term"))}
 
     def start(self, feed: DataFrame, **trigger: Any) -> list[StreamingQuery]:
-        late = delivered_once(feed.where(~_on_time()), "request_id", self._WATERMARK).writeStream.trigger(**trigger)
-        side = late.start(f"{self.folder}/set_aside", "parquet", checkpointLocation=f"{self.folder}/_side_progress")
+        late = delivered_once(feed.where(~_on_time()), "request_id", self.redelivery_horizon)
+        writer = late.writeStream.trigger(**trigger)
+        side = writer.start(f"{self.folder}/set_aside", "parquet", checkpointLocation=f"{self.folder}/_side_progress")
         return [side, *super().start(feed, **trigger)]
 
     def set_aside(self) -> DataFrame:

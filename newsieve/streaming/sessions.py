@@ -66,11 +66,39 @@ def _sessions(slots: DataFrame, gap_micros: int) -> DataFrame:
     )
 
 
+def _overlapping(pieces: DataFrame) -> DataFrame:
+    """Number each user's pieces of sessions so that those which overlap in time share a ``session``."""
+    in_time = Window.partitionBy("user_id").orderBy("session_start")
+    reach = F.max("session_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    opened = pieces.withColumn("opens", F.col("session_start") > reach)
+    return opened.withColumn("session", F.count_if("opens").over(in_time))
+
+
+def _revised_sessions(stored: DataFrame, before: DataFrame, after: DataFrame) -> Upsert:
+    """Bring ``stored`` sessions up to date, given the sessions of some slots ``before`` and ``after`` new requests.
+
+    New requests never split a session. So whatever overlaps becomes one, and its counts change by the difference.
+    """
+    undone = before.withColumns({count: -F.col(count) for count in ("requests", "rewordings")})
+    local = after.unionByName(undone).withColumn("local", F.lit(True))
+    pieces = _overlapping(local.unionByName(stored.withColumn("local", F.lit(False))))
+    touched = F.bool_or("local").over(Window.partitionBy("user_id", "session"))
+    pieces = materialize(pieces.withColumn("touched", touched).where("touched"))
+    merged = pieces.groupBy("user_id", "session").agg(
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+        F.sum("requests").alias("requests"),
+        F.sum("rewordings").alias("rewordings"),
+    )
+    return Upsert(merged.drop("session"), pieces.where("NOT local").select("user_id", "session_end"))
+
+
 class SearchSessions(TableStreamJob):
     """Keeps in ``sessions`` every user's sessions, open ones included, with their requests and rewordings.
 
     A pause of more than ``gap_minutes`` ends a session. A rewording is a request whose terms overlap but do not
-    equal those of the request before. A batch recomputes only the slots and the users that it touches.
+    equal those of the request before. A batch recomputes only the slots that it touches, and reads the stored tables
+    only as far back as its oldest request.
     """
 
     def __init__(
@@ -93,14 +121,22 @@ class SearchSessions(TableStreamJob):
         return known.select("user_id", slot.alias("slot"), "requested_at", "request_id", terms.alias("terms"))
 
     def revise(self, batch: DataFrame, store: TableStore) -> Mapping[str, Change]:
-        # The plain bound lets the scan skip the files of earlier days.
-        recent = store.read_like("requests", batch).where(F.col("slot") >= batch.agg(F.min("slot")).first()[0])
-        earlier = recent.join(batch.select(*_SLOT).distinct(), _SLOT, "left_semi")
+        first_slot = F.lit(batch.agg(F.min("slot")).first()[0]).cast("long") - 1
+
+        def stored_in(wanted: DataFrame, table: str, like: DataFrame) -> DataFrame:
+            # The plain bound lets the scan skip the files of earlier days.
+            return store.read_like(table, like).where(F.col("slot") >= first_slot).join(wanted, _SLOT, "left_semi")
+
+        earlier = stored_in(batch.select(*_SLOT).distinct(), "requests", batch)
         slots = materialize(_summarise_slots(batch.unionByName(earlier)))
-        users = slots.select("user_id").distinct()
-        untouched = store.read_like("slots", slots).join(users, "user_id", "left_semi").join(slots, _SLOT, "left_anti")
+        # A request's neighbours in its session lie in its own slot or in one next to it.
+        around = slots.select("user_id", F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1)).alias("slot"))
+        before = materialize(stored_in(around, "slots", slots))
+        after = _sessions(slots.unionByName(before.join(slots, _SLOT, "left_anti")), self.gap_micros)
+        since = F.timestamp_micros(first_slot * self.gap_micros)
+        recent = store.read_like("sessions", after).where(F.col("session_end") >= since)
         return {
             "requests": Append(batch),
             "slots": Upsert(slots, slots.select(*_SLOT)),
-            "sessions": Upsert(_sessions(slots.unionByName(untouched), self.gap_micros), users),
+            "sessions": _revised_sessions(recent, _sessions(before, self.gap_micros), after),
         }

@@ -3,21 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newsieve.functions.text import Analyzer
 from newsieve.functions.weighting import dph
-from newsieve.operators.changes import change_texts, is_upsert, newer_than, winning_changes
+from newsieve.operators.changes import UPSERT, change_texts, is_upsert
 from newsieve.operators.corpus import count_terms, postings_of
 from newsieve.operators.queries import listed_terms, query_terms
 from newsieve.operators.scoring import Scorer, hit_order
 from newsieve.operators.search import RESULTS_PER_QUERY
-from newsieve.scale.joins import lookup
+from newsieve.scale.joins import broadcast_if_small, lookup
 from newsieve.scale.ordering import top_per_group
-from newsieve.scale.scratch import materialize
-from newsieve.scale.sizing import spread
+from newsieve.scale.scratch import materialize, materialize_counting
 from newsieve.sources.files import Location
 from newsieve.sources.store import Append, Change, Replace, TableStore, Upsert
 from newsieve.streaming.job import TableStreamJob
@@ -30,35 +30,59 @@ class _StandingQueries(TableStreamJob):
         self.analyzer = analyzer
         self._vocabulary = listed_terms(queries)
 
-    def prepare(self, feed: DataFrame) -> DataFrame:
-        return change_texts(feed)
-
-    def _postings(self, changes: DataFrame, *carry: str) -> DataFrame:
-        texts = spread(changes.where(is_upsert()).select("id", "change_id", "text", *carry))
-        return postings_of(materialize(count_terms(texts, self.analyzer, self._vocabulary)))
+    def _counted(self, changes: DataFrame) -> DataFrame:
+        return count_terms(change_texts(changes), self.analyzer, self._vocabulary)
 
 
 class QueryAlerts(_StandingQueries):
-    """Appends to ``alerts``, once per query and article, the first arriving version that holds all its terms."""
+    """Appends to ``alerts``, once per query and article, the first arriving version that holds all its terms.
+
+    Which alerts were raised before is operator state, so a batch reads no table.
+    """
+
+    output_mode = "update"
+
+    @cached_property
+    def _by_term(self) -> DataFrame:
+        """The queries, each under its longest term, which is likely to be its rarest."""
+        longest = F.array_max(F.transform("terms", lambda term: F.struct(F.length(term), term.alias("term"))))
+        return materialize(self.queries.select("query_id", "terms", longest["term"].alias("term")))
+
+    def prepare(self, feed: DataFrame) -> DataFrame:
+        versions = self._counted(feed.where(is_upsert())).withColumn("held", F.col("counts.term"))
+        offers = versions.withColumn("term", F.explode_outer("held")).join(broadcast_if_small(self._by_term), "term")
+        matches = offers.where(F.size(F.array_except("terms", "held")) == 0).withColumn("batch", F.current_timestamp())
+        return matches.groupBy("query_id", "id").agg(
+            F.min(F.struct("arrived_at", "change_id", "title")).alias("first"),
+            (F.min("batch") == F.max("batch")).alias("new"),
+        )
 
     def revise(self, batch: DataFrame, store: TableStore) -> Mapping[str, Change]:
-        version = ["id", "change_id", "arrived_at", "title"]
-        postings = self._postings(batch.dropDuplicates(["change_id"]), "arrived_at", "title")
-        terms = query_terms(self.queries.withColumn("needed", F.size(F.array_distinct("terms"))), "needed")
-        held = lookup(postings, terms, "term", salt_by="change_id").groupBy("query_id", "needed", *version).count()
-        matches = held.where(F.col("count") == F.col("needed"))
-        firsts = top_per_group(matches, ["query_id", "id"], [F.asc("arrived_at"), F.asc("change_id")], 1)
-        alerts = firsts.select("query_id", *version)
-        return {"alerts": Append(alerts.join(store.read_like("alerts", alerts), ["query_id", "id"], "left_anti"))}
+        alerts = batch.where("new").select("query_id", "id", "first.change_id", "first.arrived_at", "first.title")
+        return {"alerts": Append(alerts)}
+
+
+def _leaders(contenders: DataFrame, depth: int) -> DataFrame:
+    """The best hits per query as far as they are certain, with their ``rank``.
+
+    A row without an ``id`` marks where a list was once cut. Hits below it may be missing, so the list ends there.
+    """
+    ranked = top_per_group(contenders, ["query_id"], hit_order(tie="change_id"), depth + 1)
+    marked = ranked.withColumn("id", F.when(F.col("rank") <= depth, F.col("id")))
+    cut = F.min(F.when(F.isnull("id"), F.col("rank"))).over(Window.partitionBy("query_id"))
+    return marked.withColumn("cut", cut).where(F.isnull("cut") | (F.col("rank") <= F.col("cut"))).drop("cut")
 
 
 class TopResults(_StandingQueries):
     """Keeps in ``rankings`` the best live articles of the feed for every query.
 
-    Scores use ``statistics`` that are frozen with the first batch, so an article is scored once per version. All
-    hits are kept, and when a result is withdrawn or revised the next best moves up.
+    Scores use ``statistics`` that are frozen with the first batch, and each article's winning version is operator
+    state. When a result is withdrawn or revised, the next best of the query's ``reserve`` moves up. Only a query that
+    has used up its reserve looks through its stored hits again.
     """
 
+    output_mode = "update"
+
     def __init__(
         self,
         spark: SparkSession,
@@ -67,32 +91,39 @@ class TopResults(_StandingQueries):
         analyzer: Analyzer,
         statistics: DataFrame,
         limit: int = RESULTS_PER_QUERY,
+        reserve: int = 200,
     ):
         super().__init__(spark, folder, queries, analyzer)
         self.statistics = statistics
         self.limit = limit
+        self.reserve = reserve
+
+    def prepare(self, feed: DataFrame) -> DataFrame:
+        winner = F.max_by(F.struct("change_id", "op", "doc_length", "counts"), F.struct("changed_at", "change_id"))
+        return self._counted(feed).groupBy("id").agg(winner.alias("winner")).select("id", "winner.*")
 
     def revise(self, batch: DataFrame, store: TableStore) -> Mapping[str, Change]:
         if "terms" not in store:
             terms = lookup(query_terms(self.queries), materialize(self.statistics), "term", "left", salt_by="query_id")
             store.commit({"terms": Replace(terms)})
-        winners = winning_changes(batch)
-        fresh = materialize(newer_than(winners, store.read_like("applied", winners)))
-        ids = fresh.select("id")
-
+        ids, postings = batch.select("id"), postings_of(batch.where(F.col("op") == UPSERT))
         known_terms_only = F.when(F.col("corpus_frequency") > 0, dph())
-        scorer = Scorer(self._postings(fresh), store.read("terms"), known_terms_only, document="change_id")
+        scorer = Scorer(postings, store.read("terms"), known_terms_only, document="change_id")
         hits = materialize(scorer.hits(carry=["id"]).select("query_id", "id", "change_id", "score"))
 
-        # Only a query that lost one of its results has to look through its stored hits again.
-        leaders = store.read_like("rankings", hits).select(hits.columns)
-        shaken = materialize(leaders.join(ids, "id", "left_semi").select("query_id").distinct())
-        reserves = lookup(store.read_like("hits", hits), shaken, "query_id", "left_semi", salt_by="id")
-        steady = leaders.join(shaken, "query_id", "left_anti")
-        contenders = hits.unionByName(steady).unionByName(reserves.join(ids, "id", "left_anti"))
-        ranked = top_per_group(contenders, ["query_id"], hit_order(tie="change_id"), self.limit)
+        def with_batch(table: str) -> DataFrame:
+            return hits.unionByName(store.read_like(table, hits).join(ids, "id", "left_anti"))
+
+        shown, depth = F.col("rank") <= self.limit, self.limit + self.reserve
+        used_up = shown & F.isnull("id")
+        leaders, (short,) = materialize_counting(_leaders(with_batch("leaders"), depth), used_up)
+        if short:
+            refilled = leaders.where(used_up).select("query_id")
+            own_hits = lookup(with_batch("hits"), refilled, "query_id", "left_semi", salt_by="id")
+            steady = leaders.join(refilled, "query_id", "left_anti")
+            leaders = materialize(steady.unionByName(_leaders(own_hits, depth)))
         return {
-            "applied": Upsert(fresh.select("id", "changed_at", "change_id"), ids),
             "hits": Upsert(hits, ids),
-            "rankings": Replace(ranked.select("query_id", "rank", "id", "change_id", "score")),
+            "leaders": Replace(leaders.drop("rank")),
+            "rankings": Replace(leaders.where(shown).select("query_id", "rank", "id", "change_id", "score")),
         }

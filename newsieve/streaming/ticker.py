@@ -3,28 +3,33 @@
 Whether a headline is shown depends on those shown before it, yet a busy outlet is not handed to a single task. Its
 headlines are cut into runs that are folded in parallel, each from a guess of the ticker at its start. A ticker only
 remembers its last few titles, so replaying a short lead-in nearly always guesses right. Every guess is then checked
-against the true end of the run before, and runs that began wrongly are folded again. The result is exact.
+against the end of the run before. If any is wrong, each run is given the last titles shown by all runs before it, and
+those whose start changes are folded again. One such round carries a ticker across any number of suppressed headlines.
+The result is exact.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import count
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newsieve.functions.arrays import collect_in_order
 from newsieve.functions.distance import redundant
 from newsieve.operators.changes import is_upsert
 from newsieve.scale.joins import lookup
-from newsieve.scale.ordering import number_rows
+from newsieve.scale.ordering import number_rows, top_per_group
 from newsieve.scale.scratch import materialize
 from newsieve.scale.sizing import spread_by
 from newsieve.sources.files import Location
 from newsieve.sources.store import Append, Change, TableStore, Upsert
 from newsieve.streaming.feeds import delivered_once
-from newsieve.streaming.job import TableStreamJob
+from newsieve.streaming.job import LateRowsError, TableStreamJob
+
+_RUN = ["source", "run"]
 
 
 @dataclass(frozen=True)
@@ -83,20 +88,33 @@ class Ticker:
         own_headlines = F.filter("all", lambda headline: headline["turn"] > start)
         return runs.withColumns({"headlines": own_headlines, "before": before})
 
+    def _implied_starts(self, runs: DataFrame) -> DataFrame:
+        """``(source, run, start)``: the recent titles at each run if the runs before it do show what they show now."""
+        along = Window.partitionBy("source").orderBy("run")
+        news = F.when(F.col("run") == 0, F.col("after")).otherwise(F.slice("after", 1, F.size("shown")))
+        showing = runs.select("source", "run", news.alias("news")).where(F.size("news") > 0)
+        latest = F.flatten(F.reverse(F.collect_list("news").over(along.rowsBetween(1 - self.memory, 0))))
+        states = showing.select("source", "run", F.slice(latest, 1, self.memory).alias("state"))
+        start = F.last("state", ignorenulls=True).over(along.rowsBetween(Window.unboundedPreceding, -1))
+        return runs.join(states, _RUN, "left").select(*_RUN, "before", start.alias("start"))
+
     def _settle(self, guessed: DataFrame) -> DataFrame:
         """Fold the runs until each begins where the one before ends. An outlet's first run is never a guess."""
-        runs = materialize(self._folded(guessed))
-        while True:
+        runs = first_folds = materialize(self._folded(guessed))
+        folds = first_folds.drop("headlines").withColumn("attempt", F.lit(0))
+        for attempt in count(1):
             ends = runs.select("source", (F.col("run") + 1).alias("run"), F.col("after").alias("actual"))
-            wrong = runs.join(ends, ["source", "run"]).where(F.col("before") != F.col("actual"))
-            if wrong.isEmpty():
+            if runs.join(ends, _RUN).where(F.col("before") != F.col("actual")).isEmpty():
                 return runs
-            redone = self._folded(spread_by(wrong.withColumn("before", F.col("actual")), "source", "run"))
-            runs = materialize(runs.join(wrong, ["source", "run"], "left_anti").unionByName(redone))
+            wrong = self._implied_starts(runs).where("before != start").select(*_RUN, F.col("start").alias("before"))
+            again = spread_by(wrong.join(first_folds.select(*_RUN, "headlines"), _RUN), *_RUN)
+            redone = materialize(self._folded(again).drop("headlines"))
+            folds = folds.unionByName(redone.withColumn("attempt", F.lit(attempt)))
+            runs = top_per_group(folds, _RUN, [F.desc("attempt")], 1)
 
 
 class HeadlineTicker(TableStreamJob):
-    """Appends to ``headlines`` the upserts that each outlet's ticker shows, for a feed in order of arrival."""
+    """Appends to ``headlines`` the upserts that each outlet's ticker shows. It fails on a feed out of order."""
 
     def __init__(
         self, spark: SparkSession, folder: Location, ticker: Ticker | None = None, redelivery_horizon: str | None = None
@@ -111,6 +129,12 @@ class HeadlineTicker(TableStreamJob):
         return delivered_once(headlines, "change_id", self.redelivery_horizon)
 
     def revise(self, batch: DataFrame, store: TableStore) -> Mapping[str, Change]:
-        shape = batch.select("source", F.lit(0).cast("long").alias("items"), F.array("title").alias("recent"))
-        shown, tickers = self.ticker.advance(batch, store.read_like("tickers", shape))
-        return {"headlines": Append(shown), "tickers": Upsert(tickers, tickers.select("source"))}
+        arrival = F.struct("arrived_at", "change_id")
+        spans = materialize(batch.groupBy("source").agg(F.min(arrival).alias("first"), F.max(arrival).alias("last")))
+        shape = spans.select("source", F.lit(0).cast("long").alias("items"), F.array("source").alias("recent"), "last")
+        before = store.read_like("tickers", shape)
+        if not spans.drop("last").join(before, "source").where("first < last").isEmpty():
+            raise LateRowsError("a headline came after later ones of its outlet had been shown")
+        shown, tickers = self.ticker.advance(batch, before.drop("last"))
+        after = tickers.join(spans.drop("first"), "source")
+        return {"headlines": Append(shown), "tickers": Upsert(after, spans.select("source"))}

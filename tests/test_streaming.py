@@ -3,23 +3,30 @@
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
+from string import ascii_lowercase
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from newsieve import Archive
+from newsieve import Analyzer, Archive, StoredIndex
 from newsieve.cli import main
 from newsieve.plans import streams
+from newsieve.plans.setup import file_search
+from newsieve.scale.scratch import materialize
 from newsieve.sources.article_json import line_summaries
 from newsieve.sources.store import TableStore
 from newsieve.streaming.articles import ArticleIngest, LatestArticles
-from newsieve.streaming.feeds import arriving_lines, replay
-from newsieve.streaming.requests import TermDemand
-from newsieve.streaming.ticker import Ticker
+from newsieve.streaming.feeds import Replay, arriving_lines
+from newsieve.streaming.job import LateRowsError
+from newsieve.streaming.requests import RequestAnswers, TermDemand
+from newsieve.streaming.sessions import SearchSessions
+from newsieve.streaming.standing_queries import QueryAlerts, TopResults
+from newsieve.streaming.ticker import HeadlineTicker, Ticker
 from tests.awkward_archive import NEW_YEAR, SCHEMAS
 from tests.brute_force import streams as expected
-from tests.support import assert_rows, write_parquet
+from tests.support import assert_rows, measured_work, write_parquet
 
 IN_ANY_ORDER = [
     "stream_term_statistics",
@@ -27,8 +34,9 @@ IN_ANY_ORDER = [
     "stream_top_results",
     "stream_answer_requests",
     "stream_search_sessions",
+    "stream_term_demand",
 ]
-IN_ARRIVAL_ORDER = ["stream_query_alerts", "stream_headline_ticker", "stream_term_demand"]
+IN_ARRIVAL_ORDER = ["stream_query_alerts", "stream_headline_ticker"]
 
 
 @pytest.fixture
@@ -43,10 +51,10 @@ def test_a_crash_after_the_tables_were_committed_doubles_nothing(spark, awkward,
 
     def one_feed(table, *order):
         if not feeds and name in IN_ARRIVAL_ORDER:
-            feeds.append(replay(table, *order, batches=4))
+            feeds.append(Replay(table, *order, batches=4))
         elif not feeds:
             # Random places also put the repeated deliveries of a row into different batches.
-            feeds.append(replay(table.withColumn("place", F.rand(1)), "place").drop("place"))
+            feeds.append(Replay(table, F.rand(1)))
         return feeds[0]
 
     def commit_then_crash(store, changes, **properties):
@@ -54,7 +62,7 @@ def test_a_crash_after_the_tables_were_committed_doubles_nothing(spark, awkward,
         if properties.get("batch") == 1:
             raise OSError("power cut")
 
-    monkeypatch.setattr(streams, "replay", one_feed)
+    monkeypatch.setattr(streams, "Replay", one_feed)
     monkeypatch.setattr(TableStore, "commit", commit_then_crash)
     report = getattr(streams, name)
     with pytest.raises(StreamingQueryException, match="power cut"):
@@ -119,7 +127,7 @@ def test_a_standing_job_picks_up_new_files_until_it_is_stopped(spark, tmp_path):
 
 def test_latest_articles_are_whole_and_invalid_changes_are_quarantined(spark, awkward, tmp_path):
     job = LatestArticles(spark, tmp_path, redelivery_horizon="1 day")
-    job.catch_up(replay(Archive(spark, awkward.folder).article_changes, "arrived_at", batches=2))
+    job.backfill(Replay(Archive(spark, awkward.folder).article_changes, "arrived_at", batches=2))
 
     live = [(c["id"], c["contents"]) for c in awkward.winners.values() if c["op"] == "upsert"]
     assert_rows(job.table("articles").where("NOT deleted").select("id", "contents"), live)
@@ -130,7 +138,7 @@ def test_latest_articles_are_whole_and_invalid_changes_are_quarantined(spark, aw
 def test_requests_out_of_time_go_to_the_side_table(spark, awkward, tmp_path):
     archive = Archive(spark, awkward.folder)
     job = TermDemand(spark, tmp_path, archive.analyzer)
-    job.catch_up(replay(archive.search_log, "arrived_at", batches=8))
+    job.backfill(Replay(archive.search_log, "arrived_at", batches=8))
 
     late = [(request["request_id"],) for request in awkward.requests if not expected.on_time(request)]
     assert_rows(job.set_aside().select("request_id"), late)
@@ -150,3 +158,68 @@ def test_the_ticker_is_exact_even_when_its_guesses_are_wrong(stored):
     truth = expected.ticker(changes, memory=3)
     assert_rows(shown, truth)
     assert_rows(state, [("Courier", len(truth), [title for *_, title in truth[:-4:-1]])])
+
+
+@pytest.mark.parametrize("copies", [800, 50_000])
+def test_a_live_story_takes_the_ticker_one_repair_however_long_it_runs(stored, monkeypatch, copies):
+    rng, tables = random.Random(17), []
+    titles = ["".join(rng.choices(ascii_lowercase, k=20)) for _ in range(10)]
+    titles += [f"Election night live, update {no}" for no in range(copies)] + titles[:2]
+    rows = [("Courier", NEW_YEAR, no, title) for no, title in enumerate(titles)]
+    headlines = stored(rows, "source string, arrived_at timestamp, change_id long, title string")
+    monkeypatch.setattr("newsieve.streaming.ticker.materialize", lambda runs: tables.append(runs) or materialize(runs))
+
+    shown, _ = Ticker().advance(headlines, stored([], "source string, items long, recent array<string>"))
+    # Showing the story pushes the first title off the ticker, and showing that again pushes off the second.
+    expected_ids = [*range(11), copies + 10, copies + 11]
+    assert_rows(shown, [("Courier", item, no, titles[no]) for item, no in enumerate(expected_ids, 1)])
+    assert len(tables) == 2
+
+
+def test_a_feed_later_than_a_job_allows_stops_it(spark, awkward, tmp_path):
+    changes = Archive(spark, awkward.folder).article_changes
+    with pytest.raises(StreamingQueryException, match="after later ones"):
+        HeadlineTicker(spark, tmp_path / "ticker").backfill(Replay(changes, F.desc("arrived_at"), batches=2))
+    with pytest.raises(LateRowsError, match="horizon"):
+        LatestArticles(spark, tmp_path / "latest", "1 second").backfill(Replay(changes, F.desc("arrived_at")))
+
+
+def test_rankings_are_refilled_when_the_reserve_is_used_up(spark, awkward, tmp_path):
+    archive = Archive(spark, awkward.folder)
+    search = file_search(archive, carry=())
+    job = TopResults(spark, tmp_path, search.queries, archive.analyzer, search.corpus.statistics, limit=2, reserve=0)
+    job.backfill(Replay(archive.article_changes, "changed_at"))
+    assert_rows(job.table("rankings"), [row for row in expected.stream_top_results(awkward) if row[1] <= 2])
+
+
+@pytest.mark.parametrize("kind", [LatestArticles, QueryAlerts, TopResults, RequestAnswers, SearchSessions])
+def test_the_rows_that_a_batch_reads_do_not_grow_with_history(spark, awkward, tmp_path, monkeypatch, kind):
+    """A quiet day costs as much after a day with 3,000 new articles or requests as it did before."""
+    archive, rows_read, commit = Archive(spark, awkward.folder), [], kind._commit
+    search = file_search(archive, carry=())
+    job = {
+        LatestArticles: lambda: kind(spark, tmp_path),
+        QueryAlerts: lambda: kind(spark, tmp_path, search.queries, archive.analyzer),
+        TopResults: lambda: kind(spark, tmp_path, search.queries, archive.analyzer, search.corpus.statistics, 5, 5),
+        RequestAnswers: lambda: kind(spark, tmp_path, StoredIndex.build(archive.articles, Analyzer(), tmp_path / "ix")),
+        SearchSessions: lambda: kind(spark, tmp_path, archive.analyzer),
+    }[kind]()
+
+    def measured_commit(*arguments):
+        with measured_work(spark) as work:
+            commit(*arguments)
+        rows_read.append(work.rows_read)
+
+    def event(no, at):
+        change = {"change_id": no, "op": "upsert", "changed_at": at, "id": f"n{no}", "title": "Harbour ferries"}
+        return change | {"request_id": no, "user_id": no % 1000, "requested_at": at, "query_text": f"ferry x{no}"}
+
+    monkeypatch.setattr(kind, "_commit", measured_commit)
+    schema = SCHEMAS["search_log" if kind in (RequestAnswers, SearchSessions) else "article_changes"]
+    (landing := tmp_path / "landing").mkdir()
+    for day, events in enumerate([40, 40, 3000, 40]):
+        times = enumerate((NEW_YEAR + timedelta(days=day + no / events / 2) for no in range(events)), 10_000 * day)
+        write_parquet(landing / f"{day}.parquet", [event(no, at) | {"arrived_at": at} for no, at in times], schema)
+        job.catch_up(spark.readStream.schema(schema).parquet(str(landing)), state_partitions=1)
+    assert 40 <= rows_read[3] <= 1.2 * rows_read[1]
+    assert any((tmp_path / "_progress" / "state").rglob("*.changelog"))
