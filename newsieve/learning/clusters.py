@@ -7,6 +7,7 @@ hashing nor cutting.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,25 +15,32 @@ from pyspark.sql import functions as F
 from newsieve.learning.vectors import document_vectors, entries_of, weighted_sum
 from newsieve.operators.corpus import Corpus
 from newsieve.scale.joins import lookup
-from newsieve.scale.scratch import materialize
+from newsieve.scale.scratch import discard, materialize, materialize_steps
 
 _OPENING_PASSES = 4
-_LARGEST_SHARE = 0.7
+_LARGEST_SHARE = 0.75
+# With this many different vectors the clusters must be balanced. With fewer, a few attempts have to do.
+_AMPLE_VARIETY, _FEW_ATTEMPTS = 400, 5
 
 
-def _reassign(vectors: DataFrame, members: DataFrame, sizes: list[int], discount_self: bool) -> DataFrame:
+class UnsettledClustersError(RuntimeError):
+    """The clusters did not become settled and balanced in the passes allowed."""
+
+
+def _reassign(members: DataFrame, sizes: list[int], discount_self: bool) -> DataFrame:
     """Move every member to the cluster with the nearest mean, and mark those that ``moved``.
 
     A sparse vector pulls its own centre so close that even a random start can look settled. ``discount_self`` corrects
     for that by weighing distances as Hartigan's method does.
     """
     means = ", ".join(f"sum(if(cluster_id = {at}, weight, 0)) / {max(size, 1)}" for at, size in enumerate(sizes))
-    placed = entries_of(vectors.join(members, "doc_id"))
+    placed = entries_of(members)
     centres = materialize(placed.groupBy("term").agg(F.expr(f"array({means})").alias("centre")))
 
     squares = ", ".join(f"sum(pow(centre[{at}], 2))" if size else "NULL" for at, size in enumerate(sizes))
-    products = lookup(entries_of(vectors), centres, "term", salt_by="doc_id").groupBy("doc_id")
-    measured = products.agg(weighted_sum("weight", "centre", len(sizes)).alias("dots")).join(members, "doc_id")
+    products = lookup(placed, centres, "term", salt_by="doc_id").groupBy("doc_id", "fingerprint", "cluster_id")
+    entries = F.collect_list(F.struct("term", "weight")).alias("entries")
+    measured = products.agg(weighted_sum("weight", "centre", len(sizes)).alias("dots"), entries)
     measured = measured.withColumn("squares", centres.agg(F.expr(f"array({squares})")).scalar())
 
     def squared_distance(square: Column, at: Column) -> Column:
@@ -56,18 +64,21 @@ class _Tally:
 
     @classmethod
     def of(cls, members: DataFrame, clusters: int) -> _Tally:
-        counts = (F.count("*"), F.approx_count_distinct("fingerprint", 0.1), F.count_if("moved"))
+        counts = (F.count("*"), F.approx_count_distinct("fingerprint"), F.count_if("moved"))
         found = {cluster: rest for cluster, *rest in members.groupBy("cluster_id").agg(*counts).collect()}
         sizes, variety, moved = zip(*(found.get(cluster, (0, 0, 0)) for cluster in range(clusters)))
         return cls(list(sizes), list(variety), sum(moved))
 
-    def to_redeal(self) -> list[int]:
-        """The most varied cluster and then those to share it with, if any is empty or it holds most documents."""
-        donor = self.variety.index(max(self.variety))
-        takers = [cluster for cluster, size in enumerate(self.sizes) if size == 0]
-        if not takers and self.sizes[donor] > max(_LARGEST_SHARE, 2 / len(self.sizes)) * sum(self.sizes):
-            takers = [self.sizes.index(min(self.sizes))]
-        return [donor, *takers] if takers and self.variety[donor] > 2 * len(takers) else []
+    def to_redeal(self, inseparable: int) -> list[int]:
+        """A cluster and then those to share it with, if any is empty or one is larger than it has to be.
+
+        No cluster can be smaller than the ``inseparable`` documents that have the commonest vector.
+        """
+        if empty := [cluster for cluster, size in enumerate(self.sizes) if size == 0]:
+            return [self.variety.index(max(self.variety)), *empty] if max(self.variety) > 1 else []
+        if max(self.sizes) > max(_LARGEST_SHARE, 2 / len(self.sizes)) * sum(self.sizes) >= inseparable:
+            return [self.sizes.index(max(self.sizes)), self.sizes.index(min(self.sizes))]
+        return []
 
 
 def _redeal(members: DataFrame, clusters: list[int], seed: int) -> DataFrame:
@@ -77,27 +88,37 @@ def _redeal(members: DataFrame, clusters: list[int], seed: int) -> DataFrame:
     return members.withColumn("cluster_id", F.when(own == clusters[0], drawn).otherwise(own))
 
 
-def cluster_documents(corpus: Corpus, clusters: int = 12, settled: float = 0.95, max_passes: int = 60) -> DataFrame:
+def _settle(members: DataFrame, clusters: int, settled: float, max_passes: int) -> DataFrame:
+    (inseparable,) = members.groupBy("fingerprint").count().agg(F.max("count")).first()
+    if inseparable is None:
+        return members
+    stored, tally, attempts = members, _Tally.of(members, clusters), 0
+    for number in range(max_passes):
+        opening = number < _OPENING_PASSES
+        following = materialize_steps(members.sparkSession, partial(_reassign, members, tally.sizes, opening))
+        outcome = _Tally.of(following, clusters)
+        if opening or outcome.moved > (1 - settled) * sum(tally.sizes):
+            discard(stored)
+            stored, members, tally = following, following, outcome
+            continue
+        discard(following)
+        unbalanced = tally.to_redeal(inseparable)
+        if not unbalanced or (sum(tally.variety) < _AMPLE_VARIETY and attempts >= _FEW_ATTEMPTS):
+            return members
+        members, attempts = _redeal(members, unbalanced, seed=number), attempts + 1
+        tally = _Tally.of(members, clusters)
+    raise UnsettledClustersError(f"clusters of sizes {tally.sizes} were still changing after {max_passes} passes")
+
+
+def cluster_documents(corpus: Corpus, clusters: int = 12, settled: float = 0.95, max_passes: int = 200) -> DataFrame:
     """``(doc_id, cluster_id)`` for every document; null for those without terms.
 
     Passes stop once a ``settled`` share of the documents is nearest to its own cluster's centre. If a cluster is then
-    empty or one holds most of the corpus, the most varied is split and the passes go on.
+    empty or one holds over three quarters of the corpus, one is split and the passes go on. If that takes more than
+    ``max_passes``, an error is raised. A member carries its vector, so no pass joins the two.
     """
-    vectors = document_vectors(corpus)
     # Documents are dealt by their vectors and not by their ids, so equal vectors are never parted.
-    together = vectors.selectExpr("doc_id", "xxhash64(entries) AS fingerprint", "false AS moved", "0 AS cluster_id")
-    members = materialize(_redeal(together, list(range(clusters)), seed=-1))
-    tally = _Tally.of(members, clusters)
-
-    for number in range(max_passes if any(tally.sizes) else 0):
-        opening = number < _OPENING_PASSES
-        following = materialize(_reassign(vectors, members, tally.sizes, discount_self=opening))
-        outcome = _Tally.of(following, clusters)
-        if opening or outcome.moved > (1 - settled) * sum(tally.sizes):
-            members, tally = following, outcome
-        elif tally.to_redeal() and number < max_passes / 2:
-            members = _redeal(members, tally.to_redeal(), seed=number)
-            tally = _Tally.of(members, clusters)
-        else:
-            break
+    start = {"fingerprint": F.xxhash64("entries"), "moved": F.lit(False), "cluster_id": F.lit(0)}
+    dealt = materialize(_redeal(document_vectors(corpus).withColumns(start), list(range(clusters)), seed=-1))
+    members = _settle(dealt, clusters, settled, max_passes)
     return corpus.documents.join(members, "doc_id", "left").select("doc_id", "cluster_id")

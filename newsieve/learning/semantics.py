@@ -18,15 +18,16 @@ from newsieve.learning.vectors import document_vectors, entries_of, weighted_sum
 from newsieve.operators.corpus import Corpus
 from newsieve.operators.queries import query_terms
 from newsieve.operators.search import RESULTS_PER_QUERY
-from newsieve.scale.joins import broadcast_within, fetch
+from newsieve.scale.joins import fetch, lookup
 from newsieve.scale.ordering import top_per_group
-from newsieve.scale.scratch import concurrently, materialize
+from newsieve.scale.scratch import discard, materialize
 from newsieve.scale.sizing import spread_by
 
 
-def _place(entries: DataFrame, key: str, terms: DataFrame, dimensions: int) -> DataFrame:
+def _place(entries: DataFrame, key: str, terms: DataFrame, dimensions: int, weight: str = "weight") -> DataFrame:
     """``(key, vector)``: where each set of (term, weight) entries lies among the vectors of ``terms``."""
-    return entries.join(terms, "term").groupBy(key).agg(weighted_sum("weight", "vector", dimensions).alias("vector"))
+    pulls = lookup(entries, terms, "term", salt_by=key)
+    return pulls.groupBy(key).agg(weighted_sum(weight, "vector", dimensions).alias("vector"))
 
 
 def _orthonormal_basis(terms: DataFrame, dimensions: int) -> np.ndarray:
@@ -42,50 +43,34 @@ def _orthonormal_basis(terms: DataFrame, dimensions: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class SemanticSpace:
-    """The documents' tf-idf ``vectors``, and the model: ``terms`` with their ``vector``, ``documents`` and ``idf``."""
+    """The documents' tf-idf ``vectors``, and the model: ``terms`` with their ``vector`` and ``idf``."""
 
     vectors: DataFrame
     terms: DataFrame
     basis: np.ndarray
-    max_terms: int
 
     @classmethod
-    def learn(
-        cls, corpus: Corpus, wanted: DataFrame, dimensions: int = 48, max_terms: int = 200_000, refinements: int = 2
-    ) -> SemanticSpace:
-        """Learn from every document. The model covers the ``wanted`` terms first and then the most widespread.
-
-        A model of bounded size can be broadcast, so placing documents in the space never shuffles the postings.
-        """
-        marked = corpus.statistics.join(wanted.select("term", F.lit(True).alias("wanted")), "term", "left")
-        priority = [F.desc("wanted"), F.desc("documents"), F.asc("term")]
-        vectors, vocabulary = concurrently(
-            wanted.sparkSession,
-            lambda: document_vectors(corpus, damped=True),
-            lambda: materialize(
-                top_per_group(marked, [], priority, max_terms).select("term", "documents", smooth_idf().alias("idf"))
-            ),
-        )
+    def learn(cls, corpus: Corpus, dimensions: int = 48, refinements: int = 2) -> SemanticSpace:
+        """Learn a vector for every term, from every document."""
+        vectors = document_vectors(corpus, damped=True)
 
         def term_sums(placed: DataFrame) -> DataFrame:
-            entries = entries_of(placed).join(broadcast_within(vocabulary, max_terms), "term")
             sums = weighted_sum("weight", "vector", dimensions).cast("array<float>")
-            return materialize(entries.groupBy(vocabulary.columns).agg(sums.alias("vector")))
+            return materialize(entries_of(placed).groupBy("term").agg(sums.alias("vector")))
 
         signs = F.transform(F.sequence(F.lit(1), F.lit(dimensions)), lambda at: F.signum(F.xxhash64("doc_id", at)))
         terms, by_document = term_sums(vectors.withColumn("vector", signs)), spread_by(vectors, "doc_id")
         for _ in range(refinements):
-            places = _place(entries_of(by_document), "doc_id", broadcast_within(terms, max_terms), dimensions)
-            terms = term_sums(by_document.join(places.hint("shuffle_hash"), "doc_id"))
-        return cls(vectors, terms, _orthonormal_basis(terms, dimensions), max_terms)
-
-    def related_terms(self, terms: DataFrame, limit: int = 10, min_documents: int = 3) -> DataFrame:
-        """``(term, rank, related_term, similarity)``: the terms used most like each of the given ones.
-
-        A term is offered only if ``min_documents`` hold it; a rarer one merely mirrors the documents it is in.
-        """
+            rough, places = terms, _place(entries_of(by_document), "doc_id", terms, dimensions)
+            terms = term_sums(by_document.join(places, "doc_id"))
+            discard(rough)
+        weighted = materialize(terms.join(corpus.statistics.select("term", smooth_idf().alias("idf")), "term"))
+        return cls(vectors, weighted, _orthonormal_basis(terms, dimensions))
+
+    def related_terms(self, terms: DataFrame, limit: int = 10) -> DataFrame:
+        """``(term, rank, related_term, similarity)``: of all terms, those used most like each of the given ones."""
         probes = self.terms.join(terms, "term", "left_semi").select(F.col("term").alias("probe"), "vector")
-        items = self.terms.where(F.col("documents") >= min_documents).select(F.col("term").alias("item"), "vector")
+        items = self.terms.select(F.col("term").alias("item"), "vector")
         others = nearest(probes, items, self.basis, limit + 1).where(F.col("probe") != F.col("item"))
         ranked = top_per_group(others, ["probe"], [F.asc("rank")], limit, rank="place")
         return ranked.select("probe", "place", "item", "score").toDF("term", "rank", "related_term", "similarity")
@@ -95,9 +80,8 @@ class SemanticSpace:
 
         ``hit`` tells whether a result holds a word of the query. Queries with no known term give no rows.
         """
-        terms, dimensions = broadcast_within(self.terms, self.max_terms), len(self.basis)
-        weighted = query_terms(queries).join(terms, "term").selectExpr("query_id", "term", "uses * idf AS weight")
-        probes = _place(weighted, "query_id", terms, dimensions).toDF("probe", "vector")
+        terms, dimensions = self.terms, len(self.basis)
+        probes = _place(query_terms(queries), "query_id", terms, dimensions, "uses * idf").toDF("probe", "vector")
         items = _place(entries_of(self.vectors), "doc_id", terms, dimensions).toDF("item", "vector")
         found = nearest(probes, items, self.basis, limit).withColumnsRenamed({"probe": "query_id", "item": "doc_id"})
         described = fetch(found.join(queries, "query_id"), self.vectors, "doc_id")

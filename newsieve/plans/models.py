@@ -38,11 +38,10 @@ def cluster_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 def learn_related_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every query term that the corpus holds, the ten terms used most like it, as candidate synonyms."""
     search = open_search(Archive(spark, data_dir), carry=())
-    terms = term_uses(search.queries)
-    return SemanticSpace.learn(search.corpus, terms).related_terms(terms)
+    return SemanticSpace.learn(search.corpus).related_terms(term_uses(search.queries))
 
 
 def semantic_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten articles closest in meaning to each query, whether or not they use its words."""
     search = open_search(Archive(spark, data_dir), carry=())
-    return SemanticSpace.learn(search.corpus, term_uses(search.queries)).search(search.queries)
+    return SemanticSpace.learn(search.corpus).search(search.queries)

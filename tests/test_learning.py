@@ -9,8 +9,11 @@ from statistics import fmean, pvariance
 import numpy as np
 import pytest
 
+from newsieve import Analyzer, Archive, Corpus, analyze_queries, schemas
+from newsieve.learning.clusters import UnsettledClustersError, cluster_documents
 from newsieve.learning.neighbours import nearest
 from newsieve.learning.relevance import cross_validated_grades
+from newsieve.learning.semantics import SemanticSpace
 from newsieve.plans import models as plans
 from tests.awkward_archive import write_archive
 from tests.brute_force.model import Model, grouped, ranked, scored_text
@@ -100,6 +103,12 @@ def test_clusters_that_run_empty_are_refilled(spark, tmp_path):
     assert len(_check_clusters(plans.cluster_articles(spark, model.folder).collect(), model)) == 12
 
 
+def test_clusters_that_do_not_settle_are_not_returned(spark, models):
+    archive = Archive(spark, models("awkward").folder)
+    with pytest.raises(UnsettledClustersError):
+        cluster_documents(Corpus.of_articles(archive.articles, archive.analyzer, carry=()), max_passes=1)
+
+
 def test_every_graded_pair_gets_a_prediction(spark, model):
     rows = plans.learn_to_rank(spark, model.folder).collect()
     expected = [(q, doc_id, q % 3, grade) for q, grades in model.grades.items() for doc_id, grade in grades.items()]
@@ -191,6 +200,16 @@ def test_semantic_results_are_ranked_and_marked(spark, model):
     assert all(row.hit == (row.doc_id in dict(model.hits[row.query_id])) for row in rows)
 
 
+def test_every_term_has_a_vector_and_the_rarest_can_be_searched(stored, models, as_if_large):
+    articles, analyzer = [*models("awkward").articles, article(999, "Zyzzyva quokka")], Analyzer()
+    corpus = Corpus.of_articles(stored(articles, schemas.ARTICLES), analyzer, carry=())
+    space = SemanticSpace.learn(corpus)
+    placed = space.terms.where("exists(vector, x -> x != 0)")
+    assert_rows(placed.select("term"), corpus.statistics.select("term").collect())
+    found = space.search(analyze_queries(stored([(1, "quokka")], schemas.QUERY_LINES), analyzer))
+    assert found.where("rank = 1").first().doc_id == 999
+
+
 def test_semantic_search_rivals_dph_and_finds_relevant_non_hits(spark, large):
     rows = sorted(plans.semantic_search(spark, large.folder).collect())
     found = grouped(rows, lambda row: row.query_id)
