@@ -12,7 +12,7 @@ from newsieve.functions.text import Analyzer
 from newsieve.operators.champions import near_top_hits
 from newsieve.operators.queries import analyze_queries
 from newsieve.operators.search import Search
-from newsieve.operators.similar_titles import similar_title_pairs
+from newsieve.operators.similar_titles import _width, similar_title_pairs
 from newsieve.plans import corpus, ranking, requests
 from tests.brute_force.corpus import token_counts
 from tests.brute_force.model import Collection, grouped, ranked
@@ -114,7 +114,9 @@ def test_similar_titles(spark, model):
     _check_similar_titles(corpus.approx_similar_titles(spark, model.folder).collect(), model.articles)
 
 
-def test_similar_titles_with_scattered_edits(stored):
+@pytest.mark.parametrize("corpus_titles", [10**3, 10**6, 10**9])
+def test_similar_titles_with_scattered_edits(stored, monkeypatch, corpus_titles):
+    monkeypatch.setattr("newsieve.operators.similar_titles._width", lambda _titles: _width(corpus_titles))
     rng = random.Random(5)
     titles = []
     for _ in range(150):
