@@ -8,18 +8,13 @@ edit distance.
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Tasks carry this module with them, so executors do not need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 Fields = Mapping[str, np.ndarray]
 
 _SYMBOLS = 128  # characters are folded onto this many, which can only lengthen a common subsequence

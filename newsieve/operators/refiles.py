@@ -9,7 +9,7 @@ cheap screen leaves only a few pairs for the edit distance.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsieve.functions.distance import redundant, title_distance
@@ -17,11 +17,13 @@ from newsieve.functions.screening import Fields, screened_pairs
 from newsieve.functions.time import DAY_MS, period_number
 from newsieve.scale.components import connected_components
 from newsieve.scale.joins import lookup
+from newsieve.scale.ordering import number_rows
 from newsieve.scale.scratch import materialize
-from newsieve.scale.sizing import spread
-from newsieve.scale.tiles import STRIP_ROWS, TILE, tiled
+from newsieve.scale.sizing import spread, spread_by
+from newsieve.scale.tiles import STRIP_ROWS
 
-_VERSION = ["author", "day", "title"]
+_DAY = ["author", "day"]
+_VERSION = [*_DAY, "title"]
 _WINDOW = ["author", "window"]  # a day and the next
 _HUBS = 8
 
@@ -40,7 +42,7 @@ def _versions(filings: DataFrame) -> DataFrame:
         F.min("published_date").alias("first_date"),
         F.max("published_date").alias("last_date"),
     )
-    return materialize(versions)
+    return materialize(versions.withColumn("family", F.lit("")))
 
 
 def _members(filings: DataFrame, versions: DataFrame) -> DataFrame:
@@ -72,18 +74,60 @@ def _large_families(links: DataFrame) -> DataFrame:
     return lookup(known, materialize(large), "family", "left_semi", salt_by="version")
 
 
-def _linked_versions(versions: DataFrame, family: str | None = None) -> DataFrame:
+def _strips(versions: DataFrame) -> DataFrame:
+    """Stored lists of at most ``STRIP_ROWS`` versions of one author and day, with the span of their dates and lengths.
+
+    A crowded day is cut by family, by quarter of the day and by title length, so that those spans are narrow.
+    """
+    crowded = materialize(versions.groupBy(*_DAY).count().where(F.col("count") > STRIP_ROWS))
+    cut = lookup(versions, crowded, _DAY, "left_anti", salt_by="version").withColumn("strip", F.lit(0))
+    if not crowded.isEmpty():
+        order = [period_number(F.col("first_date"), DAY_MS // 4), F.length("title"), F.col("version")]
+        busy = lookup(versions, crowded, _DAY, "left_semi", salt_by="version")
+        numbered = number_rows(busy, [*_DAY, "family"], order, "strip")
+        cut = cut.unionByName(numbered.withColumn("strip", F.ceil(F.col("strip") / STRIP_ROWS)))
+    strips = cut.groupBy(*_DAY, "family", "strip").agg(
+        F.min("version").alias("name"),
+        F.collect_list(F.struct("version", "title", "first_date", "last_date")).alias("members"),
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+        F.min(F.length("title")).alias("shortest"),
+        F.max(F.length("title")).alias("longest"),
+        F.count("*").alias("size"),
+    )
+    return materialize(strips)
+
+
+def _tiles(strips: DataFrame) -> DataFrame:
+    """The pairs of strips ``a`` and ``b``, which may be the same, whose families, dates and lengths allow a match."""
+    outline, a, b = F.struct(*strips.drop("members").columns), F.col("a"), F.col("b")
+    days = F.explode(F.array("day", F.col("day") + 1))
+    earlier = strips.select("author", days.alias("day"), "name", outline.alias("a"))
+    met = lookup(earlier, strips.select(*_DAY, outline.alias("b")), _DAY, salt_by="name")
+    once = (a["day"] < b["day"]) | (a["name"] < b["name"]) | ((a["name"] == b["name"]) & (a["size"] > 1))
+    strangers = (a["family"] == "") | (a["family"] != b["family"])
+    near = F.greatest(a["first_date"] - b["last_date"], b["first_date"] - a["last_date"]) <= DAY_MS
+    alike = (2 * a["longest"] > b["shortest"]) & (2 * b["longest"] > a["shortest"])
+    return met.where(once & strangers & near & alike).select("a", "b")
+
+
+def _linked_versions(versions: DataFrame) -> DataFrame:
     """The versions ``a`` and ``b``, not of one ``family``, with redundant titles and articles at most a day apart."""
 
     def within_a_day(a: Fields, b: Fields) -> np.ndarray:
-        once = (a["one_strip"] | (a["strip"] != b["strip"])) & (a["opens_window"] | b["opens_window"])
-        return once & (np.maximum(a["first_date"] - b["last_date"], b["first_date"] - a["last_date"]) <= DAY_MS)
-
-    tiles = tiled(_in_windows(versions), _WINDOW, "version", family=family).withColumns(
-        {"one_strip": F.col("low_strip") == F.col("high_strip"), "opens_window": F.col("day") == F.col("window")}
-    )
-    member = F.struct("version", "title", "first_date", "last_date", "strip", "one_strip", "opens_window")
-    lists = tiles.groupBy(*_WINDOW, *TILE).agg(F.collect_list(member).alias("members")).where(F.size("members") > 1)
+        across = a["side"] + b["side"] == 0
+        return across & (np.maximum(a["first_date"] - b["last_date"], b["first_date"] - a["last_date"]) <= DAY_MS)
+
+    def on_side(members: str, side: int) -> Column:
+        return F.transform(members, lambda member: member.withField("side", F.lit(side)))
+
+    strips = _strips(versions)
+    tiles = materialize(_tiles(strips).select("a.author", "a.day", "a.name", "b.name").toDF(*_WINDOW, "a", "b"))
+    for own, other in ("ab", "ba"):
+        tiles = lookup(tiles, strips.select("name", "members").toDF(own, f"of_{own}"), own, salt_by=other)
+    two_strips = F.concat(on_side("of_a", 1), on_side("of_b", -1))
+    members = F.when(F.col("a") == F.col("b"), on_side("of_a", 0)).otherwise(two_strips)
+    lists = spread_by(tiles, "a", "b").select(*_WINDOW, members.alias("members"))
     screened = lists.select("*", F.inline_outer(screened_pairs("members", within_a_day)))
     pairs = screened.select(*_WINDOW, *(F.get("members", F.col(side)).alias(side) for side in "ab"))
     return pairs.where(redundant(F.col("a.title"), F.col("b.title")))
@@ -118,11 +162,10 @@ def _spanning_links(versions: DataFrame) -> DataFrame:
     first, and its members are then compared only with the versions outside it.
     """
     known = materialize(_hub_links(versions))
-    if known.isEmpty():
-        rest = _linked_versions(versions)
-    else:
-        rest = _linked_versions(materialize(versions.join(_large_families(known), "version", "left")), "family")
-    return known.union(rest.select(*_WINDOW, "a.version", "b.version"))
+    if not known.isEmpty():
+        related = versions.drop("family").join(_large_families(known), "version", "left")
+        versions = materialize(related.withColumn("family", F.concat_ws("", "family")))
+    return known.union(_linked_versions(versions).select(*_WINDOW, "a.version", "b.version"))
 
 
 def chains(articles: DataFrame) -> DataFrame:
