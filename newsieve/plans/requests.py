@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from newsieve.operators import query_log, sketches, spelling
+from newsieve.operators import follow_ups, query_log, sketches, spelling
 from newsieve.operators.champions import near_top_hits
 from newsieve.operators.corpus import Corpus
 from newsieve.operators.queries import listed_terms
 from newsieve.operators.search import RESULTS_PER_QUERY, Search
-from newsieve.scale.scratch import scratch_folder
+from newsieve.scale.scratch import materialize, scratch_folder
 from newsieve.sources.tables import Archive, write_table
 
 
@@ -71,3 +71,12 @@ def query_completions(spark: SparkSession, data_dir: str) -> DataFrame:
     phrases = query_log.typed_phrases(archive.search_log, archive.analyzer)
     corpus = Corpus.of_articles(archive.articles, archive.analyzer, listed_terms(phrases), carry=())
     return query_log.completions(phrases, corpus)
+
+
+def related_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five follow-up queries to suggest beside each ranking, from what users went on to search for."""
+    archive = Archive(spark, data_dir)
+    texts = _texts(archive)
+    moves, search = follow_ups.moves(archive.search_log, texts), _search(archive, texts)
+    answerable = search.queries.join(search.scorer.terms, "query_id", "left_semi").select("query_key")
+    return follow_ups.suggestions(moves, materialize(answerable))

@@ -173,10 +173,10 @@ class Model:
     def full_orders(self, articles, profile="standard"):
         """Every document's place and score under every query."""
         zeros = dict.fromkeys((article["doc_id"] for article in articles), 0.0)
-        hits = self.collection(articles).hits if profile == "standard" else self._observed_hits(articles)
+        hits = self.collection(articles).hits if profile == "standard" else self.observed_hits(articles)
         return {query_id: ranked(zeros | hits(terms)) for query_id, terms in self.queries.items()}
 
-    def _observed_hits(self, articles):
+    def observed_hits(self, articles):
         titles = {article["doc_id"]: self.terms(article["title"]) for article in articles}
         average = sum(chars(self.terms(whole_text(article))) for article in articles) // max(len(articles), 1)
         uses = Counter(term for terms in self.queries.values() for term in terms)

@@ -1,7 +1,11 @@
 """The rows of the reports that use relevance labels."""
 
-from itertools import product
-from statistics import fmean
+import math
+from collections import Counter, defaultdict
+from itertools import combinations, product
+from statistics import fmean, stdev
+
+import numpy as np
 
 from tests.brute_force.model import ranked
 from tests.brute_force.variants import pooled_ranks
@@ -33,3 +37,48 @@ def tune_bm25(m):
     means = {setting: mean_ndcg(*setting) for setting in product((0.6, 1.2, 1.8), (0.25, 0.5, 0.75, 1.0))}
     best = max(means, key=lambda setting: round(means[setting] or 0, 9))
     return [(no, *setting, len(judged), mean, setting == best) for no, (setting, mean) in enumerate(means.items(), 1)]
+
+
+def assessor_agreement(m):
+    valid = [row for row in m.table("judgments") if row["grade"] in (0, 1, 2, 3) and row["assessor"] is not None]
+    latest = defaultdict(dict)
+    for row in sorted(valid, key=lambda row: row["judgment_id"]):
+        latest[row["query_id"], row["doc_id"]][row["assessor"]] = row["grade"]
+    for assessor in {row["assessor"] for row in valid}:
+        own = [grades for grades in latest.values() if assessor in grades]
+        met = [(grades[assessor], grade) for grades in own for other, grade in grades.items() if other != assessor]
+        if not met:
+            yield assessor, len(own), 0, None, None, None
+            continue
+        ours, theirs = map(Counter, zip(*met))
+        agreement, chance = fmean(a == b for a, b in met), sum(ours[g] * theirs[g] for g in ours) / len(met) ** 2
+        kappa = None if chance == 1 else round((agreement - chance) / (1 - chance), 9)
+        yield assessor, len(own), len(met), agreement, fmean(a - b for a, b in met), kappa
+
+
+def student_tail(t, freedom):
+    """The two-sided p-value, by integrating the density over the angle whose tangent is t / sqrt(freedom)."""
+    nodes, weights = np.polynomial.legendre.leggauss(200)
+
+    def area(start):
+        half = (math.pi / 2 - start) / 2
+        return half * float(weights @ np.cos(start + half * (nodes + 1)) ** (freedom - 1))
+
+    return area(math.atan(abs(t) / math.sqrt(freedom))) / area(0)
+
+
+def ranker_significance(m):
+    rankers = {"bm25": m.corpus.bm25, "observed": m.observed_hits(m.articles), "standard": m.corpus.hits}
+    relevant = {q: {doc_id for doc_id, grade in grades.items() if grade} for q, grades in m.grades.items()}
+
+    def average_precision(ranker, q):
+        ranks = [rank for rank, (doc_id, _) in enumerate(ranked(ranker(m.queries[q])), 1) if doc_id in relevant[q]]
+        return sum(found / rank for found, rank in enumerate(ranks, 1)) / len(relevant[q])
+
+    values = {name: [average_precision(ranker, q) for q in relevant if relevant[q]] for name, ranker in rankers.items()}
+    for a, b in combinations(rankers, 2):
+        gaps = [round(x - y, 9) for x, y in zip(values[a], values[b])]
+        t = fmean(gaps) / stdev(gaps) * math.sqrt(len(gaps)) if len(set(gaps)) > 1 else None
+        means = (fmean(values[name]) if gaps else None for name in (a, b))
+        wins, losses = sum(gap > 0 for gap in gaps), sum(gap < 0 for gap in gaps)
+        yield a, b, len(gaps), *means, wins, losses, t, None if t is None else student_tail(t, len(gaps) - 1)

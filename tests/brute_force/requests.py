@@ -1,6 +1,9 @@
 """The rows of the reports on the request log."""
 
+import math
 from collections import Counter, defaultdict
+from datetime import timedelta
+from itertools import pairwise
 
 from tests.brute_force.model import grouped
 from tests.brute_force.text import edits, tokens
@@ -55,3 +58,22 @@ def query_completions(m):
                 offers[phrase[:length]].append((-users(requests), phrase))
     for prefix, phrases in offers.items():
         yield from ((prefix, rank, phrase, -count) for rank, (count, phrase) in enumerate(sorted(phrases)[:5], 1))
+
+
+def related_searches(m):
+    keyed = [request | {"key": key} for key, requests in m.requests_by_key.items() for request in requests]
+    known = [request for request in keyed if request["user_id"] is not None and request["requested_at"]]
+    movers = defaultdict(set)
+    for user, own in grouped(known, lambda request: request["user_id"]).items():
+        for a, b in pairwise(sorted(own, key=lambda request: (request["requested_at"], request["request_id"]))):
+            if a["key"] != b["key"] and b["requested_at"] - a["requested_at"] <= timedelta(minutes=30):
+                movers[a["key"], b["key"]].add(user)
+    leaving, arriving = (Counter(pair[side] for pair, who in movers.items() for _ in who) for side in (0, 1))
+    offers = defaultdict(list)
+    for (key, following), who in movers.items():
+        lift = len(who) * leaving.total() / (leaving[key] * arriving[following])
+        if lift > 1 and m.corpus.hits(following.split()):
+            offers[key].append((following, len(who), len(who) * math.log2(lift)))
+    for key, own in offers.items():
+        best = sorted(own, key=lambda offer: (-round(offer[2], 9), offer[0]))[:5]
+        yield from ((key, rank, *offer) for rank, offer in enumerate(best, 1))
