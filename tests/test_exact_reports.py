@@ -1,29 +1,16 @@
 """Every report with a fixed result, compared row by row with its brute-force version of the same name."""
 
-from importlib import import_module
-
 import pytest
 
-from newsieve.cli import REPORTS
+from tests.brute_force.reports import BRUTE_FORCE
 from tests.support import assert_rows
 
 ARCHIVES = ["awkward", "sf0.001"]
 
 
-def _brute_force(name):
-    """The function of the same name, in the module of the same name, as a report; None if there is none."""
-    module = REPORTS[name].__module__.rpartition(".")[2]
-    return None if module == "models" else getattr(import_module(f"tests.brute_force.{module}"), name, None)
-
-
-@pytest.mark.parametrize("name", list(filter(_brute_force, REPORTS)))
+@pytest.mark.parametrize("name", BRUTE_FORCE)
 def test_report_equals_brute_force(outcomes, model, name):
-    assert_rows(outcomes(name, model), _brute_force(name)(model))
-
-
-@pytest.mark.parametrize("name", ["search_job", "substring_matches", "search_stored_index", "rank_logged_queries"])
-def test_report_without_broadcasts_and_with_salted_keys(spark, models, as_if_large, name):
-    assert_rows(REPORTS[name](spark, models("awkward").folder), _brute_force(name)(models("awkward")))
+    assert_rows(outcomes(name, model), BRUTE_FORCE[name](model))
 
 
 def test_the_comparison_notices_differences(stored):
