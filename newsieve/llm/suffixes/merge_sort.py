@@ -35,7 +35,7 @@ _BATCH_STRINGS = 32_768
 
 
 class Page(NamedTuple):
-    """Consecutive strings of a ``run``, from ``first`` to ``last``. The first is stored whole."""
+    """Consecutive strings of a ``run``, from ``first`` to ``last``. The first is stored whole, and ``tails`` is compressed."""
 
     run: int
     first: bytes
@@ -43,8 +43,13 @@ class Page(NamedTuple):
     lcps: bytes
     tails: bytes
 
+    @staticmethod
+    def of(run: int, first: bytes, last: bytes, lcps: bytes, tails: bytes) -> Page:
+        return Page(run, first, last, lcps, pa.compress(tails, "zstd", asbytes=True))
+
     def strings(self) -> Run:
-        string, at, width, tails = b"", 0, len(self.first), self.tails
+        string, at, width = b"", 0, len(self.first)
+        tails = pa.decompress(self.tails, width * len(self.lcps) - sum(self.lcps), "zstd", asbytes=True)
         for lcp in self.lcps:
             string = string[:lcp] + tails[at : (at := at + width - lcp)]
             yield lcp, string
@@ -76,7 +81,7 @@ class Sorted(NamedTuple):
             strings, lcps = self.strings[part], np.zeros(len(part), np.uint8)
             lcps[1:] = np.minimum.reduceat(self.lcps[: part[-1] + 1], part[:-1] + 1)
             tails = strings[np.arange(strings.shape[1], dtype=np.uint8) >= lcps[:, None]]
-            yield Page(run, strings[0].tobytes(), strings[-1].tobytes(), lcps.tobytes(), tails.tobytes())
+            yield Page.of(run, strings[0].tobytes(), strings[-1].tobytes(), lcps.tobytes(), tails.tobytes())
 
 
 def page_batch(pages: Iterable[Page]) -> pa.RecordBatch:
@@ -95,7 +100,7 @@ def _cut(page: Page, splitters: list[bytes]) -> Iterator[tuple[int, Page]]:
     for part, members in groupby(page.strings(), key=lambda member: bisect_right(splitters, member[1])):
         (_, first), *rest = members
         lcps, tails = bytes([0, *(lcp for lcp, _ in rest)]), b"".join([first, *(string[lcp:] for lcp, string in rest)])
-        yield part, Page(page.run, first, rest[-1][1] if rest else first, lcps, tails)
+        yield part, Page.of(page.run, first, rest[-1][1] if rest else first, lcps, tails)
 
 
 def _runs(pages: Iterator[tuple[Page, bool, bool]]) -> list[Run]:

@@ -2,13 +2,14 @@
 
 Sorting every suffix would move forty times the corpus. Three steps reach the same result with a small part of that.
 
-1. Only anchored suffixes are considered, and of those only the ones whose seed has a fingerprint that occurs twice.
+1. Only anchored suffixes are considered, and of those only the ones whose seed has a fingerprint that two texts share.
    This is the duplicate detection that prefix-doubling merge sort starts with. A false alarm only adds work.
 2. These suffixes are sorted, each as far as its stretch goes and with the stretch's beginning as a tie-break. Equal
    neighbours have the same stretch, which goes from all documents but the first. A stretch whose seed no unequal
    neighbour shares is settled.
 3. The other stretches are where repeats begin and end. All suffixes of their first occurrences are sorted, and again
-   equal neighbours go from all documents but the first.
+   equal neighbours go from all documents but the first. Equal suffixes have the same seed, so a task that holds all
+   stretches of a seed does this on the spot. Only seeds that are spread over several take a second distributed sort.
 
 Every merge drops the later occurrences at once, so a passage in a third of all documents travels once per run.
 """
@@ -49,13 +50,12 @@ def _origins(strings: np.ndarray) -> np.ndarray:
     return strings[:, -_ORIGIN.itemsize :].view(_ORIGIN)[:, 0]
 
 
-def _findings(origins: np.ndarray, lengths: np.ndarray | int, unsettled: np.ndarray) -> pa.Table:
-    """Rows for the bytes to remove, and one row for all strings that need a closer look."""
+def _spans(origins: np.ndarray, lengths: np.ndarray) -> pa.Table:
+    """Findings for the bytes to remove."""
     starts = origins["start"].astype(np.int64)
     ids, checksums = (origins["doc"] ^ _SIGN).view(np.int64), origins["checksum"].astype(np.int64)
     spans = pa.table({"doc_id": ids, "checksum": checksums, "start": starts, "end": starts + lengths})
-    passed_on = pa.table({"unsettled": pa.array([unsettled.tobytes()] if len(unsettled) else [], pa.binary())})
-    return pa.concat_tables([spans, passed_on], promote_options="default")
+    return spans.append_column("unsettled", pa.nulls(len(spans), pa.binary()))
 
 
 def _equal_keys(ordered: Sorted) -> tuple[np.ndarray, np.ndarray]:
@@ -90,18 +90,22 @@ class _Rounds:
     def dense(self) -> Sort:
         return Sort(self.length + _ORIGIN.itemsize, self.length, self._sift_windows, _FINDINGS)
 
-    def _seeds(self, block: pa.Table) -> tuple[Ragged, Stretches, pa.Array, np.ndarray]:
+    def _seeds(self, block: pa.Table) -> tuple[Ragged, Stretches, np.ndarray, KeyCounts]:
+        """The texts and stretches, the place of each among the seeds, and those with 1 or, if in several texts, 2."""
         texts = Ragged.of_bytes(block["text"].combine_chunks())
         stretches = Stretches.of(texts, self.length)
-        return texts, stretches, *distinct(pa.array(stretches.seed_prints(texts.values, self.length)))
+        seeds, places = distinct(pa.array(stretches.seed_prints(texts.values, self.length)))
+        some_row, counts = np.empty(len(seeds), np.int64), np.ones(len(seeds), np.int64)
+        some_row[places] = stretches.rows
+        counts[places[some_row[places] != stretches.rows]] = 2
+        return texts, stretches, places, (seeds, counts)
 
     def count_seeds(self, block: pa.Table) -> KeyCounts:
-        *_, seeds, places = self._seeds(block)
-        return seeds, np.bincount(places)
+        return self._seeds(block)[-1]
 
     def sparse_run(self, block: pa.Table, answers: pa.Table) -> pa.Table:
-        texts, stretches, seeds, places = self._seeds(block)
-        rows, anchors, starts, stops = stretches.keep((np.bincount(places) + counts_elsewhere(seeds, answers) > 1)[places])
+        texts, stretches, places, (seeds, counts) = self._seeds(block)
+        rows, anchors, starts, stops = stretches.keep((counts + counts_elsewhere(seeds, answers) > 1)[places])
         length, lead = self.length, self.lead
         padded = np.pad(texts.values, (lead, length))
         strings = np.empty((len(rows), self.sparse.width), np.uint8)
@@ -119,15 +123,26 @@ class _Rounds:
 
     def _sift_stretches(self, ordered: Sorted, final: bool) -> tuple[np.ndarray, pa.Table]:
         bounds, first = _equal_keys(ordered)
-        seed_shared = ordered.lcps[bounds] >= seed_length(self.length)
-        unsettled = first & np.repeat(seed_shared[:-1] | seed_shared[1:], np.diff(bounds)) & final
         later = ordered.strings[~first]
-        windows = later[:, -_ORIGIN.itemsize - 1].astype(np.int64)
-        return first, _findings(_origins(later), windows + self.length - 1, ordered.strings[unsettled])
-
-    def _windows_of(self, stretches: np.ndarray) -> np.ndarray:
+        found = [_spans(_origins(later), later[:, -_ORIGIN.itemsize - 1].astype(np.int64) + self.length - 1)]
+        if final:
+            found += self._refine(ordered, bounds, first)
+        return first, pa.concat_tables(found, promote_options="default")
+
+    def _refine(self, ordered: Sorted, bounds: np.ndarray, first: np.ndarray) -> list[pa.Table]:
+        """Settle the seeds that lie wholly in this batch, and pass on the stretches of those that go beyond its ends."""
+        seeds = np.cumsum(ordered.lcps < seed_length(self.length))
+        beyond = (seeds[:-1] == 0) | (seeds[:-1] == seeds[-1])
+        shared = np.repeat(np.maximum(ordered.lcps[bounds[:-1]], ordered.lcps[bounds[1:]]), np.diff(bounds))
+        windows = self._windows_of(ordered.strings[first & ~beyond], shared[first & ~beyond].astype(np.int64))
+        passed_on = pa.table({"unsettled": [ordered.strings[first & beyond].tobytes()]})
+        return [self._sift_windows(Sorted.of(windows), True)[1], passed_on]
+
+    def _windows_of(self, stretches: np.ndarray, reach: np.ndarray | int) -> np.ndarray:
+        """The strings for those windows of some stretches that end within ``reach`` bytes of their anchor."""
         after, before, shape, origin = np.split(stretches, np.cumsum([self.length, self.lead, 2]), axis=1)
         offsets, counts = shape.astype(np.int64).T
+        counts = np.clip(reach + offsets - self.length + 1, 0, counts)
         rows, steps = np.repeat(np.arange(len(counts)), counts), ranges(np.zeros_like(counts), counts)
         windows = sliding_window_view(np.hstack([before, after]), self.length, axis=1)
         strings = np.hstack([windows[rows, self.lead - offsets[rows] + steps], origin[rows]])
@@ -138,12 +153,18 @@ class _Rounds:
         run, width = TaskContext.get().partitionId() << 32, self.sparse.width
         for batch in batches:
             stretches = Ragged.of_bytes(batch["unsettled"]).values.reshape(-1, width)
-            for part in np.array_split(stretches, -(-len(stretches) // _STRETCHES_PER_RUN)):
-                yield from self.dense.rows_of(Sorted.of(self._windows_of(part)), run := run + 1).to_batches()
+            for part in np.array_split(stretches, len(stretches) // _STRETCHES_PER_RUN + 1):
+                windows = Sorted.of(self._windows_of(part, self.length))
+                yield from self.dense.rows_of(windows, run := run + 1).to_batches()
 
     def _sift_windows(self, ordered: Sorted, _final: bool) -> tuple[np.ndarray, pa.Table]:
         _, first = _equal_keys(ordered)
-        return first, _findings(_origins(ordered.strings[~first]), self.length, ordered.strings[:0])
+        # Windows that follow one another in a text are put out as one span.
+        later = Sorted.of(ordered.strings[~first, -_ORIGIN.itemsize :])
+        origins, other_text = _origins(later.strings), later.lcps[:-1] < _ORIGIN.fields["start"][1]
+        opens = other_text | (np.diff(origins["start"].astype(np.int64), prepend=0) > self.length)
+        lasts = origins["start"][np.roll(opens, -1)].astype(np.int64)
+        return first, _spans(origins[opens], lasts - origins["start"][opens] + self.length)
 
 
 def _text_bytes() -> Column:
