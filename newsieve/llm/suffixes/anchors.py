@@ -39,7 +39,7 @@ def _anchor_of_each_window(data: np.ndarray, length: int) -> np.ndarray:
 
 
 class Stretches(NamedTuple):
-    """The windows from ``starts`` up to ``stops`` of the texts ``rows`` share the ``anchors``. Places count in the buffer."""
+    """In the texts ``rows``, the windows from ``starts`` up to ``stops`` share ``anchors``, all places in a buffer."""
 
     rows: np.ndarray
     anchors: np.ndarray
@@ -55,7 +55,8 @@ class Stretches(NamedTuple):
         starts, anchors, previous = [np.empty(0, np.int64)], [np.empty(0, np.int64)], -1
         for first in range(0, len(data) - length + 1, _PART_WINDOWS):
             picked = _anchor_of_each_window(data[first : first + _PART_WINDOWS + length - 1], length)
-            changes = np.flatnonzero((np.diff(picked, prepend=np.int32(previous - first)) != 0) | edges[first:][: len(picked)])
+            moved = np.diff(picked, prepend=np.int32(previous - first)) != 0
+            changes = np.flatnonzero(moved | edges[first : first + len(picked)])
             starts.append(first + changes)
             anchors.append(first + picked[changes].astype(np.int64))
             previous = first + int(picked[-1])

@@ -35,7 +35,7 @@ _BATCH_STRINGS = 32_768
 
 
 class Page(NamedTuple):
-    """Consecutive strings of a ``run``, from ``first`` to ``last``. The first is stored whole, and ``tails`` is compressed."""
+    """Consecutive strings of a ``run``, from ``first`` to ``last``. The first LCP is 0; ``tails`` is compressed."""
 
     run: int
     first: bytes
@@ -131,7 +131,8 @@ def _batches(merged: Run, width: int, key_width: int, bounds: tuple[bytes, bytes
     """A merged run in parts that separate no equal keys. At its ends, the LCPs with the ``bounds`` stand in."""
 
     def batch(lcp_after: int) -> Sorted:
-        return Sorted(np.frombuffer(b"".join(strings), np.uint8).reshape(-1, width), np.array([*lcps, lcp_after], np.uint8))
+        matrix = np.frombuffer(b"".join(strings), np.uint8).reshape(-1, width)
+        return Sorted(matrix, np.array([*lcps, lcp_after], np.uint8))
 
     def shared_with(bound: bytes, string: bytes) -> int:
         return common_prefix(bound, string[: len(bound)])

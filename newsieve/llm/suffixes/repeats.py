@@ -37,11 +37,11 @@ from newsieve.scale.scratch import materialize_steps
 
 # Long texts are dealt in overlapping segments, so that no block grows with the longest text.
 SEGMENT_BYTES = 2**20
-_STRETCHES_PER_RUN = 20_000
+_STRETCHES_AT_ONCE = 20_000
 
 # Follows the key of every sorted string, so that equal keys are in order of doc_id. The checksum of the text tells
-# apart rows with the same doc_id.
-_ORIGIN = np.dtype([("doc", ">u8"), ("checksum", ">u4"), ("start", ">u4")])
+# apart rows with the same doc_id. In periodic text a string stands for its overlapping repeats up to ``extent`` later.
+_ORIGIN = np.dtype([("doc", ">u8"), ("checksum", ">u4"), ("start", ">u4"), ("extent", ">u4")])
 _SIGN = np.uint64(2**63)
 _FINDINGS = "doc_id long, checksum long, start long, end long, unsettled binary"
 
@@ -50,12 +50,22 @@ def _origins(strings: np.ndarray) -> np.ndarray:
     return strings[:, -_ORIGIN.itemsize :].view(_ORIGIN)[:, 0]
 
 
-def _spans(origins: np.ndarray, lengths: np.ndarray) -> pa.Table:
-    """Findings for the bytes to remove."""
-    starts = origins["start"].astype(np.int64)
-    ids, checksums = (origins["doc"] ^ _SIGN).view(np.int64), origins["checksum"].astype(np.int64)
-    spans = pa.table({"doc_id": ids, "checksum": checksums, "start": starts, "end": starts + lengths})
-    return spans.append_column("unsettled", pa.nulls(len(spans), pa.binary()))
+def _spans(origins: np.ndarray, lengths: np.ndarray | int) -> pa.Table:
+    """Findings for the bytes to remove, in which those that touch are one span."""
+    order = np.lexsort((origins["start"], origins["checksum"], origins["doc"]))
+    ends = (origins["start"].astype(np.int64) + origins["extent"] + lengths)[order]
+    docs, checksums, starts = (origins[field][order] for field in ("doc", "checksum", "start"))
+    opens = np.ones(len(order), bool)
+    opens[1:] = (docs[1:] != docs[:-1]) | (checksums[1:] != checksums[:-1]) | (starts[1:] > ends[:-1])
+    return pa.table(
+        {
+            "doc_id": (docs[opens] ^ _SIGN).view(np.int64),
+            "checksum": checksums[opens].astype(np.int64),
+            "start": starts[opens].astype(np.int64),
+            "end": np.maximum.reduceat(ends, np.flatnonzero(opens)),
+            "unsettled": pa.nulls(opens.sum(), pa.binary()),
+        }
+    )
 
 
 def _equal_keys(ordered: Sorted) -> tuple[np.ndarray, np.ndarray]:
@@ -67,7 +77,7 @@ def _equal_keys(ordered: Sorted) -> tuple[np.ndarray, np.ndarray]:
 
 
 @dataclass(frozen=True)
-class _Rounds:
+class _Sorts:
     """The strings of the two sorts, and what is read from their order, for windows of ``length`` bytes.
 
     The key of a stretch is its bytes from the anchor on, then those before the anchor, each padded with zeros, and
@@ -105,21 +115,29 @@ class _Rounds:
 
     def sparse_run(self, block: pa.Table, answers: pa.Table) -> pa.Table:
         texts, stretches, places, (seeds, counts) = self._seeds(block)
-        rows, anchors, starts, stops = stretches.keep((counts + counts_elsewhere(seeds, answers) > 1)[places])
-        length, lead = self.length, self.lead
-        padded = np.pad(texts.values, (lead, length))
-        strings = np.empty((len(rows), self.sparse.width), np.uint8)
-        after, before, shape, _ = np.split(strings, np.cumsum([length, lead, 2]), axis=1)
-        shape[:, 0], shape[:, 1] = anchors - starts, stops - starts
-        after[:] = sliding_window_view(padded, length)[anchors + lead]
+        shared = np.flatnonzero((counts + counts_elsewhere(seeds, answers) > 1)[places])
+        padded, of_text = np.pad(texts.values, (self.lead, self.length)), np.zeros(len(texts), _ORIGIN)
+        of_text["doc"] = block["doc_id"].to_numpy().view(np.uint64) ^ _SIGN
+        of_text["checksum"], of_text["start"] = block["checksum"].to_numpy(), block["offset"].to_numpy()
+        strings = []
+        for some in map(stretches.keep, np.array_split(shared, len(shared) // _STRETCHES_AT_ONCE + 1)):
+            origins = of_text[some.rows]
+            origins["start"] += (some.starts - texts.starts[some.rows]).astype(np.uint32)
+            strings.append(self._strings_of(some, origins, padded))
+        return self.sparse.rows_of(Sorted.of(np.concatenate(strings)), block["block"][0].as_py())
+
+    def _strings_of(self, stretches: Stretches, origins: np.ndarray, padded: np.ndarray) -> np.ndarray:
+        """One string per stretch, or per row of equal stretches, so that a rule of dashes costs no more than prose."""
+        (rows, anchors, starts, stops), length, lead = stretches, self.length, self.lead
+        shape = np.column_stack([anchors - starts, stops - starts]).astype(np.uint8)
+        after = sliding_window_view(padded, length)[anchors + lead]
         after *= np.arange(length) < (stops - 1 + length - anchors)[:, None]
-        before[:] = sliding_window_view(padded, lead)[anchors]
-        before *= np.arange(lead) >= lead - shape[:, :1]
-        origins = _origins(strings)
-        origins["doc"] = block["doc_id"].to_numpy().view(np.uint64)[rows] ^ _SIGN
-        origins["checksum"] = block["checksum"].to_numpy()[rows]
-        origins["start"] = starts + (block["offset"].to_numpy() - texts.starts)[rows]
-        return self.sparse.rows_of(Sorted.of(strings), block["block"][0].as_py())
+        before = sliding_window_view(padded, lead)[anchors] * (np.arange(lead) >= lead - shape[:, :1])
+        keys, opens = np.hstack([after, before, shape]), np.ones(len(rows), bool)
+        opens[1:] = (starts[1:] != stops[:-1]) | (keys[1:] != keys[:-1]).any(axis=1)
+        firsts = origins[opens]
+        firsts["extent"] = starts[np.roll(opens, -1)] - starts[opens]
+        return np.hstack([keys[opens], firsts.view(np.uint8).reshape(-1, _ORIGIN.itemsize)])
 
     def _sift_stretches(self, ordered: Sorted, final: bool) -> tuple[np.ndarray, pa.Table]:
         bounds, first = _equal_keys(ordered)
@@ -130,7 +148,7 @@ class _Rounds:
         return first, pa.concat_tables(found, promote_options="default")
 
     def _refine(self, ordered: Sorted, bounds: np.ndarray, first: np.ndarray) -> list[pa.Table]:
-        """Settle the seeds that lie wholly in this batch, and pass on the stretches of those that go beyond its ends."""
+        """Settle the seeds that lie wholly in this batch, and pass on the stretches of the others."""
         seeds = np.cumsum(ordered.lcps < seed_length(self.length))
         beyond = (seeds[:-1] == 0) | (seeds[:-1] == seeds[-1])
         shared = np.repeat(np.maximum(ordered.lcps[bounds[:-1]], ordered.lcps[bounds[1:]]), np.diff(bounds))
@@ -153,18 +171,13 @@ class _Rounds:
         run, width = TaskContext.get().partitionId() << 32, self.sparse.width
         for batch in batches:
             stretches = Ragged.of_bytes(batch["unsettled"]).values.reshape(-1, width)
-            for part in np.array_split(stretches, len(stretches) // _STRETCHES_PER_RUN + 1):
+            for part in np.array_split(stretches, len(stretches) // _STRETCHES_AT_ONCE + 1):
                 windows = Sorted.of(self._windows_of(part, self.length))
                 yield from self.dense.rows_of(windows, run := run + 1).to_batches()
 
     def _sift_windows(self, ordered: Sorted, _final: bool) -> tuple[np.ndarray, pa.Table]:
         _, first = _equal_keys(ordered)
-        # Windows that follow one another in a text are put out as one span.
-        later = Sorted.of(ordered.strings[~first, -_ORIGIN.itemsize :])
-        origins, other_text = _origins(later.strings), later.lcps[:-1] < _ORIGIN.fields["start"][1]
-        opens = other_text | (np.diff(origins["start"].astype(np.int64), prepend=0) > self.length)
-        lasts = origins["start"][np.roll(opens, -1)].astype(np.int64)
-        return first, _spans(origins[opens], lasts - origins["start"][opens] + self.length)
+        return first, _spans(_origins(ordered.strings[~first]), self.length)
 
 
 def _text_bytes() -> Column:
@@ -172,36 +185,38 @@ def _text_bytes() -> Column:
 
 
 def _blocks(docs: DataFrame, length: int) -> TextBlocks:
-    texts = docs.select(F.col("doc_id").cast("long"), _text_bytes().alias("text")).withColumn("checksum", F.crc32("text"))
-    texts = texts.where(F.col("doc_id").isNotNull() & (F.length("text") >= length))
-    offsets = F.sequence(F.lit(0), F.length("text") - length, F.lit(SEGMENT_BYTES))
+    def segments(data: Column) -> Column:
+        def segment(offset: Column) -> Column:
+            text = F.substring(data, offset + 1, SEGMENT_BYTES + length - 1)
+            return F.struct(offset.alias("offset"), text.alias("text"))
 
-    def segment(offset: Column) -> Column:
-        return F.struct(offset.alias("offset"), F.substring("text", offset + 1, SEGMENT_BYTES + length - 1).alias("text"))
+        return F.transform(F.sequence(F.lit(0), F.length(data) - length, F.lit(SEGMENT_BYTES)), segment)
 
+    texts = docs.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= length))
+    named = texts.select(F.col("doc_id").cast("long"), F.crc32(_text_bytes()).alias("checksum"), "text")
     identity = ["doc_id", "checksum", "offset"]
-    dealt = TextBlocks.deal(texts.select("doc_id", "checksum", F.inline(F.transform(offsets, segment))), *identity)
+    dealt = TextBlocks.deal(named.select("doc_id", "checksum", F.inline(let(_text_bytes(), segments))), *identity)
     return TextBlocks(dealt.rows.repartition("block").dropDuplicates(["block", *identity]), dealt.size)
 
 
 def _merged(spans: Column) -> Column:
-    """The maximal runs that spans cover. With starts and ends sorted apart, a run ends where the next start is later."""
+    """The maximal runs that spans cover. With starts and ends sorted apart, a run ends before a later start."""
 
     def runs(starts: Column, ends: Column) -> Column:
         opening = F.filter(starts, lambda start, i: (i == 0) | (start > F.get(ends, i - 1)))
         closing = F.filter(ends, lambda end, i: F.coalesce(F.get(starts, i + 1) > end, F.lit(True)))
         return F.zip_with(opening, closing, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
 
-    return let(spans, lambda all_: F.zip_with(*(F.array(F.sort_array(all_[side])) for side in ("start", "end")), runs)[0])
+    return F.zip_with(F.array(F.sort_array(spans["start"])), F.array(F.sort_array(spans["end"])), runs)[0]
 
 
 def _repeated_spans(docs: DataFrame, length: int) -> DataFrame:
-    rounds, blocks = _Rounds(length), _blocks(docs, length)
-    seeds = blocks.tally(rounds.count_seeds, "long", bytes_per_key=length // 4)
-    runs = blocks.revisit(seeds, lambda block, answers: rounds.sparse_run(block, answers), rounds.sparse.columns)
-    sparse = merge_sorted_runs(rounds.sparse, runs)
+    sorts, blocks = _Sorts(length), _blocks(docs, length)
+    seeds = blocks.tally(sorts.count_seeds, "long", bytes_per_key=length // 4)
+    runs = blocks.revisit(seeds, lambda block, answers: sorts.sparse_run(block, answers), sorts.sparse.columns)
+    sparse = merge_sorted_runs(sorts.sparse, runs)
     unsettled = sparse.select("unsettled").dropna()
-    dense = merge_sorted_runs(rounds.dense, unsettled.mapInArrow(rounds.dense_runs, rounds.dense.columns))
+    dense = merge_sorted_runs(sorts.dense, unsettled.mapInArrow(sorts.dense_runs, sorts.dense.columns))
     found = sparse.union(dense).where(F.col("doc_id").isNotNull())
     return found.groupBy("doc_id", "checksum").agg(_merged(F.collect_list(F.struct("start", "end"))))
 
@@ -225,20 +240,20 @@ def with_repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
 
 def bytes_outside(spans: Column, whole_characters: bool = False) -> Column:
     """The bytes of ``text`` outside the ``spans``; with ``whole_characters``, less what is left of cut characters."""
-    data = _text_bytes()
 
-    def boundary(place: Column, step: int) -> Column:
-        if not whole_characters:
-            return place
-        nearby = (place + step * distance for distance in range(4))
-        return F.coalesce(*(F.when(~F.substring(data, at + 1, 1).between(b"\x80", b"\xbf"), at) for at in nearby), place)
+    def boundary(data: Column, place: Column, step: int) -> Column:
+        nearby = [place + step * distance for distance in range(4 if whole_characters else 0)]
+        between_characters = (F.when(~F.substring(data, at + 1, 1).between(b"\x80", b"\xbf"), at) for at in nearby)
+        return F.coalesce(*between_characters, place)
 
-    def gap(start: Column, end: Column) -> Column:
-        start, end = boundary(start, 1), boundary(F.coalesce(end, F.length(data)), -1)
-        return F.substring(data, (start + 1).cast("int"), (end - start).cast("int")).cast("string")
+    def gaps(data: Column) -> Column:
+        def gap(start: Column, end: Column) -> Column:
+            start, end = boundary(data, start, 1), boundary(data, F.coalesce(end, F.length(data)), -1)
+            return F.substring(data, start + 1, end - start).cast("string")
 
-    gaps = F.zip_with(F.array_prepend(spans["end"], F.lit(0).cast("long")), spans["start"], gap)
-    return F.concat_ws("", gaps).cast("binary")
+        return F.zip_with(F.array_prepend(spans["end"], F.lit(0).cast("long")), spans["start"], gap)
+
+    return F.concat_ws("", let(_text_bytes(), gaps)).cast("binary")
 
 
 def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
@@ -247,6 +262,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     A character goes whole if any of its bytes does. Null stays null, and a text that goes entirely becomes empty.
     """
     row = spare_name()
-    marked = with_repeated_spans(docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias(row)), length)
+    others = F.struct("*").withField("text", F.lit(""))
+    marked = with_repeated_spans(docs.select("doc_id", "text", others.alias(row)), length)
     kept = F.when(F.col("text").isNotNull(), bytes_outside(F.col("spans"), whole_characters=True).cast("string"))
     return marked.select(F.col(row).withField("text", kept).alias(row)).select(f"{row}.*")

@@ -103,6 +103,12 @@ def test_many_runs_ranges_levels_and_segments(documents, monkeypatch, as_if_larg
     assert_spans(documents(rows), rows, length=17)
 
 
+def test_periodic_texts_that_differ_in_length_and_surroundings(documents):
+    draw, units = random.Random(2), ["-", "=-", "Der ", "tick tock tack ", "a unit that is longer than a seed is; "]
+    rows = [(n, "".join(draw.choice(units) * draw.randrange(70) + str(n % 7) for _ in range(4))) for n in range(60)]
+    assert_spans(documents(rows), rows)
+
+
 def test_removal_keeps_columns_and_whole_characters(documents):
     shared = "x" * 25 + "y" * 25
     rows = [(1, f"Ā{shared}日"), (2, f"a ŀ{shared}旦 b"), (3, shared), (4, None), (5, "short")]
