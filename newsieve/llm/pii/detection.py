@@ -16,6 +16,11 @@ _NUMBER_START = r"(?=[0123456789+(])(?<!\d)(?<!\d\.)"
 _NUMBER_END = r"(?!\.?\d)"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEX_GROUPS = r"\p{XDigit}{1,4}(?::\p{XDigit}{1,4})"
+_CARD = r"\d{15,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}"
+_AMERICAN_PHONE = r"(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}"
+_COUNTRY_CODE = r"\+(?:[17]|\d{3}(?= )|\d\d)[ .-]?"
+# How the access keys of some widely used services begin.
+_KEY_PREFIX = "gh[opsru]_|sk-|[ps]k_(?:live|test)_|xox[abps]-|AIza|Bearer "
 
 
 @dataclass(frozen=True)
@@ -37,14 +42,14 @@ class Kind:
 KINDS = (
     Kind("email", _WORD_START, "", r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,255}+@(?:[\p{L}\p{N}-]{1,63}\.){1,8}\p{L}{2,63}"),
     Kind("secret", _WORD_START, "A[KS]IA", r"[\p{Upper}\d]{16,}+"),
-    Kind("secret", _WORD_START, "gh[opsru]_|sk-|[ps]k_(?:live|test)_|xox[abps]-|AIza|Bearer ", r"(?=\S{0,40}\d)[\w-]{16,}+"),
+    Kind("secret", _WORD_START, _KEY_PREFIX, r"(?=\S{0,40}\d)[\w-]{16,}+"),
     Kind("iban", _WORD_START, "", r"\p{Upper}{2}\d\d(?: ?[\p{Upper}\d]{4}){3,7}(?: ?\d{1,3})?", r"\b", spaced=True),
     Kind("ipv6", _WORD_START, "", rf"{_HEX_GROUPS}{{7}}|{_HEX_GROUPS}{{1,5}}::{_HEX_GROUPS}{{0,4}}", r"\b"),
     Kind("ipv4", _NUMBER_START, "", rf"{_OCTET}(?:\.{_OCTET}){{3}}", _NUMBER_END),
-    Kind("card", _NUMBER_START, "", r"\d{15,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}", _NUMBER_END, spaced=True),
+    Kind("card", _NUMBER_START, "", _CARD, _NUMBER_END, spaced=True),
     Kind("ssn", _NUMBER_START, "", r"\d{3}-\d\d-\d{4}", _NUMBER_END, spaced=True),
-    Kind("phone", _NUMBER_START, r"(?:\+?1[ .-]?)?", r"(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}", _NUMBER_END, True),
-    Kind("phone", _NUMBER_START, r"\+(?:[17]|\d{3}(?= )|\d\d)[ .-]?", r"\(?\d(?:\)?[ .-]?\d){6,11}", _NUMBER_END, True),
+    Kind("phone", _NUMBER_START, r"(?:\+?1[ .-]?)?", _AMERICAN_PHONE, _NUMBER_END, spaced=True),
+    Kind("phone", _NUMBER_START, _COUNTRY_CODE, r"\(?\d(?:\)?[ .-]?\d){6,11}", _NUMBER_END, spaced=True),
     Kind("phone", _NUMBER_START, "0", r"[1-9]\d{0,3}[ /-]\d(?:[ -]?\d){6,8}", _NUMBER_END, spaced=True),
     Kind(
         "secret",
@@ -63,7 +68,8 @@ def _any_of(listed: str) -> str:
 _CAPITALISED = r"(?:\p{Lu}')?\p{Lu}\p{Ll}++(?:-?\p{Lu}\p{Ll}++)?(?!\p{L})"
 _TITLE = rf"(?:{_any_of(SHORT_TITLES)}\.?|{_any_of(LONG_TITLES)}) "
 _GIVEN = rf"{_any_of(' '.join(GIVEN_NAMES.values()))} (?:\p{{Lu}}\. )?"
-_PERSON = rf"(?=[\p{{Lu}}г])(?<!\p{{L}})(?:(?:{_TITLE}){{1,3}}+|(?={_GIVEN}))((?:{_GIVEN}){{0,3}}+{_CAPITALISED}(?: {_CAPITALISED})?)"
+_FULL_NAME = rf"(?:{_GIVEN}){{0,3}}{_CAPITALISED}(?: {_CAPITALISED})?"
+_PERSON = rf"(?=[\p{{Lu}}г])(?<!\p{{L}})(?:(?:{_TITLE}){{1,3}}+|(?={_GIVEN}{_CAPITALISED}))({_FULL_NAME})"
 _STRUCTURED = "|".join(
     f"{start}(?:{'|'.join(f'(?:{kind.lead})(?:{kind.value}){kind.end}' for kind in alike)})"
     for start, alike in groupby(KINDS, key=lambda kind: kind.start)
@@ -79,7 +85,7 @@ def name_words(text: Column) -> Column:
 def mention_pattern(names: Column) -> Column:
     """The pattern for all mentions in a text. Once a word is among its ``names``, it is a name throughout the text."""
     spellings = F.concat_ws("|", names, F.transform(names, lambda name: F.upper(name)))
-    with_names = F.concat(F.lit(rf"{_STRUCTURED}|(?<!\p{{L}})(?:"), spellings, F.lit(r")(?!\p{L})"))
+    with_names = F.concat(F.lit(rf"{_STRUCTURED}|(?=\p{{Lu}})(?<!\p{{L}})(?:"), spellings, F.lit(r")(?!\p{L})"))
     return F.when(F.size(names) > 0, with_names).otherwise(_STRUCTURED)
 
 

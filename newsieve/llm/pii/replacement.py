@@ -74,7 +74,7 @@ def assign_surrogates(entities: DataFrame, secret: str) -> DataFrame:
 
 
 def _replacements(docs: DataFrame, secret: str) -> DataFrame:
-    """For each text with mentions, its ``row`` and a ``plan``: its names, and the kind and new wording of each mention."""
+    """For each text with mentions, its ``row`` and a ``plan``: its names, and each mention's kind and wording."""
     mentions = materialize(find_mentions(docs).drop("doc_id").dropDuplicates(["row", "place"]))
     known = lookup(mentions, materialize(assign_surrogates(mentions, secret)), _ENTITY, salt_by="row")
     wording = F.concat("lead", in_format_of(F.col("kind"), F.col("value"), F.col("surrogate")))
