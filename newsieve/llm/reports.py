@@ -14,7 +14,14 @@ from newsieve.llm.multi_index import nearest_neighbours
 from newsieve.llm.packing.sequences import cut_into_pieces, pack_pieces
 from newsieve.llm.pii.replacement import replace_personal_data
 from newsieve.llm.quality import assess_quality
-from newsieve.llm.settings import BYTE_TOKENIZER, END_ID, SEQUENCE_TOKENS, WORD_TOKENIZER, surrogate_secret, tokenizer_file
+from newsieve.llm.settings import (
+    BYTE_TOKENIZER,
+    END_ID,
+    SEQUENCE_TOKENS,
+    WORD_TOKENIZER,
+    surrogate_secret,
+    tokenizer_file,
+)
 from newsieve.llm.simhash import near_duplicate_groups
 from newsieve.llm.suffixes.repeats import bytes_outside, with_repeated_spans
 from newsieve.llm.tokens.coding import encode_texts
@@ -65,7 +72,8 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, and by which rule. Pages that no rule fits are allowed."""
-    return judge_urls(read_table(spark, data_dir, "pages"), URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+    judged = judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,3 +114,17 @@ def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2(bytes_outside(F.col("spans")), 256).alias("kept_sha256"),
     )
+
+
+REPORTS = (
+    quality_verdicts,
+    url_verdicts,
+    simhash_groups,
+    suffix_dedup,
+    pii_surrogates,
+    bpe_round_trip,
+    token_counts,
+    lm_scores,
+    packed_pieces,
+    embedding_neighbours,
+)

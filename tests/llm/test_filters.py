@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from newsieve.llm import reports
+from newsieve.llm.__main__ import main
 from newsieve.llm.quality import Rule, assess_quality, keep_good_documents
 from newsieve.llm.url_filter import ALLOW, BLOCK, RuleTrie, UrlRule, judge_urls
 from tests.llm.corpora import prose
@@ -34,7 +35,8 @@ def test_each_rule_catches_its_fault(documents):
     docs = documents(list(enumerate(texts)), "kept", "a.b")
     failed = [[], ["too_short"], *([name] for name in SPOILT)]
     expected = [(at, names, at in (1, 2, 3), at == 0) for at, names in enumerate(failed)]
-    assert_rows(assess_quality(docs.selectExpr("*", "'en' AS lang")).select("doc_id", "failed_rules", "base_failed", "kept"), expected)
+    assessed = assess_quality(docs.selectExpr("*", "'en' AS lang"))
+    assert_rows(assessed.select("doc_id", "failed_rules", "base_failed", "kept"), expected)
     without_language = [(at, texts[at], "theirs", "theirs") for at in (0, texts.index(SPOILT["no_stop_words"]))]
     assert_rows(keep_good_documents(docs), without_language)
 
@@ -85,6 +87,11 @@ def test_urls_with_a_default_and_clashing_columns(stored):
     assert_rows(judged, [(url, *expected) for url, expected in urls.items()])
 
 
+def test_a_report_runs_from_the_command_line(spark, data_dir, tmp_path):
+    main(["url_verdicts", "--data", data_dir, "--output", str(tmp_path)])
+    assert spark.read.parquet(str(tmp_path)).count() == reports.read_table(spark, data_dir, "pages").count()
+
+
 def test_bad_rules_and_too_many_are_refused(monkeypatch):
     for fields in [("deny", "net"), (BLOCK, "Example.net"), (BLOCK, "a/b"), (BLOCK, "net", "en/")]:
         with pytest.raises(ValueError, match="expected"):
