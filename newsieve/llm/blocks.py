@@ -79,8 +79,9 @@ class TextBlocks:
         return TextBlocks(rows.withColumn("block", F.pmod(F.xxhash64(*identity), F.lit(count))), size)
 
     def tally(self, count_keys: Callable[[pa.Table], KeyCounts], key_type: str, bytes_per_key: int) -> DataFrame:
-        """``(block, bucket, keys, counts)`` from each block's distinct keys, of which there is about one in so many bytes."""
-        buckets = max(self.size // (bytes_per_key * _BUCKET_KEYS) + 1, self.rows.sparkSession.sparkContext.defaultParallelism)
+        """``(block, bucket, keys, counts)`` from each block's distinct keys, about one in so many bytes."""
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        buckets = max(self.size // (bytes_per_key * _BUCKET_KEYS) + 1, cores)
 
         def send(block: pa.Table) -> pa.Table:
             keys, counts = count_keys(block)

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from newsieve.llm.columns import share, with_kernel
@@ -67,10 +67,10 @@ def _quantize(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     return np.concatenate([_distances(part, centroids).argmin(axis=1) for part in parts])
 
 
-def _k_means(points: np.ndarray, count: int, rounds: int = 15) -> np.ndarray:
+def _k_means(points: np.ndarray, count: int, passes: int = 15) -> np.ndarray:
     different = np.unique(points, axis=0)
     centroids = np.random.default_rng(0).permutation(different)[:count]
-    for _ in range(rounds):
+    for _ in range(passes):
         nearest, sums = _quantize(points, centroids), np.zeros_like(centroids)
         np.add.at(sums, nearest, points)
         sizes = np.bincount(nearest, minlength=len(centroids))[:, None]
@@ -106,14 +106,16 @@ class _Nearest:
         k, norms = self._scores.shape[1], _norms(vectors)
         for part in np.array_split(asking, 1 + len(asking) * len(ids) // _SCORES_AT_ONCE):
             # Unlike a matrix product, einsum rounds a pair alike wherever it stands, so that equal vectors tie.
-            cosines = np.einsum("qd,nd->qn", self._vectors[part], vectors) / (_norms(self._vectors[part])[:, None] * norms)
+            cosines = np.einsum("qd,nd->qn", self._vectors[part], vectors)
+            cosines /= _norms(self._vectors[part])[:, None] * norms
             cosines[self._ids[part, None] == ids] = -np.inf
             scores = np.hstack([self._scores[part], cosines])
             entries = np.hstack([self._entries[part], np.broadcast_to(ids, cosines.shape)])
             rows, columns = np.nonzero(scores >= np.partition(scores, -k, axis=1)[:, [-k]])
             order = np.lexsort((entries[rows, columns], -scores[rows, columns], rows))
             best = order[np.searchsorted(rows, np.arange(len(part)))[:, None] + np.arange(k)]
-            self._scores[part], self._entries[part] = scores[rows[best], columns[best]], entries[rows[best], columns[best]]
+            self._scores[part] = scores[rows[best], columns[best]]
+            self._entries[part] = entries[rows[best], columns[best]]
 
     def found(self) -> pa.Table:
         filled = self._scores > -np.inf
@@ -153,13 +155,15 @@ class MultiIndex:
             return None
         vectors = vectors.where(width == commonest["width"])
         centroids = min(_MAX_CENTROIDS, math.isqrt(commonest["count"] // _CELL_ENTRIES) + 1)
-        codebooks = tuple(_k_means(half, centroids) for half in _halves(_matrix(_sample(vectors, sample_size)["embedding"])))
+        sample = _matrix(_sample(vectors, sample_size)["embedding"])
+        codebooks = tuple(_k_means(half, centroids) for half in _halves(sample))
 
         def assign(books: tuple, embeddings: pa.Array) -> dict[str, np.ndarray]:
             return dict(zip(("first", "second"), map(_quantize, _halves(_matrix(embeddings)), books)))
 
-        entries = materialize(with_kernel(vectors, assign, codebooks, F.col("embedding"), returns="first int, second int"))
-        sizes, counted = np.zeros(tuple(map(len, codebooks)), np.int64), entries.groupBy("first", "second").count().toArrow()
+        assigned = with_kernel(vectors, assign, codebooks, F.col("embedding"), returns="first int, second int")
+        entries, sizes = materialize(assigned), np.zeros(tuple(map(len, codebooks)), np.int64)
+        counted = entries.groupBy("first", "second").count().toArrow()
         sizes[counted["first"].to_numpy(), counted["second"].to_numpy()] = counted["count"]
         return MultiIndex(entries, codebooks, sizes)
 
@@ -223,7 +227,7 @@ class MultiIndex:
 
         def rerank(entries: pa.Table, visits: pa.Table) -> pa.Table:
             if not len(visits):
-                return pa.table({"query_id": np.empty(0, np.int64), "vec_id": np.empty(0, np.int64), "score": np.empty(0)})
+                return pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}).empty_table()
             nearest, wanted = _Nearest(visits, k), Ragged.of_lists(visits["seconds"].combine_chunks())
             entries, by_cell = entries.sort_by("second"), np.argsort(wanted.values, kind="stable")
             askers, asked = wanted.owners[by_cell], wanted.values[by_cell]
@@ -235,17 +239,18 @@ class MultiIndex:
         entry_strips = F.lit((self.cell_sizes.sum(axis=1) // _TILE_ROWS + 1).tolist())[F.col("first")].cast("long")
         query_strips = F.lit(queries.count() // _TILE_ROWS + 1).cast("long")
 
-        def tiled(rows: DataFrame, own: str, other: str):
+        def tiled(rows: DataFrame, own: str, other: str) -> GroupedData:
             strips = {"entry_strip": entry_strips, "query_strip": query_strips}
             dealt = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), strips[own]))
             return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), strips[other] - 1))).groupBy("first", *strips)
 
         visits = tiled(self._visits(queries, k, cells), "query_strip", "entry_strip")
-        return _ranked(tiled(self.entries, "entry_strip", "query_strip").cogroup(visits).applyInArrow(rerank, _FOUND), k)
+        tiles = tiled(self.entries, "entry_strip", "query_strip").cogroup(visits)
+        return _ranked(tiles.applyInArrow(rerank, _FOUND), k)
 
 
 def nearest_neighbours(rows: DataFrame, is_query: Column, k: int, recall: float = 0.97) -> DataFrame:
-    """``(query_id, rank, vec_id, score)``: the ``k`` nearest other rows found for each row whose ``vec_id`` ``is_query``.
+    """``(query_id, rank, vec_id, score)``: the ``k`` nearest other rows found for each row that ``is_query``.
 
     The score is the cosine of the original vectors in double precision, and ties go to the smaller ``vec_id``. Rows
     that :meth:`MultiIndex.build` leaves out take no part, a query with fewer than ``k`` candidates gets them all, and

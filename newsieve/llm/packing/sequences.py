@@ -72,13 +72,16 @@ def pack_pieces(pieces: DataFrame, capacity: int, group_size: int = 16_384, step
 
     order = ["length", "doc_id", "piece", row]
     ranked = number_rows(stored.select(*order), [], list(map(F.col, order)), "rank")
-    dealt = ranked.select(row, "length", "rank", (F.col("rank") % groups).alias("group")).repartition(2 * groups, "group")
-    placed = dealt.groupBy("group").applyInArrow(pack_group, f"{row} long, sequence_id long, offset long")
-    return stored.join(placed, row).drop(row)
+    dealt = ranked.select(row, "length", "rank", (F.col("rank") % groups).alias("group"))
+    grouped = dealt.repartition(2 * groups, "group").groupBy("group")
+    return stored.join(grouped.applyInArrow(pack_group, f"{row} long, sequence_id long, offset long"), row).drop(row)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per ``sequence_id``: the joined ``ids``, and the ``doc_ids`` and ``offsets`` for its attention mask."""
-    parts = packed.groupBy("sequence_id").agg(collect_in_order("offset", F.struct("doc_id", "offset", "ids")).alias("parts"))
-    joined = F.aggregate("parts.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
-    return parts.select("sequence_id", joined.alias("ids"), F.col("parts.doc_id").alias("doc_ids"), F.col("parts.offset").alias("offsets"))
+    parts = collect_in_order("offset", F.struct("doc_id", "offset", "ids"))
+    return packed.groupBy("sequence_id").agg(
+        F.aggregate(parts["ids"], F.lit(b""), lambda so_far, ids: F.concat(so_far, ids)).alias("ids"),
+        parts["doc_id"].alias("doc_ids"),
+        parts["offset"].alias("offsets"),
+    )

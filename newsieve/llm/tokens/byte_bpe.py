@@ -52,7 +52,8 @@ class ByteBpe:
         self.merges = Merges(spec["model"])
         self.specials = {token["content"].encode(): token["id"] for token in spec["added_tokens"]}
         to_bytes = {ord(character): byte for byte, character in enumerate(byte_alphabet())}
-        by_id = {id_: name.translate(to_bytes).encode("latin-1", "replace") for name, id_ in spec["model"]["vocab"].items()}
+        vocabulary = spec["model"]["vocab"]
+        by_id = {id_: name.translate(to_bytes).encode("latin-1", "replace") for name, id_ in vocabulary.items()}
         spelt = [by_id[id_] for id_ in self.merges.ids.tolist()]
         self.symbols = {spelt[symbol]: symbol for symbol in np.flatnonzero(self.merges.reachable()).tolist()}
         self.symbol_lengths = np.array(list(map(len, spelt)))

@@ -38,4 +38,5 @@ def decode_ids(rows: DataFrame, tokenizer: Location) -> DataFrame:
     def decode(bpe: ByteBpe, ids: pa.Array) -> dict[str, pa.Array]:
         return {"decoded": bpe.decode(Ragged.of_lists(ids))}
 
-    return with_kernel(rows, decode, ByteBpe(read_tokenizer(tokenizer)), F.array_compact("ids"), returns="decoded string")
+    model = ByteBpe(read_tokenizer(tokenizer))
+    return with_kernel(rows, decode, model, F.array_compact("ids"), returns="decoded string")

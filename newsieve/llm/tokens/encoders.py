@@ -20,7 +20,11 @@ from newsieve.llm.tokens.pieces import NUMBER, begins_character, byte_classes
 from newsieve.sources.files import Location
 
 # How lower-casing tokenizers with word ends (Radford et al. 2021) prepare and split a text.
-_WORD_NORMALIZERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+_WORD_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
 _WORD_PIECES = {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}
 # Latin, Greek and Cyrillic characters and punctuation that NFC leaves alone, that have one lower-case character, and
 # that are neither white space nor the start of a contraction or of a special token.

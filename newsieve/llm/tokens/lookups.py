@@ -55,8 +55,8 @@ class ByteTrie:
         self._values = np.full(len(children) + 1, MISSING, np.int32)
         self._values[list(ends)] = list(ends.values())
 
-    def matches(self, data: np.ndarray, starts: np.ndarray, room: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each length from 1: which of the ``starts`` begin an entry that long within their ``room``, and its value."""
+    def matches(self, data: np.ndarray, starts: np.ndarray, room: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """For each length from 1: the ``starts`` that have an entry that long in their ``room``, and its value."""
         searches, nodes, length = np.arange(len(starts)), np.zeros(len(starts), np.int32), 0
         while len(searches):
             nodes = self._children.get(nodes, data[starts[searches] + length])

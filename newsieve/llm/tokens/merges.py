@@ -28,7 +28,7 @@ def byte_alphabet() -> list[str]:
 
 
 class Merges:
-    """Built from the ``model`` of a tokenizer file. With a word-end suffix, symbol ``256 + b`` is ``b`` ending a word."""
+    """Built from the ``model`` of a tokenizer file. With word ends, symbol ``256 + b`` is ``b`` ending a word."""
 
     def __init__(self, model: Mapping[str, Any]):
         if model["type"] != "BPE" or any(map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges"))):

@@ -101,4 +101,5 @@ def judge_urls(pages: DataFrame, rules: Iterable[UrlRule], default: str = ALLOW)
 
     host, path = (F.regexp_extract(valid_text("url"), _HOST_AND_PATH, group) for group in (1, 2))
     parsed = pages.withColumns({"host": lower_ascii(host), "path": path})
-    return with_kernel(parsed, judge, RuleTrie(rules), F.col("host"), F.col("path"), returns="rule string, verdict string")
+    returns = "rule string, verdict string"
+    return with_kernel(parsed, judge, RuleTrie(rules), F.col("host"), F.col("path"), returns=returns)

@@ -8,7 +8,8 @@ from newsieve.llm.sql import duckdb_sql
 from tests.llm.corpora import DOCUMENTS, odd_rows
 from tests.support import assert_rows, write_parquet
 
-ODD_URLS = [None, "", "example.net/", "://", "a://.net/", "a://É.NET/b://c", "a://x.net:80/", "a://org/fr/" + "\n/" * 50_000]
+LONG_URL = "a://org/fr/" + "\n/" * 50_000
+ODD_URLS = [None, "", "example.net/", "://", "a://.net/", "a://É.NET/b://c", "a://x.net:80/", LONG_URL]
 
 
 @pytest.fixture(params=["given", "odd", "empty"])

@@ -25,10 +25,12 @@ from tests.support import assert_rows
 
 FILE = tokenizer_file(BYTE_TOKENIZER)
 TRICKY = [
-    *"a the ing r e l 1 23 ² ' 's 're 'll ! ... é e\u0301 ß İ Σ Жук 日本 😀 \0 <|endoftext|> <|startoftext|> <| |>".split(),
+    *"a the ing r e l 1 23 ² ' 's 're 'll ! ... é e\u0301 ß İ Σ Жук 日本 😀 \0".split(),
+    *["<|endoftext|>", "<|startoftext|>", "<|", "|>"],
     *[" ", "  ", "\n", "\n\n", "\r\n", "\t", "\x0b", "\x1c", "\x85", "\xa0", "\u2003", "a" * 110, "-" * 100],
 ]
-TEXTS = st.lists(st.lists(st.sampled_from(TRICKY) | st.text(max_size=3), max_size=8).map("".join), min_size=1, max_size=6)
+TEXT = st.lists(st.sampled_from(TRICKY) | st.text(max_size=3), max_size=8).map("".join)
+TEXTS = st.lists(TEXT, min_size=1, max_size=6)
 FUZZ = settings(database=None, deadline=None, max_examples=150)
 
 
@@ -97,7 +99,8 @@ def test_a_token_that_its_own_bytes_do_not_merge_into():
     spec["model"] |= {"vocab": {name: id_ for id_, name in enumerate(names)}, "merges": merges}
     library, texts = Tokenizer.from_str(json.dumps(spec)), list(map("".join, product("abc", repeat=6)))
     assert listed(ByteBpe(spec).encode(pa.array(texts))) == [library.encode(text).ids for text in texts]
-    assert listed(PrefixCounter(ByteBpe(spec)).count(pa.array(texts))) == [prefix_counts(library, text) for text in texts]
+    counts = PrefixCounter(ByteBpe(spec)).count(pa.array(texts))
+    assert listed(counts) == [prefix_counts(library, text) for text in texts]
 
 
 def test_other_tokenizers_go_through_their_library(tmp_path, byte_library):
