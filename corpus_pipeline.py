@@ -5,6 +5,8 @@ Every stage is a function of ``(spark, docs, sf_dir)``. All but the last return
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +20,8 @@ from newsieve.llm.settings import END_ID, SEQUENCE_TOKENS, WORD_TOKENIZER, surro
 from newsieve.llm.simhash import drop_near_duplicates
 from newsieve.llm.suffixes.repeats import remove_repeats
 from newsieve.scale.scratch import materialize_steps
+from newsieve.session import build_session
+from newsieve.sources.tables import write_table
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
@@ -38,7 +42,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out what repeats 50 bytes or more of an earlier document. Every row stays, even with a null or emptied text."""
+    """Cut out what repeats 50 bytes or more of an earlier document. Every row stays, null or emptied too."""
     return _recounted(remove_repeats(docs, length=50))
 
 
@@ -48,7 +52,7 @@ def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each row its token ``ids`` and its place in a sequence. A null or empty text is just an end."""
+    """Give each piece of a row its ``ids`` and its place in a sequence. A null or empty text is just an end."""
     return pack_pieces(cut_into_pieces(docs, tokenizer_file(WORD_TOKENIZER), SEQUENCE_TOKENS, END_ID), SEQUENCE_TOKENS)
 
 
@@ -62,8 +66,21 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of a folder. Each result is stored as Parquet and read by the next stage."""
+    """Apply all stages to the ``documents`` of a folder. Each stores its result as Parquet for the next."""
     docs = read_table(spark, sf_dir)
     for _, stage in STAGES:
         docs = materialize_steps(spark, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Clean and pack the documents of a folder, and write the placed pieces as a Parquet table."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="folder holding documents.parquet")
+    parser.add_argument("--output", required=True, help="new or empty folder to write to")
+    args = parser.parse_args(argv)
+    write_table(run(SparkSession.getActiveSession() or build_session(), args.data), args.output)
+
+
+if __name__ == "__main__":
+    main()
