@@ -47,5 +47,6 @@ def test_every_stage_takes_effect(spark, tmp_path, word_library):
 @pytest.mark.parametrize("rows", [[], list(PLANTED.items())], ids=["empty", "planted"])
 def test_the_whole_run(spark, tmp_path, rows):
     write_corpus(tmp_path, rows)
-    packed = corpus_pipeline.run(spark, str(tmp_path))
+    corpus_pipeline.main(["--data", str(tmp_path), "--output", f"{tmp_path}/packed"])
+    packed = spark.read.parquet(f"{tmp_path}/packed")
     assert {row.doc_id for row in packed.collect()} == dict(rows).keys() - {101, 102}
