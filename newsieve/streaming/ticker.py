@@ -4,7 +4,7 @@ Whether a headline is shown depends on those shown before it, yet a busy outlet
 headlines are cut into runs that are folded in parallel, each from a guess of the ticker at its start. A ticker only
 remembers its last few titles, so replaying a short lead-in nearly always guesses right. Every guess is then checked
 against the end of the run before. If any is wrong, each run is given the last titles shown by all runs before it, and
-those whose start changes are folded again. One such round carries a ticker across any number of suppressed headlines.
+those whose start changes are folded again. One such pass carries a ticker across any number of suppressed headlines.
 The result is exact.
 """
 
