@@ -6,6 +6,7 @@ The network predicts the class of the next subword, and corpus counts say which
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -75,7 +76,7 @@ class Windows:
         context, stride = self.shape.context, self.shape.stride
         every = sliding_window_view(self.stream, context + 1)
         for chosen in (order[at : at + size] for at in range(0, len(order), size)):
-            ids = every[self.starts.values[chosen]].astype(np.intp)
+            ids = every[self.starts.values[chosen]]
             yield ids[:, :-1], ids[:, -stride:], np.arange(stride) < self.targets_left[chosen, None]
 
 
@@ -105,32 +106,33 @@ class AttentionModel:
     def _forward(self, inputs: np.ndarray) -> tuple[np.ndarray, tuple]:
         """The probabilities of all classes, one column per target, and the activations that the gradient needs."""
         part, shape = self.parts, self.shape
-        rows = inputs % shape.embeddings
+        rows = (inputs % shape.embeddings).astype(np.intp)
         seen = part["embedding"].take(rows, axis=0)
         own = seen[:, -shape.stride :].reshape(-1, shape.width)
         queries = (own @ part["query"]).reshape(-1, shape.stride, shape.width)
         keys = np.ascontiguousarray(seen.transpose(0, 2, 1))
-        attention = _exp(queries @ keys)
+        attention = softmax_numerators(queries @ keys)
         attention *= np.exp(part["distance_bias"])[self._distances] * self._visible
-        totals = (attention.reshape(-1, shape.context) @ np.ones((shape.context, shape.width), seen.dtype))
+        # A product with ones sums short rows several times faster than a reduction does.
+        totals = attention.reshape(-1, shape.context) @ np.ones((shape.context, shape.width), seen.dtype)
         mixed = (attention @ seen).reshape(own.shape) / totals
         logits = part["own_head"].T @ own.T
         logits += part["context_head"].T @ mixed.T
         logits += part["class_bias"][:, None]
-        odds = _exp(logits)
+        odds = softmax_numerators(logits)
         odds *= 1 / odds.sum(axis=0)
         return odds, (rows, seen, keys, own, queries, attention, totals, mixed)
 
     def log_probabilities(self, inputs: np.ndarray, classes: np.ndarray) -> np.ndarray:
         """The natural logarithm of the probability of each target's class."""
         probabilities, _ = self._forward(inputs)
-        return np.log(probabilities[classes.ravel(), np.arange(classes.size)]).reshape(classes.shape)
+        return np.log(probabilities.take(_cells(classes))).reshape(classes.shape)
 
     def gradient(self, inputs: np.ndarray, classes: np.ndarray, counted: np.ndarray) -> np.ndarray:
         """The gradient of the summed cross-entropy of the ``counted`` targets, laid out like the weights."""
         part, shape = self.parts, self.shape
         errors, (rows, seen, keys, own, queries, attention, totals, mixed) = self._forward(inputs)
-        errors.ravel()[classes.ravel() * classes.size + np.arange(classes.size)] -= 1
+        errors.ravel()[_cells(classes)] -= 1
         errors[:, np.flatnonzero(~counted)] = 0
         by_mixed = errors.T @ part["context_head"].T / totals
         by_scores = by_mixed.reshape(queries.shape) @ keys
@@ -152,8 +154,30 @@ class AttentionModel:
         return np.concatenate([by_part[name].ravel() for name in part], dtype=self.weights.dtype)
 
 
-def _exp(logits: np.ndarray) -> np.ndarray:
-    return np.exp(np.clip(logits, -_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=logits)
+def _cells(classes: np.ndarray) -> np.ndarray:
+    """Where each target's class lies in a flattened table with a row per class and a column per target."""
+    return classes.ravel() * classes.size + np.arange(classes.size)
+
+
+def softmax_numerators(logits: np.ndarray) -> np.ndarray:
+    """A constant times ``exp(logits)``, which are overwritten.
+
+    NumPy's exponential is not vectorised on every processor. So a single-precision result is assembled from its bits
+    (Schraudolph 1999), with a parabola for the mantissa. That is within 0.3%, and a softmax still sums to one.
+    """
+    np.clip(logits, -_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits)
+    if logits.dtype != np.float32:
+        return np.exp(logits, out=logits)
+    logits *= math.log2(math.e)
+    bend = np.rint(logits)
+    bend -= logits
+    bend *= bend
+    bend *= 0.34
+    logits += bend
+    logits += 127.5 - 0.34 / 4
+    logits *= 2**23
+    np.copyto(bend.view(np.int32), logits, casting="unsafe")
+    return bend
 
 
 class Adam:

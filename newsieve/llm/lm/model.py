@@ -68,12 +68,12 @@ class LanguageModel:
         network, order = AttentionModel(self.shape, self.weights), np.random.default_rng(0).permutation(len(windows))
         size = min(_BATCH_WINDOWS, len(windows) // _LEAST_STEPS + 8)
         for inputs, targets, counted in windows.batches(order, size):
-            optimiser.step(network.gradient(inputs, self.classes[targets], counted))
+            optimiser.step(network.gradient(inputs, self.classes.take(targets), counted))
 
     def log10_probabilities(self, windows: Windows) -> np.ndarray:
         """For each text, the probability of its subwords and its end."""
         network, scores = AttentionModel(self.shape, self.weights), []
         for inputs, targets, counted in windows.batches(np.arange(len(windows)), _BATCH_WINDOWS):
-            logs = network.log_probabilities(inputs, self.classes[targets]) + self.log_within_class[targets]
-            scores.append(logs.sum(axis=1, where=counted))
+            logs = network.log_probabilities(inputs, self.classes.take(targets)) + self.log_within_class.take(targets)
+            scores.append(np.einsum("wt,wt->w", logs, counted))
         return Ragged(np.concatenate(scores), windows.starts.offsets).sums() / np.log(10)

@@ -1,7 +1,6 @@
 """The attention model against numerical gradients and held-out text, and the baseline against plain counting."""
 
 import math
-import random
 import zlib
 from collections import Counter
 from dataclasses import replace
@@ -12,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from newsieve.llm import reports
-from newsieve.llm.lm.attention import Architecture, AttentionModel, Windows
+from newsieve.llm.lm.attention import Architecture, AttentionModel, Windows, softmax_numerators
 from newsieve.llm.lm.model import lower_words
 from newsieve.llm.lm.scoring import TrainedCorpus, score_texts
 from newsieve.llm.ragged import Ragged
@@ -50,6 +49,11 @@ def test_gradients_equal_finite_differences(network):
     assert network.gradient(inputs, classes, counted) == pytest.approx(numerical, abs=1e-6)
 
 
+def test_the_quick_exponential_is_close_to_a_multiple_of_the_true_one():
+    logits = np.linspace(-30, 30, 100_001, dtype=np.float32)
+    assert softmax_numerators(logits.copy()) / np.exp(logits) == pytest.approx(2**0.5, rel=0.003)
+
+
 def test_predictions_sum_to_one_and_see_only_the_past(network):
     inputs = np.array([[1, 2, 3, 4, 5], [1, 2, 3, 4, 6], [0, 2, 3, 4, 5]])
     by_class = np.exp([network.log_probabilities(inputs, np.full((3, 3), label)) for label in range(3)])
