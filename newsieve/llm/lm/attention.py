@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -39,11 +40,10 @@ class Architecture:
     def shapes(self) -> dict[str, tuple[int, ...]]:
         """The parts of the weight vector. With one head, the key and value matrices fold into their neighbours."""
         return {
-            "embedding": (self.embeddings, self.width),
+            "embedding": (self.width, self.embeddings),
             "query": (self.width, self.width),
             "distance_bias": (self.context,),
-            "own_head": (self.width, self.classes),
-            "context_head": (self.width, self.classes),
+            "output": (self.classes, 2 * self.width),
             "class_bias": (self.classes,),
         }
 
@@ -80,13 +80,48 @@ class Windows:
             yield ids[:, :-1], ids[:, -stride:], np.arange(stride) < self.targets_left[chosen, None]
 
 
+class _CausalMask:
+    """Products over just the pairs of a target and an input that it may see.
+
+    Vectors are laid out as (dimension, place, window) and pairs as (pair, window), so every loop runs along the batch.
+    """
+
+    def __init__(self, shape: Architecture):
+        targets, inputs = np.tril_indices(shape.stride, shape.context - shape.stride, shape.context)
+        self.targets, self.distances = targets, targets + shape.context - shape.stride - inputs
+        self._of_target = [slice(*bounds) for bounds in pairwise(offsets_of(np.bincount(targets)))]
+        self._of_input = [np.flatnonzero(inputs == place) for place in range(shape.context)]
+
+    def dots(self, of_targets: np.ndarray, of_inputs: np.ndarray) -> np.ndarray:
+        pairs = np.empty((len(self.targets), of_inputs.shape[-1]), of_inputs.dtype)
+        for target, own in enumerate(self._of_target):
+            np.einsum("dw,diw->iw", of_targets[:, target], of_inputs[:, : own.stop - own.start], out=pairs[own])
+        return pairs
+
+    def normalize(self, pairs: np.ndarray) -> None:
+        for own in self._of_target:
+            pairs[own] *= 1 / pairs[own].sum(axis=0)
+
+    def to_targets(self, pairs: np.ndarray, of_inputs: np.ndarray, out: np.ndarray) -> np.ndarray:
+        """For each target, the vectors of its inputs summed with the pairs as weights."""
+        for target, own in enumerate(self._of_target):
+            np.einsum("iw,diw->dw", pairs[own], of_inputs[:, : own.stop - own.start], out=out[:, target])
+        return out
+
+    def to_inputs(self, pairs: np.ndarray, of_targets: np.ndarray) -> np.ndarray:
+        """For each input, the vectors of the targets that see it, summed likewise."""
+        sums = np.empty((len(of_targets), len(self._of_input), pairs.shape[-1]), pairs.dtype)
+        for place, own in enumerate(self._of_input):
+            np.einsum("tw,dtw->dw", pairs[own], of_targets[:, -len(own) :], out=sums[:, place])
+        return sums
+
+
 class AttentionModel:
     """``weights`` is one flat vector, which is what tasks exchange and average. The named parts are views of it."""
 
     def __init__(self, shape: Architecture, weights: np.ndarray):
         self.shape, self.weights, self.parts = shape, weights, self._split(shape, weights)
-        distances = np.arange(shape.context - shape.stride, shape.context)[:, None] - np.arange(shape.context)
-        self._visible, self._distances = (distances >= 0).astype(weights.dtype), np.maximum(distances, 0)
+        self._mask = _CausalMask(shape)
 
     @staticmethod
     def _split(shape: Architecture, vector: np.ndarray) -> dict[str, np.ndarray]:
@@ -104,59 +139,56 @@ class AttentionModel:
         return model
 
     def _forward(self, inputs: np.ndarray) -> tuple[np.ndarray, tuple]:
-        """The probabilities of all classes, one column per target, and the activations that the gradient needs."""
-        part, shape = self.parts, self.shape
-        rows = (inputs % shape.embeddings).astype(np.intp)
-        seen = part["embedding"].take(rows, axis=0)
-        own = seen[:, -shape.stride :].reshape(-1, shape.width)
-        queries = (own @ part["query"]).reshape(-1, shape.stride, shape.width)
-        keys = np.ascontiguousarray(seen.transpose(0, 2, 1))
-        attention = softmax_numerators(queries @ keys)
-        attention *= np.exp(part["distance_bias"])[self._distances] * self._visible
-        # A product with ones sums short rows several times faster than a reduction does.
-        totals = attention.reshape(-1, shape.context) @ np.ones((shape.context, shape.width), seen.dtype)
-        mixed = (attention @ seen).reshape(own.shape) / totals
-        logits = part["own_head"].T @ own.T
-        logits += part["context_head"].T @ mixed.T
+        """The odds of all classes, one column per target, and the activations that the gradient needs."""
+        part, shape, mask = self.parts, self.shape, self._mask
+        rows = np.ascontiguousarray((inputs % shape.embeddings).T, np.intp)
+        seen = part["embedding"].take(rows, axis=1)
+        # The output layer reads each target's last input beside what attention gathers for it.
+        state = np.empty((2 * shape.width, shape.stride * len(inputs)), seen.dtype)
+        own, gathered = state.reshape(2, shape.width, shape.stride, -1)
+        own[:] = seen[:, -shape.stride :]
+        queries = (part["query"] @ state[: shape.width]).reshape(own.shape)
+        attention = softmax_numerators(mask.dots(queries, seen))
+        attention *= np.exp(part["distance_bias"])[mask.distances, None]
+        mask.normalize(attention)
+        mask.to_targets(attention, seen, out=gathered)
+        logits = part["output"] @ state
         logits += part["class_bias"][:, None]
-        odds = softmax_numerators(logits)
-        odds *= 1 / odds.sum(axis=0)
-        return odds, (rows, seen, keys, own, queries, attention, totals, mixed)
+        return softmax_numerators(logits), (rows, seen, state, queries, attention)
 
     def log_probabilities(self, inputs: np.ndarray, classes: np.ndarray) -> np.ndarray:
         """The natural logarithm of the probability of each target's class."""
-        probabilities, _ = self._forward(inputs)
-        return np.log(probabilities.take(_cells(classes))).reshape(classes.shape)
+        odds, _ = self._forward(inputs)
+        return np.log(odds.take(_cells(classes)) / odds.sum(axis=0)).reshape(classes.T.shape).T
 
     def gradient(self, inputs: np.ndarray, classes: np.ndarray, counted: np.ndarray) -> np.ndarray:
         """The gradient of the summed cross-entropy of the ``counted`` targets, laid out like the weights."""
-        part, shape = self.parts, self.shape
-        errors, (rows, seen, keys, own, queries, attention, totals, mixed) = self._forward(inputs)
-        errors.ravel()[_cells(classes)] -= 1
-        errors[:, np.flatnonzero(~counted)] = 0
-        by_mixed = errors.T @ part["context_head"].T / totals
-        by_scores = by_mixed.reshape(queries.shape) @ keys
-        by_scores -= ((by_mixed * mixed) @ np.ones((shape.width, shape.context), seen.dtype)).reshape(attention.shape)
+        part, shape, mask = self.parts, self.shape, self._mask
+        errors, (rows, seen, state, queries, attention) = self._forward(inputs)
+        errors *= counted.T.ravel() / errors.sum(axis=0)
+        errors.ravel()[_cells(classes)] -= counted.T.ravel()
+        by_own, by_gathered = (part["output"].T @ errors).reshape(2, *queries.shape)
+        by_scores = mask.dots(by_gathered, seen)
+        by_scores -= np.einsum("dtw,dtw->tw", by_gathered, state[shape.width :].reshape(queries.shape))[mask.targets]
         by_scores *= attention
-        by_queries = (by_scores @ seen).reshape(own.shape)
-        by_seen = attention.transpose(0, 2, 1) @ by_mixed.reshape(queries.shape)
-        by_seen += by_scores.transpose(0, 2, 1) @ queries
-        by_seen[:, -shape.stride :] += (errors.T @ part["own_head"].T + by_queries @ part["query"].T).reshape(queries.shape)
-        by_embedding = [np.bincount(rows.ravel(), one, shape.embeddings) for one in by_seen.reshape(-1, shape.width).T]
+        by_queries = mask.to_targets(by_scores, seen, out=np.empty_like(queries)).reshape(shape.width, -1)
+        by_own += (part["query"].T @ by_queries).reshape(queries.shape)
+        by_seen = mask.to_inputs(attention, by_gathered)
+        by_seen += mask.to_inputs(by_scores, queries)
+        by_seen[:, -shape.stride :] += by_own
         by_part = {
-            "embedding": np.transpose(by_embedding),
-            "query": own.T @ by_queries,
-            "distance_bias": np.bincount(self._distances.ravel(), by_scores.sum(axis=0).ravel()),
-            "own_head": (errors @ own).T,
-            "context_head": (errors @ mixed).T,
+            "embedding": np.array([np.bincount(rows.ravel(), one.ravel(), shape.embeddings) for one in by_seen]),
+            "query": by_queries @ state[: shape.width].T,
+            "distance_bias": np.bincount(mask.distances, by_scores.sum(axis=1)),
+            "output": errors @ state.T,
             "class_bias": errors.sum(axis=1),
         }
         return np.concatenate([by_part[name].ravel() for name in part], dtype=self.weights.dtype)
 
 
 def _cells(classes: np.ndarray) -> np.ndarray:
-    """Where each target's class lies in a flattened table with a row per class and a column per target."""
-    return classes.ravel() * classes.size + np.arange(classes.size)
+    """Where each target's class lies in the flattened table of odds."""
+    return classes.T.ravel() * classes.size + np.arange(classes.size)
 
 
 def softmax_numerators(logits: np.ndarray) -> np.ndarray:

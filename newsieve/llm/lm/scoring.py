@@ -1,8 +1,8 @@
 """Training the model on a corpus and scoring all of its texts, next to a word-unigram baseline.
 
 Every training token is counted, and every one is learned from once. Training is iterative parameter mixing (McDonald
-et al. 2010): in each round every task improves its own copy of the weights on its own texts, and the copies are
-averaged. The driver only ever holds the weights and one count per subword id.
+et al. 2010): in each phase every task improves its own copy of the weights on its own texts, and the copies are
+averaged. Only the weights and one count per subword id are ever collected.
 """
 
 from __future__ import annotations
@@ -28,8 +28,8 @@ from newsieve.sources.files import Location
 
 # Stands for the end of a text among the words, none of which holds white space.
 _END = "\n"
-# Each round's sixteenths of the training texts, and its learning rate. Short first rounds keep the copies alike.
-_ROUNDS = ((range(0, 1), 0.02), (range(1, 4), 0.01), (range(4, 16), 0.005))
+# Each phase's sixteenths of the training texts, and its learning rate. Short first phases keep the copies alike.
+_PHASES = ((range(0, 1), 0.02), (range(1, 4), 0.01), (range(4, 16), 0.005))
 
 
 def _word_counts(block: pa.Table) -> tuple[pa.Array, Ragged, np.ndarray]:
@@ -72,7 +72,7 @@ class TrainedCorpus:
         bpe = ByteBpe(read_tokenizer(tokenizer))
         self.train_tokens, self.train_vocabulary, id_counts = self._totals(bpe)
         self.model = LanguageModel.untrained(bpe, id_counts, shape)
-        for sixteenths, rate in _ROUNDS:
+        for sixteenths, rate in _PHASES:
             self.model = self._trained_on(F.pmod(F.xxhash64("doc_id"), F.lit(16)).isin(*sixteenths), rate)
 
     def _totals(self, bpe: ByteBpe) -> tuple[int, int, np.ndarray]:

@@ -40,31 +40,43 @@ class PairMap:
         return values.reshape(first.shape)
 
 
+def _table(entries: Mapping[int, int], size: int, default: int) -> np.ndarray:
+    table = np.full(size, default, np.int32)
+    table[list(entries)] = list(entries.values())
+    return table
+
+
 class ByteTrie:
-    """From byte strings to numbers, searched from many places of a buffer at once."""
+    """From byte strings to numbers, searched from many places of a buffer at once.
+
+    A node's child by some byte is at the node's base plus that byte, if the entry there names it as its parent.
+    """
 
     def __init__(self, entries: Mapping[bytes, int]):
-        children: dict[tuple[int, int], int] = {}
-        ends = {}
-        for string, value in entries.items():
-            node = 0
-            for byte in string:
-                node = children.setdefault((node, byte), len(children) + 1)
-            ends[node] = value
-        self._children = PairMap(children)
-        self._values = np.full(len(children) + 1, MISSING, np.int32)
-        self._values[list(ends)] = list(ends.values())
+        following: dict[bytes, set[int]] = {}
+        for string in entries:
+            for length, byte in enumerate(string):
+                following.setdefault(string[:length], set()).add(byte)
+        nodes, bases, parents, free = {b"": 0}, {}, {}, 256
+        for prefix, own in following.items():
+            node = nodes[prefix]
+            bases[node] = base = free - min(own)
+            for byte in own:
+                nodes[prefix + bytes([byte])], parents[base + byte] = base + byte, node
+            free = base + max(own) + 1
+        self._bases, self._parents = _table(bases, free + 256, 0), _table(parents, free + 256, -1)
+        self._values = _table({nodes[string]: value for string, value in entries.items()}, free, MISSING)
 
     def matches(self, data: np.ndarray, starts: np.ndarray, room: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """For each length from 1: the ``starts`` that have an entry that long in their ``room``, and its value."""
         searches, nodes, length = np.arange(len(starts)), np.zeros(len(starts), np.int32), 0
         while len(searches):
-            nodes = self._children.get(nodes, data[starts[searches] + length])
+            children = self._bases.take(nodes) + data.take(starts.take(searches) + length)
             length += 1
-            alive = np.flatnonzero(nodes != MISSING)
-            searches, nodes = searches[alive], nodes[alive]
+            alive = np.flatnonzero(self._parents.take(children) == nodes)
+            searches, nodes = searches.take(alive), children.take(alive)
             values = self._values.take(nodes)
             found = np.flatnonzero(values != MISSING)
-            yield searches[found], values[found]
-            unfinished = np.flatnonzero(room[searches] > length)
-            searches, nodes = searches[unfinished], nodes[unfinished]
+            yield searches.take(found), values.take(found)
+            unfinished = np.flatnonzero(room.take(searches) > length)
+            searches, nodes = searches.take(unfinished), nodes.take(unfinished)
