@@ -43,12 +43,9 @@ def lower_ascii(text: Column | str) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
-def word_windows(of_words: Column, width: int, describe: Callable[[Column, Column], Column]) -> Column:
-    """``describe(window, place)`` for every ``width`` words in a row, joined by spaces. ``of_words`` is read often."""
-    firsts = F.slice(of_words, 1, F.greatest(F.size(of_words) - (width - 1), F.lit(0)))
-    return F.transform(
-        firsts, lambda first, at: describe(F.concat_ws(" ", first, *(of_words[at + i] for i in range(1, width))), at)
-    )
+def window_starts(of_words: Column, width: int) -> Column:
+    """The words at which ``width`` words in a row begin."""
+    return F.slice(of_words, 1, F.greatest(F.size(of_words) - (width - 1), F.lit(0)))
 
 
 def spare_name() -> str:

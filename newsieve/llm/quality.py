@@ -5,7 +5,7 @@ There is no shuffle, no exploded row and no user function, so the filter costs o
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsieve.functions.arrays import let
-from newsieve.llm.columns import text_or_empty, with_fields, word_windows, words
+from newsieve.llm.columns import text_or_empty, window_starts, with_fields, words
 from newsieve.scale.sizing import spread
 
 
@@ -74,25 +74,40 @@ RULES = (
 _REPEAT_WIDTH = 5
 
 
+def _with_twins(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries whose ``key`` another entry has too. Entries must sort by their keys."""
+
+    def twins(ordered: Column) -> Column:
+        def has_twin(entry: Column, at: Column) -> Column:
+            return (key(entry) == key(F.get(ordered, at - 1))) | (key(entry) == key(F.get(ordered, at + 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(entries), twins)
+
+
 def _repeat_words(of_words: Column) -> Column:
-    """How many words lie in a window of five that occurs twice or more. Sorting keeps it fast on long texts."""
+    """How many words lie in a window of five that occurs twice or more.
 
-    def covered(starts: Column) -> Column:
-        gains = F.transform(starts, lambda start, i: F.least(F.get(starts, i + 1) - start, F.lit(_REPEAT_WIDTH)))
-        return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
+    Each window is first one number, a hash above its start. Only those whose hash recurs are compared as text.
+    """
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, i: Column) -> Column:
-            return reduce(or_, (entry["window"].eqNullSafe(F.get(ordered, i + step)["window"]) for step in (-1, 1)))
+    def stamp(first: Column, at: Column) -> Column:
+        return F.shiftleft(F.hash(first, of_words[at + 2], of_words[at + 4]).cast("long"), 32) + at
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def window(stamped: Column) -> Column:
+        start = stamped.bitwiseAND(2**31 - 1).cast("int")
+        text = F.concat_ws(" ", *(of_words[start + step] for step in range(_REPEAT_WIDTH)))
+        return F.struct(text.alias("text"), start.alias("start"))
 
-    def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda window, at: F.struct(window.alias("window"), at.alias("start")))
-        all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-        return F.when(all_differ, 0).otherwise(let(let(F.sort_array(placed), repeated_starts), covered))
+    def covered(starts: Column) -> Column:
+        gains = F.transform(starts, lambda start, i: F.least(F.get(starts, i + 1) - start, F.lit(_REPEAT_WIDTH)))
+        return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
-    return let(word_windows(of_words, _REPEAT_WIDTH, lambda window, _at: window), count)
+    stamps = F.transform(window_starts(of_words, _REPEAT_WIDTH), stamp)
+    suspects = _with_twins(stamps, lambda stamped: F.shiftright(stamped, 32))
+    repeated = _with_twins(F.transform(suspects, window), lambda entry: entry["text"])
+    return let(F.sort_array(repeated["start"]), covered)
 
 
 def _measures(text: Column, of_words: Column, lines: Column) -> dict[str, Column]:

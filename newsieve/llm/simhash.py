@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsieve.functions.arrays import let
-from newsieve.llm.columns import kernel_portions, lower_ascii, spare_name, text_or_empty, word_windows, words
+from newsieve.llm.columns import kernel_portions, lower_ascii, spare_name, text_or_empty, window_starts, words
 from newsieve.llm.ragged import Ragged, portions, ranges
 from newsieve.scale.components import connected_components, lowest_reachable
 from newsieve.scale.joins import broadcast_if_small, lookup
@@ -32,7 +32,10 @@ _BUCKET = ["mask", "key"]
 
 def _shingle_hashes(width: int) -> Column:
     def hashes(of_words: Column) -> Column:
-        shingles = word_windows(of_words, width, lambda shingle, _at: F.xxhash64(shingle))
+        def shingle(first: Column, at: Column) -> Column:
+            return F.xxhash64(F.concat_ws(" ", first, *(of_words[at + step] for step in range(1, width))))
+
+        shingles = F.transform(window_starts(of_words, width), shingle)
         whole = F.array(F.xxhash64(F.concat_ws(" ", of_words)))
         return F.when(F.size(of_words).between(1, width - 1), whole).otherwise(shingles)
 
@@ -92,7 +95,7 @@ def _tiles(fingerprints: DataFrame, max_distance: int) -> DataFrame:
 
 
 def _links(tiles: DataFrame, max_distance: int) -> DataFrame:
-    """Edges ``(a, b)`` that connect the same fingerprints as all close pairs would, one per member of a tile at most."""
+    """Edges ``(a, b)`` that connect what all close pairs would, one per member of a tile at most."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
