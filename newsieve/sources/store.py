@@ -18,12 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from newsieve.scale.scratch import concurrently
+from newsieve.scale.scratch import concurrently, session_settings
 from newsieve.sources.files import Location, SharedPath
 
 # This many parts of one generation are merged into a part of the next. A table thus has few parts, and yet a row is
 # rewritten only a logarithmic number of times.
 _PARTS_PER_MERGE = 16
+# Spark's default format for timestamps has no statistics, so a scan could not skip files by time.
+_TIMES_WITH_STATISTICS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 
 @dataclass(frozen=True)
@@ -103,9 +105,11 @@ class TableStore:
         """Write the changed tables, then publish them and the ``properties`` in one step."""
         version = self._manifest["version"] + 1
         writes = [partial(self._write, table, change, version) for table, change in changes.items()]
+        with session_settings(self.spark, _TIMES_WITH_STATISTICS):
+            entries = concurrently(self.spark, *writes)
         manifest = {
             "version": version,
-            "tables": {**self._manifest["tables"], **dict(zip(changes, concurrently(self.spark, *writes)))},
+            "tables": {**self._manifest["tables"], **dict(zip(changes, entries))},
             "properties": {**self.properties, **properties},
         }
         published = self._commits / f"{version:010}.json"

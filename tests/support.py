@@ -56,7 +56,8 @@ def measured_work(spark):
     core.listenerBus().waitUntilEmpty()
     jobs = [context.statusTracker().getJobInfo(job) for job in core.statusTracker().getJobIdsForTag(tag)]
     work.jobs = len(jobs)
-    stages = {stage for job in jobs for stage in job.stageIds}
+    # In a long session Spark soon forgets the stages that were skipped, and those read nothing.
+    stages = {stage for job in jobs for stage in job.stageIds if context.statusTracker().getStageInfo(stage)}
     work.rows_read = sum(core.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
 
 
