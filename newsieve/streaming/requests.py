@@ -28,7 +28,7 @@ class RequestAnswers(TableStreamJob):
     """Appends to ``answers`` the number of hits and the best documents of every request, from a fixed index.
 
     Requests with the same terms get the same answer, so a batch scores each set of terms once at most. The table
-    ``cache`` hands the answers of one batch on to the next, which keeps popular ones for good without growing.
+    ``cache`` hands the answers that a batch gave more than once on to the next, so it does not grow.
     """
 
     def __init__(
@@ -49,13 +49,14 @@ class RequestAnswers(TableStreamJob):
         return requests.select("request_id", query_key(self.index.analyzer).alias("query_key"))
 
     def revise(self, batch: DataFrame, store: TableStore) -> Mapping[str, Change]:
-        keys = materialize(batch.select("query_key").where(F.col("query_key") != "").distinct())
+        asked = materialize(batch.where(F.col("query_key") != "").groupBy("query_key").count())
+        keys, popular = asked.select("query_key"), asked.where("count > 1")
         fresh = self._answer(as_queries(keys.join(store.read_like("cache", keys), "query_key", "left_anti")))
         known = materialize(fresh.unionByName(store.read_like("cache", fresh).join(keys, "query_key", "left_semi")))
         answered = lookup(batch, known, "query_key", "left", salt_by="request_id").fillna(0, "hits")
         doc_ids = F.coalesce("doc_ids", F.array().cast(fresh.schema["doc_ids"].dataType)).alias("doc_ids")
         answers = answered.select("request_id", "hits", doc_ids, "best_score")
-        return {"cache": Replace(known), "answers": Append(answers)}
+        return {"cache": Replace(known.join(popular, "query_key", "left_semi")), "answers": Append(answers)}
 
     def _answer(self, queries: DataFrame) -> DataFrame:
         best = self.index.scorer(queries).top_hits_with_total(self.limit)
