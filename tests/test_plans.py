@@ -52,6 +52,12 @@ def test_rankings_are_cut_before_they_are_shuffled_by_query(archive, plan):
     assert not re.search("CartesianProduct|NestedLoop", ranking)
 
 
+def test_top_hits_and_their_totals_share_one_shuffle_of_the_postings(archive, plan):
+    hits = file_search(archive, carry=()).scorer.top_hits_with_total(10)
+    hits.collect()
+    assert re.search(r"ReusedExchange.*hashpartitioning\(doc_id", plan(hits))
+
+
 def test_a_query_file_is_scored_filled_and_cut_before_any_shuffle(archive, plan):
     search = file_search(archive)
     _, scorer = search._filter(10)

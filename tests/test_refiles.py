@@ -1,5 +1,6 @@
 """Refiled titles at a desk so busy that its days are cut into tiles and screened."""
 
+import math
 import random
 from string import ascii_lowercase
 from types import SimpleNamespace
@@ -8,7 +9,8 @@ import numpy as np
 
 from newsieve import schemas
 from newsieve.functions.screening import common_lengths
-from newsieve.operators.refiles import chains, refiled_pairs
+from newsieve.operators.refiles import _filings, _strips, _tiles, _versions, chains, refiled_pairs
+from newsieve.scale.tiles import STRIP_ROWS
 from tests.awkward_archive import DAY
 from tests.brute_force.corpus import refiled_title_pairs, story_chains
 from tests.support import article, assert_rows
@@ -51,6 +53,16 @@ def test_a_busy_desk_with_titles_on_both_sides_of_the_threshold(stored):
     assert_rows(chains(stored(articles, schemas.ARTICLES)), story_chains(model))
 
 
+def test_tiles_that_dates_or_lengths_rule_out_are_skipped(stored):
+    rng = random.Random(18)
+    titles = ["".join(rng.choices(ascii_lowercase, k=rng.randint(20, 120))) for _ in range(12_000)]
+    dates = [rng.randrange(2 * DAY) for _ in titles]
+    articles = [article(no, title, author="Desk", published_date=dates[no]) for no, title in enumerate(titles)]
+    tiles = _tiles(_strips(_versions(_filings(stored(articles, schemas.ARTICLES))))).collect()
+    assert max(strip["size"] for tile in tiles for strip in tile) <= STRIP_ROWS
+    assert sum(a["size"] * b["size"] for a, b in tiles) < 0.85 * math.comb(len(titles), 2)
+
+
 def test_a_live_story_in_thousands_of_near_copies_is_chained_without_its_pairs(stored):
     """The family has some 150 million links. One outsider is linked only to its oddest member."""
     rng, story = random.Random(16), "Election night live, update"
