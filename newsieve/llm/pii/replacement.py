@@ -13,7 +13,7 @@ from newsieve.functions.arrays import collect_in_order, let
 from newsieve.llm.columns import spare_name, text_or_empty
 from newsieve.llm.pii.detection import NAME, describe_mention, mention_pattern, name_words
 from newsieve.llm.pii.generation import STRICT_ATTEMPTS, given_name_swaps, in_format_of, propose
-from newsieve.scale.joins import broadcast_if_small, lookup
+from newsieve.scale.joins import lookup
 from newsieve.scale.scratch import materialize, materialize_steps
 from newsieve.scale.sizing import spread
 
@@ -97,7 +97,8 @@ def replace_personal_data(docs: DataFrame, secret: str, report: str | None = "re
         raise ValueError("surrogates need a secret")
     row, plan = spare_name(), spare_name()
     plans = materialize_steps(docs.sparkSession, lambda: _replacements(docs, secret).toDF(row, plan))
-    planned = docs.join(broadcast_if_small(plans), _row_key() == F.col(row), "left")
+    # The plans grow with the corpus, so they are never broadcast.
+    planned = docs.join(plans.hint("merge"), _row_key() == F.col(row), "left")
     mentions = F.col(plan)["mentions"]
     gaps = F.split("text", mention_pattern(F.col(plan)["names"]))
     rewritten = F.concat_ws("", F.zip_with(gaps, mentions["wording"], lambda gap, new: F.concat_ws("", gap, new)))
