@@ -19,7 +19,7 @@ from newsieve.functions.arrays import let
 from newsieve.llm.columns import kernel_portions, lower_ascii, spare_name, text_or_empty, window_starts, words
 from newsieve.llm.ragged import Ragged, portions, ranges
 from newsieve.scale.components import connected_components, lowest_reachable
-from newsieve.scale.joins import broadcast_if_small, lookup
+from newsieve.scale.joins import lookup
 from newsieve.scale.scratch import materialize, materialize_steps
 from newsieve.scale.sizing import spread
 
@@ -159,7 +159,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
         firsts = _labelled(docs, shingle_words, max_distance).groupBy("component").agg(F.min(order).alias("first"))
         return firsts.select(f"first.{kept_id}", f"first.{kept_row}")
 
-    chosen = broadcast_if_small(materialize_steps(docs.sparkSession, choose))
+    chosen = materialize_steps(docs.sparkSession, choose).hint("merge")
     kept = docs.withColumns({kept_id: id_text, kept_row: _row_hash()}).join(chosen, [kept_id, kept_row], "left_semi")
     described = F.xxhash64(F.to_json(F.struct("*").dropFields("text")))
     numbered = kept.withColumn(copy, F.row_number().over(Window.partitionBy(kept_id, kept_row).orderBy(described)))

@@ -32,7 +32,6 @@ from newsieve.llm.columns import spare_name, text_or_empty
 from newsieve.llm.ragged import Ragged, distinct, ranges
 from newsieve.llm.suffixes.anchors import Stretches, seed_length
 from newsieve.llm.suffixes.merge_sort import Sort, Sorted, merge_sorted_runs
-from newsieve.scale.joins import broadcast_if_small
 from newsieve.scale.scratch import materialize_steps
 
 # Long texts are dealt in overlapping segments, so that no block grows with the longest text.
@@ -234,7 +233,7 @@ def with_repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
     doc_id, checksum, spans = spare_name(), spare_name(), spare_name()
     found = materialize_steps(docs.sparkSession, lambda: _repeated_spans(docs, length).toDF(doc_id, checksum, spans))
     same_row = [F.col("doc_id").cast("long") == F.col(doc_id), F.crc32(_text_bytes()) == F.col(checksum)]
-    joined = docs.join(broadcast_if_small(found), same_row, "left")
+    joined = docs.join(found.hint("merge"), same_row, "left")
     return joined.withColumn("spans", F.coalesce(spans, F.array())).drop(doc_id, checksum, spans)
 
 
