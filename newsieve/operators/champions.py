@@ -17,28 +17,27 @@ from pyspark.sql import functions as F
 
 from newsieve.operators.scoring import hit_order
 from newsieve.operators.search import Search
-from newsieve.scale.joins import lookup
+from newsieve.scale.joins import fetch, lookup
 from newsieve.scale.ordering import top_per_group
 from newsieve.scale.scratch import concurrently, materialize
-from newsieve.scale.sizing import spread_by
 
 # Keeps a floating-point error from pruning a posting that stands exactly at its bound.
 _MARGIN = 1e-6
 
 
 def _impacts(search: Search) -> DataFrame:
-    """``(term, doc_id, impact)``: the weight of every query term in every document that holds it."""
+    """A stored ``(term, doc_id, impact)`` table: the weight of every query term in every document that holds it."""
     statistics = materialize(search.scorer.terms.drop("query_id", "uses", "weight").distinct())
     weighed = lookup(search.corpus.postings, statistics, "term", salt_by="doc_id")
-    return weighed.select("term", "doc_id", search.scorer.model.alias("impact"))
+    return materialize(weighed.select("term", "doc_id", search.scorer.model.alias("impact")))
 
 
 def _best_of(pool: DataFrame, search: Search, limit: int) -> DataFrame:
     """The best of the ``(query_id, doc_id)`` pairs by their exact scores, with each tf read from the document's row."""
-    pairs = spread_by(pool.select("query_id", "doc_id"), "doc_id").distinct()
-    documents = search.corpus.documents.select("doc_id", "doc_length", F.map_from_entries("counts").alias("counts"))
-    asked = lookup(pairs, search.scorer.terms, "query_id", salt_by="doc_id")
-    counted = asked.join(documents.hint("shuffle_hash"), "doc_id").withColumn("tf", F.col("counts")[F.col("term")])
+    documents = search.corpus.documents.selectExpr("doc_id", "doc_length", "counts.term AS held", "counts.tf AS tfs")
+    pooled = fetch(pool.select("query_id", "doc_id").distinct(), documents, "doc_id")
+    tf = F.get("tfs", (F.array_position("held", F.col("term")) - 1).cast("int"))
+    counted = lookup(pooled, search.scorer.terms, "query_id", salt_by="doc_id").withColumn("tf", tf)
     share = F.when(F.col("tf") > 0, F.col("weight") * search.scorer.model)
     scores = counted.groupBy("query_id", "doc_id").agg(F.sum(share).alias("score"))
     return top_per_group(scores, ["query_id"], hit_order(), limit).select("query_id", "rank", "doc_id", "score")
