@@ -3,6 +3,9 @@
 Texts are dealt into blocks of a few megabytes. Each block sends its distinct keys, as arrays, to the buckets that own
 them. A bucket adds up what it gets and tells every block about those of its keys that other blocks count too. However
 frequent a key is, it is one array element per block, and nothing is broadcast or collected.
+
+The bucket of a common key hears from every block. So on a large corpus the blocks form teams, whose sums go on as if
+each team were a block, and the answers come back down the same tree. No task's share grows with the corpus.
 """
 
 from __future__ import annotations
@@ -13,13 +16,15 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from newsieve.llm.ragged import Ragged, distinct, offsets_of
+from newsieve.scale.scratch import materialize
 
 BLOCK_BYTES = 6 * 2**20
 _BUCKET_KEYS = 2**20
+_TEAM_SIZE = 2**16
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 KeyCounts = tuple[pa.Array, np.ndarray]
@@ -49,13 +54,15 @@ def bucket_totals(tallies: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return keys, totals, places
 
 
-def _answer(tallies: pa.Table) -> pa.Table:
+def _answer(tallies: pa.Table, of_other_teams: pa.Table | None) -> pa.Table:
     keys, totals, places = bucket_totals(tallies)
+    if of_other_teams is not None:
+        totals += counts_elsewhere(keys, of_other_teams)
     own = Ragged.of_lists(tallies["counts"].combine_chunks())
     elsewhere = totals[places] - own.values
     counts = Ragged(elsewhere, own.offsets).keep(elsewhere > 0).to_lists()
     shared = pa.ListArray.from_arrays(counts.offsets, keys.take(places[elsewhere > 0]))
-    return pa.table({"block": tallies["block"], "keys": shared, "counts": counts})
+    return pa.table({"block": tallies["block"], "bucket": tallies["bucket"], "keys": shared, "counts": counts})
 
 
 def counts_elsewhere(keys: pa.Array, answers: pa.Table) -> np.ndarray:
@@ -64,11 +71,36 @@ def counts_elsewhere(keys: pa.Array, answers: pa.Table) -> np.ndarray:
     return _flat(answers["counts"]).take(places).fill_null(0).to_numpy()
 
 
+def _by_team(tallies: DataFrame) -> GroupedData:
+    return tallies.withColumn("team", F.floor(F.col("block") / _TEAM_SIZE)).groupBy("team", "bucket")
+
+
+def _team_tallies(tallies: DataFrame, blocks: int) -> tuple[DataFrame, int]:
+    """Stored tallies in which each team takes the place of its blocks, and the number of teams."""
+
+    def add_up(of_team: pa.Table) -> pa.Table:
+        keys, totals, _ = bucket_totals(of_team)
+        lists = [pa.ListArray.from_arrays([0, len(keys)], values) for values in (keys, pa.array(totals))]
+        return pa.table([of_team["team"][:1], of_team["bucket"][:1], *lists], ["block", "bucket", "keys", "counts"])
+
+    return materialize(_by_team(tallies).applyInArrow(add_up, tallies.schema)), -(-blocks // _TEAM_SIZE)
+
+
+def _answers(tallies: DataFrame, blocks: int) -> DataFrame:
+    """For each row of tallies, the keys that other blocks count too, and what they count together."""
+    if blocks <= _TEAM_SIZE:
+        return tallies.groupBy("bucket").applyInArrow(lambda of_all: _answer(of_all, None), tallies.schema)
+    tallies = materialize(tallies)
+    for_teams = _answers(*_team_tallies(tallies, blocks)).groupBy("block", "bucket")
+    return _by_team(tallies).cogroup(for_teams).applyInArrow(_answer, tallies.schema)
+
+
 @dataclass(frozen=True)
 class TextBlocks:
-    """Rows with a ``block`` number, and the measured ``size`` of all their texts in bytes."""
+    """Rows with a ``block`` number below ``count``, and the measured ``size`` of all their texts in bytes."""
 
     rows: DataFrame
+    count: int
     size: int
 
     @staticmethod
@@ -76,7 +108,7 @@ class TextBlocks:
         """Deal rows with a ``text`` by a hash of ``identity``, so that a repeated task deals them the same way."""
         (size,) = rows.agg(F.coalesce(F.sum(F.octet_length("text") + 16), F.lit(0))).first()
         count = max(-(-size // BLOCK_BYTES), rows.sparkSession.sparkContext.defaultParallelism)
-        return TextBlocks(rows.withColumn("block", F.pmod(F.xxhash64(*identity), F.lit(count))), size)
+        return TextBlocks(rows.withColumn("block", F.pmod(F.xxhash64(*identity), F.lit(count))), count, size)
 
     def tally(self, count_keys: Callable[[pa.Table], KeyCounts], key_type: str, bytes_per_key: int) -> DataFrame:
         """``(block, bucket, keys, counts)`` from each block's distinct keys, about one in so many bytes."""
@@ -100,7 +132,14 @@ class TextBlocks:
         returns = f"block long, bucket long, keys array<{key_type}>, counts array<long>"
         return self.rows.groupBy("block").applyInArrow(send, returns)
 
+    def by_bucket(self, tallies: DataFrame) -> GroupedData:
+        """Groups of bounded size, from which :func:`bucket_totals` gets every key's total over the corpus."""
+        senders = self.count
+        while senders > _TEAM_SIZE:
+            tallies, senders = _team_tallies(tallies, senders)
+        return tallies.groupBy("bucket")
+
     def revisit(self, tallies: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], returns: str) -> DataFrame:
         """``work(block, answers)`` for every block, where the answers serve :func:`counts_elsewhere`."""
-        answers = tallies.groupBy("bucket").applyInArrow(_answer, tallies.drop("bucket").schema)
+        answers = _answers(tallies, self.count).drop("bucket")
         return self.rows.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(work, returns)

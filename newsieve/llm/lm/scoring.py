@@ -87,7 +87,7 @@ class TrainedCorpus:
             return pa.table({"tokens": [totals.sum()], "different": [np.count_nonzero(totals)], "ids": [counts]})
 
         returns = "tokens long, different long, ids array<double>"
-        buckets = materialize(self._tallies.groupBy("bucket").applyInArrow(summarize, returns))
+        buckets = materialize(self._blocks.by_bucket(self._tallies).applyInArrow(summarize, returns))
         tokens, different = buckets.agg(F.sum("tokens"), F.sum("different")).first()
         return tokens or 0, different or 0, _summed(buckets, "ids", size)
 

@@ -17,7 +17,7 @@ Every merge drops the later occurrences at once, so a passage in a third of all
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -195,7 +195,7 @@ def _blocks(docs: DataFrame, length: int) -> TextBlocks:
     named = texts.select(F.col("doc_id").cast("long"), F.crc32(_text_bytes()).alias("checksum"), "text")
     identity = ["doc_id", "checksum", "offset"]
     dealt = TextBlocks.deal(named.select("doc_id", "checksum", F.inline(let(_text_bytes(), segments))), *identity)
-    return TextBlocks(dealt.rows.repartition("block").dropDuplicates(["block", *identity]), dealt.size)
+    return replace(dealt, rows=dealt.rows.repartition("block").dropDuplicates(["block", *identity]))
 
 
 def _merged(spans: Column) -> Column:
