@@ -10,7 +10,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsieve.functions.arrays import collect_in_order
@@ -23,6 +23,7 @@ from newsieve.scale.scratch import materialize
 from newsieve.sources.files import Location
 
 _ID_BYTES = 4
+_TASKS_PER_CORE = 8
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer: Location, capacity: int, end_id: int) -> DataFrame:
@@ -47,6 +48,12 @@ def cut_into_pieces(docs: DataFrame, tokenizer: Location, capacity: int, end_id:
     return pieces.select("doc_id", "piece", start.alias("start"), length.alias("length"), "ids")
 
 
+def _search_tasks(spark: SparkSession, groups: int) -> int:
+    """Enough tasks that a few groups seldom share one. Millions of groups are searched in turn by far fewer."""
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(2 * groups, max(usual, _TASKS_PER_CORE * spark.sparkContext.defaultParallelism))
+
+
 def pack_pieces(pieces: DataFrame, capacity: int, group_size: int = 16_384, steps_per_piece: int = 100) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``.
 
@@ -73,7 +80,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, group_size: int = 16_384, step
     order = ["length", "doc_id", "piece", row]
     ranked = number_rows(stored.select(*order), [], list(map(F.col, order)), "rank")
     dealt = ranked.select(row, "length", "rank", (F.col("rank") % groups).alias("group"))
-    grouped = dealt.repartition(2 * groups, "group").groupBy("group")
+    grouped = dealt.repartition(_search_tasks(pieces.sparkSession, groups), "group").groupBy("group")
     return stored.join(grouped.applyInArrow(pack_group, f"{row} long, sequence_id long, offset long"), row).drop(row)
 
 

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from newsieve.llm import reports
 from newsieve.llm.packing.bin_completion import best_fit, lower_bound, pack_sizes
-from newsieve.llm.packing.sequences import assemble_sequences, cut_into_pieces, pack_pieces
+from newsieve.llm.packing.sequences import _search_tasks, assemble_sequences, cut_into_pieces, pack_pieces
 from newsieve.llm.settings import WORD_TOKENIZER, tokenizer_file
 from tests.llm.corpora import odd_rows
 from tests.support import assert_rows
@@ -99,3 +99,8 @@ def test_an_empty_table(documents):
 def test_pieces_that_cannot_be_placed_are_refused(stored):
     with pytest.raises(ValueError, match="2 pieces"):
         pack_pieces(stored([(1, 0, 65), (2, 0, None), (3, 0, 64)], PIECES), 64)
+
+
+def test_the_number_of_tasks_follows_the_cluster_and_not_the_corpus(spark, configure):
+    configure("spark.sql.shuffle.partitions", "20000")
+    assert [_search_tasks(spark, groups) for groups in (1, 20, 2_000_000)] == [2, 40, 20_000]
