@@ -8,7 +8,12 @@ from itertools import groupby
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from newsieve.llm.pii.names import GIVEN_NAMES, LONG_TITLES, SHORT_TITLES
+from newsieve.llm.pii.names import GIVEN_NAMES, LONG_TITLES, SHORT_TITLES, STREET_WORDS
+
+
+def _any_of(listed: str) -> str:
+    return f"(?:{'|'.join(listed.split())})"
+
 
 _WORD_START = r"(?<![\p{L}\p{N}])"
 # Numbers may touch letters, as they do in scripts without spaces, but not other digits.
@@ -21,6 +26,17 @@ _AMERICAN_PHONE = r"(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}"
 _COUNTRY_CODE = r"\+(?:[17]|\d{3}(?= )|\d\d)[ .-]?"
 # How the access keys of some widely used services begin.
 _KEY_PREFIX = "gh[opsru]_|sk-|[ps]k_(?:live|test)_|xox[abps]-|AIza|Bearer "
+_BORN = "(?:[Bb]orn(?: on)?|[Dd]ate of [Bb]irth|DOB|[Gg]eboren am|[Nn]ée? le|[Nn]acid[ao] el):? "
+_DATE = r"(?:19|20)\d\d-[01]\d-[0-3]\d|[0-3]?\d[./-][0-3]?\d[./-](?:19|20)\d\d"
+_CAPITALISED = r"(?:\p{Lu}')?\p{Lu}\p{Ll}++(?:-?\p{Lu}\p{Ll}++)?(?!\p{L})"
+_STREET = {language: _any_of(listed) for language, listed in STREET_WORDS.items()}
+_STREET_NAME = rf"(?: {_CAPITALISED}){{1,3}}"
+_OF = "(?: de la| de[ls]?| du)?"
+_NUMBER_AND_STREET = rf"\d{{1,5}}\p{{Alpha}}?(?:{_STREET_NAME} {_STREET['en']}|,? {_STREET['fr']}{_OF}{_STREET_NAME})"
+_COMPOUND_STREET = rf"\p{{Lu}}\p{{Ll}}{{2,30}}{_STREET['de']}"
+_STREET_AND_NUMBER = rf"(?:{_STREET['es']}{_OF}{_STREET_NAME},?|{_COMPOUND_STREET}) \d{{1,4}}[a-z]?"
+# The part of an address that says "street", in any case.
+STREET_WORD = rf"(?i){_STREET['en']}$|\b(?:{_STREET['es']}|{_STREET['fr']}){_OF}(?= )|{_STREET['de']}(?= \d)"
 
 
 @dataclass(frozen=True)
@@ -42,9 +58,14 @@ class Kind:
 KINDS = (
     Kind("email", _WORD_START, "", r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,255}+@(?:[\p{L}\p{N}-]{1,63}\.){1,8}\p{L}{2,63}"),
     Kind("secret", _WORD_START, "A[KS]IA", r"[\p{Upper}\d]{16,}+"),
+    Kind("secret", _WORD_START, "(?:Bearer )?eyJ", r"[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}+"),
+    Kind("secret", _WORD_START, r"BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s++", r"[\p{Alnum}+/=\r\n]{16,}+"),
     Kind("secret", _WORD_START, _KEY_PREFIX, r"(?=\S{0,40}\d)[\w-]{16,}+"),
     Kind("iban", _WORD_START, "", r"\p{Upper}{2}\d\d(?: ?[\p{Upper}\d]{4}){3,7}(?: ?\d{1,3})?", r"\b", spaced=True),
     Kind("ipv6", _WORD_START, "", rf"{_HEX_GROUPS}{{7}}|{_HEX_GROUPS}{{1,5}}::{_HEX_GROUPS}{{0,4}}", r"\b"),
+    Kind("mac", _WORD_START, "", r"\p{XDigit}{2}(?::\p{XDigit}{2}){5}", r"\b"),
+    Kind("birth_date", _WORD_START, _BORN, _DATE, _NUMBER_END),
+    Kind("street", _WORD_START, "", f"{_NUMBER_AND_STREET}|{_STREET_AND_NUMBER}", r"(?![\w@]|(?<=\d)[ .:/-]\d)"),
     Kind("ipv4", _NUMBER_START, "", rf"{_OCTET}(?:\.{_OCTET}){{3}}", _NUMBER_END),
     Kind("card", _NUMBER_START, "", _CARD, _NUMBER_END, spaced=True),
     Kind("ssn", _NUMBER_START, "", r"\d{3}-\d\d-\d{4}", _NUMBER_END, spaced=True),
@@ -55,17 +76,11 @@ KINDS = (
         "secret",
         "",
         r"""(?i:api[_-]?key|access[_-]key|secret(?:[_-]key)?|token|passw(?:or)?d)["']? ?[:=] ?["']?""",
-        r"""(?:(?<=["'])|(?=\S{0,40}\d))\p{Alnum}[\w+/@!#$%&*-]{6,}\p{Alnum}""",
+        r"""(?:(?<=["'])|(?=\S{0,40}\d))\p{Alnum}[\w+/@!#$%&*.-]{6,}\p{Alnum}""",
     ),
 )
 NAME = "name"
 
-
-def _any_of(listed: str) -> str:
-    return f"(?:{'|'.join(listed.split())})"
-
-
-_CAPITALISED = r"(?:\p{Lu}')?\p{Lu}\p{Ll}++(?:-?\p{Lu}\p{Ll}++)?(?!\p{L})"
 _TITLE = rf"(?:{_any_of(SHORT_TITLES)}\.?|{_any_of(LONG_TITLES)}) "
 _GIVEN = rf"{_any_of(' '.join(GIVEN_NAMES.values()))} (?:\p{{Lu}}\. )?"
 _FULL_NAME = rf"(?:{_GIVEN}){{0,3}}{_CAPITALISED}(?: {_CAPITALISED})?"

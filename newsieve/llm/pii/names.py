@@ -1,4 +1,4 @@
-"""The word lists behind person names and made-up letters."""
+"""The word lists behind person names, street addresses and made-up letters."""
 
 # Common given names by script and gender.
 GIVEN_NAMES = {
@@ -22,6 +22,14 @@ LONG_TITLES = "Frau Herr Herrn Madame Miss Monsieur Señor Señora г-жа г-н
 # Endings of family names that show the bearer's gender.
 GENDERED_ENDINGS = "dóttir ová ska ski ев ева ин ина ов ова ская ский ης ος ου"
 
+# Words for a street, as each language spells them in an address. The German ones end the street's name.
+STREET_WORDS = {
+    "de": "allee gasse strasse straße weg",
+    "en": "Avenue Boulevard Drive Lane Road Street",
+    "es": "Avenida Calle Paseo",
+    "fr": "avenue boulevard rue",
+}
+
 # The characters that stand in for each class of characters. The first class that fits applies.
 ALPHABETS = (
     (r"\p{N}", "0123456789"),

@@ -19,7 +19,7 @@ from newsieve.scale.sizing import spread
 
 _ENTITY = ["kind", "entity"]
 _OFFER = ["kind", "surrogate"]
-# Each attempt past the strict ones makes room for five times as many values or more, except among IPv4 addresses.
+# Each attempt past the strict ones makes room for five times as many values or more, but for dates and IPv4 addresses.
 _MAX_ATTEMPTS = 4 * STRICT_ATTEMPTS
 
 
@@ -84,11 +84,12 @@ def _replacements(docs: DataFrame, secret: str) -> DataFrame:
 
 
 def replace_personal_data(docs: DataFrame, secret: str, report: str | None = "replaced") -> DataFrame:
-    """Rewrite ``text`` with surrogates for names, e-mail and IP addresses, phone, card, bank and social security
-    numbers, and credentials. A column named by ``report`` lists the kind of each mention replaced, in order.
+    """Rewrite ``text`` with surrogates for names, dates of birth, street, e-mail and network addresses, phone, card,
+    bank and social security numbers, and credentials. A column named by ``report`` lists the kinds replaced, in order.
 
-    An entity gets the same surrogate wherever and however it is spelt, and no two entities get the same one. The
-    result depends only on the corpus and the ``secret``, which shows in query plans and so in event logs.
+    An entity gets the same surrogate wherever it stands, whatever its case and the spacing of its digits, and no two
+    entities get the same one. A date in another layout is another entity. The result depends only on the corpus and
+    the ``secret``, which shows in query plans and so in event logs.
 
     Null and empty texts, and those without a mention, stay as they are; long texts are read whole. Repeated rows and
     rows with a null ``doc_id`` are rewritten like any other. All columns pass through, but for one named ``report``.
