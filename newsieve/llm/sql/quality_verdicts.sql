@@ -4,11 +4,12 @@ WITH split AS MATERIALIZED (
            [line FOR line IN string_split(body, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
     FROM documents
 ),
+windows AS (
+    SELECT row_no, start, list(word) OVER (PARTITION BY row_no ORDER BY start ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS five
+    FROM (SELECT row_no, unnest(words) AS word, unnest(range(len(words))) AS start FROM split)
+),
 repeated_windows AS (
-    SELECT row_no, start
-    FROM (SELECT row_no, unnest(range(1, len(words) - 3)) AS start,
-                 unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, len(words) - 3)]) AS five FROM split)
-    QUALIFY count(*) OVER (PARTITION BY row_no, five) > 1
+    SELECT row_no, start FROM windows WHERE len(five) = 5 QUALIFY count(*) OVER (PARTITION BY row_no, five) > 1
 ),
 covered AS (
     SELECT row_no, count(DISTINCT place) AS n
@@ -36,7 +37,7 @@ judged AS (
         CASE WHEN n_symbols > 0.1 * n_words THEN 'symbols' END,
         CASE WHEN len([w FOR w IN words IF NOT regexp_matches(w, '\pL')]) > 0.5 * n_words THEN 'few_letters' END,
         CASE WHEN len([w FOR w IN words IF regexp_full_match(w, '\PL*\p{Lu}\P{Ll}*')]) > 0.6 * n_words THEN 'shouting' END,
-        CASE WHEN len([i FOR i IN range(1, n_words) IF words[i] = words[i + 1]]) > 0.3 * n_words THEN 'stutter' END,
+        CASE WHEN len([two FOR two IN list_zip(words, words[2:]) IF two[1] = two[2]]) > 0.3 * n_words THEN 'stutter' END,
         CASE WHEN n_words >= 50 AND lang IN ('de', 'en', 'es', 'fr')
               AND len([w FOR w IN words IF list_contains(stop_words, w)]) < 0.02 * n_words THEN 'no_stop_words' END,
         CASE WHEN n_dup_lines > 0.5 * len(lines) THEN 'repeated_lines' END,
