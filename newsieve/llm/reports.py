@@ -9,8 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsieve.llm.columns import text_or_empty
+from newsieve.llm.conversations.trie import prefix_trie
+from newsieve.llm.lexical.search import rank_documents
 from newsieve.llm.lm.scoring import TrainedCorpus
 from newsieve.llm.multi_index import nearest_neighbours
+from newsieve.llm.packing.first_fit import pack_documents
 from newsieve.llm.packing.sequences import cut_into_pieces, pack_pieces
 from newsieve.llm.pii.replacement import replace_personal_data
 from newsieve.llm.quality import assess_quality
@@ -116,6 +119,22 @@ def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct beginning of the conversations, with who shares it and the bytes that sharing saves below it."""
+    return prefix_trie(read_table(spark, data_dir, "conversations")).summary()
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty documents that score highest by BM25 for each benchmark item, which is where a leaked item shows."""
+    return rank_documents(read_table(spark, data_dir), read_table(spark, data_dir, "benchmark"), k=50)
+
+
+def first_fit_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sequence of 4,096 tokens that first fit gives each piece of each document, its place, and a checksum."""
+    pieces = pack_documents(read_table(spark, data_dir), tokenizer_file(WORD_TOKENIZER), capacity=4096, end_id=2)
+    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+
+
 REPORTS = (
     quality_verdicts,
     url_verdicts,
@@ -126,5 +145,8 @@ REPORTS = (
     token_counts,
     lm_scores,
     packed_pieces,
+    first_fit_pieces,
     embedding_neighbours,
+    benchmark_matches,
+    conversation_prefixes,
 )

@@ -20,12 +20,13 @@ def folder(request, data_dir, tmp_path):
     pages = [(None, url) for url in ODD_URLS * 2] if request.param == "odd" else []
     write_parquet(tmp_path / "documents.parquet", documents, f"{DOCUMENTS}, lang string")
     write_parquet(tmp_path / "pages.parquet", pages, "page_id long, url string")
+    write_parquet(tmp_path / "benchmark.parquet", odd_rows(), "item_id long, text string")
     return tmp_path
 
 
-@pytest.mark.parametrize("name", ["url_verdicts", "quality_verdicts", "suffix_dedup"])
+@pytest.mark.parametrize("name", ["url_verdicts", "quality_verdicts", "suffix_dedup", "benchmark_matches"])
 def test_report_equals_its_sql(spark, folder, name):
     database = duckdb.connect()
-    for table in ("documents", "pages"):
+    for table in ("documents", "pages", "benchmark"):
         database.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
     assert_rows(getattr(reports, name)(spark, folder), database.execute(duckdb_sql(name)).fetchall())
