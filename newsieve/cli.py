@@ -12,17 +12,30 @@ from pyspark.sql import DataFrame, SparkSession
 from newsieve import schemas
 from newsieve.functions.distance import REDUNDANT_BELOW_PCT
 from newsieve.jobs.article_files import DEFAULT_SHARDS, shard_files, validate_files
-from newsieve.jobs.index import FixedIndexError, IncompleteIndexError, StoredIndex, search_index
+from newsieve.jobs.index import (
+    FixedIndexError,
+    IncompleteIndexError,
+    StoredIndex,
+    UnorderedIndexError,
+    search_index,
+    search_index_boolean,
+)
+from newsieve.jobs.reprints import collapse_corpus
 from newsieve.jobs.resumable import ResumableSearch
 from newsieve.jobs.search import run_search
+from newsieve.jobs.trigram_index import TrigramIndex, search_wildcards
 from newsieve.operators.baselines import DEEP_LIST
+from newsieve.operators.discovery import field_census
 from newsieve.operators.profiles import PROFILES, STANDARD
+from newsieve.operators.reprints import REPRINT_BELOW_PCT
 from newsieve.operators.search import RESULTS_PER_QUERY
 from newsieve.plans import batch_jobs, corpus, models, quality, ranking, requests, streams, variants
 from newsieve.session import build_session
 from newsieve.sources.article_json import BadLineError
-from newsieve.sources.lines import read_analyzer, read_query_lines
+from newsieve.sources.files import SharedPath
+from newsieve.sources.lines import read_analyzer, read_lines, read_query_lines
 from newsieve.sources.tables import write_table
+from newsieve.sql import run_script
 from newsieve.streaming.launch import STREAM_JOBS, MissingInputError, SideInputs, follow
 
 REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -45,16 +58,36 @@ def _percentage(text: str) -> int:
     return int(text)
 
 
+def _named_path(text: str) -> tuple[str, str]:
+    name, _, path = text.partition("=")
+    if not (name.isidentifier() and path):
+        raise ArgumentTypeError(f"{text!r} is not NAME=PATH")
+    return name, path
+
+
+_USER_ERRORS = (
+    BadLineError,
+    FileExistsError,
+    FixedIndexError,
+    IncompleteIndexError,
+    MissingInputError,
+    UnorderedIndexError,
+)
+
 _OPTIONS = {
     "name": {"choices": sorted(REPORTS), "metavar": "NAME", "help": "see list-reports"},
     "job": {"choices": list(STREAM_JOBS), "help": "the streaming job"},
     "--landing": {"required": True, "help": "folder in which the feed's files arrive"},
     "--standing-queries": {"help": "query file, for alerts and top-results"},
-    "--from-index": {"help": "index folder, for answers and top-results"},
+    "--from-index": {"help": "index folder, for answers, late-answers and top-results"},
+    "--change-landing": {"help": "folder in which the change feed's files arrive, for late-answers"},
     "--every": {"metavar": "INTERVAL", "help": "keep running, with a batch every '1 minute' or so"},
     "--horizon": {"metavar": "INTERVAL", "help": "forget delivered keys after '7 days' or so; fail on later rows"},
     "--data": {"required": True, "help": "archive folder holding <table>.parquet"},
     "--queries": {"required": True, "help": "text file with one query per line"},
+    "--patterns": {"required": True, "help": "text file with one wildcard pattern per line"},
+    "--script": {"required": True, "help": "file of SQL that names its tables in braces"},
+    "--tables": {"type": _named_path, "nargs": "*", "default": [], "metavar": "NAME=PATH", "help": "Parquet tables"},
     "--article-files": {"required": True, "nargs": "+", "help": "files, folders or globs; one JSON article per line"},
     "--articles": {"required": True, "help": "Parquet table of parsed articles"},
     "--changes": {"required": True, "help": "Parquet table of article changes"},
@@ -69,6 +102,13 @@ _OPTIONS = {
         "default": REDUNDANT_BELOW_PCT,
         "help": "title distance below which a result is redundant (default: %(default)s)",
     },
+    "--reprint-pct": {
+        "type": int,
+        "choices": range(1, 51),
+        "metavar": "1..50",
+        "default": REPRINT_BELOW_PCT,
+        "help": "title distance below which an article is a reprint (default: %(default)s)",
+    },
     "--strict": {"action": "store_true", "help": "fail on the first bad line"},
     "--updatable": {"action": "store_true", "help": "key the index by article id, so that it can follow changes"},
     "--shards": {"type": _positive, "default": DEFAULT_SHARDS, "help": "how many (default: %(default)s)"},
@@ -127,9 +167,45 @@ def _search_index(spark: SparkSession, args: Namespace) -> None:
     search_index(spark, args.index, args.queries, args.output, args.hits)
 
 
+def _search_boolean(spark: SparkSession, args: Namespace) -> None:
+    """Answer a file of expressions with AND, OR, NOT and brackets from a stored index."""
+    answers = search_index_boolean(spark, args.index, args.queries, args.output, args.results)
+    if unread := answers.where("problem IS NOT NULL").count():
+        print(f"newsieve: {unread} lines could not be read; see the column 'problem'", file=sys.stderr)
+
+
+def _build_trigram_index(spark: SparkSession, args: Namespace) -> None:
+    """Store a trigram index of the whole raw text of an article table, replacing any in the folder."""
+    TrigramIndex.build(_articles(spark, args), args.index)
+
+
+def _search_wildcards(spark: SparkSession, args: Namespace) -> None:
+    """Find patterns with * and ? in a trigram index and write the matching documents as a table."""
+    search_wildcards(spark, args.index, args.patterns, args.output)
+
+
+def _collapse_reprints(spark: SparkSession, args: Namespace) -> None:
+    """Write an article table without its reprints, with the near pairs of titles and a verdict on every article."""
+    collapse_corpus(_articles(spark, args), args.output, args.reprint_pct)
+
+
+def _discover_fields(spark: SparkSession, args: Namespace) -> None:
+    """Write a table of all JSON paths and types in article files, marking those that loading would lose."""
+    write_table(field_census(read_lines(spark, args.article_files)), args.output)
+
+
+def _sql(spark: SparkSession, args: Namespace) -> None:
+    """Run SQL that can call the search's analysis, weights and title distance, and write its rows as a table."""
+    script = SharedPath(spark, args.script).read_text()
+    tables = {name: spark.read.parquet(path) for name, path in args.tables}
+    write_table(run_script(spark, script, read_analyzer(spark, args.stopwords), **tables), args.output)
+
+
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Bring a streaming job's tables up to date with the files that have landed."""
-    inputs = SideInputs(spark, args.stopwords, args.standing_queries, args.from_index, args.horizon)
+    inputs = SideInputs(
+        spark, args.stopwords, args.standing_queries, args.from_index, args.horizon, args.change_landing
+    )
     follow(args.job, args.landing, args.output, inputs, args.every)
 
 
@@ -146,7 +222,16 @@ _COMMANDS = {
     "build-index": (_build_index, "--articles --index --stopwords --updatable"),
     "update-index": (_update_index, "--changes --index"),
     "search-index": (_search_index, "--index --queries --output --hits"),
-    "stream": (_stream, "job --landing --output --stopwords --standing-queries --from-index --every --horizon"),
+    "search-boolean": (_search_boolean, "--index --queries --output --results"),
+    "build-trigram-index": (_build_trigram_index, "--articles --index"),
+    "search-wildcards": (_search_wildcards, "--index --patterns --output"),
+    "collapse-reprints": (_collapse_reprints, "--articles --output --reprint-pct"),
+    "discover-fields": (_discover_fields, "--article-files --output"),
+    "sql": (_sql, "--script --tables --output --stopwords"),
+    "stream": (
+        _stream,
+        "job --landing --output --stopwords --standing-queries --from-index --change-landing --every --horizon",
+    ),
     "report": (_report, "name --data --output"),
 }
 
@@ -171,7 +256,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     try:
         args.run(SparkSession.getActiveSession() or build_session(), args)
-    except (BadLineError, FixedIndexError, IncompleteIndexError, MissingInputError, FileExistsError) as error:
+    except _USER_ERRORS as error:
         print(f"newsieve: {error}", file=sys.stderr)
         return 1
     return 0

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from newsieve.functions.text import Analyzer
 from newsieve.operators.baselines import DEEP_LIST
+from newsieve.operators.boolean import BooleanQueries
 from newsieve.operators.changes import change_texts, is_upsert, newer_than, starting_articles, winning_changes
 from newsieve.operators.corpus import (
     Corpus,
@@ -21,6 +22,7 @@ from newsieve.operators.corpus import (
 )
 from newsieve.operators.queries import analyze_queries, is_among, listed_terms, query_terms
 from newsieve.operators.scoring import Scorer
+from newsieve.operators.search import RESULTS_PER_QUERY
 from newsieve.operators.titles import shown_titles
 from newsieve.scale.joins import fetch
 from newsieve.scale.scratch import materialize
@@ -39,6 +41,10 @@ class FixedIndexError(RuntimeError):
     """An index names its documents by ``doc_id``, which the change feed does not know."""
 
 
+class UnorderedIndexError(RuntimeError):
+    """An index names its documents by ``id``, which gives no order to those that match without a score."""
+
+
 def _with_own_titles(texts: DataFrame, analyzer: Analyzer) -> DataFrame:
     """Analyse texts whose ids are unique, so that each shows its own title."""
     return materialize(place_terms(texts, analyzer).fillna("", "title").withColumnRenamed("title", "shown_title"))
@@ -119,6 +125,15 @@ class StoredIndex:
         titled = fetch(hits, self.store.read("documents"), self.key).withColumnRenamed("shown_title", "title")
         return titled.select("query_id", "rank", self.key, "score", "title", "total_hits")
 
+    def search_boolean(
+        self, rows: DataFrame, ranked_by: str | None = None, limit: int = RESULTS_PER_QUERY
+    ) -> DataFrame:
+        """:meth:`BooleanQueries.answer` for rows with an ``expression``, from one scan of the postings."""
+        if self.key != "doc_id":
+            raise UnorderedIndexError(f"the index in {self.store.folder} was built as updatable")
+        queries = BooleanQueries.of(rows, self.analyzer, ranked_by)
+        return queries.answer(self.corpus(listed_terms(queries.diagrams)), limit)
+
     def apply_changes(self, changes: DataFrame) -> None:
         """Bring an updatable index up to date, analysing and writing only the articles that changed.
 
@@ -156,3 +171,11 @@ def search_index(
 ) -> DataFrame:
     """Answer a query file from a complete index alone, write the results as a table and return them."""
     return write_table(StoredIndex(spark, index_folder).search(read_query_lines(spark, query_file), limit), output)
+
+
+def search_index_boolean(
+    spark: SparkSession, index_folder: Location, query_file: Location, output: Location, limit: int = RESULTS_PER_QUERY
+) -> DataFrame:
+    """Answer a file with one Boolean expression per line, and write a row for each, readable or not, as a table."""
+    expressions = read_query_lines(spark, query_file).withColumnRenamed("query_text", "expression")
+    return write_table(StoredIndex(spark, index_folder).search_boolean(expressions, limit=limit), output)

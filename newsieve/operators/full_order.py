@@ -40,7 +40,8 @@ class Tail:
     def whole(self) -> bool:
         return self.floor is None
 
-    def _offer_to(self, queries: DataFrame) -> DataFrame:
+    def offer_to(self, queries: DataFrame) -> DataFrame:
+        """``(query_id, doc_id)`` for each of the queries and each document of the tail."""
         if self.listed is not None:
             members = F.expr(f"array({', '.join(map(str, self.listed))})").cast("array<long>")
             return queries.select("query_id", F.explode(members).alias("doc_id"))
@@ -55,7 +56,7 @@ class Tail:
         inside = F.lit(True) if self.whole else F.col("doc_id") >= self.floor
         if isinstance(scorer, RowScorer):
             return (scorer.only(queries) if self.listed is None else scorer).hits(filled=inside)
-        filled = scorer.among(inside).hits(padding=self._offer_to(queries))
+        filled = scorer.among(inside).hits(padding=self.offer_to(queries))
         return filled if self.whole else filled.unionByName(scorer.among(~inside).hits())
 
     def order(self, scorer: AnyScorer, queries: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from newsieve.functions.text import Analyzer, tokens
 from newsieve.operators.corpus import Corpus
+from newsieve.operators.queries import query_terms
+from newsieve.operators.scoring import Scorer
 from newsieve.operators.search import Search
 from newsieve.scale.joins import broadcast_if_small, lookup
 from newsieve.scale.ordering import top_per_group
@@ -62,6 +64,22 @@ def unanswered(search: Search, search_log: DataFrame, texts: DataFrame) -> DataF
     )
 
 
+def scarcely_answered(queries: DataFrame, scorer: Scorer, enough: int) -> DataFrame:
+    """``(query_id, rarest_term)`` for the queries whose terms fewer than ``enough`` documents hold all together.
+
+    Postings are read only for queries of several terms that are each common enough.
+    """
+    asked = query_terms(queries).join(scorer.terms, ["query_id", "term"], "left").fillna(0, "documents")
+    rarest = F.min(F.struct("documents", "term"))
+    measures = [F.count("*").alias("size"), rarest["term"].alias("rarest_term"), rarest["documents"].alias("most")]
+    measured = materialize(asked.groupBy("query_id").agg(*measures))
+    doubtful = (F.col("size") > 1) & (F.col("most") >= enough)
+    coverage = scorer.only(measured.where(doubtful)).hits().groupBy("query_id", F.col("matched_terms").alias("size"))
+    together = F.when(doubtful, F.coalesce("count", F.lit(0))).otherwise(F.col("most"))
+    counted = measured.join(coverage.count(), ["query_id", "size"], "left")
+    return counted.where(together < enough).select("query_id", "rarest_term")
+
+
 def exposure_by_author(articles: DataFrame, results: DataFrame) -> DataFrame:
     """How many of each author's documents the :func:`cached_results` show, and how often."""
     shown = results.groupBy("doc_id").agg(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from newsieve.jobs.article_files import shard_files, validate_files
 from newsieve.jobs.index import StoredIndex, search_index
+from newsieve.jobs.reprints import collapse_corpus
 from newsieve.jobs.resumable import ResumableSearch
 from newsieve.jobs.search import run_search
 from newsieve.operators.blocks import blocked_postings
@@ -103,3 +104,8 @@ def posting_blocks(spark: SparkSession, data_dir: str, output: str | None = None
     archive = Archive(spark, data_dir)
     corpus = Corpus.of_articles(archive.articles, archive.analyzer, carry=())
     return write_table(blocked_postings(corpus), output or scratch_folder(spark, "posting-blocks"))
+
+
+def collapse_reprints(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Keep the first of articles whose titles differ by under a fifth, and point every reprint to the one kept."""
+    return collapse_corpus(Archive(spark, data_dir).articles, output or scratch_folder(spark, "reprints"))

@@ -6,8 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from newsieve.operators import analysis, changes, links, refiles, similar_titles, sketches, term_reports
 from newsieve.operators.corpus import Corpus
+from newsieve.operators.coverage import coverage
+from newsieve.operators.discovery import field_census
 from newsieve.operators.titles import shown_titles
+from newsieve.scale.sizing import spread
 from newsieve.sources.tables import Archive
+from newsieve.sql import packaged_script, run_script
 
 
 def content_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,3 +107,20 @@ def approx_frequent_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tokens that make up a thousandth of the corpus or more; those not dropped are stop word candidates."""
     archive = Archive(spark, data_dir)
     return sketches.frequent_tokens(archive.articles, archive.analyzer)
+
+
+def corpus_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the archive holds and how much of it no search can match, by outlet, type and month with all subtotals."""
+    archive = Archive(spark, data_dir)
+    return coverage(archive.articles, archive.analyzer)
+
+
+def discover_article_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every JSON path of the raw article lines with its types and counts, and whether loading would keep it."""
+    return field_census(Archive(spark, data_dir).article_lines)
+
+
+def sql_headline_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each article's shown title fits its own body, by a SQL script that uses the search's functions."""
+    archive = Archive(spark, data_dir)
+    return run_script(spark, packaged_script("headline_audit"), archive.analyzer, articles=spread(archive.articles))

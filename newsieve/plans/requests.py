@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from newsieve.operators import follow_ups, query_log, sketches, spelling
+from newsieve.operators import follow_ups, query_log, result_cache, sketches, spelling
 from newsieve.operators.champions import near_top_hits
 from newsieve.operators.corpus import Corpus
 from newsieve.operators.queries import listed_terms
@@ -80,3 +80,18 @@ def related_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     moves, search = follow_ups.moves(archive.search_log, texts), _search(archive, texts)
     answerable = search.queries.join(search.scorer.terms, "query_id", "left_semi").select("query_key")
     return follow_ups.suggestions(moves, materialize(answerable))
+
+
+def stale_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each cached result was still the original, revised or withdrawn at the moment a request showed it."""
+    archive = Archive(spark, data_dir)
+    texts = _texts(archive)
+    requests = result_cache.keyed_requests(archive.search_log, texts, "requested_at")
+    return result_cache.versions_shown(_search(archive, texts, "id", "title"), requests, archive.article_changes)
+
+
+def size_result_cache(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many logged requests a cache of the most recently asked queries would serve, at each doubling of its size."""
+    archive = Archive(spark, data_dir)
+    requests = result_cache.keyed_requests(archive.search_log, _texts(archive), "arrived_at")
+    return result_cache.served_by_capacity(requests)

@@ -8,7 +8,15 @@ from __future__ import annotations
 from importlib.resources import files
 
 
+def _read(name: str) -> str:
+    return files(__name__).joinpath(f"{name}.sql").read_text("utf-8")
+
+
+def with_definitions(query: str) -> str:
+    """One statement for a query that builds on the shared ``definitions.sql``."""
+    return f"{_read('definitions')}SELECT * FROM (\n{query})"
+
+
 def duckdb_sql(report: str) -> str:
-    """One statement that computes a report: ``<report>.sql`` on top of the shared ``definitions.sql``."""
-    definitions, body = (files(__name__).joinpath(f"{name}.sql").read_text("utf-8") for name in ("definitions", report))
-    return f"{definitions}SELECT * FROM (\n{body})"
+    """One statement that computes a report, from ``<report>.sql``."""
+    return with_definitions(_read(report))

@@ -22,12 +22,20 @@ copies AS (
     WINDOW alike AS (PARTITION BY id, CASE WHEN id IS NULL THEN doc_id END)
 ),
 logged AS (SELECT DISTINCT * FROM search_log),
+upserts AS (
+    SELECT DISTINCT change_id, arrived_at,
+           [b.content FOR b IN contents IF b.subtype = 'paragraph' AND b.content IS NOT NULL][:5] AS paragraphs,
+           concat_ws(' ', title, array_to_string(paragraphs, ' ')) AS scored_text
+    FROM article_changes
+    WHERE op = 'upsert' AND id IS NOT NULL AND changed_at IS NOT NULL
+),
 texts AS (
     SELECT 'scored' AS kind, doc_id AS key, scored_text AS text FROM bodies
     UNION ALL SELECT 'title', doc_id, title FROM bodies
     UNION ALL SELECT 'whole', doc_id, whole_text FROM bodies
     UNION ALL SELECT 'query', query_id, query_text FROM query_lines
     UNION ALL SELECT 'request', request_id, query_text FROM logged
+    UNION ALL SELECT 'upsert', change_id, scored_text FROM upserts
 ),
 tokens AS (
     SELECT kind, key, generate_subscripts(found, 1) AS token_no, lower(unnest(found)) AS token

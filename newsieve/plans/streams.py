@@ -14,7 +14,9 @@ from newsieve.scale.scratch import scratch_folder
 from newsieve.sources.article_json import line_summaries
 from newsieve.sources.tables import Archive
 from newsieve.streaming.articles import ArticleIngest, LatestArticles, TermStatistics
-from newsieve.streaming.feeds import Replay
+from newsieve.streaming.bursts import DemandBursts
+from newsieve.streaming.feeds import Replay, in_step
+from newsieve.streaming.late_answers import LateAnswers
 from newsieve.streaming.requests import RequestAnswers, TermDemand
 from newsieve.streaming.sessions import SearchSessions
 from newsieve.streaming.standing_queries import QueryAlerts, TopResults
@@ -107,3 +109,21 @@ def stream_search_sessions(spark: SparkSession, data_dir: str, output: str | Non
     job = SearchSessions(spark, output or scratch_folder(spark, "sessions"), archive.analyzer)
     job.backfill(_request_feed(archive))
     return job.table("sessions")
+
+
+def stream_late_answers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """For each request that fewer than ten documents answer in full, list the upserts that do so within a day."""
+    archive = Archive(spark, data_dir)
+    output = output or scratch_folder(spark, "late-answers")
+    index = StoredIndex.build(archive.articles, archive.analyzer, f"{output}/index")
+    job = LateAnswers(spark, f"{output}/stream", index)
+    job.backfill(in_step(_request_feed(archive), _change_feed(archive, *_CHANGE_HEAD, _block_texts())))
+    return job.notices()
+
+
+def stream_demand_bursts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Report the hours in which a term is suddenly searched for at least twice as much as on the day before."""
+    archive = Archive(spark, data_dir)
+    job = DemandBursts(spark, output or scratch_folder(spark, "bursts"), archive.analyzer)
+    job.backfill(_request_feed(archive))
+    return job.bursts()

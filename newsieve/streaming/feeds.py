@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,3 +76,11 @@ class Replay:
         for number, batch in sorted(self._batches().items()):
             batch.move_to(self._landed / str(number))
             yield self._feed
+
+
+def in_step(*replays: Iterable[DataFrame]) -> Iterator[list[DataFrame]]:
+    """The feeds of several replays, a step of each at a time. One that has run out stays as it is."""
+    feeds = [None] * len(replays)
+    for steps in zip_longest(*replays):
+        feeds = [feed if step is None else step for feed, step in zip(feeds, steps)]
+        yield feeds

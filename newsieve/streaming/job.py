@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
-from itertools import cycle
 from threading import Lock
 from typing import Any
 
@@ -23,6 +22,8 @@ _STATE_DEFAULTS = {
     f"{_STATE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# A job without timeouts need not run a batch just because its watermark moved; the next one drops the old state.
+ONLY_BATCHES_WITH_DATA = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 _starting = Lock()
 
 
@@ -30,15 +31,24 @@ class LateRowsError(RuntimeError):
     """A feed lagged behind its order of arrival by more than a job was told to allow for."""
 
 
-def _fail_on_dropped_rows(query: StreamingQuery) -> None:
-    operators = (operator for progress in query.recentProgress for operator in progress.stateOperators)
-    if dropped := sum(operator.numRowsDroppedByWatermark for operator in operators):
+def _fail_on_dropped_rows(queries: list[StreamingQuery]) -> None:
+    batches = (progress for query in queries for progress in query.recentProgress)
+    if dropped := sum(state.numRowsDroppedByWatermark for progress in batches for state in progress.stateOperators):
         raise LateRowsError(f"{dropped} rows came later than the horizon and were not processed")
 
 
+def _watch(queries: list[StreamingQuery], until: Callable[[list[bool]], bool]) -> None:
+    """Wait until any or all queries have ended. Spark remembers only their last batches, so look every second."""
+    while not until([query.awaitTermination(timeout=1) for query in queries]):
+        _fail_on_dropped_rows(queries)
+    _fail_on_dropped_rows(queries)
+
+
 class StreamJob(ABC):
     """A job that keeps its tables and its progress in one folder. Started again there, it goes on where it was."""
 
+    settings: Mapping[str, str] = {}
+
     def __init__(self, spark: SparkSession, folder: Location):
         self.spark = spark
         self.folder = folder
@@ -51,7 +61,7 @@ class StreamJob(ABC):
     def _running(self, feed: DataFrame, settings: Mapping[str, str], **trigger: Any) -> Iterator[list[StreamingQuery]]:
         """The settings change just while the queries start, which keep their own copy."""
         defaults = {name: self.spark.conf.get(name, value) for name, value in _STATE_DEFAULTS.items()}
-        with _starting, session_settings(self.spark, defaults | settings):
+        with _starting, session_settings(self.spark, defaults | self.settings | settings):
             queries = self.start(feed, **trigger)
         try:
             yield queries
@@ -67,9 +77,7 @@ class StreamJob(ABC):
         """
         settings = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
         with self._running(feed, settings | {f"{_STATE}.unloadOnCommit": "true"}, availableNow=True) as queries:
-            for query in queries:
-                query.awaitTermination()
-                _fail_on_dropped_rows(query)
+            _watch(queries, until=all)
 
     def backfill(self, replay: Iterable[DataFrame]) -> None:
         """Catch up with every step of a replayed table in turn."""
@@ -79,11 +87,7 @@ class StreamJob(ABC):
     def keep_up(self, feed: DataFrame, interval: str) -> None:
         """Process a batch every ``interval`` until one of the job's queries fails or is stopped."""
         with self._running(feed, {}, processingTime=interval) as queries:
-            for query in cycle(queries):
-                stopped = query.awaitTermination(timeout=1)
-                _fail_on_dropped_rows(query)
-                if stopped:
-                    return
+            _watch(queries, until=any)
 
 
 class TableStreamJob(StreamJob):

@@ -14,7 +14,9 @@ from newsieve.operators.queries import analyze_queries
 from newsieve.sources.files import Location
 from newsieve.sources.lines import read_analyzer, read_query_lines
 from newsieve.streaming.articles import ArticleIngest, LatestArticles, TermStatistics
+from newsieve.streaming.bursts import DemandBursts
 from newsieve.streaming.feeds import arriving_lines, arriving_rows
+from newsieve.streaming.late_answers import Feeds, LateAnswers
 from newsieve.streaming.requests import RequestAnswers, TermDemand
 from newsieve.streaming.sessions import SearchSessions
 from newsieve.streaming.standing_queries import QueryAlerts, TopResults
@@ -31,6 +33,8 @@ STREAM_JOBS = {
     "answers": (RequestAnswers, schemas.SEARCH_LOG, ["index", "redelivery_horizon"]),
     "demand": (TermDemand, schemas.SEARCH_LOG, ["analyzer", "redelivery_horizon"]),
     "sessions": (SearchSessions, schemas.SEARCH_LOG, ["analyzer", "redelivery_horizon"]),
+    "bursts": (DemandBursts, schemas.SEARCH_LOG, ["analyzer", "redelivery_horizon"]),
+    "late-answers": (LateAnswers, schemas.SEARCH_LOG, ["index", "redelivery_horizon"]),
 }
 
 
@@ -47,6 +51,13 @@ class SideInputs:
     query_file: Location | None = None
     index_folder: Location | None = None
     redelivery_horizon: str | None = None
+    change_landing: Location | None = None
+
+    @property
+    def changes(self) -> DataFrame:
+        if self.change_landing is None:
+            raise MissingInputError("this job needs a folder in which changes land")
+        return arriving_rows(self.spark, self.change_landing, schemas.ARTICLE_CHANGES)
 
     @cached_property
     def index(self) -> StoredIndex:
@@ -74,6 +85,8 @@ def follow(name: str, landing: Location, output: Location, inputs: SideInputs, i
     spark, (job_class, schema, needs) = inputs.spark, STREAM_JOBS[name]
     job = job_class(spark, output, **{need: getattr(inputs, need) for need in needs})
     feed = arriving_rows(spark, landing, schema) if schema else arriving_lines(spark, landing)
+    if isinstance(job, LateAnswers):
+        feed = Feeds(feed, inputs.changes)
     if interval is None:
         job.catch_up(feed)
     else:

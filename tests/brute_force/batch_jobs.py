@@ -3,6 +3,7 @@
 import re
 
 from tests.brute_force.model import ARTICLE_KEYS, grouped, shown_titles
+from tests.brute_force.text import distance, redundant
 
 
 def search_job(m, profile="standard"):
@@ -74,3 +75,14 @@ def posting_blocks(m):
             block = doc_ids[start : start + 128]
             best = max(m.corpus.dph(term, doc_id) for doc_id in block)
             yield term, block_no, block, [postings[doc_id] for doc_id in block], best
+
+
+def collapse_reprints(m):
+    titles, kept = {article["title"] for article in m.articles if article["title"]}, []
+    for article in m.articles:
+        doc_id, title = article["doc_id"], article["title"] or ""
+        near = {other for other in titles if redundant(*sorted((title, other)), 20)}
+        keeper = next((other for other in kept if other["title"] in near), None)
+        if keeper is None:
+            kept.append(article)
+        yield doc_id, (keeper or article)["doc_id"], keeper and distance(title, keeper["title"]), len(near - {title})

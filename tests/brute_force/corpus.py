@@ -1,5 +1,6 @@
 """The rows of the reports on the corpus."""
 
+import json
 import math
 import re
 from collections import Counter
@@ -10,6 +11,9 @@ from tests.brute_force import model
 from tests.brute_force.model import block_contents, chars, grouped, paragraphs, ranked_terms, whole_text
 from tests.brute_force.text import distance, redundant, stem, tokens
 
+BLOCK_KEYS = "content subtype type mime fullcaption imageURL imageHeight imageWidth blurb role name bio kicker".split()
+JSON_TYPES = {dict: "object", list: "array", str: "string", int: "number", float: "number", bool: "boolean"}
+
 
 def content_blocks(m):
     for article in m.articles:
@@ -137,3 +141,62 @@ def link_authority(m):
         ranks = following
     incoming = Counter(target for targets in links.values() for target in targets)
     return [(doc_id, incoming[doc_id], len(targets), ranks[doc_id]) for doc_id, targets in links.items()]
+
+
+def _month(epoch_ms):
+    try:
+        return (datetime(1970, 1, 1) + timedelta(milliseconds=epoch_ms)).isoformat()[:7]
+    except (OverflowError, TypeError):
+        return None
+
+
+def corpus_coverage(m):
+    def group(article, level):
+        values = article["source"], article["type"], _month(article["published_date"])
+        return level, *(None if level & bit else value for bit, value in zip((4, 2, 1), values))
+
+    placed = [(group(article, level), article) for level in range(8) for article in m.articles]
+    for key, members in grouped(placed, lambda member: member[0]).items():
+        articles = [article for _, article in members]
+        ids, authors = (len({article[column] for article in articles} - {None}) for column in ("id", "author"))
+        lengths = [len(m.corpus.terms[article["doc_id"]]) for article in articles]
+        bare_titles = sum(not m.terms(article["title"]) for article in articles)
+        yield *key, len(articles), ids, authors, sum(lengths), lengths.count(0), bare_titles
+
+
+def _typed_paths(value, path="$"):
+    yield path, JSON_TYPES.get(type(value), "null")
+    if isinstance(value, dict):
+        for key, member in value.items():
+            yield from _typed_paths(member, path + "." + "".join("\\" + c if c in ".[\\" else c for c in key))
+    elif isinstance(value, list):
+        for item in value:
+            yield from _typed_paths(item, path + "[]")
+
+
+def field_census(lines):
+    known = {"$", "$.contents[]", *(f"$.{key}" for key in model.ARTICLE_KEYS)}
+    known, found = known | {f"$.contents[].{key}" for key in BLOCK_KEYS}, []
+    for line_no, line in lines:
+        try:
+            found += [(typed, line_no) for typed in _typed_paths(json.loads(line, parse_constant=int))]
+        except ValueError:
+            found.append((("$", "invalid"), line_no))
+    for (path, json_type), values in grouped(found, lambda value: value[0]).items():
+        line_nos = {line_no for _, line_no in values}
+        yield path, json_type, len(values), len(line_nos), min(line_nos), path in known
+
+
+def discover_article_fields(m):
+    return field_census((row["line_no"], row["line"]) for row in m.table("article_lines"))
+
+
+def sql_headline_audit(m):
+    bodies = model.Collection({article["doc_id"]: m.terms(" ".join(paragraphs(article))) for article in m.articles})
+    for doc_id, shown in m.titles.items():
+        asked = m.terms(shown)
+        missing = sorted({term for term in asked if doc_id not in bodies.holding(term)})
+        fit = math.fsum(
+            bodies.dph(term, doc_id) for term in asked if term not in missing
+        ) / len(asked) if asked else None
+        yield doc_id, asked, missing, fit, distance(shown, m.by_doc[doc_id]["title"] or "")

@@ -77,3 +77,33 @@ def related_searches(m):
     for key, own in offers.items():
         best = sorted(own, key=lambda offer: (-round(offer[2], 9), offer[0]))[:5]
         yield from ((key, rank, *offer) for rank, offer in enumerate(best, 1))
+
+
+def stale_results(m):
+    history = grouped(m.valid_changes, lambda change: change["id"])
+    for key, rank, doc_id, _, _ in rank_logged_queries(m):
+        for request in (request for request in m.requests_by_key[key] if request["requested_at"]):
+            made = [
+                change for change in history[m.by_doc[doc_id]["id"]] if change["changed_at"] <= request["requested_at"]
+            ]
+            match max(made, key=lambda change: (change["changed_at"], change["change_id"]), default=None):
+                case None:
+                    yield request["request_id"], rank, doc_id, "original", None, m.titles[doc_id]
+                case {"op": "upsert", "change_id": change_id, "title": title}:
+                    yield request["request_id"], rank, doc_id, "revised", change_id, title
+                case {"change_id": change_id}:
+                    yield request["request_id"], rank, doc_id, "withdrawn", change_id, None
+
+
+def size_result_cache(m):
+    log = sorted(
+        (r["arrived_at"], r["request_id"], key) for key, requests in m.requests_by_key.items() for r in requests
+    )
+    capacity = 1
+    while capacity < 2 * len(m.requests_by_key):
+        cache, served = [], 0
+        for _, _, key in log:
+            served += key in cache
+            cache = [key, *(other for other in cache if other != key)][:capacity]
+        yield capacity, served, len(log) - served, served / len(log)
+        capacity *= 2

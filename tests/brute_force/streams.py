@@ -1,5 +1,6 @@
 """The final state of the streaming jobs."""
 
+from collections import Counter
 from datetime import timedelta
 from itertools import pairwise
 
@@ -103,3 +104,40 @@ def stream_search_sessions(m):
             terms = [set(m.terms(request["query_text"])) for request in session]
             rewordings = sum(a != b and not a.isdisjoint(b) for a, b in pairwise(terms))
             yield user_id, session[0]["requested_at"], session[-1]["requested_at"], len(session), rewordings
+
+
+def stream_late_answers(m):
+    upserts = [(change, set(m.terms(scored_text(change)))) for change in _upserts(m.valid_changes)]
+    for key, requests in m.requests_by_key.items():
+        if len(set.intersection(*(set(m.corpus.holding(term)) for term in key.split()))) < 10:
+            fitting = [change for change, held in upserts if held >= set(key.split())]
+            for request in requests:
+                since = request["arrived_at"]
+                answers = [change for change in fitting if since <= change["arrived_at"] <= since + timedelta(hours=24)]
+                first = min((change["arrived_at"] for change in answers), default=None)
+                yield request["request_id"], key, sorted(change["change_id"] for change in answers), first
+
+
+def bursts_of(counts):
+    """(first hour, counts) of each burst in a list of hourly counts."""
+    found, inside = [], False
+    for hour in range(24, len(counts)):
+        count, day_before = counts[hour], sum(counts[hour - 24 : hour])
+        if inside := inside and 24 * count > day_before:
+            found[-1][1].append(count)
+        elif inside := count >= 3 and 24 * count >= 2 * day_before:
+            found.append((hour, [count]))
+    return found
+
+
+def stream_demand_bursts(m):
+    if m.requests:
+        hour, arrivals = timedelta(hours=1), [request["arrived_at"] for request in m.requests]
+        start = min(arrivals).replace(minute=0, second=0, microsecond=0)
+        hours = (max(arrivals) - start) // hour + 1
+        demand = Counter(
+            (t, (r["arrived_at"] - start) // hour) for r in m.requests for t in set(m.terms(r["query_text"]))
+        )
+        for term in {term for term, _ in demand}:
+            for first, counts in bursts_of([demand[term, no] for no in range(hours)]):
+                yield term, start + first * hour, len(counts), sum(counts), max(counts), first + len(counts) == hours

@@ -123,6 +123,7 @@ def _large_data_paths(spark):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), pytest.MonkeyPatch.context() as patch:
         patch.setattr("newsieve.operators.queries._MAX_LISTED_TERMS", 0)
         patch.setattr("newsieve.operators.redundancy._ROWS_PER_PASS", 0)
+        patch.setattr("newsieve.scale.as_of._ROWS_PER_RANGE", 20)
         patch.setattr("newsieve.scale.joins._ROWS_PER_SALT", 20)
         patch.setattr("newsieve.scale.sizing._BYTES_PER_CORE", 0)
         yield
