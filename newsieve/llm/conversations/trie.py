@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import groupby, islice
 
 import pyarrow as pa
@@ -128,18 +129,34 @@ def _with_more(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.col(name) + F.coalesce(f"more_{name}", F.lit(0)) for name in _TOTALS})
 
 
+def _root_totals(whole: DataFrame, inner: DataFrame, waiting: int, queue_entries: int) -> DataFrame:
+    """The roots of all shards with the totals of their whole subtrees. ``waiting`` counts the ``inner`` ones.
+
+    Nearly all shards are ``whole`` subtrees, which Spark adds to the root above them. While the inner roots are many
+    and most of them thereby become whole in turn, that is repeated. One sweep then finishes the few that are left.
+    """
+    finished = [whole]
+    while True:
+        added = _summed(finished[-1], "above").hint("merge")
+        inner = _with_more(inner.join(added, "node", "left")).select(whole.columns)
+        if waiting <= queue_entries:
+            break
+        bearers = inner.select(F.col("above").alias("node"), F.lit(True).alias("bears")).distinct()
+        marked, (bearing,) = materialize_counting(inner.join(bearers, "node", "left"), F.col("bears"))
+        finished.append(marked.where("bears IS NULL").select(whole.columns))
+        inner, waiting = marked.where("bears"), bearing if 2 * bearing <= waiting else 0
+    upwards = inner.withColumns({"to_node": F.col("above"), "to_depth": F.col("above_depth")})
+    finished.append(sweep(upwards.repartition(1), _TOTALS, queue_entries).select(whole.columns))
+    return reduce(DataFrame.union, finished)
+
+
 def _subtree_totals(nodes: DataFrame, queue_entries: int) -> DataFrame:
     """Sweep every shard, then the roots of those that others hang from, then the nodes above such a joint."""
     is_root, is_open = F.col("node") == F.col("shard"), F.col("joints") > 0
     addressed = nodes.withColumns({"to_node": F.when(~is_root, F.col("parent")), "to_depth": F.col("depth") - 1})
     local = sweep(addressed.repartition("shard"), [*_TOTALS, "joints"], queue_entries)
-    local = materialize(local.withColumnRenamed("senders", "n_children"))
-
-    # Nearly all shards are whole subtrees. They are added up by Spark and never enter the sweep across roots.
-    whole, inner = local.where(is_root & ~is_open), local.where(is_root & is_open)
-    inner = _with_more(inner.join(_summed(whole, "above").hint("merge"), "node", "left"))
-    upwards = inner.withColumns({"to_node": F.col("above"), "to_depth": F.col("above_depth")})
-    roots = whole.unionByName(sweep(upwards.repartition(1), _TOTALS, queue_entries).select(whole.columns))
+    local, (waiting,) = materialize_counting(local.withColumnRenamed("senders", "n_children"), is_root & is_open)
+    roots = _root_totals(local.where(is_root & ~is_open), local.where(is_root & is_open), waiting, queue_entries)
 
     from_below = _summed(roots, "parent", F.count("*").alias("more_children"))
     fed = local.where(is_open).join(from_below.hint("merge"), "node", "left").fillna(0, from_below.columns[1:])
@@ -164,7 +181,7 @@ class PrefixTrie:
     def build(
         steps: DataFrame,
         conv_ids: DataFrame | None = None,
-        branching: int = 1024,
+        branching: int = 64,
         band_turns: int = 1024,
         queue_entries: int = QUEUE_ENTRIES,
     ) -> PrefixTrie:
