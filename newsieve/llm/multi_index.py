@@ -11,11 +11,12 @@ import heapq
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsieve.llm.columns import share, with_kernel
@@ -29,6 +30,7 @@ _MAX_CENTROIDS = 1024
 _CELL_ENTRIES = 16
 # A task compares at most about this many entries with as many queries.
 _TILE_ROWS = 32_768
+_STRIPS = ("entry_strip", "query_strip")
 _SCORES_AT_ONCE = 2**21
 _FOUND = "query_id long, vec_id long, score double"
 
@@ -144,17 +146,12 @@ class MultiIndex:
     cell_sizes: np.ndarray
 
     @staticmethod
-    def build(rows: DataFrame, sample_size: int = 32_768) -> MultiIndex | None:
-        """Index all :func:`usable_vectors` of the commonest length, or return None if there are none.
+    def build(vectors: DataFrame, sample_size: int = 32_768) -> MultiIndex:
+        """Index a stored table of one or more :func:`usable_vectors` of one length.
 
         Only the centroids are fitted on a sample, of ``sample_size`` rows at most.
         """
-        vectors, width = materialize(usable_vectors(rows)), F.size("embedding")
-        commonest = vectors.groupBy(width.alias("width")).count().orderBy(F.desc("count"), "width").first()
-        if commonest is None:
-            return None
-        vectors = vectors.where(width == commonest["width"])
-        centroids = min(_MAX_CENTROIDS, math.isqrt(commonest["count"] // _CELL_ENTRIES) + 1)
+        centroids = min(_MAX_CENTROIDS, math.isqrt(vectors.count() // _CELL_ENTRIES) + 1)
         sample = _matrix(_sample(vectors, sample_size)["embedding"])
         codebooks = tuple(_k_means(half, centroids) for half in _halves(sample))
 
@@ -236,27 +233,34 @@ class MultiIndex:
                 nearest.offer(asking, cell["vec_id"].to_numpy(), _matrix(cell["embedding"]))
             return nearest.found()
 
-        entry_strips = F.lit((self.cell_sizes.sum(axis=1) // _TILE_ROWS + 1).tolist())[F.col("first")].cast("long")
-        query_strips = F.lit(queries.count() // _TILE_ROWS + 1).cast("long")
+        entries, visits = (side.groupBy("first", *_STRIPS) for side in self.tiles(queries, k, cells))
+        return _ranked(entries.cogroup(visits).applyInArrow(rerank, _FOUND), k)
 
-        def tiled(rows: DataFrame, own: str, other: str) -> GroupedData:
-            strips = {"entry_strip": entry_strips, "query_strip": query_strips}
-            dealt = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), strips[own]))
-            return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), strips[other] - 1))).groupBy("first", *strips)
+    def tiles(self, queries: DataFrame, k: int, cells: int) -> tuple[DataFrame, DataFrame]:
+        """The entries and the visits, each once for every strip of the other side under its ``first`` centroid."""
+        visits, visitors = materialize(self._visits(queries, k, cells)), np.zeros(len(self.cell_sizes), np.int64)
+        for first, count in visits.groupBy("first").count().collect():
+            visitors[first] = count
+        sizes = zip(_STRIPS, (self.cell_sizes.sum(axis=1), visitors))
+        strips = {name: F.lit((-(-rows // _TILE_ROWS)).tolist())[F.col("first")].cast("long") for name, rows in sizes}
 
-        visits = tiled(self._visits(queries, k, cells), "query_strip", "entry_strip")
-        tiles = tiled(self.entries, "entry_strip", "query_strip").cogroup(visits)
-        return _ranked(tiles.applyInArrow(rerank, _FOUND), k)
+        def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+            dealt = rows.where(strips[other] > 0).withColumn(own, F.pmod(F.xxhash64("vec_id"), strips[own]))
+            return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), strips[other] - 1)))
+
+        return tiled(self.entries, *_STRIPS), tiled(visits, *reversed(_STRIPS))
 
 
 def nearest_neighbours(rows: DataFrame, is_query: Column, k: int, recall: float = 0.97) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the ``k`` nearest other rows found for each row that ``is_query``.
 
-    The score is the cosine of the original vectors in double precision, and ties go to the smaller ``vec_id``. Rows
-    that :meth:`MultiIndex.build` leaves out take no part, a query with fewer than ``k`` candidates gets them all, and
-    an empty table gives no rows. Other columns are ignored.
+    The score is the cosine of the original vectors in double precision, and ties go to the smaller ``vec_id``. Only
+    :func:`usable_vectors` take part, and each length is indexed and searched on its own. A query with fewer than ``k``
+    candidates gets them all, and an empty table gives no rows. Other columns are ignored.
     """
-    if (index := MultiIndex.build(rows)) is None:
-        return _ranked(rows.sparkSession.createDataFrame([], _FOUND), k)
-    queries = materialize(index.entries.select("vec_id", "embedding").where(is_query))
-    return index.search(queries, k, index.cells_for_recall(queries, k, recall))
+    vectors, length = materialize(usable_vectors(rows)), F.size("embedding")
+    all_queries, found = materialize(vectors.where(is_query)), []
+    for (own,) in all_queries.select(length).distinct().collect():
+        index, queries = MultiIndex.build(vectors.where(length == own)), all_queries.where(length == own)
+        found.append(index.search(queries, k, index.cells_for_recall(queries, k, recall)))
+    return reduce(DataFrame.union, found) if found else _ranked(rows.sparkSession.createDataFrame([], _FOUND), k)

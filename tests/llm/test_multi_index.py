@@ -59,13 +59,20 @@ def test_clustered_vectors_with_a_hot_one_need_few_cells(stored, monkeypatch):
     assert recall(found, brute_force(vectors, range(0, 3000, 10), 5)) >= 0.9
     assert [row.vec_id for row in sorted(found) if row.query_id == 0] == [3, 6, 9, 12, 15]
 
+    # All rows as queries make twenty strips, but an entry goes only to those that visit its centroid.
+    for queries in (index.entries, index.entries.where("vec_id = 1")):
+        entries, visits = (side.select("first", "query_strip") for side in index.tiles(queries, 5, cells))
+        assert entries.subtract(visits).isEmpty() and entries.count() < 6 * 3000
+
 
 def test_odd_rows(stored):
     usable = {0: [1.0, 0.0, 0.0], 1: [0.0, 1.0, 0.0], 2: [0.0, 0.0, 1.0], 3: [1.0, 1.0, 0.0]}
-    unusable = [None, [], [0.0, -0.0, 0.0], [1.0, None, 0.0], [math.nan, 1.0, 0.0], [-math.inf, 1.0, 0.0], [1.0, 0.0]]
+    unusable = [None, [], [0.0, -0.0, 0.0], [1.0, None, 0.0], [math.nan, 1.0, 0.0], [-math.inf, 1.0, 0.0]]
+    shorter = {50: [1.0, 0.0], 51: [1.0, 1.0]}
     rows = [*usable.items(), (1, usable[1]), (3, [1e300, 1e300, 0.0]), (None, usable[0]), *enumerate(unusable, 4)]
-    table = stored([(*row, "theirs") for row in rows], f"{VECTORS}, score string")
-    assert_rows(nearest_neighbours(table, F.col("vec_id") % 2 == 0, 5), brute_force(usable, [0, 2], 5))
+    table = stored([(*row, "theirs") for row in [*rows, *shorter.items()]], f"{VECTORS}, score string")
+    expected = [*brute_force(usable, [0, 2], 5), *brute_force(shorter, [50], 5)]
+    assert_rows(nearest_neighbours(table, F.col("vec_id") % 2 == 0, 5), expected)
 
 
 @pytest.mark.parametrize("rows", [[], [(0, [2.0])], [(1, [1.0, 2.0]), (3, [2.0, 1.0])]])
