@@ -85,7 +85,10 @@ def pack_pieces(pieces: DataFrame, capacity: int, group_size: int = 16_384, step
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``: the joined ``ids``, and the ``doc_ids`` and ``offsets`` for its attention mask."""
+    """One row per ``sequence_id``: the joined ``ids``, and the ``doc_ids`` and ``offsets`` for its attention mask.
+
+    A null ``doc_id`` keeps its place. No pieces make no sequences, and other columns are left out.
+    """
     parts = collect_in_order("offset", F.struct("doc_id", "offset", "ids"))
     return packed.groupBy("sequence_id").agg(
         F.aggregate(parts["ids"], F.lit(b""), lambda so_far, ids: F.concat(so_far, ids)).alias("ids"),

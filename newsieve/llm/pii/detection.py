@@ -8,6 +8,7 @@ from itertools import groupby
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from newsieve.functions.arrays import let
 from newsieve.llm.pii.names import GIVEN_NAMES, LONG_TITLES, SHORT_TITLES, STREET_WORDS
 
 
@@ -104,6 +105,33 @@ def mention_pattern(names: Column) -> Column:
     return F.when(F.size(names) > 0, with_names).otherwise(_STRUCTURED)
 
 
+def mention_spans(text: Column) -> Column:
+    """``array<struct<start, end, label>>``: the UTF-8 bytes of each mention, with the lead by which it is recognised.
+
+    The mentions of one name share a label, since one of them may be all that marks the others as names.
+    """
+
+    def spans(parts: Column, names: Column) -> Column:
+        def span(ends: Column, no: Column) -> Column:
+            label = F.when(F.array_contains(names, F.lower(parts[no])), F.lower(parts[no])).otherwise(no.cast("string"))
+            fields = ends[no].alias("start"), ends[no + 1].alias("end"), label.alias("label")
+            return F.when(no % 2 == 1, F.struct(*fields))
+
+        def extended(ends: Column, part: Column) -> Column:
+            return F.array_append(ends, F.element_at(ends, -1) + F.octet_length(part))
+
+        all_ends = F.aggregate(parts, F.array(F.lit(0).cast("long")), extended)
+        return let(all_ends, lambda ends: F.array_compact(F.transform(parts, lambda _, no: span(ends, no))))
+
+    def search(names: Column) -> Column:
+        # A zero byte fences the mentions in, so the text's own give way to another control character.
+        unfenced = F.replace(text, F.lit("\0"), F.lit("\1"))
+        parts = F.split(F.regexp_replace(unfenced, mention_pattern(names), F.lit("\0$0\0")), "\0")
+        return F.zip_with(F.array(parts), F.array(F.transform(names, lambda name: F.lower(name))), spans)[0]
+
+    return let(name_words(text), search)
+
+
 def describe_mention(mention: Column) -> Column:
     """``struct<kind, lead, value, entity>`` of a match, where ``entity`` is the value without its case and layout."""
 

@@ -12,7 +12,7 @@ from newsieve.functions.arrays import let
 from newsieve.llm.pii.detection import KINDS, NAME, STREET_WORD
 from newsieve.llm.pii.names import ALPHABETS, GENDERED_ENDINGS, GIVEN_NAMES
 
-# A format can run out of free values. After this many attempts, surrogates may grow beyond it.
+# A format can run out of free values. After this many attempts, surrogates may grow beyond it, but for dates.
 STRICT_ATTEMPTS = 12
 
 
@@ -66,12 +66,12 @@ def _address(entity: Column, seed: Column, any_width: Column) -> Column:
     return F.concat_ws(".", F.transform(F.split(entity, r"\."), octet))
 
 
-def _date(entity: Column, seed: Column, any_year: Column) -> Column:
+def _date(entity: Column, seed: Column) -> Column:
     """A date that exists whichever of day and month comes first: only what must be a day is drawn above 12."""
 
     def field(old: Column, place: Column) -> Column:
         number, width = old.try_cast("int"), F.length(old)
-        year = F.when(any_year, 1000 + _draw(seed, place, 9000)).otherwise(1930 + _draw(seed, place, 80))
+        year = 1930 + _draw(seed, place, 80)
         day_or_month = 1 + _draw(seed, place, F.when(width == 1, 9).otherwise(12))
         drawn = F.when(width == 4, year).when(number > 12, 13 + _draw(seed, place, 16)).otherwise(day_or_month)
         return F.when(number.isNull(), old).otherwise(F.lpad(drawn.cast("string"), width, F.lit("0")))
@@ -88,13 +88,15 @@ def given_name_swaps(secret: str) -> dict[str, str]:
     return swaps
 
 
+def keyed(secret: str, *parts: Column) -> Column:
+    """A digest of some texts that nobody can compute without the secret."""
+    inner = F.sha2(F.concat_ws("\n", F.lit(secret), *parts), 256)
+    return F.sha2(F.concat_ws("\n", F.lit(secret), inner), 256)
+
+
 def propose(kind: Column, entity: Column, attempt: Column, secret: str) -> Column:
     """The surrogate that an entity is offered at its ``attempt``-th try, from 0, in the entity's own spelling."""
 
-    def keyed(*parts: Column) -> Column:
-        inner = F.sha2(F.concat_ws("\n", F.lit(secret), *parts), 256)
-        return F.sha2(F.concat_ws("\n", F.lit(secret), inner), 256)
-
     def surrogate(seed: Column) -> Column:
         extra = F.greatest(attempt - STRICT_ATTEMPTS + 1, F.lit(0))
 
@@ -110,17 +112,17 @@ def propose(kind: Column, entity: Column, attempt: Column, secret: str) -> Colum
         country, account = F.left(entity, F.lit(2)), fresh(F.substr(entity, F.lit(5)))
         street_word = F.regexp_extract(entity, STREET_WORD, 0), F.regexp_instr(entity, F.lit(STREET_WORD))
         return (
-            F.when(kind == "email", F.concat(fresh(mailbox), _scrambled(domain, keyed(domain)), top_level))
+            F.when(kind == "email", F.concat(fresh(mailbox), _scrambled(domain, keyed(secret, domain)), top_level))
             .when(kind == NAME, F.coalesce(F.try_element_at(given, entity), F.concat(fresh(stem), ending)))
             .when(kind == "card", let(card, _with_luhn_digit))
             .when(kind == "iban", let(account, lambda drawn: _with_iban_digits(country, drawn)))
             .when(kind == "ipv4", _address(entity, seed, extra > 0))
-            .when(kind == "birth_date", _date(entity, seed, extra > 0))
+            .when(kind == "birth_date", _date(entity, seed))
             .when(kind == "street", F.overlay(fresh(entity), *street_word))
             .otherwise(fresh(entity, entity.rlike(r"^[\p{XDigit}:-]++$")))
         )
 
-    return let(keyed(kind, entity, attempt.cast("string")), surrogate)
+    return let(keyed(secret, kind, entity, attempt.cast("string")), surrogate)
 
 
 def in_format_of(kind: Column, value: Column, surrogate: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from newsieve.functions.arrays import collect_in_order, let
 from newsieve.llm.columns import spare_name, text_or_empty
 from newsieve.llm.pii.detection import NAME, describe_mention, mention_pattern, name_words
-from newsieve.llm.pii.generation import STRICT_ATTEMPTS, given_name_swaps, in_format_of, propose
+from newsieve.llm.pii.generation import STRICT_ATTEMPTS, given_name_swaps, in_format_of, keyed, propose
 from newsieve.scale.joins import lookup
 from newsieve.scale.scratch import materialize, materialize_steps
 from newsieve.scale.sizing import spread
@@ -47,12 +47,24 @@ def find_mentions(docs: DataFrame) -> DataFrame:
     return flat.where(F.col("place").isNotNull())
 
 
+def _swapped_dates(waiting: DataFrame, secret: str) -> DataFrame:
+    """A keyed cycle through the waiting dates of each layout, of which the calendar has under a million.
+
+    They are real, so they are nobody else's surrogates, and no two can meet. A date alone in its layout is left out.
+    """
+    layout = F.regexp_replace(F.regexp_replace("entity", r"\b(?:1[3-9]|[23]\d)\b", "dd"), r"\d", "0")
+    cycle = Window.partitionBy(layout).orderBy(keyed(secret, F.col("entity")))
+    following = F.coalesce(F.lead("entity").over(cycle), F.first("entity").over(cycle))
+    return waiting.where("kind = 'birth_date'").withColumn("surrogate", following).where("surrogate <> entity")
+
+
 def assign_surrogates(entities: DataFrame, secret: str) -> DataFrame:
     """``(kind, entity, surrogate)`` for the distinct ``(kind, entity)``.
 
     An offer is refused if it is a real entity of the corpus or another's surrogate; of several entities with the same
     offer the smallest gets it. The others draw again. Listed given names are exempt from the first test, since they
-    are swapped among themselves, and nothing else may become one of them.
+    are swapped among themselves, and nothing else may become one of them. Dates that find the calendar full are
+    swapped among themselves too, so that their years stay plausible.
     """
     given_names, spark = list(given_name_swaps(secret)), entities.sparkSession
     waiting = materialize(entities.select(*_ENTITY).distinct())
@@ -68,6 +80,9 @@ def assign_surrogates(entities: DataFrame, secret: str) -> DataFrame:
         winners = judged.where("granted").drop("granted")
         assigned = winners if assigned is None else assigned.union(winners)
         waiting, taken = judged.where("not granted").select(*_ENTITY), taken.union(winners.select(*_OFFER))
+        if attempt == STRICT_ATTEMPTS - 1:
+            swapped = materialize(_swapped_dates(waiting, secret))
+            assigned, waiting = assigned.union(swapped), waiting.join(swapped, _ENTITY, "left_anti")
         if waiting.isEmpty():
             return assigned
     raise RuntimeError(f"some entities found no free surrogate in {_MAX_ATTEMPTS} attempts")
@@ -92,7 +107,8 @@ def replace_personal_data(docs: DataFrame, secret: str, report: str | None = "re
     the ``secret``, which shows in query plans and so in event logs.
 
     Null and empty texts, and those without a mention, stay as they are; long texts are read whole. Repeated rows and
-    rows with a null ``doc_id`` are rewritten like any other. All columns pass through, but for one named ``report``.
+    rows with a null ``doc_id`` are rewritten like any other. An empty table stays empty. All columns pass through,
+    but for one named ``report``.
     """
     if not secret:
         raise ValueError("surrogates need a secret")

@@ -226,7 +226,7 @@ def with_repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
     A byte is in a span if it lies in ``length`` bytes that also occur in a document with a smaller ``doc_id``, all
     judged on the input. Null, empty and short texts have no spans, and long ones are read whole. Rows with the same
     ``doc_id``, repeated or not, take nothing from each other, and a row with a null ``doc_id`` neither loses bytes nor
-    takes any. The new column replaces one of the same name.
+    takes any. An empty table stays empty, and the new column replaces one of the same name.
     """
     if not 16 <= length <= 150:
         raise ValueError("the length must be from 16 to 150 bytes")
@@ -255,13 +255,34 @@ def bytes_outside(spans: Column, whole_characters: bool = False) -> Column:
     return F.concat_ws("", let(_text_bytes(), gaps)).cast("binary")
 
 
-def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
+def _widened(spans: Column, units: Column) -> Column:
+    """The spans, and all units with the label of a unit that a span overlaps or touches."""
+
+    def touched(unit: Column) -> Column:
+        return F.exists(spans, lambda span: (span["start"] <= unit["end"]) & (unit["start"] <= span["end"]))
+
+    def with_units(own: Column) -> Column:
+        labels = F.filter(own, touched)["label"]
+        going = let(labels, lambda hit: F.filter(own, lambda unit: F.array_contains(hit, unit["label"])))
+        return let(F.concat(spans, F.transform(going, lambda unit: unit.dropFields("label"))), _merged)
+
+    return F.when(F.size(spans) > 0, let(units, with_units)).otherwise(spans)
+
+
+def remove_repeats(docs: DataFrame, length: int = 50, units: Column | None = None, least_words: int = 0) -> DataFrame:
     """The same rows and columns, with the spans of :func:`with_repeated_spans` cut out of ``text``.
 
-    A character goes whole if any of its bytes does. Null stays null, and a text that goes entirely becomes empty.
+    A character goes whole if any of its bytes does. So do ``units``, the ``(start, end, label)`` byte ranges that an
+    expression finds in ``text``, with all others of their label. Null stays null, and a text that goes entirely becomes
+    empty. A row is dropped only if a cut leaves it with fewer than ``least_words``.
     """
-    row = spare_name()
+    row, spans = spare_name(), F.col("spans")
     others = F.struct("*").withField("text", F.lit(""))
     marked = with_repeated_spans(docs.select("doc_id", "text", others.alias(row)), length)
-    kept = F.when(F.col("text").isNotNull(), bytes_outside(F.col("spans"), whole_characters=True).cast("string"))
-    return marked.select(F.col(row).withField("text", kept).alias(row)).select(f"{row}.*")
+    if units is not None:
+        marked = marked.withColumn("spans", _widened(spans, units))
+    kept = F.when(F.col("text").isNotNull(), bytes_outside(spans, whole_characters=True).cast("string"))
+    # As a generator, the new text is computed once for both the test and the result.
+    cut = marked.select(row, spans, F.explode_outer(F.array(kept)).alias("text"))
+    enough = (F.size(spans) == 0) | F.col("text").rlike(rf"\A(?:\s*+\S++){{{least_words}}}")
+    return cut.where(enough).select(F.col(row).withField("text", F.col("text")).alias(row)).select(f"{row}.*")

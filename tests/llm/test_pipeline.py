@@ -1,4 +1,4 @@
-"""The corpus pipeline on planted cases. The e-mail address and the spoilt text are made up for the test."""
+"""The corpus pipeline on planted cases. All personal data, credentials and spoilt texts are made up for the tests."""
 
 import numpy as np
 import pytest
@@ -50,3 +50,33 @@ def test_the_whole_run(spark, tmp_path, rows):
     corpus_pipeline.main(["--data", str(tmp_path), "--output", f"{tmp_path}/packed"])
     packed = spark.read.parquet(f"{tmp_path}/packed")
     assert {row.doc_id for row in packed.collect()} == dict(rows).keys() - {101, 102}
+
+
+def test_cutting_shared_wording_leaves_no_personal_data_and_no_scraps(spark, tmp_path, word_library):
+    frames = {
+        'To connect, put this line in your settings file: api_token = "{}"': ("qx81kkzv73mmpt09", "zt55hhqw20rrkc47"),
+        "{}@mail.example.com for any questions about this long message": ("kim.leeward", "odo.marchetti"),
+        "According to the admission form, the patient was born on {}": ("1984-02-27", "2003-11-19"),
+        "All these enquiries are answered in person by Dr. Quillfeather, {}": ("ask Quillfeather", "or Quillfeather"),
+    }
+    planted = [(frame.format(value), value) for frame, values in frames.items() for value in values]
+    rows = [(no, f"{prose(30 + no, 40)}\n{line}\n{prose(50 + no, 40)}") for no, (line, _) in enumerate(planted)]
+    write_corpus(tmp_path, [*rows, (20, prose(70, 400)), (21, prose(70, 60)), (22, f"{prose(70, 120)} and a scrap")])
+    pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert {piece.doc_id for piece in pieces} == {*dict(rows), 20}
+    decoded = "".join(word_library.decode(np.frombuffer(piece.ids, "<u4").tolist()) for piece in pieces)
+    packed = decoded.replace("</w>", "").replace(" ", "")
+    assert packed.count("admissionform") == 1
+    assert [value for _, value in planted if value.split()[-1].lower() in packed] == []
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES, ids=dict(corpus_pipeline.STAGES))
+def test_each_stage_alone_on_odd_rows_and_on_none(documents, name, stage):
+    clashing = ("spans", "kept", "fingerprint", "plan", "ids")
+    assert stage(None, documents([], *clashing), "").collect() == []
+    docs = documents(odd_rows(), *clashing)
+    result = stage(docs.sparkSession, docs, "")
+    rows, without_words = result.collect(), {1, 2, 3}
+    left = {"quality_rules": set(), "near_duplicates": {1}}.get(name, without_words)
+    assert {row.doc_id for row in rows} & without_words == left and 9 in {row.doc_id for row in rows}
+    assert name == "packing" or (result.dtypes == docs.dtypes and all(row[2:] == ("theirs",) * 5 for row in rows))
