@@ -1,6 +1,7 @@
 """From raw documents to packed training sequences: filter, drop near copies, cut repeats, anonymise, pack.
 
 Every stage is a function of ``(spark, docs, sf_dir)``. All but the last return the columns that they were given.
+Each reads texts of any length whole, gives no rows for an empty table, and is untroubled by the names of other columns.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsieve.llm.packing.sequences import cut_into_pieces, pack_pieces
+from newsieve.llm.pii.detection import mention_spans
 from newsieve.llm.pii.replacement import replace_personal_data
 from newsieve.llm.quality import keep_good_documents
 from newsieve.llm.reports import read_table
@@ -42,8 +44,12 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out what repeats 50 bytes or more of an earlier document. Every row stays, null or emptied too."""
-    return _recounted(remove_repeats(docs, length=50))
+    """Cut out what repeats 50 bytes or more of an earlier document. Null, empty and repeated rows stay.
+
+    Personal data goes with any cut that touches it, since the next stage might not recognise what would be left. A text
+    that its cuts leave with under ten words is dropped.
+    """
+    return _recounted(remove_repeats(docs, length=50, units=mention_spans(F.col("text")), least_words=10))
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
