@@ -23,12 +23,14 @@ from newsieve.functions.arrays import collect_in_order
 from newsieve.functions.distance import redundant
 from newsieve.functions.reuse import built_once
 from newsieve.functions.weighting import score_level
+from newsieve.operators.bounded_hits import BoundedHits
 from newsieve.operators.full_order import AnyScorer, Tail, tails
 from newsieve.operators.row_scoring import RowScorer
 from newsieve.operators.scoring import hit_order
 from newsieve.scale.joins import broadcast_within, lookup
 from newsieve.scale.ordering import number_rows, top_per_group
 from newsieve.scale.scratch import materialize, materialize_counting
+from newsieve.scale.sizing import spread_by
 
 WALK_KEY = ["query_id", "threshold_pct"]
 
@@ -38,6 +40,7 @@ _KEPT_TYPE = "array<struct<doc_id: bigint, score: double, title: string>>"
 # A further pass costs more than reading ahead, so a few walks get long pages and many walks get short ones.
 _ROWS_PER_PASS = 25_000
 _LONGEST_PAGE = 1000
+_DEEPER_PER_PASS = 16
 
 Candidates = Callable[[AnyScorer, DataFrame], DataFrame]
 """Gives the ``(query_id, doc_id, score)`` rows to walk, from a scorer and the walks that it is restricted to."""
@@ -109,6 +112,28 @@ class RedundancyFilter:
         """Advance every walk until it has kept ``limit`` documents or has seen all its candidates."""
         return self._advance(walks, scorer, candidates, resumed=False)[0]
 
+    def walk_bounded(self, hits: BoundedHits, threshold_pct: int) -> DataFrame:
+        """As :meth:`walk` over all hits, but a pass sees only the start of a ranking, longer each time."""
+        walks = hits.queries.withColumns({"threshold_pct": F.lit(threshold_pct), "kept": F.array().cast(_KEPT_TYPE)})
+        ended, page_size, unfinished = [], 3 * self.limit, F.col("running")
+        for passes in count():
+            walks = hits.at_depth(walks, min(2 * self.limit * _DEEPER_PER_PASS**passes, 2**62))
+            rows = hits.above_floor(walks)
+            if passes == 0:
+                pages = self._first_pages(rows, page_size, walks=0)
+            else:
+                pages = self._later_pages(rows, page_size, walks.select(*WALK_KEY, "kept"), measure_distances=True)
+            read = self._read_pages(walks, pages, page_size, "asked", "ladders", "floor")
+            cut_short = (F.size("kept") < self.limit) & F.col("floor").isNotNull()
+            walks, (running,) = materialize_counting(read.withColumn("running", unfinished | cut_short), unfinished)
+            ended.append(walks.where(~unfinished).select(*WALK_KEY, "kept"))
+            if not running:
+                return reduce(DataFrame.unionByName, ended)
+            walks, page_size = walks.where(unfinished), self._page_size(running)
+
+    def _page_size(self, walks: int) -> int:
+        return max(3 * self.limit, min(_ROWS_PER_PASS // max(walks, 1), _LONGEST_PAGE))
+
     def walk_full_order(self, walks: DataFrame, scorer: AnyScorer, documents: DataFrame) -> list[Stage]:
         """Walk each query's full order, so that documents without its terms fill a list that the hits leave short."""
         stages, full = [], F.size("kept") >= self.limit
@@ -128,7 +153,7 @@ class RedundancyFilter:
         ended, short, unfinished = [], 0, F.col("running")
         running = len(scorer.query_ids) if isinstance(scorer, RowScorer) else walks.count()
         for passes in count(1 if resumed else 0):
-            page_size = max(3 * self.limit, min(_ROWS_PER_PASS // max(running, 1), _LONGEST_PAGE))
+            page_size = self._page_size(running)
             rows = candidates(scorer, walks)
             if passes == 0:
                 pages = self._first_pages(rows, page_size, running)
@@ -178,8 +203,10 @@ class RedundancyFilter:
         page = top_per_group(left.select(*WALK_KEY, *_ENTRY), WALK_KEY, hit_order(), page_size)
         return page.groupBy(*WALK_KEY).agg(_page())
 
-    def _read_pages(self, walks: DataFrame, pages: DataFrame, page_size: int) -> DataFrame:
-        paged = walks.join(pages.hint("merge"), [key for key in WALK_KEY if key in pages.columns], "left")
-        read = paged.select(*WALK_KEY, _after_page(self.limit).alias("kept"), F.array_size("page").alias("read"))
+    def _read_pages(self, walks: DataFrame, pages: DataFrame, page_size: int, *carry: str) -> DataFrame:
+        keys = [key for key in WALK_KEY if key in pages.columns]
+        # Folding a page costs far more than its size suggests.
+        paged = spread_by(walks, *keys).join(pages.hint("merge"), keys, "left")
+        read = paged.withColumns({"kept": _after_page(self.limit), "read": F.array_size("page")})
         running = (F.size("kept") < self.limit) & F.col("read").eqNullSafe(page_size)
-        return read.select(*WALK_KEY, "kept", running.alias("running"))
+        return read.select(*WALK_KEY, "kept", *carry, running.alias("running"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from newsieve.functions.distance import REDUNDANT_BELOW_PCT, redundant, title_distance
 from newsieve.functions.text import Analyzer
+from newsieve.operators.bounded_hits import BoundedHits
 from newsieve.operators.corpus import Corpus
 from newsieve.operators.full_order import AnyScorer, top_documents
 from newsieve.operators.profiles import STANDARD, Profile
@@ -21,6 +22,7 @@ from newsieve.operators.scoring import Scorer, hit_order
 from newsieve.scale.joins import lookup
 from newsieve.scale.ordering import number_rows
 from newsieve.scale.scratch import concurrently, materialize
+from newsieve.scale.sizing import looks_small
 
 RESULTS_PER_QUERY = 10
 
@@ -85,9 +87,16 @@ class Search:
         return kept_results(_all_walks(stages)).drop("threshold_pct")
 
     def distinct_hits(self, limit: int = RESULTS_PER_QUERY, threshold_pct: int = REDUNDANT_BELOW_PCT) -> DataFrame:
-        """As :meth:`distinct_results`, but a list ends where the hits do."""
-        sieve, scorer = self._filter(limit)
-        walked = sieve.walk(start_walks(self.queries, threshold_pct), scorer, lambda narrowed, _: narrowed.hits())
+        """As :meth:`distinct_results`, but a list ends where the hits do.
+
+        Plain DPH is pruned by score bounds, unless the corpus is so small that scoring every hit is quicker.
+        """
+        if self.corpus.row_wise and self.model is None and not looks_small(self.corpus.documents):
+            hits = BoundedHits.of(self.corpus, self.queries)
+            walked = RedundancyFilter(self.corpus.titles, limit).walk_bounded(hits, threshold_pct)
+        else:
+            sieve, scorer = self._filter(limit)
+            walked = sieve.walk(start_walks(self.queries, threshold_pct), scorer, lambda narrowed, _: narrowed.hits())
         return kept_results(walked).drop("threshold_pct")
 
     def dropped_results(self, limit: int = RESULTS_PER_QUERY, threshold_pct: int = REDUNDANT_BELOW_PCT) -> DataFrame:

@@ -40,9 +40,14 @@ def greedy_survivors(edges: DataFrame, stretch_edges: int = STRETCH_EDGES) -> Da
 
     The edges are range-sorted by component and node, and every task walks its stretch. That settles each component
     that lies within a stretch, however long its chains. One that spans several loses its settled nodes and the
-    neighbours of its kept ones, and the rest is walked again; every pass settles at least its first stretch.
+    neighbours of its kept ones, and the rest is walked again; every pass settles at least its first stretch. A graph
+    that fits into one stretch needs no components.
     """
-    components = materialize(connected_components(edges)).toDF("b", "component")
+    if 3 * edges.count() < stretch_edges:
+        labelled = edges.select(F.explode(F.array("a", "b")), F.lit(0)).distinct()
+    else:
+        labelled = connected_components(edges)
+    components = materialize(labelled.toDF("b", "component"))
     # A loop on every node keeps it in the walk when it has no earlier neighbour.
     loops = components.withColumn("a", F.col("b"))
     waiting, kept = lookup(edges.select("a", "b"), components, "b", salt_by="a").unionByName(loops), []

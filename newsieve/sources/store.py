@@ -82,24 +82,27 @@ class TableStore:
         """Small values that were committed along with the tables."""
         return self._manifest["properties"]
 
-    def read(self, table: str) -> DataFrame:
-        """The committed rows of a table. Later commits do not change what the DataFrame holds."""
+    def read(self, table: str, where: str = "true") -> DataFrame:
+        """The committed rows of a table. Later commits do not change what the DataFrame holds.
+
+        ``where`` is a condition on the columns that the table is upserted by. It also prunes the superseded keys.
+        """
         if table not in self:
             raise FileNotFoundError(f"{self.folder} has no committed table {table!r}")
-        return self._live_rows(self._manifest["tables"][table])
+        return self._live_rows(self._manifest["tables"][table], where)
 
-    def _live_rows(self, entry: Mapping[str, Any]) -> DataFrame:
+    def _live_rows(self, entry: Mapping[str, Any], where: str = "true") -> DataFrame:
         schema = StructType.fromJson(entry["schema"])
-        rows = self._scan(entry["parts"], schema)
+        rows = self._scan(entry["parts"], schema).where(where)
         if entry["retired"]:
-            retired = self._scan(entry["retired"], StructType([schema[key] for key in entry["keys"]]))
+            retired = self._scan(entry["retired"], StructType([schema[key] for key in entry["keys"]])).where(where)
             same_key = [rows[key] == retired[key] for key in entry["keys"]]
             rows = rows.join(retired, [*same_key, rows["_version"] < retired["_version"]], "left_anti")
         return rows.drop("_version")
 
-    def read_like(self, table: str, rows: DataFrame) -> DataFrame:
+    def read_like(self, table: str, rows: DataFrame, where: str = "true") -> DataFrame:
         """The committed rows of a table, or none in the shape of ``rows`` before its first commit."""
-        return self.read(table) if table in self else rows.limit(0)
+        return self.read(table, where) if table in self else rows.limit(0)
 
     def commit(self, changes: Mapping[str, Change], **properties: Any) -> None:
         """Write the changed tables, then publish them and the ``properties`` in one step."""

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsieve.functions.articles import scored_text
+from newsieve.functions.marks import shared_marks, term_marks
 from newsieve.functions.time import utc_hour_start
 from newsieve.jobs.index import StoredIndex
 from newsieve.operators.changes import is_upsert
@@ -29,8 +30,6 @@ from newsieve.sources.store import Append, Change, TableStore
 from newsieve.streaming.job import ONLY_BATCHES_WITH_DATA, TableStreamJob
 from newsieve.streaming.relay import DEFAULT_HORIZON, Relay, RelayedJob
 
-_MARKS = [f"marks_{word}" for word in range(4)]
-
 
 class Feeds(NamedTuple):
     """The request log and the change feed as streams."""
@@ -43,19 +42,6 @@ def _of_kind(rows: DataFrame, kind: str) -> DataFrame:
     return rows.where(F.col("kind") == kind)
 
 
-def _marks(terms: Column) -> list[Column]:
-    """Words in which every term sets one bit, so that a subset of terms sets a subset of the bits."""
-    bits = F.transform(terms, lambda term: F.pmod(F.hash(term), F.lit(64 * len(_MARKS))))
-
-    def word(no: int) -> Column:
-        def mark(so_far: Column, bit: Column) -> Column:
-            return so_far.bitwiseOR(F.call_function("shiftleft", (F.floor(bit / 64) == no).cast("long"), bit % 64))
-
-        return F.aggregate(bits, F.lit(0).cast("long"), mark)
-
-    return [word(no).alias(name) for no, name in enumerate(_MARKS)]
-
-
 def _clocks(events: DataFrame) -> DataFrame:
     """A watch and an upsert that can meet nothing, each at the latest time of its feed.
 
@@ -130,15 +116,18 @@ class _Meetings(TableStreamJob):
     def prepare(self, feed: DataFrame) -> DataFrame:
         terms, horizon = F.split("query_key", " "), self.intake.horizon
         watches = _of_kind(feed, "watch").withWatermark("arrived_at", f"{horizon} 1 hour")
-        watches = watches.select("batch", "arrived_at", "query_key", "anchor", *_marks(terms)).alias("watch")
+        watches = watches.select("batch", "arrived_at", "query_key", "anchor", *term_marks(terms, "asked"))
         upserts = _of_kind(feed, "upsert").withWatermark("arrived_at", horizon)
-        upserts = upserts.select("batch", "arrived_at", "id", "query_key", *_marks(terms))
+        upserts = upserts.select("batch", "arrived_at", "id", "query_key", *term_marks(terms, "held"))
         upserts = upserts.withColumn("term", F.explode(terms)).drop("query_key").alias("upsert")
         # A watch stands for an hour of requests, and another hour allows for a change of the session's clocks.
         opens, closes = F.col("watch.arrived_at"), F.col("watch.arrived_at") + F.lit(self.wait + timedelta(hours=2))
-        unmarked = (F.col(f"watch.{word}").bitwiseAND(F.bitwise_not(f"upsert.{word}")) for word in _MARKS)
-        could_answer = [F.col("upsert.arrived_at").between(opens, closes), *(bits == 0 for bits in unmarked)]
-        return watches.join(upserts, [F.col("anchor") == F.col("term"), *could_answer]).selectExpr(
+        could_answer = [
+            F.col("anchor") == F.col("term"),
+            F.col("upsert.arrived_at").between(opens, closes),
+            shared_marks("asked", "held") == shared_marks("asked", "asked"),
+        ]
+        return watches.alias("watch").join(upserts, could_answer).selectExpr(
             "watch.batch", "unix_micros(watch.arrived_at) AS hour", "query_key", "id", "upsert.batch AS upsert_batch"
         )
 

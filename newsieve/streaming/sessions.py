@@ -7,9 +7,9 @@ A robot that never pauses thus costs one row per half hour, not one task holding
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newsieve.functions.text import Analyzer
@@ -90,15 +90,33 @@ def _revised_sessions(stored: DataFrame, before: DataFrame, after: DataFrame) ->
         F.sum("requests").alias("requests"),
         F.sum("rewordings").alias("rewordings"),
     )
-    return Upsert(merged.drop("session"), pieces.where("NOT local").select("user_id", "session_end"))
+    replaced = pieces.where("NOT local").select("user_id", "session_start", "session_end")
+    return Upsert(*(rows.sortWithinPartitions("session_end") for rows in (merged.drop("session"), replaced)))
+
+
+def _touched_boxes(batch: DataFrame) -> list[Row]:
+    """Ranges of users and slots that cover a batch and the slots next to it, for skipping the rest of a table.
+
+    Slots share a box if they are about equally far from the batch's middle, so there are a few hundred at most and
+    a stray request has one of its own.
+    """
+    away = F.col("slot") - batch.agg(F.approx_percentile("slot", 0.5)).scalar()
+    boxes = batch.withColumn("box", F.floor(4 * F.asinh(away))).groupBy("box")
+    return boxes.agg(F.min("user_id"), F.max("user_id"), F.min("slot") - 1, F.max("slot") + 1).drop("box").collect()
+
+
+def _in_any(boxes: list[Row], within: Callable[[int, int], str]) -> str:
+    """SQL for belonging to the users of a box and lying ``within`` its first and last slot."""
+    tests = (f"user_id >= {low} AND user_id <= {high} AND {within(first, last)}" for low, high, first, last in boxes)
+    return " OR ".join(tests) or "false"
 
 
 class SearchSessions(TableStreamJob):
     """Keeps in ``sessions`` every user's sessions, open ones included, with their requests and rewordings.
 
     A pause of more than ``gap_minutes`` ends a session. A rewording is a request whose terms overlap but do not
-    equal those of the request before. A batch recomputes only the slots that it touches, and reads the stored tables
-    only as far back as its oldest request.
+    equal those of the request before. A batch recomputes only the slots that it touches, and reads only the
+    stored pages around those slots and their users, so a late request costs nothing for the days in between.
     """
 
     def __init__(
@@ -121,22 +139,26 @@ class SearchSessions(TableStreamJob):
         return known.select("user_id", slot.alias("slot"), "requested_at", "request_id", terms.alias("terms"))
 
     def revise(self, batch: DataFrame, store: TableStore) -> Mapping[str, Change]:
-        first_slot = F.lit(batch.agg(F.min("slot")).first()[0]).cast("long") - 1
+        boxes = _touched_boxes(batch)
 
         def stored_in(wanted: DataFrame, table: str, like: DataFrame) -> DataFrame:
-            # The plain bound lets the scan skip the files of earlier days.
-            return store.read_like(table, like).where(F.col("slot") >= first_slot).join(wanted, _SLOT, "left_semi")
+            nearby = _in_any(boxes, "slot >= {} AND slot <= {}".format)
+            return store.read_like(table, like, nearby).join(wanted, _SLOT, "left_semi")
+
+        def overlapping(first: int, last: int) -> str:
+            start, end = (f"timestamp_micros({slot * self.gap_micros})" for slot in (first, last + 1))
+            return f"session_end >= {start} AND session_start < {end}"
 
-        earlier = stored_in(batch.select(*_SLOT).distinct(), "requests", batch)
+        earlier = materialize(stored_in(batch.select(*_SLOT).distinct(), "requests", batch))
         slots = materialize(_summarise_slots(batch.unionByName(earlier)))
         # A request's neighbours in its session lie in its own slot or in one next to it.
         around = slots.select("user_id", F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1)).alias("slot"))
         before = materialize(stored_in(around, "slots", slots))
         after = _sessions(slots.unionByName(before.join(slots, _SLOT, "left_anti")), self.gap_micros)
-        since = F.timestamp_micros(first_slot * self.gap_micros)
-        recent = store.read_like("sessions", after).where(F.col("session_end") >= since)
+        stored = store.read_like("sessions", after, _in_any(boxes, overlapping)).join(slots, "user_id", "left_semi")
+        by_time = slots.sortWithinPartitions("slot", "user_id")
         return {
-            "requests": Append(batch),
-            "slots": Upsert(slots, slots.select(*_SLOT)),
-            "sessions": _revised_sessions(recent, _sessions(before, self.gap_micros), after),
+            "requests": Append(batch.sortWithinPartitions("slot", "user_id")),
+            "slots": Upsert(by_time, by_time.select(*_SLOT)),
+            "sessions": _revised_sessions(stored, _sessions(before, self.gap_micros), after),
         }

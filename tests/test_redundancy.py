@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from newsieve import Analyzer, Search, analyze_queries, schemas
 from newsieve.functions.distance import redundant, title_distance
+from newsieve.operators.bounded_hits import BoundedHits
 from tests.brute_force import text as plain
 from tests.brute_force.model import Collection, ranked, scored_text, walk
 from tests.support import article, assert_rows
@@ -23,6 +24,11 @@ def search_of(stored):
     return make
 
 
+@pytest.fixture
+def pruned(monkeypatch):
+    monkeypatch.setattr("newsieve.operators.search.looks_small", lambda _: False)
+
+
 def _full_orders(articles, queries):
     def terms(text):
         return [plain.stem(token) for token in plain.tokens(text) if len(token) > 1 or token.isdigit()]
@@ -58,7 +64,7 @@ def test_rules_of_the_walk(search_of, titles, kept):
     assert [row.title for row in results.orderBy("rank").collect()] == kept
 
 
-def test_families_of_near_copies_longer_than_a_page(search_of):
+def test_families_of_near_copies_longer_than_a_page(search_of, pruned):
     rng = random.Random(4)
     families = [_unlike_title(rng) for _ in range(3)]
     articles = [
@@ -71,7 +77,8 @@ def test_families_of_near_copies_longer_than_a_page(search_of):
     kept, dropped = walk(_full_orders(articles, ["tide"])[0], titles)
 
     assert len(dropped) == 3 * 1099
-    assert_rows(search.distinct_results().select("doc_id", "score"), [row[1:] for row in kept])
+    for results in (search.distinct_results(), search.distinct_hits()):
+        assert_rows(results.select("doc_id", "score"), [row[1:] for row in kept])
     assert_rows(search.dropped_results().select("place", "doc_id", "kept_doc_id"), dropped)
 
 
@@ -100,3 +107,22 @@ def test_documents_without_the_term_stand_above_negative_hits(search_of):
     assert [score for _, score in order].count(0) == 4 and order[-1][1] < 0
     expected = [(0, rank, doc_id, score, doc_id >= 4) for rank, (doc_id, score) in enumerate(order, 1)]
     assert_rows(search_of(articles, "tide").top_documents(), expected)
+
+
+def test_score_bounds_leave_few_hits_to_be_scored_and_titled(search_of, monkeypatch, pruned):
+    rng, scored, candidates = random.Random(8), [], BoundedHits.candidates
+    monkeypatch.setattr(BoundedHits, "candidates", lambda *given: scored.append(candidates(*given)) or scored[-1])
+
+    def body(no):
+        return " ".join([f"name{no % 200}", *rng.choices(["tide", "storm", "mud"], [4, 1, 60], k=rng.randint(5, 90))])
+
+    articles = [article(no, _unlike_title(rng), body(no)) for no in range(3000)]
+    articles += [article(3000 + no, "Tables", "tide " * 40 + "mud " * 130) for no in range(60)]
+    queries = ["tide", "mud", "tide storm storm", *(f"name{no} tide" for no in range(100))]
+    corpus = Collection({a["doc_id"]: plain.tokens(scored_text(a)) for a in articles})
+    rankings = [ranked(corpus.hits(query.split())) for query in queries]
+    titles = {a["doc_id"]: a["title"] for a in articles}
+
+    expected = [(no, *row[1:]) for no, order in enumerate(rankings) for row in walk(order, titles)[0]]
+    assert_rows(search_of(articles, *queries).distinct_hits().select("query_id", "doc_id", "score"), expected)
+    assert len(scored) > 1 and sum(rows.count() for rows in scored) < sum(map(len, rankings)) / 20

@@ -1,5 +1,6 @@
 """The streaming jobs end in the same state whatever the batches, the order of arrival and the failures."""
 
+import os
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -18,7 +19,7 @@ from newsieve.scale.scratch import materialize
 from newsieve.sources.article_json import line_summaries
 from newsieve.sources.store import TableStore
 from newsieve.streaming.articles import ArticleIngest, LatestArticles
-from newsieve.streaming.feeds import Replay, arriving_lines
+from newsieve.streaming.feeds import Replay, arriving_lines, arriving_rows
 from newsieve.streaming.job import LateRowsError
 from newsieve.streaming.requests import RequestAnswers, TermDemand
 from newsieve.streaming.sessions import SearchSessions
@@ -194,7 +195,10 @@ def test_rankings_are_refilled_when_the_reserve_is_used_up(spark, awkward, tmp_p
 
 @pytest.mark.parametrize("kind", [LatestArticles, QueryAlerts, TopResults, RequestAnswers, SearchSessions])
 def test_the_rows_that_a_batch_reads_do_not_grow_with_history(spark, awkward, tmp_path, monkeypatch, kind):
-    """A quiet day costs as much after a day with 3,000 new articles or requests as it did before."""
+    """A quiet day costs as much after a day with 3,000 new articles or requests as it did before.
+
+    Both quiet days also bring a request from the very first day.
+    """
     archive, rows_read, commit = Archive(spark, awkward.folder), [], kind._commit
     search = file_search(archive, carry=())
     job = {
@@ -219,7 +223,22 @@ def test_the_rows_that_a_batch_reads_do_not_grow_with_history(spark, awkward, tm
     (landing := tmp_path / "landing").mkdir()
     for day, events in enumerate([40, 40, 3000, 40]):
         times = enumerate((NEW_YEAR + timedelta(days=day + no / events / 2) for no in range(events)), 10_000 * day)
-        write_parquet(landing / f"{day}.parquet", [event(no, at) | {"arrived_at": at} for no, at in times], schema)
+        rows = [event(no, at) | {"arrived_at": at} for no, at in times]
+        if day in (1, 3):
+            rows[0]["requested_at"] = NEW_YEAR
+        write_parquet(landing / f"{day}.parquet", rows, schema)
         job.catch_up(spark.readStream.schema(schema).parquet(str(landing)), state_partitions=1)
     assert 40 <= rows_read[3] <= 1.2 * rows_read[1]
     assert any((tmp_path / "_progress" / "state").rglob("*.changelog"))
+
+
+def test_a_dropped_row_fails_a_catch_up_that_is_longer_than_spark_remembers(spark, tmp_path, configure):
+    configure("spark.sql.streaming.numRecentProgressUpdates", "3")
+    (landing := tmp_path / "landing").mkdir()
+    for no, hour in enumerate([5, 6, 0, *range(7, 13)]):
+        change = {"change_id": no, "arrived_at": NEW_YEAR + timedelta(hours=hour)}
+        write_parquet(landing / f"{no}.parquet", [change], SCHEMAS["article_changes"])
+        os.utime(landing / f"{no}.parquet", (no, no))
+    feed = arriving_rows(spark, landing, SCHEMAS["article_changes"], batch_files=1)
+    with pytest.raises(LateRowsError):
+        LatestArticles(spark, tmp_path / "job", "1 second").catch_up(feed, state_partitions=1)
