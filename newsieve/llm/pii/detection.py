@@ -9,7 +9,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from newsieve.functions.arrays import let
-from newsieve.llm.pii.names import GIVEN_NAMES, LONG_TITLES, SHORT_TITLES, STREET_WORDS
+from newsieve.llm.pii.names import (
+    GIVEN_NAMES,
+    LONG_TITLES,
+    PARTICLES,
+    PLACE_PREFIXES,
+    SENTENCE_OPENERS,
+    SHORT_TITLES,
+    STREET_WORDS,
+)
 
 
 def _any_of(listed: str) -> str:
@@ -84,8 +92,10 @@ NAME = "name"
 
 _TITLE = rf"(?:{_any_of(SHORT_TITLES)}\.?|{_any_of(LONG_TITLES)}) "
 _GIVEN = rf"{_any_of(' '.join(GIVEN_NAMES.values()))} (?:\p{{Lu}}\. )?"
-_FULL_NAME = rf"(?:{_GIVEN}){{0,3}}{_CAPITALISED}(?: {_CAPITALISED})?"
-_PERSON = rf"(?=[\p{{Lu}}г])(?<!\p{{L}})(?:(?:{_TITLE}){{1,3}}+|(?={_GIVEN}{_CAPITALISED}))({_FULL_NAME})"
+_FAMILY = rf"(?:{_any_of(PARTICLES)} ){{0,2}}(?!{_any_of(SENTENCE_OPENERS)}(?!\p{{L}})){_CAPITALISED}"
+_FULL_NAME = rf"(?:{_GIVEN}){{0,3}}{_FAMILY}(?: (?=\p{{Lu}}){_FAMILY})?"
+_UNTITLED = rf"(?={_GIVEN}{_FAMILY})(?<!{_any_of(PLACE_PREFIXES)}\.?[ -])"
+_PERSON = rf"(?=[\p{{Lu}}г])(?<!\p{{L}})(?:(?:{_TITLE}){{1,3}}+|{_UNTITLED})({_FULL_NAME})"
 _STRUCTURED = "|".join(
     f"{start}(?:{'|'.join(f'(?:{kind.lead})(?:{kind.value}){kind.end}' for kind in alike)})"
     for start, alike in groupby(KINDS, key=lambda kind: kind.start)
@@ -95,7 +105,7 @@ _STRUCTURED = "|".join(
 def name_words(text: Column) -> Column:
     """The distinct words of the names in a text that follow a form of address or begin with a known given name."""
     people = F.concat_ws(" ", F.regexp_extract_all(text, F.lit(_PERSON), 1))
-    return F.array_distinct(F.regexp_extract_all(people, F.lit(r"\p{L}{2,}"), 0))
+    return F.array_distinct(F.regexp_extract_all(people, F.lit(r"\p{Lu}\p{L}+"), 0))
 
 
 def mention_pattern(names: Column) -> Column:

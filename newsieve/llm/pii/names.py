@@ -19,6 +19,17 @@ GIVEN_NAMES = {
 SHORT_TITLES = "Dr Mlle Mme Mr Mrs Ms Prof Sr Sra Srta"
 LONG_TITLES = "Frau Herr Herrn Madame Miss Monsieur Señor Señora г-жа г-н"
 
+# Small words that stand inside family names.
+PARTICLES = "al bin da de del della den der di dos du ibn la le ten ter van von zu"
+
+# Words that make a place of the given name after them.
+PLACE_PREFIXES = "Fort Lake Mount Port Saint San Sankt Santa Santo São St"
+
+# Words that have a capital because they begin a sentence, in English, German, French and Spanish.
+SENTENCE_OPENERS = """After An And As At But By For From He Her His How If In Is It Its Of On Or Our She So That The
+    Their Then There These They This To Was We What When Where Which Who Why With You
+    Aber Das Der Die Ein Eine Er Es Ich Sie Und Wir Ce Elle Et Il Les Mais Un Une El Ella Las Los Pero Una"""
+
 # Endings of family names that show the bearer's gender.
 GENDERED_ENDINGS = "dóttir ová ska ski ев ева ин ина ов ова ская ский ης ος ου"
 
