@@ -24,14 +24,15 @@ _LOGIT_LIMIT = 30.0
 class Architecture:
     """A window has ``context`` inputs and scores its last ``stride`` tokens; the next one starts that many later.
 
-    Subword ids share ``embeddings`` vectors of ``width`` numbers, and fall into ``classes`` classes.
+    Each of the ``embeddings`` subword ids, which the tokenizer decides, has a vector of ``width`` numbers to itself and
+    falls into one of ``classes`` classes.
     """
 
     context: int = 16
     stride: int = 12
     width: int = 8
-    classes: int = 16
-    embeddings: int = 2048
+    classes: int = 32
+    embeddings: int = 0
 
     def __post_init__(self) -> None:
         if not 1 <= self.stride <= self.context or self.classes < 3:
@@ -141,7 +142,7 @@ class AttentionModel:
     def _forward(self, inputs: np.ndarray) -> tuple[np.ndarray, tuple]:
         """The odds of all classes, one column per target, and the activations that the gradient needs."""
         part, shape, mask = self.parts, self.shape, self._mask
-        rows = np.ascontiguousarray((inputs % shape.embeddings).T, np.intp)
+        rows = np.ascontiguousarray(inputs.T, np.intp)
         seen = part["embedding"].take(rows, axis=1)
         # The output layer reads each target's last input beside what attention gathers for it.
         state = np.empty((2 * shape.width, shape.stride * len(inputs)), seen.dtype)

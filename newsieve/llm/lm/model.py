@@ -28,15 +28,13 @@ def subwords(bpe: ByteBpe, words: pa.Array) -> Ragged:
     return Ragged(bpe.merges.ids[symbols.values], symbols.offsets)
 
 
-def _frequency_classes(counts: np.ndarray, begins_word: np.ndarray, classes: int) -> np.ndarray:
-    """A class for the end, which is the last id; the others are bands of frequency, apart for beginnings of words."""
-    bands, labels = (classes - 1) // 2, np.full(len(counts), -1)
-    for side in (False, True):
-        members = np.flatnonzero(begins_word == side)
-        members = members[np.argsort(-counts[members], kind="stable")]
-        mass_before = np.cumsum(counts[members]) - counts[members]
-        own_bands = bands if side else classes - 1 - bands
-        labels[members] = 2 * (own_bands * mass_before // counts[members].sum()) + side
+def _spelling_classes(counts: np.ndarray, spellings: Ragged, classes: int) -> np.ndarray:
+    """A class for the end, which is the last id; the others are equally frequent stretches of the alphabet.
+
+    Context says more about how the next subword begins than about how common it is.
+    """
+    order, labels = pc.sort_indices(spellings.to_binary()).to_numpy(), np.full(len(counts), -1)
+    labels[order] = (classes - 1) * (np.cumsum(counts[order]) - counts[order]) // counts[order].sum()
     return np.unique(labels, return_inverse=True)[1]
 
 
@@ -53,22 +51,33 @@ class LanguageModel:
     @staticmethod
     def untrained(bpe: ByteBpe, id_counts: np.ndarray, shape: Architecture) -> LanguageModel:
         """From the training count of every id, the end last. Half a count is added, so that nothing is impossible."""
-        counts, spelt = id_counts + 0.5, bpe.spellings
-        classes = _frequency_classes(counts, spelt.values[spelt.starts] == ord(" "), shape.classes)
+        counts = id_counts + 0.5
+        classes = _spelling_classes(counts, bpe.spellings, shape.classes)
         class_counts = np.bincount(classes, counts)
-        network = AttentionModel.initial(replace(shape, classes=len(class_counts)), class_counts / counts.sum())
+        fitted = replace(shape, classes=len(class_counts), embeddings=len(counts))
+        network = AttentionModel.initial(fitted, class_counts / counts.sum())
         return LanguageModel(bpe, classes, np.log(counts / class_counts[classes]), network.shape, network.weights)
 
     def windows(self, words: pa.Array, texts: Ragged) -> Windows:
         ids = subwords(self.bpe, words).take(texts.values).joined(texts.offsets)
         return Windows.over(ids, len(self.classes) - 1, self.shape)
 
-    def learn(self, windows: Windows, optimiser: Adam) -> None:
-        """Go once through all windows, in random order, changing the weights in place."""
-        network, order = AttentionModel(self.shape, self.weights), np.random.default_rng(0).permutation(len(windows))
+    def learn(self, windows: Windows, rate: float) -> tuple[np.ndarray, np.ndarray]:
+        """The places of the weights that the windows bear on, and their values after one pass in random order.
+
+        The steps are taken in a smaller network that has the vectors of just the ids that occur.
+        """
+        occurs = np.bincount(windows.stream, minlength=self.shape.embeddings) > 0
+        shared = np.ones(len(self.weights) - self.shape.width * len(occurs), bool)
+        places = np.flatnonzero(np.append(np.tile(occurs, self.shape.width), shared))
+        network = AttentionModel(replace(self.shape, embeddings=np.count_nonzero(occurs)), self.weights[places])
+        renumbered, classes = replace(windows, stream=(np.cumsum(occurs) - 1)[windows.stream]), self.classes[occurs]
+
+        optimiser, order = Adam(network.weights, rate), np.random.default_rng(0).permutation(len(windows))
         size = min(_BATCH_WINDOWS, len(windows) // _LEAST_STEPS + 8)
-        for inputs, targets, counted in windows.batches(order, size):
-            optimiser.step(network.gradient(inputs, self.classes.take(targets), counted))
+        for inputs, targets, counted in renumbered.batches(order, size):
+            optimiser.step(network.gradient(inputs, classes.take(targets), counted))
+        return places, network.weights
 
     def log10_probabilities(self, windows: Windows) -> np.ndarray:
         """For each text, the probability of its subwords and its end."""

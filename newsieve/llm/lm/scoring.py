@@ -1,8 +1,9 @@
 """Training the model on a corpus and scoring all of its texts, next to a word-unigram baseline.
 
 Every training token is counted, and every one is learned from once. Training is iterative parameter mixing (McDonald
-et al. 2010): in each phase every task improves its own copy of the weights on its own texts, and the copies are
-averaged. Only the weights and one count per subword id are ever collected.
+et al. 2010): in each phase every shard of texts improves its own copy of the weights, and the copies are averaged.
+Shards are dealt by a hash and sorted, and copies are added in fixed point, so neither the files nor the cluster show
+in a score. Only the weights and one count per subword id are ever collected.
 """
 
 from __future__ import annotations
@@ -17,19 +18,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsieve.llm.blocks import KeyCounts, TextBlocks, bucket_totals, counts_elsewhere
-from newsieve.llm.columns import kernel_portions, share, valid_text, with_kernel
-from newsieve.llm.lm.attention import Adam, Architecture
+from newsieve.llm.columns import share, valid_text, with_kernel
+from newsieve.llm.lm.attention import Architecture
 from newsieve.llm.lm.model import LanguageModel, lower_words, subwords
 from newsieve.llm.ragged import Ragged
 from newsieve.llm.tokens.byte_bpe import ByteBpe, read_tokenizer
 from newsieve.scale.scratch import materialize
-from newsieve.scale.sizing import spread
 from newsieve.sources.files import Location
 
 # Stands for the end of a text among the words, none of which holds white space.
 _END = "\n"
 # Each phase's sixteenths of the training texts, and its learning rate. Short first phases keep the copies alike.
 _PHASES = ((range(0, 1), 0.02), (range(1, 4), 0.01), (range(4, 16), 0.005))
+_SHARD_BYTES = 6 * 2**20
+_FIXED_POINT = 2**20
 
 
 def _word_counts(block: pa.Table) -> tuple[pa.Array, Ragged, np.ndarray]:
@@ -58,8 +60,8 @@ class TrainedCorpus:
 
     Tokens are the words of a text, with A to Z in lower case, and then one end. A null or empty text has just the end,
     and long texts are read whole. A repeated row counts, and is scored, as often as it occurs. A row for which
-    ``held_out`` is null is learned from. With nothing to learn from, all subwords are about equally likely. Other
-    columns are ignored.
+    ``held_out`` is null is learned from. With nothing to learn from, all subwords are about equally likely. An empty
+    table has no scores. Other columns are ignored.
     """
 
     def __init__(self, docs: DataFrame, held_out: Column, tokenizer: Location, shape: Architecture = Architecture()):
@@ -73,7 +75,7 @@ class TrainedCorpus:
         self.train_tokens, self.train_vocabulary, id_counts = self._totals(bpe)
         self.model = LanguageModel.untrained(bpe, id_counts, shape)
         for sixteenths, rate in _PHASES:
-            self.model = self._trained_on(F.pmod(F.xxhash64("doc_id"), F.lit(16)).isin(*sixteenths), rate)
+            self.model = self._trained_on(sixteenths, rate)
 
     def _totals(self, bpe: ByteBpe) -> tuple[int, int, np.ndarray]:
         """The training tokens, how many of them differ, and the count of every subword id."""
@@ -91,20 +93,23 @@ class TrainedCorpus:
         tokens, different = buckets.agg(F.sum("tokens"), F.sum("different")).first()
         return tokens or 0, different or 0, _summed(buckets, "ids", size)
 
-    def _trained_on(self, chosen: Column, rate: float) -> LanguageModel:
+    def _trained_on(self, sixteenths: range, rate: float) -> LanguageModel:
+        """The model after one phase. A subword's vector is averaged over the shards that hold the subword."""
         fetch_model = share(self._texts.sparkSession, self.model)
 
-        def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            model, seen = fetch_model(), 0
-            optimiser = Adam(model.weights, rate)
-            for texts in (batch["text"][part] for batch in batches for part in kernel_portions(batch["text"])):
-                model.learn(windows := model.windows(*lower_words(texts)), optimiser)
-                seen += len(windows)
-            yield pa.record_batch({"vote": [np.append(model.weights, 1).astype(np.float64) * seen]})
+        def learn(shard: pa.Table) -> pa.Table:
+            model, texts = fetch_model(), shard.sort_by("text")["text"].combine_chunks()
+            places, weights = model.learn(model.windows(*lower_words(texts)), rate)
+            return pa.table({"place": places, "vote": np.rint(weights * _FIXED_POINT).astype(np.int64)})
 
-        texts = spread(self._texts.where(chosen & ~F.col("held_out")).select("text"))
-        votes = _summed(texts.mapInArrow(learn, "vote array<double>"), "vote", len(self.model.weights) + 1)
-        return replace(self.model, weights=(votes[:-1] / votes[-1]).astype(np.float32)) if votes[-1] else self.model
+        draw, shards = F.xxhash64("doc_id", "text"), self._blocks.size * len(sixteenths) // 16 // _SHARD_BYTES + 1
+        chosen = self._texts.where(F.pmod(draw, F.lit(16)).isin(*sixteenths) & ~F.col("held_out"))
+        dealt = chosen.select(F.pmod(F.shiftright(draw, 4), F.lit(shards)).alias("shard"), "text").groupBy("shard")
+        votes = dealt.applyInArrow(learn, "place long, vote long").groupBy("place")
+        means = materialize(votes.agg((F.sum("vote") / F.count("*") / _FIXED_POINT).alias("mean"))).toArrow()
+        weights = self.model.weights.copy()
+        weights[means["place"].to_numpy()] = means["mean"].to_numpy()
+        return replace(self.model, weights=weights)
 
     def scores(self) -> DataFrame:
         """``(doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score)`` for every row.
@@ -140,7 +145,11 @@ class TrainedCorpus:
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add the log10 probability of ``text`` as ``score``, under a model trained on any corpus, without a shuffle."""
+    """Add the log10 probability of ``text`` as ``score``, under a model trained on any corpus, without a shuffle.
+
+    A null or empty text has just an end, and a long one is read whole. Every row is scored, repeated or not, and an
+    empty table stays empty. The new column replaces one of the same name.
+    """
 
     def score(own_model: LanguageModel, texts: pa.Array) -> dict[str, np.ndarray]:
         return {"score": own_model.log10_probabilities(own_model.windows(*lower_words(texts)))}

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from newsieve.llm import reports
 from newsieve.llm.lm.attention import Architecture, AttentionModel, Windows, softmax_numerators
-from newsieve.llm.lm.model import lower_words
+from newsieve.llm.lm.model import LanguageModel, lower_words
 from newsieve.llm.lm.scoring import TrainedCorpus, score_texts
 from newsieve.llm.ragged import Ragged
 from newsieve.llm.settings import BYTE_TOKENIZER, tokenizer_file
@@ -40,7 +40,7 @@ def baseline(rows, is_held_out):
 
 def test_gradients_equal_finite_differences(network):
     draw = np.random.default_rng(2)
-    inputs, classes, counted = draw.integers(20, size=(6, 5)), draw.integers(3, size=(6, 3)), draw.random((6, 3)) < 0.8
+    inputs, classes, counted = draw.integers(7, size=(6, 5)), draw.integers(3, size=(6, 3)), draw.random((6, 3)) < 0.8
 
     def loss(change):
         return -AttentionModel(TINY, network.weights + change).log_probabilities(inputs, classes)[counted].sum()
@@ -71,6 +71,35 @@ def test_overlapping_windows_score_each_token_once():
     assert inputs[-2:].tolist() == [[4, 5, 6, 7, 8], [7, 8, 9, 10, 11]]
 
 
+def test_scores_equal_attention_computed_token_by_token(network):
+    part, classes, end = network.parts, np.array([0, 1, 0, 1, 1, 0, 2]), 6
+    within = np.log(1 / np.bincount(classes)[classes])
+
+    def log10_probability(text):
+        total, padded = 0.0, [end] * TINY.context + text
+        for at, token in enumerate([*text, end]):
+            visible = TINY.context - TINY.stride + 1 + at % TINY.stride
+            nearest_first = part["embedding"][:, padded[: TINY.context + at][::-1][:visible]]
+            last = nearest_first[:, 0]
+            attention = np.exp(part["query"] @ last @ nearest_first + part["distance_bias"][:visible])
+            state = np.append(last, nearest_first @ attention / attention.sum())
+            odds = np.exp(part["output"] @ state + part["class_bias"])
+            total += math.log(odds[classes[token]] / odds.sum()) + within[token]
+        return total / math.log(10)
+
+    texts = [np.random.default_rng(length).integers(end, size=length).tolist() for length in (0, 1, 3, 20)]
+    model = LanguageModel(None, classes, within, TINY, network.weights)
+    scores = model.log10_probabilities(Windows.over(Ragged.of_lists(pa.array(texts)), end, TINY))
+    assert scores == pytest.approx(list(map(log10_probability, texts)))
+
+
+def test_scores_do_not_depend_on_the_layout(documents, sample_texts, monkeypatch):
+    monkeypatch.setattr("newsieve.llm.lm.scoring._SHARD_BYTES", 60_000)
+    layouts = documents(sample_texts), documents(sample_texts[::-1]).repartition(32)
+    one, many = (TrainedCorpus(docs, F.col("doc_id") % 5 == 0, FILE).model for docs in layouts)
+    assert np.array_equal(one.weights, many.weights) and one.shape.embeddings == len(one.classes)
+
+
 def test_the_report_on_the_given_corpus(spark, data_dir, sample_texts, monkeypatch):
     monkeypatch.setattr("newsieve.llm.blocks.BLOCK_BYTES", 30_000)
     expected = baseline(sample_texts, lambda doc_id: zlib.crc32(str(doc_id).encode()) % 5 == 1)
