@@ -30,7 +30,8 @@ def cut_into_pieces(docs: DataFrame, tokenizer: Location, capacity: int, end_id:
     """``(doc_id, piece, start, length, ids)``: each text's ids and ``end_id``, cut only if they exceed ``capacity``.
 
     ``ids`` holds unsigned 32-bit little-endian numbers. A null or empty text is one piece with just the end. Every row
-    gives its own pieces, also if it is repeated or its ``doc_id`` is null. Other columns are left out.
+    gives its own pieces, also if it is repeated or its ``doc_id`` is null. Other columns are left out. An empty table
+    gives no rows.
     """
 
     def cut(encoder, texts: pa.Array) -> dict[str, pa.Array]:
@@ -59,7 +60,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, group_size: int = 16_384, step
 
     Every row is placed once, repeated or not, and each sequence is gapless from 0. A group's search stops after
     ``steps_per_piece`` steps per piece with the best packing so far. Equal lengths are taken in order of ``doc_id``.
-    Other lengths raise. New columns replace those of the same names.
+    Other lengths raise. New columns replace those of the same names. An empty table gives no rows.
     """
     row = spare_name()
     stored = materialize(pieces.drop("sequence_id", "offset").withColumn(row, F.monotonically_increasing_id()))

@@ -159,9 +159,10 @@ def _assessment(docs: DataFrame, rules: Sequence[Rule]) -> Column:
 def assess_quality(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """Add every measure of ``text``, and ``base_failed``, ``kept`` and the names of the ``failed_rules``.
 
-    Words are runs of anything but ASCII white space, and lines count if they hold a word. A null or empty text has
-    no words and fails. Texts of any length are read whole, and each row is judged alone, repeated or not. Rules for
-    certain languages are waived where ``lang`` is null or missing. New columns replace those of the same names.
+    Words are runs of anything but ASCII white space, and lines count if they hold a word. A null or empty text has no
+    words and fails. Texts of any length are read whole, and each row is judged alone, repeated or not. Rules for
+    certain languages are waived where ``lang`` is null or missing. New columns replace those of the same names. An
+    empty table gives no rows.
     """
     return with_fields(spread(docs), _assessment(docs, rules))
 

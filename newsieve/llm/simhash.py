@@ -132,9 +132,10 @@ def _labelled(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFra
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """``(doc_id, fingerprint, component_id, component_size)`` for every row of ``(doc_id, text)``.
 
-    Fingerprints link at ``max_distance`` differing bits or fewer, and ``component_id`` is the smallest ``doc_id``
-    that a chain of links reaches. Null and empty texts have fingerprint 0, which links like any other, and long texts
-    are read whole. Repeated rows all stay. A null ``doc_id`` links but names no group. Other columns are ignored.
+    Fingerprints link at ``max_distance`` differing bits or fewer, and ``component_id`` is the smallest ``doc_id`` that
+    a chain of links reaches. Null and empty texts have fingerprint 0, which links like any other, and long texts are
+    read whole. Repeated rows all stay. A null ``doc_id`` links but names no group. Other columns are ignored. An empty
+    table gives no rows.
     """
 
     def compute() -> DataFrame:

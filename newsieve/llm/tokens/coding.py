@@ -15,9 +15,9 @@ from newsieve.sources.files import Location
 def encode_texts(docs: DataFrame, tokenizer: Location, round_trip: bool = False) -> DataFrame:
     """Add the ``ids`` of ``text`` under a byte-level BPE file and, with ``round_trip``, their text as ``decoded``.
 
-    No special token is added, but their strings in a text are read as such. Null and empty texts have no ids, and
-    long ones are encoded whole. Each row is encoded alone, repeated or not. New columns replace those of the same
-    names.
+    No special token is added, but their strings in a text are read as such. Null and empty texts have no ids, and long
+    ones are encoded whole. Each row is encoded alone, repeated or not. New columns replace those of the same names. An
+    empty table gives no rows.
     """
 
     def encode(bpe: ByteBpe, texts: pa.Array) -> dict[str, pa.Array]:

@@ -24,8 +24,8 @@ def with_prefix_counts(docs: DataFrame, tokenizer: Location) -> DataFrame:
     """Add ``prefix_counts``: its n-th element is the number of tokens of the first n characters of ``text``.
 
     Each is what a byte-level BPE file gives that prefix alone, with no special token added. Null and empty texts have
-    an empty list, and long ones are counted whole. Each row is counted alone, repeated or not. The new column
-    replaces one of the same name.
+    an empty list, and long ones are counted whole. Each row is counted alone, repeated or not. The new column replaces
+    one of the same name. An empty table gives no rows.
     """
 
     def tabulate(counter: PrefixCounter, texts: pa.Array) -> dict[str, pa.Array]:

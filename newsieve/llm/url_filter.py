@@ -87,7 +87,7 @@ def judge_urls(pages: DataFrame, rules: Iterable[UrlRule], default: str = ALLOW)
     The host runs from the first ``://`` to a slash, ``?``, ``#`` or the end, with A to Z in lower case; a port or a
     user name is part of it. The path runs from there to ``?``, ``#`` or the end. Both are empty, and no rule fits, if
     the URL is null or lacks ``://``. Each row is judged alone, however long or often repeated. New columns replace
-    those of the same names.
+    those of the same names. An empty table gives no rows.
     """
     if default not in (ALLOW, BLOCK):
         raise ValueError(f"the default must be {ALLOW} or {BLOCK}")

@@ -1,5 +1,6 @@
 """Quality rules and URL lists on hand-made cases and against labels."""
 
+from collections import Counter
 from itertools import product
 
 import pytest
@@ -10,7 +11,7 @@ from newsieve.llm import reports
 from newsieve.llm.__main__ import main
 from newsieve.llm.quality import Rule, assess_quality, keep_good_documents
 from newsieve.llm.url_filter import ALLOW, BLOCK, RuleTrie, UrlRule, judge_urls
-from tests.llm.corpora import prose
+from tests.llm.corpora import odd_rows, prose
 from tests.support import assert_rows
 
 WORDS = prose(0, 100).split()
@@ -99,3 +100,28 @@ def test_bad_rules_and_too_many_are_refused(monkeypatch):
     monkeypatch.setattr("newsieve.llm.url_filter.MAX_RULES", 3)
     with pytest.raises(ValueError, match="too large"):
         RuleTrie(reports.URL_RULES)
+
+
+def test_the_base_counts_equal_plain_counting(documents, sample_texts):
+    def counts(doc_id, text):
+        words, lines = text.encode().split(), [line for line in text.encode().split(b"\n") if line.split()]
+        windows = [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
+        found = Counter(windows)
+        repeated = {at + step for at, window in enumerate(windows) if found[window] > 1 for step in range(5)}
+        measures = len(b"".join(words).decode()), sum(map(text.count, "#*$%&|<>")), len(lines) - len(set(lines))
+        return doc_id, len(words), *measures, len(repeated), len(words) < 10 or 5 * len(repeated) > len(words)
+
+    rows = [*sample_texts, *odd_rows(), *enumerate(SPOILT.values())]
+    base = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
+    assessed = assess_quality(documents(rows)).select("doc_id", *base)
+    assert_rows(assessed, [counts(doc_id, text or "") for doc_id, text in rows])
+
+
+def test_hosts_and_paths_equal_plain_splitting(stored):
+    def parts(url):
+        host, slash, path = url.partition("://")[2].split("?")[0].split("#")[0].partition("/")
+        return url, host.encode().lower().decode(), slash + path
+
+    urls = ["".join(pieces) for pieces in product(["://", "/", "?", "#", "É.Net", "\n", ""], repeat=4)]
+    judged = judge_urls(stored([(url,) for url in urls], "url string"), reports.URL_RULES)
+    assert_rows(judged.select("url", "host", "path"), map(parts, urls))
