@@ -8,6 +8,7 @@ from newsieve.functions.text import Analyzer
 from newsieve.jobs.index import StoredIndex, search_index
 from newsieve.jobs.resumable import ResumableSearch
 from newsieve.jobs.search import run_search
+from newsieve.jobs.trigram_index import TrigramIndex
 from newsieve.operators.corpus import Corpus
 from newsieve.operators.profiles import OBSERVED, STANDARD
 from newsieve.operators.queries import analyze_queries
@@ -30,6 +31,7 @@ __all__ = [
     "Search",
     "StoredIndex",
     "TableStore",
+    "TrigramIndex",
     "analyze_queries",
     "build_session",
     "run_search",
