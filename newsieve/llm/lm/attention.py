@@ -64,7 +64,8 @@ class Windows:
         counts, lead = ids.lengths // shape.stride + 1, shape.context - shape.stride + 1
         slots = offsets_of(lead + counts * shape.stride)
         stream = np.full(slots[-1], boundary, np.int32)
-        stream[ranges(slots[:-1] + lead, ids.lengths)] = ids.values
+        stretches = np.column_stack([np.full_like(counts, lead), ids.lengths, counts * shape.stride - ids.lengths])
+        stream[np.repeat(np.tile([False, True, False], len(ids)), stretches.ravel())] = ids.values
         passed = shape.stride * ranges(np.zeros_like(counts), counts)
         starts = Ragged(np.repeat(slots[:-1], counts) + passed, offsets_of(counts))
         return Windows(stream, starts, np.repeat(ids.lengths + 1, counts) - passed, shape)

@@ -9,10 +9,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from newsieve.llm.lm.attention import Adam, Architecture, AttentionModel, Windows
-from newsieve.llm.ragged import Ragged, split_words
+from newsieve.llm.ragged import Ragged, offsets_of, ranges, split_words
 from newsieve.llm.tokens.byte_bpe import ByteBpe
 
-_BATCH_WINDOWS = 768
+# The odds of this many windows fit in a core's cache.
+_BATCH_WINDOWS = 384
+# Fresh memory is slow to touch, so words are spelt out in parts whose working arrays can be used again.
+_WORDS_AT_ONCE = 2**14
 # Little text is learned from in smaller batches, so that it still makes this many steps.
 _LEAST_STEPS = 128
 
@@ -59,7 +62,10 @@ class LanguageModel:
         return LanguageModel(bpe, classes, np.log(counts / class_counts[classes]), network.shape, network.weights)
 
     def windows(self, words: pa.Array, texts: Ragged) -> Windows:
-        ids = subwords(self.bpe, words).take(texts.values).joined(texts.offsets)
+        spelt = subwords(self.bpe, words)
+        lengths, parts = spelt.lengths, np.array_split(texts.values, len(texts.values) // _WORDS_AT_ONCE + 1)
+        values = np.concatenate([spelt.values[ranges(spelt.offsets[part], lengths[part])] for part in parts])
+        ids = Ragged(values, offsets_of(lengths[texts.values])[texts.offsets])
         return Windows.over(ids, len(self.classes) - 1, self.shape)
 
     def learn(self, windows: Windows, rate: float) -> tuple[np.ndarray, np.ndarray]:
@@ -67,11 +73,13 @@ class LanguageModel:
 
         The steps are taken in a smaller network that has the vectors of just the ids that occur.
         """
-        occurs = np.bincount(windows.stream, minlength=self.shape.embeddings) > 0
+        occurs = np.zeros(self.shape.embeddings, bool)
+        occurs[windows.stream] = True
         shared = np.ones(len(self.weights) - self.shape.width * len(occurs), bool)
         places = np.flatnonzero(np.append(np.tile(occurs, self.shape.width), shared))
         network = AttentionModel(replace(self.shape, embeddings=np.count_nonzero(occurs)), self.weights[places])
-        renumbered, classes = replace(windows, stream=(np.cumsum(occurs) - 1)[windows.stream]), self.classes[occurs]
+        numbers = np.cumsum(occurs, dtype=np.int32) - 1
+        renumbered, classes = replace(windows, stream=numbers[windows.stream]), self.classes[occurs]
 
         optimiser, order = Adam(network.weights, rate), np.random.default_rng(0).permutation(len(windows))
         size = min(_BATCH_WINDOWS, len(windows) // _LEAST_STEPS + 8)

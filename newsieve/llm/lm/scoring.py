@@ -8,7 +8,6 @@ in a score. Only the weights and one count per subword id are ever collected.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import replace
 
 import numpy as np
