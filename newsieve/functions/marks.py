@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 _WORDS = 4
 
 
-def marks_named(name: str) -> list[str]:
+def marks_named(name: str, words: int = _WORDS) -> list[str]:
     """The columns that :func:`term_marks` makes for a name."""
-    return [f"{name}_{word}" for word in range(_WORDS)]
+    return [f"{name}_{word}" for word in range(words)]
 
 
-def term_marks(terms: Column | str, name: str) -> list[Column]:
+def term_marks(terms: Column | str, name: str, words: int = _WORDS) -> list[Column]:
     """The words for an array of terms. Terms that two sets share set bits that both have, but so may others."""
-    bits = F.transform(terms, lambda term: F.pmod(F.hash(term), F.lit(64 * _WORDS)))
+    bits = F.transform(terms, lambda term: F.pmod(F.hash(term), F.lit(64 * words)))
 
     def word(no: int) -> Column:
         def mark(so_far: Column, bit: Column) -> Column:
@@ -23,7 +23,7 @@ def term_marks(terms: Column | str, name: str) -> list[Column]:
 
         return F.aggregate(bits, F.lit(0).cast("long"), mark)
 
-    return [word(no).alias(column) for no, column in enumerate(marks_named(name))]
+    return [word(no).alias(column) for no, column in enumerate(marks_named(name, words))]
 
 
 def shared_marks(name: str, other: str) -> Column:

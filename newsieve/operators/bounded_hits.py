@@ -1,10 +1,11 @@
 """The start of very many rankings, exactly, without reading the long posting lists that the queries share.
 
-Postings are banded by their DPH, and a term's ladder tells how many lie in each band or above. A query's floor is what
-its best term alone gives to some number of documents, the depth. However the floor is divided among the terms, a
-document that reaches it exceeds its part for at least one (Turtle and Flood's MaxScore, 1995). The commonest terms are
-given their parts first, so only their top bands are joined. A posting that cannot reach the floor alone counts only if
-its document's marks show a second term of the query. What is left is scored exactly, from the document's own row.
+Postings are banded by their DPH, and a term's ladder tells how many lie in each band or above. From the ladders a query
+gets a floor that some number of its hits, the depth, should reach; a wrong guess only gives a shorter start. However
+the floor is divided among the terms, a document that reaches it exceeds its part for at least one (Turtle and Flood's
+MaxScore, 1995). The commonest terms are given their parts first, so only their top bands are joined. A posting that
+cannot reach the floor alone counts only if its document's marks show a second term of the query. What is left is
+scored exactly, from the document's own row.
 """
 
 from __future__ import annotations
@@ -29,7 +30,8 @@ from newsieve.scale.sizing import fits_broadcast
 _BANDS_PER_UNIT = 16 / math.log(2)
 # Keeps rounding from pruning a document that stands exactly at the floor.
 _MARGIN = 1e-6
-_STATISTICS = ["corpus_frequency", "corpus_documents", "average_length"]
+_JOINT_TERMS = 4
+_STATISTICS = ["documents", "corpus_frequency", "corpus_documents", "average_length"]
 
 
 def _band(impact: Column) -> Column:
@@ -41,20 +43,37 @@ def _lower_edge(band: Column) -> Column:
     return F.expm1(band / _BANDS_PER_UNIT)
 
 
-@built_once
-def _cuts() -> Column:
-    """For each term of ``asked``, the most that it is sure to add to ``depth`` documents, but at least 0."""
+def _cut(term: Column, ladder: Column, documents: Column) -> Column:
+    """The most that a term is sure to add to so many documents, but at least 0."""
+    rung = F.get(F.filter(ladder, lambda rung: rung["reach"] >= documents), 0)
+    return term["weight"] * F.greatest(_lower_edge(rung["band"]), F.lit(0.0))
+
 
-    def cut(term: Column, ladder: Column) -> Column:
-        rung = F.get(F.filter(ladder, lambda rung: rung["reach"] >= F.col("depth")), 0)
-        return term["weight"] * F.greatest(_lower_edge(rung["band"]), F.lit(0.0))
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
 
-    return F.zip_with("asked", "ladders", cut)
+
+@built_once
+def _cuts() -> Column:
+    return F.zip_with("asked", "ladders", lambda term, ladder: _cut(term, ladder, F.col("depth")))
 
 
 @built_once
 def _floor() -> Column:
-    return let(F.array_max(_cuts()), lambda highest: F.when(highest > _MARGIN, highest))
+    """The best of each term's cut, and of the cuts at which the commonest few would by chance share ``depth`` hits."""
+
+    def jointly(count: Column) -> Column:
+        terms, ladders = F.slice("asked", 1, count), F.slice("ladders", 1, count)
+        rarity = _total(F.transform(terms, lambda term: F.log(term["corpus_documents"] / term["documents"])))
+        share = F.exp((F.log(F.col("depth") / terms[0]["corpus_documents"]) + rarity) / count)
+
+        def cuts(top: Column) -> Column:
+            return F.zip_with(terms, ladders, lambda term, ladder: _cut(term, ladder, top * term["documents"]))
+
+        return _total(let(share, cuts))
+
+    estimates = F.transform(F.sequence(F.lit(1), F.least(F.size("asked"), F.lit(_JOINT_TERMS))), jointly)
+    return let(F.array_max(F.concat(_cuts(), estimates)), lambda highest: F.when(highest > _MARGIN, highest))
 
 
 @built_once
@@ -62,7 +81,7 @@ def _wanted_bands() -> Column:
     """The (term, band) pairs in which a posting can exceed its term's part of the ``floor``; all if there is none."""
 
     def wanted(cuts: Column, term: Column, no: Column) -> Column:
-        borne = F.aggregate(F.slice(cuts, 1, no), F.lit(_MARGIN), lambda so_far, cut: so_far + cut)
+        borne = _total(F.slice(cuts, 1, no)) + _MARGIN
 
         def can_exceed(band: Column, part: Column) -> Column:
             return F.col("floor").isNull() | (term["weight"] * _lower_edge(band + 1) > part)
@@ -112,7 +131,7 @@ class BoundedHits:
         return cls(documents, banded, materialize(plans))
 
     @staticmethod
-    def at_depth(queries: DataFrame, depth: int) -> DataFrame:
+    def at_depth(queries: DataFrame, depth: float) -> DataFrame:
         """Give some of the ``queries`` the ``floor`` for about ``depth`` hits or more. Null stands for all hits."""
         return queries.withColumn("depth", F.lit(depth)).withColumn("floor", _floor())
 

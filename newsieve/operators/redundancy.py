@@ -117,7 +117,7 @@ class RedundancyFilter:
         walks = hits.queries.withColumns({"threshold_pct": F.lit(threshold_pct), "kept": F.array().cast(_KEPT_TYPE)})
         ended, page_size, unfinished = [], 3 * self.limit, F.col("running")
         for passes in count():
-            walks = hits.at_depth(walks, min(2 * self.limit * _DEEPER_PER_PASS**passes, 2**62))
+            walks = hits.at_depth(walks, 2.0 * self.limit * _DEEPER_PER_PASS ** min(passes, 16))
             rows = hits.above_floor(walks)
             if passes == 0:
                 pages = self._first_pages(rows, page_size, walks=0)

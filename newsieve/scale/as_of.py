@@ -100,7 +100,8 @@ def as_of_join(
 
     events = asking.unionByName(timeline, allowMissingColumns=True)
     ranged = time_ranges(events)
-    placed = ranged(events).unionByName(_inherited(ranged(timeline)), allowMissingColumns=True)
+    inherited = _inherited(ranged(events.where(F.col("_row").isNull())))
+    placed = ranged(events).unionByName(inherited, allowMissingColumns=True)
     so_far = Window.partitionBy("_key", "_range").orderBy(*_PLACE).rowsBetween(Window.unboundedPreceding, 0)
     found = placed.withColumn("_version", F.last("_version", ignorenulls=True).over(so_far)).where("_turn <> 0")
     if tolerance is not None:

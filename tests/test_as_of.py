@@ -40,7 +40,7 @@ def test_every_row_gets_the_version_in_force(stored, short_ranges, forward, stri
         gap, less, since = min((entry for entry in gaps if entry[0] >= strict), default=(None,) * 3)
         return (None, None) if gap is None or gap > (tolerance or gap) else (since, -less)
 
-    left = stored(rows, "key string, part int, at long, no long")
+    left = stored(rows, "key string, part long, at long, no long")
     right = stored(versions, "key string, part int, since long, version long")
     options = {"forward": forward, "strict": strict, "tolerance": tolerance}
     joined = as_of_join(left, right, ["key", "part"], "at", "since", highest="version", salt_by="no", **options)

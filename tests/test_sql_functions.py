@@ -2,8 +2,6 @@
 
 import re
 
-import pytest
-
 from newsieve import Analyzer, Archive
 from newsieve.cli import main
 from newsieve.sql import register_functions, run_script
