@@ -71,11 +71,11 @@ def test_cutting_shared_wording_leaves_no_personal_data_and_no_scraps(spark, tmp
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES, ids=dict(corpus_pipeline.STAGES))
-def test_each_stage_alone_on_odd_rows_and_on_none(documents, name, stage):
+def test_each_stage_alone_on_odd_rows_and_on_none(spark, documents, name, stage):
     clashing = ("spans", "kept", "fingerprint", "plan", "ids")
-    assert stage(None, documents([], *clashing), "").collect() == []
+    assert stage(spark, documents([], *clashing), "").collect() == []
     docs = documents(odd_rows(), *clashing)
-    result = stage(docs.sparkSession, docs, "")
+    result = stage(spark, docs, "")
     rows, without_words = result.collect(), {1, 2, 3}
     left = {"quality_rules": set(), "near_duplicates": {1}}.get(name, without_words)
     assert {row.doc_id for row in rows} & without_words == left and 9 in {row.doc_id for row in rows}
