@@ -73,7 +73,8 @@ def _floor() -> Column:
         return _total(let(share, cuts))
 
     estimates = F.transform(F.sequence(F.lit(1), F.least(F.size("asked"), F.lit(_JOINT_TERMS))), jointly)
-    return let(F.array_max(F.concat(_cuts(), estimates)), lambda highest: F.when(highest > _MARGIN, highest))
+    # A floor exactly on the edge of a band would, by the margin, bring in the whole band below it.
+    return let(F.array_max(F.concat(_cuts(), estimates)), lambda best: F.when(best > 0, best + 2 * _MARGIN))
 
 
 @built_once

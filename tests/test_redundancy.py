@@ -117,8 +117,8 @@ def test_score_bounds_leave_few_hits_to_be_scored_and_titled(search_of, monkeypa
         return " ".join([f"name{no % 200}", *rng.choices(["tide", "storm", "mud"], [4, 1, 60], k=rng.randint(5, 90))])
 
     articles = [article(no, _unlike_title(rng), body(no)) for no in range(3000)]
-    articles += [article(3000 + no, "Tables", "tide " * 40 + "mud " * 130) for no in range(60)]
-    queries = ["tide", "mud", "tide storm storm", *(f"name{no} tide" for no in range(100))]
+    articles += [article(3000 + no, "Tables", "ebb " + "mud " * 20) for no in range(60)]
+    queries = ["tide", "mud", "tide storm storm", "ebb tide", *(f"name{no} tide" for no in range(100))]
     corpus = Collection({a["doc_id"]: plain.tokens(scored_text(a)) for a in articles})
     rankings = [ranked(corpus.hits(query.split())) for query in queries]
     titles = {a["doc_id"]: a["title"] for a in articles}

@@ -197,7 +197,7 @@ def test_rankings_are_refilled_when_the_reserve_is_used_up(spark, awkward, tmp_p
 def test_the_rows_that_a_batch_reads_do_not_grow_with_history(spark, awkward, tmp_path, monkeypatch, kind):
     """A quiet day costs as much after a day with 3,000 new articles or requests as it did before.
 
-    Both quiet days also bring a request from the very first day.
+    A request from the very first day then adds that day's rows in a few tables, and none of the days in between.
     """
     archive, rows_read, commit = Archive(spark, awkward.folder), [], kind._commit
     search = file_search(archive, carry=())
@@ -221,14 +221,15 @@ def test_the_rows_that_a_batch_reads_do_not_grow_with_history(spark, awkward, tm
     monkeypatch.setattr(kind, "_commit", measured_commit)
     schema = SCHEMAS["search_log" if kind in (RequestAnswers, SearchSessions) else "article_changes"]
     (landing := tmp_path / "landing").mkdir()
-    for day, events in enumerate([40, 40, 3000, 40]):
+    for day, events in enumerate([40, 40, 3000, 40, 40]):
         times = enumerate((NEW_YEAR + timedelta(days=day + no / events / 2) for no in range(events)), 10_000 * day)
         rows = [event(no, at) | {"arrived_at": at} for no, at in times]
-        if day in (1, 3):
+        if day == 4:
             rows[0]["requested_at"] = NEW_YEAR
         write_parquet(landing / f"{day}.parquet", rows, schema)
         job.catch_up(spark.readStream.schema(schema).parquet(str(landing)), state_partitions=1)
     assert 40 <= rows_read[3] <= 1.2 * rows_read[1]
+    assert rows_read[4] <= rows_read[3] + 6 * 40
     assert any((tmp_path / "_progress" / "state").rglob("*.changelog"))
 
 
