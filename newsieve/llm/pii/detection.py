@@ -9,20 +9,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from newsieve.functions.arrays import let
-from newsieve.llm.pii.names import (
-    GIVEN_NAMES,
-    LONG_TITLES,
-    PARTICLES,
-    PLACE_PREFIXES,
-    SENTENCE_OPENERS,
-    SHORT_TITLES,
-    STREET_WORDS,
-)
-
-
-def _any_of(listed: str) -> str:
-    return f"(?:{'|'.join(listed.split())})"
-
+from newsieve.llm.pii.names import STREET_WORDS
+from newsieve.llm.pii.people import CAPITALISED, any_of, possible_name, sighted_words
 
 _WORD_START = r"(?<![\p{L}\p{N}])"
 # Numbers may touch letters, as they do in scripts without spaces, but not other digits.
@@ -30,16 +18,18 @@ _NUMBER_START = r"(?=[0123456789+(])(?<!\d)(?<!\d\.)"
 _NUMBER_END = r"(?!\.?\d)"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEX_GROUPS = r"\p{XDigit}{1,4}(?::\p{XDigit}{1,4})"
-_CARD = r"\d{15,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}"
+# Nanoseconds since 1970, or any such count after a word for a time.
+_TIMESTAMP = r"""1[4-9]\d{17}|(?<=(?i:time|stamp|epoch|_at)["']?[ :=]{1,3})1[4-9]"""
+_CARD = rf"(?!{_TIMESTAMP})\d{{15,19}}|\d{{4}}(?:[ -]\d{{4}}){{3}}|\d{{4}}[ -]\d{{6}}[ -]\d{{5}}"
 _AMERICAN_PHONE = r"(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}"
 _COUNTRY_CODE = r"\+(?:[17]|\d{3}(?= )|\d\d)[ .-]?"
 # How the access keys of some widely used services begin.
 _KEY_PREFIX = "gh[opsru]_|sk-|[ps]k_(?:live|test)_|xox[abps]-|AIza|Bearer "
+_ASSIGNMENT = r"""(?i:api[_-]?key|access[_-]key|secret(?:[_-]key)?|token|passw(?:or)?d)["']? ?[:=] ?["']?"""
 _BORN = "(?:[Bb]orn(?: on)?|[Dd]ate of [Bb]irth|DOB|[Gg]eboren am|[Nn]ée? le|[Nn]acid[ao] el):? "
 _DATE = r"(?:19|20)\d\d-[01]\d-[0-3]\d|[0-3]?\d[./-][0-3]?\d[./-](?:19|20)\d\d"
-_CAPITALISED = r"(?:\p{Lu}')?\p{Lu}\p{Ll}++(?:-?\p{Lu}\p{Ll}++)?(?!\p{L})"
-_STREET = {language: _any_of(listed) for language, listed in STREET_WORDS.items()}
-_STREET_NAME = rf"(?: {_CAPITALISED}){{1,3}}"
+_STREET = {language: any_of(listed) for language, listed in STREET_WORDS.items()}
+_STREET_NAME = rf"(?: {CAPITALISED}){{1,3}}"
 _OF = "(?: de la| de[ls]?| du)?"
 _NUMBER_AND_STREET = rf"\d{{1,5}}\p{{Alpha}}?(?:{_STREET_NAME} {_STREET['en']}|,? {_STREET['fr']}{_OF}{_STREET_NAME})"
 _COMPOUND_STREET = rf"\p{{Lu}}\p{{Ll}}{{2,30}}{_STREET['de']}"
@@ -84,35 +74,40 @@ KINDS = (
     Kind(
         "secret",
         "",
-        r"""(?i:api[_-]?key|access[_-]key|secret(?:[_-]key)?|token|passw(?:or)?d)["']? ?[:=] ?["']?""",
+        _ASSIGNMENT,
         r"""(?:(?<=["'])|(?=\S{0,40}\d))\p{Alnum}[\w+/@!#$%&*.-]{6,}\p{Alnum}""",
     ),
 )
 NAME = "name"
 
-_TITLE = rf"(?:{_any_of(SHORT_TITLES)}\.?|{_any_of(LONG_TITLES)}) "
-_GIVEN = rf"{_any_of(' '.join(GIVEN_NAMES.values()))} (?:\p{{Lu}}\. )?"
-_FAMILY = rf"(?:{_any_of(PARTICLES)} ){{0,2}}(?!{_any_of(SENTENCE_OPENERS)}(?!\p{{L}})){_CAPITALISED}"
-_FULL_NAME = rf"(?:{_GIVEN}){{0,3}}{_FAMILY}(?: (?=\p{{Lu}}){_FAMILY})?"
-_UNTITLED = rf"(?={_GIVEN}{_FAMILY})(?<!{_any_of(PLACE_PREFIXES)}\.?[ -])"
-_PERSON = rf"(?=[\p{{Lu}}г])(?<!\p{{L}})(?:(?:{_TITLE}){{1,3}}+|{_UNTITLED})({_FULL_NAME})"
 _STRUCTURED = "|".join(
     f"{start}(?:{'|'.join(f'(?:{kind.lead})(?:{kind.value}){kind.end}' for kind in alike)})"
     for start, alike in groupby(KINDS, key=lambda kind: kind.start)
 )
+# What may have to be replaced. The pattern is the same for every text, so its cost does not grow with a text's names.
+CANDIDATE = f"{_STRUCTURED}|{possible_name(unless=_ASSIGNMENT)}"
+
+
+def candidates(text: Column) -> Column:
+    """The matches of ``CANDIDATE``, in order."""
+    return F.regexp_extract_all(text, F.lit(CANDIDATE), 0)
+
+
+def is_word(candidate: Column) -> Column:
+    """Whether a candidate is personal data only if its text names someone so."""
+    return candidate.rlike(rf"^(?=[\p{{L}}\p{{M}}]++\z)(?!{_STRUCTURED})")
 
 
-def name_words(text: Column) -> Column:
-    """The distinct words of the names in a text that follow a form of address or begin with a known given name."""
-    people = F.concat_ws(" ", F.regexp_extract_all(text, F.lit(_PERSON), 1))
-    return F.array_distinct(F.regexp_extract_all(people, F.lit(r"\p{Lu}\p{L}+"), 0))
+def _evident_names(text: Column) -> Column:
+    """The distinct words that a text shows to be names without the help of other texts."""
+    return F.array_distinct(F.filter(sighted_words(text), lambda seen: seen["vote"] > 0)["word"])
 
 
-def mention_pattern(names: Column) -> Column:
+def _mention_pattern(names: Column) -> Column:
     """The pattern for all mentions in a text. Once a word is among its ``names``, it is a name throughout the text."""
     spellings = F.concat_ws("|", names, F.transform(names, lambda name: F.upper(name)))
-    with_names = F.concat(F.lit(rf"{_STRUCTURED}|(?=\p{{Lu}})(?<!\p{{L}})(?:"), spellings, F.lit(r")(?!\p{L})"))
-    return F.when(F.size(names) > 0, with_names).otherwise(_STRUCTURED)
+    before, after = rf"{_STRUCTURED}|(?=[\p{{Lu}}\p{{Lo}}])(?<![\p{{Lu}}\p{{Ll}}])(?:", r")(?![\p{Lu}\p{Ll}])"
+    return F.when(F.size(names) > 0, F.concat(F.lit(before), spellings, F.lit(after))).otherwise(_STRUCTURED)
 
 
 def mention_spans(text: Column) -> Column:
@@ -136,10 +131,10 @@ def mention_spans(text: Column) -> Column:
     def search(names: Column) -> Column:
         # A zero byte fences the mentions in, so the text's own give way to another control character.
         unfenced = F.replace(text, F.lit("\0"), F.lit("\1"))
-        parts = F.split(F.regexp_replace(unfenced, mention_pattern(names), F.lit("\0$0\0")), "\0")
+        parts = F.split(F.regexp_replace(unfenced, _mention_pattern(names), F.lit("\0$0\0")), "\0")
         return F.zip_with(F.array(parts), F.array(F.transform(names, lambda name: F.lower(name))), spans)[0]
 
-    return let(name_words(text), search)
+    return let(_evident_names(text), search)
 
 
 def describe_mention(mention: Column) -> Column:
@@ -154,4 +149,5 @@ def describe_mention(mention: Column) -> Column:
         lead, value = (F.regexp_extract(mention, whole, group) for group in (1, 2))
         return F.when(mention.rlike(whole), described(kind.name, lead, value, kind.spaced))
 
-    return F.coalesce(*map(if_of, KINDS), described(NAME, F.lit(""), mention))
+    name = F.when(is_word(mention), described(NAME, F.lit(""), mention))
+    return F.coalesce(name, *map(if_of, KINDS), described("secret", F.lit(""), mention))

@@ -1,19 +1,21 @@
-"""Keyed surrogates that look like what they replace: same kind, length, script, gender, case and layout."""
+"""Keyed surrogates that look like what they replace: same kind, script, gender, case and layout."""
 
 from __future__ import annotations
 
 import hmac
 from itertools import chain
+from string import ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from newsieve.functions.arrays import let
 from newsieve.llm.pii.detection import KINDS, NAME, STREET_WORD
-from newsieve.llm.pii.names import ALPHABETS, GENDERED_ENDINGS, GIVEN_NAMES
+from newsieve.llm.pii.names import ALPHABETS, GENDERED_ENDINGS, GIVEN_NAMES, NAME_SHAPES
 
 # A format can run out of free values. After this many attempts, surrogates may grow beyond it, but for dates.
 STRICT_ATTEMPTS = 12
+_MAILBOX_WORD = r"\p{L}{2,}"
 
 
 def _characters(text: Column) -> Column:
@@ -41,12 +43,12 @@ def _scrambled(text: Column, seed: Column, hexadecimal: Column | bool = False) -
     )
 
 
-def _with_luhn_digit(digits: Column) -> Column:
+def _with_luhn_digit(number: Column) -> Column:
     def weight(digit: Column, place: Column) -> Column:
         return F.when(place % 2 == 0, F.translate(digit, "123456789", "246813579")).otherwise(digit).cast("int")
 
-    total = F.aggregate(F.transform(_characters(F.reverse(digits)), weight), F.lit(0), lambda a, b: a + b)
-    return F.concat(digits, F.pmod(-total, F.lit(10)).cast("string"))
+    total = F.aggregate(F.transform(_characters(F.reverse(number)), weight), F.lit(0), lambda a, b: a + b)
+    return F.concat(number, F.pmod(-total, F.lit(10)).cast("string"))
 
 
 def _with_iban_digits(country: Column, account: Column) -> Column:
@@ -79,6 +81,26 @@ def _date(entity: Column, seed: Column) -> Column:
     return F.concat_ws("", F.transform(F.regexp_extract_all(entity, F.lit(r"\d+|\D"), 0), field))
 
 
+def _name(entity: Column, gender: Column, seed: Column, extra: Column) -> Column:
+    """Syllables in the script of a name, about as long as it and ``extra``, with an ending that shows its gender."""
+
+    def shape(script: str, syllable: str, female: str, male: str) -> Column:
+        endings = F.when(gender == "female", female).when(gender == "male", male)
+        return F.when(entity.rlike(rf"^\p{{Is{script}}}"), F.array(F.lit(syllable), endings))
+
+    def built(own: Column) -> Column:
+        syllable, endings = own[0], F.split(own[1], " ")
+        own_ending = F.regexp_extract(entity, f"^.{{2,}}?({'|'.join(GENDERED_ENDINGS.split())}|)$", 1)
+        ending = F.coalesce(F.get(endings, _draw(seed, F.lit(-1), F.size(endings))), own_ending)
+        length = F.greatest(F.length(entity) - F.length(ending), F.lit(1)) + extra
+        # An ending follows a consonant.
+        length += F.when(ending != "", (length + 1) % F.length(syllable)).otherwise(0)
+        return F.concat(_scrambled(F.left(F.repeat(syllable, length), length), seed), ending)
+
+    shapes = (shape(script, *parts) for script, parts in NAME_SHAPES.items())
+    return let(F.coalesce(*shapes, F.array(F.left(entity, F.lit(1)), F.lit(None))), built)
+
+
 def given_name_swaps(secret: str) -> dict[str, str]:
     """A keyed cycle through the given names of each script and gender: no two meet, and none stays itself."""
     swaps = {}
@@ -94,7 +116,42 @@ def keyed(secret: str, *parts: Column) -> Column:
     return F.sha2(F.concat_ws("\n", F.lit(secret), inner), 256)
 
 
-def propose(kind: Column, entity: Column, attempt: Column, secret: str) -> Column:
+def _rotated(mailbox: Column, seed: Column) -> Column:
+    """Each ASCII letter and digit moved on in its alphabet, by a step drawn from all before it. No two results meet."""
+
+    def moved(character: Column, place: Column) -> Column:
+        def within(alphabet: str) -> Column:
+            at, size = F.instr(F.lit(alphabet), character), len(alphabet)
+            step = _draw(seed, F.lower(F.left(mailbox, place)), size - 1)
+            return F.when(at > 0, F.substring(F.lit(alphabet), (at + step) % size + 1, 1))
+
+        return F.coalesce(*map(within, (digits, ascii_lowercase, ascii_uppercase)), character)
+
+    return F.concat_ws("", F.transform(_characters(mailbox), moved))
+
+
+def pieces_of(mention: Column, secret: str) -> Column:
+    """The parts of a described mention that each get a surrogate, described in the same way.
+
+    Only an e-mail address has several. The words of its mailbox are names, so they follow their bearer's surrogate, and
+    its domain is an entity of its own. The initials and digits between the words become leads, already disguised.
+    """
+
+    def piece(kind: str, lead: Column, value: Column) -> Column:
+        fields = F.lit(kind).alias("kind"), lead.alias("lead"), value.alias("value"), F.lower(value).alias("entity")
+        return F.struct(*fields)
+
+    def after(gap: Column, word: Column) -> Column:
+        last = piece("domain", F.concat(gap, F.lit("@")), domain)
+        return F.when(word.isNull(), last).otherwise(piece(NAME, gap, word))
+
+    mailbox, domain = (F.substring_index(mention["value"], "@", side) for side in (1, -1))
+    gaps = F.split(let(keyed(secret, F.lower(domain)), lambda seed: _rotated(mailbox, seed)), _MAILBOX_WORD)
+    parts = F.zip_with(gaps, F.regexp_extract_all(mailbox, F.lit(_MAILBOX_WORD), 0), after)
+    return F.when(mention["kind"] == "email", parts).otherwise(F.array(mention))
+
+
+def propose(kind: Column, entity: Column, gender: Column, attempt: Column, secret: str) -> Column:
     """The surrogate that an entity is offered at its ``attempt``-th try, from 0, in the entity's own spelling."""
 
     def surrogate(seed: Column) -> Column:
@@ -104,16 +161,14 @@ def propose(kind: Column, entity: Column, attempt: Column, secret: str) -> Colum
             last = F.regexp_extract(F.concat(F.lit("0"), part), r"(?s)^.*([\p{L}\p{N}])", 1)
             return _scrambled(F.concat(part, F.repeat(last, extra)), seed, hexadecimal)
 
-        mailbox, domain, top_level = (F.regexp_extract(entity, r"^(.*)(@.*)(\..*)", group) for group in (1, 2, 3))
-        gendered = f"^(.{{2,}}?)({'|'.join(GENDERED_ENDINGS.split())}|)$"
-        stem, ending = (F.regexp_extract(entity, gendered, group) for group in (1, 2))
+        labels, top_level = (F.regexp_extract(entity, r"^(.*)(\..*)", group) for group in (1, 2))
         given = F.create_map(*map(F.lit, chain.from_iterable(given_name_swaps(secret).items())))
         card = F.concat(F.left(entity, F.lit(1)), fresh(F.substring(entity, 2, F.length(entity) - 2)))
         country, account = F.left(entity, F.lit(2)), fresh(F.substr(entity, F.lit(5)))
         street_word = F.regexp_extract(entity, STREET_WORD, 0), F.regexp_instr(entity, F.lit(STREET_WORD))
         return (
-            F.when(kind == "email", F.concat(fresh(mailbox), _scrambled(domain, keyed(secret, domain)), top_level))
-            .when(kind == NAME, F.coalesce(F.try_element_at(given, entity), F.concat(fresh(stem), ending)))
+            F.when(kind == "domain", F.concat(fresh(labels), top_level))
+            .when(kind == NAME, F.coalesce(F.try_element_at(given, entity), _name(entity, gender, seed, attempt)))
             .when(kind == "card", let(card, _with_luhn_digit))
             .when(kind == "iban", let(account, lambda drawn: _with_iban_digits(country, drawn)))
             .when(kind == "ipv4", _address(entity, seed, extra > 0))

@@ -16,8 +16,33 @@ GIVEN_NAMES = {
 }
 
 # Forms of address that announce a name: abbreviations, which may take a full stop, and whole words.
-SHORT_TITLES = "Dr Mlle Mme Mr Mrs Ms Prof Sr Sra Srta"
-LONG_TITLES = "Frau Herr Herrn Madame Miss Monsieur Señor Señora г-жа г-н"
+SHORT_TITLES = "Dr Mlle Mme Mr Mrs Ms Prof Sr Sra Srta डॉ"
+LONG_TITLES = """Frau Herr Herrn Madame Miss Monsieur Señor Señora г-жа г-н
+    الدكتور الدكتورة السيد السيدة श्री श्रीमती सुश्री"""
+
+# Forms of address that follow a name in Chinese, Japanese and Korean, and common first characters of such names.
+HONORIFICS = "先生 女士 小姐 教授 博士 さん 様 씨 님 선생 교수"
+ONE_CHARACTER_SURNAMES = "王李张刘陈杨黄赵吴周徐孙马朱胡郭何林高罗郑梁谢宋唐田佐鈴山渡김이박최정강조윤장임한오서신권"
+
+# The forms of address and the pronouns that show a gender.
+GENDERED_TITLES = {
+    "female": "Frau Madame Miss Mlle Mme Mrs Ms Señora Sra Srta г-жа الدكتورة السيدة श्रीमती सुश्री 女士 小姐",
+    "male": "Herr Herrn Monsieur Mr Señor Sr г-н الدكتور السيد श्री 先生",
+}
+PRONOUNS = {"female": "she her elle ella", "male": "he his él"}
+
+# Words that mostly stand next to a person, in English, German, French and Spanish.
+GREETINGS = "Dear Hello Hi Hallo Liebe Lieber Bonjour Cher Chère Hola Querida Querido"
+HUMAN_VERBS = """asked died explained interviewed married met recalled replied said says thanked told writes wrote
+    erklärte fragte sagte schrieb traf affirme déclare explique raconte afirmó dijo escribió explicó"""
+
+# Words that mostly stand before a thing or a place, and words that end the name of an institution.
+BEFORE_THINGS = "a an in near the das dem die ein eine im les un une el las los una"
+INSTITUTIONS = """Agency Association Bank City College Company Corp Council County Court Foundation Group Hospital Inc
+    Institute Ltd Ministry Museum News Police School Times University"""
+
+# Arabic and Hindi function words. Without capitals, they are what ends a name.
+FUNCTION_WORDS = "أن إلى إن الذي التي على عن في مع من هو هي और का की के को ने पर में से है हैं"
 
 # Small words that stand inside family names.
 PARTICLES = "al bin da de del della den der di dos du ibn la le ten ter van von zu"
@@ -33,6 +58,17 @@ SENTENCE_OPENERS = """After An And As At But By For From He Her His How If In Is
 # Endings of family names that show the bearer's gender.
 GENDERED_ENDINGS = "dóttir ová ska ski ев ева ин ина ов ова ская ский ης ος ου"
 
+# How names are made up in each script: the shape of a syllable, and the endings of women's and men's given names.
+NAME_SHAPES = {
+    "Latin": ("ba", "a ia ina elle", "o an ert us"),
+    "Cyrillic": ("ба", "а ия", "ий ан ор"),
+    "Greek": ("βα", "α η", "ος ας"),
+    "Arabic": ("ب", "ة اء", "يد ير"),
+    "Devanagari": ("का", "ा िका", "ेश ीत"),
+    "Han": ("安", "芳 娜 丽 婷", "伟 强 军 磊"),
+    "Hangul": ("강", "희 숙 미", "호 철 훈"),
+}
+
 # Words for a street, as each language spells them in an address. The German ones end the street's name.
 STREET_WORDS = {
     "de": "allee gasse strasse straße weg",
@@ -52,6 +88,7 @@ ALPHABETS = (
     (r"\p{IsGreek}", "βγδθκλμνπρτφχ"),
     (r"\p{IsArabic}", "ابتجحدرسعفقكلمنهوي"),
     (r"\p{IsHebrew}", "אבגדהוזחטילסעקרשת"),
+    ("[ािीुूेैोौ]", "ािीुेो"),
     (r"\p{IsDevanagari}", "कगचजतदनपबमयरलवशसह"),
     (r"\p{IsHan}", "安白陈丁方高何江金李林刘马宁石唐王文吴夏杨叶张周"),
     (r"\p{IsHiragana}", "あいうえおかきくけこさしたなはまみやゆり"),

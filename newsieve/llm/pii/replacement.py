@@ -1,7 +1,7 @@
 """Giving every entity of a corpus one surrogate of its own, and rewriting the texts with them.
 
-The corpus is searched once. Surrogates are chosen for distinct entities, so one that is in a third of all documents
-is one row until it is joined back, with salt.
+The corpus is searched once for what may be personal, and read once more to learn which words are names. Surrogates are
+chosen for distinct entities, so one that is in a third of all documents is one row until it is joined back, with salt.
 """
 
 from __future__ import annotations
@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from newsieve.functions.arrays import collect_in_order, let
 from newsieve.llm.columns import spare_name, text_or_empty
-from newsieve.llm.pii.detection import NAME, describe_mention, mention_pattern, name_words
-from newsieve.llm.pii.generation import STRICT_ATTEMPTS, given_name_swaps, in_format_of, keyed, propose
+from newsieve.llm.pii.detection import CANDIDATE, NAME, candidates, describe_mention, is_word
+from newsieve.llm.pii.generation import STRICT_ATTEMPTS, given_name_swaps, in_format_of, keyed, pieces_of, propose
+from newsieve.llm.pii.people import learn_names, named_words, sighted_words
 from newsieve.scale.joins import lookup
 from newsieve.scale.scratch import materialize, materialize_steps
 from newsieve.scale.sizing import spread
@@ -28,23 +29,34 @@ def _row_key() -> Column:
     return F.unhex(F.sha2(F.concat(F.hex(F.xxhash64("doc_id")), F.lit(" "), text_or_empty()), 256))
 
 
-def find_mentions(docs: DataFrame) -> DataFrame:
-    """One row per mention in ``(doc_id, text)``: its ``place`` from 0, ``kind``, ``value`` and ``entity``.
+def _searched(docs: DataFrame) -> DataFrame:
+    """``(row, sighted, candidates)`` of each distinct text that may hold personal data."""
 
-    ``lead`` is the context that was matched along with the value, such as ``token = "``. ``row`` identifies the text,
-    and its first mention lists the text's ``names``.
-    """
+    def search(sighted: Column) -> Column:
+        placed = F.transform(candidates(text), lambda found, at: F.struct(at.alias("place"), found.alias("found")))
+        possible = F.filter(placed, lambda one: (F.size(sighted) > 0) | ~is_word(one["found"]))
+        return F.array(F.struct(sighted.alias("sighted"), possible.alias("candidates")))
+
+    text = F.col("text")
+    # Without the generator, the filter would search every text a second time.
+    found = spread(docs.select("doc_id", "text")).select("*", F.inline_outer(let(sighted_words(text), search)))
+    suspect = found.where(F.size("candidates") > 0).select(_row_key().alias("row"), "sighted", "candidates")
+    return suspect.dropDuplicates(["row"])
 
-    def search(names: Column) -> Column:
-        mentions = F.regexp_extract_all("text", mention_pattern(names), 0)
-        return F.transform(mentions, lambda found, at: F.struct(describe_mention(found), F.when(at == 0, names)))
 
-    found = let(name_words(F.col("text")), search)
-    listed = spread(docs.select("doc_id", "text")).select("doc_id", _row_key().alias("row"), found.alias("found"))
-    # An inner explode would be given a filter of its own, which searches every text a second time.
-    exploded = listed.select("doc_id", "row", F.posexplode_outer("found").alias("place", "mention"))
-    flat = exploded.select("doc_id", "row", "place", "mention.col1.*", F.col("mention.col2").alias("names"))
-    return flat.where(F.col("place").isNotNull())
+def find_mentions(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The mentions in ``(doc_id, text)``, and the stored result of :func:`learn_names`.
+
+    A mention has the ``row`` that identifies its text, its ``place`` among the text's candidates, and a description.
+    """
+    searched = materialize(_searched(docs))
+    sighted = searched.select("row", F.inline("sighted")).withColumn("word", F.lower("word"))
+    learnt = materialize(learn_names(docs, sighted))
+    found, alone = searched.select("row", F.inline("candidates")), is_word(F.col("found"))
+    words = found.where(alone).withColumn("word", F.lower("found"))
+    named = words.join(named_words(sighted, learnt).hint("merge"), ["row", "word"], "left_semi").drop("word")
+    mentions = found.where(~alone).unionByName(named)
+    return mentions.select("row", "place", describe_mention(F.col("found")).alias("mention")), learnt
 
 
 def _swapped_dates(waiting: DataFrame, secret: str) -> DataFrame:
@@ -55,11 +67,12 @@ def _swapped_dates(waiting: DataFrame, secret: str) -> DataFrame:
     layout = F.regexp_replace(F.regexp_replace("entity", r"\b(?:1[3-9]|[23]\d)\b", "dd"), r"\d", "0")
     cycle = Window.partitionBy(layout).orderBy(keyed(secret, F.col("entity")))
     following = F.coalesce(F.lead("entity").over(cycle), F.first("entity").over(cycle))
-    return waiting.where("kind = 'birth_date'").withColumn("surrogate", following).where("surrogate <> entity")
+    dates = waiting.where("kind = 'birth_date'").select(*_ENTITY, following.alias("surrogate"))
+    return dates.where("surrogate <> entity")
 
 
 def assign_surrogates(entities: DataFrame, secret: str) -> DataFrame:
-    """``(kind, entity, surrogate)`` for the distinct ``(kind, entity)``.
+    """``(kind, entity, surrogate)`` for the distinct ``(kind, entity)``. A name may come with its one ``gender``.
 
     An offer is refused if it is a real entity of the corpus or another's surrogate; of several entities with the same
     offer the smallest gets it. The others draw again. Listed given names are exempt from the first test, since they
@@ -67,19 +80,20 @@ def assign_surrogates(entities: DataFrame, secret: str) -> DataFrame:
     swapped among themselves too, so that their years stay plausible.
     """
     given_names, spark = list(given_name_swaps(secret)), entities.sparkSession
-    waiting = materialize(entities.select(*_ENTITY).distinct())
-    taken, assigned = waiting.toDF(*_OFFER), None
+    gender = F.col("gender") if "gender" in entities.columns else F.lit(None).cast("string")
+    waiting = materialize(entities.select(*_ENTITY, gender.alias("gender")).distinct())
+    taken, assigned = waiting.select(*_ENTITY).toDF(*_OFFER), None
     was_given, is_given = ((F.col("kind") == NAME) & F.col(name).isin(given_names) for name in ("entity", "surrogate"))
     first = F.row_number().over(Window.partitionBy(*_OFFER).orderBy("entity")) == 1
     granted = was_given | (first & F.col("taken").isNull() & ~is_given)
-    offer = propose(F.col("kind"), F.col("entity"), F.col("attempt"), secret)
+    offer = propose(F.col("kind"), F.col("entity"), F.col("gender"), F.col("attempt"), secret)
     for attempt in range(_MAX_ATTEMPTS):
-        offers = waiting.withColumn("attempt", F.lit(attempt)).select(*_ENTITY, offer.alias("surrogate"))
+        offers = waiting.withColumn("attempt", F.lit(attempt)).withColumn("surrogate", offer)
         checked = offers.join(taken.withColumn("taken", F.lit(True)), _OFFER, "left")
-        judged = materialize(checked.select(*_ENTITY, "surrogate", granted.alias("granted")), spark)
-        winners = judged.where("granted").drop("granted")
+        judged = materialize(checked.select(*waiting.columns, "surrogate", granted.alias("granted")), spark)
+        winners = judged.where("granted").select(*_ENTITY, "surrogate")
         assigned = winners if assigned is None else assigned.union(winners)
-        waiting, taken = judged.where("not granted").select(*_ENTITY), taken.union(winners.select(*_OFFER))
+        waiting, taken = judged.where("not granted").select(*waiting.columns), taken.union(winners.select(*_OFFER))
         if attempt == STRICT_ATTEMPTS - 1:
             swapped = materialize(_swapped_dates(waiting, secret))
             assigned, waiting = assigned.union(swapped), waiting.join(swapped, _ENTITY, "left_anti")
@@ -89,13 +103,31 @@ def assign_surrogates(entities: DataFrame, secret: str) -> DataFrame:
 
 
 def _replacements(docs: DataFrame, secret: str) -> DataFrame:
-    """For each text with mentions, its ``row`` and a ``plan``: its names, and each mention's kind and wording."""
-    mentions = materialize(find_mentions(docs).drop("doc_id").dropDuplicates(["row", "place"]))
-    known = lookup(mentions, materialize(assign_surrogates(mentions, secret)), _ENTITY, salt_by="row")
+    """For each text with mentions, its ``row`` and a ``plan``: the place, kind and new wording of each, in order."""
+    mentions, learnt = find_mentions(docs)
+    cut = F.posexplode_outer(pieces_of(F.col("mention"), secret)).alias("part", "piece")
+    pieces = mentions.select("row", "place", F.col("mention.kind").alias("reported"), cut)
+    pieces = materialize(pieces.select("row", "place", "reported", "part", "piece.*"))
+    genders = learnt.where("gender is not null").select(F.lit(NAME), "word", "gender").toDF(*_ENTITY, "gender")
+    entities = pieces.select(*_ENTITY).distinct().join(genders.hint("merge"), _ENTITY, "left")
+    known = lookup(pieces, materialize(assign_surrogates(entities, secret)), _ENTITY, salt_by="row")
     wording = F.concat("lead", in_format_of(F.col("kind"), F.col("value"), F.col("surrogate")))
-    worded = known.select("row", "place", "names", F.struct("kind", wording.alias("wording")).alias("mention"))
-    plan = F.struct(F.max("names").alias("names"), collect_in_order("place", "mention").alias("mentions"))
-    return worded.groupBy("row").agg(plan.alias("plan"))
+    worded = known.select("row", "place", F.col("reported").alias("kind"), "part", wording.alias("wording"))
+    joined = F.concat_ws("", collect_in_order("part", "wording")).alias("wording")
+    whole = worded.repartition("row").groupBy("row", "place", "kind").agg(joined)
+    return whole.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("place", "kind", "wording"))).alias("plan"))
+
+
+def _rewritten(text: Column, plan: Column) -> Column:
+    """The text with the wordings of its plan in place of those candidates. The others stay."""
+
+    def after_kept(mention: Column, no: Column) -> Column:
+        kept = mention["place"] - F.coalesce(F.get(plan, no - 1)["place"] + 1, F.lit(0))
+        return F.array_append(F.array_repeat(F.lit(None).cast("string"), kept), mention["wording"])
+
+    planned = F.flatten(F.transform(plan, after_kept))
+    wordings = F.zip_with(planned, candidates(text), lambda new, old: F.coalesce(new, old))
+    return F.concat_ws("", F.zip_with(F.split(text, CANDIDATE), wordings, lambda gap, own: F.concat_ws("", gap, own)))
 
 
 def replace_personal_data(docs: DataFrame, secret: str, report: str | None = "replaced") -> DataFrame:
@@ -103,8 +135,8 @@ def replace_personal_data(docs: DataFrame, secret: str, report: str | None = "re
     bank and social security numbers, and credentials. A column named by ``report`` lists the kinds replaced, in order.
 
     An entity gets the same surrogate wherever it stands, whatever its case and the spacing of its digits, and no two
-    entities get the same one. A date in another layout is another entity. The result depends only on the corpus and
-    the ``secret``, which shows in query plans and so in event logs.
+    entities get the same one. A name keeps its surrogate inside a mailbox. A date in another layout is another entity.
+    The result depends only on the corpus and the ``secret``, which shows in query plans and so in event logs.
 
     Null and empty texts, and those without a mention, stay as they are; long texts are read whole. Repeated rows and
     rows with a null ``doc_id`` are rewritten like any other. An empty table stays empty. All columns pass through,
@@ -116,10 +148,8 @@ def replace_personal_data(docs: DataFrame, secret: str, report: str | None = "re
     plans = materialize_steps(docs.sparkSession, lambda: _replacements(docs, secret).toDF(row, plan))
     # The plans grow with the corpus, so they are never broadcast.
     planned = docs.join(plans.hint("merge"), _row_key() == F.col(row), "left")
-    mentions = F.col(plan)["mentions"]
-    gaps = F.split("text", mention_pattern(F.col(plan)["names"]))
-    rewritten = F.concat_ws("", F.zip_with(gaps, mentions["wording"], lambda gap, new: F.concat_ws("", gap, new)))
-    changes = {"text": F.when(mentions.isNotNull(), rewritten).otherwise(F.col("text"))}
+    mentions, text = F.col(plan), F.col("text")
+    changes = {"text": F.when(mentions.isNotNull(), _rewritten(text, mentions)).otherwise(text)}
     if report:
         changes[report] = F.coalesce(mentions["kind"], F.array())
     return planned.withColumns(changes).drop(row, plan)
