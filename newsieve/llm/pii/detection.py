@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from itertools import groupby
+from string import ascii_lowercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -84,8 +85,10 @@ _STRUCTURED = "|".join(
     f"{start}(?:{'|'.join(f'(?:{kind.lead})(?:{kind.value}){kind.end}' for kind in alike)})"
     for start, alike in groupby(KINDS, key=lambda kind: kind.start)
 )
+# Most of a text is plain words. Of all mentions, only a date of birth or an assignment can begin in one.
+_WORTH_TRYING = rf"(?![{ascii_lowercase}]*+[,.]?\s(?![:=]))|(?=[bdgn])(?={_BORN})"
 # What may have to be replaced. The pattern is the same for every text, so its cost does not grow with a text's names.
-CANDIDATE = f"{_STRUCTURED}|{possible_name(unless=_ASSIGNMENT)}"
+CANDIDATE = f"(?:{_WORTH_TRYING})(?:{_STRUCTURED}|{possible_name(unless=_ASSIGNMENT)})"
 
 
 def candidates(text: Column) -> Column:
@@ -94,8 +97,9 @@ def candidates(text: Column) -> Column:
 
 
 def is_word(candidate: Column) -> Column:
-    """Whether a candidate is personal data only if its text names someone so."""
-    return candidate.rlike(rf"^(?=[\p{{L}}\p{{M}}]++\z)(?!{_STRUCTURED})")
+    """Whether a candidate is personal only if its text names someone so. Long access keys can be all letters."""
+    is_key = (F.octet_length(candidate) >= 20) & candidate.rlike(f"^(?:{_STRUCTURED})")
+    return candidate.rlike(r"^[\p{L}\p{M}]++\z") & ~is_key
 
 
 def _evident_names(text: Column) -> Column:
@@ -106,8 +110,8 @@ def _evident_names(text: Column) -> Column:
 def _mention_pattern(names: Column) -> Column:
     """The pattern for all mentions in a text. Once a word is among its ``names``, it is a name throughout the text."""
     spellings = F.concat_ws("|", names, F.transform(names, lambda name: F.upper(name)))
-    before, after = rf"{_STRUCTURED}|(?=[\p{{Lu}}\p{{Lo}}])(?<![\p{{Lu}}\p{{Ll}}])(?:", r")(?![\p{Lu}\p{Ll}])"
-    return F.when(F.size(names) > 0, F.concat(F.lit(before), spellings, F.lit(after))).otherwise(_STRUCTURED)
+    named = F.concat(F.lit(r"|(?<![\p{Lu}\p{Ll}])(?:"), spellings, F.lit(r")(?![\p{Lu}\p{Ll}])"))
+    return F.concat_ws("", F.lit(f"(?:{_WORTH_TRYING})(?:{_STRUCTURED}"), F.when(F.size(names) > 0, named), F.lit(")"))
 
 
 def mention_spans(text: Column) -> Column:

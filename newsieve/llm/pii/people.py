@@ -8,6 +8,8 @@ writes in lower case or uses for a thing. So "Mr. Kevin Brown" in one text gives
 
 from __future__ import annotations
 
+from string import ascii_lowercase
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +33,8 @@ def _flag(condition: str) -> str:
     return f"(?=({condition}.|))"
 
 
+# Java tests listed characters against a bit table, which is quicker than a range.
+_NOT_PLAIN = f"(?![{ascii_lowercase} ])"
 _START, _END = r"(?<![\p{L}\p{M}])", r"(?![\p{L}\p{M}])"
 CAPITALISED = r"(?:\p{Lu}')?\p{Lu}\p{Ll}++(?:-?\p{Lu}\p{Ll}++)?(?!\p{L})"
 _PLACE = any_of(names.PLACE_PREFIXES)
@@ -48,7 +52,8 @@ _PRONOUN = rf"[^\p{{Lu}}]{{0,80}}?\b(?i:{any_of(*names.PRONOUNS.values())}){_END
 _PARTS = ("article", "introduced", "title", "name", "honorific", "acting", "pronoun")
 _SIGHTING = "".join(
     (
-        rf"(?=[^a-z ])(?={_START}(?:{_TITLE}|(?={CAPITALISED} {_LINK}{_WORD})(?<!{_PLACE}\.?[ -]))|{_HONOURED})",
+        _NOT_PLAIN,
+        rf"(?={_START}(?:{_TITLE}|(?={CAPITALISED} {_LINK}{_WORD})(?<!{_PLACE}\.?[ -]))|{_HONOURED})",
         _flag(rf"(?<={_START}(?i:{any_of(names.BEFORE_THINGS)}) )"),
         _flag(rf"(?<={_START}{any_of(names.HUMAN_VERBS, names.GREETINGS)} )"),
         rf"((?:{_TITLE}){{0,3}}+)",
@@ -72,7 +77,11 @@ def possible_name(unless: str) -> str:
     """
     capitalised = rf"\p{{Lu}}(?:(?!{unless})[\p{{Lu}}\p{{Ll}}]){{1,63}}+(?![\p{{Lu}}\p{{Ll}}])"
     unspaced = rf"{_HONOURED}|{_SURNAME}(?:(?!{_SURNAME}){_SYLLABLE}){{2}}"
-    return rf"(?=[^a-z ])(?:(?<![\p{{Lu}}\p{{Ll}}]){capitalised}|(?=\p{{Lo}})(?:{_START}{_UNCASED}|{unspaced}))"
+    return rf"{_NOT_PLAIN}(?:(?<![\p{{Lu}}\p{{Ll}}]){capitalised}|(?=\p{{Lo}})(?:{_START}{_UNCASED}|{unspaced}))"
+
+
+def _record(**fields: Column) -> Column:
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
 def _lean(marker: Column, markers: dict[str, str]) -> Column:
@@ -95,18 +104,14 @@ def _described(seen: Column) -> Column:
     given_at = F.when(has_given_name, F.least(sure_from, cued_from, F.greatest(count - 2, F.lit(0))))
     lean = _TITLE_VOTES * _lean(address, names.GENDERED_TITLES) + _lean(part["pronoun"], names.PRONOUNS)
 
-    def entry(word: Column, at: Column) -> Column:
-        fields = {
-            "sighting": seen["no"],
-            "to_end": count - at - 1,
-            "word": word,
-            "sure": at >= sure_from,
-            "vote": F.when(at >= sure_from, 1).when(thing, -1).when(at >= cued_from, 1).otherwise(0),
-            "lean": F.when(at == given_at, lean).otherwise(0),
-        }
-        return F.struct(*(value.alias(name) for name, value in fields.items()))
+    def entry(own: Column, word: Column, at: Column) -> Column:
+        sure, cued = at >= own["sure_from"], at >= own["cued_from"]
+        vote = F.when(sure, 1).when(own["thing"], -1).when(cued, 1).otherwise(0)
+        own_lean = F.when(at == own["given_at"], lean).otherwise(0)
+        return _record(sighting=seen["no"], to_end=count - at - 1, word=word, sure=sure, vote=vote, lean=own_lean)
 
-    return F.transform(words, entry)
+    whole = _record(sure_from=sure_from, cued_from=cued_from, thing=thing, given_at=given_at)
+    return let(whole, lambda own: F.transform(words, lambda word, at: entry(own, word, at)))
 
 
 def sighted_words(text: Column) -> Column:
@@ -119,11 +124,11 @@ def sighted_words(text: Column) -> Column:
     def words_of(matched: Column, no: Column) -> Column:
         parts = F.split(matched, "\1", len(_PARTS))
         words = F.regexp_extract_all(parts[_PARTS.index("name")], F.lit(r"\p{Lu}\p{L}+|\p{Lo}[\p{Lo}\p{M}]*"), 0)
-        return let(F.struct(no.alias("no"), words.alias("words"), parts.alias("parts")), _described)
+        return let(_record(no=no, words=words, parts=parts), _described)
 
     # One pass fences in the groups of every match with zero bytes, so the text's own give way to line breaks.
     groups = "\1".join(f"${group + 1}" for group in range(len(_PARTS)))
-    fenced = F.regexp_replace(F.replace(text, F.lit("\0"), F.lit("\n")), _SIGHTING, f"\0{groups}\0")
+    fenced = F.regexp_replace(F.regexp_replace(text, "\0", "\n"), _SIGHTING, f"\0{groups}\0")
     return F.flatten(F.transform(F.filter(F.split(fenced, "\0"), lambda _, at: at % 2 == 1), words_of))
 
 
