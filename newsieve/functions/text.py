@@ -23,13 +23,13 @@ TOKEN = r"\p{Alnum}+"
 SEPARATOR = r"\P{Alnum}+"
 
 
-def _any_of(words: Iterable[str], levels: int = 3) -> str:
+def any_of(words: Iterable[str], levels: int = 3) -> str:
     """A pattern for any of the words, branching on their first letters so that a miss costs few comparisons."""
     words = sorted(set(words))
     if levels == 0 or len(words) < 2:
         return f"(?:{'|'.join(words)})" if words else "(?!)"
     branches = [
-        initial + _any_of((word[1:] for word in alike), levels - 1)
+        initial + any_of((word[1:] for word in alike), levels - 1)
         for initial, alike in groupby(words, key=lambda word: word[:1])
     ]
     return f"(?:{'|'.join(branches)})"
@@ -67,9 +67,9 @@ def stems_among(words: Column | str, vocabulary: Collection[str]) -> Column:
     A word is worth stemming only if it starts like a wanted stem. For a query file that spares the stemmer most of
     the corpus.
     """
-    candidates = _find_words(words, _any_of(map(common_start, vocabulary)) + r"\p{Alnum}*+")
+    candidates = _find_words(words, any_of(map(common_start, vocabulary)) + r"\p{Alnum}*+")
     stems = stem_words(F.concat_ws(" ", candidates, F.lit("")))
-    return _find_words(stems, _any_of(vocabulary))
+    return _find_words(stems, any_of(vocabulary))
 
 
 @dataclass(frozen=True)
@@ -89,7 +89,7 @@ class Analyzer:
 
     @cached_property
     def _dropped(self) -> str:
-        return _any_of([*self.stopwords, *ascii_lowercase])
+        return any_of([*self.stopwords, *ascii_lowercase])
 
     def drops(self, token: Column) -> Column:
         """Whether a token is a stop word or a single letter."""

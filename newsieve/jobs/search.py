@@ -61,7 +61,7 @@ def run_search(
         fail_on_first(rejected.select("line_no", F.col("status").alias("problem")))
     documents = lines.where(accepted()).drop("status", "line").withColumnRenamed("line_no", "doc_id")
 
-    search = Search(profile.corpus(documents, queries), queries, profile.model())
+    search = Search.of_measured(documents, queries, profile)
     results, _ = concurrently(
         spark,
         lambda: search.distinct_results(limit, threshold_pct),

@@ -6,6 +6,7 @@ count.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +18,8 @@ from newsieve.functions.text import Analyzer, split_words
 from newsieve.functions.weighting import dph
 from newsieve.operators.corpus import Corpus, count_terms, postings_of, scored_texts, term_totals
 from newsieve.operators.queries import listed_terms, term_uses
-from newsieve.operators.substrings import substring_postings
+from newsieve.operators.row_scoring import RowScorer
+from newsieve.operators.substrings import substring_counts, substring_postings
 from newsieve.scale.scratch import materialize
 from newsieve.scale.sizing import spread
 
@@ -33,6 +35,9 @@ class Profile(Protocol):
     def corpus(self, documents: DataFrame, queries: DataFrame) -> Corpus:
         """The corpus of a stored result of :meth:`measure`."""
 
+    def row_scorer(self, corpus: Corpus, queries: Mapping[int, Sequence[str]]) -> RowScorer:
+        """A scorer that needs no join, for the result of :meth:`corpus` and its queries, if they can be listed."""
+
     def model(self) -> Column | None:
         """The weight of a term in a document, or None for plain DPH."""
 
@@ -48,6 +53,9 @@ class StandardProfile:
     def corpus(self, documents: DataFrame, queries: DataFrame) -> Corpus:
         return Corpus.of_documents(documents)
 
+    def row_scorer(self, corpus: Corpus, queries: Mapping[int, Sequence[str]]) -> RowScorer:
+        return RowScorer.of(corpus.documents, queries)
+
     def model(self) -> None:
         return None
 
@@ -64,17 +72,22 @@ class ObservedProfile:
 
     def measure(self, articles: DataFrame, queries: DataFrame, analyzer: Analyzer, *carry: str) -> DataFrame:
         texts = spread(articles.select(*carry, F.col("title").alias("_title"), whole_text().alias("_whole")))
-        measured = count_title_terms(texts, analyzer, "_title")
+        measured = count_title_terms(texts, analyzer, "_title", listed_terms(queries))
         all_chars = F.octet_length(analyzer.processed("_whole")).cast("long")
         return measured.select(*carry, "doc_length", "counts", all_chars.alias("all_chars"))
 
     def corpus(self, documents: DataFrame, queries: DataFrame) -> Corpus:
-        uses = term_uses(queries)
-        postings = materialize(substring_postings(postings_of(documents), uses).drop("exact_tf", "matched_terms"))
+        uses, postings, matched = term_uses(queries), postings_of(documents), listed_terms(queries) is not None
+        if not matched:
+            postings = materialize(substring_postings(postings, uses).drop("exact_tf", "matched_terms"))
         whole = observed_totals(documents).select(F.struct("corpus_documents", "average_length")).scalar()
         frequency = F.col("corpus_frequency") * F.col("query_uses")
         totals = term_totals(postings).join(uses, "term").withColumns({"corpus_frequency": frequency, "_whole": whole})
-        return Corpus(documents, postings, totals.select("term", "corpus_frequency", "documents", "_whole.*"))
+        statistics = totals.select("term", "corpus_frequency", "documents", "_whole.*")
+        return Corpus(documents, postings, statistics)
+
+    def row_scorer(self, corpus: Corpus, queries: Mapping[int, Sequence[str]]) -> RowScorer:
+        return RowScorer.with_statistics(corpus.documents, queries, corpus.statistics, whole_ratio=True)
 
     def model(self) -> Column:
         return dph(whole_ratio=True)
@@ -84,10 +97,16 @@ STANDARD, OBSERVED = StandardProfile(), ObservedProfile()
 PROFILES: dict[str, Profile] = {profile.name: profile for profile in (STANDARD, OBSERVED)}
 
 
-def count_title_terms(articles: DataFrame, analyzer: Analyzer, title: str = "title") -> DataFrame:
-    """Add the ``counts`` of the title's terms and, as ``doc_length``, their characters plus one per term."""
+def count_title_terms(
+    articles: DataFrame, analyzer: Analyzer, title: str = "title", substrings: Sequence[str] | None = None
+) -> DataFrame:
+    """Add the ``counts`` of the title's terms and, as ``doc_length``, their characters plus one per term.
+
+    With ``substrings``, the counts are of those instead: how many of the title's terms contain each.
+    """
     words = F.col("_words")
-    measures = {"doc_length": F.octet_length(words).cast("long"), "counts": term_counts(split_words(words))}
+    counts = term_counts(split_words(words)) if substrings is None else substring_counts(words, substrings)
+    measures = {"doc_length": F.octet_length(words).cast("long"), "counts": counts}
     return articles.withColumn("_words", analyzer.processed(title)).withColumns(measures).drop("_words")
 
 

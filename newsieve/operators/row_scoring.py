@@ -21,13 +21,14 @@ from newsieve.functions.weighting import dph_of
 from newsieve.operators.corpus import WHOLE_CORPUS, totals_with_corpus
 from newsieve.operators.queries import is_among
 
+_SCORED = ("doc_id", "doc_length", "counts")
 _TABLE = """array<array<struct<
     term: string, query_id: long, weight: double, corpus_frequency: long, corpus_documents: long, average_length: double
 >>>"""
 
 
 @built_once
-def _hits_of_row() -> Column:
+def _hits_of_row(whole_ratio: bool) -> Column:
     """The row's hits, from the hash table ``_terms``, and a score of 0 for the other queries that ``_filled`` lists."""
 
     def shares(count: Column) -> Column:
@@ -35,7 +36,8 @@ def _hits_of_row() -> Column:
         slot = F.get("_terms", (F.crc32(count["term"]) % F.size("_terms")).cast("int"))
 
         def share(asked: Column) -> Column:
-            return F.struct(asked["query_id"], asked["weight"] * dph_of(lambda name: own.get(name, asked[name])))
+            score = dph_of(lambda name: own.get(name, asked[name]), whole_ratio)
+            return F.struct(asked["query_id"], asked["weight"] * score)
 
         return F.transform(F.filter(slot, lambda asked: asked["term"] == count["term"]), share)
 
@@ -49,6 +51,16 @@ def _constant(value: object, kind: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), kind)
 
 
+def _weighted_terms(queries: Mapping[int, Sequence[str]], statistics: Mapping[str, dict]) -> list[dict]:
+    """An entry per query and distinct term that the corpus holds."""
+    return [
+        {**statistics[term], "term": term, "query_id": query_id, "weight": uses / len(asked)}
+        for query_id, asked in queries.items()
+        for term, uses in Counter(asked).items()
+        if term in statistics
+    ]
+
+
 @dataclass(frozen=True)
 class RowScorer:
     """Gives the DPH hits of a :class:`Scorer`, from ``documents`` with ``doc_length`` and ``counts``."""
@@ -56,26 +68,32 @@ class RowScorer:
     documents: DataFrame
     query_ids: Sequence[int]
     terms: Sequence[dict]
+    whole_ratio: bool = False
 
     @classmethod
     def of(cls, documents: DataFrame, queries: Mapping[int, Sequence[str]]) -> RowScorer:
         """``queries`` are the listed terms of each query, so no more totals than that are collected."""
         wanted = is_among("term", {WHOLE_CORPUS}.union(*queries.values()))
         totals = {row.term: row for row in totals_with_corpus(documents).where(wanted).collect()}
-        terms = [
-            {
-                "term": term,
-                "query_id": query_id,
-                "weight": uses / len(asked),
-                "corpus_frequency": totals[term].corpus_frequency,
-                "corpus_documents": totals[WHOLE_CORPUS].documents,
-                "average_length": totals[WHOLE_CORPUS].corpus_frequency / totals[WHOLE_CORPUS].documents,
+        whole = totals.get(WHOLE_CORPUS)
+        statistics = {
+            term: {
+                "corpus_frequency": row.corpus_frequency,
+                "corpus_documents": whole.documents,
+                "average_length": whole.corpus_frequency / whole.documents,
             }
-            for query_id, asked in queries.items()
-            for term, uses in Counter(asked).items()
-            if term in totals
-        ]
-        return cls(documents, list(queries), terms)
+            for term, row in totals.items()
+        }
+        return cls(documents.select(*_SCORED), list(queries), _weighted_terms(queries, statistics))
+
+    @classmethod
+    def with_statistics(
+        cls, documents: DataFrame, queries: Mapping[int, Sequence[str]], statistics: DataFrame, whole_ratio: bool
+    ) -> RowScorer:
+        """As :meth:`of`, for a corpus whose ``statistics`` are not just the totals of its counts."""
+        wanted = statistics.where(is_among("term", set().union(*queries.values())))
+        listed = {row.term: row.asDict() for row in wanted.drop("documents").collect()}
+        return cls(documents.select(*_SCORED), list(queries), _weighted_terms(queries, listed), whole_ratio)
 
     def covering(self, _queries: DataFrame) -> RowScorer:
         """Scoring all queries of a file costs less than finding out which are still wanted."""
@@ -94,5 +112,5 @@ class RowScorer:
             table[zlib.crc32(term["term"].encode()) % len(table)].append(term)
         others = F.when(F.lit(False) if filled is None else filled, _constant(self.query_ids, "array<long>"))
         rows = self.documents.withColumns({"_terms": _constant(table, _TABLE), "_filled": others.otherwise(F.array())})
-        hits = F.inline(_hits_of_row()).alias("query_id", "matched_terms", "score")
+        hits = F.inline(_hits_of_row(self.whole_ratio)).alias("query_id", "matched_terms", "score")
         return rows.select(*self.documents.columns, hits).drop("doc_length", "counts")

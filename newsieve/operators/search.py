@@ -36,12 +36,14 @@ class Search:
     """Rankings of a corpus for a stored query table. A score is the mean of ``model``, DPH by default, over the
     query's terms.
 
-    The corpus is analysed once, however many kinds of ranking are asked of the same search.
+    The corpus is analysed once, however many kinds of ranking are asked of the same search. ``profile`` is the one
+    that made the corpus, if any did.
     """
 
     corpus: Corpus
     queries: DataFrame
     model: Column | None = None
+    profile: Profile | None = None
 
     @classmethod
     def of_articles(
@@ -54,7 +56,12 @@ class Search:
     ) -> Search:
         """Analyse just what these queries need of the articles. Showing titles takes ``id`` and ``title``."""
         documents = materialize(profile.measure(articles, queries, analyzer, "doc_id", *carry))
-        return cls(profile.corpus(documents, queries), queries, profile.model())
+        return cls.of_measured(documents, queries, profile)
+
+    @classmethod
+    def of_measured(cls, documents: DataFrame, queries: DataFrame, profile: Profile) -> Search:
+        """Search a stored result of the profile's ``measure`` for the same queries."""
+        return cls(profile.corpus(documents, queries), queries, profile.model(), profile)
 
     @cached_property
     def scorer(self) -> Scorer:
@@ -63,10 +70,9 @@ class Search:
     @cached_property
     def _quickest_scorer(self) -> AnyScorer:
         """For plain scores, with no further measures of the matches."""
-        listed = listed_queries(self.queries) if self.corpus.row_wise and self.model is None else None
-        if listed is None:
-            return self.scorer
-        return RowScorer.of(self.corpus.documents.select("doc_id", "doc_length", "counts"), listed)
+        profile = self.profile or (STANDARD if self.corpus.row_wise else None)
+        listed = listed_queries(self.queries) if profile is not None and self.model is profile.model() else None
+        return self.scorer if listed is None else profile.row_scorer(self.corpus, listed)
 
     def ranked_hits(self) -> DataFrame:
         """Every hit of every query, with ``matched_terms``, ``score`` and ``rank``."""

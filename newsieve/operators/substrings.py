@@ -2,15 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Collection
+from itertools import groupby
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from newsieve.functions.arrays import term_counts
+from newsieve.functions.text import any_of
 from newsieve.scale.joins import lookup
 from newsieve.scale.scratch import materialize
 
 _HEAD_CHARS = 3
 
 
+def substring_counts(words: Column, terms: Collection[str]) -> Column:
+    """``array<struct<term, tf>>``: how many of some space-separated ``words`` contain each of the listed ``terms``.
+
+    A pattern reports one term per place, so a term is searched apart from the terms that it begins with.
+    """
+    wanted = set(terms)
+
+    def depth(term: str) -> int:
+        return sum(term[:end] in wanted for end in range(1, len(term)))
+
+    layers = [list(layer) for _, layer in groupby(sorted(wanted, key=depth), key=depth)] or [[]]
+    # Only the last occurrence in a word counts.
+    found = (F.regexp_extract_all(words, F.lit(rf"(?=({any_of(layer)}))(?!\S+?\1)"), 1) for layer in layers)
+    return term_counts(F.concat(*found))
+
+
 def _containing(vocabulary: DataFrame, terms: DataFrame) -> DataFrame:
     """``(corpus_term, term)`` wherever the first contains the second.
 
