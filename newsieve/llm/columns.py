@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from newsieve.functions.arrays import let, term_positions
 from newsieve.llm.ragged import portions
 from newsieve.scale.sizing import spread
 
@@ -48,6 +49,41 @@ def window_starts(of_words: Column, width: int) -> Column:
     return F.slice(of_words, 1, F.greatest(F.size(of_words) - (width - 1), F.lit(0)))
 
 
+def _powers_of_two(limit: Column) -> Column:
+    """The powers of two up to a limit, falling to 1."""
+    exponents = F.sequence(F.length(F.bin(limit)) - 1, F.lit(0), F.lit(-1))
+    return F.transform(exponents, lambda exponent: F.call_function("shiftleft", F.lit(1), exponent))
+
+
+def running_sums(numbers: Column) -> Column:
+    """The sum of an array up to each of its elements, in a logarithmic number of passes (Hillis and Steele 1986)."""
+
+    def widened(sums: Column, reach: Column) -> Column:
+        return F.transform(sums, lambda own, at: own + F.coalesce(F.get(sums, at - reach), F.lit(0)))
+
+    return let(numbers.cast("array<long>"), lambda own: F.aggregate(_powers_of_two(F.size(own)), own, widened))
+
+
+def count_leading(values: Column, holds: Callable[[Column], Column]) -> Column:
+    """By bisection, the number of elements that meet a condition which holds up to some place and not after it."""
+
+    def advanced(count: Column, step: Column) -> Column:
+        return F.when(holds(F.get(values, count + step - 1)), count + step).otherwise(count)
+
+    return F.aggregate(_powers_of_two(F.size(values)), F.lit(0), advanced)
+
+
+def places_among(keys: Column, wanted: Column) -> Column:
+    """The places, ascending from 0, of the ``keys`` that are among the ``wanted``. One sort replaces a search per key."""
+
+    def places(own: Column) -> Column:
+        hit = F.filter(term_positions(F.concat(own, keys)), lambda run: run["positions"][0] <= F.size(own))
+        shifted = F.transform(F.flatten(hit["positions"]), lambda position: position - F.size(own) - 1)
+        return F.sort_array(F.filter(shifted, lambda place: place >= 0))
+
+    return let(wanted, places)
+
+
 def spare_name() -> str:
     """A name for a working column that no input has."""
     return f"_{uuid4().hex}"

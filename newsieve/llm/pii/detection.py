@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from newsieve.functions.arrays import let
+from newsieve.llm.columns import places_among, running_sums
 from newsieve.llm.pii.names import STREET_WORDS
 from newsieve.llm.pii.people import CAPITALISED, any_of, possible_name, sighted_words
 
@@ -103,15 +104,8 @@ def is_word(candidate: Column) -> Column:
 
 
 def _evident_names(text: Column) -> Column:
-    """The distinct words that a text shows to be names without the help of other texts."""
-    return F.array_distinct(F.filter(sighted_words(text), lambda seen: seen["vote"] > 0)["word"])
-
-
-def _mention_pattern(names: Column) -> Column:
-    """The pattern for all mentions in a text. Once a word is among its ``names``, it is a name throughout the text."""
-    spellings = F.concat_ws("|", names, F.transform(names, lambda name: F.upper(name)))
-    named = F.concat(F.lit(r"|(?<![\p{Lu}\p{Ll}])(?:"), spellings, F.lit(r")(?![\p{Lu}\p{Ll}])"))
-    return F.concat_ws("", F.lit(f"(?:{_WORTH_TRYING})(?:{_STRUCTURED}"), F.when(F.size(names) > 0, named), F.lit(")"))
+    """The words, in lower case, that a text shows to be names without the help of other texts."""
+    return F.transform(F.filter(sighted_words(text), lambda seen: seen["vote"] > 0), lambda seen: F.lower(seen["word"]))
 
 
 def mention_spans(text: Column) -> Column:
@@ -120,25 +114,22 @@ def mention_spans(text: Column) -> Column:
     The mentions of one name share a label, since one of them may be all that marks the others as names.
     """
 
-    def spans(parts: Column, names: Column) -> Column:
+    def spans(parts: Column) -> Column:
         def span(ends: Column, no: Column) -> Column:
-            label = F.when(F.array_contains(names, F.lower(parts[no])), F.lower(parts[no])).otherwise(no.cast("string"))
-            fields = ends[no].alias("start"), ends[no + 1].alias("end"), label.alias("label")
+            label = F.when(is_word(parts[no]), F.lower(parts[no])).otherwise(F.concat(F.lit("#"), no.cast("string")))
+            fields = ends[no - 1].alias("start"), ends[no].alias("end"), label.alias("label")
             return F.when(no % 2 == 1, F.struct(*fields))
 
-        def extended(ends: Column, part: Column) -> Column:
-            return F.array_append(ends, F.element_at(ends, -1) + F.octet_length(part))
-
-        all_ends = F.aggregate(parts, F.array(F.lit(0).cast("long")), extended)
+        all_ends = running_sums(F.transform(parts, lambda part: F.octet_length(part)))
         return let(all_ends, lambda ends: F.array_compact(F.transform(parts, lambda _, no: span(ends, no))))
 
-    def search(names: Column) -> Column:
-        # A zero byte fences the mentions in, so the text's own give way to another control character.
-        unfenced = F.replace(text, F.lit("\0"), F.lit("\1"))
-        parts = F.split(F.regexp_replace(unfenced, _mention_pattern(names), F.lit("\0$0\0")), "\0")
-        return F.zip_with(F.array(parts), F.array(F.transform(names, lambda name: F.lower(name))), spans)[0]
+    def personal(found: Column) -> Column:
+        wanted = F.concat(F.filter(found["label"], lambda label: label.startswith("#")), _evident_names(text))
+        return F.transform(places_among(found["label"], wanted), lambda at: found[at])
 
-    return let(_evident_names(text), search)
+    # A zero byte fences the candidates in, so the text's own give way to another control character.
+    unfenced = F.replace(text, F.lit("\0"), F.lit("\1"))
+    return let(let(F.split(F.regexp_replace(unfenced, CANDIDATE, "\0$0\0"), "\0"), spans), personal)
 
 
 def describe_mention(mention: Column) -> Column:

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from newsieve.functions.arrays import let
 from newsieve.llm.blocks import KeyCounts, TextBlocks, counts_elsewhere
-from newsieve.llm.columns import spare_name, text_or_empty
+from newsieve.llm.columns import count_leading, places_among, spare_name, text_or_empty
 from newsieve.llm.ragged import Ragged, distinct, ranges
 from newsieve.llm.suffixes.anchors import Stretches, seed_length
 from newsieve.llm.suffixes.merge_sort import Sort, Sorted, merge_sorted_runs
@@ -259,12 +259,12 @@ def _widened(spans: Column, units: Column) -> Column:
     """The spans, and all units with the label of a unit that a span overlaps or touches."""
 
     def touched(unit: Column) -> Column:
-        return F.exists(spans, lambda span: (span["start"] <= unit["end"]) & (unit["start"] <= span["end"]))
+        following = F.get(spans, count_leading(spans, lambda span: span["end"] < unit["start"]))
+        return following["start"] <= unit["end"]
 
     def with_units(own: Column) -> Column:
-        labels = F.filter(own, touched)["label"]
-        going = let(labels, lambda hit: F.filter(own, lambda unit: F.array_contains(hit, unit["label"])))
-        return let(F.concat(spans, F.transform(going, lambda unit: unit.dropFields("label"))), _merged)
+        going = places_among(own["label"], F.filter(own, touched)["label"])
+        return let(F.concat(spans, F.transform(going, lambda at: own[at].dropFields("label"))), _merged)
 
     return F.when(F.size(spans) > 0, let(units, with_units)).otherwise(spans)
 
