@@ -27,7 +27,7 @@ from newsieve.jobs.trigram_index import TrigramIndex, search_wildcards
 from newsieve.operators.baselines import DEEP_LIST
 from newsieve.operators.discovery import field_census
 from newsieve.operators.profiles import PROFILES, STANDARD
-from newsieve.operators.reprints import REPRINT_BELOW_PCT
+from newsieve.operators.reprints import REPRINT_BELOW_PCT, screen_changes
 from newsieve.operators.search import RESULTS_PER_QUERY
 from newsieve.plans import batch_jobs, corpus, models, quality, ranking, requests, streams, variants
 from newsieve.session import build_session
@@ -179,6 +179,11 @@ def _build_trigram_index(spark: SparkSession, args: Namespace) -> None:
     TrigramIndex.build(_articles(spark, args), args.index)
 
 
+def _update_trigram_index(spark: SparkSession, args: Namespace) -> None:
+    """Add a table of new and revised articles to a trigram index; one without any text is withdrawn."""
+    TrigramIndex(spark, args.index).update(_articles(spark, args))
+
+
 def _search_wildcards(spark: SparkSession, args: Namespace) -> None:
     """Find patterns with * and ? in a trigram index and write the matching documents as a table."""
     search_wildcards(spark, args.index, args.patterns, args.output)
@@ -189,6 +194,12 @@ def _collapse_reprints(spark: SparkSession, args: Namespace) -> None:
     collapse_corpus(_articles(spark, args), args.output, args.reprint_pct)
 
 
+def _screen_arrivals(spark: SparkSession, args: Namespace) -> None:
+    """Write a table of the upserts among some changes, each with the archived article whose title it nearly repeats."""
+    changes = spark.read.schema(schemas.ARTICLE_CHANGES).parquet(args.changes)
+    write_table(screen_changes(changes, _articles(spark, args), args.reprint_pct), args.output)
+
+
 def _discover_fields(spark: SparkSession, args: Namespace) -> None:
     """Write a table of all JSON paths and types in article files, marking those that loading would lose."""
     write_table(field_census(read_lines(spark, args.article_files)), args.output)
@@ -224,8 +235,10 @@ _COMMANDS = {
     "search-index": (_search_index, "--index --queries --output --hits"),
     "search-boolean": (_search_boolean, "--index --queries --output --results"),
     "build-trigram-index": (_build_trigram_index, "--articles --index"),
+    "update-trigram-index": (_update_trigram_index, "--articles --index"),
     "search-wildcards": (_search_wildcards, "--index --patterns --output"),
     "collapse-reprints": (_collapse_reprints, "--articles --output --reprint-pct"),
+    "screen-arrivals": (_screen_arrivals, "--changes --articles --output --reprint-pct"),
     "discover-fields": (_discover_fields, "--article-files --output"),
     "sql": (_sql, "--script --tables --output --stopwords"),
     "stream": (

@@ -20,12 +20,29 @@ from newsieve.scale.scratch import materialize, materialize_counting
 from newsieve.scale.sizing import spread
 from newsieve.sources.files import Location
 from newsieve.sources.lines import read_query_lines
-from newsieve.sources.store import Replace, TableStore
+from newsieve.sources.store import Append, Replace, TableStore, Upsert
 from newsieve.sources.tables import write_table
 
 # Beyond its few rarest trigrams, a pattern's longer lists cost more to read than they save in verifying.
 _TRIGRAMS_PER_PATTERN = 8
 _MAX_LISTED_TRIGRAMS = 10_000
+_ORDER = ("trigram", "first_field")
+
+
+def _inverted(articles: DataFrame, first: int) -> tuple[DataFrame, DataFrame, int]:
+    """The stored fields of some articles, numbered from ``first``, their postings, and the next free number."""
+    texts = F.concat(F.array("title"), F.coalesce("contents.content", F.array())).alias("texts")
+    documents = spread(articles.select("doc_id", texts))
+    listed = documents.select("doc_id", F.posexplode("texts").alias("field_no", "raw"))
+    numbered = {"field": F.monotonically_increasing_id() + first, "text": lower_ascii(F.make_valid_utf8("raw"))}
+    fields = materialize(listed.dropna(subset="raw").withColumns(numbered).drop("raw"))
+    as_bytes = fields.select("field", F.col("text").cast("binary"))
+    postings = materialize(as_bytes.mapInArrow(trigram_postings, TRIGRAM_POSTINGS))
+    return fields, postings, fields.agg(F.max("field") + 1).first()[0] or first
+
+
+def _holders(postings: DataFrame) -> DataFrame:
+    return postings.groupBy("trigram").agg(F.sum(F.size("slots")).alias("holders"))
 
 
 class TrigramIndex:
@@ -44,21 +61,27 @@ class TrigramIndex:
     @classmethod
     def build(cls, articles: DataFrame, folder: Location) -> TrigramIndex:
         """Index every field that is not null, whole and with its markup, replacing any such index in the folder."""
-        texts = F.concat(F.array("title"), F.coalesce("contents.content", F.array())).alias("texts")
-        documents = spread(articles.select("doc_id", texts))
-        listed = documents.select("doc_id", F.posexplode("texts").alias("field_no", "raw"))
-        numbered = {"field": F.monotonically_increasing_id(), "text": lower_ascii(F.make_valid_utf8("raw"))}
-        fields = materialize(listed.dropna(subset="raw").withColumns(numbered).drop("raw"))
-        as_bytes = fields.select("field", F.col("text").cast("binary"))
-        postings = materialize(as_bytes.mapInArrow(trigram_postings, TRIGRAM_POSTINGS))
-        tables = {
-            "fields": fields,
-            "postings": postings.orderBy("trigram", "first_field"),
-            "trigrams": postings.groupBy("trigram").agg(F.sum(F.size("slots")).alias("holders")),
-        }
-        TableStore(articles.sparkSession, folder).commit({name: Replace(rows) for name, rows in tables.items()})
+        fields, postings, next_field = _inverted(articles, 0)
+        tables = {"fields": fields, "postings": postings.orderBy(*_ORDER), "trigrams": _holders(postings)}
+        changes = {name: Replace(rows) for name, rows in tables.items()}
+        TableStore(articles.sparkSession, folder).commit(changes, next_field=next_field)
         return cls(articles.sparkSession, folder)
 
+    def update(self, articles: DataFrame) -> None:
+        """Index further articles, in place of any with the same ``doc_id``. One without any text is thereby withdrawn.
+
+        Only their own text is inverted. Field numbers are never used again, so the postings of a replaced field stay
+        behind and lead nowhere, until the next build. Applying the same articles twice changes no result.
+        """
+        fields, postings, next_field = _inverted(articles, self.store.properties["next_field"])
+        counts = self.store.read("trigrams").union(_holders(postings))
+        changes = {
+            "fields": Upsert(fields, articles.select("doc_id")),
+            "postings": Append(postings.orderBy(*_ORDER)),
+            "trigrams": Replace(counts.groupBy("trigram").agg(F.sum("holders").alias("holders"))),
+        }
+        self.store.commit(changes, next_field=next_field)
+
     def _conditions(self, patterns: DataFrame) -> DataFrame:
         """A stored table of each pattern's rarest trigrams, and how many of them are ``needed``, which is all."""
         required = patterns.select("number", F.explode("trigrams").alias("trigram"))

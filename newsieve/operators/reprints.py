@@ -10,9 +10,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsieve.operators.edit_join import near_pairs
+from newsieve.functions.arrays import collect_in_order
+from newsieve.operators.changes import is_upsert
+from newsieve.operators.edit_join import near_pairs, near_pairs_across
 from newsieve.scale.greedy import greedy_survivors
 from newsieve.scale.joins import lookup
+from newsieve.scale.ordering import top_per_group
 from newsieve.scale.scratch import materialize
 
 REPRINT_BELOW_PCT = 20
@@ -57,3 +60,30 @@ class Reprints:
         distance = F.when(kept != F.col("doc_id"), F.coalesce("away", F.lit(0.0)))
         named = documents.select("doc_id", kept.alias("kept_doc_id"), distance.alias("distance"), "near_titles")
         return named.fillna(0, "near_titles")
+
+
+def _two_nearest(titles: DataFrame, articles: DataFrame, threshold_pct: int) -> DataFrame:
+    """For stored ``(id, text)`` titles, the ``nearest`` articles of two different ids, of which one is another's."""
+    holders = articles.where(F.col("title") != "").groupBy("title", "id").agg(F.min("doc_id").alias("doc_id"))
+    first_two = materialize(top_per_group(holders, ["title"], [F.asc("doc_id")], 2))
+    archived = first_two.where("rank = 1").select("doc_id", "title").toDF("id", "text")
+    pairs = near_pairs_across(titles, archived, threshold_pct).select("text_a", "text_b", "distance")
+    held = lookup(materialize(pairs.toDF("own", "title", "distance")), first_two, "title", salt_by="own")
+    by_id = held.groupBy("own", "id").agg(F.min(F.struct("distance", "doc_id", "id")).alias("article"))
+    best = top_per_group(by_id, ["own"], [F.asc("article")], 2)
+    return best.groupBy(F.col("own").alias("title")).agg(collect_in_order("rank", "article").alias("nearest"))
+
+
+def screen_changes(changes: DataFrame, articles: DataFrame, threshold_pct: int = REPRINT_BELOW_PCT) -> DataFrame:
+    """``(change_id, id, title, doc_id, distance)``: each valid upsert once, with the archived article that it repeats.
+
+    That is the one with the nearest title below the threshold, and of several the lowest ``doc_id``. An article does not
+    repeat itself, so those with the upsert's own ``id`` are passed over; those without an id are not. The last two
+    columns are null for an upsert that repeats nothing, as one without a title does.
+    """
+    arrivals = materialize(changes.where(is_upsert()).select("change_id", "id", "title").distinct())
+    titles = materialize(arrivals.groupBy(F.col("title").alias("text")).agg(F.min("change_id").alias("id")))
+    nearest = materialize(_two_nearest(titles, articles, threshold_pct))
+    repeated = F.get(F.filter("nearest", lambda article: ~article["id"].eqNullSafe(F.col("id"))), 0)
+    screened = lookup(arrivals, nearest, "title", "left", salt_by="change_id").withColumn("repeated", repeated)
+    return screened.select("change_id", "id", "title", "repeated.doc_id", "repeated.distance")

@@ -13,6 +13,7 @@ from newsieve.jobs.search import run_search
 from newsieve.operators.blocks import blocked_postings
 from newsieve.operators.corpus import Corpus
 from newsieve.operators.profiles import OBSERVED, STANDARD, Profile
+from newsieve.operators.reprints import screen_changes
 from newsieve.plans.setup import file_search
 from newsieve.scale.joins import lookup
 from newsieve.scale.scratch import scratch_folder
@@ -109,3 +110,10 @@ def posting_blocks(spark: SparkSession, data_dir: str, output: str | None = None
 def collapse_reprints(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the first of articles whose titles differ by under a fifth, and point every reprint to the one kept."""
     return collapse_corpus(Archive(spark, data_dir).articles, output or scratch_folder(spark, "reprints"))
+
+
+def screen_arrivals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Point each article on the change feed to another in the archive whose title differs by under a fifth, if any."""
+    archive = Archive(spark, data_dir)
+    screened = screen_changes(archive.article_changes, archive.articles)
+    return write_table(screened, output or scratch_folder(spark, "arrivals"))

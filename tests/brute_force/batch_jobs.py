@@ -86,3 +86,10 @@ def collapse_reprints(m):
         if keeper is None:
             kept.append(article)
         yield doc_id, (keeper or article)["doc_id"], keeper and distance(title, keeper["title"]), len(near - {title})
+
+
+def screen_arrivals(m):
+    for change in (change for change in m.valid_changes if change["op"] == "upsert"):
+        title, others = change["title"] or "", (a for a in m.articles if a["title"] and a["id"] != change["id"])
+        near = [(distance(title, a["title"]), a["doc_id"]) for a in others if redundant(title, a["title"], 20)]
+        yield change["change_id"], change["id"], change["title"], *reversed(min(near, default=(None, None)))

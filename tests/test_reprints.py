@@ -2,18 +2,20 @@
 
 import random
 from itertools import combinations, product
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from newsieve import Archive
+from newsieve import Archive, schemas
 from newsieve.cli import main
-from newsieve.operators.edit_join import candidate_pairs, near_pairs, segment_index
+from newsieve.operators.edit_join import candidate_pairs, near_pairs, near_pairs_across, segment_index
 from newsieve.scale import greedy
 from newsieve.scale.tiles import tiles_across
-from tests.brute_force.batch_jobs import collapse_reprints
+from tests.awkward_archive import NEW_YEAR
+from tests.brute_force.batch_jobs import collapse_reprints, screen_arrivals
 from tests.brute_force.text import distance, edits, redundant
-from tests.support import assert_rows
+from tests.support import assert_rows, write_parquet
 
 TEXTS = "id long, text string"
 
@@ -100,3 +102,33 @@ def test_the_command_writes_pairs_verdicts_and_whole_kept_articles(spark, models
     assert_rows(
         spark.read.parquet(f"{tmp_path}/pairs").drop("doc_a", "doc_b"), [row[2:] for row in all_near(titles, 20)]
     )
+
+
+@pytest.mark.parametrize("large", [False, True])
+def test_two_tables_that_share_ids_meet_only_each_other(stored, request, large):
+    if large:
+        request.getfixturevalue("as_if_large")
+    draw, letters = random.Random(3), "abcdefgh É😀"
+    stems = ["".join(draw.choices(letters, k=length)) for length in range(1, 50, 2)]
+    left, right = (
+        [edited(draw, stem, draw.randint(0, len(stem) // 5 + 1), letters) for stem in stems for _ in range(6)] + [""]
+        for _ in range(2)
+    )
+    pairs = product(enumerate(left), enumerate(right))
+    expected = [(i, j, a, b, edits(a, b), distance(a, b)) for (i, a), (j, b) in pairs if redundant(a, b, 20)]
+    sides = (stored([*enumerate(texts), (-1, None)], TEXTS) for texts in (left, right))
+    assert_rows(near_pairs_across(*sides, 20, strip_rows=4), expected)
+
+
+def test_an_arrival_repeats_the_nearest_article_of_another_id(spark, tmp_path):
+    draw, ids = random.Random(4), ["a", "b", "c", None]
+    titles = [None, "", *(f"Harbour ferries run {end}" for end in ("again", "again!", "late", "today")), "Storm"]
+    articles = [{"doc_id": no, "id": draw.choice(ids), "title": draw.choice(titles[:-1])} for no in range(14)]
+    times = {"op": "upsert", "changed_at": NEW_YEAR, "arrived_at": NEW_YEAR}
+    arriving = enumerate(product(ids[:-1], [*titles, "Harbour ferries ran later"]))
+    changes = [times | {"change_id": no, "id": own, "title": title} for no, (own, title) in arriving]
+    write_parquet(tmp_path / "articles", articles, schemas.ARTICLES)
+    write_parquet(tmp_path / "changes", changes * 2, schemas.ARTICLE_CHANGES)
+    assert main(["screen-arrivals", *(f"--{name}={tmp_path / name}" for name in ("articles", "changes", "output"))]) == 0
+    expected = screen_arrivals(SimpleNamespace(articles=articles, valid_changes=changes))
+    assert_rows(spark.read.parquet(f"{tmp_path}/output"), expected)

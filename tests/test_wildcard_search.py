@@ -10,7 +10,7 @@ from newsieve.cli import main
 from newsieve.functions.wildcards import required_trigrams
 from newsieve.jobs.trigram_index import TrigramIndex
 from tests.brute_force.model import block_contents
-from tests.support import article, assert_rows
+from tests.support import article, assert_rows, write_parquet
 
 PATTERNS = "no long, pattern string"
 ODD_PATTERNS = [
@@ -79,3 +79,18 @@ def test_the_commands(spark, models, tmp_path, capsys):
         assert main(["build-trigram-index", "--articles", f"{archive.folder}/articles.parquet", *index]) == 0
     assert main(search) == 0
     assert_rows(spark.read.parquet(f"{tmp_path}/out"), full_scan(awkward.articles, [(1, "light*keep"), (3, "b?dg")]))
+
+
+def test_an_updated_index_finds_what_a_scan_of_the_current_articles_finds(spark, stored, tmp_path, monkeypatch):
+    monkeypatch.setattr("newsieve.sources.store._PARTS_PER_MERGE", 3)
+    first = [article(no, f"Harbour news {no}", "Ferries run", "Taxis were refinanced") for no in range(20)]
+    revised = [article(3, "Storm news", "Ferries stay in port"), article(4, None), article(50, "ab", "Harbour taxes")]
+    deliveries, current = [revised, [], revised, [article(4, "Harbour again")]], {own["doc_id"]: own for own in first}
+    rows = list(enumerate(["harbour", "ferries*port", "ferries run", "f?nance", "news 4", "tax", "ab", "*"]))
+    TrigramIndex.build(stored(first, schemas.ARTICLES), tmp_path / "index")
+    for no, delivery in enumerate(deliveries):
+        write_parquet(tmp_path / f"{no}.parquet", delivery, schemas.ARTICLES)
+        assert main(["update-trigram-index", f"--articles={tmp_path}/{no}.parquet", f"--index={tmp_path}/index"]) == 0
+        current |= {own["doc_id"]: own for own in delivery}
+        found = TrigramIndex(spark, tmp_path / "index").search(stored(rows, PATTERNS))
+        assert_rows(found, full_scan(current.values(), rows))
