@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from newsieve.functions.arrays import let
 from newsieve.llm.columns import places_among, running_sums
 from newsieve.llm.pii.names import STREET_WORDS
-from newsieve.llm.pii.people import CAPITALISED, any_of, possible_name, sighted_words
+from newsieve.llm.pii.people import CAPITALISED, any_of, possible_name, sighted_words, skipping
 
 _WORD_START = r"(?<![\p{L}\p{N}])"
 # Numbers may touch letters, as they do in scripts without spaces, but not other digits.
@@ -87,14 +87,18 @@ _STRUCTURED = "|".join(
     for start, alike in groupby(KINDS, key=lambda kind: kind.start)
 )
 # Most of a text is plain words. Of all mentions, only a date of birth or an assignment can begin in one.
-_WORTH_TRYING = rf"(?![{ascii_lowercase}]*+[,.]?\s(?![:=]))|(?=[bdgn])(?={_BORN})"
+# A longer run of letters is searched like anything else, or it would be read to its end from each of them.
+_TO_PLAIN_END = r"{0,40}+[,.]?+\s(?![:=])"
+_BIRTH_AHEAD = f"(?=[bdgn])(?={_BORN})"
+_PLAIN_WORDS = rf"(?>(?!{_BIRTH_AHEAD})\p{{Ll}}{_TO_PLAIN_END})*+"
+_WORTH_TRYING = f"(?![{ascii_lowercase}]{_TO_PLAIN_END})|{_BIRTH_AHEAD}"
 # What may have to be replaced. The pattern is the same for every text, so its cost does not grow with a text's names.
 CANDIDATE = f"(?:{_WORTH_TRYING})(?:{_STRUCTURED}|{possible_name(unless=_ASSIGNMENT)})"
 
 
 def candidates(text: Column) -> Column:
     """The matches of ``CANDIDATE``, in order."""
-    return F.regexp_extract_all(text, F.lit(CANDIDATE), 0)
+    return F.regexp_extract_all(text, F.lit(f"{skipping(_PLAIN_WORDS)}({CANDIDATE})"), 1)
 
 
 def is_word(candidate: Column) -> Column:

@@ -28,6 +28,14 @@ def any_of(*lists: str) -> str:
     return f"(?:{'|'.join(word for listed in lists for word in listed.split())})"
 
 
+def skipping(stretch: str) -> str:
+    """A prefix that takes a pattern from its last match to its next, past each ``stretch`` in which none can begin.
+
+    Left to itself, a search starts afresh at every character. Java repeats an atomic group without using the stack.
+    """
+    return rf"\G(?>{stretch})(?>(?s:.){stretch})*?"
+
+
 def _flag(condition: str) -> str:
     """A group that consumes nothing and is empty unless a look-around holds. Being always set, it is never stale."""
     return f"(?=({condition}.|))"
@@ -39,6 +47,9 @@ _START, _END = r"(?<![\p{L}\p{M}])", r"(?![\p{L}\p{M}])"
 CAPITALISED = r"(?:\p{Lu}')?\p{Lu}\p{Ll}++(?:-?\p{Lu}\p{Ll}++)?(?!\p{L})"
 _PLACE = any_of(names.PLACE_PREFIXES)
 _TITLE = rf"(?:{any_of(names.SHORT_TITLES)}\.?|{any_of(names.LONG_TITLES)}) "
+_LOWER_CASE_INITIALS = "".join(
+    title[0] for title in f"{names.SHORT_TITLES} {names.LONG_TITLES}".split() if title[0].islower()
+)
 _NO_NAME = rf"{any_of(names.SENTENCE_OPENERS, names.GREETINGS)}{_END}|{_PLACE}[ -]\p{{Lu}}|St\.|{_TITLE}\p{{Lu}}"
 _WORD = rf"(?=\p{{Lu}})(?!{_NO_NAME}){CAPITALISED}"
 _LINK = rf"(?:\p{{Lu}}\. ){{0,2}}(?:{any_of(names.PARTICLES)} ){{0,2}}"
@@ -52,7 +63,8 @@ _PRONOUN = rf"[^\p{{Lu}}]{{0,80}}?\b(?i:{any_of(*names.PRONOUNS.values())}){_END
 _PARTS = ("article", "introduced", "title", "name", "honorific", "acting", "pronoun")
 _SIGHTING = "".join(
     (
-        _NOT_PLAIN,
+        skipping(f"[{ascii_lowercase} ,.]*"),
+        rf"(?=[\p{{Lu}}\p{{Lo}}{_LOWER_CASE_INITIALS}])",
         rf"(?={_START}(?:{_TITLE}|(?={CAPITALISED} {_LINK}{_WORD})(?<!{_PLACE}\.?[ -]))|{_HONOURED})",
         _flag(rf"(?<={_START}(?i:{any_of(names.BEFORE_THINGS)}) )"),
         _flag(rf"(?<={_START}{any_of(names.HUMAN_VERBS, names.GREETINGS)} )"),
@@ -128,7 +140,7 @@ def sighted_words(text: Column) -> Column:
 
     # One pass fences in the groups of every match with zero bytes, so the text's own give way to line breaks.
     groups = "\1".join(f"${group + 1}" for group in range(len(_PARTS)))
-    fenced = F.regexp_replace(F.regexp_replace(text, "\0", "\n"), _SIGHTING, f"\0{groups}\0")
+    fenced = F.regexp_replace(F.replace(text, F.lit("\0"), F.lit("\n")), _SIGHTING, f"\0{groups}\0")
     return F.flatten(F.transform(F.filter(F.split(fenced, "\0"), lambda _, at: at % 2 == 1), words_of))
 
 
