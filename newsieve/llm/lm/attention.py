@@ -91,8 +91,10 @@ class _CausalMask:
     def __init__(self, shape: Architecture):
         targets, inputs = np.tril_indices(shape.stride, shape.context - shape.stride, shape.context)
         self.targets, self.distances = targets, targets + shape.context - shape.stride - inputs
-        self._of_target = [slice(*bounds) for bounds in pairwise(offsets_of(np.bincount(targets)))]
-        self._of_input = [np.flatnonzero(inputs == place) for place in range(shape.context)]
+        self._of_target = [slice(*bounds) for bounds in pairwise(offsets_of(np.bincount(targets)).tolist())]
+        self._by_input = np.argsort(inputs, kind="stable")
+        self._of_input = [slice(*bounds) for bounds in pairwise(offsets_of(np.bincount(inputs)).tolist())]
+        self._members = np.arange(shape.stride)[:, None] == targets
 
     def dots(self, of_targets: np.ndarray, of_inputs: np.ndarray) -> np.ndarray:
         pairs = np.empty((len(self.targets), of_inputs.shape[-1]), of_inputs.dtype)
@@ -100,9 +102,9 @@ class _CausalMask:
             np.einsum("dw,diw->iw", of_targets[:, target], of_inputs[:, : own.stop - own.start], out=pairs[own])
         return pairs
 
-    def normalize(self, pairs: np.ndarray) -> None:
-        for own in self._of_target:
-            pairs[own] *= 1 / pairs[own].sum(axis=0)
+    def totals(self, pairs: np.ndarray) -> np.ndarray:
+        """For each target, the sum of its pairs."""
+        return self._members.astype(pairs.dtype) @ pairs
 
     def to_targets(self, pairs: np.ndarray, of_inputs: np.ndarray, out: np.ndarray) -> np.ndarray:
         """For each target, the vectors of its inputs summed with the pairs as weights."""
@@ -113,13 +115,17 @@ class _CausalMask:
     def to_inputs(self, pairs: np.ndarray, of_targets: np.ndarray) -> np.ndarray:
         """For each input, the vectors of the targets that see it, summed likewise."""
         sums = np.empty((len(of_targets), len(self._of_input), pairs.shape[-1]), pairs.dtype)
+        by_input = pairs.take(self._by_input, axis=0)
         for place, own in enumerate(self._of_input):
-            np.einsum("tw,dtw->dw", pairs[own], of_targets[:, -len(own) :], out=sums[:, place])
+            np.einsum("tw,dtw->dw", by_input[own], of_targets[:, own.start - own.stop :], out=sums[:, place])
         return sums
 
 
 class AttentionModel:
-    """``weights`` is one flat vector, which is what tasks exchange and average. The named parts are views of it."""
+    """``weights`` is one flat vector, which is what tasks exchange and average.
+
+    The named parts are views of it, column by column, so that the numbers of one subword lie side by side.
+    """
 
     def __init__(self, shape: Architecture, weights: np.ndarray):
         self.shape, self.weights, self.parts = shape, weights, self._split(shape, weights)
@@ -129,7 +135,7 @@ class AttentionModel:
     def _split(shape: Architecture, vector: np.ndarray) -> dict[str, np.ndarray]:
         shapes = shape.shapes()
         parts = np.split(vector, np.cumsum([np.prod(dimensions) for dimensions in shapes.values()])[:-1])
-        return {name: part.reshape(shapes[name]) for name, part in zip(shapes, parts)}
+        return {name: part.reshape(shapes[name], order="F") for name, part in zip(shapes, parts)}
 
     @staticmethod
     def initial(shape: Architecture, class_shares: np.ndarray, seed: int = 0) -> AttentionModel:
@@ -144,18 +150,19 @@ class AttentionModel:
         """The odds of all classes, one column per target, and the activations that the gradient needs."""
         part, shape, mask = self.parts, self.shape, self._mask
         rows = np.ascontiguousarray(inputs.T, np.intp)
-        seen = part["embedding"].take(rows, axis=1)
-        # The output layer reads each target's last input beside what attention gathers for it.
-        state = np.empty((2 * shape.width, shape.stride * len(inputs)), seen.dtype)
-        own, gathered = state.reshape(2, shape.width, shape.stride, -1)
-        own[:] = seen[:, -shape.stride :]
+        vectors = part["embedding"].T.take(rows.ravel(), axis=0)
+        # A product with the identity transposes them sooner than a copy does.
+        seen = (np.eye(shape.width, dtype=vectors.dtype) @ vectors.T).reshape(shape.width, *rows.shape)
+        # The output layer reads each target's last input, what attention gathers for it, and a one for the bias.
+        state = np.empty((2 * shape.width + 1, shape.stride * len(inputs)), seen.dtype)
+        own, gathered = state[:-1].reshape(2, shape.width, shape.stride, -1)
+        own[:], state[-1] = seen[:, -shape.stride :], 1
         queries = (part["query"] @ state[: shape.width]).reshape(own.shape)
         attention = softmax_numerators(mask.dots(queries, seen))
         attention *= np.exp(part["distance_bias"])[mask.distances, None]
-        mask.normalize(attention)
+        attention *= (1 / mask.totals(attention)).take(mask.targets, axis=0)
         mask.to_targets(attention, seen, out=gathered)
-        logits = part["output"] @ state
-        logits += part["class_bias"][:, None]
+        logits = np.column_stack([part["output"], part["class_bias"]]) @ state
         return softmax_numerators(logits), (rows, seen, state, queries, attention)
 
     def log_probabilities(self, inputs: np.ndarray, classes: np.ndarray) -> np.ndarray:
@@ -171,21 +178,24 @@ class AttentionModel:
         errors.ravel()[_cells(classes)] -= counted.T.ravel()
         by_own, by_gathered = (part["output"].T @ errors).reshape(2, *queries.shape)
         by_scores = mask.dots(by_gathered, seen)
-        by_scores -= np.einsum("dtw,dtw->tw", by_gathered, state[shape.width :].reshape(queries.shape))[mask.targets]
+        by_scores -= mask.totals(by_scores * attention).take(mask.targets, axis=0)
         by_scores *= attention
         by_queries = mask.to_targets(by_scores, seen, out=np.empty_like(queries)).reshape(shape.width, -1)
         by_own += (part["query"].T @ by_queries).reshape(queries.shape)
         by_seen = mask.to_inputs(attention, by_gathered)
         by_seen += mask.to_inputs(by_scores, queries)
         by_seen[:, -shape.stride :] += by_own
+        by_embedding, by_output = np.zeros_like(part["embedding"]), errors @ state.T
+        for sums, addends in zip(by_embedding, by_seen):
+            np.add.at(sums, rows.ravel(), addends.ravel())
         by_part = {
-            "embedding": np.array([np.bincount(rows.ravel(), one.ravel(), shape.embeddings) for one in by_seen]),
+            "embedding": by_embedding,
             "query": by_queries @ state[: shape.width].T,
             "distance_bias": np.bincount(mask.distances, by_scores.sum(axis=1)),
-            "output": errors @ state.T,
-            "class_bias": errors.sum(axis=1),
+            "output": by_output[:, :-1],
+            "class_bias": by_output[:, -1],
         }
-        return np.concatenate([by_part[name].ravel() for name in part], dtype=self.weights.dtype)
+        return np.concatenate([by_part[name].ravel(order="F") for name in part], dtype=self.weights.dtype)
 
 
 def _cells(classes: np.ndarray) -> np.ndarray:

@@ -76,7 +76,7 @@ class LanguageModel:
         occurs = np.zeros(self.shape.embeddings, bool)
         occurs[windows.stream] = True
         shared = np.ones(len(self.weights) - self.shape.width * len(occurs), bool)
-        places = np.flatnonzero(np.append(np.tile(occurs, self.shape.width), shared))
+        places = np.flatnonzero(np.append(np.repeat(occurs, self.shape.width), shared))
         network = AttentionModel(replace(self.shape, embeddings=np.count_nonzero(occurs)), self.weights[places])
         numbers = np.cumsum(occurs, dtype=np.int32) - 1
         renumbered, classes = replace(windows, stream=numbers[windows.stream]), self.classes[occurs]
