@@ -74,7 +74,7 @@ def count_leading(values: Column, holds: Callable[[Column], Column]) -> Column:
 
 
 def places_among(keys: Column, wanted: Column) -> Column:
-    """The places, ascending from 0, of the ``keys`` that are among the ``wanted``. One sort replaces a search per key."""
+    """The places, ascending from 0, of the ``keys`` that are among the ``wanted``, found with one sort."""
 
     def places(own: Column) -> Column:
         hit = F.filter(term_positions(F.concat(own, keys)), lambda run: run["positions"][0] <= F.size(own))

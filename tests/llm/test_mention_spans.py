@@ -1,4 +1,4 @@
-"""The byte ranges of mentions, and the cuts that take them along. All people and addresses are made up for the tests."""
+"""The spans of mentions, and the cuts that take them along. All people and addresses are made up for the tests."""
 
 import random
 from bisect import bisect_left
