@@ -77,8 +77,8 @@ def _two_nearest(titles: DataFrame, articles: DataFrame, threshold_pct: int) ->
 def screen_changes(changes: DataFrame, articles: DataFrame, threshold_pct: int = REPRINT_BELOW_PCT) -> DataFrame:
     """``(change_id, id, title, doc_id, distance)``: each valid upsert once, with the archived article that it repeats.
 
-    That is the one with the nearest title below the threshold, and of several the lowest ``doc_id``. An article does not
-    repeat itself, so those with the upsert's own ``id`` are passed over; those without an id are not. The last two
+    That is the one with the nearest title below the threshold, and of several the lowest ``doc_id``. An article does
+    not repeat itself, so those with the upsert's own ``id`` are passed over; those without an id are not. The last two
     columns are null for an upsert that repeats nothing, as one without a title does.
     """
     arrivals = materialize(changes.where(is_upsert()).select("change_id", "id", "title").distinct())

@@ -129,6 +129,7 @@ def test_an_arrival_repeats_the_nearest_article_of_another_id(spark, tmp_path):
     changes = [times | {"change_id": no, "id": own, "title": title} for no, (own, title) in arriving]
     write_parquet(tmp_path / "articles", articles, schemas.ARTICLES)
     write_parquet(tmp_path / "changes", changes * 2, schemas.ARTICLE_CHANGES)
-    assert main(["screen-arrivals", *(f"--{name}={tmp_path / name}" for name in ("articles", "changes", "output"))]) == 0
+    paths = [f"--{name}={tmp_path / name}" for name in ("articles", "changes", "output")]
+    assert main(["screen-arrivals", *paths]) == 0
     expected = screen_arrivals(SimpleNamespace(articles=articles, valid_changes=changes))
     assert_rows(spark.read.parquet(f"{tmp_path}/output"), expected)
