@@ -45,7 +45,7 @@ def assert_rows(actual, expected):
 
 @contextmanager
 def measured_work(spark):
-    """Once the block has ended, the result tells how many Spark ``jobs`` it ran and their ``rows_read`` from files."""
+    """After the block, the result tells its Spark ``jobs``, their ``rows_read`` from files and ``rows_shuffled``."""
     context, tag, work = spark.sparkContext, uuid4().hex, SimpleNamespace()
     context.addJobTag(tag)
     try:
@@ -59,6 +59,7 @@ def measured_work(spark):
     # In a long session Spark soon forgets the stages that were skipped, and those read nothing.
     stages = {stage for job in jobs for stage in job.stageIds if context.statusTracker().getStageInfo(stage)}
     work.rows_read = sum(core.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+    work.rows_shuffled = sum(core.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
 
 
 def arrow_table(rows, schema):

@@ -15,7 +15,7 @@ from newsieve.scale.tiles import tiles_across
 from tests.awkward_archive import NEW_YEAR
 from tests.brute_force.batch_jobs import collapse_reprints, screen_arrivals
 from tests.brute_force.text import distance, edits, redundant
-from tests.support import assert_rows, write_parquet
+from tests.support import assert_rows, measured_work, write_parquet
 
 TEXTS = "id long, text string"
 
@@ -133,3 +133,19 @@ def test_an_arrival_repeats_the_nearest_article_of_another_id(spark, tmp_path):
     assert main(["screen-arrivals", *paths]) == 0
     expected = screen_arrivals(SimpleNamespace(articles=articles, valid_changes=changes))
     assert_rows(spark.read.parquet(f"{tmp_path}/output"), expected)
+
+
+def twins_of_common_words(count):
+    """Titles from a small vocabulary, and each of them again with a letter less."""
+    draw = random.Random(6)
+    words = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=draw.randint(5, 8))) for _ in range(60)]
+    titles = [" ".join(draw.sample(words, 10)) for _ in range(count)]
+    return titles, [title[1:] for title in titles]
+
+
+def test_texts_of_common_words_are_shuffled_only_a_few_times_each(spark, stored):
+    titles, twins = twins_of_common_words(5000)
+    texts = stored(list(enumerate(titles + twins)), TEXTS)
+    with measured_work(spark) as work:
+        assert_rows(near_pairs(texts, 20).select("id_a", "id_b", "edits"), [(no, 5000 + no, 1) for no in range(5000)])
+    assert 0 < work.rows_shuffled < 6 * 10_000
