@@ -17,7 +17,7 @@ from newsieve.plans import corpus, ranking, requests
 from tests.brute_force.corpus import token_counts
 from tests.brute_force.model import Collection, grouped, ranked
 from tests.brute_force.text import distance
-from tests.support import article
+from tests.support import article, assert_rows, measured_work
 
 
 def test_vocabulary_sizes(spark, model):
@@ -134,3 +134,13 @@ def test_similar_titles_in_a_family_larger_than_a_tile(stored):
     articles = [article(no, f"The evening shipping forecast, issue {no}") for no in range(320)]
     close = _check_similar_titles(similar_title_pairs(stored(articles, schemas.ARTICLES)).collect(), articles)
     assert len(close) == 320 * 319 // 2
+
+
+def test_titles_that_share_only_an_opening_make_no_rows_for_their_pairs(spark, stored):
+    rng = random.Random(6)
+    titles = ["The harbour at dawn: " + "".join(rng.choices(ascii_lowercase, k=50)) for _ in range(1500)]
+    articles = stored([article(no, title) for no, title in enumerate([*titles, f"{titles[7]}!"])], schemas.ARTICLES)
+    with measured_work(spark) as work:
+        assert_rows(similar_title_pairs(articles), [(7, 1500, 1 / 72)])
+    # A title is counted and filed once in each of 111 bands.
+    assert 0 < work.rows_shuffled < 240 * len(titles)
