@@ -149,3 +149,11 @@ def test_texts_of_common_words_are_shuffled_only_a_few_times_each(spark, stored)
     with measured_work(spark) as work:
         assert_rows(near_pairs(texts, 20).select("id_a", "id_b", "edits"), [(no, 5000 + no, 1) for no in range(5000)])
     assert 0 < work.rows_shuffled < 6 * 10_000
+
+
+def test_an_archive_is_shuffled_only_a_few_times_to_meet_arrivals(spark, stored, as_if_large):
+    titles, twins = twins_of_common_words(1000)
+    sides = [stored(list(enumerate(texts)), TEXTS) for texts in (titles[:50] + twins[50:100], twins[:50] + titles[50:])]
+    with measured_work(spark) as work:
+        assert_rows(near_pairs_across(*sides, 20).select("id_a", "id_b", "edits"), [(no, no, 1) for no in range(100)])
+    assert 0 < work.rows_shuffled < 10 * 1100
