@@ -12,9 +12,9 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsieve.learning.vectors import document_vectors, entries_of, weighted_sum
+from newsieve.learning.term_matrix import TermMatrix, term_matrix
+from newsieve.learning.vectors import document_vectors
 from newsieve.operators.corpus import Corpus
-from newsieve.scale.joins import lookup
 from newsieve.scale.scratch import discard, materialize, materialize_steps
 
 _OPENING_PASSES = 4
@@ -27,20 +27,19 @@ class UnsettledClustersError(RuntimeError):
     """The clusters did not become settled and balanced in the passes allowed."""
 
 
-def _reassign(members: DataFrame, sizes: list[int], discount_self: bool) -> DataFrame:
+def _reassign(matrix: TermMatrix, members: DataFrame, sizes: list[int], discount_self: bool) -> DataFrame:
     """Move every member to the cluster with the nearest mean, and mark those that ``moved``.
 
     A sparse vector pulls its own centre so close that even a random start can look settled. ``discount_self`` corrects
     for that by weighing distances as Hartigan's method does.
     """
-    means = ", ".join(f"sum(if(cluster_id = {at}, weight, 0)) / {max(size, 1)}" for at, size in enumerate(sizes))
-    placed = entries_of(members)
-    centres = materialize(placed.groupBy("term").agg(F.expr(f"array({means})").alias("centre")))
-
-    squares = ", ".join(f"sum(pow(centre[{at}], 2))" if size else "NULL" for at, size in enumerate(sizes))
-    products = lookup(placed, centres, "term", salt_by="doc_id").groupBy("doc_id", "fingerprint", "cluster_id")
-    entries = F.collect_list(F.struct("term", "weight")).alias("entries")
-    measured = products.agg(weighted_sum("weight", "centre", len(sizes)).alias("dots"), entries)
+    own = F.array(*((F.col("cluster_id") == at).cast("float") for at in range(len(sizes))))
+    sums = matrix.term_sums(members.withColumn("vector", own), len(sizes))
+    means = F.array(*(F.col("vector")[at] / max(size, 1) for at, size in enumerate(sizes)))
+    centres = materialize(sums.withColumn("vector", means))
+
+    squares = ", ".join(f"sum(pow(vector[{at}], 2))" if size else "NULL" for at, size in enumerate(sizes))
+    measured = members.join(matrix.place(centres).toDF("doc_id", "dots"), "doc_id")
     measured = measured.withColumn("squares", centres.agg(F.expr(f"array({squares})")).scalar())
 
     def squared_distance(square: Column, at: Column) -> Column:
@@ -88,14 +87,14 @@ def _redeal(members: DataFrame, clusters: list[int], seed: int) -> DataFrame:
     return members.withColumn("cluster_id", F.when(own == clusters[0], drawn).otherwise(own))
 
 
-def _settle(members: DataFrame, clusters: int, settled: float, max_passes: int) -> DataFrame:
+def _settle(matrix: TermMatrix, members: DataFrame, clusters: int, settled: float, max_passes: int) -> DataFrame:
     (inseparable,) = members.groupBy("fingerprint").count().agg(F.max("count")).first()
     if inseparable is None:
         return members
     stored, tally, attempts = members, _Tally.of(members, clusters), 0
     for number in range(max_passes):
         opening = number < _OPENING_PASSES
-        following = materialize_steps(members.sparkSession, partial(_reassign, members, tally.sizes, opening))
+        following = materialize_steps(members.sparkSession, partial(_reassign, matrix, members, tally.sizes, opening))
         outcome = _Tally.of(following, clusters)
         if opening or outcome.moved > (1 - settled) * sum(tally.sizes):
             discard(stored)
@@ -115,10 +114,12 @@ def cluster_documents(corpus: Corpus, clusters: int = 12, settled: float = 0.95,
 
     Passes stop once a ``settled`` share of the documents is nearest to its own cluster's centre. If a cluster is then
     empty or one holds over three quarters of the corpus, one is split and the passes go on. If that takes more than
-    ``max_passes``, an error is raised. A member carries its vector, so no pass joins the two.
+    ``max_passes``, an error is raised. The vectors stay where they are, and a pass shuffles none of them.
     """
     # Documents are dealt by their vectors and not by their ids, so equal vectors are never parted.
     start = {"fingerprint": F.xxhash64("entries"), "moved": F.lit(False), "cluster_id": F.lit(0)}
-    dealt = materialize(_redeal(document_vectors(corpus).withColumns(start), list(range(clusters)), seed=-1))
-    members = _settle(dealt, clusters, settled, max_passes)
+    vectors = document_vectors(corpus)
+    dealt = materialize(_redeal(vectors.withColumns(start).drop("entries"), list(range(clusters)), seed=-1))
+    with term_matrix(vectors) as matrix:
+        members = _settle(matrix, dealt, clusters, settled, max_passes)
     return corpus.documents.join(members, "doc_id", "left").select("doc_id", "cluster_id")

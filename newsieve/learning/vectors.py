@@ -2,14 +2,34 @@
 
 from __future__ import annotations
 
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsieve.functions.weighting import smooth_idf
+from newsieve.learning.term_matrix import Block, term_matrix
 from newsieve.operators.corpus import Corpus
 from newsieve.scale.joins import lookup
 from newsieve.scale.scratch import materialize
-from newsieve.scale.sizing import spread_by
+
+
+def _unit_vectors(block: Block, known: pa.Table, damped: bool) -> pa.Table:
+    """Weigh the cells of the ``known`` terms by their ``idf``, which is positive, and leave out all others."""
+    weight = (1 + np.log(block.weight) if damped else block.weight) * block.per_term(known, "idf")[block.column]
+    term_order = pc.rank(block.terms).to_numpy().astype(np.intp) - 1
+    cells = np.lexsort((weight, block.row * len(block.terms) + term_order[block.column]))
+    cells = cells[weight[cells] > 0]
+    row, weight = block.row[cells], weight[cells]
+    # Single precision halves the table, and makes vectors that differ only by rounding errors equal.
+    unit = (weight / np.sqrt(np.bincount(row, weight**2))[row]).astype(np.float32)
+    entries = pa.StructArray.from_arrays([block.terms.take(block.column[cells]), unit], ["term", "weight"])
+    starts = np.flatnonzero(np.diff(row, prepend=-1))
+    listed = pa.ListArray.from_arrays(np.append(starts, len(row)).astype(np.int32), entries)
+    return pa.table({"doc_id": block.doc_ids.take(row[starts]), "entries": listed})
 
 
 def document_vectors(corpus: Corpus, damped: bool = False) -> DataFrame:
@@ -18,15 +38,12 @@ def document_vectors(corpus: Corpus, damped: bool = False) -> DataFrame:
     ``entries`` is an array of (term, weight) in term order. ``damped`` takes ``1 + ln(tf)`` in place of ``tf``.
     """
     idf = materialize(corpus.statistics).select("term", smooth_idf().alias("idf"))
-    weight = (1 + F.log("tf") if damped else F.col("tf")) * F.col("idf")
-    weighted = lookup(corpus.postings, idf, "term", salt_by="doc_id").select("doc_id", "term", weight.alias("weight"))
-    gathered = spread_by(weighted, "doc_id").groupBy("doc_id").agg(
-        F.sort_array(F.collect_list(F.struct("term", "weight"))).alias("entries"),
-        F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"),
-    )
-    # Single precision halves the table, and makes vectors that differ only by rounding errors equal.
-    unit = F.transform("entries", lambda e: e.withField("weight", (e["weight"] / F.col("length")).cast("float")))
-    return materialize(gathered.select("doc_id", unit.alias("entries")))
+    documents = corpus.documents
+    if not corpus.row_wise:
+        documents = corpus.postings.select("doc_id", F.array(F.struct("term", "tf")).alias("counts"))
+    with term_matrix(documents, "counts.term", "counts.tf") as counts:
+        weigh = partial(_unit_vectors, damped=damped)
+        return materialize(counts.per_document(idf, weigh, "entries array<struct<term: string, weight: float>>"))
 
 
 def entries_of(vectors: DataFrame) -> DataFrame:

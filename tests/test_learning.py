@@ -17,7 +17,7 @@ from newsieve.learning.semantics import SemanticSpace
 from newsieve.plans import models as plans
 from tests.awkward_archive import write_archive
 from tests.brute_force.model import Model, grouped, ranked, scored_text
-from tests.support import article, assert_rows
+from tests.support import article, assert_rows, measured_work
 
 
 @pytest.fixture
@@ -218,3 +218,20 @@ def test_semantic_search_rivals_dph_and_finds_relevant_non_hits(spark, large):
     lexical = fmean(large.ndcg(q, [doc_id for doc_id, _ in large.hits[q]]) for q in judged)
     assert semantic > 0.9 * lexical
     assert any(not row.hit and large.grades[row.query_id].get(row.doc_id) for row in rows)
+
+
+def _shuffled_per_posting(spark, folder, report):
+    """The rows that a report shuffles for each posting of 600 made-up articles on twelve topics."""
+    rng = random.Random(16)
+    texts = [{*range(no % 12 * 12, no % 12 * 12 + 70), *rng.sample(range(200), 40)} for no in range(600)]
+    articles = [article(no, None, " ".join(f"w{word}" for word in words)) for no, words in enumerate(texts)]
+    for no, each in enumerate(articles):
+        each["contents"].append({"type": "kicker", "kicker": f"Section {no % 12}"})
+    archive = write_archive(folder, {"articles": articles, "query_lines": [(1, "w5 w6")]})
+    with measured_work(spark) as work:
+        assert report(spark, archive).collect()
+    return work.rows_shuffled / sum(map(len, texts))
+
+
+def test_clustering_shuffles_no_row_per_posting(spark, tmp_path, as_if_large):
+    assert 0 < _shuffled_per_posting(spark, tmp_path, plans.cluster_articles) < 1
