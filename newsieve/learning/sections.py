@@ -4,18 +4,31 @@ from __future__ import annotations
 
 from dataclasses import replace
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsieve.functions.articles import section
 from newsieve.functions.text import Analyzer
-from newsieve.functions.weighting import score_level
-from newsieve.learning.vectors import directions, document_vectors, entries_of
+from newsieve.functions.weighting import SCORE_DECIMALS
+from newsieve.learning.term_matrix import Block, term_matrix
+from newsieve.learning.vectors import directions, document_vectors
 from newsieve.operators.corpus import Corpus, count_terms, scored_texts
-from newsieve.scale.joins import lookup
-from newsieve.scale.ordering import top_per_group
 from newsieve.scale.scratch import materialize
-from newsieve.scale.sizing import spread_by
+
+
+def _nearest_sections(block: Block, sections: pa.Table) -> pa.Table:
+    """For the documents that share a term with a section, the ``nearest`` one; of equally near ones, the first."""
+    labels = pc.unique(sections["label"]).sort()
+    best, nearest = np.full(len(block.doc_ids), -1.0), np.zeros(len(block.doc_ids), np.intp)
+    for number, label in enumerate(labels):
+        cosines = block.row_sums(block.per_term(sections.filter(pc.equal(sections["label"], label)), "pull"))
+        level = np.rint(cosines * 10.0**SCORE_DECIMALS)
+        nearer = (cosines > 0) & (level > best)
+        best[nearer], nearest[nearer] = level[nearer], number
+    return pa.table({"doc_id": block.doc_ids.filter(best >= 0), "nearest": labels.take(nearest[best >= 0])})
 
 
 def predict_sections(articles: DataFrame, analyzer: Analyzer, test_one_in: int = 5) -> DataFrame:
@@ -33,10 +46,9 @@ def predict_sections(articles: DataFrame, analyzer: Analyzer, test_one_in: int =
 
     vectors = document_vectors(replace(corpus, statistics=Corpus.of_documents(training).statistics))
     sections = directions(vectors.join(training.select("doc_id", "label"), "doc_id"), "label")
-    shared = lookup(entries_of(spread_by(vectors, "doc_id")), sections, "term", salt_by="doc_id")
-    cosines = shared.groupBy("doc_id", "label").agg(F.sum(F.col("weight") * F.col("pull")).alias("score"))
-    nearest = top_per_group(cosines, ["doc_id"], [score_level().desc(), F.asc("label")], 1)
+    with term_matrix(vectors) as matrix:
+        nearest = materialize(matrix.per_document(sections, _nearest_sections, "nearest string"))
 
     commonest = training.groupBy("label").count().orderBy(F.desc("count"), "label").select("label").limit(1)
-    decided = corpus.documents.join(nearest.select("doc_id", F.col("label").alias("nearest")), "doc_id", "left")
+    decided = corpus.documents.join(nearest, "doc_id", "left")
     return decided.select("doc_id", "label", "split", F.coalesce("nearest", commonest.scalar()).alias("predicted"))

@@ -235,3 +235,7 @@ def _shuffled_per_posting(spark, folder, report):
 
 def test_clustering_shuffles_no_row_per_posting(spark, tmp_path, as_if_large):
     assert 0 < _shuffled_per_posting(spark, tmp_path, plans.cluster_articles) < 1
+
+
+def test_classifying_shuffles_no_row_per_posting(spark, tmp_path, as_if_large):
+    assert 0 < _shuffled_per_posting(spark, tmp_path, plans.classify_sections) < 1
