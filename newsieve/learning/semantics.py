@@ -1,7 +1,7 @@
 """Meaning learned from the corpus by latent semantic analysis.
 
 Terms and documents get short vectors in the space of the leading singular vectors of the tf-idf matrix, which is
-found by randomised subspace iteration (Halko, Martinsson and Tropp, 2011). Each matrix product is a join and a sum.
+found by randomised subspace iteration (Halko, Martinsson and Tropp, 2011). The matrix is multiplied block by block.
 """
 
 from __future__ import annotations
@@ -14,17 +14,17 @@ from pyspark.sql import functions as F
 
 from newsieve.functions.weighting import smooth_idf
 from newsieve.learning.neighbours import nearest
-from newsieve.learning.vectors import document_vectors, entries_of, weighted_sum
+from newsieve.learning.term_matrix import term_matrix
+from newsieve.learning.vectors import document_vectors, weighted_sum
 from newsieve.operators.corpus import Corpus
 from newsieve.operators.queries import query_terms
 from newsieve.operators.search import RESULTS_PER_QUERY
 from newsieve.scale.joins import fetch, lookup
 from newsieve.scale.ordering import top_per_group
 from newsieve.scale.scratch import discard, materialize
-from newsieve.scale.sizing import spread_by
 
 
-def _place(entries: DataFrame, key: str, terms: DataFrame, dimensions: int, weight: str = "weight") -> DataFrame:
+def _place(entries: DataFrame, key: str, terms: DataFrame, dimensions: int, weight: str) -> DataFrame:
     """``(key, vector)``: where each set of (term, weight) entries lies among the vectors of ``terms``."""
     pulls = lookup(entries, terms, "term", salt_by=key)
     return pulls.groupBy(key).agg(weighted_sum(weight, "vector", dimensions).alias("vector"))
@@ -54,16 +54,16 @@ class SemanticSpace:
         """Learn a vector for every term, from every document."""
         vectors = document_vectors(corpus, damped=True)
 
-        def term_sums(placed: DataFrame) -> DataFrame:
-            sums = weighted_sum("weight", "vector", dimensions).cast("array<float>")
-            return materialize(entries_of(placed).groupBy("term").agg(sums.alias("vector")))
+        def stored(sums: DataFrame) -> DataFrame:
+            return materialize(sums.withColumn("vector", F.col("vector").cast("array<float>")))
 
-        signs = F.transform(F.sequence(F.lit(1), F.lit(dimensions)), lambda at: F.signum(F.xxhash64("doc_id", at)))
-        terms, by_document = term_sums(vectors.withColumn("vector", signs)), spread_by(vectors, "doc_id")
-        for _ in range(refinements):
-            rough, places = terms, _place(entries_of(by_document), "doc_id", terms, dimensions)
-            terms = term_sums(by_document.join(places, "doc_id"))
-            discard(rough)
+        signs = F.array(*(F.signum(F.xxhash64("doc_id", F.lit(at + 1))) for at in range(dimensions)))
+        with term_matrix(vectors) as matrix:
+            ids = materialize(vectors.select("doc_id"))
+            terms = stored(matrix.term_sums(ids.withColumn("vector", signs), dimensions))
+            for _ in range(refinements):
+                rough, terms = terms, stored(matrix.round_trip(terms, dimensions))
+                discard(rough)
         weighted = materialize(terms.join(corpus.statistics.select("term", smooth_idf().alias("idf")), "term"))
         return cls(vectors, weighted, _orthonormal_basis(terms, dimensions))
 
@@ -82,8 +82,9 @@ class SemanticSpace:
         """
         terms, dimensions = self.terms, len(self.basis)
         probes = _place(query_terms(queries), "query_id", terms, dimensions, "uses * idf").toDF("probe", "vector")
-        items = _place(entries_of(self.vectors), "doc_id", terms, dimensions).toDF("item", "vector")
-        found = nearest(probes, items, self.basis, limit).withColumnsRenamed({"probe": "query_id", "item": "doc_id"})
+        with term_matrix(self.vectors) as matrix:
+            best = materialize(nearest(probes, matrix.place(terms).toDF("item", "vector"), self.basis, limit))
+        found = best.withColumnsRenamed({"probe": "query_id", "item": "doc_id"})
         described = fetch(found.join(queries, "query_id"), self.vectors, "doc_id")
         hit = F.arrays_overlap("terms", "entries.term")
         return described.select("query_id", "rank", "doc_id", "score", hit.alias("hit"))

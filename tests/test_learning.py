@@ -239,3 +239,7 @@ def test_clustering_shuffles_no_row_per_posting(spark, tmp_path, as_if_large):
 
 def test_classifying_shuffles_no_row_per_posting(spark, tmp_path, as_if_large):
     assert 0 < _shuffled_per_posting(spark, tmp_path, plans.classify_sections) < 1
+
+
+def test_semantic_search_shuffles_no_row_per_posting(spark, tmp_path, as_if_large):
+    assert 0 < _shuffled_per_posting(spark, tmp_path, plans.semantic_search) < 1
