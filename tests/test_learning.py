@@ -243,3 +243,7 @@ def test_classifying_shuffles_no_row_per_posting(spark, tmp_path, as_if_large):
 
 def test_semantic_search_shuffles_no_row_per_posting(spark, tmp_path, as_if_large):
     assert 0 < _shuffled_per_posting(spark, tmp_path, plans.semantic_search) < 1
+
+
+def test_learning_related_terms_shuffles_no_row_per_posting(spark, tmp_path, as_if_large):
+    assert 0 < _shuffled_per_posting(spark, tmp_path, plans.learn_related_terms) < 1
