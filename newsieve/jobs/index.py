@@ -24,7 +24,7 @@ from newsieve.operators.queries import analyze_queries, is_among, listed_terms,
 from newsieve.operators.scoring import Scorer
 from newsieve.operators.search import RESULTS_PER_QUERY
 from newsieve.operators.titles import shown_titles
-from newsieve.scale.joins import fetch
+from newsieve.scale.joins import fetch, screen_by_keys
 from newsieve.scale.scratch import materialize
 from newsieve.scale.sizing import fits_broadcast, spread
 from newsieve.sources.files import Location
@@ -152,7 +152,8 @@ class StoredIndex:
         analysed = _with_own_titles(spread(fresh.where(is_upsert()).select("id", "title", "text")), self.analyzer)
         postings = _postings(analysed, "id")
         gained = materialize(term_totals(postings))
-        lost = materialize(term_totals(store.read("postings").join(ids, "id", "left_semi")))
+        suspects, _ = screen_by_keys(store.read("postings"), ids, ["id"])
+        lost = materialize(term_totals(suspects.join(ids, "id", "left_semi")))
         touched = gained.select("term").union(lost.select("term")).distinct()
         terms = _revised(store.read("terms").join(touched, "term", "left_semi"), gained, lost, "term")
         replaced = store.read("documents").join(ids, "id", "left_semi")

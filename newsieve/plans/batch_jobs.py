@@ -15,7 +15,7 @@ from newsieve.operators.corpus import Corpus
 from newsieve.operators.profiles import OBSERVED, STANDARD, Profile
 from newsieve.operators.reprints import screen_changes
 from newsieve.plans.setup import file_search
-from newsieve.scale.joins import lookup
+from newsieve.scale.joins import lookup_counted
 from newsieve.scale.scratch import scratch_folder
 from newsieve.scale.sizing import spread
 from newsieve.sources.article_json import line_summaries, parse_articles
@@ -96,8 +96,9 @@ def update_index(spark: SparkSession, data_dir: str, output: str | None = None)
     archive = Archive(spark, data_dir)
     index = StoredIndex.build_updatable(archive.articles, archive.analyzer, output or scratch_folder(spark, "index"))
     index.apply_changes(archive.article_changes)
-    postings = lookup(index.store.read("postings"), index.store.read("terms"), "term", salt_by="id")
-    return postings.select("term", "id", "tf", "doc_length", "corpus_frequency")
+    postings = index.store.read("postings")
+    totalled = lookup_counted(postings, index.store.read("terms"), "term", "documents", salt_by="id")
+    return totalled.select("term", "id", "tf", "doc_length", "corpus_frequency")
 
 
 def posting_blocks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

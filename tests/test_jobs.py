@@ -1,6 +1,7 @@
 """What the batch jobs leave on disk, and how they behave when stopped, repeated or given bad input."""
 
 import json
+import random
 import re
 import time
 from collections import Counter
@@ -17,10 +18,11 @@ from newsieve.plans import batch_jobs
 from newsieve.sources.article_json import BadLineError
 from newsieve.sources.files import SharedPath
 from newsieve.sources.ranking_files import IncompleteRankingsError, read_rankings, write_rankings
-from tests.awkward_archive import MISPLACED_BRACES
+from tests.awkward_archive import MISPLACED_BRACES, NEW_YEAR, write_archive
 from tests.brute_force import batch_jobs as expected_jobs
+from tests.brute_force.model import Model
 from tests.brute_force.ranking import distinct_top_results
-from tests.support import article, assert_rows, write_parquet
+from tests.support import article, assert_rows, measured_work, write_parquet
 
 # Made-up articles, and two lines that are broken on purpose.
 ARTICLES = [
@@ -216,3 +218,20 @@ def test_reports_run_from_the_command_line(spark, awkward, tmp_path, capsys):
     assert [line.split(":")[0] for line in capsys.readouterr().out.splitlines()] == list(REPORTS)
     assert main(["report", "scored_text", "--data", awkward.folder, "--output", str(tmp_path)]) == 0
     assert spark.read.parquet(str(tmp_path)).count() == awkward.articles.count()
+
+
+def test_an_update_too_large_to_broadcast_does_not_shuffle_all_postings_again(spark, tmp_path, configure, monkeypatch):
+    configure("spark.sql.autoBroadcastJoinThreshold", "4k")
+    monkeypatch.setattr("newsieve.sources.store._SCREENED_FROM", 0, raising=False)
+    rng, common = random.Random(7), " ".join(f"w{no}" for no in range(40))
+    articles = [article(no, f"rare{no}", common, id=rng.randbytes(16).hex()) for no in range(2000)]
+    times = {"changed_at": NEW_YEAR, "arrived_at": NEW_YEAR}
+    changes = [
+        times | {"change_id": no, "op": "upsert" if no % 2 else "delete", "id": old["id"], "title": f"w1 new{no}"}
+        for no, old in enumerate(articles[:300])
+    ]
+    model = Model(write_archive(tmp_path, {"articles": articles, "article_changes": changes}))
+    with measured_work(spark) as work:
+        assert_rows(batch_jobs.update_index(spark, model.folder), expected_jobs.update_index(model))
+    postings = 41 * len(articles)
+    assert postings <= work.rows_shuffled < 2 * postings
