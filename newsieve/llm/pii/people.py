@@ -17,7 +17,7 @@ from newsieve.functions.arrays import let
 from newsieve.llm.pii import names
 from newsieve.scale.joins import lookup
 from newsieve.scale.scratch import materialize
-from newsieve.scale.sizing import fits_broadcast, spread
+from newsieve.scale.sizing import spread
 
 # A form of address says as much about gender as this many pronouns.
 _TITLE_VOTES = 5
@@ -144,12 +144,10 @@ def sighted_words(text: Column) -> Column:
     return F.flatten(F.transform(F.filter(F.split(fenced, "\0"), lambda _, at: at % 2 == 1), words_of))
 
 
-def _ordinary_uses(docs: DataFrame, words: DataFrame) -> DataFrame:
-    """``(word, uses)``: how many texts use a word in an ordinary way, for at least the stored ``words``."""
+def _ordinary_uses(docs: DataFrame) -> DataFrame:
+    """``(word, uses)``: how many texts use a word in an ordinary way. Each task counts its own before any join."""
     used = F.array_distinct(F.regexp_extract_all("text", F.lit(_ORDINARY_USE), 0))
     uses = spread(docs.select("text")).select(F.explode_outer(used).alias("word")).withColumn("word", F.lower("word"))
-    if fits_broadcast(words):
-        uses = uses.join(F.broadcast(words.select("word")), "word", "left_semi")
     return uses.groupBy("word").agg(F.count("*").alias("uses"))
 
 
@@ -172,7 +170,7 @@ def learn_names(docs: DataFrame, sighted: DataFrame) -> DataFrame:
         "doubted": against > 0,
         "gender": F.when(F.col("lean") > 0, "female").when(F.col("lean") < 0, "male"),
     }
-    counted = votes.join(_ordinary_uses(docs, votes).hint("merge"), "word", "left")
+    counted = votes.join(_ordinary_uses(docs).hint("merge"), "word", "left")
     return counted.withColumns(verdicts).select("word", *verdicts)
 
 
