@@ -1,14 +1,17 @@
 """The exact edit-distance join and the greedy walk against comparing all pairs. The titles are made up."""
 
 import random
+import tracemalloc
 from itertools import combinations, product
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from newsieve import Archive, schemas
 from newsieve.cli import main
+from newsieve.operators import edit_join
 from newsieve.operators.edit_join import candidate_pairs, near_pairs, near_pairs_across, segment_index
 from newsieve.scale import greedy
 from newsieve.scale.tiles import tiles_across
@@ -157,3 +160,21 @@ def test_an_archive_is_shuffled_only_a_few_times_to_meet_arrivals(spark, stored,
     with measured_work(spark) as work:
         assert_rows(near_pairs_across(*sides, 20).select("id_a", "id_b", "edits"), [(no, no, 1) for no in range(100)])
     assert 0 < work.rows_shuffled < 10 * 1100
+
+
+def test_a_tile_is_screened_within_a_few_megabytes():
+    titles, twins = twins_of_common_words(5000)
+    rows = [
+        {"id": no, "text": text, "length": len(text), "allowance": (len(text) - 1) // 5, "cut": cut}
+        for texts, cut in ((titles, True), (twins, False))
+        for no, text in enumerate(texts)
+    ]
+    tile = pa.Table.from_pylist(rows)
+    tracemalloc.start()
+    try:
+        found = pa.Table.from_batches(edit_join._tile_candidates(tile, 3))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert sorted(row["id_a"] for row in found.to_pylist() if row["id_a"] == row["id_b"]) == list(range(5000))
+    assert peak < 8 * 2**20
