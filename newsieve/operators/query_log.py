@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import math
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from newsieve.functions.arrays import collect_in_order
+from newsieve.functions.marks import collected_marks, shared_marks, term_marks
 from newsieve.functions.text import Analyzer, tokens
 from newsieve.operators.corpus import Corpus
 from newsieve.operators.queries import query_terms
@@ -13,6 +18,10 @@ from newsieve.operators.search import Search
 from newsieve.scale.joins import broadcast_if_small, lookup
 from newsieve.scale.ordering import top_per_group
 from newsieve.scale.scratch import materialize
+from newsieve.scale.sizing import fits_broadcast, spread_by
+
+# Queries meet at most about so many documents in the first part of a corpus. Each part multiplies what has been seen.
+_FIRST_MEETINGS, _GROWTH = 20_000_000, 8
 
 
 def query_key(analyzer: Analyzer, text: Column | str = "query_text") -> Column:
@@ -64,20 +73,55 @@ def unanswered(search: Search, search_log: DataFrame, texts: DataFrame) -> DataF
     )
 
 
+def _full_matches(documents: DataFrame, queries: DataFrame, key: str) -> DataFrame:
+    """A row for each query and document whose ``held`` terms include all the ``asked`` ones."""
+    holders = documents.withColumn("rarest_term", F.explode("held"))
+    hopeful = shared_marks("asked", "held") == shared_marks("asked", "asked")
+    if fits_broadcast(queries):
+        met = holders.join(F.broadcast(queries), "rarest_term").where(hopeful)
+    else:
+        met = lookup(holders.drop("held"), queries, "rarest_term", salt_by=key).where(hopeful)
+        met = met.select("query_id", "asked", key).join(broadcast_if_small(documents.select(key, "held")), key)
+    return met.where(F.array_contains("held", F.col("asked")[1]) & (F.size(F.array_except("asked", "held")) == 0))
+
+
+def _seldom_together(queries: DataFrame, scorer: Scorer, enough: int) -> DataFrame:
+    """The queries, of several ``asked`` terms with the rarest first, that under ``enough`` documents match in full.
+
+    A query meets only the holders of its rarest term. The documents are taken in ever larger parts, and a query leaves
+    once it has enough matches, so one that is well answered costs no more in a larger corpus.
+    """
+    key, (meetings,) = scorer.document, queries.agg(F.sum("most")).first()
+    if not meetings:
+        return queries
+    terms = materialize(queries.select(F.explode("asked").alias("term")).distinct())
+    postings = spread_by(lookup(scorer.postings.select("term", key), terms, "term", "left_semi", salt_by=key), key)
+    held = postings.groupBy(key).agg(F.collect_list("term").alias("held"), *collected_marks("term", "held"))
+    documents = materialize(held.where(F.size("held") > 1))
+
+    short = materialize(queries.select("*", *term_marks("asked", "asked"), F.lit(0).alias("found")))
+    growths = max(math.ceil(math.log(meetings / _FIRST_MEETINGS, _GROWTH)), 0)
+    share = F.pmod(F.xxhash64(key), F.lit(_GROWTH**growths))
+    for start, end in pairwise([0, *(_GROWTH**no for no in range(growths + 1))]):
+        counts = _full_matches(documents.where(share.between(start, end - 1)), short, key).groupBy("query_id").count()
+        counted = short.join(counts, "query_id", "left").withColumn("found", F.expr("found + coalesce(count, 0)"))
+        short = materialize(counted.drop("count").where(F.col("found") < enough))
+    return short
+
+
 def scarcely_answered(queries: DataFrame, scorer: Scorer, enough: int) -> DataFrame:
     """``(query_id, rarest_term)`` for the queries whose terms fewer than ``enough`` documents hold all together.
 
     Postings are read only for queries of several terms that are each common enough.
     """
     asked = query_terms(queries).join(scorer.terms, ["query_id", "term"], "left").fillna(0, "documents")
-    rarest = F.min(F.struct("documents", "term"))
-    measures = [F.count("*").alias("size"), rarest["term"].alias("rarest_term"), rarest["documents"].alias("most")]
-    measured = materialize(asked.groupBy("query_id").agg(*measures))
-    doubtful = (F.col("size") > 1) & (F.col("most") >= enough)
-    coverage = scorer.only(measured.where(doubtful)).hits().groupBy("query_id", F.col("matched_terms").alias("size"))
-    together = F.when(doubtful, F.coalesce("count", F.lit(0))).otherwise(F.col("most"))
-    counted = measured.join(coverage.count(), ["query_id", "size"], "left")
-    return counted.where(together < enough).select("query_id", "rarest_term")
+    ordered = asked.groupBy("query_id").agg(
+        collect_in_order("documents", "term").alias("asked"), F.min("documents").alias("most")
+    )
+    measured = materialize(ordered.withColumn("rarest_term", F.col("asked")[0]))
+    doubtful = measured.where((F.size("asked") > 1) & (F.col("most") >= enough))
+    scarce = measured.where(F.col("most") < enough), _seldom_together(doubtful, scorer, enough)
+    return DataFrame.union(*(part.select("query_id", "rarest_term") for part in scarce))
 
 
 def exposure_by_author(articles: DataFrame, results: DataFrame) -> DataFrame:

@@ -1,9 +1,9 @@
 """Requests that the archive answered poorly meet the articles that arrive after them: an interval join of two streams.
 
 Both sides are watermarked state, keyed by term and dropped once the slower feed has passed them. That state is kept
-small. All requests of one batch and hour with the same terms are one watch, filed under the rarest of them, and an
-article is one short row per term. Rows carry a few bits for their other terms, and what passes that screen is checked
-exactly against the digests.
+small. All requests of one batch and hour with the same terms are one watch, filed under the rarest of them. An article
+is one short row per term, and if the log has already passed it, just per term under which a watch waits. Rows carry a
+few bits for their other terms, and what passes that screen is checked exactly against the digests.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from newsieve.functions.articles import scored_text
 from newsieve.functions.marks import shared_marks, term_marks
+from newsieve.functions.text import split_words
 from newsieve.functions.time import utc_hour_start
 from newsieve.jobs.index import StoredIndex
 from newsieve.operators.changes import is_upsert
@@ -30,6 +31,9 @@ from newsieve.sources.store import Append, Change, TableStore
 from newsieve.streaming.job import ONLY_BATCHES_WITH_DATA, TableStreamJob
 from newsieve.streaming.relay import DEFAULT_HORIZON, Relay, RelayedJob
 
+# The time, in microseconds, of a feed that has not begun.
+_NEVER = -(2**62)
+
 
 class Feeds(NamedTuple):
     """The request log and the change feed as streams."""
@@ -38,6 +42,16 @@ class Feeds(NamedTuple):
     changes: DataFrame
 
 
+class _Times(NamedTuple):
+    """In microseconds: how far each feed should be complete after a batch and before it, and its first request."""
+
+    asked: int
+    changed: int
+    asked_before: int
+    changed_before: int
+    first_request: int | None
+
+
 def _of_kind(rows: DataFrame, kind: str) -> DataFrame:
     return rows.where(F.col("kind") == kind)
 
@@ -47,23 +61,37 @@ def _clocks(events: DataFrame) -> DataFrame:
 
     Spark forgets these times when a job stops. Without them it would keep all state for as long as one feed is silent.
     """
-    feeds = events.where(F.col("kind") != "verdict").replace("request", "watch", "kind").groupBy("kind")
+    feeds = events.where(~F.col("kind").isin("verdict", "want")).replace("request", "watch", "kind").groupBy("kind")
     no_term = F.concat(F.lit("#"), "kind")
     return feeds.agg(F.max("arrived_at").alias("arrived_at")).withColumns({"query_key": no_term, "anchor": no_term})
 
 
+def _filed_terms() -> Column:
+    """The terms under which an upsert enters the join: those listed in its ``anchor``, or all if that is null."""
+    return split_words(F.coalesce("anchor", "query_key"))
+
+
+def _reach(wait: timedelta) -> timedelta:
+    """A watch stands for an hour of requests, and another hour allows for a change of the session's clocks."""
+    return wait + timedelta(hours=2)
+
+
 class _Intake(Relay):
     """Hands on each ``upsert`` with its terms, each ``request`` that waits, and a ``watch`` for those that are alike.
 
-    A ``verdict`` on a key that was asked for more than once spares the next batch the look into the index.
+    A ``verdict`` on a key that was asked for more than once spares the next batch the look into the index. A ``want``
+    tells it that watches wait under an anchor for the upserts of a period, whose number is the ``id``.
     """
 
     schema = "kind string, batch long, id long, arrived_at timestamp, query_key string, anchor string"
 
-    def __init__(self, spark: SparkSession, folder: Location, index: StoredIndex, enough: int, horizon: str):
+    def __init__(
+        self, spark: SparkSession, folder: Location, index: StoredIndex, enough: int, wait: timedelta, horizon: str
+    ):
         super().__init__(spark, folder)
         self.index = index
         self.enough = enough
+        self.period = _reach(wait) // timedelta(microseconds=1)
         self.horizon = horizon
 
     def prepare(self, feed: Feeds) -> DataFrame:
@@ -86,16 +114,57 @@ class _Intake(Relay):
         verdicts = self._verdicts(requests.groupBy("query_key").count(), _of_kind(previous, "verdict"))
         waiting = lookup(requests, verdicts.select("query_key", "anchor").dropna(), "query_key", salt_by="id")
         watches = waiting.select(utc_hour_start("arrived_at").alias("arrived_at"), "query_key", "anchor").distinct()
+        watches, times = materialize(watches), self._times(batch, previous)
+        wants = self._wants(watches, _of_kind(previous, "want"))
         parts = [
-            _of_kind(with_terms, "upsert"),
+            self._filed(_of_kind(with_terms, "upsert"), wants, times),
             waiting,
             watches.withColumn("kind", F.lit("watch")),
+            wants.where(F.col("id") >= times.changed // self.period).withColumn("kind", F.lit("want")),
             verdicts.where("count > 1").withColumn("kind", F.lit("verdict")),
             _clocks(batch.unionByName(previous.select(batch.columns))),
         ]
+        if times.first_request is not None and times.first_request < times.asked_before:
+            parts.append(self._filed_in_full(times.first_request, number - 1))
         rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
         return rows.withColumn("batch", F.lit(number))
 
+    def _times(self, batch: DataFrame, previous: DataFrame) -> _Times:
+        time, earlier = F.unix_micros("arrived_at"), F.col("batch").isNotNull()
+        horizon = F.unix_micros(F.timestamp_micros(F.lit(0)) + F.lit(self.horizon).cast("interval"))
+        log, changes = F.col("kind").isin("request", "watch"), F.col("kind") == "upsert"
+        complete = (
+            F.coalesce(F.max(F.when(feed, time - horizon)), F.lit(_NEVER))
+            for feed in (log, changes, log & earlier, changes & earlier)
+        )
+        events = batch.unionByName(previous, allowMissingColumns=True)
+        return _Times(*events.agg(*complete, F.min(F.when(log & ~earlier, time))).first())
+
+    def _period_number(self) -> Column:
+        time = F.unix_micros("arrived_at")
+        return F.call_function("div", time - F.pmod(time, F.lit(self.period)), F.lit(self.period))
+
+    def _wants(self, watches: DataFrame, earlier: DataFrame) -> DataFrame:
+        """Stored ``(anchor, id)`` rows. A watch reaches from its own period into the next."""
+        periods = F.explode(F.array(self._period_number(), self._period_number() + 1))
+        return materialize(earlier.select("anchor", "id").union(watches.select("anchor", periods)).distinct())
+
+    def _filed(self, upserts: DataFrame, wants: DataFrame, times: _Times) -> DataFrame:
+        """List the wanted terms in ``anchor`` for the upserts whose wants have all come and are all still known."""
+        known = F.unix_micros("arrived_at").between(times.changed_before, times.asked - 1)
+        terms = upserts.where(known).withColumn("period", self._period_number())
+        terms = terms.select("id", "period", F.explode(F.split("query_key", " ")).alias("term"))
+        wanted = lookup(terms, wants.toDF("term", "period"), ["term", "period"], "left_semi", salt_by="id")
+        listed = upserts.join(wanted.groupBy("id").agg(F.collect_set("term").alias("anchor")), "id", "left")
+        return listed.withColumn("anchor", F.when(known, F.concat_ws(" ", "anchor")))
+
+    def _filed_in_full(self, since: int, last_batch: int) -> DataFrame:
+        """Earlier upserts under all terms that were left out, for a request that is later than it should have been."""
+        upserts = _of_kind(self.digests(0, last_batch), "upsert").where(F.unix_micros("arrived_at") >= since)
+        rest = F.array_except(F.split("query_key", " "), F.flatten(F.collect_list(_filed_terms())))
+        filed = upserts.groupBy("kind", "id", "arrived_at", "query_key").agg(F.concat_ws(" ", rest).alias("anchor"))
+        return filed.where(F.col("anchor") != "")
+
     def _verdicts(self, keys: DataFrame, earlier: DataFrame) -> DataFrame:
         """Stored keys with the ``anchor`` under which they wait, which is null if the archive answers them well."""
         queries = as_queries(keys.join(earlier.select("query_key", "anchor", "kind"), "query_key", "left"))
@@ -118,10 +187,9 @@ class _Meetings(TableStreamJob):
         watches = _of_kind(feed, "watch").withWatermark("arrived_at", f"{horizon} 1 hour")
         watches = watches.select("batch", "arrived_at", "query_key", "anchor", *term_marks(terms, "asked"))
         upserts = _of_kind(feed, "upsert").withWatermark("arrived_at", horizon)
-        upserts = upserts.select("batch", "arrived_at", "id", "query_key", *term_marks(terms, "held"))
-        upserts = upserts.withColumn("term", F.explode(terms)).drop("query_key").alias("upsert")
-        # A watch stands for an hour of requests, and another hour allows for a change of the session's clocks.
-        opens, closes = F.col("watch.arrived_at"), F.col("watch.arrived_at") + F.lit(self.wait + timedelta(hours=2))
+        upserts = upserts.select("batch", "arrived_at", "id", _filed_terms().alias("filed"), *term_marks(terms, "held"))
+        upserts = upserts.withColumn("term", F.explode("filed")).drop("filed").alias("upsert")
+        opens, closes = F.col("watch.arrived_at"), F.col("watch.arrived_at") + F.lit(_reach(self.wait))
         could_answer = [
             F.col("anchor") == F.col("term"),
             F.col("upsert.arrived_at").between(opens, closes),
@@ -135,9 +203,9 @@ class _Meetings(TableStreamJob):
         ends = (end(numbers) for numbers in ("batch", "upsert_batch") for end in (F.min, F.max))
         spans = batch.agg(*ends).fillna(0).first()
         upserts = _of_kind(self.intake.digests(*spans[2:]), "upsert")
-        upserts = upserts.selectExpr("id", "arrived_at AS answered_at", "query_key AS held")
+        upserts = upserts.selectExpr("id", "batch AS upsert_batch", "arrived_at AS answered_at", "query_key AS held")
         lacking = F.array_except(F.split("query_key", " "), F.split("held", " "))
-        met = lookup(batch, upserts, "id", salt_by="query_key").where(F.size(lacking) == 0)
+        met = lookup(batch, upserts, ["id", "upsert_batch"], salt_by="query_key").where(F.size(lacking) == 0)
         met = materialize(met.select("batch", "hour", "query_key", F.col("id").alias("change_id"), "answered_at"))
 
         waiting = _of_kind(self.intake.digests(*spans[:2]), "request").withColumnRenamed("id", "request_id")
@@ -165,7 +233,7 @@ class LateAnswers(RelayedJob):
         wait: timedelta = timedelta(hours=24),
         redelivery_horizon: str | None = None,
     ):
-        intake = _Intake(spark, f"{folder}/intake", index, enough, redelivery_horizon or DEFAULT_HORIZON)
+        intake = _Intake(spark, f"{folder}/intake", index, enough, wait, redelivery_horizon or DEFAULT_HORIZON)
         super().__init__(intake, _Meetings(spark, folder, intake, wait))
 
     def notices(self) -> DataFrame:

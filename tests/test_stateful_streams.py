@@ -3,7 +3,7 @@
 import random
 from collections import Counter
 from datetime import timedelta
-from itertools import chain
+from itertools import chain, combinations
 
 import pytest
 from hypothesis import given
@@ -12,6 +12,10 @@ from pyspark.errors import StreamingQueryException
 
 from newsieve import Analyzer, Archive, StoredIndex, TableStore
 from newsieve.cli import main
+from newsieve.operators.corpus import Corpus
+from newsieve.operators.queries import query_terms
+from newsieve.operators.query_log import scarcely_answered
+from newsieve.operators.scoring import Scorer
 from newsieve.sources.files import SharedPath
 from newsieve.streaming import job as jobs
 from newsieve.streaming.bursts import Burst, BurstRule, DemandBursts, TermHistory
@@ -19,7 +23,7 @@ from newsieve.streaming.feeds import Replay, arriving_rows, in_step
 from newsieve.streaming.late_answers import Feeds, LateAnswers
 from tests.awkward_archive import NEW_YEAR, SCHEMAS
 from tests.brute_force import streams as expected
-from tests.support import assert_rows, write_parquet
+from tests.support import article, assert_rows, measured_work, write_parquet
 
 
 def at(hours, **more):
@@ -125,6 +129,48 @@ def test_the_join_holds_rows_while_the_other_feed_lags_and_no_longer(spark, inde
     assert_rows(job.notices(), [(no, "comet lander", [1, 2], asked) for no in range(200, 290)])
 
 
+def test_an_upsert_that_the_log_has_passed_is_held_only_under_awaited_terms(spark, index, tmp_path, state_rows):
+    log, changes = (Landing(spark, tmp_path, table) for table in ("search_log", "article_changes"))
+    job, crowded = LateAnswers(spark, tmp_path / "job", index), " ".join(f"w{no}" for no in range(2000))
+    log.ask((at(5), "w7"), (at(40), "news"))
+    changes.publish((1, at(6), crowded))
+    job.catch_up(Feeds(log.feed, changes.feed), state_partitions=1)
+    changes.publish((2, at(29), crowded))
+    job.catch_up(Feeds(log.feed, changes.feed), state_partitions=1)
+    term_rows, watches, clocks = 2, 1, 4
+    assert state_rows["symmetricHashJoin"] <= term_rows + watches + clocks
+    assert_rows(job.notices(), [(100, "w7", [1, 2], at(6))])
+
+
+def test_rows_far_behind_their_own_feed_still_meet_once(spark, index, tmp_path):
+    log, changes = (Landing(spark, tmp_path, table) for table in ("search_log", "article_changes"))
+    job = LateAnswers(spark, tmp_path / "job", index)
+    log.ask((at(5), "w1"), (at(300), "news"))
+    changes.publish((1, at(6), "w1 w2 w3"), (2, at(300), None))
+    job.catch_up(Feeds(log.feed, changes.feed), state_partitions=1)
+    log.ask((at(4), "w1"), (at(4), "w2 w3"))
+    changes.publish((3, at(7), "w1"))
+    job.catch_up(Feeds(log.feed, changes.feed), state_partitions=1)
+    assert_rows(job.notices(), [(100, "w1", [1, 3], at(6)), (200, "w1", [1, 3], at(6)), (201, "w2 w3", [1], at(6))])
+
+
+@pytest.mark.parametrize("large", [False, True])
+def test_scarce_queries_are_found_without_listing_all_hits(spark, stored, request, monkeypatch, large):
+    if large:
+        request.getfixturevalue("as_if_large")
+    monkeypatch.setattr("newsieve.operators.query_log._FIRST_MEETINGS", 20_000, raising=False)
+    draw, common, rare = random.Random(7), [f"c{no}" for no in range(25)], [f"r{no}" for no in range(15)]
+    texts = [{*draw.sample(common, 22), *draw.sample(rare, 2 * (no % 3 == 0))} for no in range(3000)]
+    asked = dict(enumerate([*combinations(common, 2), *combinations(rare, 2), ("c1", "r1", "r2"), ("c1", "x1")]))
+    articles = stored([article(no, " ".join(words)) for no, words in enumerate(texts)], SCHEMAS["articles"])
+    queries = stored(list(asked.items()), "query_id long, terms array<string>")
+    scorer = Scorer.of(Corpus.of_articles(articles, Analyzer()), query_terms(queries))
+    scarce = [(no,) for no, terms in asked.items() if sum(words.issuperset(terms) for words in texts) < 10]
+    with measured_work(spark) as work:
+        assert_rows(scarcely_answered(queries, scorer, 10).select("query_id"), scarce)
+    assert 0 < work.rows_shuffled < 6 * sum(map(len, texts))
+
+
 def test_late_answers_from_the_command_line(spark, awkward, index, tmp_path, capsys):
     for table in ("search_log", "article_changes"):
         Landing(spark, tmp_path, table).land(awkward.table(table))
