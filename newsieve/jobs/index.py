Work from the replaced documents in update_index

Symptom: update_index went through all stored postings four times, once to apply the feed and three times to read the result back.
Evidence: On 100,000 articles the update scanned 4.6M postings to learn what 5,065 replaced articles had held, and it retired all 14,450 changed ids, new articles included, which made the read-back scan 15.6M postings.
Fix: An updatable index keeps each document's term counts. An update stores the replaced documents once, takes the lost totals from them, and retires only ids and terms that were stored. An index without the counts is still updated by a scan.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1314 -> 1409 s, shuffle 3.04 -> 3.01 GB, spill 0.00 -> 0.00 GB, read 7.12 -> 5.94 GB, longest task 48 -> 70 s, peak JVM execution memory of a task 211 -> 204 MB; at 6 GB of input CPU 6522 -> 6874 s, shuffle 22.33 -> 18.76 GB, spill 0.00 -> 0.00 GB, read 53.73 -> 36.77 GB, longest task 64 -> 76 s, peak JVM execution memory of a task 271 -> 268 MB; with hot keys, at 1 GB of input CPU 1253 -> 1379 s, shuffle 3.05 -> 3.01 GB, spill 0.00 -> 0.00 GB, read 7.12 -> 5.94 GB, longest task 45 -> 41 s, peak JVM execution memory of a task 211 -> 204 MB.

@@ -54,12 +54,26 @@ def _postings(analysed: DataFrame, key: str) -> DataFrame:
     return postings_of(analysed).select("term", key, "tf", "positions", "doc_length")
 
 
-def _revised(stored: DataFrame, added: DataFrame, removed: DataFrame, *keys: str) -> DataFrame:
-    """Stored totals plus the added ones minus the removed ones."""
-    amounts = [column for column in stored.columns if column not in keys]
-    negated = removed.withColumns({amount: -F.col(amount) for amount in amounts})
-    entries = stored.unionByName(added).unionByName(negated)
-    return entries.groupBy(*keys).agg(*(F.sum(amount).alias(amount) for amount in amounts))
+def _updatable_documents(analysed: DataFrame) -> DataFrame:
+    """Documents with their term ``counts``, which tell an update what it takes out of the totals."""
+    return analysed.select("id", "doc_length", "shown_title", F.arrays_zip("counts.term", "counts.tf").alias("counts"))
+
+
+def _revised(totals: DataFrame, removed: DataFrame, *keys: str) -> DataFrame:
+    """The sum of ``totals`` minus the removed ones."""
+    negated = removed.withColumns({amount: -F.col(amount) for amount in removed.columns if amount not in keys})
+    sums = [F.sum(amount).alias(amount) for amount in totals.columns if amount not in keys]
+    return totals.unionByName(negated, allowMissingColumns=True).groupBy(*keys).agg(*sums)
+
+
+def _term_update(stored: DataFrame, gained: DataFrame, lost: DataFrame) -> Upsert:
+    """New totals for the terms whose gained and lost postings do not cancel out. A term without documents goes."""
+    added, removed = (rows.selectExpr("term", "tf AS corpus_frequency", "1L AS documents") for rows in (gained, lost))
+    old = stored.selectExpr("*", "corpus_frequency AS old_frequency", "documents AS old_documents")
+    revised = _revised(old.unionByName(added, allowMissingColumns=True), removed, "term")
+    terms = materialize(revised.where("NOT (corpus_frequency <=> old_frequency AND documents <=> old_documents)"))
+    retired = terms.where("old_documents IS NOT NULL").select("term")
+    return Upsert(terms.where("documents > 0").select(stored.columns), retired)
 
 
 class StoredIndex:
@@ -81,22 +95,23 @@ class StoredIndex:
         """Index every article under its ``doc_id``, replacing any index in the folder."""
         analysed = materialize(place_terms(scored_texts(articles, "doc_id", "id", "title"), analyzer))
         titles = shown_titles(analysed).select("doc_id", F.col("title").alias("shown_title"))
-        return cls._write(analysed, analysed.join(titles, "doc_id"), "doc_id", analyzer, folder)
+        documents = analysed.join(titles, "doc_id").select("doc_id", "doc_length", "shown_title")
+        return cls._write(analysed, documents, "doc_id", analyzer, folder)
 
     @classmethod
     def build_updatable(cls, articles: DataFrame, analyzer: Analyzer, folder: Location) -> StoredIndex:
         """Index the first copy of every article under its ``id``, which is how the change feed names it."""
         analysed = _with_own_titles(starting_articles(scored_texts(articles, "doc_id", "id", "title")), analyzer)
-        return cls._write(analysed, analysed, "id", analyzer, folder)
+        return cls._write(analysed, _updatable_documents(analysed), "id", analyzer, folder)
 
     @classmethod
     def _write(
-        cls, analysed: DataFrame, titled: DataFrame, key: str, analyzer: Analyzer, folder: Location
+        cls, analysed: DataFrame, documents: DataFrame, key: str, analyzer: Analyzer, folder: Location
     ) -> StoredIndex:
         postings = _postings(analysed, key)
         tables = {
             "postings": postings.orderBy("term", key),
-            "documents": titled.select(key, "doc_length", "shown_title"),
+            "documents": documents,
             "terms": term_totals(postings),
             "totals": corpus_totals(analysed),
         }
@@ -111,7 +126,8 @@ class StoredIndex:
         if vocabulary is not None:
             wanted = is_among("term", vocabulary)
             postings, terms = postings.where(wanted), terms.where(wanted)
-        return Corpus(self.store.read("documents"), postings, term_statistics(terms, self.store.read("totals")))
+        documents = self.store.read("documents").drop("counts")
+        return Corpus(documents, postings, term_statistics(terms, self.store.read("totals")))
 
     def scorer(self, queries: DataFrame) -> Scorer:
         """A DPH scorer for a stored query table."""
@@ -150,22 +166,28 @@ class StoredIndex:
 
         ids, applied = fresh.select("id"), fresh.select("id", "changed_at", "change_id")
         analysed = _with_own_titles(spread(fresh.where(is_upsert()).select("id", "title", "text")), self.analyzer)
-        postings = _postings(analysed, "id")
-        gained = materialize(term_totals(postings))
-        suspects, _ = screen_by_keys(store.read("postings"), ids, ["id"])
-        lost = materialize(term_totals(suspects.join(ids, "id", "left_semi")))
-        touched = gained.select("term").union(lost.select("term")).distinct()
-        terms = _revised(store.read("terms").join(touched, "term", "left_semi"), gained, lost, "term")
-        replaced = store.read("documents").join(ids, "id", "left_semi")
+        postings, documents = _postings(analysed, "id"), store.read("documents")
+        suspects, _ = screen_by_keys(documents, ids, ["id"])
+        replaced = materialize(suspects.join(ids, "id", "left_semi").drop("shown_title"))
+        # Every later read has to check the retired ids, so those of new articles are left out.
+        retired = replaced.select("id")
+        totals = store.read("totals").unionByName(corpus_totals(analysed))
         tables = {
-            "postings": Upsert(postings.orderBy("term", "id"), ids, order=("term", "id")),
-            "documents": Upsert(analysed.select("id", "doc_length", "shown_title"), ids),
-            "terms": Upsert(terms.where(F.col("documents") > 0), touched),
-            "totals": Replace(_revised(store.read("totals"), corpus_totals(analysed), corpus_totals(replaced))),
+            "postings": Upsert(postings.orderBy("term", "id"), retired, order=("term", "id")),
+            "documents": Upsert(_updatable_documents(analysed).select(documents.columns), retired),
+            "terms": _term_update(store.read("terms"), postings, self._postings_of(replaced)),
+            "totals": Replace(_revised(totals, corpus_totals(replaced))),
             "applied": Upsert(applied, ids) if updated else Replace(applied),
         }
         store.commit(tables, updated=True)
 
+    def _postings_of(self, documents: DataFrame) -> DataFrame:
+        """The postings of some stored documents. An index written without their ``counts`` has to be scanned."""
+        if "counts" in documents.columns:
+            return postings_of(documents)
+        suspects, _ = screen_by_keys(self.store.read("postings"), documents, ["id"])
+        return suspects.join(documents, "id", "left_semi")
+
 
 def search_index(
     spark: SparkSession, index_folder: Location, query_file: Location, output: Location, limit: int = DEEP_LIST
