@@ -28,14 +28,14 @@ def versions_shown(search: Search, requests: DataFrame, changes: DataFrame) -> D
     """
     valid = changes.where(is_valid()).select("id", "changed_at", "change_id", "op", "title")
     results = search.distinct_hits().join(search.queries, "query_id").select("query_key", "rank", "doc_id", "title")
-    named = fetch(results, search.corpus.documents.select("doc_id", "id"), "doc_id")
+    named = materialize(fetch(results, search.corpus.documents.select("doc_id", "id"), "doc_id"))
     first_changes = materialize(valid.groupBy("id").agg(F.min("changed_at").alias("first_change")))
     cache = materialize(lookup(named, first_changes, "id", "left", salt_by="query_key"))
 
     shown = lookup(requests.dropna(subset="requested_at"), cache, "query_key", salt_by="request_id")
     changed, result = F.col("first_change") <= F.col("requested_at"), ["request_id", "rank", "doc_id"]
     original = shown.where(~changed.eqNullSafe(True)).select(*result, F.lit("original").alias("state"), "title")
-    asking = shown.where(changed).select(*result, "id", "requested_at")
+    asking = materialize(shown.where(changed).select(*result, "id", "requested_at"))
     outdated = as_of_join(asking, valid, "id", "requested_at", "changed_at", highest="change_id", salt_by="request_id")
     state = F.when(F.col("op") == DELETE, "withdrawn").otherwise("revised").alias("state")
     title = F.when(F.col("op") == UPSERT, F.col("title")).alias("title")

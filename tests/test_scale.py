@@ -15,7 +15,7 @@ from newsieve.scale.ordering import number_rows, top_per_group
 from newsieve.scale.scratch import concurrently, discard, materialize, materialize_steps, scratch_folder, scratch_scope
 from newsieve.scale.sizing import fits_broadcast, stored_bytes
 from newsieve.scale.tiles import matches_within
-from tests.support import assert_rows
+from tests.support import assert_rows, measured_work
 
 
 @pytest.fixture
@@ -44,6 +44,23 @@ def test_salted_join_spreads_the_hot_key(skewed, stored):
     assert max(row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()) < 1000
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salted_join_equals_the_plain_join_whatever_the_counts_say(skewed, stored, how):
+    rows = skewed.withColumn("key", F.when(F.col("no") % 10 > 0, F.col("key")))
+    table = stored([("hot", 1), ("hot", 2), ("key3", 3), ("absent", 4), (None, 5)], "key string, value int")
+    counts = stored([("key3", 900), ("absent", 900), (None, 900), ("hot", None)], "key string, count long")
+    salted = salted_join(rows, table, ["key"], how, salt_by="no", counts=counts)
+    assert_rows(salted, rows.join(table, "key", how).collect())
+
+
+def test_salted_join_finds_the_hot_key_in_known_counts_without_reading_the_rows(skewed, stored):
+    table, counts = stored([("hot",)], "key string"), stored([("hot", 1000)] * 2, "key string, count long")
+    with measured_work(skewed.sparkSession) as work:
+        joined = salted_join(skewed, table, ["key"], "inner", salt_by="no", counts=counts)
+    assert 0 < work.rows_read < 10
+    assert max(row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()) < 1000
+
+
 def test_salted_join_spreads_a_key_that_is_hot_only_by_its_fan_out(stored, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows, table = (stored([("title", no) for no in range(5000)], f"key string, {side} long") for side in "ab")
