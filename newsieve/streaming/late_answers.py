@@ -43,27 +43,35 @@ class Feeds(NamedTuple):
 
 
 class _Times(NamedTuple):
-    """In microseconds: how far each feed should be complete after a batch and before it, and its first request."""
+    """In microseconds: how far each feed should be complete after a batch and before it, and its first request.
+
+    ``last_request`` and ``last_change`` are the latest arrivals so far; ``begun`` names the feeds that had rows.
+    """
 
     asked: int
     changed: int
     asked_before: int
     changed_before: int
     first_request: int | None
+    last_request: int | None
+    last_change: int | None
+    begun: list[str]
 
 
 def _of_kind(rows: DataFrame, kind: str) -> DataFrame:
     return rows.where(F.col("kind") == kind)
 
 
-def _clocks(events: DataFrame) -> DataFrame:
+def _clocks(spark: SparkSession, times: _Times) -> DataFrame:
     """A watch and an upsert that can meet nothing, each at the latest time of its feed.
 
     Spark forgets these times when a job stops. Without them it would keep all state for as long as one feed is silent.
     """
-    feeds = events.where(~F.col("kind").isin("verdict", "want")).replace("request", "watch", "kind").groupBy("kind")
+    latest = {"watch": times.last_request, "upsert": times.last_change}
+    stamps = (F.timestamp_micros(F.lit(time).cast("long")).alias(kind) for kind, time in latest.items())
+    feeds = spark.range(1, numPartitions=1).select(*stamps).unpivot([], list(latest), "kind", "arrived_at")
     no_term = F.concat(F.lit("#"), "kind")
-    return feeds.agg(F.max("arrived_at").alias("arrived_at")).withColumns({"query_key": no_term, "anchor": no_term})
+    return feeds.where(F.col("kind").isin(times.begun)).withColumns({"query_key": no_term, "anchor": no_term})
 
 
 def _filed_terms() -> Column:
@@ -122,7 +130,7 @@ class _Intake(Relay):
             watches.withColumn("kind", F.lit("watch")),
             wants.where(F.col("id") >= times.changed // self.period).withColumn("kind", F.lit("want")),
             verdicts.where("count > 1").withColumn("kind", F.lit("verdict")),
-            _clocks(batch.unionByName(previous.select(batch.columns))),
+            _clocks(batch.sparkSession, times),
         ]
         if times.first_request is not None and times.first_request < times.asked_before:
             parts.append(self._filed_in_full(times.first_request, number - 1))
@@ -137,8 +145,10 @@ class _Intake(Relay):
             F.coalesce(F.max(F.when(feed, time - horizon)), F.lit(_NEVER))
             for feed in (log, changes, log & earlier, changes & earlier)
         )
+        latest = (F.max(F.when(feed, time)) for feed in (log, changes))
+        begun = F.collect_set(F.when(log, "watch").when(changes, "upsert"))
         events = batch.unionByName(previous, allowMissingColumns=True)
-        return _Times(*events.agg(*complete, F.min(F.when(log & ~earlier, time))).first())
+        return _Times(*events.agg(*complete, F.min(F.when(log & ~earlier, time)), *latest, begun).first())
 
     def _period_number(self) -> Column:
         time = F.unix_micros("arrived_at")
